@@ -1,0 +1,59 @@
+"""Quoting for SQL text, and shorthands that apply named SQL expressions to a DataFrame."""
+
+import datetime
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | float | datetime.date | Sequence | None) -> str:
+    """A Python value as a literal. Floats stay doubles; Spark would read a bare `0.1` as a decimal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, float):
+        return f"double('{value!r}')"
+    if isinstance(value, datetime.datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat()}'"
+    if isinstance(value, datetime.date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, Sequence):
+        return f"array({', '.join(map(literal, value))})"
+    return str(value)
+
+
+def bound(name: str, value: str, body: str) -> str:
+    """The expression `body`, in which `name` stands for `value`, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def extend(df: DataFrame, /, **columns: str) -> DataFrame:
+    """Add or replace columns."""
+    return df.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def summarise(df: DataFrame, by: Iterable[str] = (), /, **aggregates: str) -> DataFrame:
+    """Group by the expressions `by` and compute the named aggregates."""
+    return df.groupBy(*map(F.expr, by)).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items()))
+
+
+def extend_once(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add a costly column so that it is evaluated once per row.
+
+    Catalyst copies a projection into every filter that it pushes below it, which would repeat a parse for each
+    field tested. Filters cannot pass the generator that produces their input.
+    """
+    return df.selectExpr("*", f"explode(array({sql})) AS {name}")
+
+
+def listing(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
+    """A one-column table of `values`, to give a report a row for each of them even without data."""
+    rows = ", ".join(f"({literal(value)})" for value in values)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS listing({column})")
