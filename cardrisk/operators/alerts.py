@@ -79,7 +79,7 @@ def alert_states(counts: DataFrame, ticks: DataFrame, rules: AlertRules = AlertR
     states = summarise(
         echoes.unionByName(wanted, allowMissingColumns=True),
         ["alert", "tick"],
-        value="max(value) FILTER (WHERE age = 0)",
+        value="coalesce(max(value) FILTER (WHERE age = 0), if(alert = 'FraudSpike', 0D, NULL))",
         state=state(0),
         previous_state=state(1),
         wanted="any(wanted)",

@@ -19,10 +19,10 @@ from cardrisk.operators.slicing import SLICE, Slices
 
 WINDOW_HOURS = (1, 24, 168)
 
-# Subtracting running totals of raw doubles would let one huge amount blur every later window. So amounts are summed
-# as whole units and millionths, which are integers and add up exactly. The rest is zero for any ordinary sum of money.
-_PARTS = ("_count", "_units", "_millionths", "_rest")
-_LARGEST_EXACT_AMOUNT = "1e12"
+# Subtracting running totals of raw doubles would let rounding errors pile up, and one huge amount blur every later
+# window. So money is summed as whole units and millionths, which add up exactly, and huge amounts are summed apart.
+_PARTS = ("_count", "_units", "_millionths", "_huge")
+_HUGE_AMOUNT = "1e12"
 
 PREVIOUS = "_previous"
 TOTALS = tuple(f"{part}_{hours}" for hours in WINDOW_HOURS for part in _PARTS)
@@ -35,7 +35,7 @@ def window_count(hours: int) -> str:
 
 def window_sum(hours: int) -> str:
     """The sum of amounts in a window, from the columns of `trailing_totals`."""
-    return f"((_units_{hours} * 1e6 + _millionths_{hours}) / 1e6 + _rest_{hours})"
+    return f"((_units_{hours} * 1e6 + _millionths_{hours}) / 1e6 + _huge_{hours})"
 
 
 def trailing_totals(events: DataFrame, by: Sequence[str], rows: int | None = None) -> DataFrame:
@@ -65,15 +65,17 @@ def trailing_totals(events: DataFrame, by: Sequence[str], rows: int | None = Non
 
 
 def _split_amounts(events: DataFrame) -> DataFrame:
-    exact = f"if(abs(_paid) < {_LARGEST_EXACT_AMOUNT}, _paid, 0D)"
-    units, millionths = f"rint({exact})", f"rint(({exact} - rint({exact})) * 1e6)"
+    ordinary = f"if(abs(_paid) < {_HUGE_AMOUNT}, _paid, 0D)"
+    units = f"rint({ordinary})"
+    millionths = f"({ordinary} - {units}) * 1e6"
+    has_six_decimals = f"({units} * 1e6 + rint({millionths})) / 1e6 = {ordinary}"
     return extend(
         events,
         _paid_at="if(_paid IS NULL, NULL, _micros)",
         _count="if(_paid IS NULL, 0L, 1L)",
         _units=units,
-        _millionths=millionths,
-        _rest=f"coalesce(_paid - ({units} * 1e6 + {millionths}) / 1e6, 0D)",
+        _millionths=f"if({has_six_decimals}, rint({millionths}), {millionths})",
+        _huge=f"coalesce(_paid - {ordinary}, 0D)",
     )
 
 

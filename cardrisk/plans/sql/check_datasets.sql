@@ -1,5 +1,6 @@
 WITH stacked AS (
-    SELECT dataset, id, label, list_bool_or([x IS NULL OR isnan(x) FOR x IN list_value(*COLUMNS('^v\d+'))]) AS incomplete
+    SELECT dataset, id, label, list_value(*COLUMNS('^v\d+')) AS components,
+        list_bool_or([x IS NULL OR isnan(x) FOR x IN components]) AS incomplete
     FROM (
         SELECT 'transactions_raw' AS dataset, * FROM transactions_raw
         UNION ALL BY NAME SELECT 'features_baseline' AS dataset, * FROM features_baseline

@@ -20,6 +20,7 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str, out: str | None = None
     """Load CSV files as they land in a folder, appending each of them to the payments table exactly once."""
     target = output_folder(spark, out)
     replay(
+        spark,
         deliver_files(DataFolder(spark, data_dir).lines()),
         lambda lines, run: payments.ingest_files(lines, run, target.path(PAYMENTS), target.path("quarantine")),
     )
@@ -30,6 +31,7 @@ def stream_card_features(spark: SparkSession, data_dir: str, out: str | None = N
     """Keep velocity features current on the stream of payments, ending equal to the batch build."""
     features = output_folder(spark, out).path("features")
     replay(
+        spark,
         deliver_in_order(DataFolder(spark, data_dir).payments()),
         lambda stream, run: payments.maintain_features(stream, run, features),
     )
@@ -41,6 +43,7 @@ def stream_score_transactions(spark: SparkSession, data_dir: str, out: str | Non
     data = DataFolder(spark, data_dir)
     log = output_folder(spark, out).path("payment_decisions")
     replay(
+        spark,
         deliver_in_order(data.payments()),
         lambda stream, run: payments.decide_payments(stream, run, data.models().deployment(), log),
     )
@@ -52,7 +55,11 @@ def stream_daily_drift(spark: SparkSession, data_dir: str, out: str | None = Non
     data = DataFolder(spark, data_dir)
     drift = output_folder(spark, out).path("daily_drift")
     deciles = BaselineBins.of(data.baseline(spread=True), MEASURES)
-    replay(deliver_in_order(data.payments()), lambda stream, run: payments.watch_drift(stream, run, deciles, drift))
+    replay(
+        spark,
+        deliver_in_order(data.payments()),
+        lambda stream, run: payments.watch_drift(stream, run, deciles, drift),
+    )
     return read_table(spark, drift)
 
 
@@ -61,6 +68,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, out: str | None =
     data, target = DataFolder(spark, data_dir), output_folder(spark, out)
     log, rejects = target.path(DECISIONS), target.path("rejected_requests")
     replay(
+        spark,
         deliver_in_order(data.calls(), "request_id"),
         lambda calls, run: serving.score_calls(calls, run, data.models().deployment(), log, rejects),
     )
@@ -74,6 +82,7 @@ def stream_model_rollover(spark: SparkSession, data_dir: str, out: str | None =
     calls, versions = data.calls(), iter(("v1", "v2"))
     first_half = lowest(stage(calls.select("request_id").distinct()), "request_id", lambda requests: requests // 2)
     replay(
+        spark,
         deliver(calls, [first_half, f"NOT {first_half}"]),
         lambda stream, run: serving.score_calls(stream, run, data.models().deployment(next(versions)), log, rejects),
     )
@@ -85,6 +94,7 @@ def stream_request_counts(spark: SparkSession, data_dir: str, out: str | None =
     target = output_folder(spark, out)
     counters = target.path("request_counters")
     replay(
+        spark,
         deliver_in_order(DataFolder(spark, data_dir).calls(), "request_id"),
         lambda calls, run: serving.count_requests(calls, run, target.path("counted_requests"), counters),
     )
@@ -96,6 +106,7 @@ def serve_and_monitor(spark: SparkSession, data_dir: str, out: str | None = None
     data = DataFolder(spark, data_dir)
     service = serving.Service(spark, output_folder(spark, out).folder)
     replay(
+        spark,
         deliver_in_order(data.calls(), "request_id"),
         lambda calls, run: service.start(calls, run, data.models().deployment()),
     )
@@ -106,6 +117,7 @@ def stream_decision_counters(spark: SparkSession, data_dir: str, out: str | None
     """Keep each model version's running decision counts and its last-decision gauge."""
     counters = output_folder(spark, out).path("decision_counters")
     replay(
+        spark,
         deliver_in_order(DataFolder(spark, data_dir).decisions()),
         lambda decisions, run: monitoring.count_decisions(decisions, run, counters),
     )
@@ -116,6 +128,7 @@ def stream_latency_histogram(spark: SparkSession, data_dir: str, out: str | None
     """Keep each model version's cumulative latency histogram."""
     histogram = output_folder(spark, out).path("latency_histogram")
     replay(
+        spark,
         deliver_in_order(DataFolder(spark, data_dir).decisions()),
         lambda decisions, run: monitoring.count_latencies(decisions, run, histogram),
     )
@@ -126,6 +139,7 @@ def stream_window_metrics(spark: SparkSession, data_dir: str, out: str | None =
     """Keep a per-minute table of fraud rate and p95 latency, which late decisions revise."""
     ticks = output_folder(spark, out).path("window_metrics")
     replay(
+        spark,
         deliver_in_order(DataFolder(spark, data_dir).decisions()),
         lambda decisions, run: monitoring.measure_ticks(decisions, run, ticks),
     )
@@ -136,6 +150,7 @@ def stream_alerts(spark: SparkSession, data_dir: str, out: str | None = None) ->
     """Raise and resolve both alerts from the decision stream, and return every change of state."""
     board = monitoring.AlertBoard(spark, output_folder(spark, out).folder)
     replay(
+        spark,
         deliver_in_order(DataFolder(spark, data_dir).decisions()),
         lambda decisions, run: monitoring.raise_alerts(decisions, run, board),
     )
@@ -147,6 +162,7 @@ def stream_live_quality(spark: SparkSession, data_dir: str, out: str | None = No
     data, target = DataFolder(spark, data_dir), output_folder(spark, out)
     quality = target.path("live_quality")
     replay(
+        spark,
         zip(deliver_in_order(data.decisions()), deliver_in_order(data.reports(), "label_id"), strict=True),
         lambda streams, run: monitoring.track_quality(*streams, run, target.path("matched_decisions"), quality),
     )

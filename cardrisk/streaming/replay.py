@@ -55,8 +55,8 @@ def deliver_files(lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[Da
         yield text_lines(spark.readStream.option("recursiveFileLookup", "true"), landing, file_name)
 
 
-def replay(deliveries: Iterable[Any], start: Callable[[Any, Run], StreamingQuery]) -> None:
+def replay(spark: SparkSession, deliveries: Iterable[Any], start: Callable[[Any, Run], StreamingQuery]) -> None:
     """Start the job on the stream, or streams, of each delivery, and wait until it has caught up."""
-    run = Run(scratch_folder(SparkSession.active(), "progress"))
+    run = Run(scratch_folder(spark, "progress"))
     for stream in deliveries:
         start(stream, run).awaitTermination()
