@@ -21,12 +21,12 @@ from cardrisk.functions.numbers import finite, is_missing
 from cardrisk.functions.sql import extend, literal, quoted, summarise
 from cardrisk.models.stopping import PATIENCE, round_quality
 from cardrisk.models.trees import Tree, TreeModel
-from cardrisk.runtime import stage
+from cardrisk.runtime import checkpoint
 from cardrisk.schemas import DataError
 
 _MIN_PARTITION_ROWS = 5_000
 _MAX_PARTITION_ROWS = 400_000
-_PASSES_PER_STAGE = 8
+_PASSES_PER_CHECKPOINT = 4
 _LARGEST_NEWTON_STEP = 4
 _LARGEST_INPUT = 1e300
 
@@ -106,35 +106,33 @@ def _grow(train: DataFrame, features: Sequence[str], settings: BoostingSettings)
         yield from forest_trees(forest, fills, settings.learning_rate)
         step = literal(settings.learning_rate * settings.trees_per_pass)
         rows = extend(forest.transform(rows), margin=f"margin + prediction * {step}").drop("prediction")
-        if passes % _PASSES_PER_STAGE == 0:
-            rows = stage(rows)
+        if passes % _PASSES_PER_CHECKPOINT == 0:
+            rows = checkpoint(rows)
 
 
 def _training_rows(train: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[float]]:
-    """Rows for MLlib, and the median that stands in for each feature's missing values, which MLlib rejects.
+    """Rows for MLlib, and the mean that stands in for each feature's missing values, which MLlib rejects.
 
-    MLlib samples by partition and position. Laying the rows out by id makes the fit depend on nothing but the rows.
+    The fit should depend on nothing but the rows. So they are laid out by id, because MLlib samples by partition and
+    position, and the means are cut to single precision, which hides the order in which they were summed.
     """
-    total, frauds = summarise(train, rows="count(*)", frauds="count_if(label = 1)").first()
+    inputs = [f"double({quoted(name)})" for name in features]
+    means = ", ".join(f"coalesce(double({finite(f'float(avg({finite(x)}))')}), 0)" for x in inputs)
+    total, frauds, fills = summarise(train, rows="count(*)", frauds="count_if(label = 1)", fills=f"array({means})").first()
     if not 0 < frauds < total:
         raise DataError("the training rows have fewer than two classes")
+
     cores = train.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(cores, math.ceil(total / _MIN_PARTITION_ROWS)), math.ceil(total / _MAX_PARTITION_ROWS))
-    inputs = [f"x{i}" for i in range(len(features))]
-    narrow = train.selectExpr(
-        "id", "double(label <=> 1) AS y", *(f"double({quoted(name)}) AS {x}" for name, x in zip(features, inputs))
-    )
-    rows = stage(narrow.repartition(partitions, "id").sortWithinPartitions("id", "y").drop("id"))
-
-    medians = ", ".join(f"coalesce(percentile_approx({finite(x)}, 0.5, 100), 0)" for x in inputs)
-    fills = summarise(rows, fills=f"array({medians})").first().fills
-    filled = ", ".join(
-        f"if({is_missing(x)}, {literal(fill)}, greatest({-_LARGEST_INPUT}, least({_LARGEST_INPUT}, {x})))"
-        for x, fill in zip(inputs, fills)
+    narrow = train.selectExpr("id", "double(label <=> 1) AS y", f"array({', '.join(inputs)}) AS inputs")
+    usable = f"if({is_missing('x')}, fill, greatest({-_LARGEST_INPUT}, least({_LARGEST_INPUT}, x)))"
+    rows = narrow.repartition(partitions, "id").sortWithinPartitions("id", "y").select(
+        "y",
+        F.expr(f"{total} / (2D * if(y = 1, {frauds}, {total - frauds})) AS weight"),
+        array_to_vector(F.expr(f"zip_with(inputs, {literal(fills)}, (x, fill) -> {usable})")).alias("features"),
+        F.lit(0.0).alias("margin"),
     )
-    weight = F.expr(f"{total} / (2D * if(y = 1, {frauds}, {total - frauds})) AS weight")
-    vector = array_to_vector(F.expr(f"array({filled})")).alias("features", metadata={"ml_attr": {"num_attrs": len(fills)}})
-    return rows.select("y", weight, vector, F.lit(0.0).alias("margin")), fills
+    return checkpoint(rows), fills
 
 
 def forest_trees(forest: RandomForestRegressionModel, fills: Sequence[float], scale: float) -> list[Tree]:

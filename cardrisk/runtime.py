@@ -29,6 +29,7 @@ def build_session(app_name: str = "cardrisk") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -76,6 +77,14 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage of `df` in the shared folder. Unlike `stage`, this keeps its partitions and their order."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 def small_table(spark: SparkSession, rows: Iterable[dict[str, Any]], schema: StructType) -> DataFrame:
     """A one-partition table of parameters or figures that were computed outside Spark."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema).coalesce(1)
