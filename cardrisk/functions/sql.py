@@ -1,7 +1,7 @@
 """Quoting for SQL text, and shorthands that apply named SQL expressions to a DataFrame."""
 
 import datetime
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def literal(value: str | float | datetime.date | Sequence | None) -> str:
     return str(value)
 
 
+def doubles(values: Iterable[float]) -> str:
+    """A constant array of finite doubles. It is one node for the planner, however long it is."""
+    return f"from_json('{[float(value) for value in values]}', 'array<double>')"
+
+
 def bound(name: str, value: str, body: str) -> str:
     """The expression `body`, in which `name` stands for `value`, evaluated once."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -44,6 +49,15 @@ def summarise(df: DataFrame, by: Iterable[str] = (), /, **aggregates: str) -> Da
     return df.groupBy(*map(F.expr, by)).agg(*(F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items()))
 
 
+def summarise_each(df: DataFrame, label: str, aggregates: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Compute a set of aggregates per name in one pass. Each name gets a row under `label`, even if `df` is empty."""
+    rows = ", ".join(
+        f"struct({literal(name)} AS {label}, {', '.join(f'{sql} AS {column}' for column, sql in measures.items())})"
+        for name, measures in aggregates.items()
+    )
+    return summarise(df, rows=f"array({rows})").selectExpr("inline(rows)")
+
+
 def extend_once(df: DataFrame, name: str, sql: str) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

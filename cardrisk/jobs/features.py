@@ -1,12 +1,11 @@
 """Build the feature table, and keep it current as payments arrive."""
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.functions import clock
-from cardrisk.functions.sql import extend, literal, summarise
+from cardrisk.functions.sql import literal, summarise
 from cardrisk.operators.features import feature_table, tidy_payments
 from cardrisk.operators.joins import lookup
 from cardrisk.operators.velocity import REACH, with_velocity
@@ -19,7 +18,7 @@ _log = logging.getLogger(__name__)
 
 def feature_store(spark: SparkSession, path: str) -> Table:
     """The feature table at `path`."""
-    return Table(spark, path, key=["id"])
+    return Table(spark, path, key=["id"], days="sorted")
 
 
 def build(spark: SparkSession, payments_path: str, features_path: str) -> DataFrame:
@@ -33,17 +32,25 @@ def build(spark: SparkSession, payments_path: str, features_path: str) -> DataFr
     return features
 
 
-def near(payments: DataFrame, after: int) -> Callable[[DataFrame], DataFrame]:
-    """A filter for stored rows on the cards of `payments`, from a feature's reach before them to `after` µs after."""
-    spans = summarise(payments, ["card_id"], _from=clock.shifted("min(ts)", -REACH), _to=clock.shifted("max(ts)", after))
-    cards, start, end = summarise(spans, cards="count(*)", start="min(_from)", end="max(_to)").first()
+class CardSpans:
+    """For each card in a load of payments, the times of its first and last one. They limit what history is read."""
 
-    def narrow(stored: DataFrame) -> DataFrame:
-        in_time = stored.filter(f"ts BETWEEN {literal(start)} AND {literal(end)}")
-        on_cards = lookup(in_time, spans, ["card_id"], table_rows=cards)
-        return on_cards.filter("ts BETWEEN _from AND _to").drop("_from", "_to")
+    def __init__(self, payments: DataFrame) -> None:
+        self._spans = summarise(payments, ["card_id"], _first="min(ts)", _last="max(ts)")
+        extent = summarise(self._spans, cards="count(*)", start="min(_first)", end="max(_last)").first()
+        self._cards, self._start, self._end = extent.cards, literal(extent.start), literal(extent.end)
 
-    return narrow
+    def attach(self, stored: DataFrame) -> DataFrame:
+        """The stored rows of these cards, with their card's `_first` and `_last`."""
+        return lookup(stored, self._spans, ["card_id"], table_rows=self._cards)
+
+    def history(self, stored: DataFrame, after: int = 0) -> DataFrame:
+        """The stored rows that the load's features can see, and those up to `after` microseconds later."""
+        if not self._cards:
+            return stored.filter("false")
+        start, end = clock.shifted(self._start, -REACH), clock.shifted(self._end, after)
+        on_cards = self.attach(stored.filter(f"day BETWEEN {clock.day(start)} AND {clock.day(end)}"))
+        return on_cards.filter(f"ts BETWEEN {clock.shifted('_first', -REACH)} AND {clock.shifted('_last', after)}")
 
 
 def merge_payments(table: Table, payments: DataFrame, load: str | None = None) -> None:
@@ -56,13 +63,15 @@ def merge_payments(table: Table, payments: DataFrame, load: str | None = None) -
     if not table.exists():
         table.append(feature_table(payments), load)
         return
+    spans = CardSpans(payments)
+    stored = table.read(lambda rows: spans.history(rows, after=REACH))
+    arrivals = tidy_payments(payments).join(stored.select("id"), "id", "left_anti")
+
+    # Rows before a card's first arrival serve only as history: they cannot change, and their own history is cut off.
     velocity = f"struct({', '.join(VELOCITY_FEATURES)})"
-    stored = stage(table.read(near(payments, after=REACH)))
-    arrivals = stage(tidy_payments(payments).join(stored.select("id"), "id", "left_anti"))
-    rebuilt = with_velocity(extend(stored, _was=velocity).unionByName(arrivals, allowMissingColumns=True))
-    # Rows before a card's first arrival were read only as history: they are unchanged, and their own is cut off.
-    starts = summarise(arrivals, ["card_id"], _first_arrival="min(ts)")
-    changed = lookup(rebuilt, starts, ["card_id"]).filter(f"ts >= _first_arrival AND NOT (_was <=> {velocity})")
+    known = spans.attach(stored).selectExpr(*arrivals.columns, f"{velocity} AS _was", "ts < _first AS _settled")
+    rebuilt = with_velocity(stage(known.unionByName(arrivals, allowMissingColumns=True)))
+    changed = rebuilt.filter(f"_settled IS NOT TRUE AND NOT (_was <=> {velocity})")
     table.append(changed.selectExpr(*FEATURE_TABLE.names), load)
 
 

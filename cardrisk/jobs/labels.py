@@ -42,7 +42,7 @@ class LabelledLog:
         """Upsert the decisions that unseen reports refer to. An older report never replaces a newer one."""
         reports = conform(reports, REPORTS, "the reports")
         load = fingerprint(reports)
-        fresh = append_new(self.reports, reports, "label_id", load)
+        fresh = append_new(self.reports, reports, "label_id", load, repeats=True)
         stored = self.decisions.read(span_of(fresh, id="decision_id"), before=load)
         standing = "if(verdict IS NULL, NULL, struct(verdict_at AS reported_at, label_id, verdict AS label))"
         merged = extend(stored.join(_per_decision(fresh), "id"), latest=f"greatest(latest, {standing})")

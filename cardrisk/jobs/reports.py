@@ -33,12 +33,12 @@ def drift(
     Their labels count as 0, since most are not known yet. Velocity features are rebuilt from these payments alone,
     or with `warm` from full history, which removes the shift that missing history alone would cause.
     """
-    features = ModelStore(spark, models_path).features(version)
+    wanted = ["label", "card_id", *ModelStore(spark, models_path).features(version)]
     baseline = read_table(spark, baseline_path, spread_by="id")
     payments = read_table(spark, payments_path)
     cut = newest_cut(payments, limit)
     current = stage(extend((warm_window if warm else cold_window)(payments, cut), label="0"))
-    columns = Table(spark, f"{report_path}/columns").replace(column_verdicts(baseline, current, features, rules))
+    columns = Table(spark, f"{report_path}/columns").replace(column_verdicts(baseline, current, wanted, rules))
     summary = summarise(
         columns,
         current_rows=f"{cut.newer_rows}L",

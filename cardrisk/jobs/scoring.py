@@ -43,8 +43,8 @@ def record_answers(answers: DataFrame, log_path: str, rejects_path: str, load: s
     logged, _ = concurrently(
         spark,
         [
-            lambda: log_decisions(decision_log(spark, log_path), answers.filter("error IS NULL"), load),
-            lambda: append_new(Table(spark, rejects_path), rejected, "request_id", load),
+            lambda: log_decisions(decision_log(spark, log_path), answers.filter("error IS NULL"), load, repeats=True),
+            lambda: append_new(Table(spark, rejects_path), rejected, "request_id", load, repeats=True),
         ],
     )
     return logged

@@ -1,15 +1,16 @@
 """Adapt a model to new payments by fitting its leaf values afresh and keeping its splits."""
 
 from dataclasses import dataclass, replace
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from cardrisk.functions.sql import extend, literal, summarise
+from cardrisk.functions.sql import doubles, extend, literal, summarise
 from cardrisk.models.scoring import with_leaves
 from cardrisk.models.trees import TreeModel
 from cardrisk.runtime import stage
 
-_ROUNDS_PER_STAGE = 20
+_ROUNDS_PER_STAGE = 15
 
 
 @dataclass(frozen=True)
@@ -23,34 +24,35 @@ class Refit:
 def refit_leaves(features: DataFrame, model: TreeModel, learning_rate: float = 0.05, l2: float = 1.0) -> Refit:
     """Give every leaf, tree after tree, the Newton step of the class-balanced log loss, starting from margin 0.
 
-    Rows go through the trees once. A round is then one aggregation over the staged margin and the leaf columns of
-    the rounds since; margins are staged again every few rounds so that this stays short.
+    Rows go through the trees once. A round is then one aggregation over a staged margin and the leaf positions of a
+    block of trees; margins are staged again after each block, so the cost of a round does not grow with the model.
     """
     rows = with_leaves(features, model).selectExpr("int(label <=> 1) AS y", "0D AS margin", "leaves")
+    step = f"-{literal(learning_rate)} * sum(w * (p - y)) / (sum(w * p * (1 - p)) + {literal(l2)})"
     trees, leaf_rows, weight = [], [], None
-    for start in range(0, len(model.trees), _ROUNDS_PER_STAGE):
-        block = model.trees[start : start + _ROUNDS_PER_STAGE]
-        next_leaves = [f"leaves[{i}] AS leaf_{i}" for i in range(len(block))]
-        later_leaves = f"slice(leaves, {len(block) + 1}, {len(model.trees)}) AS leaves"
-        rows = stage(rows.selectExpr("y", "margin", *next_leaves, later_leaves))
+    for block in batched(model.trees, _ROUNDS_PER_STAGE):
+        columns = [f"leaf_{i}" for i in range(len(block))]
+        later = f"slice(leaves, {len(block) + 1}, {len(model.trees)}) AS leaves"
+        rows = stage(rows.selectExpr("y", "margin", *(f"leaves[{i}] AS {c}" for i, c in enumerate(columns)), later))
         weight = weight or _balancing_weight(rows)
-        margin = "margin"
+        values = [[0.0] * len(tree.leaf_value) for tree in block]
         for i, tree in enumerate(block):
-            sums = summarise(
-                rows.selectExpr(f"leaf_{i}", "y", f"{weight} AS w", f"1 / (1 + exp(-({margin}))) AS p"),
-                [f"leaf_{i}"],
-                reached="count(*)",
-                value=f"-{literal(learning_rate)} * sum(w * (p - y)) / (sum(w * p * (1 - p)) + {literal(l2)})",
-            )
-            found = {leaf: (reached, value) for leaf, reached, value in sums.collect()}
-            reached, values = zip(*(found.get(leaf, (0, 0.0)) for leaf in range(len(tree.leaf_value))))
-            trees.append(replace(tree, leaf_value=list(values)))
-            leaf_rows.append(list(reached))
-            margin += f" + from_json('{list(values)}', 'array<double>')[leaf_{i}]"
-        rows = extend(rows, margin=margin)
+            leaf = f"array({', '.join(columns)})[array({i}, {i})[y]] AS leaf"
+            scored = rows.selectExpr(leaf, "y", f"{weight} AS w", f"1 / (1 + exp(-({_margin(values)}))) AS p")
+            reached = [0] * len(tree.leaf_value)
+            for found in summarise(scored, ["leaf"], rows="count(*)", value=step).collect():
+                reached[found.leaf], values[i][found.leaf] = found.rows, found.value
+            trees.append(replace(tree, leaf_value=values[i]))
+            leaf_rows.append(reached)
+        rows = extend(rows, margin=_margin(values))
     return Refit(TreeModel(model.features, trees), leaf_rows)
 
 
+def _margin(values: list[list[float]]) -> str:
+    """Rounds differ only in array constants, which are not part of generated code, so Spark compiles it just once."""
+    return "margin" + "".join(f" + {doubles(leaves)}[leaf_{i}]" for i, leaves in enumerate(values))
+
+
 def _balancing_weight(rows: DataFrame) -> str:
     total, frauds = summarise(rows, total="count(*)", frauds="count_if(y = 1)").first()
     return f"({total} / (2D * if(y = 1, {frauds}, {total - frauds})))"

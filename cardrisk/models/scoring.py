@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from cardrisk.functions.confusion import Costs
 from cardrisk.functions.numbers import ratio
 from cardrisk.functions.sql import extend, listing, literal, quoted, summarise
-from cardrisk.models.trees import Deployment, TreeModel, as_inputs, probability
+from cardrisk.models.trees import Deployment, Inputs, TreeModel, as_inputs, probability
 from cardrisk.schemas import require_columns
 
 
-def _inputs(df: DataFrame, model: TreeModel, expressions: Sequence[str] | None = None) -> list[Column]:
+def _inputs(df: DataFrame, model: TreeModel, expressions: Sequence[str] | None = None) -> Column:
+    """The input vector. One array crosses to Python markedly faster than a column per feature."""
     if expressions is None:
         require_columns(df, model.features, "the table to score")
         expressions = [quoted(name) for name in model.features]
-    return [F.expr(f"double({expression})") for expression in expressions]
+    return F.expr(f"array({', '.join(f'double({expression})' for expression in expressions)})")
 
 
 def _row_lists(columns: Sequence[np.ndarray]) -> pa.ListArray:
@@ -37,10 +38,10 @@ def with_score(
     """Add the probability of fraud. Features are taken by name, or from one expression in `inputs` for each."""
 
     @F.arrow_udf("double")
-    def score(*columns: pa.Array) -> pa.Array:
-        return pa.array(model.scores(as_inputs(columns)))
+    def score(vectors: pa.Array) -> pa.Array:
+        return pa.array(model.scores(as_inputs(vectors)))
 
-    return df.withColumn(name, score(*_inputs(df, model, inputs)))
+    return df.withColumn(name, score(_inputs(df, model, inputs)))
 
 
 def decide(df: DataFrame, deployment: Deployment, inputs: Sequence[str] | None = None) -> DataFrame:
@@ -67,12 +68,12 @@ def scores_by_round(df: DataFrame, model: TreeModel, first_round: int = 1) -> Da
     """`label`, `tree_no` and the `score` from trees 1..tree_no, for every row and every round from `first_round`."""
 
     @F.arrow_udf("array<double>")
-    def staged(*columns: pa.Array) -> pa.Array:
-        inputs = as_inputs(columns)
+    def staged(vectors: pa.Array) -> pa.Array:
+        inputs = as_inputs(vectors)
         margins = accumulate(tree.outputs(inputs) for tree in model.trees)
         return _row_lists([probability(margin) for margin in islice(margins, first_round - 1, None)])
 
-    rounds = df.select("label", F.posexplode(staged(*_inputs(df, model))).alias("place", "score"))
+    rounds = df.select("label", F.posexplode(staged(_inputs(df, model))).alias("place", "score"))
     return rounds.selectExpr("label", f"place + {first_round} AS tree_no", "score")
 
 
@@ -80,46 +81,54 @@ def with_leaves(df: DataFrame, model: TreeModel) -> DataFrame:
     """Add `leaves`, the position of the leaf that the row reaches in each tree."""
 
     @F.arrow_udf("array<int>")
-    def leaves(*columns: pa.Array) -> pa.Array:
-        inputs = as_inputs(columns)
+    def leaves(vectors: pa.Array) -> pa.Array:
+        inputs = as_inputs(vectors)
         return _row_lists([tree.leaves(inputs).astype(np.int32) for tree in model.trees])
 
-    return df.withColumn("leaves", leaves(*_inputs(df, model)))
+    return df.withColumn("leaves", leaves(_inputs(df, model)))
+
+
+def _impact_in_batch(deployment: Deployment, inputs: Inputs, is_fraud: np.ndarray) -> Iterator[dict]:
+    """What zeroing each feature changes in one batch. Only the trees that split on the feature are run again."""
+    model = deployment.model
+    outputs = [tree.outputs(inputs) for tree in model.trees]
+    scores = probability(sum(outputs))
+    for feature in dict.fromkeys(model.features):
+        places = {i for i, name in enumerate(model.features) if name == feature}
+        zeroed = [np.zeros_like(values) if i in places else values for i, values in enumerate(inputs)]
+        margins = sum(
+            output if places.isdisjoint(tree.split_feature) else tree.outputs(zeroed)
+            for tree, output in zip(model.trees, outputs)
+        )
+        changed = probability(margins)
+        flips = (changed >= deployment.threshold).astype(np.int64) - (scores >= deployment.threshold)
+        yield {
+            "feature": feature,
+            "rows": len(flips),
+            "shift": np.abs(changed - scores).sum(),
+            "flagged": np.sum(flips > 0),
+            "passed": np.sum(flips < 0),
+            "more_fp": flips[~is_fraud].sum(),
+            "more_fn": -flips[is_fraud].sum(),
+        }
 
 
 def zeroing_impact(df: DataFrame, deployment: Deployment, costs: Costs = Costs()) -> DataFrame:
-    """Per feature, how decisions, cost and scores change when it is 0.0 in every row.
-
-    Only the trees that split on a feature are run again, and each batch is summed up before it leaves its task.
-    """
-    model, threshold = deployment.model, deployment.threshold
-    names = list(dict.fromkeys(model.features))
-    tallies = ("rows", "newly_flagged", "newly_passed", "more_fp", "more_fn")
+    """Per feature, how decisions, cost and scores change when it is 0.0 in every row. Only sums leave the tasks."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_fraud, *inputs = as_inputs(batch.columns)
-            outputs = [tree.outputs(inputs) for tree in model.trees]
-            scores = probability(sum(outputs))
-            results = []
-            for name in names:
-                places = {i for i, feature in enumerate(model.features) if feature == name}
-                zeroed = [np.zeros_like(column) if i in places else column for i, column in enumerate(inputs)]
-                pairs = zip(model.trees, outputs)
-                changed = probability(sum(o if places.isdisjoint(t.split_feature) else t.outputs(zeroed) for t, o in pairs))
-                flips = (changed >= threshold).astype(np.int64) - (scores >= threshold)
-                counts = (len(flips), np.sum(flips > 0), np.sum(flips < 0), flips[~is_fraud].sum(), -flips[is_fraud].sum())
-                results.append({"feature": name, "shift": np.abs(changed - scores).sum(), **dict(zip(tallies, counts))})
-            yield pa.RecordBatch.from_pylist(results)
-
-    columns = [column.alias(f"x{i}") for i, column in enumerate(_inputs(df, model))]
-    schema = "feature string, shift double, " + ", ".join(f"{tally} long" for tally in tallies)
-    partial = df.select(F.expr("label <=> 1 AS is_fraud"), *columns).mapInArrow(compare, schema)
+        for batch in filter(len, batches):
+            inputs, is_fraud = as_inputs(batch["inputs"]), batch["is_fraud"].to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_pylist(list(_impact_in_batch(deployment, inputs, is_fraud)))
+
+    rows = df.select(_inputs(df, deployment.model).alias("inputs"), F.expr("label <=> 1 AS is_fraud"))
+    schema = "feature string, rows long, shift double, flagged long, passed long, more_fp long, more_fn long"
+    every_feature = listing(df.sparkSession, "feature", deployment.model.features)
     return summarise(
-        partial.unionByName(listing(df.sparkSession, "feature", names), allowMissingColumns=True).fillna(0),
+        rows.mapInArrow(compare, schema).unionByName(every_feature, allowMissingColumns=True).fillna(0),
         ["feature"],
-        newly_flagged="sum(newly_flagged)",
-        newly_passed="sum(newly_passed)",
+        newly_flagged="sum(flagged)",
+        newly_passed="sum(passed)",
         cost_change=costs.of("sum(more_fp)", "sum(more_fn)"),
         mean_abs_score_change=ratio("sum(shift)", "sum(rows)"),
     )

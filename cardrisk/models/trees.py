@@ -1,9 +1,10 @@
 """The stored form of a boosted-tree model, and its evaluation on one batch of rows inside a task."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 # One array per model input, in the model's order, with NaN for a missing value.
 Inputs = Sequence[np.ndarray]
@@ -66,6 +67,6 @@ def probability(margins: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-margins))
 
 
-def as_inputs(columns: Iterable) -> Inputs:
-    """Arrow columns of doubles as model inputs."""
-    return [column.to_numpy(zero_copy_only=False) for column in columns]
+def as_inputs(vectors: pa.ListArray) -> Inputs:
+    """A batch of equally long input vectors, turned into one array per input."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).T.copy()

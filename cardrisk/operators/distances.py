@@ -21,21 +21,15 @@ SIZES = {"n_baseline": "sum(in_baseline)", "n_current": "sum(in_current)"}
 _BOTH_SIDES = "n_baseline > 0 AND n_current > 0"
 
 
-def paired_counts(baseline: DataFrame, current: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Paired counts from two tables with the columns `by` and `value`."""
-    tagged = extend(baseline, _is_current="false").unionByName(extend(current, _is_current="true"))
-    return summarise(tagged, [*by, "value"], in_baseline="count_if(NOT _is_current)", in_current="count_if(_is_current)")
-
-
 def counts_per_period(
     baseline: DataFrame, current: DataFrame, by: Sequence[str], period: str, also: Sequence[str] = ()
 ) -> DataFrame:
-    """Set value counts `n` of many periods against a baseline's, each of which lists the `periods` it stands for.
+    """Set the value counts of many periods against a baseline's, each of which lists the `periods` it stands for.
 
     The sides keep separate rows, and current rows keep the columns `also`.
     """
-    repeated = baseline.selectExpr(*by, f"explode(periods) {period}", "value", "n AS in_baseline", "0L AS in_current")
-    observed = current.selectExpr(*by, period, "value", "0L AS in_baseline", "n AS in_current", *also)
+    repeated = baseline.selectExpr(*by, f"explode(periods) {period}", "value", "copies in_baseline", "0L in_current")
+    observed = current.selectExpr(*by, period, "value", "0L in_baseline", "copies in_current", *also)
     return repeated.unionByName(observed, allowMissingColumns=True)
 
 

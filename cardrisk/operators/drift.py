@@ -8,17 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from cardrisk.functions.numbers import finite, is_missing
-from cardrisk.functions.sql import extend, listing, literal, quoted, summarise
+from cardrisk.functions.numbers import finite, is_finite, is_missing
+from cardrisk.functions.sql import extend, listing, literal, quoted, summarise, summarise_each
 from cardrisk.operators import distances
-from cardrisk.operators.distances import SIZES, paired_counts
-from cardrisk.operators.quantiles import finite_values, stacked
+from cardrisk.operators.distances import SIZES
+from cardrisk.operators.quantiles import value_counts
 from cardrisk.runtime import stage
 from cardrisk.schemas import DataError
 
-# Compared ahead of the model's own features.
-LEADING_COLUMNS = ("ts", "card_id", "amount", "label")
-
 _COLUMN = ["column_name"]
 
 # Sums that differ only in their last bits must not count as different values in a rank test.
@@ -47,20 +44,21 @@ class DriftRules:
         return f"coalesce({p_value} < {literal(self.alpha)}, false)"
 
 
-def shared_columns(baseline: DataFrame, current: DataFrame, features: Iterable[str]) -> list[str]:
-    """The leading columns and then `features`, each once, as far as both tables have them."""
+def shared_columns(baseline: DataFrame, current: DataFrame, wanted: Iterable[str]) -> list[str]:
+    """The `wanted` columns that both tables have, each once and in order."""
     in_both = set(baseline.columns) & set(current.columns)
-    return [name for name in dict.fromkeys((*LEADING_COLUMNS, *features)) if name in in_both]
+    return [name for name in dict.fromkeys(wanted) if name in in_both]
 
 
-def numeric_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Staged paired counts of the finite values of each column."""
-    return stage(paired_counts(finite_values(baseline, columns), finite_values(current, columns), _COLUMN))
+def _both_sides(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
+    names = list(map(quoted, columns))
+    return baseline.selectExpr(*names, "false AS _is_current").union(current.selectExpr(*names, "true"))
 
 
-def category_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Staged paired counts of the values of each column, as text."""
-    return stage(paired_counts(*(stacked(side, columns, kind="string") for side in (baseline, current)), _COLUMN))
+def paired_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str], as_text: bool = False) -> DataFrame:
+    """The staged `value_counts` of both sides, as `in_baseline` and `in_current`."""
+    counts = {"in_baseline": "count_if(NOT _is_current)", "in_current": "count_if(_is_current)"}
+    return stage(value_counts(_both_sides(baseline, current, columns), columns, as_text=as_text, **counts))
 
 
 def for_every_column(results: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -94,8 +92,8 @@ class Comparison:
             columns,
             times,
             [name for name in others if name not in times],
-            numeric_counts(baseline, current, numeric) if numeric else nothing,
-            category_counts(baseline, current, others) if others else extend(nothing, value="''"),
+            paired_counts(baseline, current, numeric) if numeric else nothing,
+            paired_counts(baseline, current, others, as_text=True) if others else extend(nothing, value="''"),
             baseline.count(),
         )
 
@@ -153,10 +151,10 @@ def time_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
 
 
 def column_verdicts(
-    baseline: DataFrame, current: DataFrame, features: Iterable[str], rules: DriftRules = DriftRules()
+    baseline: DataFrame, current: DataFrame, wanted: Iterable[str], rules: DriftRules = DriftRules()
 ) -> DataFrame:
     """One row per shared column with its test and verdict, beside the verdict on the whole data set."""
-    shared = shared_columns(baseline, current, features)
+    shared = shared_columns(baseline, current, wanted)
     times = time_columns(baseline, shared)
     comparison = Comparison.of(baseline, current, [name for name in shared if name not in times])
     choice = stage(comparison.test_choice(rules))
@@ -175,35 +173,32 @@ def column_verdicts(
 
 def rate_changes(baseline: DataFrame, current: DataFrame, components: Sequence[str]) -> DataFrame:
     """Test the fraud rate among labelled rows, and each component's rate of missing values, in one pass."""
-    hit_tests = {"label": "label = 1", **{name: is_missing(quoted(name)) for name in components}}
+    hits = {"label": "label = 1", **{name: is_missing(quoted(name)) for name in components}}
 
     def tally(df: DataFrame, side: str) -> DataFrame:
-        rows = ", ".join(
-            f"struct({literal(name)} AS column_name, count({hit}) AS n_{side}, count_if({hit}) AS hits_{side})"
-            for name, hit in hit_tests.items()
-        )
-        return summarise(df, rows=f"array({rows})").selectExpr("inline(rows)")
+        counts = {name: {f"n_{side}": f"count({hit})", f"hits_{side}": f"count_if({hit})"} for name, hit in hits.items()}
+        return summarise_each(df, "column_name", counts)
 
     return distances.z_test(tally(baseline, "baseline").join(F.broadcast(tally(current, "current")), "column_name"))
 
 
 def histograms(baseline: DataFrame, current: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
     """Both sides' counts in equal bins between each column's least and greatest value, empty bins included."""
-    names = list(map(quoted, columns))
-    both = baseline.selectExpr(*names, "false AS is_current").union(current.selectExpr(*names, "true"))
-    extremes = ", ".join(
-        f"struct({literal(column)} AS column_name, min({finite(name)}) AS lo, max({finite(name)}) AS hi)"
-        for column, name in zip(columns, names)
-    )
-    ranges = stage(summarise(both, rows=f"array({extremes})").selectExpr("inline(rows)").filter("lo IS NOT NULL"))
+    both = _both_sides(baseline, current, columns)
+    cells = [f"double({quoted(name)})" for name in columns]
+    extremes = {end: f"array({', '.join(f'{end}({finite(cell)})' for cell in cells)})" for end in ("min", "max")}
+    lows, highs = (f"CAST({literal(ends)} AS ARRAY<DOUBLE>)" for ends in summarise(both, **extremes).first())
+    bounds = {"lo": f"{lows}[place]", "hi": f"{highs}[place]"}
+    values = both.selectExpr("_is_current", f"posexplode(array({', '.join(cells)})) AS (place, value)")
     counts = summarise(
-        finite_values(both, columns, ["is_current"]).join(F.broadcast(ranges), "column_name"),
-        ["column_name", f"if(hi = lo, 0, int(least({bins - 1}, {bins} * (value - lo) / (hi - lo)))) AS bin"],
-        n_baseline="count_if(NOT is_current)",
-        n_current="count_if(is_current)",
+        extend(values.filter(is_finite("value")), **bounds),
+        ["place", f"if(hi = lo, 0, int(least({bins - 1}, {bins} * (value - lo) / (hi - lo)))) AS bin"],
+        n_baseline="count_if(NOT _is_current)",
+        n_current="count_if(_is_current)",
     )
-    every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
-    return every_bin.join(F.broadcast(counts), ["column_name", "bin"], "left").selectExpr(
+    ranges = extend(both.sparkSession.sql(f"SELECT posexplode({literal(columns)}) AS (place, column_name)"), **bounds)
+    every_bin = ranges.filter("lo IS NOT NULL").selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
+    return every_bin.join(F.broadcast(counts), ["place", "bin"], "left").selectExpr(
         "column_name",
         "bin",
         f"lo + (hi - lo) * bin / {bins} AS bin_start",

@@ -8,18 +8,11 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
 from cardrisk.functions.numbers import is_finite
-from cardrisk.functions.sql import extend, listing, literal, quoted, summarise
+from cardrisk.functions.sql import extend, extend_once, listing, literal, quoted, summarise
 from cardrisk.operators import distances
 from cardrisk.operators.drift import DriftRules
 from cardrisk.operators.joins import lookup
-from cardrisk.operators.quantiles import (
-    finite_values,
-    midpoint_shares,
-    place_of,
-    ranked_values,
-    sketched_quantiles,
-    value_at,
-)
+from cardrisk.operators.quantiles import midpoint_shares, place_of, ranked, sketched_quantiles, value_at, value_counts
 from cardrisk.operators.slicing import Slices
 from cardrisk.runtime import concurrently, stage
 
@@ -34,15 +27,11 @@ def weekly_drift(
     """Each column's Wasserstein drift in every week of `current`, and the first week so far in which it drifted."""
     spark = baseline.sparkSession
     weekly = extend(current, week_start=clock.week_start("ts"))
-
-    def value_counts(df: DataFrame, *by: str) -> DataFrame:
-        return stage(summarise(finite_values(df, columns, by), [*by, "column_name", "value"], n="count(*)"))
-
     baseline_counts, current_counts, week_rows = concurrently(
         spark,
         [
-            lambda: value_counts(baseline),
-            lambda: value_counts(weekly, "week_start"),
+            lambda: stage(value_counts(baseline, columns)),
+            lambda: stage(value_counts(weekly, columns, ["week_start"])),
             weekly.select("week_start").distinct().collect,
         ],
     )
@@ -66,7 +55,7 @@ def weekly_drift(
 def daily_score_drift(decisions: DataFrame, rules: DriftRules = DriftRules()) -> DataFrame:
     """Per model version and day, how far its scores have moved from those of the version's first day."""
     keys = ["model_version", f"{clock.day('ts')} AS day", "score AS value"]
-    scores = stage(summarise(decisions, keys, n="count(*)", flagged="count_if(is_fraud)"))
+    scores = stage(summarise(decisions, keys, copies="count(*)", flagged="count_if(is_fraud)"))
     calendar = stage(summarise(scores, ["model_version"], day="min(day)", periods="collect_set(day)"))
     first_days = lookup(scores, calendar, ["model_version", "day"])
     counts = distances.counts_per_period(first_days, scores, ["model_version"], "day", also=["flagged"])
@@ -122,7 +111,7 @@ class BaselineBins:
         """Find the exact edges of `baseline`."""
         places = [place_of(k, bins) for k in range(1, bins)]
         found = summarise(
-            ranked_values(finite_values(baseline, columns), ["column_name"]),
+            ranked(value_counts(baseline, columns), ["column_name"]),
             ["column_name"],
             edges=f"array({', '.join(map(value_at, places))})",
             covered=f"array(0, {', '.join(value_at(place, 'last / n') for place in places)}, 1)",
@@ -132,18 +121,16 @@ class BaselineBins:
 
     def daily_drift(self, payments: DataFrame, rules: DriftRules = DriftRules()) -> DataFrame:
         """Per day and column, the Jensen-Shannon distance from the baseline's bin shares. Works on streams too."""
-        edges = literal([self.edges.get(name, [0.0] * (self.bins - 1)) for name in self.columns])
         shares = f"CAST({literal([self.shares.get(name) for name in self.columns])} AS ARRAY<ARRAY<DOUBLE>>)"
-        cells = payments.selectExpr(
-            f"{clock.day('ts')} AS day", f"posexplode(array({', '.join(map(quoted, self.columns))})) AS (place, value)"
-        )
-        edges_below = " + ".join(f"int(edges[{i}] < value)" for i in range(self.bins - 1))
-        binned = extend(extend(cells, edges=f"{edges}[place]"), bin=f"if({is_finite('value')}, {edges_below}, NULL)")
+        values = f"posexplode(array({', '.join(map(quoted, self.columns))})) AS (place, value)"
+        cells = extend(payments, day=clock.day("ts")).selectExpr("day", values)
+        kth_edges = zip(*(self.edges.get(name, [0.0] * (self.bins - 1)) for name in self.columns))
+        edges_below = " + ".join(f"int({literal(edges)}[place] < value)" for edges in kth_edges)
         counts = summarise(
-            binned,
+            extend_once(cells, "bin", f"if({is_finite('value')}, {edges_below}, NULL)"),
             ["day", "place"],
             n_current="count(bin)",
-            counts=f"array({', '.join(f'count_if(bin = {i})' for i in range(self.bins))})",
+            counts=f"array({', '.join(f'count(if(bin = {i}, 1, NULL))' for i in range(self.bins))})",
         )
         day_shares = "transform(counts, n -> try_divide(n, n_current))"
         terms = f"zip_with({shares}[place], {day_shares}, (p, q) -> {distances.divergence_term('p', 'q')})"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from cardrisk.functions import clock
 from cardrisk.functions.numbers import is_missing, nan_to_null
-from cardrisk.functions.sql import extend, literal, summarise
+from cardrisk.functions.sql import extend, literal, summarise, summarise_each
 from cardrisk.operators.ordering import TimeCut, cut_by_time
 from cardrisk.operators.quantiles import exact_medians
 from cardrisk.operators.requests import FIELD_NAMES
@@ -13,6 +13,7 @@ from cardrisk.operators.velocity import (
     MONITORING_GAPS,
     REACH,
     velocity_as_of,
+    velocity_on_arrival,
     with_velocity,
 )
 from cardrisk.schemas import (
@@ -62,35 +63,35 @@ def warm_window(payments: DataFrame, cut: TimeCut) -> DataFrame:
     return with_velocity(within_reach).filter(cut.is_newer)
 
 
-def _one_row_each(df: DataFrame, label: str, aggregates: dict[str, dict[str, str]]) -> DataFrame:
-    """Compute a set of aggregates per name in one pass, and give each name a row even if `df` is empty."""
-    rows = ", ".join(
-        f"struct({literal(name)} AS {label}, {', '.join(f'{sql} AS {column}' for column, sql in measures.items())})"
-        for name, measures in aggregates.items()
-    )
-    return summarise(df, rows=f"array({rows})").selectExpr("inline(rows)")
-
-
-def cold_start_bias(payments: DataFrame, limit: int = CURRENT_ROWS) -> DataFrame:
-    """Per velocity feature, how the newest payments' cold values differ from their warm ones."""
-    payments = payments.select(*PAYMENT_COLUMNS)
-    cut = newest_cut(payments, limit)
-    cold = cold_window(payments, cut).selectExpr("id", f"struct({', '.join(VELOCITY_FEATURES)}) AS cold")
-    return _one_row_each(
-        warm_window(payments, cut).join(cold, "id"),
+def _feature_differences(kinds: dict[str, DataFrame]) -> DataFrame:
+    """Per velocity feature, how two kinds of its values for the same payments differ."""
+    one, other = kinds
+    packed = [rows.selectExpr("id", f"struct({', '.join(VELOCITY_FEATURES)}) AS {kind}") for kind, rows in kinds.items()]
+    return summarise_each(
+        DataFrame.join(*packed, "id"),
         "feature",
         {
             name: {
                 "n_rows": "count(*)",
-                "n_changed": f"count_if(abs(cold.{name} - {name}) > {literal(CHANGE_TOLERANCE)})",
-                "mean_cold": f"avg(cold.{name})",
-                "mean_warm": f"avg({name})",
+                "n_changed": f"count_if(abs({one}.{name} - {other}.{name}) > {literal(CHANGE_TOLERANCE)})",
+                **{f"mean_{kind}": f"avg({kind}.{name})" for kind in kinds},
             }
             for name in VELOCITY_FEATURES
         },
     )
 
 
+def cold_start_bias(payments: DataFrame, limit: int = CURRENT_ROWS) -> DataFrame:
+    """Per velocity feature, how the newest payments' cold values differ from their warm ones."""
+    cut = newest_cut(payments, limit)
+    return _feature_differences({"cold": cold_window(payments, cut), "warm": warm_window(payments, cut)})
+
+
+def hindsight_bias(payments: DataFrame) -> DataFrame:
+    """Per velocity feature, how the values known at arrival differ from the final ones, which see late payments."""
+    return _feature_differences({"arrival": velocity_on_arrival(payments), "final": with_velocity(payments)})
+
+
 def served_and_rebuilt(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Parsed requests with velocity fields rebuilt from `history`; the callers' own move to the struct `served`."""
     return velocity_as_of(extend(requests, served=f"struct({', '.join(VELOCITY_FIELDS)})"), history)
@@ -98,7 +99,7 @@ def served_and_rebuilt(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 def serving_skew(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Per velocity field, how often callers send it and how far their values are from the rebuilt ones."""
-    return _one_row_each(
+    return summarise_each(
         served_and_rebuilt(requests, history),
         "field",
         {

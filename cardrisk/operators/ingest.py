@@ -28,7 +28,7 @@ _NAMED_ROLES = ("class", "amount", "time")
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: `n_fields`, the spelling used for class, amount and time, and each role's place `<role>_at`."""
+    """One row per file: `n_fields`, how it spells class, amount and time, and where those and the components stand."""
     headers = lines.filter("line_no = 1").selectExpr(
         "file_name", f"transform({cells('line')}, cell -> {unquoted('cell')}) AS names"
     )
@@ -36,11 +36,15 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     def spelling(role: str) -> str:
         return f"get(array_intersect({literal(SPELLINGS[role])}, names), 0)"
 
+    def place(role: str) -> str:
+        return f"int(array_position(names, {spelling(role)})) - 1"
+
     return headers.selectExpr(
         "file_name",
         "size(names) AS n_fields",
         *(f"{spelling(role)} AS {role}_column" for role in _NAMED_ROLES),
-        *(f"int(array_position(names, {spelling(role)})) - 1 AS {role}_at" for role in SPELLINGS),
+        *(f"{place(role)} AS {role}_at" for role in _NAMED_ROLES),
+        f"array({', '.join(map(place, COMPONENTS))}) AS components_at",
     )
 
 
@@ -68,8 +72,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         amount=cell_number("get(cells, amount_at)"),
         seconds=cell_number("get(cells, time_at)"),
         written_time=cell_timestamp("get(cells, time_at)"),
-        components=f"""transform(array({", ".join(f"{name}_at" for name in COMPONENTS)}),
-            place -> if(place IS NULL, 0D, {cell_number("get(cells, place)")}))""",
+        components=f"transform(components_at, place -> if(place IS NULL, 0D, {cell_number('get(cells, place)')}))",
     )
     typed = extend(read, label="try_cast(class_number AS INT)", ts=_event_time())
     reason = f"""CASE
@@ -135,7 +138,7 @@ def file_summaries(lines: DataFrame) -> DataFrame:
         .selectExpr(
             "file_name",
             *(f"{role}_column" for role in _NAMED_ROLES),
-            f"size(array_compact(array({', '.join(f'{name}_at' for name in COMPONENTS)}))) AS n_components",
+            "size(array_compact(components_at)) AS n_components",
             *(f"coalesce({count}, 0) AS {count}" for count in ("n_lines", "n_loaded", "n_rejected")),
             "fraud_rate",
         )

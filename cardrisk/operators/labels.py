@@ -14,10 +14,15 @@ LOGGING_DELAY_SECONDS = 60
 LATEST_REPORT = "max(struct(reported_at, label_id, label)) FILTER (WHERE label IS NOT NULL)"
 
 
+def verdicts(reports: DataFrame) -> DataFrame:
+    """Per decision `id`, the report that counts: the latest decided one, and of those the one with the highest id."""
+    latest = summarise(reports.filter("label IS NOT NULL"), ["decision_id AS id"], report=LATEST_REPORT)
+    return latest.select("id", "report.*")
+
+
 def labelled_decisions(decisions: DataFrame, reports: DataFrame) -> DataFrame:
-    """The decisions that have a verdict, with it as `label`: the latest decided report, then the highest id."""
-    verdicts = summarise(reports.filter("label IS NOT NULL"), ["decision_id AS id"], label=f"({LATEST_REPORT}).label")
-    return decisions.join(verdicts, "id")
+    """The decisions that have a verdict, with it as `label`."""
+    return decisions.join(verdicts(reports).select("id", "label"), "id")
 
 
 def unanswered_requests(requests: DataFrame, decisions: DataFrame, seconds: int = LOGGING_DELAY_SECONDS) -> DataFrame:

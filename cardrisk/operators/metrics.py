@@ -13,7 +13,7 @@ from cardrisk.functions.latency import BUCKET_COLUMNS, BUCKET_COUNTS, SECONDS_SU
 from cardrisk.functions.sql import extend, literal, summarise
 from cardrisk.operators.joins import lookup
 from cardrisk.operators.ordering import accumulate
-from cardrisk.operators.quantiles import place_of, ranked_values, value_at
+from cardrisk.operators.quantiles import place_of, ranked, value_at
 from cardrisk.operators.requests import METRICS_ENDPOINT, SCORE_ENDPOINT, counted_requests
 from cardrisk.operators.slicing import Slices
 from cardrisk.runtime import stage
@@ -135,10 +135,10 @@ def tick_metrics(counts: DataFrame, range_minutes: int = RANGE_MINUTES) -> DataF
 def p95_comparison(decisions: DataFrame, range_minutes: int = RANGE_MINUTES) -> DataFrame:
     """Per tick, the p95 latency estimated from buckets and the exact one."""
     measured = decisions.filter("latency_ms IS NOT NULL")
-    ranked = ranked_values(at_ticks(measured.selectExpr("ts", "latency_ms AS value"), range_minutes), ["tick"])
+    counts = summarise(at_ticks(measured, range_minutes), ["tick", "latency_ms AS value"], copies="count(*)")
     bounded = {column: tag for tag, column in BUCKET_COLUMNS.items() if tag.isdigit()}
     ticks = summarise(
-        ranked,
+        ranked(counts, ["tick"]),
         ["tick"],
         **{column: f"sum(if(value <= {bound}, copies, 0))" for column, bound in bounded.items()},
         latency_count="sum(copies)",
@@ -162,8 +162,8 @@ def peak_cards(decisions: DataFrame, top: int = 10, range_minutes: int = RANGE_M
     at_peak = lookup(seen.filter("card_id IS NOT NULL"), stage(peaks.select("tick", "at_peak")), ["tick"])
     cards = summarise(at_peak, ["tick", "at_peak", "card_id"], n_flagged="count(*)")
     # Spark keeps only the top rows of each task before this window's shuffle.
-    ranked = extend(cards, card_rank="row_number() OVER (PARTITION BY tick ORDER BY n_flagged DESC, card_id)")
-    return ranked.filter(f"card_rank <= {top}").selectExpr(
+    cards = extend(cards, card_rank="row_number() OVER (PARTITION BY tick ORDER BY n_flagged DESC, card_id)")
+    return cards.filter(f"card_rank <= {top}").selectExpr(
         f"{clock.from_micros('tick')} AS peak_ts",
         "card_rank",
         "card_id",

@@ -97,7 +97,7 @@ class TimeCut:
 
     @property
     def is_newer(self) -> str:
-        """A predicate for the rows from the cut on. It needs no shuffle and reaches the scan."""
+        """A predicate for the rows from the cut on."""
         if not self.newer_rows:
             return "false"
         start = clock.from_micros(self.micros)

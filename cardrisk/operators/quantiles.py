@@ -11,26 +11,30 @@ from cardrisk.operators.slicing import Slices
 from cardrisk.runtime import stage
 
 
-def stacked(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), kind: str = "double") -> DataFrame:
-    """One row per non-null cell of `columns`, as `column_name` and `value`, beside the expressions `keep`."""
-    cells = ", ".join(f"{literal(name)}, {kind}({quoted(name)})" for name in columns)
-    return df.selectExpr(*keep, f"stack({len(columns)}, {cells}) AS (column_name, value)").filter("value IS NOT NULL")
-
+def value_counts(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), as_text: bool = False, **counts: str
+) -> DataFrame:
+    """One row per group, `column_name` and distinct `value`, with its number of `copies` or other `counts`.
 
-def finite_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Like `stacked`, without NaN and infinite values."""
-    return stacked(df, columns, keep).filter(is_finite("value"))
+    Nulls are left out, and so are NaN and infinite numbers. Columns are known by position until their cells have been
+    counted, which is a third faster than hashing a name for each cell.
+    """
+    cells = ", ".join(f"{'string' if as_text else 'double'}({quoted(name)})" for name in columns)
+    values = df.selectExpr(f"posexplode(array({cells})) AS (_place, _value)", "*")
+    usable = values.filter("_value IS NOT NULL" if as_text else is_finite("_value"))
+    counted = summarise(usable, [*by, "_place", "_value AS value"], **(counts or {"copies": "count(*)"}))
+    return extend(counted, column_name=f"{literal(columns)}[_place]").drop("_place")
 
 
-def ranked_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group and distinct `value`, with the places `first`..`last` it takes among the group's `n` values."""
-    counts = stage(summarise(values, [*by, "value"], copies="count(*)"))
-    ranked = accumulate(counts, Slices.plan(counts, by, ["value"]), sums={"last": "copies"}, totals={"n": "copies"})
-    return extend(ranked, first="last - copies + 1")
+def ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add to each distinct `value` with its `copies` the places `first`..`last` it takes among its group's `n` values."""
+    counts = stage(counts)
+    places = accumulate(counts, Slices.plan(counts, by, ["value"]), sums={"last": "copies"}, totals={"n": "copies"})
+    return extend(places, first="last - copies + 1")
 
 
 def value_at(place: str, value: str = "value") -> str:
-    """An aggregate over `ranked_values`: the value at a place, counted from 1."""
+    """An aggregate over `ranked` values: the value at a place, counted from 1."""
     return f"max({value}) FILTER (WHERE {place} BETWEEN first AND last)"
 
 
@@ -42,8 +46,8 @@ def place_of(parts: int, whole: int) -> str:
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The median of each column's finite values. A column without any is left out."""
     low, high = value_at("(n + 1) DIV 2"), value_at("n DIV 2 + 1")
-    ranked = ranked_values(finite_values(df, columns), ["column_name"])
-    return dict(summarise(ranked, ["column_name"], median=f"{low} / 2 + {high} / 2").collect())
+    values = ranked(value_counts(df, columns), ["column_name"])
+    return dict(summarise(values, ["column_name"], median=f"{low} / 2 + {high} / 2").collect())
 
 
 def fill_missing(df: DataFrame, fills: Mapping[str, float]) -> DataFrame:
@@ -62,7 +66,7 @@ def sketched_quantiles(
 
     All columns are sketched side by side in one pass, and only sketches are shuffled.
     """
-    wanted = f"from_json({literal(str(list(shares)))}, 'array<double>')"
+    wanted = doubles(shares)
     profiles = ", ".join(
         f"""struct({literal(name)} AS column_name, count({finite(quoted(name))}) AS n,
             percentile_approx({finite(quoted(name))}, {wanted}, {accuracy}) AS quantiles)"""

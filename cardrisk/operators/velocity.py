@@ -46,8 +46,10 @@ def velocity_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
 
     It follows all payments up to its own time. Requests don't see each other, and a null card has no history.
     """
+    start, end = summarise(requests, **{f: f"coalesce({clock.micros(f'{f}(ts)')}, 0)" for f in ("min", "max")}).first()
+    within_reach = history.filter(f"ts BETWEEN {clock.from_micros(start - REACH)} AND {clock.from_micros(end)}")
     asking = extend(requests, _micros=clock.micros("ts"), _tie="struct(1 AS turn, request_id AS id)")
-    paying = history.selectExpr(
+    paying = within_reach.selectExpr(
         "card_id", f"{clock.micros('ts')} AS _micros", "struct(0 AS turn, id) AS _tie", "amount AS _paid"
     )
     totals = trailing_totals(asking.unionByName(paying, allowMissingColumns=True), ["card_id"])

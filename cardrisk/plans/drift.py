@@ -8,10 +8,9 @@ from cardrisk.operators import distances
 from cardrisk.operators.drift import (
     Comparison,
     DriftRules,
-    category_counts,
     for_every_column,
     histograms,
-    numeric_counts,
+    paired_counts,
     rate_changes,
     shared_columns,
 )
@@ -50,32 +49,33 @@ def quality_report(spark: SparkSession, data_dir: str, out: str | None = None) -
 def drift_test_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each column that the baseline and the payments share, and pick its drift test."""
     baseline, current = _sides(spark, data_dir, spread=True)
-    columns = shared_columns(baseline, current, DataFolder(spark, data_dir).models().features())
-    return Comparison.of(baseline, current, columns).test_choice()
+    wanted = ["ts", "card_id", "amount", "label", *DataFolder(spark, data_dir).models().features()]
+    return Comparison.of(baseline, current, shared_columns(baseline, current, wanted)).test_choice()
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the drift of the amount and of every component by the exact normalised Wasserstein distance."""
-    counts = numeric_counts(*_sides(spark, data_dir, spread=True), MEASURES)
+    counts = paired_counts(*_sides(spark, data_dir, spread=True), MEASURES)
     return extend(for_every_column(distances.wasserstein(counts, _COLUMN), MEASURES), drifted=_RULES.too_far())
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the amount and every component for drift with the two-sample Kolmogorov-Smirnov test."""
-    tests = distances.kolmogorov_smirnov(numeric_counts(*_sides(spark, data_dir, spread=True), MEASURES), _COLUMN)
+    tests = distances.kolmogorov_smirnov(paired_counts(*_sides(spark, data_dir, spread=True), MEASURES), _COLUMN)
     return extend(for_every_column(tests, MEASURES), drifted=_RULES.significant())
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the drift of cards and labels by the Jensen-Shannon distance between their shares."""
-    counts = category_counts(*_sides(spark, data_dir), _CATEGORICAL)
+    counts = paired_counts(*_sides(spark, data_dir), _CATEGORICAL, as_text=True)
     scores = distances.jensen_shannon(counts, _COLUMN, len(_CATEGORICAL))
     return extend(for_every_column(scores, _CATEGORICAL), drifted=_RULES.too_far())
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the current counts of cards and labels fit the baseline's shares."""
-    tests = distances.chi_square(category_counts(*_sides(spark, data_dir), _CATEGORICAL), _COLUMN, len(_CATEGORICAL))
+    counts = paired_counts(*_sides(spark, data_dir), _CATEGORICAL, as_text=True)
+    tests = distances.chi_square(counts, _COLUMN, len(_CATEGORICAL))
     return extend(for_every_column(tests, _CATEGORICAL), drifted=_RULES.significant())
 
 

@@ -6,7 +6,7 @@ from cardrisk.functions import clock
 from cardrisk.functions.confusion import Costs, confusion_counts
 from cardrisk.functions.sql import extend, summarise
 from cardrisk.operators.evaluation import class_report, ranking_quality, score_curve, sketched_roc_auc
-from cardrisk.operators.labels import labelled_decisions
+from cardrisk.operators.labels import labelled_decisions, verdicts
 from cardrisk.operators.thresholds import cost_scenarios, nightly_backtest, sweep_table
 from cardrisk.sources.folder import DataFolder
 
@@ -68,6 +68,30 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly_backtest(data.decisions(), data.reports())
 
 
+def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each version's scores, in ten bands, against the share of fraud found there, to see if they need calibrating."""
+    return summarise(
+        _labelled(spark, data_dir),
+        ["model_version", "least(9, int(score * 10)) AS band"],
+        n_rows="count(*)",
+        mean_score="avg(score)",
+        fraud_share="avg(int(label = 1))",
+    )
+
+
+def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per day how many flagged and passed decisions have a verdict, and so how far quality figures can be trusted."""
+    data = DataFolder(spark, data_dir)
+    return summarise(
+        data.decisions().join(verdicts(data.reports()), "id", "left"),
+        [f"{clock.day('ts')} AS day", "is_fraud"],
+        n_decisions="count(*)",
+        n_labelled="count(label)",
+        labelled_share="count(label) / count(*)",
+        mean_wait_hours=f"avg({clock.micros('reported_at')} - {clock.micros('ts')}) / {clock.HOUR}",
+    )
+
+
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate ROC-AUC per day and model version from sketches, for dashboards over a very large log."""
     return sketched_roc_auc(_labelled(spark, data_dir), ["day", "model_version"])

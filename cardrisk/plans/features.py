@@ -8,17 +8,19 @@ from cardrisk.operators.features import (
     card_snapshot,
     cold_start_bias,
     cold_window,
+    hindsight_bias,
     newest_cut,
     serving_skew,
+    tidy_payments,
     warm_window,
 )
 from cardrisk.operators.ordering import lowest
 from cardrisk.operators.quantiles import exact_medians, fill_missing
 from cardrisk.operators.requests import valid_requests
-from cardrisk.operators.velocity import velocity_as_of
+from cardrisk.operators.velocity import velocity_as_of, velocity_on_arrival
 from cardrisk.plans.output import output_folder, publish
 from cardrisk.runtime import small_table, stage
-from cardrisk.schemas import COMPONENTS, PAYMENT_COLUMNS, VELOCITY_FEATURES, VELOCITY_FIELDS
+from cardrisk.schemas import COMPONENTS, FEATURE_TABLE, PAYMENT_COLUMNS, VELOCITY_FEATURES, VELOCITY_FIELDS
 from cardrisk.sources.folder import PAYMENTS, DataFolder
 
 _MEDIANS = StructType().add("feature", "string").add("median", "double")
@@ -43,7 +45,18 @@ def current_window_warm_features(spark: SparkSession, data_dir: str) -> DataFram
 
 def cold_start_feature_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far leaving out earlier history distorts each velocity feature of the newest payments."""
-    return cold_start_bias(DataFolder(spark, data_dir).payments())
+    return cold_start_bias(DataFolder(spark, data_dir).payments().select(*PAYMENT_COLUMNS))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the feature table from what was known when each payment arrived, to train on what serving really sees."""
+    payments = tidy_payments(DataFolder(spark, data_dir).payments())
+    return velocity_on_arrival(payments).selectExpr(*FEATURE_TABLE.names)
+
+
+def late_arrival_feature_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much hindsight the batch features hold: late payments that no live decision could have seen."""
+    return hindsight_bias(DataFolder(spark, data_dir).payments().select(*PAYMENT_COLUMNS))
 
 
 def refresh_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -7,7 +7,14 @@ from cardrisk.functions.sql import summarise
 from cardrisk.jobs.ingest import load_csv
 from cardrisk.jobs.labels import LabelledLog
 from cardrisk.operators.features import dataset_health
-from cardrisk.operators.ingest import file_summaries, parse_lines, rejected_lines, with_pseudo_cards
+from cardrisk.operators.ingest import (
+    file_summaries,
+    load_summary,
+    loadable_lines,
+    parse_lines,
+    rejected_lines,
+    with_pseudo_cards,
+)
 from cardrisk.operators.labels import unanswered_requests
 from cardrisk.operators.ordering import order_payments
 from cardrisk.operators.requests import NUMERIC_COLUMNS, checked_requests, input_vectors, valid_requests
@@ -31,6 +38,11 @@ def ingest_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -
     return publish(rejected_lines(parse_lines(DataFolder(spark, data_dir).lines())), out, "quarantine")
 
 
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many payments a delivery would load, and their fraud rate, without touching any table."""
+    return load_summary(loadable_lines(parse_lines(DataFolder(spark, data_dir).lines())))
+
+
 def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each delivered file: its header variant, how many lines load and their fraud rate."""
     return file_summaries(DataFolder(spark, data_dir).lines())

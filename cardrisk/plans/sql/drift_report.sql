@@ -3,7 +3,7 @@ WITH both_sides AS (
     UNION ALL BY NAME SELECT true AS is_current, * REPLACE (0 AS label) FROM $cold_features
 ),
 wanted AS (
-    SELECT unnest(list_distinct(feature_list || ['label', 'card_id', 'amount'])) AS grp
+    SELECT unnest(list_distinct(feature_list || ['label', 'card_id'])) AS grp
     FROM model_bundles WHERE model_version = 'v1'
 ),
 size AS (SELECT count(*) > 1000 AS is_large FROM features_baseline),

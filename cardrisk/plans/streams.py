@@ -32,7 +32,7 @@ def stream_card_features(spark: SparkSession, data_dir: str, out: str | None = N
     features = output_folder(spark, out).path("features")
     replay(
         spark,
-        deliver_in_order(DataFolder(spark, data_dir).payments()),
+        deliver_in_order(DataFolder(spark, data_dir).payments(spread=True)),
         lambda stream, run: payments.maintain_features(stream, run, features),
     )
     return read_table(spark, features).select(*PAYMENT_COLUMNS, *VELOCITY_FEATURES)
@@ -44,7 +44,7 @@ def stream_score_transactions(spark: SparkSession, data_dir: str, out: str | Non
     log = output_folder(spark, out).path("payment_decisions")
     replay(
         spark,
-        deliver_in_order(data.payments()),
+        deliver_in_order(data.payments(spread=True)),
         lambda stream, run: payments.decide_payments(stream, run, data.models().deployment(), log),
     )
     return read_table(spark, log).drop("threshold", "model_version")
@@ -57,7 +57,7 @@ def stream_daily_drift(spark: SparkSession, data_dir: str, out: str | None = Non
     deciles = BaselineBins.of(data.baseline(spread=True), MEASURES)
     replay(
         spark,
-        deliver_in_order(data.payments()),
+        deliver_in_order(data.payments(spread=True)),
         lambda stream, run: payments.watch_drift(stream, run, deciles, drift),
     )
     return read_table(spark, drift)

@@ -18,6 +18,9 @@ from cardrisk.sources import files
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Scratch data is mostly doubles and is read once or twice; trying dictionaries on it costs a third of the write.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 _scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_scope", default=None)
 
 
@@ -73,7 +76,7 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """
     spark = spark or df.sparkSession
     path = scratch_folder(spark, "stage")
-    df.write.parquet(path)
+    df.write.options(**SCRATCH_OPTIONS).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -9,6 +9,8 @@ from cardrisk.functions.sql import extend, literal, summarise
 from cardrisk.schemas import DECISIONS, refuse_nulls
 from cardrisk.sources.tables import Table
 
+_SUMMARY_COMMITS = 25
+
 
 def fingerprint(rows: DataFrame) -> str:
     """A load name that depends on the rows' content only, so that the same input is recognised in a later run."""
@@ -25,20 +27,25 @@ def span_of(rows: DataFrame, **columns: str) -> str:
     return " AND ".join(f"{name} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in zip(columns, ranges))
 
 
-def append_new(table: Table, rows: DataFrame, key: str, load: str | None = None) -> DataFrame:
-    """Append each `key` of `rows` that the table lacks, once, and return what was appended.
+def append_new(table: Table, rows: DataFrame, key: str, load: str | None = None, repeats: bool = False) -> DataFrame:
+    """Append the rows whose `key` the table lacks, and return them. With `repeats`, a key may occur in several rows.
 
     The table is its own memory, so a repeat is caught however late it comes, without state that grows.
     """
     if load and table.has_load(load):
         return table.read_load(load)
-    fresh = rows.dropDuplicates([key])
+    fresh = rows.dropDuplicates([key]) if repeats else rows
     if table.exists():
-        span = span_of(rows, **{key: key}, **({"day": clock.day("ts")} if table.by_day else {}))
+        span = span_of(rows, **{key: key}, **({"day": clock.day("ts")} if table.days else {}))
         fresh = fresh.join(table.read(span).select(key), key, "left_anti").select(*rows.columns)
     return table.append(fresh, load)
 
 
+def summary_table(spark: SparkSession, path: str, *key: str) -> Table:
+    """A table of aggregates that a stream upserts into. It is small, so it can afford to compact itself often."""
+    return Table(spark, path, key, max_commits=_SUMMARY_COMMITS)
+
+
 def add_up(table: Table, increments: DataFrame, load: str, rules: Mapping[str, str] | None = None) -> DataFrame:
     """Add `increments` to the stored rows with the same key, and return the rows that changed.
 
@@ -53,9 +60,9 @@ def add_up(table: Table, increments: DataFrame, load: str, rules: Mapping[str, s
 
 def decision_log(spark: SparkSession, path: str) -> Table:
     """The decision log at `path`. It is partitioned by day, which takes the place of an index on time."""
-    return Table(spark, path, by_day=True)
+    return Table(spark, path, days="folders")
 
 
-def log_decisions(log: Table, decisions: DataFrame, load: str | None = None) -> DataFrame:
+def log_decisions(log: Table, decisions: DataFrame, load: str | None = None, repeats: bool = False) -> DataFrame:
     """Append the decisions whose id is not logged yet and return them. One incomplete decision fails the whole write."""
-    return append_new(log, refuse_nulls(decisions, DECISIONS, "the decisions"), "id", load)
+    return append_new(log, refuse_nulls(decisions, DECISIONS, "the decisions"), "id", load, repeats)

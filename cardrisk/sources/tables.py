@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,23 +25,35 @@ _FULL = "full"
 _SMALL_SPLIT_BYTES = 512 * 1024
 _FULL_SPLIT_BYTES = 128 * 1024 * 1024
 
+Narrowing = str | Callable[[DataFrame], DataFrame]
+
 
 def _load_of(commit: str) -> str:
     return commit.partition("-")[2]
 
 
+def _in_force(commits: list[str]) -> list[str]:
+    """The commits from the last full write on."""
+    return commits[max((i for i, commit in enumerate(commits) if _load_of(commit) == _FULL), default=0) :]
+
+
 @dataclass(frozen=True)
 class Table:
-    """A table in the folder `path`.
+    """A table in the folder `path`. Its key and layout are recorded with the data, so readers need only the path.
+
+    With a `key`, appending is upserting: the rows of a key come from the last write that holds it.
+
+    Spark cannot skip Parquet data by a `timestamp_ntz` column, so `days` also stores the calendar `day` of `ts`: as
+    partition 'folders', or 'sorted' within each file, which needs no shuffle.
 
-    With a `key`, appending is upserting: the rows of a key come from the last write that holds it. With `by_day`,
-    files are partitioned by the calendar day of `ts`. Both are recorded with the data, so readers need only the path.
+    With `max_commits`, a small table that a stream keeps writing to compacts itself.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
-    by_day: bool = False
+    days: Literal["folders", "sorted"] | None = None
+    max_commits: int | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -53,12 +66,11 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Make the table, empty, unless it exists."""
         if not self.exists():
-            self._mark(self._next_folder(_FULL), schema)
+            self._mark(self._next_commit(_FULL), schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return it as stored. Until the write has finished, the old rows stay."""
-        self._write(rows, _FULL)
-        return self.read()
+        return self._write(rows, _FULL)
 
     def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Add `rows` and return them as stored. A named load is written once, however often it is retried."""
@@ -66,97 +78,103 @@ class Table:
         if load == _FULL or not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
             raise ValueError(f"{load!r} cannot name a load")
         commits = self._commits()
-        if load not in map(_load_of, commits):
-            if commits:
-                self._require_same_layout(commits[-1], rows.schema)
-            self._write(rows, load)
-        return self.read_load(load)
-
-    def read(
-        self, where: str | Callable[[DataFrame], DataFrame] | None = None, before: str | None = None
-    ) -> DataFrame:
+        if load in map(_load_of, commits):
+            return self.read_load(load)
+        if commits:
+            self._require_same_layout(commits[-1], rows.schema)
+        if self.max_commits and len(_in_force(commits)) >= self.max_commits:
+            self.compact()
+        return self._write(rows, load)
+
+    def read(self, where: Narrowing = "true", before: str | None = None) -> DataFrame:
         """The table's rows.
 
-        `where` narrows the scan before versions of a key are merged, so it may test only columns that never change
-        for a key, and the partition column `day`. `before` gives the table as it was when that load began, which is
-        what a retry of the load must see.
+        `where` narrows the scan before versions of a key are merged, so it may test only `day` and columns that never
+        change for a key. `before` gives the table as it was when that load began, which a retry of the load must see.
         """
         commits = self._commits()
         if not commits:
             raise DataError(f"there is no table at {self.path}")
-        loads = [_load_of(commit) for commit in commits]
-        end = loads.index(before) if before in loads else len(loads)
-        start = max((i for i in range(end) if loads[i] == _FULL), default=0)
-        return self._scan(commits[start:end], commits[max(end - 1, 0)], where)
+        stored, schema = self._layout(commits[-1])
+        loads = list(map(_load_of, commits))
+        commits = _in_force(commits[: loads.index(before)] if before in loads else commits)
+        if not stored.key or len(commits) < 2:
+            return stored._scan(commits, schema, where).drop("commit")
+
+        # The first write is usually by far the largest. While the later ones are small, it is not shuffled.
+        key = f"struct({', '.join(stored.key)})"
+        base, later = (extend(stored._scan(part, schema, where), _key=key) for part in (commits[:1], commits[1:]))
+        untouched = base.join(later.select("_key"), "_key", "left_anti")
+        if len(commits) > 2:
+            later = extend(later, commit="rank() OVER (PARTITION BY _key ORDER BY commit DESC)").filter("commit = 1")
+        return untouched.drop("_key", "commit").union(later.drop("_key", "commit"))
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one finished load wrote."""
         (commit,) = (commit for commit in self._commits() if _load_of(commit) == load)
-        return self._scan([commit], commit, None)
+        stored, schema = self._layout(commit)
+        return stored._scan([commit], schema).drop("commit")
 
     def compact(self) -> None:
         """Fold all writes into one. Earlier folders are no longer read, and a retention rule may then expire them."""
+        rows = self.read()
         stored, _ = self._layout(self._commits()[-1])
-        stored.replace(self.read())
+        stored.replace(rows)
 
     def _commits(self) -> list[str]:
         return [marker.partition("/")[0] for marker in files.glob(self.spark, self.path, f"commit=*/{_MARKER}")]
 
-    def _next_folder(self, load: str) -> str:
-        if _is_plain(self.spark, self.path):
-            raise DataError(f"{self.path} holds files that this library did not write")
+    def _next_commit(self, load: str) -> str:
         begun = [int(re.search(r"\d+", name)[0]) for name in files.glob(self.spark, self.path, "commit=*")]
-        return f"{self.path}/commit={max(begun, default=0) + 1:09d}-{load}"
+        if not begun and _holds_data(self.spark, self.path):
+            raise DataError(f"{self.path} holds files that this library did not write")
+        return f"commit={max(begun, default=0) + 1:09d}-{load}"
 
-    def _write(self, rows: DataFrame, load: str) -> None:
-        folder = self._next_folder(load)
-        if self.by_day:
+    def _write(self, rows: DataFrame, load: str) -> DataFrame:
+        commit = self._next_commit(load)
+        if self.days == "folders":
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            extend(rows, day=clock.day("ts")).hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+            writer = extend(rows, day=clock.day("ts")).hint("rebalance", "day").write.partitionBy("day")
+        elif self.days == "sorted":
+            writer = extend(rows, day=clock.day("ts")).sortWithinPartitions("day").write
         else:
-            rows.write.parquet(folder)
-        self._mark(folder, rows.schema)
+            writer = rows.write
+        writer.parquet(f"{self.path}/{commit}")
+        self._mark(commit, rows.schema)
+        return self._scan([commit], rows.schema).drop("commit")
 
-    def _mark(self, folder: str, schema: StructType) -> None:
-        layout = {"key": list(self.key), "by_day": self.by_day, "schema": schema.jsonValue()}
-        files.publish_text(self.spark, f"{folder}/{_MARKER}", json.dumps(layout))
+    def _mark(self, commit: str, schema: StructType) -> None:
+        layout = {"key": list(self.key), "days": self.days, "schema": schema.jsonValue()}
+        files.publish_text(self.spark, f"{self.path}/{commit}/{_MARKER}", json.dumps(layout))
 
     def _layout(self, commit: str) -> tuple["Table", StructType]:
         layout = json.loads(files.read_text(self.spark, f"{self.path}/{commit}/{_MARKER}"))
-        return Table(self.spark, self.path, layout["key"], layout["by_day"]), StructType.fromJson(layout["schema"])
+        return Table(self.spark, self.path, layout["key"], layout["days"]), StructType.fromJson(layout["schema"])
 
     def _require_same_layout(self, commit: str, schema: StructType) -> None:
         stored, stored_schema = self._layout(commit)
-        found = (stored_schema.simpleString(), list(stored.key), stored.by_day)
-        wanted = (schema.simpleString(), list(self.key), self.by_day)
+        found = (stored_schema.simpleString(), list(stored.key), stored.days)
+        wanted = (schema.simpleString(), list(self.key), self.days)
         if found != wanted:
-            raise DataError(f"{self.path} has the columns, key and partitioning {found}, not {wanted}")
+            raise DataError(f"{self.path} has the columns, key and layout {found}, not {wanted}")
 
-    def _scan(
-        self, commits: list[str], described_by: str, where: str | Callable[[DataFrame], DataFrame] | None
-    ) -> DataFrame:
-        stored, schema = self._layout(described_by)
+    def _scan(self, commits: list[str], schema: StructType, where: Narrowing = "true") -> DataFrame:
         on_disk = StructType(list(schema)).add("commit", "string")
-        if stored.by_day:
+        if self.days:
             on_disk.add("day", "date")
         folders = [f"{self.path}/{commit}" for commit in commits]
         rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*folders)
-        if where is not None:
-            rows = rows.filter(where) if isinstance(where, str) else where(rows)
-        if stored.key and len(commits) > 1:
-            age = f"rank() OVER (PARTITION BY {', '.join(stored.key)} ORDER BY commit DESC)"
-            rows = extend(rows, _age=age).filter("_age = 1")
-        return rows.selectExpr(*map(quoted, schema.names))
+        narrowed = rows.filter(where) if isinstance(where, str) else where(rows)
+        return narrowed.selectExpr(*map(quoted, schema.names), "commit")
 
 
-def _is_plain(spark: SparkSession, path: str) -> bool:
-    """Whether something other than a `Table` lies at `path`."""
-    return files.exists(spark, path) and not files.glob(spark, path, "commit=*") and files.size(spark, path) > 0
+def _holds_data(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, path) and files.size(spark, path) > 0
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether `read_table` finds anything at `path`."""
-    return _is_plain(spark, path) or Table(spark, path).exists()
+    return Table(spark, path).exists() if files.glob(spark, path, "commit=*") else _holds_data(spark, path)
 
 
 def read_table(
@@ -171,9 +189,11 @@ def read_table(
         return spark.table(location.removeprefix("catalog:"))
     if files.glob(spark, location, "commit=*"):
         rows = Table(spark, location).read()
-    else:
+    elif files.exists(spark, location):
         rows = (spark.read.schema(schema) if schema else spark.read).parquet(location)
+    else:
+        raise DataError(f"there is no table at {location}")
     cores = spark.sparkContext.defaultParallelism
-    if spread_by and _SMALL_SPLIT_BYTES < files.size(spark, location) < cores * _FULL_SPLIT_BYTES:
+    if spread_by in rows.columns and _SMALL_SPLIT_BYTES < files.size(spark, location) < cores * _FULL_SPLIT_BYTES:
         return rows.repartition(cores, spread_by)
     return rows

@@ -16,7 +16,7 @@ from cardrisk.operators.metrics import (
     tick_counts,
     tick_metrics,
 )
-from cardrisk.sources.merging import add_up, span_of
+from cardrisk.sources.merging import add_up, span_of, summary_table
 from cardrisk.sources.tables import Table
 from cardrisk.streaming.batches import Run
 
@@ -37,7 +37,7 @@ def measure_ticks(
     decisions: DataFrame, run: Run, metrics_path: str, range_minutes: int = RANGE_MINUTES
 ) -> StreamingQuery:
     """Upsert each minute's fraud rate and p95 latency. The state is one row per minute, so it needs no watermark."""
-    table = Table(decisions.sparkSession, metrics_path, key=["eval_ts"])
+    table = summary_table(decisions.sparkSession, metrics_path, "eval_ts")
     metrics = tick_metrics(tick_counts(decisions, range_minutes=range_minutes), range_minutes)
     return run.start(metrics, table.append, "update")
 
@@ -46,8 +46,8 @@ class AlertBoard:
     """Two tables in one folder: the `counts` of every tick, and the alert `states` that follow from them."""
 
     def __init__(self, spark: SparkSession, folder: str, rules: AlertRules = AlertRules()) -> None:
-        self.counts = Table(spark, f"{folder}/tick_counts", key=["tick"])
-        self.states = Table(spark, f"{folder}/alert_states", key=["alert", "eval_ts"])
+        self.counts = summary_table(spark, f"{folder}/tick_counts", "tick")
+        self.states = summary_table(spark, f"{folder}/alert_states", "alert", "eval_ts")
         self.rules = rules
 
     def revise(self, changed: DataFrame, load: str) -> None:
@@ -79,7 +79,7 @@ def track_quality(
     """
     spark = decisions.sparkSession
     matches = Table(spark, matches_path, key=["id"])
-    quality = Table(spark, quality_path, key=["hour_start"])
+    quality = summary_table(spark, quality_path, "hour_start")
     events = decisions.select("id", "ts", "is_fraud").unionByName(
         reports.filter("label IS NOT NULL").selectExpr("decision_id AS id", "reported_at", "label_id", "label"),
         allowMissingColumns=True,

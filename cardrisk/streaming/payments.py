@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk.functions.sql import extend
-from cardrisk.jobs.features import feature_store, merge_payments, near
+from cardrisk.jobs.features import CardSpans, feature_store, merge_payments
 from cardrisk.models.scoring import decide
 from cardrisk.models.trees import Deployment
 from cardrisk.operators.drift import DriftRules
@@ -15,7 +15,7 @@ from cardrisk.operators.velocity import velocity_on_arrival
 from cardrisk.runtime import stage
 from cardrisk.schemas import PAYMENT_COLUMNS, PAYMENTS, VELOCITY_FEATURES
 from cardrisk.sources.csv_files import in_reading_order, numbered
-from cardrisk.sources.merging import add_up
+from cardrisk.sources.merging import add_up, summary_table
 from cardrisk.sources.tables import Table
 from cardrisk.streaming.batches import Run
 
@@ -25,11 +25,11 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append the CSV files of a `text_lines` stream to the payments table, and quarantine what cannot be loaded.
 
-    Each row keeps its file and line. Ids go on from the rows loaded so far, which a counter beside the checkpoint holds.
+    Each row keeps its file and line. Ids go on from the rows loaded so far, which a counter beside the table holds.
     """
     spark = lines.sparkSession
     origin = ("file_name", "line_no")
-    counter = Table(spark, f"{run.checkpoint}/loaded", key=["counter"])
+    counter = summary_table(spark, f"{payments_path}.ids", "counter")
 
     def write(batch: DataFrame, load: str) -> None:
         parsed = stage(parse_lines(numbered(batch)))
@@ -56,12 +56,12 @@ def decide_payments(payments: DataFrame, run: Run, deployment: Deployment, log_p
     Payments must arrive in id order. The log doubles as the cards' history: keyed state would put a busy card into a
     single task, and would have to forget rows that a late payment still needs.
     """
-    log = Table(payments.sparkSession, log_path)
+    log = Table(payments.sparkSession, log_path, days="sorted")
     columns = (*PAYMENT_COLUMNS, *VELOCITY_FEATURES, "score", "threshold", "is_fraud", "model_version")
 
     def write(batch: DataFrame, load: str) -> None:
         if not log.has_load(load):
-            history = log.read(near(batch, after=0)) if log.exists() else None
+            history = log.read(CardSpans(batch).history) if log.exists() else None
             log.append(decide(velocity_on_arrival(batch, history), deployment).selectExpr(*columns), load)
 
     return run.start(payments, write)
@@ -71,5 +71,5 @@ def watch_drift(
     payments: DataFrame, run: Run, baseline: BaselineBins, drift_path: str, rules: DriftRules = DriftRules()
 ) -> StreamingQuery:
     """Keep each day's and column's distance from the baseline current. The state is one row of bin counts for each."""
-    table = Table(payments.sparkSession, drift_path, key=["day", "column_name"])
+    table = summary_table(payments.sparkSession, drift_path, "day", "column_name")
     return run.start(baseline.daily_drift(payments, rules), table.append, "update")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk.functions.sql import literal, summarise
-from cardrisk.runtime import scratch_folder
+from cardrisk.runtime import SCRATCH_OPTIONS, scratch_folder
 from cardrisk.sources.csv_files import text_lines
 from cardrisk.streaming.batches import Run, read_stream
 
@@ -33,7 +33,7 @@ def deliver(rows: DataFrame, deliveries: Sequence[str]) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     landing = scratch_folder(spark, "landing")
     for number, predicate in enumerate(deliveries):
-        rows.filter(predicate).write.parquet(f"{landing}/{number}")
+        rows.filter(predicate).write.options(**SCRATCH_OPTIONS).parquet(f"{landing}/{number}")
         yield read_stream(spark, landing, rows.schema)
 
 

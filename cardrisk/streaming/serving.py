@@ -10,7 +10,7 @@ from cardrisk.operators.alerts import AlertRules
 from cardrisk.operators.metrics import request_counters, tick_counts, tick_metrics
 from cardrisk.operators.requests import IS_COUNTED, with_outcome
 from cardrisk.sources.folder import DECISIONS, DataFolder
-from cardrisk.sources.merging import add_up, append_new
+from cardrisk.sources.merging import add_up, append_new, summary_table
 from cardrisk.sources.tables import Table
 from cardrisk.streaming.batches import Run
 from cardrisk.streaming.monitoring import AlertBoard
@@ -27,10 +27,10 @@ def score_calls(calls: DataFrame, run: Run, deployment: Deployment, log_path: st
 def count_requests(calls: DataFrame, run: Run, seen_path: str, counters_path: str) -> StreamingQuery:
     """Keep the request counter per endpoint. `seen_path` lists the counted requests, so that a repeat adds nothing."""
     spark = calls.sparkSession
-    seen, counters = Table(spark, seen_path), Table(spark, counters_path, key=["endpoint"])
+    seen, counters = Table(spark, seen_path), summary_table(spark, counters_path, "endpoint")
 
     def write(batch: DataFrame, load: str) -> None:
-        fresh = append_new(seen, batch, "request_id", load)
+        fresh = append_new(seen, batch, "request_id", load, repeats=True)
         add_up(counters, request_counters(fresh), load, {"last_ts": "max(last_ts)"})
 
     return run.start(with_outcome(calls).filter(IS_COUNTED).drop("accepted"), write)
