@@ -24,16 +24,20 @@ class Tree:
     def leaves(self, inputs: Inputs) -> np.ndarray:
         """The leaf that each row reaches. Each split is one comparison of a whole column."""
         kind = np.min_scalar_type(-len(self.leaf_value)).type
-
-        def below(node: int) -> np.ndarray:
-            if node < 0:
-                return kind(-node - 1)
+        reached = {-leaf - 1: kind(leaf) for leaf in range(len(self.leaf_value))}
+        for node in reversed(self._parents_first()):
             values, limit = inputs[self.split_feature[node]], self.split_value[node]
             goes_left = ~(values > limit) if self.missing_left[node] else values <= limit
-            right = below(self.right_child[node])
-            return right + goes_left * (below(self.left_child[node]) - right)
-
-        return below(0)
+            left, right = reached.pop(self.left_child[node]), reached.pop(self.right_child[node])
+            reached[node] = right + goes_left * (left - right)
+        return reached[0]
+
+    def _parents_first(self) -> list[int]:
+        order, waiting = [], [0]
+        while waiting:
+            order.append(node := waiting.pop())
+            waiting += [child for child in (self.left_child[node], self.right_child[node]) if child >= 0]
+        return order
 
     def outputs(self, inputs: Inputs) -> np.ndarray:
         """What the tree adds to each row's margin."""

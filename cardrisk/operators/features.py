@@ -19,7 +19,6 @@ from cardrisk.operators.velocity import (
 from cardrisk.schemas import (
     COMPONENTS,
     FEATURE_TABLE,
-    PAYMENT_COLUMNS,
     VELOCITY_FEATURES,
     VELOCITY_FIELDS,
     DataError,

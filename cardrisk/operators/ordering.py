@@ -41,7 +41,7 @@ def accumulate(
     if not slices.cuts:
         return local.drop(SLICE)
 
-    group = f"struct({', '.join(slices.by)})" if slices.by else f"sign({SLICE} + 1)"
+    group = f"struct({', '.join(slices.by or [f'{SLICE} >= 0'])})"
     per_slice = summarise(
         slices.cut_groups(df),
         [SLICE, f"{group} AS _group"],

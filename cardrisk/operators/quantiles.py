@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from cardrisk.functions.numbers import finite, is_finite, is_missing
-from cardrisk.functions.sql import extend, literal, quoted, summarise
+from cardrisk.functions.sql import doubles, extend, literal, quoted, summarise
 from cardrisk.operators.ordering import accumulate
 from cardrisk.operators.slicing import Slices
 from cardrisk.runtime import stage

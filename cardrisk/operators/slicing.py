@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.functions.sql import extend, literal
+from cardrisk.functions.sql import extend, extend_once, literal
 
 SLICE = "_slice"
 
@@ -81,15 +81,15 @@ class Slices:
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's slice number, by a binary search unrolled into one generated projection per level."""
-        df = extend(df, **{SLICE: "0"})
         if not self.cuts:
-            return df
-        df = extend(df, _key=self._key)
+            return extend(df, **{SLICE: "0"})
+        df = extend(df, _key=self._key, _node="0")
         for level in reversed(range(len(self.cuts).bit_length())):
             pivots = "[" + ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)]) + "]"
-            pivot = f"get(from_json({literal(pivots)}, 'array<{self.key_type}>'), {SLICE})"
-            df = extend(df, **{SLICE: f"2 * {SLICE} + if(_key >= {pivot}, 1, 0)"})
-        return df.drop("_key")
+            pivot = f"get(from_json({literal(pivots)}, 'array<{self.key_type}>'), _node)"
+            df = extend(df, _node=f"2 * _node + if(_key >= {pivot}, 1, 0)")
+        # A filter on the slice, pushed through these projections, would double in size at every level.
+        return extend_once(df, SLICE, "_node").drop("_key", "_node")
 
     def shuffle(self, assigned: DataFrame) -> DataFrame:
         """Send slice i to partition i. Windows over `partition` need no further exchange."""

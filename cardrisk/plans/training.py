@@ -73,9 +73,9 @@ def csv_to_decisions(spark: SparkSession, data_dir: str, out: str | None = None)
     return decisions.select("id", "ts", "amount", "label", "score", "threshold", "is_fraud")
 
 
-def walk_forward_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_retrain(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Backtest weekly retraining: score each week with a model that has seen earlier weeks only."""
-    return experiments.walk_forward(feature_table(DataFolder(spark, data_dir).payments()))
+    return publish(experiments.walk_forward(feature_table(DataFolder(spark, data_dir).payments())), out, "walk_forward")
 
 
 def search_model_settings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -16,6 +16,16 @@ from pyspark.sql.types import StructType
 
 from cardrisk.sources import files
 
+# The library never changes a session that it is given, and no result depends on these settings.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 # Scratch data is mostly doubles and is read once or twice; trying dictionaries on it costs a third of the write.
@@ -26,15 +36,7 @@ _scope: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_sco
 
 def build_session(app_name: str = "cardrisk") -> SparkSession:
     """A session for the command line. The master, memory and checkpoint folder come from the cluster's settings."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -25,10 +25,14 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def verbatim(path: str) -> str:
+    """The path with its wildcard characters escaped."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match `pattern`, relative to it and sorted."""
-    plain_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    file_system, location = resolve(spark, f"{plain_folder}/{pattern}")
+    file_system, location = resolve(spark, f"{verbatim(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     found = (status.getPath().toString() for status in file_system.globStatus(location) or ())
     return sorted("/".join(path.split("/")[-depth:]) for path in found)

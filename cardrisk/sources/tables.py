@@ -162,7 +162,7 @@ class Table:
         on_disk = StructType(list(schema)).add("commit", "string")
         if self.days:
             on_disk.add("day", "date")
-        folders = [f"{self.path}/{commit}" for commit in commits]
+        folders = [f"{files.verbatim(self.path)}/{commit}" for commit in commits]
         rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*folders)
         narrowed = rows.filter(where) if isinstance(where, str) else where(rows)
         return narrowed.selectExpr(*map(quoted, schema.names), "commit")

@@ -57,3 +57,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return awkward.write_folder(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(params=["spark", "sliced_spark"])
+def any_spark(request):
+    """Run a test with the plans for small inputs and with those for large ones."""
+    return request.getfixturevalue(request.param)

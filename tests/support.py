@@ -1,7 +1,9 @@
 """Builders and plain-Python yardsticks shared by the tests."""
 
 import datetime
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -60,6 +62,12 @@ def rows_of(df: DataFrame, *order: str) -> list[dict]:
     return sorted(df.toArrow().to_pylist(), key=lambda row: [row[name] for name in order])
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
