@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -17,9 +18,11 @@ from cardrisk.operators.alerts import AlertRules
 from cardrisk.operators.features import CURRENT_ROWS
 from cardrisk.operators.ingest import PSEUDO_CARDS
 from cardrisk.runtime import build_session, scratch_scope
+from cardrisk.sources import files
 from cardrisk.sources.csv_files import text_lines
+from cardrisk.sources.database import read_database_table, write_database_table
 from cardrisk.sources.model_store import DEFAULT_VERSION, ModelStore
-from cardrisk.sources.tables import Table
+from cardrisk.sources.tables import Table, read_table
 from cardrisk.streaming import payments
 from cardrisk.streaming.batches import Run, read_stream
 from cardrisk.streaming.serving import Service
@@ -139,12 +142,29 @@ def _serve(
     version: str = "",
     every: str = "",
     file_format: str = "parquet",
+    latency_ms: float = _ALERTS.latency_limit_ms,
+    fraud_per_second: float = _ALERTS.fraud_per_second_limit,
 ):
     """Score the calls that appear in LANDING; keep the log, metrics and alerts in FOLDER."""
     store = ModelStore(spark, models)
     calls = read_stream(spark, landing, schemas.REQUESTS, file_format)
     run = Run(f"{folder}/progress", every or None)
-    return Service(spark, folder).start(calls, run, store.deployment(version or store.champion()))
+    service = Service(spark, folder, AlertRules(latency_ms, fraud_per_second))
+    return service.start(calls, run, store.deployment(version or store.champion()))
+
+
+def _import_table(spark: SparkSession, url: str, name: str, table: str, key: str = "id", settings: str = ""):
+    """Replace TABLE with the database table NAME at the JDBC URL; --settings is a JSON file of JDBC options."""
+    Table(spark, table).replace(read_database_table(spark, url, name, key, _jdbc_settings(spark, settings)))
+
+
+def _export_table(spark: SparkSession, table: str, url: str, name: str, replace: bool = False, settings: str = ""):
+    """Append TABLE to the database table NAME at the JDBC URL, or --replace its rows."""
+    write_database_table(read_table(spark, table), url, name, replace, _jdbc_settings(spark, settings))
+
+
+def _jdbc_settings(spark: SparkSession, path: str) -> dict[str, str]:
+    return json.loads(files.read_text(spark, path)) if path else {}
 
 
 def _compact(spark: SparkSession, table: str):
@@ -176,6 +196,8 @@ _COMMANDS = (
     _retrain,
     _watch_csv,
     _serve,
+    _import_table,
+    _export_table,
     _compact,
     _query,
 )

@@ -1,5 +1,7 @@
 """Missing values and numbers written as text."""
 
+from cardrisk.functions.sql import literal
+
 # A decimal with optional sign, exponent and surrounding spaces. Spark's own cast also takes "1d", "0x1p3" and "NaN".
 DECIMAL_PATTERN = " *+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 
@@ -29,6 +31,11 @@ def is_decimal(text: str) -> str:
     return rf"({text} RLIKE r'^{DECIMAL_PATTERN}\z')"
 
 
+def clamp(value: str, low: float, high: float) -> str:
+    """The nearest value from `low` to `high`. Not for missing values, which come out as `high`."""
+    return f"greatest({literal(low)}, least({literal(high)}, {value}))"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient that is 0 when the denominator is."""
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"

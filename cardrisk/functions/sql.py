@@ -6,6 +6,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The dollar sign is escaped because Spark expands ${...} even inside string literals.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quoted(name: str) -> str:
     """A column name as an identifier."""
@@ -17,7 +20,7 @@ def literal(value: str | float | datetime.date | Sequence | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, float):
         return f"double('{value!r}')"
     if isinstance(value, datetime.datetime):

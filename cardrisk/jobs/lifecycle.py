@@ -81,9 +81,9 @@ def retrain_if_drifted(
     """
     source, target = ModelStore(spark, models_path), ModelStore(spark, output_path)
     champion = source.deployment(source.champion())
+    report_path = f"{output_path}/drift"
     verdict = reports.drift(
-        spark, baseline_path, payments_path, models_path, f"{output_path}/drift", warm=True,
-        version=champion.version, rules=rules,
+        spark, baseline_path, payments_path, models_path, report_path, warm=True, version=champion.version, rules=rules
     ).first()
 
     payments = conform(read_table(spark, payments_path), PAYMENTS, payments_path)

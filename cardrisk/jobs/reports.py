@@ -84,5 +84,7 @@ def quality(
 def alerts(spark: SparkSession, log_path: str, alerts_path: str, rules: AlertRules = AlertRules()) -> DataFrame:
     """Write and return the state of both alerts for every minute of a decision log."""
     decisions = conform(read_table(spark, log_path), DECISIONS, log_path)
-    states = alert_states(tick_counts(decisions, range_minutes=rules.range_minutes), every_tick(decisions, rules), rules)
-    return Table(spark, alerts_path).replace(states.selectExpr("alert", EVAL_TS, "value", "state", "severity", "summary"))
+    counts = tick_counts(decisions, range_minutes=rules.range_minutes)
+    states = alert_states(counts, every_tick(decisions, rules), rules)
+    columns = ("alert", EVAL_TS, "value", "state", "severity", "summary")
+    return Table(spark, alerts_path).replace(states.selectExpr(*columns))

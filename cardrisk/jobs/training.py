@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cardrisk.functions.confusion import Costs
 from cardrisk.models import boosting
@@ -14,7 +13,7 @@ from cardrisk.operators.evaluation import class_report, ranking_quality
 from cardrisk.operators.features import require_two_classes
 from cardrisk.operators.splits import split_by_time, with_random_split
 from cardrisk.operators.thresholds import best_policy
-from cardrisk.runtime import concurrently, small_table, stage
+from cardrisk.runtime import concurrently, stage
 from cardrisk.schemas import NON_FEATURE_COLUMNS, DataError
 from cardrisk.sources.model_store import DEFAULT_VERSION, ModelStore
 from cardrisk.sources.policies import write_policy
@@ -22,8 +21,6 @@ from cardrisk.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
 
-_CURVE = StructType().add("tree_no", "integer").add("roc_auc", "double").add("log_loss", "double")
-
 
 @dataclass(frozen=True)
 class Training:
@@ -67,13 +64,12 @@ def train(
     scored = with_score(rows, store.model(version)).select("id", "label", "split", "score")
     scores = store.report(version, "scores").replace(scored)
     test = scores.filter("split = 'test'")
-    curve = small_table(spark, (point.asDict() for point in fit.curve), _CURVE)
     quality, _, _ = concurrently(
         spark,
         [
             lambda: store.report(version, "test_quality").replace(ranking_quality(test)).first(),
             lambda: store.report(version, "test_classes").replace(class_report(test)),
-            lambda: store.report(version, "validation_curve").replace(curve),
+            lambda: store.report(version, "validation_curve").replace(fit.curve(spark)),
         ],
     )
     rounds = len(fit.model.trees)
@@ -104,10 +100,11 @@ def tune(
     store = ModelStore(spark, models_path)
     _, holdout = split_by_time(features)
     policy = stage(best_policy(with_score(holdout, store.model(version)), costs))
+    figures = policy.first().asDict()
     if policy_path:
-        write_policy(spark, policy_path, policy.first().asDict())
+        write_policy(spark, policy_path, figures)
     else:
-        store.set_policy(version, policy.first().asDict())
+        store.set_policy(version, figures)
     return policy
 
 

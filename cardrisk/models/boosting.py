@@ -14,12 +14,12 @@ from itertools import count, islice
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.numbers import finite, is_missing
+from cardrisk.functions.numbers import clamp, finite, is_missing
 from cardrisk.functions.sql import extend, literal, quoted, summarise
-from cardrisk.models.stopping import PATIENCE, round_quality
+from cardrisk.models.stopping import PATIENCE, Validation, stop_early
 from cardrisk.models.trees import Tree, TreeModel
 from cardrisk.runtime import checkpoint
 from cardrisk.schemas import DataError
@@ -27,22 +27,23 @@ from cardrisk.schemas import DataError
 _MIN_PARTITION_ROWS = 5_000
 _MAX_PARTITION_ROWS = 400_000
 _PASSES_PER_CHECKPOINT = 4
-_LARGEST_NEWTON_STEP = 4
-_LARGEST_INPUT = 1e300
+_NEWTON_STEP_RANGE = (-4.0, 4.0)
+_MARGIN_RANGE = (-30.0, 30.0)
+_INPUT_RANGE = (-1e300, 1e300)
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown. They are as deep as `max_leaves` allows, and each split sees `feature_share` of the inputs."""
+    """Trees are as deep as `max_leaves` allows, and each split chooses among `feature_share` of the inputs."""
 
     max_rounds: int = 2000
     learning_rate: float = 0.05
     max_leaves: int = 64
     feature_share: float = 0.8
     patience: int = PATIENCE
-    trees_per_pass: int = 10
+    trees_per_pass: int = 20
     bins: int = 64
     min_leaf_rows: int = 5
     min_leaf_weight_share: float = 0.01
@@ -50,15 +51,7 @@ class BoostingSettings:
 
 
 # For jobs that fit several models, or fit without a validation set.
-QUICK = BoostingSettings(max_rounds=30, learning_rate=0.08, max_leaves=16)
-
-
-@dataclass(frozen=True)
-class Fit:
-    """The kept trees, and the validation quality of every round that was tried."""
-
-    model: TreeModel
-    curve: Sequence[Row]
+QUICK = BoostingSettings(max_rounds=30, learning_rate=0.08, max_leaves=16, trees_per_pass=10)
 
 
 def fit(train: DataFrame, features: Sequence[str], settings: BoostingSettings = QUICK) -> TreeModel:
@@ -68,29 +61,19 @@ def fit(train: DataFrame, features: Sequence[str], settings: BoostingSettings =
 
 def fit_with_early_stopping(
     train: DataFrame, valid: DataFrame, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
-) -> Fit:
-    """Boost until `patience` rounds have brought no better ROC-AUC on `valid`, and keep the best round.
-
-    If `valid` lacks a class, log loss stands in for ROC-AUC.
-    """
-    grower = _grow(train, features, settings)
-    trees, curve, best_round = [], [], 1
-    while len(trees) < (goal := min(settings.max_rounds, best_round + settings.patience)):
-        first_new = len(trees) + 1
-        trees += islice(grower, goal - len(trees))
-        curve += sorted(round_quality(valid, {"": TreeModel(features, trees)}, first_new).collect())
-        if curve:
-            best_round = max(curve, key=lambda r: -r.log_loss if r.roc_auc is None else r.roc_auc).tree_no
-    return Fit(TreeModel(features, trees[:best_round]), curve)
+) -> Validation:
+    """Boost until `patience` rounds have brought no better ROC-AUC on `valid`, and keep the best round."""
+    trees = islice(_grow(train, features, settings), settings.max_rounds)
+    return stop_early(valid, features, trees, settings.patience, settings.trees_per_pass)
 
 
 def _grow(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -> Iterator[Tree]:
     """Trees in boosting order; a pass runs only when its first tree is asked for."""
     rows, fills = _training_rows(train, features)
     for passes in count(1):
-        newton = extend(rows, p="1 / (1 + exp(-greatest(-30, least(30, margin))))").selectExpr(
+        newton = extend(rows, p=f"1 / (1 + exp(-{clamp('margin', *_MARGIN_RANGE)}))").selectExpr(
             "features",
-            f"greatest(-{_LARGEST_NEWTON_STEP}, least({_LARGEST_NEWTON_STEP}, (y - p) / (p * (1 - p)))) AS label",
+            f"{clamp('(y - p) / (p * (1 - p))', *_NEWTON_STEP_RANGE)} AS label",
             "weight * p * (1 - p) AS curvature",
         )
         forest = RandomForestRegressor(
@@ -118,15 +101,17 @@ def _training_rows(train: DataFrame, features: Sequence[str]) -> tuple[DataFrame
     """
     inputs = [f"double({quoted(name)})" for name in features]
     means = ", ".join(f"coalesce(double({finite(f'float(avg({finite(x)}))')}), 0)" for x in inputs)
-    total, frauds, fills = summarise(train, rows="count(*)", frauds="count_if(label = 1)", fills=f"array({means})").first()
+    profile = summarise(train, rows="count(*)", frauds="count_if(label = 1)", fills=f"array({means})")
+    total, frauds, fills = profile.first()
     if not 0 < frauds < total:
         raise DataError("the training rows have fewer than two classes")
 
     cores = train.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(cores, math.ceil(total / _MIN_PARTITION_ROWS)), math.ceil(total / _MAX_PARTITION_ROWS))
     narrow = train.selectExpr("id", "double(label <=> 1) AS y", f"array({', '.join(inputs)}) AS inputs")
-    usable = f"if({is_missing('x')}, fill, greatest({-_LARGEST_INPUT}, least({_LARGEST_INPUT}, x)))"
-    rows = narrow.repartition(partitions, "id").sortWithinPartitions("id", "y").select(
+    usable = f"if({is_missing('x')}, fill, {clamp('x', *_INPUT_RANGE)})"
+    laid_out = narrow.repartition(partitions, "id").sortWithinPartitions("id", "y")
+    rows = laid_out.select(
         "y",
         F.expr(f"{total} / (2D * if(y = 1, {frauds}, {total - frauds})) AS weight"),
         array_to_vector(F.expr(f"zip_with(inputs, {literal(fills)}, (x, fill) -> {usable})")).alias("features"),

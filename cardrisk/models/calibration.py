@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cardrisk.functions.numbers import clamp
 from cardrisk.functions.sql import extend, literal, summarise
 from cardrisk.operators.evaluation import score_counts
 from cardrisk.operators.joins import lookup
@@ -22,8 +23,8 @@ def fit_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     single class. All groups take their Newton steps together, one aggregation per step, whereas MLlib's
     `LogisticRegression` would need a fit per group and leaves the intercept unpenalised.
     """
-    clipped = f"greatest({literal(SCORE_RANGE[0])}, least({literal(SCORE_RANGE[1])}, score))"
-    points = stage(score_counts(scored, by).selectExpr(*by, f"ln({clipped} / (1 - {clipped})) AS x", "frauds", "legits"))
+    clipped = clamp("score", *SCORE_RANGE)
+    points = stage(extend(score_counts(scored, by), x=f"ln({clipped} / (1 - {clipped}))").drop("score"))
     start = "named_struct('a', 0D, 'b', 0D, 'da', 0D, 'db', 0D, 'objective', double('inf'))"
     trial = extend(points, fit=start)
     for _ in range(_MAX_ITERATIONS):

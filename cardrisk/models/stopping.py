@@ -1,33 +1,69 @@
-"""Early stopping: validation quality round by round, and the round at which to give up."""
+"""Early stopping: validation quality round by round, up to the round at which boosting should give up."""
 
-from collections.abc import Mapping
-from functools import reduce
+import math
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from cardrisk.functions.sql import extend, literal
 from cardrisk.models.scoring import scores_by_round
-from cardrisk.models.trees import TreeModel
+from cardrisk.models.trees import Tree, TreeModel
 from cardrisk.operators.evaluation import ranking_quality
+from cardrisk.runtime import small_table
 
 PATIENCE = 50
 
 
-def round_quality(valid: DataFrame, models: Mapping[str, TreeModel], first_round: int = 1) -> DataFrame:
-    """`roc_auc` and `log_loss` on `valid` for each `model_version` and round `tree_no`."""
-    scores = (
-        extend(scores_by_round(valid, model, first_round), model_version=literal(version))
-        for version, model in models.items()
-    )
-    keys = ["model_version", "tree_no"]
-    return ranking_quality(reduce(DataFrame.union, scores), keys).select(*keys, "roc_auc", "log_loss")
-
-
-def until_stopped(quality: DataFrame, patience: int = PATIENCE) -> DataFrame:
-    """The rounds of `round_quality` through the first that lies `patience` past the best so far, which is `stopped`."""
-    so_far = "OVER (PARTITION BY model_version ORDER BY tree_no)"
-    curve = extend(
-        quality.filter("roc_auc IS NOT NULL"), best_round=f"-(max(struct(roc_auc, -tree_no AS early)) {so_far}).early"
-    )
-    curve = extend(curve, stopped=f"tree_no - best_round >= {patience}")
-    return extend(curve, _stops=f"sum(int(stopped)) {so_far}").filter("_stops = int(stopped)").drop("_stops")
+@dataclass(frozen=True)
+class Checkup:
+    """The quality of trees 1..`tree_no`, the earliest best round so far, and whether patience ran out here."""
+
+    tree_no: int
+    roc_auc: float | None
+    log_loss: float
+    best_round: int
+    stopped: bool
+
+
+@dataclass(frozen=True)
+class Validation:
+    """The model cut at its best round, and a checkup for every round that was looked at."""
+
+    model: TreeModel
+    checkups: Sequence[Checkup]
+
+    def curve(self, spark: SparkSession) -> DataFrame:
+        """The checkups as a table."""
+        schema = "tree_no int, roc_auc double, log_loss double, best_round int, stopped boolean"
+        return small_table(spark, map(asdict, self.checkups), schema)
+
+
+def stop_early(
+    valid: DataFrame, features: Sequence[str], trees: Iterable[Tree], patience: int = PATIENCE, batch: int = 1
+) -> Validation:
+    """Take `trees` until `patience` rounds have brought no better ROC-AUC on `valid`, or until they run out.
+
+    No stop can come earlier than `patience` past the best round, so the rounds up to there, rounded up to whole
+    batches, are validated in one job. If `valid` lacks a class, log loss stands in for ROC-AUC.
+    """
+    supply, taken, checkups = iter(trees), [], []
+    best_round, best_merit = 1, -math.inf
+    while (wanted := best_round + patience - len(taken)) > 0:
+        first_new = len(taken) + 1
+        taken += islice(supply, math.ceil(wanted / batch) * batch)
+        if len(taken) < first_new:
+            break
+        for tree_no, roc_auc, log_loss in _round_quality(valid, TreeModel(features, taken), first_new):
+            merit = -log_loss if roc_auc is None else roc_auc
+            if merit > best_merit:
+                best_round, best_merit = tree_no, merit
+            checkups.append(Checkup(tree_no, roc_auc, log_loss, best_round, tree_no - best_round >= patience))
+            if checkups[-1].stopped:
+                break
+    return Validation(TreeModel(features, taken[:best_round]), checkups)
+
+
+def _round_quality(valid: DataFrame, model: TreeModel, first_round: int) -> list[Row]:
+    quality = ranking_quality(scores_by_round(valid, model, first_round), ["tree_no"])
+    return sorted(quality.select("tree_no", "roc_auc", "log_loss").collect())

@@ -99,7 +99,7 @@ def jensen_shannon(counts: DataFrame, by: Sequence[str], groups: int | None = No
 
 
 def chi_square(counts: DataFrame, by: Sequence[str], groups: int | None = None) -> DataFrame:
-    """The fit of the current counts to the baseline's shares. A value that the baseline lacks gives a `p_value` of 0."""
+    """The fit of the current counts to the baseline's shares. Any new value gives a `p_value` of 0."""
     fits = summarise(
         _with_shares(counts, by, groups),
         by,

@@ -13,7 +13,7 @@ from cardrisk.functions.sql import extend, listing, literal, quoted, summarise,
 from cardrisk.operators import distances
 from cardrisk.operators.distances import SIZES
 from cardrisk.operators.quantiles import value_counts
-from cardrisk.runtime import stage
+from cardrisk.runtime import concurrently, stage
 from cardrisk.schemas import DataError
 
 _COLUMN = ["column_name"]
@@ -87,15 +87,15 @@ class Comparison:
         numeric = [name for name in columns if isinstance(baseline.schema[name].dataType, NumericType)]
         others = [name for name in columns if name not in numeric]
         times = time_columns(baseline, others)
-        nothing = baseline.limit(0).selectExpr("'' AS column_name", "0D AS value", "0L AS in_baseline", "0L AS in_current")
-        return cls(
-            columns,
-            times,
-            [name for name in others if name not in times],
-            paired_counts(baseline, current, numeric) if numeric else nothing,
-            paired_counts(baseline, current, others, as_text=True) if others else extend(nothing, value="''"),
-            baseline.count(),
+        numbers, categories, baseline_rows = concurrently(
+            baseline.sparkSession,
+            [
+                lambda: paired_counts(baseline, current, numeric),
+                lambda: paired_counts(baseline, current, others, as_text=True),
+                baseline.count,
+            ],
         )
+        return cls(columns, times, [name for name in others if name not in times], numbers, categories, baseline_rows)
 
     @property
     def as_categories(self) -> DataFrame:
@@ -176,8 +176,8 @@ def rate_changes(baseline: DataFrame, current: DataFrame, components: Sequence[s
     hits = {"label": "label = 1", **{name: is_missing(quoted(name)) for name in components}}
 
     def tally(df: DataFrame, side: str) -> DataFrame:
-        counts = {name: {f"n_{side}": f"count({hit})", f"hits_{side}": f"count_if({hit})"} for name, hit in hits.items()}
-        return summarise_each(df, "column_name", counts)
+        counts = {name: {"n": f"count({hit})", "hits": f"count_if({hit})"} for name, hit in hits.items()}
+        return summarise_each(df, "column_name", counts).toDF("column_name", f"n_{side}", f"hits_{side}")
 
     return distances.z_test(tally(baseline, "baseline").join(F.broadcast(tally(current, "current")), "column_name"))
 

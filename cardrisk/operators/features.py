@@ -65,9 +65,10 @@ def warm_window(payments: DataFrame, cut: TimeCut) -> DataFrame:
 def _feature_differences(kinds: dict[str, DataFrame]) -> DataFrame:
     """Per velocity feature, how two kinds of its values for the same payments differ."""
     one, other = kinds
-    packed = [rows.selectExpr("id", f"struct({', '.join(VELOCITY_FEATURES)}) AS {kind}") for kind, rows in kinds.items()]
+    values = f"struct({', '.join(VELOCITY_FEATURES)})"
+    left, right = (rows.selectExpr("id", f"{values} AS {kind}") for kind, rows in kinds.items())
     return summarise_each(
-        DataFrame.join(*packed, "id"),
+        left.join(right, "id"),
         "feature",
         {
             name: {

@@ -49,7 +49,8 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 
 
 def _event_time() -> str:
-    earliest, latest = ((limit - TIME_ORIGIN).total_seconds() for limit in (datetime.datetime.min, datetime.datetime.max))
+    earliest = (datetime.datetime.min - TIME_ORIGIN).total_seconds()
+    latest = (datetime.datetime.max - TIME_ORIGIN).total_seconds()
     offset = f"bigint(CAST(seconds AS DECIMAL(18, 6)) * {clock.SECOND})"
     return f"""CASE
         WHEN time_column IS NULL THEN {literal(TIME_ORIGIN)}

@@ -174,7 +174,7 @@ def peak_cards(decisions: DataFrame, top: int = 10, range_minutes: int = RANGE_M
 
 
 def daily_distinct_cards(decisions: DataFrame) -> DataFrame:
-    """Estimated cards scored and flagged per day and trailing week. Weeks merge the days' sketches; rows are read once."""
+    """Estimated cards scored and flagged per day and trailing week. A week merges the sketches of its days."""
     hashed = extend(decisions, card="if(card_id IS NULL, NULL, xxhash64(card_id))")
     sketches = {"cards": "card", "flagged_cards": "if(is_fraud, card, NULL)"}
     days = summarise(

@@ -4,12 +4,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from cardrisk.functions.numbers import finite, is_finite, is_missing
+from cardrisk.functions.numbers import clamp, finite, is_finite, is_missing
 from cardrisk.functions.sql import doubles, extend, literal, quoted, summarise
 from cardrisk.operators.ordering import accumulate
 from cardrisk.operators.slicing import Slices
 from cardrisk.runtime import stage
 
+_BRACKET_ACCURACY = 1_000
+
 
 def value_counts(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), as_text: bool = False, **counts: str
@@ -19,15 +21,16 @@ def value_counts(
     Nulls are left out, and so are NaN and infinite numbers. Columns are known by position until their cells have been
     counted, which is a third faster than hashing a name for each cell.
     """
-    cells = ", ".join(f"{'string' if as_text else 'double'}({quoted(name)})" for name in columns)
+    kind = "string" if as_text else "double"
+    cells = ", ".join(f"{kind}({quoted(name)})" for name in columns) or f"{kind}(NULL)"
     values = df.selectExpr(f"posexplode(array({cells})) AS (_place, _value)", "*")
     usable = values.filter("_value IS NOT NULL" if as_text else is_finite("_value"))
     counted = summarise(usable, [*by, "_place", "_value AS value"], **(counts or {"copies": "count(*)"}))
-    return extend(counted, column_name=f"{literal(columns)}[_place]").drop("_place")
+    return extend(counted, column_name=f"string({literal(columns)}[_place])").drop("_place")
 
 
 def ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add to each distinct `value` with its `copies` the places `first`..`last` it takes among its group's `n` values."""
+    """Add the places `first`..`last` that the `copies` of each distinct `value` take among their group's `n`."""
     counts = stage(counts)
     places = accumulate(counts, Slices.plan(counts, by, ["value"]), sums={"last": "copies"}, totals={"n": "copies"})
     return extend(places, first="last - copies + 1")
@@ -44,10 +47,21 @@ def place_of(parts: int, whole: int) -> str:
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The median of each column's finite values. A column without any is left out."""
-    low, high = value_at("(n + 1) DIV 2"), value_at("n DIV 2 + 1")
-    values = ranked(value_counts(df, columns), ["column_name"])
-    return dict(summarise(values, ["column_name"], median=f"{low} / 2 + {high} / 2").collect())
+    """The median of each column's finite values. A column without any is left out.
+
+    A sketch first gives bounds that are sure to enclose the median. Clamping to them cannot move it, and lets all but
+    the few values in between be counted away before the shuffle.
+    """
+    margin = 2 / _BRACKET_ACCURACY
+    sketches = sketched_quantiles(df, [], columns, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY)
+    clamped = {
+        name: f"if({is_finite(quoted(name))}, {clamp(quoted(name), *bounds)}, NULL)"
+        for name, count, bounds in sketches.collect()
+        if count
+    }
+    values = ranked(value_counts(extend(df, **clamped), columns), ["column_name"])
+    median = f"{value_at('(n + 1) DIV 2')} / 2 + {value_at('n DIV 2 + 1')} / 2"
+    return dict(summarise(values, ["column_name"], median=median).collect())
 
 
 def fill_missing(df: DataFrame, fills: Mapping[str, float]) -> DataFrame:

@@ -65,8 +65,8 @@ def parse_payloads(calls: DataFrame) -> DataFrame:
     `absent_velocity` says for each velocity field whether it was left out. Works on streams too.
     """
     checked = bound("f", _read_body("payload"), f"named_struct('error', {_error('f')}, 'fields', f)")
-    parsed = extend(extend_once(calls, "_checked", checked), _fields="if(_checked.error IS NULL, _checked.fields, NULL)")
-    return parsed.selectExpr(
+    parsed = extend_once(calls, "_checked", checked)
+    return extend(parsed, _fields="if(_checked.error IS NULL, _checked.fields, NULL)").selectExpr(
         *calls.columns,
         "_checked.error AS error",
         "string(_fields.card) AS card_id",
@@ -76,7 +76,7 @@ def parse_payloads(calls: DataFrame) -> DataFrame:
 
 
 def checked_requests(calls: DataFrame) -> DataFrame:
-    """Every scoring request once, parsed. Deliveries of one request are exact copies and collapse before the shuffle."""
+    """Every scoring request once, parsed. Repeated deliveries are exact copies and collapse before the shuffle."""
     return parse_payloads(calls.filter(IS_SCORE_CALL).select("request_id", "ts", "payload").distinct())
 
 

@@ -56,7 +56,8 @@ class Slices:
             return whole
         share = min(1.0, max(_MIN_SAMPLES, _SAMPLES_PER_SLICE * count) / rows)
         keys = df.sample(share, seed=0).selectExpr(f"{whole._key} AS key")
-        evenly_spaced = f"transform(sequence(1L, {count - 1}), i -> to_json(get(keys, int(size(keys) * i DIV {count}))))"
+        ith_cut = f"to_json(get(keys, int(size(keys) * i DIV {count})))"
+        evenly_spaced = f"transform(sequence(1L, {count - 1}), i -> {ith_cut})"
         sample = keys.selectExpr("sort_array(collect_list(key)) AS keys")
         ((cuts,),) = sample.selectExpr(f"array_compact({evenly_spaced})").collect()
         return cls(by, order, tuple(dict.fromkeys(cuts)), keys.schema["key"].dataType.simpleString())

@@ -121,7 +121,9 @@ def _knowledge_changes(decisions: DataFrame, reports: DataFrame, grid: Grid) ->
     )
 
 
-def nightly_backtest(decisions: DataFrame, reports: DataFrame, costs: Costs = Costs(), grid: Grid = Grid()) -> DataFrame:
+def nightly_backtest(
+    decisions: DataFrame, reports: DataFrame, costs: Costs = Costs(), grid: Grid = Grid()
+) -> DataFrame:
     """Per day, the threshold tuned on what was known at its start, and its cost beside that of the logged decisions.
 
     Tuning sets are never built: their counts are running sums of the nightly changes, so no row is repeated per day.
@@ -136,7 +138,7 @@ def nightly_backtest(decisions: DataFrame, reports: DataFrame, costs: Costs = Co
     totals = {"n_rows": "sum(frauds + legits)", "cost_logged": "sum(logged)", "cost_untuned": "sum(untuned)"}
     days = stage(_sweeps(final_counts, ["day"], grid, **totals))
 
-    every_bin = days.selectExpr("day", f"explode(sequence(0, {grid.points})) AS reached", "0L AS frauds", "0L AS legits")
+    every_bin = extend(days.select("day"), reached=f"explode(sequence(0, {grid.points}))", frauds="0L", legits="0L")
     changes = _knowledge_changes(decisions, reports, grid).unionByName(every_bin)
     known = summarise(
         changes,

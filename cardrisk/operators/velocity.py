@@ -36,7 +36,7 @@ MONITORING_GAPS = GapRule(first=0.0, cap=float("inf"))
 
 
 def with_velocity(payments: DataFrame, gaps: GapRule = TRAINING_GAPS, rows: int | None = None) -> DataFrame:
-    """Add the seven velocity fields to rows with `id`, `ts`, `card_id` and `amount`; `rows` is their number if known."""
+    """Add the velocity fields to rows with `id`, `ts`, `card_id` and `amount`; `rows` is their number if known."""
     events = extend(payments, _micros=clock.micros("ts"), _tie="id", _paid="amount")
     return _fields(trailing_totals(events, ["card_id"], rows), gaps)
 

@@ -69,7 +69,7 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each version's scores, in ten bands, against the share of fraud found there, to see if they need calibrating."""
+    """Set each version's scores, in ten bands, against the fraud found there, to see if they need calibrating."""
     return summarise(
         _labelled(spark, data_dir),
         ["model_version", "least(9, int(score * 10)) AS band"],
@@ -80,7 +80,7 @@ def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how many flagged and passed decisions have a verdict, and so how far quality figures can be trusted."""
+    """Show per day how many flagged and passed decisions have a verdict, on which all quality figures rest."""
     data = DataFolder(spark, data_dir)
     return summarise(
         data.decisions().join(verdicts(data.reports()), "id", "left"),

@@ -1,7 +1,6 @@
 """Building features, and measuring where they differ between training, serving and monitoring."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from cardrisk.jobs.features import build, feature_store, merge_payments
 from cardrisk.operators.features import (
@@ -23,8 +22,6 @@ from cardrisk.runtime import small_table, stage
 from cardrisk.schemas import COMPONENTS, FEATURE_TABLE, PAYMENT_COLUMNS, VELOCITY_FEATURES, VELOCITY_FIELDS
 from cardrisk.sources.folder import PAYMENTS, DataFolder
 
-_MEDIANS = StructType().add("feature", "string").add("median", "double")
-
 
 def build_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the feature table: for every payment, how fast its card is spending and how unusual the amount is."""
@@ -92,5 +89,5 @@ def impute_feature_medians(spark: SparkSession, data_dir: str, out: str | None =
     data = DataFolder(spark, data_dir)
     medians = dict.fromkeys(COMPONENTS, 0.0) | exact_medians(data.baseline(spread=True), COMPONENTS)
     rows = ({"feature": name, "median": median} for name, median in medians.items())
-    publish(small_table(spark, rows, _MEDIANS), out, "feature_medians")
+    publish(small_table(spark, rows, "feature string, median double"), out, "feature_medians")
     return fill_missing(data.baseline().selectExpr("id", *COMPONENTS), medians)

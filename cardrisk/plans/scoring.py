@@ -81,7 +81,8 @@ def weekly_model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each stored model's ranking quality and cost on the labelled payments, week by week."""
     data = DataFolder(spark, data_dir)
     labelled = with_velocity(data.payments()).filter("label IS NOT NULL")
-    scored = decide_with_each(labelled, data.models().deployments(), ["label", f"{clock.week_start('ts')} AS week_start"])
+    week = f"{clock.week_start('ts')} AS week_start"
+    scored = decide_with_each(labelled, data.models().deployments(), ["label", week])
     weeks = ranking_quality(scored, ["model_version", "week_start", "threshold"], **curve_cells("threshold"))
     return extend(weeks, cost=Costs().of()).select(
         "model_version", "week_start", "n_rows", "n_fraud", "roc_auc", "average_precision", "fp", "fn", "cost"

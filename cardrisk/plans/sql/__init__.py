@@ -1,6 +1,7 @@
 """DuckDB SQL that states what a named query returns, by plain methods: self-joins, all pairs and whole-table windows.
 
 The files expect one view per table of the data folder. `$name` stands for the subquery in `shared/<name>.sql`.
+Stored columns are not tested with `isnan`, which DuckDB may fold to false from Parquet statistics.
 """
 
 import re

@@ -32,5 +32,6 @@ tested AS (
         coalesce(if(is_large, measure >= 0.1, measure < 0.05), false) AS drifted
     FROM size, wanted LEFT JOIN $chi_square_tails c USING (grp) LEFT JOIN $numeric_tests n USING (grp)
 )
-SELECT * RENAME (measure AS drift_score), avg(drifted::INTEGER) OVER () AS drift_share, drift_share >= 0.5 AS dataset_drift
+SELECT * RENAME (measure AS drift_score), avg(drifted::INTEGER) OVER () AS drift_share,
+    drift_share >= 0.5 AS dataset_drift
 FROM tested

@@ -2,7 +2,6 @@ WITH arrival AS (WITH inputs AS $arrival_features FROM $input_cells),
 final AS (WITH inputs AS $all_features FROM $input_cells)
 SELECT feature, count(id) AS n_rows, count(*) FILTER (abs(arrival.x - final.x) > 1e-3) AS n_changed,
     avg(arrival.x) AS mean_arrival, avg(final.x) AS mean_final
-FROM unnest(['time_since_prev_tx', 'tx_count_1h', 'tx_count_24h', 'amount_sum_1h', 'amount_sum_24h', 'amount_vs_avg_7d'])
-    features(feature)
+FROM $velocity_names
 LEFT JOIN (arrival JOIN final USING (id, feature)) USING (feature)
 GROUP BY feature

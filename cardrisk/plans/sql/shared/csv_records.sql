@@ -26,7 +26,8 @@ SELECT p.file_name, p.line_no, line, label, amount,
     ] AS v,
     CASE WHEN time_column IS NULL THEN TIMESTAMP '2024-01-01'
         WHEN time_column = 'Time' AND seconds >= -63839664000 AND seconds < 251698233600
-            THEN TIMESTAMP '2024-01-01' + to_microseconds((TRY_CAST(seconds::VARCHAR AS DECIMAL(24, 6)) * 1000000)::BIGINT)
+            THEN TIMESTAMP '2024-01-01'
+                + to_microseconds((TRY_CAST(seconds::VARCHAR AS DECIMAL(24, 6)) * 1000000)::BIGINT)
         WHEN time_column = 'ts' AND time_text >= '0001'
             AND regexp_full_match(time_text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
             THEN TRY_CAST(time_text AS TIMESTAMP)

@@ -1,7 +1,8 @@
 -- The top-level fields of each scoring request whose body is one JSON object; of a repeated name, the last.
 WITH bodies AS (
     SELECT DISTINCT request_id,
-        CASE WHEN NOT json_valid(payload) THEN '{}' WHEN json_type(payload) = 'OBJECT' THEN payload ELSE '{}' END AS body
+        CASE WHEN NOT json_valid(payload) THEN '{}'
+            WHEN json_type(payload) = 'OBJECT' THEN payload ELSE '{}' END AS body
     FROM api_requests WHERE endpoint = '/score'
 )
 SELECT request_id, e.key AS name, e.type AS kind, e.value ->> '$' AS text,

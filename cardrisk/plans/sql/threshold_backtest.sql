@@ -6,7 +6,9 @@ known AS (
     JOIN decision_labels r ON r.decision_id = d.id AND r.reported_at < day AND r.label IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY day, d.id ORDER BY r.reported_at DESC, r.label_id DESC) = 1
 ),
-outcomes AS (SELECT {'day': day, 'candidate': candidate} AS grp, fraud, score >= candidate AS is_fraud FROM known, $grid),
+outcomes AS (
+    SELECT {'day': day, 'candidate': candidate} AS grp, fraud, score >= candidate AS is_fraud FROM known, $grid
+),
 tuned AS (
     SELECT grp.day, tn + fp + fn + tp AS size, grp.candidate FROM $confusion
     QUALIFY row_number() OVER (PARTITION BY grp.day ORDER BY cost, grp.candidate) = 1

@@ -10,11 +10,8 @@ samples AS (
     )
     WHERE isfinite(x)
 ),
-features AS (
-    SELECT column_name AS feature FROM $measures
-    UNION ALL
-    FROM unnest(['time_since_prev_tx', 'tx_count_1h', 'tx_count_24h', 'amount_sum_1h', 'amount_sum_24h', 'amount_vs_avg_7d'])
-)
-SELECT week_start, feature, coalesce(n_current, 0) AS n_current, drift_score, coalesce(drift_score >= 0.1, false) AS drifted,
+features AS (SELECT column_name AS feature FROM $measures UNION ALL FROM $velocity_names)
+SELECT week_start, feature, coalesce(n_current, 0) AS n_current, drift_score,
+    coalesce(drift_score >= 0.1, false) AS drifted,
     min(week_start) FILTER (drift_score >= 0.1) OVER (PARTITION BY feature ORDER BY week_start) AS first_drift_week
 FROM (FROM weeks, features) LEFT JOIN $numeric_tests ON grp.week = week_start AND grp.feature = feature

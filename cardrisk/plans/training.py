@@ -1,23 +1,22 @@
 """Splitting, fitting, tuning and retraining."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from cardrisk.functions.sql import extend
+from cardrisk.functions.sql import extend, literal
 from cardrisk.jobs import experiments, lifecycle, training
 from cardrisk.models.calibration import fit_calibration
 from cardrisk.models.refit import refit_leaves
 from cardrisk.models.scoring import decide
-from cardrisk.models.stopping import round_quality, until_stopped
+from cardrisk.models.stopping import PATIENCE, stop_early
 from cardrisk.operators.features import feature_table, require_two_classes
 from cardrisk.operators.labels import labelled_decisions
 from cardrisk.operators.splits import split_by_time, with_class_weights, with_random_split, with_time_split
 from cardrisk.plans.output import output_folder, publish
-from cardrisk.runtime import small_table
+from cardrisk.runtime import concurrently, small_table
 from cardrisk.sources.folder import BASELINE, LINES, PAYMENTS, DataFolder
 
-_LEAVES = StructType().add("tree_no", "integer").add("leaf_no", "integer").add("n_rows", "long").add("leaf_value", "double")
-
 
 def temporal_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feature table by time into the oldest 80% and a holdout."""
@@ -49,9 +48,14 @@ def tune_threshold(spark: SparkSession, data_dir: str, out: str | None = None) -
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each stored model's quality round by round, up to where boosting should have stopped."""
     data = DataFolder(spark, data_dir)
-    store = data.models()
-    models = {version: store.model(version) for version in store.versions_with_trees()}
-    return until_stopped(round_quality(data.baseline(spread=True), models))
+    store, valid = data.models(), data.baseline(spread=True)
+
+    def curve(version: str) -> DataFrame:
+        model = store.model(version)
+        rounds = stop_early(valid, model.features, model.trees, batch=PATIENCE).curve(spark)
+        return rounds.selectExpr(f"{literal(version)} AS model_version", "*").filter("roc_auc IS NOT NULL")
+
+    return reduce(DataFrame.union, concurrently(spark, [partial(curve, v) for v in store.versions_with_trees()]))
 
 
 def retrain_and_tune(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -111,7 +115,7 @@ def refit_leaf_values(spark: SparkSession, data_dir: str, out: str | None = None
         for tree_no, (tree, reached) in enumerate(zip(refit.model.trees, refit.leaf_rows), 1)
         for leaf_no, (rows, value) in enumerate(zip(reached, tree.leaf_value))
     )
-    return small_table(spark, leaves, _LEAVES)
+    return small_table(spark, leaves, "tree_no int, leaf_no int, n_rows bigint, leaf_value double")
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from cardrisk.sources import files
 
-# The library never changes a session that it is given, and no result depends on these settings.
+# For sessions that the library starts itself. No result depends on them.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -90,8 +90,9 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_table(spark: SparkSession, rows: Iterable[dict[str, Any]], schema: StructType) -> DataFrame:
-    """A one-partition table of parameters or figures that were computed outside Spark."""
+def small_table(spark: SparkSession, rows: Iterable[dict[str, Any]], schema: StructType | str) -> DataFrame:
+    """A one-partition table of model parameters or of a few collected figures."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema).coalesce(1)
 
 

@@ -36,7 +36,8 @@ def numbered(staged: DataFrame) -> DataFrame:
     shifts = splits.selectExpr(
         "file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last_seen AS shift"
     )
-    return lookup(staged, stage(shifts), ["file_name", "block"]).selectExpr("file_name", "seen + shift AS line_no", "line")
+    shifted = lookup(staged, stage(shifts), ["file_name", "block"])
+    return shifted.selectExpr("file_name", "seen + shift AS line_no", "line")
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -27,7 +27,7 @@ def range_options(key: str, low: int | None, high: int | None, rows: int) -> dic
     """Options that read a table in parallel ranges of its numeric `key`."""
     if not rows:
         return {}
-    ranges = math.ceil(rows / _ROWS_PER_RANGE)
+    ranges = min(MAX_CONNECTIONS, math.ceil(rows / _ROWS_PER_RANGE))
     return {"partitionColumn": key, "lowerBound": str(low), "upperBound": str(high), "numPartitions": str(ranges)}
 
 

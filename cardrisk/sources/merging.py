@@ -24,7 +24,8 @@ def span_of(rows: DataFrame, **columns: str) -> str:
     It lets a scan skip the partitions and row groups that a load cannot touch.
     """
     ranges = summarise(rows, **{name: f"array(min({sql}), max({sql}))" for name, sql in columns.items()}).first()
-    return " AND ".join(f"{name} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in zip(columns, ranges))
+    bounds = (f"{name} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in zip(columns, ranges))
+    return " AND ".join(bounds)
 
 
 def append_new(table: Table, rows: DataFrame, key: str, load: str | None = None, repeats: bool = False) -> DataFrame:
@@ -64,5 +65,5 @@ def decision_log(spark: SparkSession, path: str) -> Table:
 
 
 def log_decisions(log: Table, decisions: DataFrame, load: str | None = None, repeats: bool = False) -> DataFrame:
-    """Append the decisions whose id is not logged yet and return them. One incomplete decision fails the whole write."""
+    """Append the decisions whose id is not logged yet and return them. An incomplete one fails the whole write."""
     return append_new(log, refuse_nulls(decisions, DECISIONS, "the decisions"), "id", load, repeats)

@@ -1,6 +1,8 @@
 """Read streams from landing folders and hand their micro-batches to table writes."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,11 @@ from pyspark.sql.types import StructType
 
 from cardrisk.runtime import scratch_scope, stage
 
+MAX_STATE_PARTITIONS = 8
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 def read_stream(spark: SparkSession, landing: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """The rows of the files that appear anywhere below `landing`, with the time `arrived_at` of their file."""
@@ -47,4 +54,16 @@ class Run:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        return writer.foreachBatch(handle).trigger(**trigger).start()
+        with _starting, _few_state_partitions(spark):
+            return writer.foreachBatch(handle).trigger(**trigger).start()
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps a state store per shuffle partition for good, and a cluster's thousands would dwarf its state."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), MAX_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

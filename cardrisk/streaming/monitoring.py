@@ -90,7 +90,8 @@ def track_quality(
     def write(batch: DataFrame, load: str) -> None:
         news = summarise(batch, ["id"], ts="max(ts)", is_fraud="max(is_fraud)", report=LATEST_REPORT)
         matches.create(extend(news, counted_as="int(NULL)").schema)
-        known = matches.read(span_of(batch, id="id"), before=load).selectExpr("id", "struct(ts, is_fraud, report) AS old")
+        stored = matches.read(span_of(batch, id="id"), before=load)
+        known = stored.selectExpr("id", "struct(ts, is_fraud, report) AS old")
         merged = news.join(known, "id", "left").selectExpr(
             "id",
             "coalesce(old.ts, ts) AS ts",

@@ -154,7 +154,8 @@ def baseline(rng: random.Random, size: int = 403) -> list[dict]:
 def calls(rng: random.Random, history: list[dict]) -> list[dict]:
     rows = [{"ts": NIGHT + _seconds(97 * i), "endpoint": "/score", "payload": body} for i, body in enumerate(BODIES)]
     for paid in rng.sample(history, 150):
-        body = {"card_id": rng.choice([paid["card_id"], paid["card_id"], None, "new"]), "amount": rng.choice([0, 5, 9.5])}
+        card = rng.choice([paid["card_id"], paid["card_id"], None, "new"])
+        body = {"card_id": card, "amount": rng.choice([0, 5, 9.5])}
         body |= {name: rng.choice([None, 3, "4.5"]) for name in rng.sample(VELOCITY_FEATURES, 2)}
         body |= {name: round(rng.gauss(0, 1), 1) for name in rng.sample(COMPONENTS, 20)}
         endpoint = rng.choice(["/score"] * 9 + ["/metrics", "/health", "/Score", "/score "])
@@ -169,7 +170,7 @@ def decisions(rng: random.Random, requests: list[dict]) -> list[dict]:
     midnight = datetime.datetime(2024, 3, 11)
     times = [midnight + _seconds(rng.randrange(-100, 140)) for _ in range(1300)]
     times += [NIGHT + _seconds(rng.choice([0, 2, 9]) * 86400 + rng.randrange(60) * 30) for _ in range(300)]
-    times += [request["ts"] + _seconds(rng.choice([0, 60, 60.000001, -1e-6])) for request in rng.choices(requests, k=400)]
+    times += [call["ts"] + _seconds(rng.choice([0, 60, 60.000001, -1e-6])) for call in rng.choices(requests, k=400)]
     return [
         {
             "id": id,
@@ -220,7 +221,7 @@ def _tree(rng: random.Random, inputs: int, spread: float) -> dict:
 
 def models(rng: random.Random) -> tuple[list[dict], list[dict]]:
     """The later trees of v2 change nothing, so its validation curve stops early."""
-    lists = {"v1": list(FEATURES), "v2": rng.sample(FEATURES, 9)}
+    lists = {"v1": list(FEATURES), "v2": rng.sample(FEATURES, 9), "": []}
     policies = {
         "v1": '{"best_threshold": 0.6}',
         "v2": '{"best_cost": "lost", "best_threshold": 0.5}',
@@ -231,7 +232,7 @@ def models(rng: random.Random) -> tuple[list[dict], list[dict]]:
     }
     retired = ["terminal_risk", "amount_avg_7D", "amount_avg_7d", "card_id", "V1", "amount", "amount", "tx_count_1h"]
     bundles = [
-        {"model_version": version, "feature_list": lists.get(version, retired if version else []), "policy_json": policy}
+        {"model_version": version, "feature_list": lists.get(version, retired), "policy_json": policy}
         for version, policy in policies.items()
     ]
     shapes = [("v1", no, 0.4) for no in range(1, 13)] + [("v2", no, 0.5 * (no < 4)) for no in range(1, 58)]
@@ -244,7 +245,9 @@ def models(rng: random.Random) -> tuple[list[dict], list[dict]]:
 
 def lines() -> list[dict]:
     return [
-        {"file_name": name, "line_no": no, "line": line} for name, text in FILES.items() for no, line in enumerate(text, 1)
+        {"file_name": name, "line_no": no, "line": line}
+        for name, text in FILES.items()
+        for no, line in enumerate(text, 1)
     ]
 
 

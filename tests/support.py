@@ -24,13 +24,13 @@ def at(seconds: float) -> datetime.datetime:
 
 
 def payment(id: int, seconds: float, card: str = "A", amount: float = 1.0, label: int | None = 0) -> dict:
-    return {"id": id, "ts": at(seconds), "card_id": card, "amount": float(amount), "label": label} | dict.fromkeys(
-        COMPONENTS, 0.0
-    )
+    components = dict.fromkeys(COMPONENTS, 0.0)
+    return {"id": id, "ts": at(seconds), "card_id": card, "amount": float(amount), "label": label} | components
 
 
 def decision(id: int, seconds: float, **values) -> dict:
-    return {"id": id, "ts": at(seconds), "score": 0.1, "threshold": 0.5, "is_fraud": False, "model_version": "v1"} | values
+    usual = {"score": 0.1, "threshold": 0.5, "is_fraud": False, "model_version": "v1"}
+    return {"id": id, "ts": at(seconds)} | usual | values
 
 
 def call(id: int, seconds: float, payload: str | None, endpoint: str = "/score") -> dict:

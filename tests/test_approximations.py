@@ -66,7 +66,8 @@ def test_distinct_cards(spark, data_dir):
 
 
 def test_daily_roc_auc(spark, data_dir):
-    sql = f"""WITH scored AS (SELECT {{'day': day, 'version': model_version}} AS grp, * FROM ({statement("shared/labelled")}))
+    sql = f"""WITH labelled AS ({statement("shared/labelled")}),
+        scored AS (SELECT {{'day': day, 'version': model_version}} AS grp, * FROM labelled)
         SELECT grp.day, grp.version, n_fraud, n_legit, roc_auc FROM ({statement("shared/ranking")})"""
     groups = exact(data_dir, sql, "day", "version")
     for row in rows_of(evaluation.roc_auc_approx(spark, data_dir)):

@@ -9,7 +9,7 @@ def test_from_csv_files_to_a_served_request(spark, tmp_path, capsys):
         assert main([str(word) for word in words]) == 0
         return capsys.readouterr().out
 
-    delivery, calls, payments, features, models = (tmp_path / name for name in ("csv", "calls", "raw", "table", "models"))
+    delivery, calls, payments, features, models = map(tmp_path.joinpath, ("csv", "calls", "raw", "table", "models"))
     delivery.mkdir()
     calls.mkdir()
     (delivery / "a.csv").write_text("Time,Amount,Class\n" + "".join(f"{i},{i % 5},{i % 5 // 4}\n" for i in range(200)))

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, at, duck, frame, rows_of
 
 def loadable_by_sql(data_dir: str) -> list[dict]:
     sql = f"FROM ({statement('shared/csv_records')}) WHERE reason IS NULL ORDER BY file_name, line_no"
-    return [row | dict(zip(COMPONENTS, row["v"])) | {"id": id} for id, row in enumerate(duck(data_dir, sql).to_pylist(), 1)]
+    rows = duck(data_dir, sql).to_pylist()
+    return [row | dict(zip(COMPONENTS, row["v"])) | {"id": id} for id, row in enumerate(rows, 1)]
 
 
 def assert_loaded(payments, data_dir: str) -> None:

@@ -46,7 +46,8 @@ def test_a_chain_of_splits_of_any_depth(splits):
 
 def test_exported_trees_predict_what_mllib_does(spark, sample_dir):
     names = ["v1", "v2", "amount"]
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(DataFolder(spark, sample_dir).baseline().fillna(0))
+    filled = DataFolder(spark, sample_dir).baseline().fillna(0)
+    rows = VectorAssembler(inputCols=names, outputCol="features").transform(filled)
     forest = RandomForestRegressor(numTrees=3, maxDepth=5, seed=1).fit(rows)
     trees = boosting.forest_trees(forest, [0.0] * 3, 1 / 3)
     predicted = forest.transform(rows).select(*names, "prediction").toPandas()
@@ -173,7 +174,11 @@ def test_calibration_reaches_the_minimum_of_every_version(request, spark, folder
 
 
 def test_calibration_of_one_class_and_of_separable_classes(spark):
-    groups = {"lone": ([1.0], [False]), "pure": ([0.0] * 50, [True] * 50), "apart": ([0.0, 1.0] * 99, [False, True] * 99)}
+    groups = {
+        "lone": ([1.0], [False]),
+        "pure": ([0.0] * 50, [True] * 50),
+        "apart": ([0.0, 1.0] * 99, [False, True] * 99),
+    }
     rows = [{"name": name, "score": s, "label": int(y)} for name, group in groups.items() for s, y in zip(*group)]
     schema = StructType().add("name", "string").add("score", "double").add("label", "integer")
     for fit in rows_of(fit_calibration(frame(spark, rows, schema), ["name"])):

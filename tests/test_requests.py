@@ -68,7 +68,8 @@ def test_a_rerun_logs_no_request_twice(spark, sample_dir, tmp_path):
     first = [call(1, 0, '{"amount": 1}'), call(1, 0, '{"amount": 1}'), call(2, 0, "{}")]
     log, rejects = str(tmp_path / "log"), str(tmp_path / "rejects")
     for name, calls in (("a", first), ("b", [*first, call(3, 90000, '{"amount": 2}')])):
-        logged = scoring.score(spark, write_rows(tmp_path / f"{name}.parquet", calls, REQUESTS), sample_dir, log, rejects)
+        path = write_rows(tmp_path / f"{name}.parquet", calls, REQUESTS)
+        logged = scoring.score(spark, path, sample_dir, log, rejects)
     assert [row["id"] for row in rows_of(logged, "id")] == [1, 3]
     assert [(row["request_id"], row["error"]) for row in rows_of(read_table(spark, rejects))] == [(2, "amount")]
 

@@ -86,11 +86,18 @@ def test_tails_agree_with_closed_forms(spark):
 def test_a_table_does_not_drift_from_itself(spark, tiny_dir, small_baseline_rows):
     table = spark.read.parquet(f"{tiny_dir}/features_baseline.parquet")
     wanted = ["ts", "card_id", "label", "v1", "v1", "v2", "unknown"]
-    verdicts = rows_of(column_verdicts(table, table.drop("v2"), wanted, DriftRules(small_baseline_rows=small_baseline_rows)))
+    rules = DriftRules(small_baseline_rows=small_baseline_rows)
+    verdicts = rows_of(column_verdicts(table, table.drop("v2"), wanted, rules))
     assert sorted(row["column_name"] for row in verdicts) == ["card_id", "label", "v1"]
     assert not any(row["drifted"] or row["dataset_drift"] for row in verdicts)
 
 
+@pytest.mark.parametrize("column", ["card_id", "amount"])
+def test_a_report_on_one_kind_of_column(spark, tiny_dir, column):
+    table = spark.read.parquet(f"{tiny_dir}/features_baseline.parquet")
+    assert [row["column_name"] for row in rows_of(column_verdicts(table, table, [column]))] == [column]
+
+
 def test_p95_is_interpolated_inside_its_bucket(spark):
     log = frame(spark, [decision(id, 1, latency_ms=80.0 if id < 90 else 400.0) for id in range(100)], DECISIONS)
     assert {(row["p95_bucket_ms"], row["p95_exact_ms"]) for row in rows_of(p95_comparison(log))} == {(375, 400)}

@@ -122,7 +122,7 @@ def test_walk_forward_retrain(outcome):
 def test_search_model_settings(spark, outcome):
     rows, _, out = outcome
     settings = grouped(rows, "max_leaves", "learning_rate")
-    merit = {key: np.mean([pairwise_auc(f) for f in grouped(group, "fold").values()]) for key, group in settings.items()}
+    merit = {key: np.mean([pairwise_auc(f) for f in grouped(settings[key], "fold").values()]) for key in settings}
     best = max(merit, key=merit.get)
     assert list(settings) == [(16, 0.05), (16, 0.1), (64, 0.05), (64, 0.1)] and merit[best] > 0.85
     assert all(row["is_best"] == ((row["max_leaves"], row["learning_rate"]) == best) for row in rows)
