@@ -16,7 +16,7 @@ from cardrisk.jobs import features, ingest, lifecycle, reports, scoring, trainin
 from cardrisk.models.boosting import BoostingSettings
 from cardrisk.operators.alerts import AlertRules
 from cardrisk.operators.features import CURRENT_ROWS
-from cardrisk.operators.ingest import PSEUDO_CARDS
+from cardrisk.operators.ingest import Cards
 from cardrisk.runtime import build_session, scratch_scope
 from cardrisk.sources import files
 from cardrisk.sources.csv_files import text_lines
@@ -27,12 +27,18 @@ from cardrisk.streaming import payments
 from cardrisk.streaming.batches import Run, read_stream
 from cardrisk.streaming.serving import Service
 
-_COSTS, _ALERTS, _BOOSTING = Costs(), AlertRules(), BoostingSettings()
 
-
-def _ingest(spark: SparkSession, source: str, table: str, quarantine: str, log: str = "", cards: int = PSEUDO_CARDS):
+def _ingest(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    quarantine: str,
+    log: str = "",
+    cards: int = Cards.count,
+    keep_cards: bool = False,
+):
     """Replace the payments TABLE with the CSV files in SOURCE; bad lines go to QUARANTINE."""
-    ingest.load_csv(spark, source, table, quarantine, log or None, cards)
+    ingest.load_csv(spark, source, table, quarantine, log or None, Cards(cards, keep_own=keep_cards))
 
 
 def _features(spark: SparkSession, table: str, output: str):
@@ -45,7 +51,9 @@ def _refresh(spark: SparkSession, arrivals: str, feature_table: str):
     features.refresh(spark, arrivals, feature_table)
 
 
-def _train(spark: SparkSession, feature_table: str, models: str, version: str = "", rounds: int = _BOOSTING.max_rounds):
+def _train(
+    spark: SparkSession, feature_table: str, models: str, version: str = "", rounds: int = BoostingSettings.max_rounds
+):
     """Train a model on FEATURE_TABLE with early stopping, and save it in MODELS."""
     run = training.train(spark, feature_table, models, version or None, BoostingSettings(max_rounds=rounds))
     return ModelStore(spark, models).report(run.version, "test_classes").read()
@@ -57,8 +65,8 @@ def _tune(
     models: str,
     version: str = DEFAULT_VERSION,
     policy: str = "",
-    cost_fp: float = _COSTS.false_alarm,
-    cost_fn: float = _COSTS.missed_fraud,
+    cost_fp: float = Costs.false_alarm,
+    cost_fn: float = Costs.missed_fraud,
 ):
     """Find a model's cheapest threshold; store it with the model, or in the JSON file --policy."""
     return training.tune(spark, feature_table, models, policy or None, version, Costs(cost_fp, cost_fn))
@@ -100,19 +108,19 @@ def _alerts(
     spark: SparkSession,
     log: str,
     output: str,
-    latency_ms: float = _ALERTS.latency_limit_ms,
-    fraud_per_second: float = _ALERTS.fraud_per_second_limit,
-    range_minutes: int = _ALERTS.range_minutes,
-    hold_minutes: int = _ALERTS.hold_minutes,
+    latency_ms: float = AlertRules.latency_limit_ms,
+    fraud_per_second: float = AlertRules.fraud_per_second_limit,
+    range_minutes: int = AlertRules.range_minutes,
+    hold_minutes: int = AlertRules.hold_minutes,
 ):
     """Evaluate both alerts for every minute of the decision LOG."""
     rules = AlertRules(latency_ms, fraud_per_second, range_minutes, hold_minutes)
     return reports.alerts(spark, log, output, rules).filter("state = 'firing'")
 
 
-def _chain(spark: SparkSession, source: str, folder: str, cards: int = PSEUDO_CARDS):
+def _chain(spark: SparkSession, source: str, folder: str, cards: int = Cards.count, keep_cards: bool = False):
     """Go from the CSV files in SOURCE to a model and decisions in FOLDER, resuming a stopped run."""
-    return lifecycle.run_offline_chain(spark, source, folder, cards)
+    return lifecycle.run_offline_chain(spark, source, folder, Cards(cards, keep_own=keep_cards))
 
 
 def _retrain(spark: SparkSession, baseline: str, current: str, models: str, output: str = ""):
@@ -127,11 +135,13 @@ def _watch_csv(
     quarantine: str,
     checkpoint: str,
     every: str = "",
-    cards: int = PSEUDO_CARDS,
+    cards: int = Cards.count,
+    keep_cards: bool = False,
 ):
     """Append CSV files to TABLE as they appear in LANDING; keep running with --every '30 seconds'."""
     lines = text_lines(spark.readStream, landing)
-    return payments.ingest_files(lines, Run(checkpoint, every or None), table, quarantine, cards)
+    run = Run(checkpoint, every or None)
+    return payments.ingest_files(lines, run, table, quarantine, Cards(cards, keep_own=keep_cards))
 
 
 def _serve(
@@ -142,8 +152,8 @@ def _serve(
     version: str = "",
     every: str = "",
     file_format: str = "parquet",
-    latency_ms: float = _ALERTS.latency_limit_ms,
-    fraud_per_second: float = _ALERTS.fraud_per_second_limit,
+    latency_ms: float = AlertRules.latency_limit_ms,
+    fraud_per_second: float = AlertRules.fraud_per_second_limit,
 ):
     """Score the calls that appear in LANDING; keep the log, metrics and alerts in FOLDER."""
     store = ModelStore(spark, models)

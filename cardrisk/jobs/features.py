@@ -9,7 +9,7 @@ from cardrisk.functions.sql import literal, summarise
 from cardrisk.operators.features import feature_table, tidy_payments
 from cardrisk.operators.joins import lookup
 from cardrisk.operators.velocity import REACH, with_velocity
-from cardrisk.runtime import stage
+from cardrisk.runtime import cleans_up, stage
 from cardrisk.schemas import FEATURE_TABLE, PAYMENTS, VELOCITY_FEATURES, DataError, conform
 from cardrisk.sources.tables import Table, read_table
 
@@ -75,6 +75,7 @@ def merge_payments(table: Table, payments: DataFrame, load: str | None = None) -
     table.append(changed.selectExpr(*FEATURE_TABLE.names), load)
 
 
+@cleans_up
 def refresh(spark: SparkSession, arrivals_path: str, features_path: str) -> DataFrame:
     """Merge the payments at `arrivals_path` into the feature table, and return it."""
     table = feature_store(spark, features_path)

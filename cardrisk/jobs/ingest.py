@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators.ingest import (
-    PSEUDO_CARDS,
+    Cards,
     load_summary,
     loadable_lines,
     parse_lines,
@@ -14,7 +14,7 @@ from cardrisk.operators.ingest import (
     with_pseudo_cards,
 )
 from cardrisk.operators.ordering import with_position
-from cardrisk.runtime import stage
+from cardrisk.runtime import cleans_up, stage
 from cardrisk.schemas import DECISIONS, PAYMENTS, DataError, refuse_nulls
 from cardrisk.sources.csv_files import read_lines
 from cardrisk.sources.merging import decision_log
@@ -39,13 +39,14 @@ def create_tables(spark: SparkSession, payments_path: str, log_path: str | None
         decision_log(spark, log_path).create(DECISIONS)
 
 
+@cleans_up
 def load_csv(
     spark: SparkSession,
     source: str,
     payments_path: str,
     quarantine_path: str,
     log_path: str | None = None,
-    n_cards: int = PSEUDO_CARDS,
+    cards: Cards = Cards(),
 ) -> Load:
     """Replace the payments table with the loadable lines of the CSV files in `source`, and quarantine the others.
 
@@ -59,7 +60,7 @@ def load_csv(
     n_rows, fraud_rate = load_summary(loadable).first()
     if not n_rows:
         raise DataError(f"{source} has no loadable line; see {quarantine_path}")
-    payments = with_pseudo_cards(with_position(loadable, ["file_name", "line_no"], "id", n_rows), n_cards)
+    payments = with_pseudo_cards(with_position(loadable, ["file_name", "line_no"], "id", n_rows), cards)
     stored = Table(spark, payments_path).replace(refuse_nulls(payments, PAYMENTS, "the payments"))
     _log.info("loaded %d payments with a fraud rate of %.6f", n_rows, fraud_rate)
     return Load(stored, n_rows, fraud_rate)

@@ -14,10 +14,10 @@ from cardrisk.models.boosting import QUICK, BoostingSettings
 from cardrisk.models.scoring import decide, decide_with_each
 from cardrisk.operators.drift import DriftRules
 from cardrisk.operators.features import require_two_classes
-from cardrisk.operators.ingest import PSEUDO_CARDS
+from cardrisk.operators.ingest import Cards
 from cardrisk.operators.splits import split_by_time
 from cardrisk.operators.velocity import with_velocity
-from cardrisk.runtime import stage
+from cardrisk.runtime import cleans_up, stage
 from cardrisk.schemas import FEATURE_TABLE, PAYMENTS, conform
 from cardrisk.sources import folder
 from cardrisk.sources.folder import DataFolder
@@ -37,7 +37,7 @@ def run_offline_chain(
     spark: SparkSession,
     source: str,
     run_path: str,
-    n_cards: int = PSEUDO_CARDS,
+    cards: Cards = Cards(),
     settings: BoostingSettings = QUICK,
     costs: Costs = Costs(),
 ) -> DataFrame:
@@ -51,7 +51,7 @@ def run_offline_chain(
     log, store = decision_log(spark, run.path(folder.DECISIONS)), run.models()
 
     if not Table(spark, payments_path).exists() or run.payments().isEmpty():
-        ingest.load_csv(spark, source, payments_path, run.path("quarantine"), log.path, n_cards)
+        ingest.load_csv(spark, source, payments_path, run.path("quarantine"), log.path, cards)
     if not Table(spark, features_path).exists():
         features.build(spark, payments_path, features_path)
     table = run.baseline()
@@ -63,6 +63,7 @@ def run_offline_chain(
     return decisions.join(holdout.select("id", "label"), "id")
 
 
+@cleans_up
 def retrain_if_drifted(
     spark: SparkSession,
     baseline_path: str,

@@ -11,12 +11,13 @@ from cardrisk.operators.drift import DriftRules, column_verdicts
 from cardrisk.operators.evaluation import DEFAULT_THRESHOLD, curve_cells, ranking_quality
 from cardrisk.operators.features import CURRENT_ROWS, cold_window, newest_cut, warm_window
 from cardrisk.operators.metrics import EVAL_TS, tick_counts
-from cardrisk.runtime import stage
+from cardrisk.runtime import cleans_up, stage
 from cardrisk.schemas import DECISIONS, conform
 from cardrisk.sources.model_store import DEFAULT_VERSION, ModelStore
 from cardrisk.sources.tables import Table, read_table
 
 
+@cleans_up
 def drift(
     spark: SparkSession,
     baseline_path: str,
@@ -34,7 +35,7 @@ def drift(
     or with `warm` from full history, which removes the shift that missing history alone would cause.
     """
     wanted = ["label", "card_id", *ModelStore(spark, models_path).features(version)]
-    baseline = read_table(spark, baseline_path, spread_by="id")
+    baseline = read_table(spark, baseline_path, spread=True)
     payments = read_table(spark, payments_path)
     cut = newest_cut(payments, limit)
     current = stage(extend((warm_window if warm else cold_window)(payments, cut), label="0"))
@@ -51,6 +52,7 @@ def drift(
     return columns
 
 
+@cleans_up
 def quality(
     spark: SparkSession,
     baseline_path: str,
@@ -64,7 +66,7 @@ def quality(
     deployment = ModelStore(spark, models_path).deployment(version, fallback_threshold=DEFAULT_THRESHOLD)
     payments = read_table(spark, payments_path)
     sides = {
-        "baseline": read_table(spark, baseline_path, spread_by="id"),
+        "baseline": read_table(spark, baseline_path, spread=True),
         "current": cold_window(payments, newest_cut(payments, limit)),
     }
     baseline, current = (

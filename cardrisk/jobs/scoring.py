@@ -9,7 +9,7 @@ from cardrisk.models.scoring import decide
 from cardrisk.models.trees import Deployment
 from cardrisk.operators.features import feature_table
 from cardrisk.operators.requests import IS_SCORE_CALL, parse_payloads, request_inputs
-from cardrisk.runtime import concurrently, stage
+from cardrisk.runtime import cleans_up, concurrently, stage
 from cardrisk.schemas import DECISIONS, PAYMENTS, REQUESTS, conform
 from cardrisk.sources.merging import append_new, decision_log, fingerprint, log_decisions
 from cardrisk.sources.model_store import ModelStore
@@ -50,6 +50,7 @@ def record_answers(answers: DataFrame, log_path: str, rejects_path: str, load: s
     return logged
 
 
+@cleans_up
 def score(
     spark: SparkSession,
     requests_path: str,
@@ -61,11 +62,12 @@ def score(
     """Decide a table of requests with a version, by default the champion, and return the log. No id is logged twice."""
     store = ModelStore(spark, models_path)
     deployment = store.deployment(version or store.champion())
-    calls = conform(read_table(spark, requests_path, spread_by="request_id"), REQUESTS, requests_path)
+    calls = conform(read_table(spark, requests_path, spread=True), REQUESTS, requests_path)
     record_answers(stage(answer(calls, deployment)), log_path, rejects_path)
     return decision_log(spark, log_path).read()
 
 
+@cleans_up
 def backfill(spark: SparkSession, payments_path: str, models_path: str, scores_path: str) -> DataFrame:
     """Upsert every stored model's score of every payment into the score table, and return it.
 

@@ -13,7 +13,7 @@ from cardrisk.operators.evaluation import class_report, ranking_quality
 from cardrisk.operators.features import require_two_classes
 from cardrisk.operators.splits import split_by_time, with_random_split
 from cardrisk.operators.thresholds import best_policy
-from cardrisk.runtime import concurrently, stage
+from cardrisk.runtime import cleans_up, concurrently, stage
 from cardrisk.schemas import NON_FEATURE_COLUMNS, DataError
 from cardrisk.sources.model_store import DEFAULT_VERSION, ModelStore
 from cardrisk.sources.policies import write_policy
@@ -36,6 +36,7 @@ def model_inputs(features: DataFrame) -> list[str]:
     return [name for name in features.columns if name not in NON_FEATURE_COLUMNS]
 
 
+@cleans_up
 def train(
     spark: SparkSession,
     features_path: str,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from cardrisk.models.scoring import scores_by_round
 from cardrisk.models.trees import Tree, TreeModel
 from cardrisk.operators.evaluation import ranking_quality
-from cardrisk.runtime import small_table
+from cardrisk.runtime import scratch_scope, small_table
 
 PATIENCE = 50
 
@@ -65,5 +65,6 @@ def stop_early(
 
 
 def _round_quality(valid: DataFrame, model: TreeModel, first_round: int) -> list[Row]:
-    quality = ranking_quality(scores_by_round(valid, model, first_round), ["tree_no"])
-    return sorted(quality.select("tree_no", "roc_auc", "log_loss").collect())
+    with scratch_scope(valid.sparkSession):
+        quality = ranking_quality(scores_by_round(valid, model, first_round), ["tree_no"])
+        return sorted(quality.select("tree_no", "roc_auc", "log_loss").collect())

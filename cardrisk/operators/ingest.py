@@ -1,6 +1,8 @@
 """Turn delivered CSV lines into payments. Each file is read under its own header."""
 
 import datetime
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +13,6 @@ from cardrisk.functions.sql import extend, extend_once, literal, summarise
 from cardrisk.operators.joins import lookup
 from cardrisk.schemas import COMPONENTS
 
-PSEUDO_CARDS = 5000
-SEED = 42
-
 # `Time` counts seconds from here, and a file without a time column is dated here.
 TIME_ORIGIN = datetime.datetime(2024, 1, 1)
 
@@ -22,13 +21,30 @@ SPELLINGS = {
     "class": ("Class", "class"),
     "amount": ("Amount", "amount"),
     "time": ("Time", "ts"),
+    "card": ("card_id",),
     **{component: (component.upper(), component) for component in COMPONENTS},
 }
 _NAMED_ROLES = ("class", "amount", "time")
 
 
+@dataclass(frozen=True)
+class Cards:
+    """The pseudo-cards '1'..'count'. Most deliveries are anonymous, and velocity features need a card to group by.
+
+    With `keep_own`, only payments without a card of their own get one.
+    """
+
+    count: int = 5000
+    seed: int = 42
+    keep_own: bool = False
+
+    def __post_init__(self) -> None:
+        if self.count < 1:
+            raise ValueError("there must be at least one card")
+
+
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: `n_fields`, how it spells class, amount and time, and where those and the components stand."""
+    """One row per file: `n_fields`, how it spells class, amount and time, and where each column stands."""
     headers = lines.filter("line_no = 1").selectExpr(
         "file_name", f"transform({cells('line')}, cell -> {unquoted('cell')}) AS names"
     )
@@ -43,7 +59,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
         "file_name",
         "size(names) AS n_fields",
         *(f"{spelling(role)} AS {role}_column" for role in _NAMED_ROLES),
-        *(f"{place(role)} AS {role}_at" for role in _NAMED_ROLES),
+        *(f"{place(role)} AS {role}_at" for role in (*_NAMED_ROLES, "card")),
         f"array({', '.join(map(place, COMPONENTS))}) AS components_at",
     )
 
@@ -61,7 +77,7 @@ def _event_time() -> str:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Read every non-empty line after a header into `ts`, `amount`, the components and `label`.
+    """Read every non-empty line after a header into `ts`, any `card_id`, `amount`, the components and `label`.
 
     `reason` is null if the line can be loaded. Otherwise it names the first fault and `line` keeps the text. A
     component is 0.0 if the file lacks it and null if its cell is no number; neither rejects the line.
@@ -90,6 +106,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "reason",
         "if(reason IS NULL, NULL, line) AS line",
         "ts",
+        f"nullif({unquoted('get(cells, card_at)')}, '') AS card_id",
         "amount",
         *(f"{finite(f'components[{i}]')} AS {name}" for i, name in enumerate(COMPONENTS)),
         "label",
@@ -102,20 +119,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def loadable_lines(parsed: DataFrame) -> DataFrame:
-    """The payments of the lines that can be loaded, still without id and card."""
+    """The payments of the lines that can be loaded, still without an id."""
     return parsed.filter("reason IS NULL").drop("reason", "line")
 
 
-def with_pseudo_cards(
-    payments: DataFrame, n_cards: int = PSEUDO_CARDS, seed: int = SEED, keys: tuple[str, ...] = ("id",)
-) -> DataFrame:
-    """Set `card_id` to one of '1'..'n_cards', drawn evenly from the seed and `keys`.
-
-    Deliveries are anonymous, and velocity features need some card to group by.
-    """
-    if n_cards < 1:
-        raise ValueError("there must be at least one card")
-    return extend(payments, card_id=f"string(pmod({draw(seed, *keys)}, {n_cards}) + 1)")
+def with_pseudo_cards(payments: DataFrame, cards: Cards = Cards(), keys: Sequence[str] = ("id",)) -> DataFrame:
+    """Set `card_id` to a pseudo-card, drawn evenly from the seed and the columns `keys`."""
+    drawn = f"string(pmod({draw(cards.seed, *keys)}, {cards.count}) + 1)"
+    return extend(payments, card_id=f"coalesce(card_id, {drawn})" if cards.keep_own else drawn)
 
 
 def load_summary(payments: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from cardrisk.functions import clock
 from cardrisk.functions.sql import extend, summarise
 from cardrisk.operators.slicing import SLICE, Slices, slice_count
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def accumulate(
@@ -34,9 +34,9 @@ def accumulate(
     within = f"{slices.partition} ORDER BY {', '.join(slices.order)}"
     local = extend(
         slices.shuffle(slices.assign(df)),
-        **{name: f"sum({value}) OVER ({within} {_SO_FAR})" for name, value in sums.items()},
-        **{name: f"sum({value}) OVER ({within} {_ALL})" for name, value in totals.items()},
-        **{name: f"max({value}) OVER ({within} {_EARLIER})" for name, value in earlier_max.items()},
+        **{name: f"sum({value}) OVER ({within} {ROWS_SO_FAR})" for name, value in sums.items()},
+        **{name: f"sum({value}) OVER ({within} {ALL_ROWS})" for name, value in totals.items()},
+        **{name: f"max({value}) OVER ({within} {EARLIER_ROWS})" for name, value in earlier_max.items()},
     )
     if not slices.cuts:
         return local.drop(SLICE)
@@ -52,9 +52,9 @@ def accumulate(
     carried = per_slice.selectExpr(
         SLICE,
         "_group",
-        *(f"sum({name}) OVER ({across} {_EARLIER}) AS _other_{name}" for name in sums),
-        *(f"sum({name}) OVER ({across} {_ALL}) AS _other_{name}" for name in totals),
-        *(f"max({name}) OVER ({across} {_EARLIER}) AS _other_{name}" for name in earlier_max),
+        *(f"sum({name}) OVER ({across} {EARLIER_ROWS}) AS _other_{name}" for name in sums),
+        *(f"sum({name}) OVER ({across} {ALL_ROWS}) AS _other_{name}" for name in totals),
+        *(f"max({name}) OVER ({across} {EARLIER_ROWS}) AS _other_{name}" for name in earlier_max),
     )
     return extend(
         extend(local, _group=group).join(F.broadcast(carried), [SLICE, "_group"], "left"),

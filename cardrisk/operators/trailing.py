@@ -5,8 +5,15 @@ Spark evaluates incrementally; a sliding frame would be summed afresh for every
 
 A busy card is split into lanes by the time *within the hour*. Windows are whole hours, so t and t - w fall in the same
 lane, and a lane alone settles both ragged ends of a row's window. Other lanes take part only with whole
-(hour, lane) cells. Their totals are pre-aggregated and join the shuffle as one extra row per cell. No payment is
-copied, and payments that share one instant are spread over lanes by id.
+(hour, lane) cells. Here is the two-hour window of a payment `*` in the second of three lanes:
+
+              lane 0    lane 1    lane 2
+    09:00               |     ----|#########|
+    10:00     |#########|---------|#########|       - rows of the payment's own lane
+    11:00     |#########|----*    |                 # cells of other lanes
+
+Cell totals are pre-aggregated and join the shuffle as one extra row per cell. No payment is copied, and payments that
+share one instant are spread over lanes by id.
 """
 
 from collections.abc import Sequence
@@ -14,54 +21,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cardrisk.functions import clock
-from cardrisk.functions.sql import extend, summarise
+from cardrisk.functions.sql import extend, quoted, summarise
+from cardrisk.operators.ordering import EARLIER_ROWS, ROWS_SO_FAR
 from cardrisk.operators.slicing import SLICE, Slices
 
-WINDOW_HOURS = (1, 24, 168)
-
 # Subtracting running totals of raw doubles would let rounding errors pile up, and one huge amount blur every later
 # window. So money is summed as whole units and millionths, which add up exactly, and huge amounts are summed apart.
 _PARTS = ("_count", "_units", "_millionths", "_huge")
 _HUGE_AMOUNT = "1e12"
 
 PREVIOUS = "_previous"
-TOTALS = tuple(f"{part}_{hours}" for hours in WINDOW_HOURS for part in _PARTS)
+
+
+def total_columns(windows: Sequence[int]) -> list[str]:
+    """The columns that `trailing_totals` adds for these windows. Over disjoint sets of payments, they add up."""
+    return [f"{part}_{hours}" for hours in windows for part in _PARTS]
 
 
 def window_count(hours: int) -> str:
-    """The number of payments in a window, from the columns of `trailing_totals`."""
+    """The number of payments in a window, from its `total_columns`."""
     return f"double(_count_{hours})"
 
 
 def window_sum(hours: int) -> str:
-    """The sum of amounts in a window, from the columns of `trailing_totals`."""
+    """The sum of amounts in a window, from its `total_columns`."""
     return f"((_units_{hours} * 1e6 + _millionths_{hours}) / 1e6 + _huge_{hours})"
 
 
-def trailing_totals(events: DataFrame, by: Sequence[str], rows: int | None = None) -> DataFrame:
-    """Add `TOTALS` for each window, and `PREVIOUS`, the time of the last earlier payment in the group `by`.
+def trailing_totals(events: DataFrame, by: Sequence[str], windows: Sequence[int], rows: int | None = None) -> DataFrame:
+    """Add `total_columns` for windows of so many hours, and `PREVIOUS`, the time of the group's last earlier payment.
 
     Events have a time `_micros`, a tie-break `_tie` and an amount `_paid`. One with a null amount only looks at the
     history and is no part of it. A window holds the event itself and, at the same time, lower tie-breaks only.
     """
     lanes = Slices.plan(events, by, [f"pmod(_micros, {clock.HOUR})", "_micros", "_tie"], rows)
     laned = lanes.assign(events)
+    in_order = f"{lanes.partition} ORDER BY _micros, _tie"
+    running = {f"{part}_so_far": f"sum({part}) OVER ({in_order} {ROWS_SO_FAR})" for part in _PARTS}
+    running[PREVIOUS] = f"max(_paid_at) OVER ({in_order} {EARLIER_ROWS})"
     if lanes.cuts:
-        laned = laned.unionByName(_other_lanes(events, lanes), allowMissingColumns=True)
+        laned = laned.unionByName(_other_lanes(events, lanes, windows), allowMissingColumns=True)
+        running["_others"] = f"last(_cell, true) OVER ({in_order} {ROWS_SO_FAR})"
 
-    in_order = f"{lanes.partition} ORDER BY _micros, _tie ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    running = {f"{part}_so_far": f"sum({part}) OVER ({in_order} CURRENT ROW)" for part in _PARTS}
-    running[PREVIOUS] = f"max(_paid_at) OVER ({in_order} 1 PRECEDING)"
-    if lanes.cuts:
-        running["_others"] = f"last(_cell, true) OVER ({in_order} CURRENT ROW)"
-    windows = _subtract_expired(extend(_split_amounts(lanes.shuffle(laned)), **running), lanes.partition, "_micros")
+    so_far = extend(_split_amounts(lanes.shuffle(laned)), **running)
+    totals = _subtract_expired(so_far, f"{lanes.partition} ORDER BY _micros", windows)
     if lanes.cuts:
-        windows = extend(
-            windows.filter("_cell IS NULL"),
-            **{total: f"{total} + coalesce(_others.{total}, 0)" for total in TOTALS},
+        totals = extend(
+            totals.filter("_cell IS NULL"),
+            **{name: f"{name} + coalesce(_others.{name}, 0)" for name in total_columns(windows)},
             **{PREVIOUS: f"greatest({PREVIOUS}, _others.{PREVIOUS})"},
         )
-    return windows.selectExpr(*events.columns, *TOTALS, PREVIOUS)
+    return totals.selectExpr(*map(quoted, events.columns), *total_columns(windows), PREVIOUS)
 
 
 def _split_amounts(events: DataFrame) -> DataFrame:
@@ -84,18 +94,22 @@ def _difference(total: str, part: str) -> str:
     return f"if({total} = {part}, 0, {total} - coalesce({part}, 0))"
 
 
-def _subtract_expired(running: DataFrame, partition: str, time: str) -> DataFrame:
-    """Turn the running totals `<part>_so_far` into `TOTALS`; `time` advances by `clock.HOUR` per hour."""
-    frame = f"{partition} ORDER BY {time} RANGE BETWEEN UNBOUNDED PRECEDING AND"
-    windows = [(f"{part}_{hours}", part, hours * clock.HOUR) for hours in WINDOW_HOURS for part in _PARTS]
-    expired = extend(running, **{name: f"sum({part}) OVER ({frame} {span} PRECEDING)" for name, part, span in windows})
-    return extend(expired, **{name: _difference(f"{part}_so_far", name) for name, part, _ in windows})
+def _subtract_expired(so_far: DataFrame, by_time: str, windows: Sequence[int]) -> DataFrame:
+    """Turn the running totals `<part>_so_far` into window totals. The clause `by_time` orders by microseconds."""
+    expired, totals = {}, {}
+    for hours in windows:
+        frame = f"{by_time} RANGE BETWEEN UNBOUNDED PRECEDING AND {hours * clock.HOUR} PRECEDING"
+        for part, name in zip(_PARTS, total_columns([hours])):
+            expired[name] = f"sum({part}) OVER ({frame})"
+            totals[name] = _difference(f"{part}_so_far", name)
+    return extend(extend(so_far, **expired), **totals)
 
 
-def _other_lanes(events: DataFrame, lanes: Slices) -> DataFrame:
+def _other_lanes(events: DataFrame, lanes: Slices, windows: Sequence[int]) -> DataFrame:
     """One row per occupied cell of a cut group, which sorts before the cell's events and holds what other lanes add.
 
-    A group has at most hours x lanes cells, however many payments it has.
+    That is the window over all of the group's cells minus the window over the lane's own. A group has at most
+    hours x lanes cells, however many payments it has.
     """
     cells = summarise(
         _split_amounts(lanes.cut_groups(events)),
@@ -105,18 +119,19 @@ def _other_lanes(events: DataFrame, lanes: Slices) -> DataFrame:
     )
     # Within an hour, lanes follow each other in time, so this orders all cells of a group.
     cells = extend(cells, _place=f"_hour + {SLICE}")
+    in_group, in_lane = f"PARTITION BY {', '.join(lanes.by)} ORDER BY _place", f"{lanes.partition} ORDER BY _place"
 
-    def windows(df: DataFrame, partition: str) -> DataFrame:
-        running = {f"{part}_so_far": f"sum({part}) OVER ({partition} ORDER BY _place)" for part in _PARTS}
-        return _subtract_expired(extend(df, **running), partition, "_place")
+    def totals(df: DataFrame, by_time: str) -> DataFrame:
+        running = {f"{part}_so_far": f"sum({part}) OVER ({by_time})" for part in _PARTS}
+        return _subtract_expired(extend(df, **running), by_time, windows)
 
-    group = f"PARTITION BY {', '.join(lanes.by)}"
+    names = total_columns(windows)
     all_lanes = extend(
-        windows(cells, group),
-        _all=f"struct({', '.join(TOTALS)})",
-        **{PREVIOUS: f"max(_paid_at) OVER ({group} ORDER BY _place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"},
+        totals(cells, in_group),
+        _all=f"struct({', '.join(names)})",
+        **{PREVIOUS: f"max(_paid_at) OVER ({in_group} {EARLIER_ROWS})"},
     )
-    others = ", ".join(f"{_difference(f'_all.{total}', total)} AS {total}" for total in TOTALS)
-    return windows(all_lanes, lanes.partition).selectExpr(
+    others = ", ".join(f"{_difference(f'_all.{name}', name)} AS {name}" for name in names)
+    return totals(all_lanes, in_lane).selectExpr(
         *lanes.by, SLICE, "_hour AS _micros", f"struct({others}, {PREVIOUS}) AS _cell"
     )

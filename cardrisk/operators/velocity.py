@@ -4,18 +4,21 @@ A payment's window of length w holds its card's payments with a time in (ts - w,
 payments at the same instant it holds only those with a lower id.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from cardrisk.functions import clock
 from cardrisk.functions.numbers import ratio
-from cardrisk.functions.sql import extend, literal, summarise
+from cardrisk.functions.sql import extend, literal, quoted, summarise
 from cardrisk.operators.ordering import accumulate
 from cardrisk.operators.slicing import Slices
-from cardrisk.operators.trailing import PREVIOUS, TOTALS, trailing_totals, window_count, window_sum
+from cardrisk.operators.trailing import PREVIOUS, total_columns, trailing_totals, window_count, window_sum
 from cardrisk.runtime import stage
 
+# The windows of the features, the cap on gaps, and what keeps a weekly mean of zero from being a divisor.
+WINDOW_HOURS = (1, 24, 168)
 LONGEST_GAP_SECONDS = 999_999
 MEAN_OFFSET = 1e-6
 
@@ -37,8 +40,26 @@ MONITORING_GAPS = GapRule(first=0.0, cap=float("inf"))
 
 def with_velocity(payments: DataFrame, gaps: GapRule = TRAINING_GAPS, rows: int | None = None) -> DataFrame:
     """Add the velocity fields to rows with `id`, `ts`, `card_id` and `amount`; `rows` is their number if known."""
+    return _fields(_card_totals(payments, WINDOW_HOURS, rows), gaps)
+
+
+def with_rolling(payments: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Add `tx_count_<n>h`, `amount_sum_<n>h` and `amount_avg_<n>h` for any windows of n hours, to try new features."""
+    measures = [
+        f"{sql} AS {name}_{hours}h"
+        for hours in windows
+        for name, sql in (
+            ("tx_count", window_count(hours)),
+            ("amount_sum", window_sum(hours)),
+            ("amount_avg", f"{window_sum(hours)} / {window_count(hours)}"),
+        )
+    ]
+    return _card_totals(payments, windows).selectExpr(*map(quoted, payments.columns), *measures)
+
+
+def _card_totals(payments: DataFrame, windows: Sequence[int], rows: int | None = None) -> DataFrame:
     events = extend(payments, _micros=clock.micros("ts"), _tie="id", _paid="amount")
-    return _fields(trailing_totals(events, ["card_id"], rows), gaps)
+    return trailing_totals(events, ["card_id"], windows, rows)
 
 
 def velocity_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
@@ -52,7 +73,7 @@ def velocity_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
     paying = within_reach.selectExpr(
         "card_id", f"{clock.micros('ts')} AS _micros", "struct(0 AS turn, id) AS _tie", "amount AS _paid"
     )
-    totals = trailing_totals(asking.unionByName(paying, allowMissingColumns=True), ["card_id"])
+    totals = trailing_totals(asking.unionByName(paying, allowMissingColumns=True), ["card_id"], WINDOW_HOURS)
     return _fields(totals.filter("_tie.turn = 1"), TRAINING_GAPS, own_count="1", own_amount="amount")
 
 
@@ -90,9 +111,9 @@ def velocity_on_arrival(payments: DataFrame, history: DataFrame | None = None, r
     if history is not None:
         events = events.unionByName(history.selectExpr(*columns, "0L AS node", "false AS asks"))
     totals = summarise(
-        trailing_totals(stage(events), ["card_id", "node"]).filter("asks"),
+        trailing_totals(stage(events), ["card_id", "node"], WINDOW_HOURS).filter("asks"),
         ["_tie AS id", "_micros"],
-        **{total: f"sum({total})" for total in TOTALS},
+        **{total: f"sum({total})" for total in total_columns(WINDOW_HOURS)},
         **{PREVIOUS: f"max({PREVIOUS})"},
     )
     return _fields(payments.join(totals, "id"), TRAINING_GAPS)
@@ -118,4 +139,4 @@ def _fields(totals: DataFrame, gaps: GapRule, own_count: str = "0", own_amount:
         amount_sum_24h=spent(24),
         amount_avg_7d=weekly_mean,
         amount_vs_avg_7d=ratio("amount", f"{weekly_mean} + {literal(MEAN_OFFSET)}"),
-    ).drop("_micros", "_tie", "_paid", PREVIOUS, *TOTALS)
+    ).drop("_micros", "_tie", "_paid", PREVIOUS, *total_columns(WINDOW_HOURS))

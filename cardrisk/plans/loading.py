@@ -61,7 +61,7 @@ def check_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each scoring request, apply the schema's defaults, and say why an invalid one fails."""
-    checked = checked_requests(DataFolder(spark, data_dir).calls())
+    checked = checked_requests(DataFolder(spark, data_dir).calls(spread=False))
     return checked.selectExpr("request_id", "ts", "error", "card_id", *NUMERIC_COLUMNS)
 
 

@@ -28,7 +28,7 @@ def score_requests(spark: SparkSession, data_dir: str, out: str | None = None) -
 def score_feature_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Score the whole feature table with the default model, apply its threshold and store the result."""
     data = DataFolder(spark, data_dir)
-    decided = decide(data.baseline(), data.models().deployment())
+    decided = decide(data.baseline(spread=True), data.models().deployment())
     return publish(decided.select("id", "ts", "card_id", "label", "score", "is_fraud"), out, "scored_features")
 
 
@@ -57,7 +57,7 @@ def rescore_requests_with_history(spark: SparkSession, data_dir: str) -> DataFra
 def compare_model_versions(spark: SparkSession, data_dir: str, versions: tuple[str, ...] = ("v1", "v2")) -> DataFrame:
     """Show where the default model and its challenger disagree on the feature table, and what each costs there."""
     data = DataFolder(spark, data_dir)
-    store, rows = data.models(), data.baseline()
+    store, rows = data.models(), data.baseline(spread=True)
     for version in versions:
         deployment = store.deployment(version)
         rows = with_score(rows, deployment.model, f"score_{version}")

@@ -1,12 +1,13 @@
 """Sessions, shared scratch space and concurrent Spark actions."""
 
 import contextvars
+import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, Concatenate
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -71,6 +72,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(path, True)
 
 
+def cleans_up[**P, R](job: Callable[Concatenate[SparkSession, P], R]) -> Callable[Concatenate[SparkSession, P], R]:
+    """Run a job in a `scratch_scope`. What it returns must come from its outputs and not from staged data."""
+
+    @functools.wraps(job)
+    def scoped(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> R:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
+
+
 def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write `df` to shared scratch space and read it back, through `spark` if given.
 

@@ -13,13 +13,16 @@ FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
 
 def text_lines(reader: DataFrameReader | DataStreamReader, path: str, file_name: str = FILE_NAME) -> DataFrame:
-    """`file_name`, `line` and the offset `block` of the split that the line was read from."""
+    """`file_name`, `line` and the `block` that the line was read from; a file's blocks sort in reading order.
+
+    Files for which the expression `file_name` is equal are the parts of one file, in name order.
+    """
     return (
         reader.option("lineSep", "\n")
         .text(path)
         .selectExpr(
             f"{file_name} AS file_name",
-            "_metadata.file_block_start AS block",
+            "struct(_metadata.file_name, _metadata.file_block_start) AS block",
             r"trim(TRAILING '\r' FROM value) AS line",
         )
     )
@@ -43,5 +46,5 @@ def numbered(staged: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """The numbered lines of a CSV file or a folder of them. A path ending in `.parquet` holds such lines already."""
     if source.rstrip("/").endswith(".parquet"):
-        return conform(read_table(spark, source, spread_by="line_no"), CSV_LINES, source)
+        return conform(read_table(spark, source, spread=True), CSV_LINES, source)
     return numbered(stage(in_reading_order(text_lines(spark.read, source))))

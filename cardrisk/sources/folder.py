@@ -20,11 +20,7 @@ REPORTS = "decision_labels"
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Reads `<folder>/<name>.parquet` and checks it against its schema.
-
-    With `spread`, a table too small to give every core a split is dealt out to all of them first. That pays off
-    before costly row-wise work such as parsing or scoring.
-    """
+    """Reads `<folder>/<name>.parquet` and checks it against its schema. For `spread`, see `read_table`."""
 
     spark: SparkSession
     folder: str
@@ -34,8 +30,7 @@ class DataFolder:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str, schema: StructType, spread: bool) -> DataFrame:
-        rows = read_table(self.spark, self.path(name), spread_by=schema.names[0] if spread else None)
-        return schemas.conform(rows, schema, name)
+        return schemas.conform(read_table(self.spark, self.path(name), spread=spread), schema, name)
 
     def lines(self) -> DataFrame:
         """The delivered CSV files, one row per line."""

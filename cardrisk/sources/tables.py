@@ -22,8 +22,7 @@ from cardrisk.sources import files
 
 _MARKER = "_commit.json"
 _FULL = "full"
-_SMALL_SPLIT_BYTES = 512 * 1024
-_FULL_SPLIT_BYTES = 128 * 1024 * 1024
+_BYTES_WORTH_SPREADING = range(2**19, 2**30)
 
 Narrowing = str | Callable[[DataFrame], DataFrame]
 
@@ -177,13 +176,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return Table(spark, path).exists() if files.glob(spark, path, "commit=*") else _holds_data(spark, path)
 
 
-def read_table(
-    spark: SparkSession, location: str, schema: StructType | None = None, spread_by: str | None = None
-) -> DataFrame:
+def read_table(spark: SparkSession, location: str, schema: StructType | None = None, spread: bool = False) -> DataFrame:
     """Read a `Table`, a plain Parquet file or folder, or the catalog table named as `catalog:<name>`.
 
-    `schema` spares plain Parquet its inference. With `spread_by`, an input too small to give every core a split is
-    repartitioned by that column; a large one is never shuffled.
+    `schema` spares plain Parquet its inference. With `spread`, an input of just a few row groups is dealt out to all
+    cores, which pays off before costly row-wise work such as parsing or scoring. A large input is never shuffled.
     """
     if location.startswith("catalog:"):
         return spark.table(location.removeprefix("catalog:"))
@@ -193,7 +190,6 @@ def read_table(
         rows = (spark.read.schema(schema) if schema else spark.read).parquet(location)
     else:
         raise DataError(f"there is no table at {location}")
-    cores = spark.sparkContext.defaultParallelism
-    if spread_by in rows.columns and _SMALL_SPLIT_BYTES < files.size(spark, location) < cores * _FULL_SPLIT_BYTES:
-        return rows.repartition(cores, spread_by)
+    if spread and files.size(spark, location) in _BYTES_WORTH_SPREADING:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
     return rows

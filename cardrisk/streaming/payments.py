@@ -9,7 +9,7 @@ from cardrisk.models.scoring import decide
 from cardrisk.models.trees import Deployment
 from cardrisk.operators.drift import DriftRules
 from cardrisk.operators.drift_over_time import BaselineBins
-from cardrisk.operators.ingest import PSEUDO_CARDS, loadable_lines, parse_lines, rejected_lines, with_pseudo_cards
+from cardrisk.operators.ingest import Cards, loadable_lines, parse_lines, rejected_lines, with_pseudo_cards
 from cardrisk.operators.ordering import with_position
 from cardrisk.operators.velocity import velocity_on_arrival
 from cardrisk.runtime import stage
@@ -21,7 +21,7 @@ from cardrisk.streaming.batches import Run
 
 
 def ingest_files(
-    lines: DataFrame, run: Run, payments_path: str, quarantine_path: str, n_cards: int = PSEUDO_CARDS
+    lines: DataFrame, run: Run, payments_path: str, quarantine_path: str, cards: Cards = Cards()
 ) -> StreamingQuery:
     """Append the CSV files of a `text_lines` stream to the payments table, and quarantine what cannot be loaded.
 
@@ -38,7 +38,7 @@ def ingest_files(
         rows = loadable.count()
         total = add_up(counter, spark.sql(f"SELECT 'payments' AS counter, {rows}L AS rows"), load).first().rows
         placed = extend(with_position(loadable, origin, "id", rows), id=f"id + {total - rows}")
-        payments = with_pseudo_cards(placed, n_cards, keys=origin)
+        payments = with_pseudo_cards(placed, cards, keys=origin)
         Table(spark, payments_path).append(payments.selectExpr(*origin, *PAYMENTS.names), load)
 
     return run.start(lines, write, prepare=in_reading_order)

@@ -43,14 +43,14 @@ def deliver_in_order(rows: DataFrame, key: str = "id") -> Iterator[DataFrame]:
 
 
 def deliver_files(lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Land numbered lines as the whole CSV files they came from, each in a folder that encodes its name."""
+    """Land numbered lines as the CSV files they came from. A file is a folder of parts, so many tasks can write it."""
     spark = lines.sparkSession
     landing = scratch_folder(spark, "landing")
     file_name = "string(unhex(regexp_extract(_metadata.file_path, '/name=x([0-9A-F]*)/[^/]*$')))"
     for number in range(deliveries):
         share = lines.filter(f"pmod(xxhash64(file_name), {deliveries}) = {number}")
-        by_file = share.selectExpr("'x' || hex(file_name) AS name", "line_no", "line").repartition("name")
-        in_order = by_file.sortWithinPartitions("name", "line_no").drop("line_no")
+        by_file = share.selectExpr("'x' || hex(file_name) AS name", "line_no", "line")
+        in_order = by_file.repartitionByRange("name", "line_no").sortWithinPartitions("name", "line_no").drop("line_no")
         in_order.write.partitionBy("name").text(f"{landing}/{number}")
         yield text_lines(spark.readStream.option("recursiveFileLookup", "true"), landing, file_name)
 

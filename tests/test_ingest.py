@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from cardrisk.jobs.ingest import load_csv
-from cardrisk.operators.ingest import parse_lines, with_pseudo_cards
+from cardrisk.operators.ingest import Cards, parse_lines, with_pseudo_cards
 from cardrisk.plans import loading, streams
 from cardrisk.plans.sql import statement
 from cardrisk.schemas import COMPONENTS, CSV_LINES, DECISIONS, DataError
@@ -70,17 +70,25 @@ def test_a_rerun_gives_the_same_table_and_a_bad_delivery_keeps_it(spark, tmp_pat
     (tmp_path / "bad.csv").write_text("Time,Amount\n0,5\n")
     table, quarantine, log = (str(tmp_path / name) for name in ("payments", "quarantine", "log"))
 
-    first = load_csv(spark, str(tmp_path / "good.csv"), table, quarantine, log, n_cards=3)
+    first = load_csv(spark, str(tmp_path / "good.csv"), table, quarantine, log, Cards(3))
     assert (first.n_rows, first.fraud_rate) == (2, 0.5)
     assert [row["line"] for row in rows_of(read_table(spark, quarantine))] == ["2,oops,0"]
     assert read_table(spark, log).columns == DECISIONS.names
 
-    load_csv(spark, str(tmp_path / "good.csv"), table, quarantine, log, n_cards=3)
+    load_csv(spark, str(tmp_path / "good.csv"), table, quarantine, log, Cards(3))
     with pytest.raises(DataError, match="no loadable line"):
         load_csv(spark, str(tmp_path / "bad.csv"), table, quarantine, log)
     assert rows_of(read_table(spark, table), "id") == rows_of(first.payments, "id")
 
 
+@pytest.mark.parametrize(("keep_own", "expected"), [(False, ["1", "1"]), (True, ['a,"b', "1"])])
+def test_a_delivery_may_bring_its_own_cards(spark, tmp_path, keep_own, expected):
+    (tmp_path / "a.csv").write_text('card_id,Amount,Class\n"a,""b",5,0\n,6,1\n')
+    source, table, quarantine = (str(tmp_path / name) for name in ("a.csv", "payments", "quarantine"))
+    load = load_csv(spark, source, table, quarantine, cards=Cards(1, keep_own=keep_own))
+    assert [row["card_id"] for row in rows_of(load.payments, "id")] == expected
+
+
 def test_pseudo_cards_are_even_and_depend_on_the_id_alone(spark, sample_dir):
     payments = loading.assign_pseudo_cards(spark, sample_dir)
     cards = {row["id"]: row["card_id"] for row in rows_of(payments)}

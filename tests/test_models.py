@@ -21,7 +21,7 @@ from cardrisk.plans.training import calibrate_scores, refit_leaf_values, stratif
 from cardrisk.schemas import DataError
 from cardrisk.sources.folder import DataFolder
 from cardrisk.sources.model_store import ModelStore
-from cardrisk.sources.policies import read_policy, threshold_or
+from cardrisk.sources.policies import read_policy, stored_threshold, threshold_or
 from tests.support import assert_same_rows, duck, frame, rows_of
 
 ONE_PASS = replace(boosting.QUICK, max_rounds=10)
@@ -110,6 +110,13 @@ def test_a_policy_file_reads_back_unchanged(spark, tiny_dir, tmp_path):
     assert [threshold_or(spark, str(tmp_path / name), 0.5) for name in ("cut.json", "absent.json")] == [0.5, 0.5]
 
 
+def test_every_candidate_threshold_survives_its_policy_text(spark):
+    grid = [step * 0.01 + 0.01 for step in range(99)]
+    rows = [{"text": json.dumps({"best_threshold": threshold})} for threshold in grid]
+    read = frame(spark, rows, StructType().add("text", "string")).selectExpr(stored_threshold("text")).collect()
+    assert [threshold for (threshold,) in read] == grid
+
+
 def test_random_splits_keep_class_shares_and_ignore_layout(spark, sliced_spark, sample_dir):
     rows = rows_of(stratified_split(spark, sample_dir), "id")
     classes, sizes = Counter(row["label"] for row in rows), Counter((row["label"], row["split"]) for row in rows)

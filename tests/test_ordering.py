@@ -5,7 +5,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql.types import StructType
 
-from cardrisk.operators.joins import lookup
+from cardrisk.operators.joins import MAX_ROWS_SETTING, lookup
 from cardrisk.operators.ordering import accumulate, cut_by_time, lowest, with_position
 from cardrisk.operators.slicing import MAX_SLICES, SLICE, TARGET_SLICE_ROWS, Slices, slice_count
 from cardrisk.schemas import PAYMENTS
@@ -16,7 +16,7 @@ VALUES = StructType().add("team", "string").add("id", "long").add("x", "long")
 
 def skewed_rows(size: int) -> list[dict]:
     rng = random.Random(1)
-    teams = ["hot"] * 8 + [None] * 4 + ["", "a", "it's", 'b"\\']
+    teams = ["hot"] * 8 + [None] * 4 + ["", "${env:HOME}", "it's", 'b"\\']
     return [{"team": rng.choice(teams), "id": id, "x": rng.randrange(-9, 99)} for id in rng.sample(range(size), size)]
 
 
@@ -80,6 +80,16 @@ def test_lowest_keeps_exactly_that_many(any_spark):
     assert df.filter(lowest(df, "id", lambda rows: rows // 2)).count() == 43
 
 
+def test_a_hot_key_is_split_when_the_lookup_table_is_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set(MAX_ROWS_SETTING, "1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(50_000, numPartitions=4).selectExpr("if(id % 50 = 0, id % 99, 0) AS k", "xxhash64(id) AS x")
+    joined = lookup(rows, session.range(99).selectExpr("id AS k", "id AS code"), ["k"])
+    assert len(joined.collect()) == 50_000 and "skew=true" in plan_of(joined)
+
+
 def test_lookup_broadcasts_only_a_small_table(spark, sliced_spark):
     for session, strategy in ((spark, "BroadcastHashJoin"), (sliced_spark, "SortMergeJoin")):
         table = session.sql("SELECT * FROM VALUES ('hot', 1), (NULL, 2) AS t(team, code)")

@@ -86,6 +86,15 @@ def test_the_service_logs_and_counts_each_request_once(spark, tmp_path, catch_up
     assert [row["n_decisions"] for row in rows_of(service.dashboard(), "eval_ts")] == [1, 1, 2, 2]
 
 
+def test_a_new_checkpoint_neither_skips_nor_repeats_requests(spark, tmp_path, deployment):
+    calls, log = Landing(spark, tmp_path / "calls", REQUESTS), str(tmp_path / "log")
+    for id in (1, 2):
+        calls.add(call(id, 0, VALID))
+        run = Run(str(tmp_path / f"progress-{id}"))
+        serving.score_calls(calls.stream, run, deployment, log, str(tmp_path / "rejects")).awaitTermination()
+    assert [row["id"] for row in rows_of(read_table(spark, log), "id")] == [1, 2]
+
+
 def test_request_counters_skip_a_repeat_in_a_later_batch(spark, tmp_path, catch_up):
     calls, counters = Landing(spark, tmp_path / "calls", REQUESTS), str(tmp_path / "counters")
     for batch in ([call(1, 9, VALID)], [call(1, 9, VALID), call(2, 3, VALID), call(3, 0, None, "/health")]):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.jobs import features
 from cardrisk.operators.features import cold_window, feature_table, newest_cut, warm_window
-from cardrisk.operators.velocity import MONITORING_GAPS, velocity_on_arrival, with_velocity
+from cardrisk.operators.velocity import MONITORING_GAPS, velocity_on_arrival, with_rolling, with_velocity
 from cardrisk.schemas import PAYMENTS, VELOCITY_FIELDS, DataError
 from tests.support import assert_same_rows, frame, payment, plan_of, rows_of, write_rows
 
@@ -60,6 +60,14 @@ def test_windows_leave_out_their_start_and_later_ties(any_spark):
     assert [row["amount_avg_7d"] for row in rows] == [10, 15, 20, 25, 30, 40, 70, 0]
 
 
+def test_a_two_day_window_over_tied_days(any_spark):
+    days = (1, 1, 2, 2, 2, 3, 4, 4, 5, 6)
+    payments = frame(any_spark, [payment(id, day * 86400, amount=id) for id, day in enumerate(days)], PAYMENTS)
+    rows = rows_of(with_rolling(payments, [48]), "id")
+    assert [row["amount_sum_48h"] for row in rows] == [0, 1, 3, 6, 10, 14, 11, 18, 21, 17]
+    assert (rows[-1]["tx_count_48h"], rows[-1]["amount_avg_48h"]) == (2, 8.5)
+
+
 def test_monitoring_gaps_start_at_zero_and_have_no_cap(spark):
     rows = fields(with_velocity(frame(spark, EDGES, PAYMENTS), MONITORING_GAPS))
     assert [row["time_since_prev_tx"] for row in rows] == [0, 1800, 1800, 0, 82800, 518400, 1395200, 0]
