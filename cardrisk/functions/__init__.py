@@ -1,5 +1,4 @@
-"""Row-level expressions, as Spark SQL text.
+"""Column expressions for times, numbers, CSV cells, JSON bodies, confusion counts, histograms and p-values.
 
-The tables are wide, and text reaches the JVM in one call where a `Column` needs several for every operator in it.
-Every function here takes and returns SQL expressions; use them with `F.expr` or `selectExpr`.
+They are built from Spark's own functions, so they run in the JVM. Like those, they take a `Column` or a column name.
 """

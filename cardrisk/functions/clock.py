@@ -1,52 +1,66 @@
-"""Arithmetic on `timestamp_ntz` values.
+"""Arithmetic on `timestamp_ntz` values. Durations are counted in microseconds.
 
-`date_trunc`, `unix_micros` and `timestampdiff` pass through the session's time zone, where daylight saving would
+`date_trunc`, `unix_micros` and `timestamp_diff` pass through the session's time zone, where daylight saving would
 stretch windows and move buckets. These expressions give the same result in every zone.
 """
 
+import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardrisk.functions.columns import ColumnOrName, as_column
+from cardrisk.functions.numbers import whole_quotient
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = datetime.datetime(1970, 1, 1)
+_MICROSECOND = datetime.timedelta(microseconds=1)
+
+
+def timestamp(value: datetime.datetime) -> Column:
+    """A constant time without a zone. `F.lit` would give it the zone of the machine."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def micros(ts: str) -> str:
+def micros(ts: ColumnOrName) -> Column:
     """Microseconds since 1970."""
-    return f"bigint(CAST({ts} - {_EPOCH} AS DECIMAL(19, 6)) * {SECOND})"
+    return whole_quotient(as_column(ts) - timestamp(_EPOCH), F.lit(_MICROSECOND))
 
 
-def shifted(ts: str, offset: str | int) -> str:
+def shifted(ts: ColumnOrName, offset: Column | int) -> Column:
     """The time `offset` microseconds after `ts`."""
-    return f"({ts} + INTERVAL '0.000001' SECOND * ({offset}))"
+    return as_column(ts) + F.lit(_MICROSECOND) * offset
 
 
-def from_micros(count: str | int) -> str:
+def from_micros(count: Column | int) -> Column:
     """The inverse of `micros`."""
-    return shifted(_EPOCH, count)
+    return shifted(timestamp(_EPOCH), count)
 
 
-def floor_to(count: str, unit: int) -> str:
+def floor_to(count: ColumnOrName, unit: Column | int) -> Column:
     """The greatest multiple of `unit` at or below `count`."""
-    return f"({count} - pmod({count}, {unit}))"
+    return as_column(count) - F.pmod(count, F.lit(unit))
 
 
-def ceil_to(count: str, unit: int) -> str:
+def ceil_to(count: ColumnOrName, unit: int) -> Column:
     """The least multiple of `unit` at or above `count`."""
-    return f"({count} + pmod(-{count}, {unit}))"
+    return as_column(count) + F.pmod(F.negative(count), F.lit(unit))
 
 
-def day(ts: str) -> str:
+def day(ts: ColumnOrName) -> Column:
     """The calendar day."""
-    return f"CAST({ts} AS DATE)"
+    return as_column(ts).cast("date")
 
 
-def hour_start(ts: str) -> str:
+def hour_start(ts: ColumnOrName) -> Column:
     """The time cut to the hour."""
-    return shifted(f"CAST({day(ts)} AS TIMESTAMP_NTZ)", f"hour({ts}) * {HOUR}")
+    return shifted(day(ts).cast("timestamp_ntz"), F.hour(ts) * HOUR)
 
 
-def week_start(ts: str) -> str:
+def week_start(ts: ColumnOrName) -> Column:
     """The Monday of the week."""
-    return f"trunc({day(ts)}, 'week')"
+    return F.trunc(day(ts), "week")

@@ -2,14 +2,15 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardrisk.functions.columns import ColumnOrName, as_column
 from cardrisk.functions.numbers import ratio
-from cardrisk.functions.sql import literal
 
 CELLS = ("tn", "fp", "fn", "tp")
 SMALLEST_PROBABILITY = 1e-15
 
-ACCURACY = ratio("tp + tn", "tp + tn + fp + fn")
-
 
 @dataclass(frozen=True)
 class Costs:
@@ -18,40 +19,61 @@ class Costs:
     false_alarm: float = 5.0
     missed_fraud: float = 200.0
 
-    def of(self, fp: str = "fp", fn: str = "fn") -> str:
+    def of(self, fp: ColumnOrName = "fp", fn: ColumnOrName = "fn") -> Column:
         """The cost of `fp` false alarms and `fn` missed frauds."""
-        return f"(({fp}) * {literal(float(self.false_alarm))} + ({fn}) * {literal(float(self.missed_fraud))})"
+        return as_column(fp) * float(self.false_alarm) + as_column(fn) * float(self.missed_fraud)
 
-    def of_decisions(self, predicted: str) -> str:
+    def of_decisions(self, predicted: ColumnOrName) -> Column:
         """An aggregate: the cost of the decisions `predicted` against the column `label`."""
         counts = confusion_counts(predicted)
         return self.of(counts["fp"], counts["fn"])
 
 
-def flagged(score: str, threshold: str) -> str:
+def labelled_fraud(label: ColumnOrName = "label") -> Column:
+    """Whether a label means fraud; null without a label."""
+    return as_column(label) == 1
+
+
+def flagged(score: ColumnOrName, threshold: Column | float) -> Column:
     """The decision rule. The threshold itself is flagged, and a NaN score is not."""
-    return f"({score} >= {threshold} AND NOT isnan({score}))"
+    return (as_column(score) >= threshold) & ~F.isnan(score)
 
 
-def confusion_counts(predicted: str = "is_fraud", label: str = "label") -> dict[str, str]:
+def class_counts() -> list[Column]:
+    """The aggregates `frauds` and `legits` over the column `label`."""
+    is_fraud = labelled_fraud()
+    return [F.count_if(is_fraud).alias("frauds"), F.count_if(~is_fraud).alias("legits")]
+
+
+def confusion_counts(predicted: ColumnOrName = "is_fraud", label: ColumnOrName = "label") -> dict[str, Column]:
     """Aggregates for the four cells, by name. Rows without a label count nowhere."""
+    is_flagged, is_fraud = as_column(predicted), labelled_fraud(label)
     return {
-        "tn": f"count_if(NOT {predicted} AND {label} != 1)",
-        "fp": f"count_if({predicted} AND {label} != 1)",
-        "fn": f"count_if(NOT {predicted} AND {label} = 1)",
-        "tp": f"count_if({predicted} AND {label} = 1)",
+        "tn": F.count_if(~is_flagged & ~is_fraud),
+        "fp": F.count_if(is_flagged & ~is_fraud),
+        "fn": F.count_if(~is_flagged & is_fraud),
+        "tp": F.count_if(is_flagged & is_fraud),
     }
 
 
-def class_measures(hits: str = "tp", false_hits: str = "fp", misses: str = "fn") -> dict[str, str]:
+def accuracy() -> Column:
+    """The share of right decisions, from the columns `CELLS`. 0/0 is 0."""
+    tn, fp, fn, tp = map(F.col, CELLS)
+    return ratio(tp + tn, tp + tn + fp + fn)
+
+
+def class_measures(
+    hits: ColumnOrName = "tp", false_hits: ColumnOrName = "fp", misses: ColumnOrName = "fn"
+) -> dict[str, Column]:
     """Precision, recall and F1 of a class, by name; the defaults describe fraud. 0/0 is 0."""
+    hits, false_hits, misses = map(as_column, (hits, false_hits, misses))
     return {
-        "precision": ratio(hits, f"{hits} + {false_hits}"),
-        "recall": ratio(hits, f"{hits} + {misses}"),
-        "f1": ratio(f"2 * {hits}", f"2 * {hits} + {false_hits} + {misses}"),
+        "precision": ratio(hits, hits + false_hits),
+        "recall": ratio(hits, hits + misses),
+        "f1": ratio(2 * hits, 2 * hits + false_hits + misses),
     }
 
 
-def surprise(probability: str) -> str:
-    """The log loss of an outcome that was given `probability`, clipped so that it stays finite."""
-    return f"(-ln(greatest({probability}, {literal(SMALLEST_PROBABILITY)})))"
+def log_loss(probability: Column) -> Column:
+    """The loss on an outcome that was given `probability`, clipped so that it stays finite."""
+    return -F.ln(F.greatest(probability, F.lit(SMALLEST_PROBABILITY)))

@@ -3,31 +3,38 @@
 `from_csv` needs one schema for all rows, whereas each delivered file brings its own columns in its own order.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from cardrisk.functions.numbers import DECIMAL_PATTERN
 
+# A cell and the comma after it: text in double quotes with inner quotes doubled, or else anything up to the comma.
 _CELL_PATTERN = '("(?:[^"]++|"")*+"|[^,]*+),'
 _TIMESTAMP_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]{1,6})?"
 
 
-def cells(line: str) -> str:
+def split_cells(line: Column) -> Column:
     """The line's cells, still in their quotes. Commas inside quotes don't split."""
-    return f"""if(contains({line}, '"'), regexp_extract_all({line} || ',', r'{_CELL_PATTERN}'), split({line}, ','))"""
+    respecting_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_PATTERN))
+    return F.when(line.contains('"'), respecting_quotes).otherwise(F.split(line, ","))
 
 
-def unquoted(cell: str) -> str:
+def unquoted(cell: Column) -> Column:
     """The text that a cell stands for."""
-    return f"""if({cell} LIKE '"%"', replace(substr({cell}, 2, length({cell}) - 2), '""', '"'), {cell})"""
+    inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
+    return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def _read(cell: str, pattern: str, kind: str) -> str:
-    return rf"""try_cast(nullif(regexp_extract({cell}, r'^("?)({pattern})\1\z', 2), '') AS {kind})"""
+def _matching_text(cell: Column, pattern: str) -> Column:
+    """The cell's text, quoted or not, if all of it matches the pattern; else null."""
+    return F.nullif(F.regexp_extract(cell, rf'^("?)({pattern})\1\z', 2), F.lit(""))
 
 
-def cell_number(cell: str) -> str:
+def cell_number(cell: Column) -> Column:
     """The cell's number, or null. A decimal too large for a double comes out infinite."""
-    return _read(cell, DECIMAL_PATTERN, "DOUBLE")
+    return _matching_text(cell, DECIMAL_PATTERN).try_cast("double")
 
 
-def cell_timestamp(cell: str) -> str:
+def cell_timestamp(cell: Column) -> Column:
     """The cell's time, written as `yyyy-MM-dd HH:mm:ss` with up to six fraction digits, or null."""
-    return _read(cell, _TIMESTAMP_PATTERN, "TIMESTAMP_NTZ")
+    return _matching_text(cell, _TIMESTAMP_PATTERN).try_cast("timestamp_ntz")

@@ -2,31 +2,46 @@
 
 from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cardrisk.functions.columns import let
 from cardrisk.functions.numbers import is_decimal
-from cardrisk.functions.sql import bound, literal, quoted
 
-_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def json_object(text: str, fields: Mapping[str, str]) -> str:
-    """A struct of `fields` (name to type), or null unless `text` is exactly one JSON object that fits the types.
+def json_object(text: Column, fields: Mapping[str, T.DataType]) -> Column:
+    """A struct of `fields`, or null unless `text` is exactly one JSON object that fits their types.
 
-    Names match exactly, and of a repeated name the last counts. A VARIANT field keeps apart what other types blur: an
+    Names match exactly, and of a repeated name the last counts. A variant field keeps apart what other types blur: an
     absent field (SQL null) from a JSON null, and a number from a string.
 
-    Spark's parser stops after the first value and overlooks what follows. So the text is parsed between two seals
-    made from its own hash; only a single complete value leaves both of them in place.
+    Spark's parser stops after the first value and overlooks what follows. So the text is parsed as the middle of a
+    list, between two seals made from its own hash. Only a single complete value leaves both of them in place.
     """
-    members = ", ".join(f"{quoted(name)}: {kind}" for name, kind in fields.items())
-    schema = literal(f"items ARRAY<STRUCT<_seal: VARIANT, {members}>>, broken STRING")
-    seal = f"""'{{"_seal":' || seal || '}}'"""
-    document = f"""'{{"items":[' || {seal} || ',' || {text} || ',' || {seal} || ']}}'"""
-    sealed = " AND ".join(f"try_cast(get(doc.items, {end})._seal AS BIGINT) = seal" for end in (0, 2))
-    middle = f"if(doc.broken IS NULL AND {sealed}, get(doc.items, 1), NULL)"
-    return bound("seal", f"xxhash64({text})", bound("doc", f"from_json({document}, {schema}, {_OPTIONS})", middle))
+    item = T.StructType([T.StructField(name, kind) for name, kind in {"_seal": T.VariantType(), **fields}.items()])
+    schema = T.StructType().add("items", T.ArrayType(item)).add("broken", T.StringType())
+
+    def parse_between(seal: Column) -> Column:
+        def middle(document: Column) -> Column:
+            first, body, last = (F.get(document["items"], place) for place in range(3))
+            is_sealed = (first["_seal"].try_cast("long") == seal) & (last["_seal"].try_cast("long") == seal)
+            return F.when(document["broken"].isNull() & is_sealed, body)
+
+        sealing_item = F.concat(F.lit('{"_seal":'), seal.cast("string"), F.lit("}"))
+        wrapped = F.concat(F.lit('{"items":['), sealing_item, F.lit(","), text, F.lit(","), sealing_item, F.lit("]}"))
+        return let(F.from_json(wrapped, schema, _STRICT), middle)
 
+    return let(F.xxhash64(text), parse_between)
 
-def json_number(value: str) -> str:
+
+def json_number(value: Column) -> Column:
     """The double in a variant that holds a JSON number or a quoted decimal, else null. Overflow gives infinity."""
-    is_number = f"kind != 'BOOLEAN' AND (kind != 'STRING' OR {is_decimal(f'string({value})')})"
-    return bound("kind", f"schema_of_variant({value})", f"if({is_number}, try_cast({value} AS DOUBLE), NULL)")
+
+    def read(kind: Column) -> Column:
+        is_number = (kind != "BOOLEAN") & ((kind != "STRING") | is_decimal(value.cast("string")))
+        return F.when(is_number, value.try_cast("double"))
+
+    return let(F.schema_of_variant(value), read)

@@ -1,6 +1,9 @@
 """The scoring service's latency histogram. Its counts add up across partitions, minutes and micro-batches."""
 
-from cardrisk.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardrisk.functions.numbers import or_zero
 
 # Inclusive upper bounds of the buckets, in milliseconds. A last bucket takes everything above.
 BOUNDS_MS = (5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500, 10000)
@@ -8,21 +11,29 @@ BOUNDS_MS = (5, 10, 25, 50, 75, 100, 250, 500, 750, 1000, 2500, 5000, 7500, 1000
 # The column with each bucket's cumulative count, by the bucket's tag.
 BUCKET_COLUMNS = {**{str(bound): f"le_{bound}" for bound in BOUNDS_MS}, "+Inf": "latency_count"}
 
-BUCKET_COUNTS = {
-    **{f"le_{bound}": f"count_if(latency_ms <= {bound})" for bound in BOUNDS_MS},
-    "latency_count": "count(latency_ms)",
-}
-SECONDS_SUM = "coalesce(sum(latency_ms), 0D) / 1000"
+
+def bucket_counts() -> dict[str, Column]:
+    """The aggregates `BUCKET_COLUMNS` over the column `latency_ms`, by name."""
+    latency = F.col("latency_ms")
+    return {**{f"le_{bound}": F.count_if(latency <= bound) for bound in BOUNDS_MS}, "latency_count": F.count(latency)}
+
+
+def seconds_sum() -> Column:
+    """An aggregate: the sum of `latency_ms` in seconds, 0 without latencies."""
+    return or_zero(F.sum("latency_ms")) / 1000
 
 
-def bucket_quantile(quantile: float) -> str:
-    """Estimate a quantile from `BUCKET_COUNTS` by interpolating inside the first bucket that reaches its rank.
+def bucket_quantile(quantile: float) -> Column:
+    """Estimate a quantile from `BUCKET_COLUMNS` by interpolating inside the first bucket that reaches its rank.
 
     Beyond the last bound the estimate is that bound. It is null without latencies.
     """
-    rank = f"({literal(float(quantile))} * latency_count)"
-    cases = []
-    for low, high in zip((0, *BOUNDS_MS), BOUNDS_MS):
-        below = f"le_{low}" if low else "0"
-        cases.append(f"WHEN le_{high} >= {rank} THEN {low} + {high - low} * ({rank} - {below}) / (le_{high} - {below})")
-    return f"CASE WHEN latency_count = 0 THEN NULL {' '.join(cases)} ELSE {BOUNDS_MS[-1]}D END"
+    total = F.col("latency_count")
+    rank = total * float(quantile)
+    estimate = F.when(total == 0, None)
+    low, below = 0, F.lit(0)
+    for high in BOUNDS_MS:
+        reached = F.col(f"le_{high}")
+        estimate = estimate.when(reached >= rank, low + (high - low) * (rank - below) / (reached - below))
+        low, below = high, reached
+    return estimate.otherwise(float(BOUNDS_MS[-1]))

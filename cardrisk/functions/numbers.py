@@ -1,46 +1,71 @@
-"""Missing values and numbers written as text."""
+"""Missing values, safe division, seeded draws and numbers written as text."""
 
-from cardrisk.functions.sql import literal
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cardrisk.functions.columns import ColumnOrName, as_column
 
 # A decimal with optional sign, exponent and surrounding spaces. Spark's own cast also takes "1d", "0x1p3" and "NaN".
 DECIMAL_PATTERN = " *+[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 
 
-def is_missing(value: str) -> str:
+def is_missing(value: ColumnOrName) -> Column:
     """True for null and NaN."""
-    return f"({value} IS NULL OR isnan({value}))"
+    return F.isnull(value) | F.isnan(value)
 
 
-def nan_to_null(value: str) -> str:
+def nan_to_null(value: ColumnOrName) -> Column:
     """Null for NaN, which Spark would order above every number."""
-    return f"nanvl({value}, double(NULL))"
+    return F.nanvl(value, F.lit(None))
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null."""
-    return f"(abs({value}) < double('inf'))"
+    return F.abs(value) < math.inf
 
 
-def finite(value: str) -> str:
+def finite(value: ColumnOrName) -> Column:
     """The value if it is finite, else null."""
-    return f"if({is_finite(value)}, {value}, NULL)"
+    return F.when(is_finite(value), as_column(value))
+
+
+def or_zero(value: ColumnOrName) -> Column:
+    """The value, or 0 for null."""
+    return F.coalesce(value, F.lit(0))
+
 
+def is_true(condition: Column) -> Column:
+    """The condition, with null counting as false."""
+    return condition.eqNullSafe(True)
 
-def is_decimal(text: str) -> str:
+
+def is_decimal(text: Column) -> Column:
     """Whether the whole text is one decimal number."""
-    return rf"({text} RLIKE r'^{DECIMAL_PATTERN}\z')"
+    return text.rlike(rf"^{DECIMAL_PATTERN}\z")
 
 
-def clamp(value: str, low: float, high: float) -> str:
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """The nearest value from `low` to `high`. Not for missing values, which come out as `high`."""
-    return f"greatest({literal(low)}, least({literal(high)}, {value}))"
+    return F.greatest(F.lit(low), F.least(F.lit(high), value))
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A quotient that is 0 when the denominator is."""
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+    return or_zero(F.try_divide(numerator, denominator))
+
+
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, which stays exact where a double would not."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def logistic(margin: Column) -> Column:
+    """The probability that has these log odds."""
+    return 1 / (1 + F.exp(-margin))
 
 
-def draw(seed: int, *keys: str) -> str:
+def draw(seed: int, *keys: ColumnOrName) -> Column:
     """A pseudo-random 64-bit number fixed by the seed and the keys, so a retried task draws the same again."""
-    return f"xxhash64({', '.join(keys)}, {seed}L)"
+    return F.xxhash64(*keys, F.lit(seed).cast("long"))

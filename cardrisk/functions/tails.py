@@ -1,47 +1,51 @@
 """Tail probabilities of the drift tests. They are evaluated on one row per tested column."""
 
-from cardrisk.functions.sql import literal
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SMALLEST_P_VALUE = 1e-9
+_KOLMOGOROV_TERMS = 100
 _CONTINUED_FRACTION_DEPTH = 200
 _STIRLING_SHIFT = 16
 
 
-def reported(p_value: str) -> str:
+def reported(p_value: Column) -> Column:
     """A p-value as reports show it: at most 1, and 0 where it is too small to mean anything."""
-    return f"CASE WHEN {p_value} < {literal(SMALLEST_P_VALUE)} THEN 0D WHEN {p_value} > 1 THEN 1D ELSE {p_value} END"
+    return F.when(p_value < SMALLEST_P_VALUE, 0.0).when(p_value > 1, 1.0).otherwise(p_value)
 
 
-def kolmogorov_tail(x: str) -> str:
+def kolmogorov_tail(x: Column) -> Column:
     """P(K > x) under the limiting Kolmogorov distribution. Below 0.15 that is 1 to double precision."""
-    series = f"aggregate(sequence(100, 1), 0D, (total, k) -> exp(-2 * pow(k * {x}, 2)) - total)"
-    return f"if({x} < 0.15D, 1D, 2 * {series})"
+    terms = F.sequence(F.lit(_KOLMOGOROV_TERMS), F.lit(1))
+    alternating_sum = F.aggregate(terms, F.lit(0.0), lambda later, k: F.exp(-2 * (k * x) ** 2) - later)
+    return F.when(x < 0.15, 1.0).otherwise(2 * alternating_sum)
 
 
-def _log_gamma(a: str) -> str:
+def _log_gamma(a: Column) -> Column:
     """Stirling's series, taken far enough to the right to be accurate and brought back by the recurrence."""
-    z = f"({a} + {_STIRLING_SHIFT})"
-    series = f"1 / (12 * {z}) - 1 / (360 * pow({z}, 3)) + 1 / (1260 * pow({z}, 5)) - 1 / (1680 * pow({z}, 7))"
-    back = f"aggregate(sequence(0, {_STIRLING_SHIFT - 1}), 0D, (total, k) -> total + ln({a} + k))"
-    return f"(({z} - 0.5D) * ln({z}) - {z} + ln(2 * pi()) / 2 + {series} - {back})"
+    z = a + _STIRLING_SHIFT
+    correction = 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - 1 / (1680 * z**7)
+    steps = F.sequence(F.lit(0), F.lit(_STIRLING_SHIFT - 1))
+    way_back = F.aggregate(steps, F.lit(0.0), lambda total, k: total + F.ln(a + k))
+    return (z - 0.5) * F.ln(z) - z + math.log(2 * math.pi) / 2 + correction - way_back
 
 
-def chi_square_tail(statistic: str, dof: str) -> str:
+def chi_square_tail(statistic: Column, dof: Column) -> Column:
     """P(X > statistic) under the chi-square distribution with `dof` >= 1 degrees of freedom.
 
     This is the regularised upper incomplete gamma function: a power series left of the mean and Legendre's continued
     fraction right of it (Abramowitz and Stegun 6.5.29 and 6.5.31), both folded from their last term.
     """
-    a, x = f"({dof} / 2D)", f"({statistic} / 2D)"
-    terms = f"sequence(int({_CONTINUED_FRACTION_DEPTH} + 10 * sqrt({a})), 1)"
-    scale = f"exp({a} * ln({x}) - {x} - {_log_gamma(a)})"
-    series = f"aggregate({terms}, 1D, (tail, k) -> 1 + tail * {x} / ({a} + k))"
-    fraction = f"aggregate({terms}, 0D, (tail, k) -> k * ({a} - k) / ({x} + 2 * k + 1 - {a} + tail))"
-    return f"""CASE WHEN {x} <= 0 THEN 1D
-        WHEN {x} < {a} + 1 THEN 1 - {scale} * {series} / {a}
-        ELSE {scale} / ({x} + 1 - {a} + {fraction}) END"""
+    a, x = dof / 2.0, statistic / 2.0
+    terms = F.sequence((_CONTINUED_FRACTION_DEPTH + 10 * F.sqrt(a)).cast("int"), F.lit(1))
+    scale = F.exp(a * F.ln(x) - x - _log_gamma(a))
+    series = F.aggregate(terms, F.lit(1.0), lambda tail, k: 1 + tail * x / (a + k))
+    fraction = F.aggregate(terms, F.lit(0.0), lambda tail, k: k * (a - k) / (x + 2 * k + 1 - a + tail))
+    return F.when(x <= 0, 1.0).when(x < a + 1, 1 - scale * series / a).otherwise(scale / (x + 1 - a + fraction))
 
 
-def normal_tails(z: str) -> str:
+def normal_tails(z: Column) -> Column:
     """P(|Z| > |z|) under the standard normal distribution."""
-    return chi_square_tail(f"pow({z}, 2)", "1")
+    return chi_square_tail(z**2, F.lit(1))

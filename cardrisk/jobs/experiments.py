@@ -1,14 +1,16 @@
 """Experiments that fit several throwaway models. Each fit is distributed, and the fits run side by side."""
 
+import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.sql import extend, literal, summarise
+from cardrisk.functions.confusion import labelled_fraud
 from cardrisk.models import boosting
 from cardrisk.models.boosting import QUICK, BoostingSettings
 from cardrisk.models.scoring import with_score
@@ -28,21 +30,24 @@ class Experiment:
 
 def walk_forward(features: DataFrame, settings: BoostingSettings = QUICK) -> DataFrame:
     """Score each week with a model fitted on all earlier weeks, once those hold both classes."""
-    rows = stage(extend(features, week_start=clock.week_start("ts")))
-    weeks = sorted(summarise(rows, ["week_start"], rows="count(*)", frauds="count_if(label = 1)").collect())
-    columns = ("id", "week_start", "label")
+    rows = stage(features.withColumn("week_start", clock.week_start("ts")))
+    week_start = F.col("week_start")
+    weeks = sorted(rows.groupBy(week_start).agg(F.count("*"), F.count_if(labelled_fraud())).collect())
 
-    def score_week(week: str, n_train: int) -> DataFrame:
-        model = boosting.fit(rows.filter(f"week_start < {week}"), FEATURES, settings)
-        return with_score(rows.filter(f"week_start = {week}"), model).selectExpr(*columns, f"{n_train}L", "score")
+    def result(scored: DataFrame, n_train: int) -> DataFrame:
+        return scored.select("id", week_start, "label", F.lit(n_train).cast("long").alias("n_train"), "score")
+
+    def score_week(week: datetime.date, n_train: int) -> DataFrame:
+        model = boosting.fit(rows.filter(week_start < week), FEATURES, settings)
+        return result(with_score(rows.filter(week_start == week), model), n_train)
 
     fits, earlier_rows, earlier_frauds = [], 0, 0
     for week, size, frauds in weeks:
         if 0 < earlier_frauds < earlier_rows:
-            fits.append(partial(score_week, literal(week), earlier_rows))
+            fits.append(partial(score_week, week, earlier_rows))
         earlier_rows, earlier_frauds = earlier_rows + size, earlier_frauds + frauds
-    none_yet = rows.selectExpr(*columns, "0L AS n_train", "0D AS score").filter("false")
-    return reduce(DataFrame.union, concurrently(rows.sparkSession, fits), none_yet)
+    no_weeks = result(rows.limit(0).withColumn("score", F.lit(0.0)), 0)
+    return reduce(DataFrame.union, concurrently(rows.sparkSession, fits), no_weeks)
 
 
 def cross_validate(
@@ -57,23 +62,25 @@ def cross_validate(
     `is_best` marks the highest mean; ties go to fewer leaves and then to the lower rate.
     """
     rows = stage(with_folds(features, folds, settings.seed))
-    if rows.selectExpr("fold", "label = 1").distinct().count() < 2 * folds:
+    if rows.select("fold", labelled_fraud()).distinct().count() < 2 * folds:
         raise DataError(f"each of the {folds} folds needs both classes")
 
     def score_fold(leaves: int, rate: float, fold: int) -> DataFrame:
         tried = replace(settings, max_leaves=leaves, learning_rate=rate)
-        model = boosting.fit(rows.filter(f"fold != {fold}"), FEATURES, tried)
-        return with_score(rows.filter(f"fold = {fold}"), model).selectExpr(
-            "id", f"{leaves} AS max_leaves", f"{literal(rate)} AS learning_rate", "label", "fold", "score"
+        is_held_out = F.col("fold") == fold
+        model = boosting.fit(rows.filter(~is_held_out), FEATURES, tried)
+        return with_score(rows.filter(is_held_out), model).select(
+            "id", F.lit(leaves).alias("max_leaves"), F.lit(rate).alias("learning_rate"), "label", "fold", "score"
         )
 
     fits = [partial(score_fold, *trial) for trial in product(leaf_limits, learning_rates, range(1, folds + 1))]
     scores = stage(reduce(DataFrame.union, concurrently(rows.sparkSession, fits)))
     setting = ["max_leaves", "learning_rate"]
     per_fold = stage(ranking_quality(scores, [*setting, "fold"]).select(*setting, "fold", "roc_auc"))
-    best = min(summarise(per_fold, setting, merit="avg(roc_auc)").collect(), key=lambda row: (-row.merit, *row))
-    is_best = f"max_leaves = {best.max_leaves} AND learning_rate = {literal(best.learning_rate)}"
-    return Experiment(extend(scores, is_best=is_best), extend(per_fold, is_best=is_best))
+    merits = per_fold.groupBy(*setting).agg(F.avg("roc_auc").alias("merit"))
+    best = merits.orderBy(F.desc("merit"), *setting).first()
+    is_best = (F.col("max_leaves") == best.max_leaves) & (F.col("learning_rate") == best.learning_rate)
+    return Experiment(scores.withColumn("is_best", is_best), per_fold.withColumn("is_best", is_best))
 
 
 def ablate_velocity(features: DataFrame, settings: BoostingSettings = QUICK) -> Experiment:
@@ -90,11 +97,13 @@ def ablate_velocity(features: DataFrame, settings: BoostingSettings = QUICK) ->
 
 def tell_sides_apart(baseline: DataFrame, current: DataFrame, settings: BoostingSettings = QUICK) -> Experiment:
     """Learn which table a payment comes from. The finding is the test ROC-AUC: 0.5 means no joint drift."""
-    sides = baseline.selectExpr("'baseline' AS side", "0 AS label", "id", *MEASURES).union(
-        current.selectExpr("'current'", "1", "id", *MEASURES)
-    )
-    rows = stage(with_random_split(sides, {"train": 4, "test": 1}, seed=settings.seed))
-    model = boosting.fit(rows.filter("split = 'train'"), MEASURES, settings)
-    scores = extend(with_score(rows, model), is_test="split = 'test'")
+
+    def as_class(df: DataFrame, side: str, label: int) -> DataFrame:
+        return df.select(F.lit(side).alias("side"), F.lit(label).alias("label"), "id", *MEASURES)
+
+    sides = as_class(baseline, "baseline", 0).union(as_class(current, "current", 1))
+    split = with_random_split(sides, {"train": 4, "test": 1}, seed=settings.seed)
+    rows = stage(split.withColumn("is_test", F.col("split") == "test"))
+    scores = with_score(rows, boosting.fit(rows.filter(~F.col("is_test")), MEASURES, settings))
     findings = ranking_quality(scores.filter("is_test")).select("n_rows", "roc_auc")
     return Experiment(scores.select("side", "id", "is_test", "score"), findings)

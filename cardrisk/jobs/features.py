@@ -3,14 +3,15 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.sql import literal, summarise
+from cardrisk.functions.numbers import is_true
 from cardrisk.operators.features import feature_table, tidy_payments
 from cardrisk.operators.joins import lookup
 from cardrisk.operators.velocity import REACH, with_velocity
 from cardrisk.runtime import cleans_up, stage
-from cardrisk.schemas import FEATURE_TABLE, PAYMENTS, VELOCITY_FEATURES, DataError, conform
+from cardrisk.schemas import PAYMENTS, VELOCITY_FEATURES, DataError, conform
 from cardrisk.sources.tables import Table, read_table
 
 _log = logging.getLogger(__name__)
@@ -36,9 +37,8 @@ class CardSpans:
     """For each card in a load of payments, the times of its first and last one. They limit what history is read."""
 
     def __init__(self, payments: DataFrame) -> None:
-        self._spans = summarise(payments, ["card_id"], _first="min(ts)", _last="max(ts)")
-        extent = summarise(self._spans, cards="count(*)", start="min(_first)", end="max(_last)").first()
-        self._cards, self._start, self._end = extent.cards, literal(extent.start), literal(extent.end)
+        self._spans = payments.groupBy("card_id").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+        self._cards, self._start, self._end = self._spans.agg(F.count("*"), F.min("_first"), F.max("_last")).first()
 
     def attach(self, stored: DataFrame) -> DataFrame:
         """The stored rows of these cards, with their card's `_first` and `_last`."""
@@ -47,32 +47,40 @@ class CardSpans:
     def history(self, stored: DataFrame, after: int = 0) -> DataFrame:
         """The stored rows that the load's features can see, and those up to `after` microseconds later."""
         if not self._cards:
-            return stored.filter("false")
-        start, end = clock.shifted(self._start, -REACH), clock.shifted(self._end, after)
-        on_cards = self.attach(stored.filter(f"day BETWEEN {clock.day(start)} AND {clock.day(end)}"))
-        return on_cards.filter(f"ts BETWEEN {clock.shifted('_first', -REACH)} AND {clock.shifted('_last', after)}")
+            return stored.limit(0)
+        first_day = clock.day(clock.shifted(clock.timestamp(self._start), -REACH))
+        last_day = clock.day(clock.shifted(clock.timestamp(self._end), after))
+        on_cards = self.attach(stored.filter(F.col("day").between(first_day, last_day)))
+        return on_cards.filter(F.col("ts").between(clock.shifted("_first", -REACH), clock.shifted("_last", after)))
 
 
-def merge_payments(table: Table, payments: DataFrame, load: str | None = None) -> None:
-    """Upsert the features of newly arrived payments, and revise the stored rows whose features they change.
+def merge_velocity(table: Table, rows: DataFrame, load: str | None = None) -> None:
+    """Upsert newly arrived payments with their velocity features, and revise the stored rows that they change.
 
-    Only the affected cards are read, and only around the times of their new payments. Stored ids are skipped.
+    Columns other than `id`, `ts`, `card_id` and `amount` are carried along. Only the affected cards are read, and
+    only around the times of their new payments. Ids that are stored already are skipped.
     """
     if load and table.has_load(load):
         return
+    columns = [*rows.columns, *VELOCITY_FEATURES]
     if not table.exists():
-        table.append(feature_table(payments), load)
+        table.append(with_velocity(rows).select(*columns), load)
         return
-    spans = CardSpans(payments)
-    stored = table.read(lambda rows: spans.history(rows, after=REACH))
-    arrivals = tidy_payments(payments).join(stored.select("id"), "id", "left_anti")
+    spans = CardSpans(rows)
+    stored = table.read(lambda scan: spans.history(scan, after=REACH))
+    arrivals = rows.join(stored.select("id"), "id", "left_anti")
 
     # Rows before a card's first arrival serve only as history: they cannot change, and their own history is cut off.
-    velocity = f"struct({', '.join(VELOCITY_FEATURES)})"
-    known = spans.attach(stored).selectExpr(*arrivals.columns, f"{velocity} AS _was", "ts < _first AS _settled")
+    velocity, is_settled = F.struct(*VELOCITY_FEATURES), F.col("ts") < F.col("_first")
+    known = spans.attach(stored).select(*rows.columns, velocity.alias("_was"), is_settled.alias("_settled"))
     rebuilt = with_velocity(stage(known.unionByName(arrivals, allowMissingColumns=True)))
-    changed = rebuilt.filter(f"_settled IS NOT TRUE AND NOT (_was <=> {velocity})")
-    table.append(changed.selectExpr(*FEATURE_TABLE.names), load)
+    changed = rebuilt.filter(~is_true(F.col("_settled")) & ~velocity.eqNullSafe(F.col("_was")))
+    table.append(changed.select(*columns), load)
+
+
+def merge_payments(table: Table, payments: DataFrame, load: str | None = None) -> None:
+    """`merge_velocity` for whole payments and the feature table that `build` writes."""
+    merge_velocity(table, tidy_payments(payments), load)
 
 
 @cleans_up

@@ -1,24 +1,40 @@
 """Keep a labelled copy of the decision log as fraud reports come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.functions.sql import extend, summarise
-from cardrisk.operators.labels import LATEST_REPORT
+from cardrisk.functions.numbers import or_zero
+from cardrisk.operators.labels import latest_report
 from cardrisk.runtime import concurrently
 from cardrisk.schemas import REPORTS, conform
 from cardrisk.sources.merging import append_new, fingerprint, span_of
 from cardrisk.sources.tables import Table
 
-_DECISION_COLUMNS = ("id", "ts", "score", "is_fraud")
-
 
 def _per_decision(reports: DataFrame) -> DataFrame:
-    return summarise(reports, ["decision_id AS id"], latest=LATEST_REPORT, received="count(*)")
+    """Per decision `id`, its `latest` report and how many were `received`."""
+    by_decision = reports.groupBy(F.col("decision_id").alias("id"))
+    return by_decision.agg(latest_report().alias("latest"), F.count("*").alias("received"))
+
 
+def _labelled(decisions: DataFrame, report: Column, n_reports: Column) -> DataFrame:
+    """Rows of the labelled log, with `report` as their verdict."""
+    return decisions.select(
+        "id",
+        "ts",
+        "score",
+        "is_fraud",
+        report["label"].alias("verdict"),
+        report["reported_at"].alias("verdict_at"),
+        report["label_id"].alias("label_id"),
+        n_reports.alias("n_reports"),
+    )
 
-def _labelled(merged: DataFrame, n_reports: str) -> DataFrame:
-    verdict = ("latest.label AS verdict", "latest.reported_at AS verdict_at", "latest.label_id AS label_id")
-    return merged.selectExpr(*_DECISION_COLUMNS, *verdict, f"{n_reports} AS n_reports")
+
+def _standing_report() -> Column:
+    """The verdict of a row of the labelled log, in the form of `latest_report`."""
+    report = F.struct(F.col("verdict_at").alias("reported_at"), "label_id", F.col("verdict").alias("label"))
+    return F.when(F.isnotnull("verdict"), report)
 
 
 class LabelledLog:
@@ -36,7 +52,8 @@ class LabelledLog:
         """Take over decisions that are new, with any reports that arrived ahead of them."""
         self.reports.create(REPORTS)
         early = _per_decision(self.reports.read(span_of(decisions, decision_id="id")))
-        append_new(self.decisions, _labelled(decisions.join(early, "id", "left"), "coalesce(received, 0)"), "id")
+        rows = _labelled(decisions.join(early, "id", "left"), F.col("latest"), or_zero("received"))
+        append_new(self.decisions, rows, "id")
 
     def apply_reports(self, reports: DataFrame) -> None:
         """Upsert the decisions that unseen reports refer to. An older report never replaces a newer one."""
@@ -44,13 +61,16 @@ class LabelledLog:
         load = fingerprint(reports)
         fresh = append_new(self.reports, reports, "label_id", load, repeats=True)
         stored = self.decisions.read(span_of(fresh, id="decision_id"), before=load)
-        standing = "if(verdict IS NULL, NULL, struct(verdict_at AS reported_at, label_id, verdict AS label))"
-        merged = extend(stored.join(_per_decision(fresh), "id"), latest=f"greatest(latest, {standing})")
-        strays = fresh.join(stored.selectExpr("id AS decision_id"), "decision_id", "left_anti")
+        revised = _labelled(
+            stored.join(_per_decision(fresh), "id"),
+            F.greatest("latest", _standing_report()),
+            F.col("n_reports") + F.col("received"),
+        )
+        strays = fresh.join(stored.select(F.col("id").alias("decision_id")), "decision_id", "left_anti")
         concurrently(
             reports.sparkSession,
             [
-                lambda: self.decisions.append(_labelled(merged, "n_reports + received"), load),
+                lambda: self.decisions.append(revised, load),
                 lambda: self.unmatched.append(strays.select(*REPORTS.names), load),
             ],
         )

@@ -5,15 +5,16 @@ from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.functions.confusion import CELLS, Costs, confusion_counts
-from cardrisk.functions.sql import extend, literal, summarise
+from cardrisk.functions.confusion import CELLS, Costs
 from cardrisk.jobs import features, ingest, reports, training
 from cardrisk.jobs.scoring import with_latency
 from cardrisk.models.boosting import QUICK, BoostingSettings
 from cardrisk.models.scoring import decide, decide_with_each
 from cardrisk.operators.drift import DriftRules
-from cardrisk.operators.features import require_two_classes
+from cardrisk.operators.evaluation import decision_costs
+from cardrisk.operators.health import require_two_classes
 from cardrisk.operators.ingest import Cards
 from cardrisk.operators.splits import split_by_time
 from cardrisk.operators.velocity import with_velocity
@@ -88,7 +89,7 @@ def retrain_if_drifted(
     ).first()
 
     payments = conform(read_table(spark, payments_path), PAYMENTS, payments_path)
-    labelled = stage(with_velocity(payments).filter("label IS NOT NULL").selectExpr(*FEATURE_TABLE.names))
+    labelled = stage(with_velocity(payments).filter(F.isnotnull("label")).select(*FEATURE_TABLE.names))
     older, recent = split_by_time(labelled)
     tuning, judging = split_by_time(recent, Fraction(1, 2))
     contenders = [champion]
@@ -98,22 +99,23 @@ def retrain_if_drifted(
         contenders.append(target.deployment(version))
 
     outcomes = decide_with_each(judging, contenders, ["label"])
-    judged = stage(extend(summarise(outcomes, ["model_version", "threshold"], **confusion_counts()), cost=costs.of()))
+    judged = stage(decision_costs(outcomes, ["model_version", "threshold"], costs))
     cost = {row.model_version: row.cost for row in judged.collect()}
     winner = min(contenders, key=lambda contender: cost.get(contender.version, 0))
     if winner is not champion:
         target.promote(winner.version)
     _log.info("%.0f%% of the columns drifted; %s is the champion", 100 * verdict.drift_share, winner.version)
 
+    is_champion = F.col("model_version") == champion.version
     return Table(spark, f"{output_path}/promotion").replace(
-        judged.selectExpr(
+        judged.select(
             "model_version",
-            f"if(model_version = {literal(champion.version)}, 'champion', 'challenger') AS role",
-            f"{literal(verdict.drift_share)} AS drift_share",
-            f"{verdict.dataset_drift} AS dataset_drift",
+            F.when(is_champion, "champion").otherwise("challenger").alias("role"),
+            F.lit(verdict.drift_share).alias("drift_share"),
+            F.lit(verdict.dataset_drift).alias("dataset_drift"),
             "threshold",
             *CELLS,
             "cost",
-            f"{winner is not champion} AND model_version = {literal(winner.version)} AS promoted",
+            (~is_champion & F.lit(winner is not champion)).alias("promoted"),
         )
     )

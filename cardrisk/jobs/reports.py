@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions.confusion import ACCURACY, CELLS, class_measures
-from cardrisk.functions.sql import extend, listing, literal, summarise
+from cardrisk.functions.columns import quoted
+from cardrisk.functions.confusion import CELLS, accuracy, class_measures
 from cardrisk.models.scoring import with_score
 from cardrisk.operators.alerts import AlertRules, alert_states, every_tick
 from cardrisk.operators.drift import DriftRules, column_verdicts
-from cardrisk.operators.evaluation import DEFAULT_THRESHOLD, curve_cells, ranking_quality
+from cardrisk.operators.evaluation import DEFAULT_THRESHOLD, ranking_quality
 from cardrisk.operators.features import CURRENT_ROWS, cold_window, newest_cut, warm_window
-from cardrisk.operators.metrics import EVAL_TS, tick_counts
+from cardrisk.operators.frames import listing
+from cardrisk.operators.metrics import eval_ts, tick_counts
 from cardrisk.runtime import cleans_up, stage
 from cardrisk.schemas import DECISIONS, conform
 from cardrisk.sources.model_store import DEFAULT_VERSION, ModelStore
@@ -38,15 +39,15 @@ def drift(
     baseline = read_table(spark, baseline_path, spread=True)
     payments = read_table(spark, payments_path)
     cut = newest_cut(payments, limit)
-    current = stage(extend((warm_window if warm else cold_window)(payments, cut), label="0"))
+    newest = warm_window(payments, cut) if warm else cold_window(payments, cut)
+    current = stage(newest.withColumn("label", F.lit(0)))
     columns = Table(spark, f"{report_path}/columns").replace(column_verdicts(baseline, current, wanted, rules))
-    summary = summarise(
-        columns,
-        current_rows=f"{cut.newer_rows}L",
-        n_columns="count(*)",
-        n_drifted="count_if(drifted)",
-        drift_share="max(drift_share)",
-        dataset_drift="max(dataset_drift)",
+    summary = columns.agg(
+        F.lit(cut.newer_rows).cast("long").alias("current_rows"),
+        F.count("*").alias("n_columns"),
+        F.count_if("drifted").alias("n_drifted"),
+        F.max("drift_share").alias("drift_share"),
+        F.max("dataset_drift").alias("dataset_drift"),
     )
     Table(spark, f"{report_path}/summary").replace(summary)
     return columns
@@ -69,18 +70,19 @@ def quality(
         "baseline": read_table(spark, baseline_path, spread=True),
         "current": cold_window(payments, newest_cut(payments, limit)),
     }
-    baseline, current = (
-        with_score(rows.filter("label IS NOT NULL"), deployment.model).selectExpr(f"'{side}' AS side", "label", "score")
-        for side, rows in sides.items()
-    )
-    threshold = literal(deployment.threshold)
-    measured = ranking_quality(baseline.union(current), ["side"], **curve_cells(threshold))
-    complete = listing(spark, "side", sides).join(F.broadcast(measured), "side", "left").fillna(0, ["n_rows", *CELLS])
-    measures = {"accuracy": ACCURACY, **class_measures()}
-    report = extend(complete, threshold=threshold, **measures)
-    return Table(spark, report_path).replace(
-        report.select("side", "threshold", "n_rows", *CELLS, *measures, "roc_auc", "log_loss")
+    columns = ["label", *map(quoted, dict.fromkeys(deployment.model.features))]
+    baseline, current = (rows.select(F.lit(side).alias("side"), *columns) for side, rows in sides.items())
+    scored = with_score(baseline.union(current).filter(F.isnotnull("label")), deployment.model)
+    threshold = F.lit(deployment.threshold)
+    measured = ranking_quality(scored, ["side"], threshold)
+    report = (
+        listing(spark, "side", sides)
+        .join(F.broadcast(measured), "side", "left")
+        .fillna(0, ["n_rows", *CELLS])
+        .withColumns({"threshold": threshold, "accuracy": accuracy(), **class_measures()})
+        .select("side", "threshold", "n_rows", *CELLS, "accuracy", "precision", "recall", "f1", "roc_auc", "log_loss")
     )
+    return Table(spark, report_path).replace(report)
 
 
 def alerts(spark: SparkSession, log_path: str, alerts_path: str, rules: AlertRules = AlertRules()) -> DataFrame:
@@ -88,5 +90,5 @@ def alerts(spark: SparkSession, log_path: str, alerts_path: str, rules: AlertRul
     decisions = conform(read_table(spark, log_path), DECISIONS, log_path)
     counts = tick_counts(decisions, range_minutes=rules.range_minutes)
     states = alert_states(counts, every_tick(decisions, rules), rules)
-    columns = ("alert", EVAL_TS, "value", "state", "severity", "summary")
-    return Table(spark, alerts_path).replace(states.selectExpr(*columns))
+    columns = ("alert", eval_ts(), "value", "state", "severity", "summary")
+    return Table(spark, alerts_path).replace(states.select(*columns))

@@ -3,27 +3,26 @@
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.functions.sql import extend
 from cardrisk.models.scoring import decide
 from cardrisk.models.trees import Deployment
 from cardrisk.operators.features import feature_table
-from cardrisk.operators.requests import IS_SCORE_CALL, parse_payloads, request_inputs
+from cardrisk.operators.requests import parse_payloads, request_inputs, scoring_calls
 from cardrisk.runtime import cleans_up, concurrently, stage
 from cardrisk.schemas import DECISIONS, PAYMENTS, REQUESTS, conform
 from cardrisk.sources.merging import append_new, decision_log, fingerprint, log_decisions
 from cardrisk.sources.model_store import ModelStore
 from cardrisk.sources.tables import Table, read_table
 
-# `current_timestamp()` is fixed when a batch is planned, which is before the work that latency should measure.
-_MILLIS_SINCE_ARRIVAL = (
-    "greatest(0D, double(reflect('java.lang.System', 'currentTimeMillis')) - unix_millis(arrived_at))"
-)
-
 
 def with_latency(decisions: DataFrame) -> DataFrame:
     """Add `latency_ms`, measured from the timestamp `arrived_at`. Stored rows have no arrival, and get null."""
-    return extend(decisions, latency_ms=_MILLIS_SINCE_ARRIVAL if "arrived_at" in decisions.columns else "double(NULL)")
+    if "arrived_at" not in decisions.columns:
+        return decisions.withColumn("latency_ms", F.lit(None).cast("double"))
+    # `current_timestamp()` is fixed when a batch is planned, which is before the work that latency should measure.
+    now = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("double")
+    return decisions.withColumn("latency_ms", F.greatest(F.lit(0.0), now - F.unix_millis("arrived_at")))
 
 
 def answer(calls: DataFrame, deployment: Deployment) -> DataFrame:
@@ -31,19 +30,20 @@ def answer(calls: DataFrame, deployment: Deployment) -> DataFrame:
 
     An invalid call keeps its `error` and `payload`, and its decision columns mean nothing.
     """
-    parsed = parse_payloads(calls.filter(IS_SCORE_CALL)).withColumnRenamed("request_id", "id")
+    parsed = parse_payloads(scoring_calls(calls)).withColumnRenamed("request_id", "id")
     decided = with_latency(decide(parsed, deployment, request_inputs(deployment.model.features)))
-    return decided.selectExpr(*DECISIONS.names, "error", "if(error IS NULL, NULL, payload) AS payload")
+    return decided.select(*DECISIONS.names, "error", F.when(F.isnotnull("error"), F.col("payload")).alias("payload"))
 
 
 def record_answers(answers: DataFrame, log_path: str, rejects_path: str, load: str | None = None) -> DataFrame:
     """Log the decisions among staged `answers`, set the invalid requests aside, and return what was newly logged."""
     spark = answers.sparkSession
-    rejected = answers.filter("error IS NOT NULL").selectExpr("id AS request_id", "ts", "error", "payload")
+    decided = answers.filter(F.isnull("error"))
+    rejected = answers.filter(F.isnotnull("error")).select(F.col("id").alias("request_id"), "ts", "error", "payload")
     logged, _ = concurrently(
         spark,
         [
-            lambda: log_decisions(decision_log(spark, log_path), answers.filter("error IS NULL"), load, repeats=True),
+            lambda: log_decisions(decision_log(spark, log_path), decided, load, repeats=True),
             lambda: append_new(Table(spark, rejects_path), rejected, "request_id", load, repeats=True),
         ],
     )

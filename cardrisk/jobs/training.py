@@ -4,13 +4,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardrisk.functions.confusion import Costs
 from cardrisk.models import boosting
 from cardrisk.models.boosting import QUICK, BoostingSettings
 from cardrisk.models.scoring import with_score
 from cardrisk.operators.evaluation import class_report, ranking_quality
-from cardrisk.operators.features import require_two_classes
+from cardrisk.operators.health import require_two_classes
 from cardrisk.operators.splits import split_by_time, with_random_split
 from cardrisk.operators.thresholds import best_policy
 from cardrisk.runtime import cleans_up, concurrently, stage
@@ -57,14 +58,13 @@ def train(
         raise DataError(f"model {version} already exists in {models_path}")
 
     rows = stage(with_random_split(features, seed=settings.seed))
-    fit = boosting.fit_with_early_stopping(
-        rows.filter("split = 'train'"), rows.filter("split = 'valid'"), model_inputs(features), settings
-    )
+    training_rows, validation_rows = (rows.filter(F.col("split") == name) for name in ("train", "valid"))
+    fit = boosting.fit_with_early_stopping(training_rows, validation_rows, model_inputs(features), settings)
     store.save(version, fit.model)
 
     scored = with_score(rows, store.model(version)).select("id", "label", "split", "score")
     scores = store.report(version, "scores").replace(scored)
-    test = scores.filter("split = 'test'")
+    test = scores.filter(F.col("split") == "test")
     quality, _, _ = concurrently(
         spark,
         [

@@ -14,13 +14,15 @@ from itertools import count, islice
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.numbers import clamp, finite, is_missing
-from cardrisk.functions.sql import extend, literal, quoted, summarise
+from cardrisk.functions.columns import double_array, doubles, quoted
+from cardrisk.functions.confusion import labelled_fraud
+from cardrisk.functions.numbers import clamp, finite, is_missing, is_true, logistic, or_zero
 from cardrisk.models.stopping import PATIENCE, Validation, stop_early
 from cardrisk.models.trees import Tree, TreeModel
+from cardrisk.operators.splits import balanced_weight
 from cardrisk.runtime import checkpoint
 from cardrisk.schemas import DataError
 
@@ -36,7 +38,20 @@ _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Trees are as deep as `max_leaves` allows, and each split chooses among `feature_share` of the inputs."""
+    """How trees are grown.
+
+    Attributes:
+        max_rounds: The most trees that a model may have.
+        learning_rate: The factor on every tree's leaf values.
+        max_leaves: Trees are as deep as this many leaves allow.
+        feature_share: The share of the inputs that each split chooses among.
+        patience: Early stopping gives up after so many rounds without a gain.
+        trees_per_pass: How many trees are fitted to the same gradients, in the same scans of the data.
+        bins: The number of ranges that each input is cut into when splits are sought.
+        min_leaf_rows: The fewest rows in a leaf.
+        min_leaf_weight_share: The smallest share of the total weight in a leaf, which keeps trees from overfitting.
+        seed: Fixes splits of the data and all sampling.
+    """
 
     max_rounds: int = 2000
     learning_rate: float = 0.05
@@ -70,25 +85,24 @@ def fit_with_early_stopping(
 def _grow(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -> Iterator[Tree]:
     """Trees in boosting order; a pass runs only when its first tree is asked for."""
     rows, fills = _training_rows(train, features)
+    p = logistic(clamp("margin", *_MARGIN_RANGE))
+    newton_step = clamp((F.col("y") - p) / (p * (1 - p)), *_NEWTON_STEP_RANGE)
+    curvature = F.col("weight") * p * (1 - p)
+    next_margin = F.col("margin") + F.col("prediction") * (settings.learning_rate * settings.trees_per_pass)
+    learner = RandomForestRegressor(
+        weightCol="curvature",
+        numTrees=settings.trees_per_pass,
+        maxDepth=settings.max_leaves.bit_length() - 1,
+        maxBins=settings.bins,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        minInstancesPerNode=settings.min_leaf_rows,
+        minWeightFractionPerNode=settings.min_leaf_weight_share,
+    )
     for passes in count(1):
-        newton = extend(rows, p=f"1 / (1 + exp(-{clamp('margin', *_MARGIN_RANGE)}))").selectExpr(
-            "features",
-            f"{clamp('(y - p) / (p * (1 - p))', *_NEWTON_STEP_RANGE)} AS label",
-            "weight * p * (1 - p) AS curvature",
-        )
-        forest = RandomForestRegressor(
-            weightCol="curvature",
-            numTrees=settings.trees_per_pass,
-            maxDepth=settings.max_leaves.bit_length() - 1,
-            maxBins=settings.bins,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            minInstancesPerNode=settings.min_leaf_rows,
-            minWeightFractionPerNode=settings.min_leaf_weight_share,
-            seed=settings.seed + passes,
-        ).fit(newton)
+        targets = rows.select("features", newton_step.alias("label"), curvature.alias("curvature"))
+        forest = learner.setSeed(settings.seed + passes).fit(targets)
         yield from forest_trees(forest, fills, settings.learning_rate)
-        step = literal(settings.learning_rate * settings.trees_per_pass)
-        rows = extend(forest.transform(rows), margin=f"margin + prediction * {step}").drop("prediction")
+        rows = forest.transform(rows).withColumn("margin", next_margin).drop("prediction")
         if passes % _PASSES_PER_CHECKPOINT == 0:
             rows = checkpoint(rows)
 
@@ -99,23 +113,28 @@ def _training_rows(train: DataFrame, features: Sequence[str]) -> tuple[DataFrame
     The fit should depend on nothing but the rows. So they are laid out by id, because MLlib samples by partition and
     position, and the means are cut to single precision, which hides the order in which they were summed.
     """
-    inputs = [f"double({quoted(name)})" for name in features]
-    means = ", ".join(f"coalesce(double({finite(f'float(avg({finite(x)}))')}), 0)" for x in inputs)
-    profile = summarise(train, rows="count(*)", frauds="count_if(label = 1)", fills=f"array({means})")
-    total, frauds, fills = profile.first()
+    is_fraud = is_true(labelled_fraud())
+    means = F.array(*(F.avg(finite(quoted(name))) for name in features)).cast("array<float>")
+    usable_means = F.transform(means, lambda mean: or_zero(finite(mean.cast("double"))))
+    total, frauds, fills = train.agg(F.count("*"), F.count_if(is_fraud), usable_means.alias("fills")).first()
     if not 0 < frauds < total:
         raise DataError("the training rows have fewer than two classes")
 
+    def usable(value: Column, fill: Column) -> Column:
+        return F.when(is_missing(value), fill).otherwise(clamp(value, *_INPUT_RANGE))
+
     cores = train.sparkSession.sparkContext.defaultParallelism
     partitions = max(min(cores, math.ceil(total / _MIN_PARTITION_ROWS)), math.ceil(total / _MAX_PARTITION_ROWS))
-    narrow = train.selectExpr("id", "double(label <=> 1) AS y", f"array({', '.join(inputs)}) AS inputs")
-    usable = f"if({is_missing('x')}, fill, {clamp('x', *_INPUT_RANGE)})"
-    laid_out = narrow.repartition(partitions, "id").sortWithinPartitions("id", "y")
-    rows = laid_out.select(
-        "y",
-        F.expr(f"{total} / (2D * if(y = 1, {frauds}, {total - frauds})) AS weight"),
-        array_to_vector(F.expr(f"zip_with(inputs, {literal(fills)}, (x, fill) -> {usable})")).alias("features"),
-        F.lit(0.0).alias("margin"),
+    rows = (
+        train.select("id", is_fraud.cast("double").alias("y"), double_array(features).alias("inputs"))
+        .repartition(partitions, "id")
+        .sortWithinPartitions("id", "y")
+        .select(
+            "y",
+            balanced_weight(F.col("y") == 1, total, frauds).alias("weight"),
+            array_to_vector(F.zip_with("inputs", doubles(fills), usable)).alias("features"),
+            F.lit(0.0).alias("margin"),
+        )
     )
     return checkpoint(rows), fills
 

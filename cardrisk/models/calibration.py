@@ -1,12 +1,12 @@
 """Turn class-weighted scores into probabilities of fraud (Platt scaling on the scores' log odds)."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from cardrisk.functions.numbers import clamp
-from cardrisk.functions.sql import extend, literal, summarise
+from cardrisk.functions.numbers import clamp, logistic
 from cardrisk.operators.evaluation import score_counts
 from cardrisk.operators.joins import lookup
 from cardrisk.runtime import stage
@@ -15,6 +15,18 @@ SCORE_RANGE = (0.000001, 0.999999)
 _TOLERANCE = 1e-7
 _MAX_ITERATIONS = 200
 
+# The state of one group's search: the best point so far, the step to try next, and the objective at that point.
+_FIT_FIELDS = ("slope", "intercept", "slope_step", "intercept_step", "objective")
+
+
+def _fit(*values: Column | float) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in zip(_FIT_FIELDS, values, strict=True)))
+
+
+def _log_odds() -> Column:
+    clipped = clamp("score", *SCORE_RANGE)
+    return F.ln(clipped / (1 - clipped))
+
 
 def fit_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, `n_rows` and the `slope` and `intercept` that minimise the `objective`.
@@ -23,41 +35,63 @@ def fit_calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     single class. All groups take their Newton steps together, one aggregation per step, whereas MLlib's
     `LogisticRegression` would need a fit per group and leaves the intercept unpenalised.
     """
-    clipped = clamp("score", *SCORE_RANGE)
-    points = stage(extend(score_counts(scored, by), x=f"ln({clipped} / (1 - {clipped}))").drop("score"))
-    start = "named_struct('a', 0D, 'b', 0D, 'da', 0D, 'db', 0D, 'objective', double('inf'))"
-    trial = extend(points, fit=start)
+    points = stage(score_counts(scored, by).withColumn("x", _log_odds()).drop("score"))
+    trial = points.withColumn("fit", _fit(0.0, 0.0, 0.0, 0.0, math.inf))
+    step = _NewtonStep(by)
     for _ in range(_MAX_ITERATIONS):
         progress = Observation()
-        moving = F.expr(f"count_if(abs(fit.da) + abs(fit.db) > {literal(_TOLERANCE)}) AS moving")
-        fits = stage(_newton_step(trial, by).observe(progress, moving, F.expr("count(*) AS groups")))
+        watched = (F.count_if(step.is_moving).alias("moving"), F.count("*").alias("groups"))
+        fits = stage(step.take(trial).observe(progress, *watched))
         if not progress.get["moving"]:
-            return fits.selectExpr(
-                *by, "n_rows", "fit.a + fit.da AS slope", "fit.b + fit.db AS intercept", "fit.objective"
-            )
+            point = (step.slope.alias("slope"), step.intercept.alias("intercept"))
+            return fits.select(*by, "n_rows", *point, "fit.objective")
         trial = lookup(points, fits.drop("n_rows"), by, table_rows=progress.get["groups"])
     raise RuntimeError(f"the calibration did not converge in {_MAX_ITERATIONS} steps")
 
 
-def _newton_step(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Try each group's step (da, db) from (a, b). Take it and find the next if it does no harm, else halve it."""
-    tried = extend(points, a="fit.a + fit.da", b="fit.b + fit.db", z="(fit.a + fit.da) * x + (fit.b + fit.db)")
-    softplus = "(greatest(z, 0) + log1p(exp(-abs(z))))"
-    residual = "((frauds + legits) / (1 + exp(-z)) - frauds)"
-    curvature = "((frauds + legits) / (2 + 2 * cosh(z)))"
-    sums = summarise(
-        tried,
-        [*by, "fit", "a", "b"],
-        n_rows="sum(frauds + legits)",
-        objective=f"sum((frauds + legits) * {softplus} - frauds * z) + (a * a + b * b) / 2",
-        ga=f"sum({residual} * x) + a",
-        gb=f"sum({residual}) + b",
-        haa=f"sum({curvature} * x * x) + 1",
-        hab=f"sum({curvature} * x)",
-        hbb=f"sum({curvature}) + 1",
-    )
-    determinant = "(haa * hbb - hab * hab)"
-    taken = f"""named_struct('a', a, 'b', b, 'da', (hab * gb - hbb * ga) / {determinant},
-        'db', (hab * ga - haa * gb) / {determinant}, 'objective', objective)"""
-    halved = "named_struct('a', fit.a, 'b', fit.b, 'da', fit.da / 2, 'db', fit.db / 2, 'objective', fit.objective)"
-    return sums.selectExpr(*by, "n_rows", f"if(objective <= fit.objective * (1 + 1e-10), {taken}, {halved}) AS fit")
+def with_probability(scored: DataFrame, fits: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the `probability` of fraud that the result of `fit_calibration` gives each score; null without a fit."""
+    fitted = lookup(scored, fits.select(*by, "slope", "intercept"), by, "left")
+    calibrated = logistic(F.col("slope") * _log_odds() + F.col("intercept"))
+    return fitted.withColumn("probability", calibrated).drop("slope", "intercept")
+
+
+class _NewtonStep:
+    """Try each group's step. Take it and find the next if it does no harm to the objective, else halve it."""
+
+    def __init__(self, by: Sequence[str]) -> None:
+        self.by = by
+        self.slope = F.col("fit.slope") + F.col("fit.slope_step")
+        self.intercept = F.col("fit.intercept") + F.col("fit.intercept_step")
+        self.is_moving = F.abs("fit.slope_step") + F.abs("fit.intercept_step") > _TOLERANCE
+        self._sums, self._next_fit = self._objective_and_derivatives(), self._choose_fit()
+
+    def take(self, points: DataFrame) -> DataFrame:
+        """From score counts that carry their group's `fit`, one row per group with its next `fit`."""
+        sums = points.groupBy(*self.by, "fit").agg(*self._sums)
+        return sums.select(*self.by, "n_rows", self._next_fit.alias("fit"))
+
+    def _objective_and_derivatives(self) -> list[Column]:
+        """Aggregates at the tried point. In the gradient g and the Hessian h, s is the slope and i the intercept."""
+        x, frauds = F.col("x"), F.col("frauds")
+        rows, margin = frauds + F.col("legits"), self.slope * x + self.intercept
+        loss = rows * (F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))) - frauds * margin
+        residual, curvature = rows * logistic(margin) - frauds, rows / (2 + 2 * F.cosh(margin))
+        return [
+            F.sum(rows).alias("n_rows"),
+            (F.sum(loss) + (self.slope**2 + self.intercept**2) / 2).alias("objective"),
+            (F.sum(residual * x) + self.slope).alias("g_s"),
+            (F.sum(residual) + self.intercept).alias("g_i"),
+            (F.sum(curvature * x * x) + 1).alias("h_ss"),
+            F.sum(curvature * x).alias("h_si"),
+            (F.sum(curvature) + 1).alias("h_ii"),
+        ]
+
+    def _choose_fit(self) -> Column:
+        objective, g_s, g_i, h_ss, h_si, h_ii = map(F.col, ("objective", "g_s", "g_i", "h_ss", "h_si", "h_ii"))
+        determinant = h_ss * h_ii - h_si * h_si
+        next_step = ((h_si * g_i - h_ii * g_s) / determinant, (h_si * g_s - h_ss * g_i) / determinant)
+        taken = _fit(self.slope, self.intercept, *next_step, objective)
+        slope, intercept, slope_step, intercept_step, best = (F.col("fit")[name] for name in _FIT_FIELDS)
+        halved = _fit(slope, intercept, slope_step / 2, intercept_step / 2, best)
+        return F.when(objective <= best * (1 + 1e-10), taken).otherwise(halved)

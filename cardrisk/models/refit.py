@@ -1,14 +1,19 @@
 """Adapt a model to new payments by fitting its leaf values afresh and keeping its splits."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.functions.sql import doubles, extend, literal, summarise
+from cardrisk.functions.columns import doubles
+from cardrisk.functions.confusion import labelled_fraud
+from cardrisk.functions.numbers import is_true, logistic
 from cardrisk.models.scoring import with_leaves
-from cardrisk.models.trees import TreeModel
-from cardrisk.runtime import stage
+from cardrisk.models.trees import Tree, TreeModel
+from cardrisk.operators.splits import balanced_weight
+from cardrisk.runtime import small_table, stage
 
 _ROUNDS_PER_STAGE = 15
 
@@ -18,7 +23,16 @@ class Refit:
     """The model with its new leaf values, and the number of rows that reached each leaf of each tree."""
 
     model: TreeModel
-    leaf_rows: list[list[int]]
+    leaf_rows: Sequence[Sequence[int]]
+
+    def leaf_table(self, spark: SparkSession) -> DataFrame:
+        """One row per leaf, with its rows and its new value."""
+        leaves = (
+            {"tree_no": tree_no, "leaf_no": leaf_no, "n_rows": rows, "leaf_value": value}
+            for tree_no, (tree, reached) in enumerate(zip(self.model.trees, self.leaf_rows), 1)
+            for leaf_no, (rows, value) in enumerate(zip(reached, tree.leaf_value))
+        )
+        return small_table(spark, leaves, "tree_no int, leaf_no int, n_rows bigint, leaf_value double")
 
 
 def refit_leaves(features: DataFrame, model: TreeModel, learning_rate: float = 0.05, l2: float = 1.0) -> Refit:
@@ -27,32 +41,44 @@ def refit_leaves(features: DataFrame, model: TreeModel, learning_rate: float = 0
     Rows go through the trees once. A round is then one aggregation over a staged margin and the leaf positions of a
     block of trees; margins are staged again after each block, so the cost of a round does not grow with the model.
     """
-    rows = with_leaves(features, model).selectExpr("int(label <=> 1) AS y", "0D AS margin", "leaves")
-    step = f"-{literal(learning_rate)} * sum(w * (p - y)) / (sum(w * p * (1 - p)) + {literal(l2)})"
-    trees, leaf_rows, weight = [], [], None
+    y = is_true(labelled_fraud()).cast("int")
+    rows = with_leaves(features, model).select(y.alias("y"), F.lit(0.0).alias("margin"), "leaves")
+    refitted = []
     for block in batched(model.trees, _ROUNDS_PER_STAGE):
-        columns = [f"leaf_{i}" for i in range(len(block))]
-        later = f"slice(leaves, {len(block) + 1}, {len(model.trees)}) AS leaves"
-        rows = stage(rows.selectExpr("y", "margin", *(f"leaves[{i}] AS {c}" for i, c in enumerate(columns)), later))
-        weight = weight or _balancing_weight(rows)
-        values = [[0.0] * len(tree.leaf_value) for tree in block]
-        for i, tree in enumerate(block):
-            leaf = f"array({', '.join(columns)})[array({i}, {i})[y]] AS leaf"
-            scored = rows.selectExpr(leaf, "y", f"{weight} AS w", f"1 / (1 + exp(-({_margin(values)}))) AS p")
-            reached = [0] * len(tree.leaf_value)
-            for found in summarise(scored, ["leaf"], rows="count(*)", value=step).collect():
-                reached[found.leaf], values[i][found.leaf] = found.rows, found.value
-            trees.append(replace(tree, leaf_value=values[i]))
-            leaf_rows.append(reached)
-        rows = extend(rows, margin=_margin(values))
-    return Refit(TreeModel(model.features, trees), leaf_rows)
-
-
-def _margin(values: list[list[float]]) -> str:
-    """Rounds differ only in array constants, which are not part of generated code, so Spark compiles it just once."""
-    return "margin" + "".join(f" + {doubles(leaves)}[leaf_{i}]" for i, leaves in enumerate(values))
-
-
-def _balancing_weight(rows: DataFrame) -> str:
-    total, frauds = summarise(rows, total="count(*)", frauds="count_if(y = 1)").first()
-    return f"({total} / (2D * if(y = 1, {frauds}, {total - frauds})))"
+        own_leaves = {f"leaf_{i}": F.col("leaves")[i] for i in range(len(block))}
+        later_leaves = F.slice("leaves", len(block) + 1, len(model.trees))
+        rows = stage(rows.withColumns({**own_leaves, "leaves": later_leaves}))
+        results, margin = _refit_block(rows, block, _newton_step(rows, learning_rate, l2))
+        refitted += results
+        rows = rows.select("y", margin.alias("margin"), "leaves")
+    return Refit(TreeModel(model.features, [tree for tree, _ in refitted]), [reached for _, reached in refitted])
+
+
+def _newton_step(rows: DataFrame, learning_rate: float, l2: float) -> Column:
+    """An aggregate over a leaf's outcomes `y` and probabilities `p`: its new value, with the classes balanced."""
+    y, p = F.col("y"), F.col("p")
+    weight = balanced_weight(y == 1, *rows.agg(F.count("*"), F.count_if(y == 1)).first())
+    return -learning_rate * F.sum(weight * (p - y)) / (F.sum(weight * p * (1 - p)) + l2)
+
+
+def _refit_block(
+    rows: DataFrame, block: Sequence[Tree], newton_step: Column
+) -> tuple[list[tuple[Tree, list[int]]], Column]:
+    """Each tree of the block with new values and its rows per leaf, and the margin that the rows have after them.
+
+    Rounds differ only in array constants, which are no part of generated code, so Spark compiles that code just once.
+    For that reason trees that are still to come add zeros, and even the round's number is passed in an array.
+    """
+    leaves = [F.col(f"leaf_{i}") for i in range(len(block))]
+    outputs = [F.get(doubles([0.0] * len(tree.leaf_value)), leaf) for tree, leaf in zip(block, leaves)]
+    leaf_in_round = F.get(F.array(*leaves), "round").alias("leaf")
+    results = []
+    for i, tree in enumerate(block):
+        p = logistic(sum(outputs, F.col("margin")))
+        scored = rows.select("*", F.explode(F.lit([i])).alias("round")).select(leaf_in_round, "y", p.alias("p"))
+        values, reached = [0.0] * len(tree.leaf_value), [0] * len(tree.leaf_value)
+        for leaf, count, value in scored.groupBy("leaf").agg(F.count("*"), newton_step).collect():
+            reached[leaf], values[leaf] = count, value
+        outputs[i] = F.get(doubles(values), leaves[i])
+        results.append((replace(tree, leaf_value=values), reached))
+    return results, sum(outputs, F.col("margin"))

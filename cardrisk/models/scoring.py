@@ -4,7 +4,7 @@ Trees run in NumPy on Arrow batches, without a shuffle. As SQL, a model of a few
 size that the JVM compiles, and planning time would grow with every tree.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import accumulate, islice
 
 import numpy as np
@@ -12,56 +12,53 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.confusion import Costs
-from cardrisk.functions.numbers import ratio
-from cardrisk.functions.sql import extend, listing, literal, quoted, summarise
-from cardrisk.models.trees import Deployment, Inputs, TreeModel, as_inputs, probability
+from cardrisk.functions.columns import double_array, records
+from cardrisk.functions.confusion import flagged
+from cardrisk.models.trees import Deployment, TreeModel, as_inputs, probability
 from cardrisk.schemas import require_columns
 
 
-def _inputs(df: DataFrame, model: TreeModel, expressions: Sequence[str] | None = None) -> Column:
-    """The input vector. One array crosses to Python markedly faster than a column per feature."""
-    if expressions is None:
-        require_columns(df, model.features, "the table to score")
-        expressions = [quoted(name) for name in model.features]
-    return F.expr(f"array({', '.join(f'double({expression})' for expression in expressions)})")
+def input_vector(df: DataFrame, model: TreeModel) -> Column:
+    """The model's features in its order. One array crosses to Python markedly faster than a column per feature."""
+    require_columns(df, model.features, "the table to score")
+    return double_array(model.features)
 
 
 def _row_lists(columns: Sequence[np.ndarray]) -> pa.ListArray:
+    """Equally long arrays, turned into one list per row."""
     values = np.column_stack(columns)
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(columns), dtype=np.int32), values.ravel())
 
 
-def with_score(
-    df: DataFrame, model: TreeModel, name: str = "score", inputs: Sequence[str] | None = None
-) -> DataFrame:
-    """Add the probability of fraud. Features are taken by name, or from one expression in `inputs` for each."""
+def with_score(df: DataFrame, model: TreeModel, name: str = "score", inputs: Column | None = None) -> DataFrame:
+    """Add the probability of fraud. Features are taken by name, or from the array `inputs`."""
 
     @F.arrow_udf("double")
     def score(vectors: pa.Array) -> pa.Array:
         return pa.array(model.scores(as_inputs(vectors)))
 
-    return df.withColumn(name, score(_inputs(df, model, inputs)))
+    return df.withColumn(name, score(input_vector(df, model) if inputs is None else inputs))
 
 
-def decide(df: DataFrame, deployment: Deployment, inputs: Sequence[str] | None = None) -> DataFrame:
+def decide(df: DataFrame, deployment: Deployment, inputs: Column | None = None) -> DataFrame:
     """Add `score`, `threshold`, `is_fraud` and `model_version`."""
-    return extend(
-        with_score(df, deployment.model, inputs=inputs),
-        threshold=literal(deployment.threshold),
-        is_fraud=f"score >= {literal(deployment.threshold)}",
-        model_version=literal(deployment.version),
+    return with_score(df, deployment.model, inputs=inputs).withColumns(
+        {
+            "threshold": F.lit(deployment.threshold),
+            "is_fraud": flagged("score", deployment.threshold),
+            "model_version": F.lit(deployment.version),
+        }
     )
 
 
 def decide_with_each(df: DataFrame, deployments: Sequence[Deployment], keep: Sequence[str]) -> DataFrame:
-    """`decide` with several models in one pass: one row per input row and model, beside the expressions `keep`."""
-    outcomes = []
+    """`decide` with several models in one pass: one row per input row and model, beside the columns `keep`."""
+    outcomes = {}
     for i, deployment in enumerate(deployments):
         df = with_score(df, deployment.model, f"_score_{i}")
-        outcomes.append(f"{literal(deployment.version)}, _score_{i}, {literal(deployment.threshold)}")
-    each = df.selectExpr(*keep, f"stack({len(outcomes)}, {', '.join(outcomes)}) AS (model_version, score, threshold)")
-    return extend(each, is_fraud="score >= threshold")
+        outcomes[deployment.version] = {"score": F.col(f"_score_{i}"), "threshold": F.lit(deployment.threshold)}
+    each = df.select(*keep, F.inline(records("model_version", outcomes)))
+    return each.withColumn("is_fraud", flagged("score", F.col("threshold")))
 
 
 def scores_by_round(df: DataFrame, model: TreeModel, first_round: int = 1) -> DataFrame:
@@ -73,8 +70,8 @@ def scores_by_round(df: DataFrame, model: TreeModel, first_round: int = 1) -> Da
         margins = accumulate(tree.outputs(inputs) for tree in model.trees)
         return _row_lists([probability(margin) for margin in islice(margins, first_round - 1, None)])
 
-    rounds = df.select("label", F.posexplode(staged(_inputs(df, model))).alias("place", "score"))
-    return rounds.selectExpr("label", f"place + {first_round} AS tree_no", "score")
+    rounds = df.select("label", F.posexplode(staged(input_vector(df, model))).alias("place", "score"))
+    return rounds.select("label", (F.col("place") + first_round).alias("tree_no"), "score")
 
 
 def with_leaves(df: DataFrame, model: TreeModel) -> DataFrame:
@@ -85,50 +82,4 @@ def with_leaves(df: DataFrame, model: TreeModel) -> DataFrame:
         inputs = as_inputs(vectors)
         return _row_lists([tree.leaves(inputs).astype(np.int32) for tree in model.trees])
 
-    return df.withColumn("leaves", leaves(_inputs(df, model)))
-
-
-def _impact_in_batch(deployment: Deployment, inputs: Inputs, is_fraud: np.ndarray) -> Iterator[dict]:
-    """What zeroing each feature changes in one batch. Only the trees that split on the feature are run again."""
-    model = deployment.model
-    outputs = [tree.outputs(inputs) for tree in model.trees]
-    scores = probability(sum(outputs))
-    for feature in dict.fromkeys(model.features):
-        places = {i for i, name in enumerate(model.features) if name == feature}
-        zeroed = [np.zeros_like(values) if i in places else values for i, values in enumerate(inputs)]
-        margins = sum(
-            output if places.isdisjoint(tree.split_feature) else tree.outputs(zeroed)
-            for tree, output in zip(model.trees, outputs)
-        )
-        changed = probability(margins)
-        flips = (changed >= deployment.threshold).astype(np.int64) - (scores >= deployment.threshold)
-        yield {
-            "feature": feature,
-            "rows": len(flips),
-            "shift": np.abs(changed - scores).sum(),
-            "flagged": np.sum(flips > 0),
-            "passed": np.sum(flips < 0),
-            "more_fp": flips[~is_fraud].sum(),
-            "more_fn": -flips[is_fraud].sum(),
-        }
-
-
-def zeroing_impact(df: DataFrame, deployment: Deployment, costs: Costs = Costs()) -> DataFrame:
-    """Per feature, how decisions, cost and scores change when it is 0.0 in every row. Only sums leave the tasks."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            inputs, is_fraud = as_inputs(batch["inputs"]), batch["is_fraud"].to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_pylist(list(_impact_in_batch(deployment, inputs, is_fraud)))
-
-    rows = df.select(_inputs(df, deployment.model).alias("inputs"), F.expr("label <=> 1 AS is_fraud"))
-    schema = "feature string, rows long, shift double, flagged long, passed long, more_fp long, more_fn long"
-    every_feature = listing(df.sparkSession, "feature", deployment.model.features)
-    return summarise(
-        rows.mapInArrow(compare, schema).unionByName(every_feature, allowMissingColumns=True).fillna(0),
-        ["feature"],
-        newly_flagged="sum(flagged)",
-        newly_passed="sum(passed)",
-        cost_change=costs.of("sum(more_fp)", "sum(more_fn)"),
-        mean_abs_score_change=ratio("sum(shift)", "sum(rows)"),
-    )
+    return df.withColumn("leaves", leaves(input_vector(df, model)))

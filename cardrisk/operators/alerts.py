@@ -7,17 +7,21 @@ to walk the whole timeline.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
+from cardrisk.functions.columns import records
 from cardrisk.functions.latency import bucket_quantile
-from cardrisk.functions.sql import extend, literal, summarise
 from cardrisk.operators.metrics import RANGE_MINUTES, per_second
 
-# Severity and summary of each alert.
-ALERTS = {
-    "FraudSpike": ("critical", "Payments are being flagged as fraud unusually fast"),
-    "HighLatencyP95": ("warning", "One decision in twenty takes longer than the latency limit"),
+FRAUD_SPIKE = "FraudSpike"
+HIGH_LATENCY = "HighLatencyP95"
+
+SEVERITIES = {FRAUD_SPIKE: "critical", HIGH_LATENCY: "warning"}
+SUMMARIES = {
+    FRAUD_SPIKE: "Payments are being flagged as fraud unusually fast",
+    HIGH_LATENCY: "One decision in twenty takes longer than the latency limit",
 }
 
 
@@ -36,71 +40,80 @@ class AlertRules:
 
 
 def _readings(counts: DataFrame, rules: AlertRules) -> DataFrame:
-    measured = counts.selectExpr(
-        "tick", f"{per_second('n_fraud', rules.range_minutes)} AS rate", f"{bucket_quantile(0.95)} AS p95"
-    )
-    # Rounding keeps interpolation noise from lifting a p95 that lies on the limit above it.
-    return measured.selectExpr(
-        "tick",
-        f"""stack(2,
-            'FraudSpike', rate, rate > {literal(rules.fraud_per_second_limit)},
-            'HighLatencyP95', p95, round(p95, 6) > {literal(rules.latency_limit_ms)}
-        ) AS (alert, value, breach)""",
-    )
+    """Per tick with data and `alert`, the `value` that its rule looks at, and whether that is a `breach`."""
+    rate, p95 = F.col("rate"), F.col("p95")
+    readings = {
+        FRAUD_SPIKE: {"value": rate, "breach": rate > rules.fraud_per_second_limit},
+        # Rounding keeps interpolation noise from lifting a p95 that lies on the limit above it.
+        HIGH_LATENCY: {"value": p95, "breach": F.round(p95, 6) > rules.latency_limit_ms},
+    }
+    measured = counts.withColumns({"rate": per_second("n_fraud", rules.range_minutes), "p95": bucket_quantile(0.95)})
+    return measured.select("tick", F.inline(records("alert", readings)))
+
+
+def _for_alert(values: dict[str, str]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("alert")]
 
 
 def every_tick(decisions: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
     """All ticks from the first that sees a decision to the last, quiet ones included."""
-    first, last = (clock.ceil_to(clock.micros(f"{end}(ts)"), clock.MINUTE) for end in ("min", "max"))
-    start, stop = summarise(decisions, start=first, stop=f"{last} + {rules.range_minutes * clock.MINUTE}").first()
+    first, last = (clock.ceil_to(clock.micros(end("ts")), clock.MINUTE) for end in (F.min, F.max))
+    start, stop = decisions.agg(first, last + rules.range_minutes * clock.MINUTE).first()
     return decisions.sparkSession.range(start or 0, stop or 0, clock.MINUTE).toDF("tick")
 
 
 def alert_states(counts: DataFrame, ticks: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
     """Each alert's `value`, `state`, `previous_state`, `severity` and `summary` at the given `ticks`.
 
-    `counts` must cover these ticks and the hold time plus one minute before them.
+    `counts` must cover these ticks and the hold time plus one minute before them. A breach is repeated, with its
+    `age` in minutes, at the later ticks whose state it bears on, so that one aggregation per tick settles the state.
     """
-    hold = rules.hold_minutes
-    echoes = (
+    hold, age, breach = rules.hold_minutes, F.col("age"), F.col("breach")
+    readings = (
         _readings(counts, rules)
-        .selectExpr("*", f"explode(sequence(0, if(breach, {hold + 1}, 0))) AS age")
-        .selectExpr("alert", f"tick + age * {clock.MINUTE}L AS tick", "age", "value", "breach")
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.when(breach, hold + 1).otherwise(0))))
+        .withColumn("tick", F.col("tick") + age.cast("long") * clock.MINUTE)
     )
-    wanted = ticks.selectExpr(f"explode({literal(list(ALERTS))}) AS alert", "tick", "true AS wanted")
-
-    def state(age: int) -> str:
-        return f"""CASE WHEN count_if(breach AND age = {age}) = 0 THEN 'inactive'
-            WHEN count_if(breach AND age BETWEEN {age} AND {age + hold}) > {hold} THEN 'firing' ELSE 'pending' END"""
-
-    def wording(part: int) -> str:
-        return f"CASE alert {' '.join(f'WHEN {literal(k)} THEN {literal(v[part])}' for k, v in ALERTS.items())} END"
-
-    states = summarise(
-        echoes.unionByName(wanted, allowMissingColumns=True),
-        ["alert", "tick"],
-        value="coalesce(max(value) FILTER (WHERE age = 0), if(alert = 'FraudSpike', 0D, NULL))",
-        state=state(0),
-        previous_state=state(1),
-        wanted="any(wanted)",
+    wanted = ticks.select("tick", F.explode(F.lit(list(SEVERITIES))).alias("alert"), F.lit(True).alias("wanted"))
+
+    def state(minutes_ago: int) -> Column:
+        is_breached = F.count_if(breach & (age == minutes_ago)) > 0
+        is_held = F.count_if(breach & age.between(minutes_ago, minutes_ago + hold)) > hold
+        return F.when(~is_breached, "inactive").when(is_held, "firing").otherwise("pending")
+
+    # A quiet tick has a fraud rate of zero, but no latency.
+    when_quiet = F.when(F.col("alert") == FRAUD_SPIKE, 0.0)
+    return (
+        readings.unionByName(wanted, allowMissingColumns=True)
+        .groupBy("alert", "tick")
+        .agg(
+            F.coalesce(F.max(F.when(age == 0, F.col("value"))), when_quiet).alias("value"),
+            state(0).alias("state"),
+            state(1).alias("previous_state"),
+            F.bool_or("wanted").alias("wanted"),
+        )
+        .filter("wanted")
+        .drop("wanted")
+        .withColumns({"severity": _for_alert(SEVERITIES), "summary": _for_alert(SUMMARIES)})
     )
-    return extend(states.filter("wanted").drop("wanted"), severity=wording(0), summary=wording(1))
 
 
 def episodes(counts: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
     """One row per run of breaching ticks that fired: when it became pending, fired and resolved, and its peak."""
-    runs = summarise(
-        _readings(counts, rules).filter("breach"),
-        ["alert", "session_window(timestamp_micros(tick), '90 seconds')"],
-        first="min(tick)",
-        last="max(tick)",
-        peak_value="max(value)",
-    )
-    fired = f"first + {rules.hold_minutes * clock.MINUTE}"
-    return runs.filter(f"last >= {fired}").selectExpr(
-        "alert",
-        f"{clock.from_micros('first')} AS pending_at",
-        f"{clock.from_micros(fired)} AS fired_at",
-        f"{clock.from_micros(f'last + {clock.MINUTE}')} AS resolved_at",
-        "peak_value",
+    first, last = F.col("first"), F.col("last")
+    fired = first + rules.hold_minutes * clock.MINUTE
+    return (
+        _readings(counts, rules)
+        .filter("breach")
+        # Neighbouring ticks are 60 seconds apart and all others at least 120, so a session is a run.
+        .groupBy("alert", F.session_window(F.timestamp_micros("tick"), "90 seconds"))
+        .agg(F.min("tick").alias("first"), F.max("tick").alias("last"), F.max("value").alias("peak_value"))
+        .filter(last >= fired)
+        .select(
+            "alert",
+            clock.from_micros(first).alias("pending_at"),
+            clock.from_micros(fired).alias("fired_at"),
+            clock.from_micros(last + clock.MINUTE).alias("resolved_at"),
+            "peak_value",
+        )
     )

@@ -7,9 +7,10 @@ staged. A statistic is null for a group in which one side has no values.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardrisk.functions.sql import extend, literal, summarise
+from cardrisk.functions.numbers import or_zero
 from cardrisk.functions.tails import chi_square_tail, kolmogorov_tail, normal_tails, reported
 from cardrisk.operators.joins import lookup
 from cardrisk.operators.ordering import accumulate
@@ -17,8 +18,10 @@ from cardrisk.operators.slicing import Slices
 
 SMALLEST_SPREAD = 0.001
 
-SIZES = {"n_baseline": "sum(in_baseline)", "n_current": "sum(in_current)"}
-_BOTH_SIDES = "n_baseline > 0 AND n_current > 0"
+
+def sample_sizes() -> list[Column]:
+    """The aggregates `n_baseline` and `n_current` over paired counts."""
+    return [F.sum("in_baseline").alias("n_baseline"), F.sum("in_current").alias("n_current")]
 
 
 def counts_per_period(
@@ -28,104 +31,124 @@ def counts_per_period(
 
     The sides keep separate rows, and current rows keep the columns `also`.
     """
-    repeated = baseline.selectExpr(*by, f"explode(periods) {period}", "value", "copies in_baseline", "0L in_current")
-    observed = current.selectExpr(*by, period, "value", "0L in_baseline", "copies in_current", *also)
+    copies, none = F.col("copies"), F.lit(0)
+    repeated = baseline.select(
+        *by, F.explode("periods").alias(period), "value", copies.alias("in_baseline"), none.alias("in_current")
+    )
+    observed = current.select(*by, period, "value", none.alias("in_baseline"), copies.alias("in_current"), *also)
     return repeated.unionByName(observed, allowMissingColumns=True)
 
 
 def _distribution_functions(counts: DataFrame, slices: Slices) -> DataFrame:
+    """Add each side's rows `_so_far` in order of value, its `_rows` in all, and the sum of the baseline's values."""
+    weighted = F.col("in_baseline") * F.col("value")
     return accumulate(
         counts,
         slices,
         sums={"baseline_so_far": "in_baseline", "current_so_far": "in_current"},
-        totals={"baseline_rows": "in_baseline", "current_rows": "in_current", "baseline_sum": "in_baseline * value"},
+        totals={"baseline_rows": "in_baseline", "current_rows": "in_current", "baseline_sum": weighted},
         earlier_max={"previous": "value"},
     )
 
 
-def wasserstein(counts: DataFrame, by: Sequence[str], **more: str) -> DataFrame:
+def _gap(baseline_count: Column, current_count: Column) -> Column:
+    return F.abs(F.try_divide(baseline_count, "baseline_rows") - F.try_divide(current_count, "current_rows"))
+
+
+def wasserstein(counts: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """The first Wasserstein `distance`, and as `drift_score` that distance in baseline standard deviations.
 
     A value may also come as one row per side: the step between them has no width. `more` are further aggregates.
     """
-    steps = _distribution_functions(counts, Slices.plan(counts, by, ["value", "in_current"]))
-    height = """abs(try_divide(baseline_so_far - in_baseline, baseline_rows)
-        - try_divide(current_so_far - in_current, current_rows))"""
-    squares = "sum(in_baseline * pow(if(in_baseline = 0, 0, value - baseline_sum / baseline_rows), 2))"
-    areas = summarise(
-        steps,
-        by,
-        **SIZES,
-        distance=f"sum({height} * coalesce(value - previous, 0))",
-        spread=f"sqrt(try_divide({squares}, sum(in_baseline)))",
-        **more,
+    value, in_baseline, in_current = F.col("value"), F.col("in_baseline"), F.col("in_current")
+    width = or_zero(value - F.col("previous"))
+    height = _gap(F.col("baseline_so_far") - in_baseline, F.col("current_so_far") - in_current)
+    deviation = F.when(in_baseline > 0, value - F.col("baseline_sum") / F.col("baseline_rows"))
+    spread = F.sqrt(F.try_divide(F.sum(in_baseline * deviation**2), F.sum(in_baseline)))
+    distance = F.sum(height * width)
+    drift_score = distance / F.greatest(spread, F.lit(SMALLEST_SPREAD))
+    return (
+        _distribution_functions(counts, Slices.plan(counts, by, [value, in_current]))
+        .groupBy(*by)
+        .agg(*sample_sizes(), distance.alias("distance"), drift_score.alias("drift_score"), *more)
     )
-    return extend(areas, drift_score=f"distance / greatest(spread, {literal(SMALLEST_SPREAD)})").drop("spread")
 
 
 def largest_gap(counts: DataFrame, slices: Slices) -> DataFrame:
     """The `statistic` of Kolmogorov and Smirnov: the largest gap between the two distribution functions."""
-    gap = "abs(try_divide(baseline_so_far, baseline_rows) - try_divide(current_so_far, current_rows))"
-    return summarise(_distribution_functions(counts, slices), slices.by, **SIZES, statistic=f"max({gap})")
+    statistic = F.max(_gap(F.col("baseline_so_far"), F.col("current_so_far"))).alias("statistic")
+    return _distribution_functions(counts, slices).groupBy(*slices.by).agg(*sample_sizes(), statistic)
+
 
+def _has_both_sides() -> Column:
+    return (F.col("n_baseline") > 0) & (F.col("n_current") > 0)
 
-def _with_p_value(statistics: DataFrame, p_value: str) -> DataFrame:
-    return extend(extend(statistics, p_value=f"if({_BOTH_SIDES}, {p_value}, NULL)"), p_value=reported("p_value"))
+
+def _with_p_value(statistics: DataFrame, tail: Column) -> DataFrame:
+    exact = statistics.withColumn("p_value", F.when(_has_both_sides(), tail))
+    return exact.withColumn("p_value", reported(F.col("p_value")))
 
 
 def kolmogorov_smirnov(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact two-sample `statistic` and its `p_value` under the limiting distribution."""
-    gaps = largest_gap(counts, Slices.plan(counts, by, ["value"]))
-    scaled = extend(gaps, x="statistic * sqrt(n_baseline * try_divide(n_current, n_baseline + n_current))")
-    return _with_p_value(scaled, kolmogorov_tail("x")).drop("x")
+    n_baseline, n_current = F.col("n_baseline"), F.col("n_current")
+    scaled = F.col("statistic") * F.sqrt(n_baseline * F.try_divide(n_current, n_baseline + n_current))
+    return _with_p_value(largest_gap(counts, Slices.plan(counts, by, ["value"])), kolmogorov_tail(scaled))
 
 
 def _with_shares(counts: DataFrame, by: Sequence[str], groups: int | None) -> DataFrame:
-    sizes = summarise(counts, by, baseline_rows="sum(in_baseline)", current_rows="sum(in_current)")
-    sized = lookup(counts, sizes, by, table_rows=groups)
-    return extend(sized, p="try_divide(in_baseline, baseline_rows)", q="try_divide(in_current, current_rows)")
+    """Add each value's share `p` of the baseline and `q` of the current side."""
+    sizes = counts.groupBy(*by).agg(*sample_sizes()).toDF(*by, "baseline_rows", "current_rows")
+    return lookup(counts, sizes, by, table_rows=groups).withColumns(
+        {"p": F.try_divide("in_baseline", "baseline_rows"), "q": F.try_divide("in_current", "current_rows")}
+    )
 
 
-def divergence_term(p: str, q: str) -> str:
+def divergence_term(p: Column, q: Column) -> Column:
     """What one value with the shares `p` and `q` adds to the Jensen-Shannon divergence, in natural logarithms."""
-    halves = (f"if({share} = 0, 0D, {share} * ln(2 * {share} / ({p} + {q})))" for share in (p, q))
-    return f"(({' + '.join(halves)}) / 2)"
+    left, right = (F.when(share == 0, 0.0).otherwise(share * F.ln(2 * share / (p + q))) for share in (p, q))
+    return (left + right) / 2
 
 
 def jensen_shannon(counts: DataFrame, by: Sequence[str], groups: int | None = None) -> DataFrame:
     """`n_values` and, as `drift_score`, the Jensen-Shannon distance of their shares; `groups` bounds the groups."""
-    distance = f"sqrt(abs(sum({divergence_term('p', 'q')})))"
-    return summarise(_with_shares(counts, by, groups), by, **SIZES, n_values="count(*)", drift_score=distance)
+    distance = F.sqrt(F.abs(F.sum(divergence_term(F.col("p"), F.col("q")))))
+    return (
+        _with_shares(counts, by, groups)
+        .groupBy(*by)
+        .agg(*sample_sizes(), F.count("*").alias("n_values"), distance.alias("drift_score"))
+    )
 
 
 def chi_square(counts: DataFrame, by: Sequence[str], groups: int | None = None) -> DataFrame:
     """The fit of the current counts to the baseline's shares. Any new value gives a `p_value` of 0."""
-    fits = summarise(
-        _with_shares(counts, by, groups),
-        by,
-        **SIZES,
-        n_new_values="count_if(in_baseline = 0)",
-        dof="greatest(count_if(in_baseline > 0) - 1, 0)",
-        statistic="sum(try_divide(pow(in_current - p * current_rows, 2), p * current_rows))",
+    is_known, expected = F.col("in_baseline") > 0, F.col("p") * F.col("current_rows")
+    fits = (
+        _with_shares(counts, by, groups)
+        .groupBy(*by)
+        .agg(
+            *sample_sizes(),
+            F.count_if(~is_known).alias("n_new_values"),
+            F.greatest(F.count_if(is_known) - 1, F.lit(0)).alias("dof"),
+            F.sum(F.try_divide((F.col("in_current") - expected) ** 2, expected)).alias("statistic"),
+        )
     )
-    tail = chi_square_tail("statistic", "dof")
-    return _with_p_value(fits, f"CASE WHEN n_new_values > 0 THEN 0D WHEN dof = 0 THEN 1D ELSE {tail} END")
+    tail = chi_square_tail(F.col("statistic"), F.col("dof"))
+    return _with_p_value(fits, F.when(F.col("n_new_values") > 0, 0.0).when(F.col("dof") == 0, 1.0).otherwise(tail))
 
 
 def z_test(hits: DataFrame) -> DataFrame:
     """The pooled two-sided test of two shares, from `n_baseline`, `n_current`, `hits_baseline` and `hits_current`."""
-    shares = extend(
-        hits,
-        share_baseline="try_divide(hits_baseline, n_baseline)",
-        share_current="try_divide(hits_current, n_current)",
-        pooled="try_divide(hits_baseline + hits_current, n_baseline + n_current)",
-    )
-    error = "sqrt(pooled * (1 - pooled) * (1 / n_baseline + 1 / n_current))"
-    z = f"if({_BOTH_SIDES}, if(pooled IN (0, 1), 0D, (share_current - share_baseline) / {error}), NULL)"
-    return _with_p_value(extend(shares, z=z), normal_tails("z")).drop("hits_baseline", "hits_current", "pooled")
+    n_baseline, n_current = F.col("n_baseline"), F.col("n_current")
+    before, after = F.try_divide("hits_baseline", n_baseline), F.try_divide("hits_current", n_current)
+    pooled = F.try_divide(F.col("hits_baseline") + F.col("hits_current"), n_baseline + n_current)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / n_baseline + 1 / n_current))
+    z = F.when(_has_both_sides(), F.when(pooled.isin(0.0, 1.0), 0.0).otherwise((after - before) / error))
+    tested = hits.withColumns({"share_baseline": before, "share_current": after, "z": z})
+    return _with_p_value(tested, normal_tails(F.col("z"))).drop("hits_baseline", "hits_current")
 
 
 def binary_z_test(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """`z_test` for groups with at most two values; the greater one is the hit."""
-    hits = {f"hits_{side}": f"max_by(in_{side}, value)" for side in ("baseline", "current")}
-    return z_test(summarise(counts, by, **SIZES, **hits))
+    hits = [F.max_by(f"in_{side}", "value").alias(f"hits_{side}") for side in ("baseline", "current")]
+    return z_test(counts.groupBy(*by).agg(*sample_sizes(), *hits))

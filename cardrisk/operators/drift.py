@@ -4,19 +4,20 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from cardrisk.functions.numbers import finite, is_finite, is_missing
-from cardrisk.functions.sql import extend, listing, literal, quoted, summarise, summarise_each
+from cardrisk.functions.columns import double_array, quoted
+from cardrisk.functions.confusion import labelled_fraud
+from cardrisk.functions.numbers import is_finite, is_missing, is_true, or_zero
 from cardrisk.operators import distances
-from cardrisk.operators.distances import SIZES
+from cardrisk.operators.frames import aggregate_each, listing
 from cardrisk.operators.quantiles import value_counts
 from cardrisk.runtime import concurrently, stage
 from cardrisk.schemas import DataError
 
-_COLUMN = ["column_name"]
+PER_COLUMN = ("column_name",)
 
 # Sums that differ only in their last bits must not count as different values in a rank test.
 _RANK_TEST_DECIMALS = 9
@@ -27,6 +28,13 @@ class DriftRules:
     """Which test a column gets, and when a column and the whole data set count as drifted.
 
     On a large baseline any change is significant, so distances are used there and p-values only on small ones.
+
+    Attributes:
+        distance_limit: A column has drifted from this distance on.
+        alpha: A column has drifted below this p-value.
+        dataset_share: The data set has drifted once this share of its columns has.
+        small_baseline_rows: The largest baseline that is tested with p-values.
+        discrete_values: A numeric column with at most so many values is tested like a categorical one.
     """
 
     distance_limit: float = 0.1
@@ -35,13 +43,13 @@ class DriftRules:
     small_baseline_rows: int = 1000
     discrete_values: int = 5
 
-    def too_far(self, distance: str = "drift_score") -> str:
-        """Whether a distance means drift."""
-        return f"coalesce({distance} >= {literal(self.distance_limit)}, false)"
+    def too_far(self) -> Column:
+        """Whether the distance in `drift_score` means drift."""
+        return is_true(F.col("drift_score") >= self.distance_limit)
 
-    def significant(self, p_value: str = "p_value") -> str:
-        """Whether a p-value means drift."""
-        return f"coalesce({p_value} < {literal(self.alpha)}, false)"
+    def significant(self) -> Column:
+        """Whether the `p_value` means drift."""
+        return is_true(F.col("p_value") < self.alpha)
 
 
 def shared_columns(baseline: DataFrame, current: DataFrame, wanted: Iterable[str]) -> list[str]:
@@ -50,15 +58,29 @@ def shared_columns(baseline: DataFrame, current: DataFrame, wanted: Iterable[str
     return [name for name in dict.fromkeys(wanted) if name in in_both]
 
 
+def time_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of `columns` that hold times. Time always moves on, so they are not tested."""
+    return [n for n in columns if isinstance(df.schema[n].dataType, (TimestampNTZType, TimestampType, DateType))]
+
+
 def _both_sides(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = list(map(quoted, columns))
-    return baseline.selectExpr(*names, "false AS _is_current").union(current.selectExpr(*names, "true"))
+    return baseline.select(*names, F.lit(False).alias("_is_current")).union(current.select(*names, F.lit(True)))
+
+
+def _count_sides(prefix: str) -> list[Column]:
+    is_current = F.col("_is_current")
+    return [F.count_if(~is_current).alias(f"{prefix}_baseline"), F.count_if(is_current).alias(f"{prefix}_current")]
+
+
+def _among(columns: Sequence[str]) -> Column:
+    return F.col("column_name").isin(list(columns))
 
 
 def paired_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str], as_text: bool = False) -> DataFrame:
     """The staged `value_counts` of both sides, as `in_baseline` and `in_current`."""
-    counts = {"in_baseline": "count_if(NOT _is_current)", "in_current": "count_if(_is_current)"}
-    return stage(value_counts(_both_sides(baseline, current, columns), columns, as_text=as_text, **counts))
+    both = _both_sides(baseline, current, columns)
+    return stage(value_counts(both, columns, as_text=as_text, counts=_count_sides("in")))
 
 
 def for_every_column(results: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,22 +122,25 @@ class Comparison:
     @property
     def as_categories(self) -> DataFrame:
         """The counts of all columns, with numbers as text."""
-        return extend(self.numbers, value="string(value)").unionByName(self.categories)
+        return self.numbers.withColumn("value", F.col("value").cast("string")).unionByName(self.categories)
 
     def test_choice(self, rules: DriftRules = DriftRules()) -> DataFrame:
         """Per column, its place, sizes, number of distinct values and the `method` that tests it; null for times."""
-        profiles = summarise(self.as_categories, _COLUMN, **SIZES, n_distinct="count(*)")
-        discrete = f"({_among(self.categorical)} OR n_distinct <= {rules.discrete_values})"
+        distinct = F.col("n_distinct")
+        is_discrete = _among(self.categorical) | (distinct <= rules.discrete_values)
         if self.baseline_rows > rules.small_baseline_rows:
-            method = f"if({discrete}, 'jensen_shannon', 'wasserstein')"
+            method = F.when(is_discrete, "jensen_shannon").otherwise("wasserstein")
         else:
-            method = f"if({discrete}, if(n_distinct <= 2, 'z', 'chi_square'), 'ks')"
-        return for_every_column(profiles, self.columns).selectExpr(
+            method = F.when(~is_discrete, "ks").when(distinct <= 2, "z").otherwise("chi_square")
+        by_column = self.as_categories.groupBy("column_name")
+        profiles = by_column.agg(*distances.sample_sizes(), F.count("*").alias("n_distinct"))
+        return for_every_column(profiles, self.columns).select(
             "column_name",
-            *SIZES,
-            f"int(array_position({literal(self.columns)}, column_name)) AS column_no",
-            "n_distinct",
-            f"if({_among(self.times)}, NULL, {method}) AS method",
+            "n_baseline",
+            "n_current",
+            F.array_position(F.lit(list(self.columns)), F.col("column_name")).cast("int").alias("column_no"),
+            distinct,
+            F.when(~_among(self.times), method).alias("method"),
         )
 
     def test(self, method: str, columns: Sequence[str], rules: DriftRules = DriftRules()) -> DataFrame:
@@ -123,31 +148,24 @@ class Comparison:
         counts = (self.numbers if method in ("wasserstein", "ks") else self.as_categories).filter(_among(columns))
         match method:
             case "wasserstein":
-                results = distances.wasserstein(counts, _COLUMN)
+                results = distances.wasserstein(counts, PER_COLUMN)
             case "jensen_shannon":
-                results = distances.jensen_shannon(counts, _COLUMN, len(columns))
+                results = distances.jensen_shannon(counts, PER_COLUMN, len(columns))
             case "ks":
-                keys = [*_COLUMN, f"round(value, {_RANK_TEST_DECIMALS}) AS value"]
-                rounded = summarise(counts, keys, in_baseline="sum(in_baseline)", in_current="sum(in_current)")
-                results = distances.kolmogorov_smirnov(stage(rounded), _COLUMN)
+                rounded = counts.groupBy("column_name", F.round("value", _RANK_TEST_DECIMALS).alias("value"))
+                merged = rounded.agg(*(F.sum(name).alias(name) for name in ("in_baseline", "in_current")))
+                results = distances.kolmogorov_smirnov(stage(merged), PER_COLUMN)
             case "chi_square":
-                results = distances.chi_square(counts, _COLUMN, len(columns))
+                results = distances.chi_square(counts, PER_COLUMN, len(columns))
             case "z":
-                results = distances.binary_z_test(counts, _COLUMN)
+                results = distances.binary_z_test(counts, PER_COLUMN)
             case _:
                 raise ValueError(f"unknown drift method {method!r}")
         if "p_value" in results.columns:
-            return results.selectExpr("column_name", "p_value AS drift_score", f"{rules.significant()} AS drifted")
-        return results.selectExpr("column_name", "drift_score", f"{rules.too_far()} AS drifted")
-
-
-def _among(columns: Sequence[str]) -> str:
-    return f"column_name IN ({', '.join(map(literal, columns))})" if columns else "false"
-
-
-def time_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Those of `columns` that hold times. Time always moves on, so they are not tested."""
-    return [n for n in columns if isinstance(df.schema[n].dataType, (TimestampNTZType, TimestampType, DateType))]
+            verdict = {"drift_score": F.col("p_value"), "drifted": rules.significant()}
+        else:
+            verdict = {"drifted": rules.too_far()}
+        return results.withColumns(verdict).select("column_name", "drift_score", "drifted")
 
 
 def column_verdicts(
@@ -158,50 +176,56 @@ def column_verdicts(
     times = time_columns(baseline, shared)
     comparison = Comparison.of(baseline, current, [name for name in shared if name not in times])
     choice = stage(comparison.test_choice(rules))
-    by_method = summarise(choice, ["method"], columns="sort_array(collect_list(column_name))").collect()
+    by_method = choice.groupBy("method").agg(F.sort_array(F.collect_list("column_name"))).collect()
     scores = reduce(DataFrame.unionByName, (comparison.test(method, names, rules) for method, names in by_method))
-    verdicts = extend(choice.join(F.broadcast(scores), "column_name", "left"), drifted="coalesce(drifted, false)")
-    overall = summarise(
-        verdicts,
-        columns="collect_list(struct(column_name, method, n_baseline, n_current, drift_score, drifted))",
-        drift_share="avg(int(drifted))",
-    )
-    return overall.selectExpr(
-        "inline(columns)", "drift_share", f"drift_share >= {literal(rules.dataset_share)} AS dataset_drift"
+    verdict = F.struct("column_name", "method", "n_baseline", "n_current", "drift_score", "drifted")
+    return (
+        choice.join(F.broadcast(scores), "column_name", "left")
+        .fillna(False, ["drifted"])
+        .agg(F.collect_list(verdict).alias("verdicts"), F.avg(F.col("drifted").cast("int")).alias("drift_share"))
+        .select(F.inline("verdicts"), "drift_share")
+        .withColumn("dataset_drift", F.col("drift_share") >= rules.dataset_share)
     )
 
 
 def rate_changes(baseline: DataFrame, current: DataFrame, components: Sequence[str]) -> DataFrame:
     """Test the fraud rate among labelled rows, and each component's rate of missing values, in one pass."""
-    hits = {"label": "label = 1", **{name: is_missing(quoted(name)) for name in components}}
+    hits = {"label": labelled_fraud(), **{name: is_missing(quoted(name)) for name in components}}
+    counts = {name: {"n": F.count(hit), "hits": F.count_if(hit)} for name, hit in hits.items()}
 
     def tally(df: DataFrame, side: str) -> DataFrame:
-        counts = {name: {"n": f"count({hit})", "hits": f"count_if({hit})"} for name, hit in hits.items()}
-        return summarise_each(df, "column_name", counts).toDF("column_name", f"n_{side}", f"hits_{side}")
+        return aggregate_each(df, "column_name", counts).toDF("column_name", f"n_{side}", f"hits_{side}")
 
     return distances.z_test(tally(baseline, "baseline").join(F.broadcast(tally(current, "current")), "column_name"))
 
 
 def histograms(baseline: DataFrame, current: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:
-    """Both sides' counts in equal bins between each column's least and greatest value, empty bins included."""
-    both = _both_sides(baseline, current, columns)
-    cells = [f"double({quoted(name)})" for name in columns]
-    extremes = {end: f"array({', '.join(f'{end}({finite(cell)})' for cell in cells)})" for end in ("min", "max")}
-    lows, highs = (f"CAST({literal(ends)} AS ARRAY<DOUBLE>)" for ends in summarise(both, **extremes).first())
-    bounds = {"lo": f"{lows}[place]", "hi": f"{highs}[place]"}
-    values = both.selectExpr("_is_current", f"posexplode(array({', '.join(cells)})) AS (place, value)")
-    counts = summarise(
-        extend(values.filter(is_finite("value")), **bounds),
-        ["place", f"if(hi = lo, 0, int(least({bins - 1}, {bins} * (value - lo) / (hi - lo)))) AS bin"],
-        n_baseline="count_if(NOT _is_current)",
-        n_current="count_if(_is_current)",
+    """Both sides' counts in equal bins between each column's least and greatest value, empty bins included.
+
+    The two broadcasts have one row per column, and one per column and bin.
+    """
+    cells = (
+        _both_sides(baseline, current, columns)
+        .select("_is_current", F.posexplode(double_array(columns)).alias("place", "value"))
+        .filter(is_finite("value"))
+    )
+    ranges = stage(cells.groupBy("place").agg(F.min("value").alias("low"), F.max("value").alias("high")))
+    low, high, number = F.col("low"), F.col("high"), F.col("bin")
+    falls_in = F.when(high == low, 0).otherwise(F.least(F.lit(bins - 1), bins * (F.col("value") - low) / (high - low)))
+    counts = (
+        cells.join(F.broadcast(ranges), "place")
+        .groupBy("place", falls_in.cast("int").alias("bin"))
+        .agg(*_count_sides("n"))
     )
-    ranges = extend(both.sparkSession.sql(f"SELECT posexplode({literal(columns)}) AS (place, column_name)"), **bounds)
-    every_bin = ranges.filter("lo IS NOT NULL").selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
-    return every_bin.join(F.broadcast(counts), ["place", "bin"], "left").selectExpr(
-        "column_name",
-        "bin",
-        f"lo + (hi - lo) * bin / {bins} AS bin_start",
-        f"lo + (hi - lo) * (bin + 1) / {bins} AS bin_end",
-        *(f"coalesce({size}, 0) AS {size}" for size in SIZES),
+    return (
+        ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .join(F.broadcast(counts), ["place", "bin"], "left")
+        .select(
+            F.get(F.lit(list(columns)), "place").alias("column_name"),
+            number,
+            (low + (high - low) * number / bins).alias("bin_start"),
+            (low + (high - low) * (number + 1) / bins).alias("bin_end"),
+            or_zero("n_baseline").alias("n_baseline"),
+            or_zero("n_current").alias("n_current"),
+        )
     )

@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.numbers import is_finite
-from cardrisk.functions.sql import extend, extend_once, listing, literal, quoted, summarise
+from cardrisk.functions.columns import double_array, doubles
+from cardrisk.functions.numbers import is_finite, or_zero
 from cardrisk.operators import distances
-from cardrisk.operators.drift import DriftRules
+from cardrisk.operators.drift import PER_COLUMN, DriftRules
+from cardrisk.operators.frames import listing, with_column_once
 from cardrisk.operators.joins import lookup
 from cardrisk.operators.quantiles import midpoint_shares, place_of, ranked, sketched_quantiles, value_at, value_counts
 from cardrisk.operators.slicing import Slices
@@ -26,7 +28,7 @@ def weekly_drift(
 ) -> DataFrame:
     """Each column's Wasserstein drift in every week of `current`, and the first week so far in which it drifted."""
     spark = baseline.sparkSession
-    weekly = extend(current, week_start=clock.week_start("ts"))
+    weekly = current.withColumn("week_start", clock.week_start("ts"))
     baseline_counts, current_counts, week_rows = concurrently(
         spark,
         [
@@ -35,60 +37,64 @@ def weekly_drift(
             weekly.select("week_start").distinct().collect,
         ],
     )
-    weeks = f"CAST({literal([row.week_start for row in week_rows])} AS ARRAY<DATE>)"
-    counts = distances.counts_per_period(
-        extend(baseline_counts, periods=weeks), current_counts, ["column_name"], "week_start"
-    )
+    weeks = F.lit([row.week_start.isoformat() for row in week_rows]).cast("array<date>")
+    for_all_weeks = baseline_counts.withColumn("periods", weeks)
+    counts = distances.counts_per_period(for_all_weeks, current_counts, PER_COLUMN, "week_start")
+
     keys = ["column_name", "week_start"]
-    every_week = listing(spark, "column_name", columns).selectExpr("*", f"explode({weeks}) AS week_start")
-    scores = every_week.join(distances.wasserstein(counts, keys), keys, "left")
-    return extend(scores, drifted=rules.too_far()).selectExpr(
-        "week_start",
-        "column_name AS feature",
-        "coalesce(n_current, 0) AS n_current",
-        "drift_score",
-        "drifted",
-        "min(if(drifted, week_start, NULL)) OVER (PARTITION BY column_name ORDER BY week_start) AS first_drift_week",
+    so_far = Window.partitionBy("column_name").orderBy("week_start")
+    return (
+        listing(spark, "column_name", columns)
+        .withColumn("week_start", F.explode(weeks))
+        .join(distances.wasserstein(counts, keys), keys, "left")
+        .select(
+            "week_start",
+            F.col("column_name").alias("feature"),
+            or_zero("n_current").alias("n_current"),
+            "drift_score",
+            rules.too_far().alias("drifted"),
+            F.min(F.when(rules.too_far(), F.col("week_start"))).over(so_far).alias("first_drift_week"),
+        )
     )
 
 
 def daily_score_drift(decisions: DataFrame, rules: DriftRules = DriftRules()) -> DataFrame:
     """Per model version and day, how far its scores have moved from those of the version's first day."""
-    keys = ["model_version", f"{clock.day('ts')} AS day", "score AS value"]
-    scores = stage(summarise(decisions, keys, copies="count(*)", flagged="count_if(is_fraud)"))
-    calendar = stage(summarise(scores, ["model_version"], day="min(day)", periods="collect_set(day)"))
-    first_days = lookup(scores, calendar, ["model_version", "day"])
-    counts = distances.counts_per_period(first_days, scores, ["model_version"], "day", also=["flagged"])
+    by_score = decisions.groupBy("model_version", clock.day("ts").alias("day"), F.col("score").alias("value"))
+    scores = stage(by_score.agg(F.count("*").alias("copies"), F.count_if("is_fraud").alias("flagged")))
+    calendar = scores.groupBy("model_version").agg(F.min("day").alias("day"), F.collect_set("day").alias("periods"))
+    first_days = lookup(scores, stage(calendar), ["model_version", "day"])
     drift = distances.wasserstein(
-        counts,
+        distances.counts_per_period(first_days, scores, ["model_version"], "day", also=["flagged"]),
         ["model_version", "day"],
-        mean_score="sum(in_current * value) / sum(in_current)",
-        flagged_share="sum(flagged) / sum(in_current)",
+        (F.sum(F.col("in_current") * F.col("value")) / F.sum("in_current")).alias("mean_score"),
+        (F.sum("flagged") / F.sum("in_current")).alias("flagged_share"),
     )
-    return drift.selectExpr(
+    return drift.select(
         "model_version",
         "day",
-        "n_current AS n_decisions",
+        F.col("n_current").alias("n_decisions"),
         "mean_score",
         "flagged_share",
         "drift_score",
-        f"{rules.too_far()} AS drifted",
+        rules.too_far().alias("drifted"),
     )
 
 
 def daily_screen(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per day and column, the Kolmogorov-Smirnov statistic to within 0.01, from one unsorted pass over each table."""
+    """Per day and column, the Kolmogorov-Smirnov statistic to within 0.01, from one unsorted pass over each table.
+
+    Each side is replaced by evenly spaced quantiles of its values, and those are compared exactly.
+    """
     shares = midpoint_shares(_SCREEN_POINTS)
-    days = sketched_quantiles(current, [f"{clock.day('ts')} AS day"], columns, shares, _SCREEN_ACCURACY)
+    days = sketched_quantiles(current, [clock.day("ts").alias("day")], columns, shares, _SCREEN_ACCURACY)
     expected = sketched_quantiles(baseline, [], columns, shares, _SCREEN_ACCURACY)
-    paired = days.join(F.broadcast(expected.selectExpr("column_name", "quantiles AS expected")), "column_name")
-    by = ["day", "column_name", "n"]
-    points = paired.selectExpr(*by, "posexplode_outer(concat(expected, quantiles)) AS (place, value)")
-    counts = summarise(
-        points,
-        [*by, "value"],
-        in_baseline=f"count_if(place < {_SCREEN_POINTS})",
-        in_current=f"count_if(place >= {_SCREEN_POINTS})",
+    by, is_expected = ["day", "column_name", "n"], F.col("place") < _SCREEN_POINTS
+    counts = (
+        days.join(F.broadcast(expected.select("column_name", F.col("quantiles").alias("expected"))), "column_name")
+        .select(*by, F.posexplode_outer(F.concat("expected", "quantiles")).alias("place", "value"))
+        .groupBy(*by, "value")
+        .agg(F.count_if(is_expected).alias("in_baseline"), F.count_if(~is_expected).alias("in_current"))
     )
     gaps = distances.largest_gap(counts, Slices(by, ["value"]))
     return gaps.selectExpr("day", "column_name", "n AS n_current", "statistic AS ks_statistic")
@@ -99,6 +105,7 @@ class BaselineBins:
     """Per column, edges that cut the baseline into equal bins, and the share of it that each bin really holds.
 
     A value's bin is the number of edges below it. Counts per bin add up, which lets a stream keep them as state.
+    A column without baseline values has neither edges nor shares.
     """
 
     columns: Sequence[str]
@@ -110,35 +117,48 @@ class BaselineBins:
     def of(cls, baseline: DataFrame, columns: Sequence[str], bins: int = 10) -> "BaselineBins":
         """Find the exact edges of `baseline`."""
         places = [place_of(k, bins) for k in range(1, bins)]
-        found = summarise(
-            ranked(value_counts(baseline, columns), ["column_name"]),
-            ["column_name"],
-            edges=f"array({', '.join(map(value_at, places))})",
-            covered=f"array(0, {', '.join(value_at(place, 'last / n') for place in places)}, 1)",
-        ).collect()
-        shares = {name: [high - low for low, high in zip(covered, covered[1:])] for name, _, covered in found}
-        return cls(columns, bins, {name: edges for name, edges, _ in found}, shares)
+        share_so_far = F.col("last") / F.col("n")
+        found = (
+            ranked(value_counts(baseline, columns), PER_COLUMN)
+            .groupBy("column_name")
+            .agg(
+                F.array(*(value_at(place) for place in places)).alias("edges"),
+                F.array(*(value_at(place, share_so_far) for place in places)).alias("covered"),
+            )
+            .collect()
+        )
+        shares = {row.column_name: [high - low for low, high in pairwise([0, *row.covered, 1])] for row in found}
+        return cls(columns, bins, {row.column_name: row.edges for row in found}, shares)
 
     def daily_drift(self, payments: DataFrame, rules: DriftRules = DriftRules()) -> DataFrame:
         """Per day and column, the Jensen-Shannon distance from the baseline's bin shares. Works on streams too."""
-        shares = f"CAST({literal([self.shares.get(name) for name in self.columns])} AS ARRAY<ARRAY<DOUBLE>>)"
-        values = f"posexplode(array({', '.join(map(quoted, self.columns))})) AS (place, value)"
-        cells = extend(payments, day=clock.day("ts")).selectExpr("day", values)
-        kth_edges = zip(*(self.edges.get(name, [0.0] * (self.bins - 1)) for name in self.columns))
-        edges_below = " + ".join(f"int({literal(edges)}[place] < value)" for edges in kth_edges)
-        counts = summarise(
-            extend_once(cells, "bin", f"if({is_finite('value')}, {edges_below}, NULL)"),
-            ["day", "place"],
-            n_current="count(bin)",
-            counts=f"array({', '.join(f'count(if(bin = {i}, 1, NULL))' for i in range(self.bins))})",
-        )
-        day_shares = "transform(counts, n -> try_divide(n, n_current))"
-        terms = f"zip_with({shares}[place], {day_shares}, (p, q) -> {distances.divergence_term('p', 'q')})"
-        scored = extend(counts, drift_score=f"sqrt(abs(aggregate({terms}, 0D, (total, term) -> total + term)))")
-        return scored.selectExpr(
-            "day",
-            f"{literal(self.columns)}[place] AS column_name",
-            "n_current",
-            "drift_score",
-            f"{rules.too_far()} AS drifted",
+        place, value, number = F.col("place"), F.col("value"), F.col("bin")
+        values = F.posexplode(double_array(self.columns)).alias("place", "value")
+        cells = payments.withColumn("day", clock.day("ts")).select("day", values)
+        per_bin = F.array(*(F.count(F.when(number == i, 1)) for i in range(self.bins)))
+
+        observed = F.transform("per_bin", lambda count: F.try_divide(count, "n_current"))
+        terms = F.zip_with(self._baseline_shares(place), observed, distances.divergence_term)
+        divergence = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+        return (
+            with_column_once(cells, "bin", F.when(is_finite(value), self._bin(place, value)))
+            .groupBy("day", place)
+            .agg(F.count(number).alias("n_current"), per_bin.alias("per_bin"))
+            .withColumn("drift_score", F.sqrt(F.abs(divergence)))
+            .select(
+                "day",
+                F.get(F.lit(list(self.columns)), place).alias("column_name"),
+                "n_current",
+                "drift_score",
+                rules.too_far().alias("drifted"),
+            )
         )
+
+    def _bin(self, place: Column, value: Column) -> Column:
+        """The bin of a value of the column at `place`."""
+        edges = [self.edges.get(name, [0.0] * (self.bins - 1)) for name in self.columns]
+        return sum((F.get(doubles(kth_edges), place) < value).cast("int") for kth_edges in zip(*edges))
+
+    def _baseline_shares(self, place: Column) -> Column:
+        shares = (doubles(self.shares[name]) if name in self.shares else F.lit(None) for name in self.columns)
+        return F.get(F.array(*shares).cast("array<array<double>>"), place)

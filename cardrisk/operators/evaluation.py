@@ -1,12 +1,23 @@
 """How well scores rank and decide. Inputs have a `score` and a non-null `label`."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-
-from cardrisk.functions.confusion import ACCURACY, class_measures, confusion_counts, flagged, surprise
-from cardrisk.functions.numbers import ratio
-from cardrisk.functions.sql import extend, literal, summarise
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cardrisk.functions.columns import named, records
+from cardrisk.functions.confusion import (
+    CELLS,
+    Costs,
+    accuracy,
+    class_counts,
+    class_measures,
+    confusion_counts,
+    flagged,
+    labelled_fraud,
+    log_loss,
+)
+from cardrisk.functions.numbers import ratio, whole_quotient
 from cardrisk.operators.ordering import accumulate
 from cardrisk.operators.quantiles import midpoint_shares, sketched_quantiles
 from cardrisk.operators.slicing import Slices
@@ -18,32 +29,10 @@ DEFAULT_THRESHOLD = 0.5
 _SKETCH_POINTS = 400
 _SKETCH_ACCURACY = 10_000
 
-# Aggregates over `score_curve`. Tied scores count half in ROC-AUC and enter together in average precision, which is
-# the step-wise area and not MLlib's interpolated `areaUnderPR`.
-CURVE_MEASURES = {
-    "n_rows": "sum(frauds + legits)",
-    "n_fraud": "sum(frauds)",
-    "n_legit": "sum(legits)",
-    "roc_auc": "try_divide(sum(legits * (tp - frauds / 2)), double(sum(frauds)) * sum(legits))",
-    "average_precision": "try_divide(sum(frauds * (tp / (tp + fp))), sum(frauds))",
-    "log_loss": f"sum(frauds * {surprise('score')} + legits * {surprise('1 - score')}) / sum(frauds + legits)",
-}
-
-
-def curve_cells(threshold: str) -> dict[str, str]:
-    """Aggregates over `score_curve` for the confusion counts at a threshold."""
-    is_flagged = flagged("score", threshold)
-    return {
-        "tn": f"sum(if({is_flagged}, 0, legits))",
-        "fp": f"sum(if({is_flagged}, legits, 0))",
-        "fn": f"sum(if({is_flagged}, 0, frauds))",
-        "tp": f"sum(if({is_flagged}, frauds, 0))",
-    }
-
 
 def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The `frauds` and `legits` of each group at each distinct score."""
-    return summarise(scored, [*by, "score"], frauds="count_if(label = 1)", legits="count_if(label != 1)")
+    return scored.groupBy(*by, "score").agg(*class_counts())
 
 
 def score_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,52 +44,119 @@ def score_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counts = stage(score_counts(scored, by))
     return accumulate(
         counts,
-        Slices.plan(counts, by, ["-score"]),
+        Slices.plan(counts, by, [-F.col("score")]),
         sums={"tp": "frauds", "fp": "legits"},
         totals={"all_frauds": "frauds", "all_legits": "legits"},
     )
 
 
-def ranking_quality(scored: DataFrame, by: Sequence[str] = (), **more: str) -> DataFrame:
-    """Per group, the exact `CURVE_MEASURES` and any `more` aggregates over its `score_curve`."""
-    return summarise(score_curve(scored, by), by, **CURVE_MEASURES, **more)
+def curve_points(scored: DataFrame, costs: Costs = Costs()) -> DataFrame:
+    """The ROC, precision-recall and cost curves: what flagging from each distinct score upwards would give."""
+    tp, fp = F.col("tp"), F.col("fp")
+    return score_curve(scored).select(
+        "score",
+        tp,
+        fp,
+        (tp / (tp + fp)).alias("precision"),
+        F.try_divide(tp, "all_frauds").alias("recall"),
+        F.try_divide(fp, "all_legits").alias("false_positive_rate"),
+        costs.of(fp, F.col("all_frauds") - tp).alias("cost"),
+    )
+
+
+def _roc_auc() -> Column:
+    """An aggregate over `score_curve`: the share of pairs in which the fraud scores higher, with ties counting half."""
+    frauds, legits = F.col("frauds"), F.col("legits")
+    return F.try_divide(F.sum(legits * (F.col("tp") - frauds / 2)), F.sum(frauds).cast("double") * F.sum(legits))
+
+
+def _cells_at(threshold: Column) -> dict[str, Column]:
+    """Aggregates over `score_curve` for the confusion counts at a threshold."""
+    is_flagged = flagged("score", threshold)
+    sources = {"tn": (~is_flagged, "legits"), "fp": (is_flagged, "legits")}
+    sources |= {"fn": (~is_flagged, "frauds"), "tp": (is_flagged, "frauds")}
+    return {cell: F.sum(F.when(applies, F.col(rows)).otherwise(0)) for cell, (applies, rows) in sources.items()}
+
+
+def ranking_quality(scored: DataFrame, by: Sequence[str] = (), threshold: Column | None = None) -> DataFrame:
+    """Per group, `n_rows`, `n_fraud`, `n_legit` and the exact `roc_auc`, `average_precision` and `log_loss`.
+
+    Average precision is the step-wise area, in which tied scores enter together, and not MLlib's interpolated
+    `areaUnderPR`. With a `threshold`, a constant or one of `by`, the confusion counts at it are added.
+    """
+    score, frauds, legits, tp, fp = map(F.col, ("score", "frauds", "legits", "tp", "fp"))
+    rows = F.sum(frauds + legits)
+    return (
+        score_curve(scored, by)
+        .groupBy(*by)
+        .agg(
+            rows.alias("n_rows"),
+            F.sum(frauds).alias("n_fraud"),
+            F.sum(legits).alias("n_legit"),
+            _roc_auc().alias("roc_auc"),
+            F.try_divide(F.sum(frauds * (tp / (tp + fp))), F.sum(frauds)).alias("average_precision"),
+            (F.sum(frauds * log_loss(score) + legits * log_loss(1 - score)) / rows).alias("log_loss"),
+            *(named(_cells_at(threshold)) if threshold is not None else ()),
+        )
+    )
 
 
 def sketched_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, exact class counts and ROC-AUC to within 0.003, in one pass without sorting the rows.
 
-    Each class is replaced by evenly spaced quantiles of its scores, so the bound holds however scores cluster.
+    Each class is replaced by evenly spaced quantiles of its scores, so the bound holds however scores cluster. Every
+    quantile weighs as much as its whole class.
     """
-    classes = extend(scored, fraud="if(label = 1, score, NULL)", legit="if(label != 1, score, NULL)")
-    sketches = sketched_quantiles(classes, by, ["fraud", "legit"], midpoint_shares(_SKETCH_POINTS), _SKETCH_ACCURACY)
-    points = summarise(
-        sketches.selectExpr(*by, "column_name", "n", "explode(quantiles) AS score"),
-        [*by, "score"],
-        frauds="sum(if(column_name = 'fraud', n, 0))",
-        legits="sum(if(column_name = 'legit', n, 0))",
+    score, is_fraud = F.col("score"), labelled_fraud()
+    classes = {"frauds": F.when(is_fraud, score), "legits": F.when(~is_fraud, score)}
+    shares = midpoint_shares(_SKETCH_POINTS)
+    points = (
+        sketched_quantiles(scored.withColumns(classes), by, list(classes), shares, _SKETCH_ACCURACY)
+        .withColumn("score", F.explode("quantiles"))
+        .groupBy(*by, "score")
+        .agg(*(F.sum(F.when(F.col("column_name") == name, F.col("n")).otherwise(0)).alias(name) for name in classes))
     )
-    return summarise(
-        accumulate(points, Slices(by, ["-score"]), sums={"tp": "frauds"}),
-        by,
-        n_fraud=f"sum(frauds) DIV {_SKETCH_POINTS}",
-        n_legit=f"sum(legits) DIV {_SKETCH_POINTS}",
-        roc_auc=f"round({CURVE_MEASURES['roc_auc']}, 9)",
+    return (
+        accumulate(points, Slices(by, [-score]), sums={"tp": "frauds"})
+        .groupBy(*by)
+        .agg(
+            whole_quotient(F.sum("frauds"), _SKETCH_POINTS).alias("n_fraud"),
+            whole_quotient(F.sum("legits"), _SKETCH_POINTS).alias("n_legit"),
+            F.round(_roc_auc(), 9).alias("roc_auc"),
+        )
     )
 
 
+def decision_costs(decided: DataFrame, by: Sequence[str], costs: Costs = Costs()) -> DataFrame:
+    """Per group, the confusion counts of the decisions `is_fraud`, and their `cost`."""
+    return decided.groupBy(*by).agg(*named(confusion_counts())).withColumn("cost", costs.of())
+
+
 def class_report(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Precision, recall, F1 and support for each class, followed by accuracy and the plain and weighted means."""
-    legit, fraud = class_measures("tn", "fn", "fp"), class_measures()
-    total = "tn + fp + fn + tp"
+    tn, fp, fn, tp = map(F.col, CELLS)
+    legit, fraud = class_measures(tn, fn, fp), class_measures(tp, fp, fn)
+    legits, frauds = tn + fp, tp + fn
+
+    def entry(measures: Mapping[str, Column], support: Column = legits + frauds) -> dict[str, Column]:
+        return {**measures, "support": support}
+
     entries = {
-        "0": (legit, "tn + fp"),
-        "1": (fraud, "tp + fn"),
-        "accuracy": (dict.fromkeys(fraud, ACCURACY), total),
-        "macro avg": ({m: f"({legit[m]} + {fraud[m]}) / 2" for m in fraud}, total),
-        "weighted avg": ({m: ratio(f"{legit[m]} * (tn + fp) + {fraud[m]} * (tp + fn)", total) for m in fraud}, total),
+        "0": entry(legit, legits),
+        "1": entry(fraud, frauds),
+        "accuracy": entry(dict.fromkeys(fraud, accuracy())),
+        "macro avg": entry({m: (legit[m] + fraud[m]) / 2 for m in fraud}),
+        "weighted avg": entry({m: ratio(legit[m] * legits + fraud[m] * frauds, legits + frauds) for m in fraud}),
     }
-    rows = ", ".join(
-        f"{literal(entry)}, {', '.join(measures.values())}, {support}" for entry, (measures, support) in entries.items()
+    counts = scored.agg(*named(confusion_counts(flagged("score", threshold))))
+    return counts.select(F.inline(records("entry", entries)))
+
+
+def reliability(scored: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
+    """Per group and equal `band` of scores, the mean score beside the share of fraud. Calibrated scores match it."""
+    band = F.least(F.lit(bands - 1), (F.col("score") * bands).cast("int"))
+    return scored.groupBy(*by, band.alias("band")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg(labelled_fraud().cast("int")).alias("fraud_share"),
     )
-    counts = summarise(scored, **confusion_counts(flagged("score", literal(threshold))))
-    return counts.selectExpr(f"stack({len(entries)}, {rows}) AS (entry, {', '.join(fraud)}, support)")

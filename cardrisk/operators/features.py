@@ -1,49 +1,27 @@
 """The feature table, the drift job's view of the newest payments, and per-card figures for callers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.numbers import is_missing, nan_to_null
-from cardrisk.functions.sql import extend, literal, summarise, summarise_each
+from cardrisk.functions.numbers import nan_to_null, or_zero
 from cardrisk.operators.ordering import TimeCut, cut_by_time
 from cardrisk.operators.quantiles import exact_medians
-from cardrisk.operators.requests import FIELD_NAMES
-from cardrisk.operators.velocity import (
-    LONGEST_GAP_SECONDS,
-    MONITORING_GAPS,
-    REACH,
-    velocity_as_of,
-    velocity_on_arrival,
-    with_velocity,
-)
-from cardrisk.schemas import (
-    COMPONENTS,
-    FEATURE_TABLE,
-    VELOCITY_FEATURES,
-    VELOCITY_FIELDS,
-    DataError,
-    require_columns,
-)
+from cardrisk.operators.velocity import LONGEST_GAP_SECONDS, MONITORING_GAPS, REACH, WINDOW_HOURS, with_velocity
+from cardrisk.schemas import COMPONENTS, FEATURE_TABLE
 
 CURRENT_ROWS = 20_000
-CHANGE_TOLERANCE = 0.001
 
 
 def tidy_payments(payments: DataFrame) -> DataFrame:
     """Payments as the feature table holds them: an unknown label is 0, and a NaN component is null."""
-    return payments.selectExpr(
-        "id",
-        "ts",
-        "card_id",
-        "coalesce(label, 0) AS label",
-        "amount",
-        *(f"{nan_to_null(name)} AS {name}" for name in COMPONENTS),
-    )
+    components = [nan_to_null(name).alias(name) for name in COMPONENTS]
+    return payments.select("id", "ts", "card_id", or_zero("label").alias("label"), "amount", *components)
 
 
 def feature_table(payments: DataFrame, rows: int | None = None) -> DataFrame:
     """Id, time, card, label and the 35 model features of every payment."""
-    return with_velocity(tidy_payments(payments), rows=rows).selectExpr(*FEATURE_TABLE.names)
+    return with_velocity(tidy_payments(payments), rows=rows).select(*FEATURE_TABLE.names)
 
 
 def newest_cut(payments: DataFrame, limit: int = CURRENT_ROWS) -> TimeCut:
@@ -57,112 +35,26 @@ def cold_window(payments: DataFrame, cut: TimeCut) -> DataFrame:
 
 
 def warm_window(payments: DataFrame, cut: TimeCut) -> DataFrame:
-    """The payments from `cut` on, with the velocity fields of a full build. Only history within reach is read."""
-    within_reach = payments.filter(f"ts >= {clock.from_micros(cut.micros - REACH)}")
+    """The payments from `cut` on, with the velocity fields of a full build. Only history within reach is shuffled."""
+    within_reach = payments.filter(F.col("ts") >= clock.from_micros(cut.micros - REACH))
     return with_velocity(within_reach).filter(cut.is_newer)
 
 
-def _feature_differences(kinds: dict[str, DataFrame]) -> DataFrame:
-    """Per velocity feature, how two kinds of its values for the same payments differ."""
-    one, other = kinds
-    values = f"struct({', '.join(VELOCITY_FEATURES)})"
-    left, right = (rows.selectExpr("id", f"{values} AS {kind}") for kind, rows in kinds.items())
-    return summarise_each(
-        left.join(right, "id"),
-        "feature",
-        {
-            name: {
-                "n_rows": "count(*)",
-                "n_changed": f"count_if(abs({one}.{name} - {other}.{name}) > {literal(CHANGE_TOLERANCE)})",
-                **{f"mean_{kind}": f"avg({kind}.{name})" for kind in kinds},
-            }
-            for name in VELOCITY_FEATURES
-        },
-    )
-
-
-def cold_start_bias(payments: DataFrame, limit: int = CURRENT_ROWS) -> DataFrame:
-    """Per velocity feature, how the newest payments' cold values differ from their warm ones."""
-    cut = newest_cut(payments, limit)
-    return _feature_differences({"cold": cold_window(payments, cut), "warm": warm_window(payments, cut)})
-
-
-def hindsight_bias(payments: DataFrame) -> DataFrame:
-    """Per velocity feature, how the values known at arrival differ from the final ones, which see late payments."""
-    return _feature_differences({"arrival": velocity_on_arrival(payments), "final": with_velocity(payments)})
-
-
-def served_and_rebuilt(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Parsed requests with velocity fields rebuilt from `history`; the callers' own move to the struct `served`."""
-    return velocity_as_of(extend(requests, served=f"struct({', '.join(VELOCITY_FIELDS)})"), history)
-
-
-def serving_skew(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Per velocity field, how often callers send it and how far their values are from the rebuilt ones."""
-    return summarise_each(
-        served_and_rebuilt(requests, history),
-        "field",
-        {
-            FIELD_NAMES[name]: {
-                "n_sent": f"count_if(served.{name} IS NOT NULL AND NOT absent_velocity[{i}])",
-                "n_absent": f"count_if(absent_velocity[{i}])",
-                "n_null": f"count_if(served.{name} IS NULL)",
-                "mean_served": f"avg(served.{name})",
-                "mean_rebuilt": f"avg({name}) FILTER (WHERE served.{name} IS NOT NULL)",
-                "mean_abs_diff": f"avg(abs(served.{name} - {name}))",
-            }
-            for i, name in enumerate(VELOCITY_FIELDS)
-        },
-    )
-
-
 def card_snapshot(payments: DataFrame) -> DataFrame:
     """Each card's spending figures at the time of the latest payment. A card idle for a week gets the median amount."""
-    timed = payments.selectExpr("card_id", "amount", "ts", f"{clock.micros('ts')} AS micros")
-    now = summarise(timed, now="coalesce(max(micros), 0)").first().now
+    (now,) = payments.agg(or_zero(clock.micros(F.max("ts")))).first()
     median = exact_medians(payments, ["amount"]).get("amount")
-
-    def over(hours: int, aggregate: str) -> str:
-        return f"{aggregate} FILTER (WHERE micros > {now - hours * clock.HOUR})"
-
-    return summarise(
-        timed,
-        ["card_id"],
-        as_of=clock.from_micros(now),
-        last_ts="max(ts)",
-        seconds_idle=f"least(({now} - max(micros)) / {clock.SECOND}, {LONGEST_GAP_SECONDS})",
-        tx_count_1h=f"double({over(1, 'count(*)')})",
-        tx_count_24h=f"double({over(24, 'count(*)')})",
-        amount_sum_1h=f"coalesce({over(1, 'sum(amount)')}, 0)",
-        amount_sum_24h=f"coalesce({over(24, 'sum(amount)')}, 0)",
-        amount_avg_7d=f"coalesce({over(168, 'avg(amount)')}, {literal(median)})",
+    hour, day, week = (
+        F.when(F.col("ts") > clock.from_micros(now - hours * clock.HOUR), F.col("amount")) for hours in WINDOW_HOURS
     )
-
-
-def dataset_health(df: DataFrame, name: str) -> DataFrame:
-    """One row on whether a labelled table is fit for training. An unknown label counts as 0."""
-    require_columns(df, ["label"], name)
-    per_label = summarise(
-        df,
-        ["coalesce(label, 0) AS class"],
-        n="count(*)",
-        unlabelled="count_if(label IS NULL)",
-        incomplete=f"count_if({' OR '.join(map(is_missing, COMPONENTS))})",
-    )
-    return summarise(
-        per_label,
-        dataset=literal(name),
-        n_rows="coalesce(sum(n), 0)",
-        n_unlabelled="coalesce(sum(unlabelled), 0)",
-        n_classes="count(*)",
-        fraud_rate="sum(double(class) * n) / sum(n)",
-        n_incomplete="coalesce(sum(incomplete), 0)",
-        status="CASE count(*) WHEN 0 THEN 'empty' WHEN 1 THEN 'single_class' ELSE 'ok' END",
+    idle = (now - clock.micros(F.max("ts"))) / clock.SECOND
+    return payments.groupBy("card_id").agg(
+        clock.from_micros(now).alias("as_of"),
+        F.max("ts").alias("last_ts"),
+        F.least(idle, F.lit(LONGEST_GAP_SECONDS)).alias("seconds_idle"),
+        F.count(hour).cast("double").alias("tx_count_1h"),
+        F.count(day).cast("double").alias("tx_count_24h"),
+        or_zero(F.sum(hour)).alias("amount_sum_1h"),
+        or_zero(F.sum(day)).alias("amount_sum_24h"),
+        F.coalesce(F.avg(week), F.lit(median)).alias("amount_avg_7d"),
     )
-
-
-def require_two_classes(df: DataFrame, what: str) -> None:
-    """Fail unless `df` has a label column with at least two different values."""
-    require_columns(df, ["label"], what)
-    if not summarise(df, mixed="min(label) < max(label)").first().mixed:
-        raise DataError(f"{what} has fewer than two classes")

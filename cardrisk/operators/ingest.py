@@ -4,27 +4,21 @@ import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.csv_cells import cell_number, cell_timestamp, cells, unquoted
-from cardrisk.functions.numbers import draw, finite, is_finite
-from cardrisk.functions.sql import extend, extend_once, literal, summarise
+from cardrisk.functions.csv_cells import cell_number, cell_timestamp, split_cells, unquoted
+from cardrisk.functions.numbers import draw, finite
+from cardrisk.operators.frames import with_column_once
 from cardrisk.operators.joins import lookup
 from cardrisk.schemas import COMPONENTS
 
 # `Time` counts seconds from here, and a file without a time column is dated here.
 TIME_ORIGIN = datetime.datetime(2024, 1, 1)
 
-# Accepted header names for each role; the first that a header has wins.
-SPELLINGS = {
-    "class": ("Class", "class"),
-    "amount": ("Amount", "amount"),
-    "time": ("Time", "ts"),
-    "card": ("card_id",),
-    **{component: (component.upper(), component) for component in COMPONENTS},
-}
-_NAMED_ROLES = ("class", "amount", "time")
+# Accepted header names for each role; the first that a header has wins. A component is `V<n>`, or else `v<n>`.
+SPELLINGS = {"class": ["Class", "class"], "amount": ["Amount", "amount"], "time": ["Time", "ts"], "card": ["card_id"]}
 
 
 @dataclass(frozen=True)
@@ -44,114 +38,128 @@ class Cards:
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: `n_fields`, how it spells class, amount and time, and where each column stands."""
-    headers = lines.filter("line_no = 1").selectExpr(
-        "file_name", f"transform({cells('line')}, cell -> {unquoted('cell')}) AS names"
-    )
+    """One row per file: `n_fields`, each role's spelling `<role>_column` and place `<role>_at`, and `components_at`.
+
+    Spelling and place are null for a column that the file lacks.
+    """
+    header = F.transform(split_cells(F.col("line")), unquoted)
+    headers = lines.filter(F.col("line_no") == 1).select("file_name", header.alias("names"))
+    names = F.col("names")
 
-    def spelling(role: str) -> str:
-        return f"get(array_intersect({literal(SPELLINGS[role])}, names), 0)"
+    def first_present(spellings: Column) -> Column:
+        return F.get(F.array_intersect(spellings, names), 0)
 
-    def place(role: str) -> str:
-        return f"int(array_position(names, {spelling(role)})) - 1"
+    def place(name: Column) -> Column:
+        return F.array_position(names, name).cast("int") - 1
 
-    return headers.selectExpr(
+    chosen = {role: first_present(F.lit(spellings)) for role, spellings in SPELLINGS.items()}
+    components = F.transform(F.lit(list(COMPONENTS)), lambda name: place(first_present(F.array(F.upper(name), name))))
+    return headers.select(
         "file_name",
-        "size(names) AS n_fields",
-        *(f"{spelling(role)} AS {role}_column" for role in _NAMED_ROLES),
-        *(f"{place(role)} AS {role}_at" for role in (*_NAMED_ROLES, "card")),
-        f"array({', '.join(map(place, COMPONENTS))}) AS components_at",
+        F.size(names).alias("n_fields"),
+        *(name.alias(f"{role}_column") for role, name in chosen.items()),
+        *(place(name).alias(f"{role}_at") for role, name in chosen.items()),
+        components.alias("components_at"),
     )
 
 
-def _event_time() -> str:
-    earliest = (datetime.datetime.min - TIME_ORIGIN).total_seconds()
-    latest = (datetime.datetime.max - TIME_ORIGIN).total_seconds()
-    offset = f"bigint(CAST(seconds AS DECIMAL(18, 6)) * {clock.SECOND})"
-    return f"""CASE
-        WHEN time_column IS NULL THEN {literal(TIME_ORIGIN)}
-        WHEN time_column = 'ts' THEN if(year(written_time) >= 1, written_time, NULL)
-        WHEN seconds >= {literal(earliest)} AND seconds < {literal(latest)}
-            THEN {clock.shifted(literal(TIME_ORIGIN), offset)}
-    END"""
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Read every non-empty line after a header into `ts`, any `card_id`, `amount`, the components and `label`.
 
     `reason` is null if the line can be loaded. Otherwise it names the first fault and `line` keeps the text. A
     component is 0.0 if the file lacks it and null if its cell is no number; neither rejects the line.
     """
-    records = lookup(lines.filter("line_no > 1 AND line != ''"), file_layouts(lines), ["file_name"])
-    read = extend(
-        extend_once(records, "cells", cells("line")),
-        class_number=cell_number("get(cells, class_at)"),
-        amount=cell_number("get(cells, amount_at)"),
-        seconds=cell_number("get(cells, time_at)"),
-        written_time=cell_timestamp("get(cells, time_at)"),
-        components=f"transform(components_at, place -> if(place IS NULL, 0D, {cell_number('get(cells, place)')}))",
+    line, cells, components = F.col("line"), F.col("cells"), F.col("components")
+
+    def component(place: Column) -> Column:
+        return F.when(place.isNull(), 0.0).otherwise(cell_number(F.get(cells, place)))
+
+    records = lookup(lines.filter((F.col("line_no") > 1) & (line != "")), file_layouts(lines), ["file_name"])
+    values = {
+        "label": cell_number(F.get(cells, "class_at")).try_cast("int"),
+        "amount": cell_number(F.get(cells, "amount_at")),
+        "seconds": cell_number(F.get(cells, "time_at")),
+        "written_time": cell_timestamp(F.get(cells, "time_at")),
+        "card_id": F.nullif(unquoted(F.get(cells, "card_at")), F.lit("")),
+        "components": F.transform(F.transform("components_at", component), finite),
+    }
+    return (
+        with_column_once(records, "cells", split_cells(line))
+        .withColumns(values)
+        .withColumn("ts", _event_time())
+        .withColumn("reason", _first_fault())
+        .select(
+            "file_name",
+            "line_no",
+            "reason",
+            F.when(F.isnotnull("reason"), line).alias("line"),
+            "ts",
+            "card_id",
+            "amount",
+            *(components[place].alias(name) for place, name in enumerate(COMPONENTS)),
+            "label",
+        )
     )
-    typed = extend(read, label="try_cast(class_number AS INT)", ts=_event_time())
-    reason = f"""CASE
-        WHEN class_at IS NULL THEN 'no_class_column'
-        WHEN amount_at IS NULL THEN 'no_amount_column'
-        WHEN size(cells) != n_fields THEN 'field_count'
-        WHEN label IS NULL THEN 'bad_class'
-        WHEN {is_finite("amount")} IS NOT TRUE THEN 'bad_amount'
-        WHEN ts IS NULL THEN 'bad_time'
-    END"""
-    return extend(typed, reason=reason).selectExpr(
-        "file_name",
-        "line_no",
-        "reason",
-        "if(reason IS NULL, NULL, line) AS line",
-        "ts",
-        f"nullif({unquoted('get(cells, card_at)')}, '') AS card_id",
-        "amount",
-        *(f"{finite(f'components[{i}]')} AS {name}" for i, name in enumerate(COMPONENTS)),
-        "label",
+
+
+def _event_time() -> Column:
+    """The payment's time from whichever time column its file has; null if unreadable or outside the years 1..9999."""
+    spelling, seconds, written = F.col("time_column"), F.col("seconds"), F.col("written_time")
+    earliest, latest = ((end - TIME_ORIGIN).total_seconds() for end in (datetime.datetime.min, datetime.datetime.max))
+    origin = clock.timestamp(TIME_ORIGIN)
+    offset = (seconds.cast("decimal(18, 6)") * clock.SECOND).cast("long")
+    return (
+        F.when(spelling.isNull(), origin)
+        .when(spelling == "ts", F.when(F.year(written) >= 1, written))
+        .when((seconds >= earliest) & (seconds < latest), clock.shifted(origin, offset))
+    )
+
+
+def _first_fault() -> Column:
+    return (
+        F.when(F.isnull("class_at"), "no_class_column")
+        .when(F.isnull("amount_at"), "no_amount_column")
+        .when(F.size("cells") != F.col("n_fields"), "field_count")
+        .when(F.isnull("label"), "bad_class")
+        .when(finite("amount").isNull(), "bad_amount")
+        .when(F.isnull("ts"), "bad_time")
     )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, each with its reason."""
-    return parsed.filter("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
+    return parsed.filter(F.isnotnull("reason")).select("file_name", "line_no", "reason", "line")
 
 
 def loadable_lines(parsed: DataFrame) -> DataFrame:
     """The payments of the lines that can be loaded, still without an id."""
-    return parsed.filter("reason IS NULL").drop("reason", "line")
+    return parsed.filter(F.isnull("reason")).drop("reason", "line")
 
 
 def with_pseudo_cards(payments: DataFrame, cards: Cards = Cards(), keys: Sequence[str] = ("id",)) -> DataFrame:
     """Set `card_id` to a pseudo-card, drawn evenly from the seed and the columns `keys`."""
-    drawn = f"string(pmod({draw(cards.seed, *keys)}, {cards.count}) + 1)"
-    return extend(payments, card_id=f"coalesce(card_id, {drawn})" if cards.keep_own else drawn)
+    drawn = (F.pmod(draw(cards.seed, *keys), F.lit(cards.count)) + 1).cast("string")
+    return payments.withColumn("card_id", F.coalesce("card_id", drawn) if cards.keep_own else drawn)
 
 
 def load_summary(payments: DataFrame) -> DataFrame:
     """One row with the number of payments and their fraud rate."""
-    return summarise(payments, n_rows="count(*)", fraud_rate="avg(label)")
+    return payments.agg(F.count("*").alias("n_rows"), F.avg("label").alias("fraud_rate"))
 
 
 def file_summaries(lines: DataFrame) -> DataFrame:
     """One row per file: its header variant, how many lines load, and their fraud rate."""
-    outcomes = summarise(
-        parse_lines(lines),
-        ["file_name"],
-        n_lines="count(*)",
-        n_loaded="count_if(reason IS NULL)",
-        n_rejected="count(reason)",
-        fraud_rate="avg(label) FILTER (WHERE reason IS NULL)",
-    )
-    return (
-        file_layouts(lines)
-        .join(outcomes, "file_name", "left")
-        .selectExpr(
-            "file_name",
-            *(f"{role}_column" for role in _NAMED_ROLES),
-            "size(array_compact(components_at)) AS n_components",
-            *(f"coalesce({count}, 0) AS {count}" for count in ("n_lines", "n_loaded", "n_rejected")),
-            "fraud_rate",
+    loads = F.isnull("reason")
+    outcomes = (
+        parse_lines(lines)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(loads).alias("n_loaded"),
+            F.count_if(~loads).alias("n_rejected"),
+            F.avg(F.when(loads, F.col("label"))).alias("fraud_rate"),
         )
     )
+    n_components = F.size(F.array_compact("components_at")).alias("n_components")
+    variants = file_layouts(lines).select("file_name", "class_column", "amount_column", "time_column", n_components)
+    return variants.join(outcomes, "file_name", "left").fillna(0, ["n_lines", "n_loaded", "n_rejected"])

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.sql import extend
 from cardrisk.runtime import stage
 
 MAX_ROWS_SETTING = "spark.cardrisk.broadcast.maxRows"
@@ -23,7 +22,7 @@ def lookup(
     """
     limit = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(_DEFAULT_MAX_ROWS)))
     is_small = (table.count() if table_rows is None else table_rows) <= limit
-    key = f"struct({', '.join(on)})"
-    table = extend(table, _on=key).drop(*on)
+    key = F.struct(*on)
+    table = table.withColumn("_on", key).drop(*on)
     table = F.broadcast(table) if is_small else stage(table).hint("merge")
-    return extend(rows, _on=key).join(table, "_on", how).drop("_on")
+    return rows.withColumn("_on", key).join(table, "_on", how).drop("_on")

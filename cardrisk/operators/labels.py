@@ -1,41 +1,68 @@
 """Match the decision log with what comes before and after it: requests and fraud reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.sql import extend, summarise
+from cardrisk.functions.numbers import is_true
 from cardrisk.operators.ordering import accumulate
 from cardrisk.operators.slicing import Slices
 
 LOGGING_DELAY_SECONDS = 60
 
-# The report that counts is the greatest of these structs. As a maximum it is merged before the shuffle, and neither
-# repeats nor the order of arrival can change it.
-LATEST_REPORT = "max(struct(reported_at, label_id, label)) FILTER (WHERE label IS NOT NULL)"
+
+def latest_report() -> Column:
+    """An aggregate: the report that counts, as a struct of `reported_at`, `label_id` and `label`.
+
+    As a maximum it is merged before the shuffle, and neither repeats nor the order of arrival can change it.
+    """
+    return F.max(F.when(F.isnotnull("label"), F.struct("reported_at", "label_id", "label")))
 
 
 def verdicts(reports: DataFrame) -> DataFrame:
     """Per decision `id`, the report that counts: the latest decided one, and of those the one with the highest id."""
-    latest = summarise(reports.filter("label IS NOT NULL"), ["decision_id AS id"], report=LATEST_REPORT)
-    return latest.select("id", "report.*")
+    return (
+        reports.filter(F.isnotnull("label"))
+        .groupBy(F.col("decision_id").alias("id"))
+        .agg(latest_report().alias("report"))
+        .select("id", "report.*")
+    )
 
 
 def labelled_decisions(decisions: DataFrame, reports: DataFrame) -> DataFrame:
-    """The decisions that have a verdict, with it as `label`."""
+    """The decisions that have a verdict, with it as `label`. Both sides of the join have one row per id."""
     return decisions.join(verdicts(reports).select("id", "label"), "id")
 
 
+def verdict_coverage(decisions: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per day and outcome, how many decisions have a verdict, and how long after the decision it came."""
+    wait = clock.micros("reported_at") - clock.micros("ts")
+    return (
+        decisions.join(verdicts(reports), "id", "left")
+        .groupBy(clock.day("ts").alias("day"), "is_fraud")
+        .agg(
+            F.count("*").alias("n_decisions"),
+            F.count("label").alias("n_labelled"),
+            (F.count("label") / F.count("*")).alias("labelled_share"),
+            (F.avg(wait) / clock.HOUR).alias("mean_wait_hours"),
+        )
+    )
+
+
 def unanswered_requests(requests: DataFrame, decisions: DataFrame, seconds: int = LOGGING_DELAY_SECONDS) -> DataFrame:
     """The requests with no decision of the same card and amount logged from their time to `seconds` after it.
 
     Requests and decisions are walked together from newest to oldest, which shows each request the next decision
     only. A join on card and amount would pair every request of a busy card with every decision.
     """
-    columns = ["card_id", "amount + 0D AS _amount", f"-{clock.micros('ts')} AS _age"]
-    asked = requests.selectExpr(*columns, "request_id", "ts", "amount")
-    logged = decisions.filter("amount IS NOT NULL").selectExpr(*columns, "id")
-    events = extend(asked.unionByName(logged, allowMissingColumns=True), _is_request="id IS NULL")
-    slices = Slices.plan(events, ["card_id", "_amount"], ["_age", "_is_request", "coalesce(id, request_id)"])
-    matched = accumulate(events, slices, earlier_max={"_answer_age": "if(_is_request, NULL, _age)"})
-    answered = f"_age - _answer_age <= {seconds * clock.SECOND}"
-    return matched.filter(f"_is_request AND ({answered}) IS NOT TRUE").select("request_id", "ts", "card_id", "amount")
+    # Adding 0.0 turns -0.0 into 0.0, so that equal amounts hash alike.
+    shared = ["card_id", (F.col("amount") + 0.0).alias("_amount"), (-clock.micros("ts")).alias("_age")]
+    asked = requests.select(*shared, F.lit(True).alias("_is_request"), F.col("request_id").alias("id"), "ts", "amount")
+    logged = decisions.filter(F.isnotnull("amount")).select(*shared, F.lit(False).alias("_is_request"), "id")
+    events = asked.unionByName(logged, allowMissingColumns=True)
+
+    age, is_request = F.col("_age"), F.col("_is_request")
+    slices = Slices.plan(events, ["card_id", "_amount"], [age, is_request, "id"])
+    matched = accumulate(events, slices, earlier_max={"_answer_age": F.when(~is_request, age)})
+    is_answered = is_true(age - F.col("_answer_age") <= seconds * clock.SECOND)
+    return matched.filter(is_request & ~is_answered).select(F.col("id").alias("request_id"), "ts", "card_id", "amount")

@@ -6,188 +6,141 @@ Ticks are whole minutes, and a tick sees the decisions in (tick - range, tick].
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.latency import BUCKET_COLUMNS, BUCKET_COUNTS, SECONDS_SUM, bucket_quantile
-from cardrisk.functions.sql import extend, literal, summarise
-from cardrisk.operators.joins import lookup
+from cardrisk.functions.columns import ColumnOrName, as_column, named, records
+from cardrisk.functions.latency import BUCKET_COLUMNS, bucket_counts, bucket_quantile, seconds_sum
+from cardrisk.functions.numbers import or_zero
 from cardrisk.operators.ordering import accumulate
-from cardrisk.operators.quantiles import place_of, ranked, value_at
-from cardrisk.operators.requests import METRICS_ENDPOINT, SCORE_ENDPOINT, counted_requests
+from cardrisk.operators.requests import METRICS_ENDPOINT, SCORE_ENDPOINT, counted_deliveries
 from cardrisk.operators.slicing import Slices
 from cardrisk.runtime import stage
 
 RANGE_MINUTES = 2
 SCRAPE_SECONDS = 5
 
-EVAL_TS = f"{clock.from_micros('tick')} AS eval_ts"
 
-_LAST_DECISION = "max(struct(ts, id, is_fraud))"
+def eval_ts() -> Column:
+    """The column `tick`, which counts microseconds, as the time `eval_ts`."""
+    return clock.from_micros(F.col("tick")).alias("eval_ts")
 
-# 2^14 registers give a standard error of 0.8%.
-_SKETCH_BITS = 14
 
-
-def per_second(count: str, range_minutes: int = RANGE_MINUTES) -> str:
+def per_second(count: ColumnOrName, range_minutes: int = RANGE_MINUTES) -> Column:
     """A tick's count as a rate."""
-    return f"({count} / {60 * range_minutes})"
+    return as_column(count) / (60 * range_minutes)
+
+
+def _last_decision() -> Column:
+    """An aggregate: the last decision by (ts, id)."""
+    return F.max(F.struct("ts", "id", "is_fraud"))
+
+
+def _last_is_fraud() -> Column:
+    return _last_decision()["is_fraud"].cast("double")
+
+
+def _outcome_counts() -> dict[str, Column]:
+    return {"fraud_total": F.count_if("is_fraud"), "legit_total": F.count_if(~F.col("is_fraud"))}
 
 
 def request_counters(counted: DataFrame) -> DataFrame:
-    """Per endpoint, the number of `counted_requests` and the time of the latest."""
-    return summarise(counted, ["endpoint"], requests_total="count(*)", last_ts="max(ts)")
+    """Per endpoint, the number of `counted` requests and the time of the latest."""
+    return counted.groupBy("endpoint").agg(F.count("*").alias("requests_total"), F.max("ts").alias("last_ts"))
 
 
 def decision_counters(decisions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the decisions of each kind and the last one by (ts, id)."""
-    return summarise(
-        decisions,
-        by,
-        fraud_total="count_if(is_fraud)",
-        legit_total="count_if(NOT is_fraud)",
-        last_id=f"{_LAST_DECISION}.id",
-        last_ts=f"{_LAST_DECISION}.ts",
-        last_is_fraud=f"double({_LAST_DECISION}.is_fraud)",
+    return decisions.groupBy(*by).agg(
+        *named(_outcome_counts()),
+        _last_decision()["id"].alias("last_id"),
+        _last_decision()["ts"].alias("last_ts"),
+        _last_is_fraud().alias("last_is_fraud"),
     )
 
 
 def latency_histogram(decisions: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group and bucket with its cumulative count, beside the group's count and sum of latencies."""
-    counts = summarise(decisions.filter("latency_ms IS NOT NULL"), by, **BUCKET_COUNTS, latency_seconds_sum=SECONDS_SUM)
-    buckets = ", ".join(f"{literal(tag)}, {column}" for tag, column in BUCKET_COLUMNS.items())
-    return counts.selectExpr(
-        *by, f"stack({len(BUCKET_COLUMNS)}, {buckets}) AS (le_ms, bucket_count)", "latency_count", "latency_seconds_sum"
+    buckets = records("le_ms", {tag: {"bucket_count": F.col(column)} for tag, column in BUCKET_COLUMNS.items()})
+    return (
+        decisions.filter(F.isnotnull("latency_ms"))
+        .groupBy(*by)
+        .agg(*named(bucket_counts()), seconds_sum().alias("latency_seconds_sum"))
+        .select(*by, F.inline(buckets), "latency_count", "latency_seconds_sum")
     )
 
 
-def _samples(df: DataFrame, samples: Sequence[tuple[str, str, str]]) -> DataFrame:
-    rows = ", ".join(
-        f"struct({literal(metric)} AS metric, {literal(tag)} AS tag, coalesce(double({value}), 0) AS value)"
-        for metric, tag, value in samples
-    )
-    return summarise(df, rows=f"array({rows})").selectExpr("inline(rows)")
-
-
 def metric_snapshot(calls: DataFrame, decisions: DataFrame) -> DataFrame:
     """Every counter, the gauge and the histogram as rows of `metric`, `tag` and `value`."""
-    traffic = [
-        ("requests_total", endpoint, f"count_if(endpoint = {literal(endpoint)})")
-        for endpoint in (SCORE_ENDPOINT, METRICS_ENDPOINT)
-    ]
-    outcomes = [
-        ("decisions_total", "true", "count_if(is_fraud)"),
-        ("decisions_total", "false", "count_if(NOT is_fraud)"),
-        ("last_is_fraud", "", f"{_LAST_DECISION}.is_fraud"),
-        *(("latency_bucket", tag, BUCKET_COUNTS[column]) for tag, column in BUCKET_COLUMNS.items()),
-        ("latency_seconds_sum", "", SECONDS_SUM),
-        ("latency_count", "", BUCKET_COUNTS["latency_count"]),
+    endpoints, outcomes, buckets = (SCORE_ENDPOINT, METRICS_ENDPOINT), _outcome_counts(), bucket_counts()
+    traffic = {("requests_total", name): F.count_if(F.col("endpoint") == name) for name in endpoints}
+    results = {
+        ("decisions_total", "true"): outcomes["fraud_total"],
+        ("decisions_total", "false"): outcomes["legit_total"],
+        ("last_is_fraud", ""): _last_is_fraud(),
+        **{("latency_bucket", tag): buckets[column] for tag, column in BUCKET_COLUMNS.items()},
+        ("latency_seconds_sum", ""): seconds_sum(),
+        ("latency_count", ""): buckets["latency_count"],
+    }
+    return _samples(counted_deliveries(calls).distinct(), traffic).union(_samples(decisions, results))
+
+
+def _samples(df: DataFrame, aggregates: dict[tuple[str, str], Column]) -> DataFrame:
+    """One row for each aggregate, under its metric and tag."""
+    samples = [
+        F.struct(F.lit(metric).alias("metric"), F.lit(tag).alias("tag"), value.cast("double").alias("value"))
+        for (metric, tag), value in aggregates.items()
     ]
-    return _samples(counted_requests(calls), traffic).unionByName(_samples(decisions, outcomes))
+    return df.agg(F.array(*samples).alias("samples")).select(F.inline("samples")).withColumn("value", or_zero("value"))
 
 
 def scrape_series(decisions: DataFrame, seconds: int = SCRAPE_SECONDS) -> DataFrame:
     """The running counters and the gauge at every scrape that saw a new decision."""
-    timed = extend(decisions, micros=clock.micros("ts"))
-    increments = {
-        "fraud_total": "count_if(is_fraud)",
-        "legit_total": "count_if(NOT is_fraud)",
-        "latency_count": BUCKET_COUNTS["latency_count"],
-        "latency_seconds_sum": SECONDS_SUM,
-    }
+    counters = {**_outcome_counts(), "latency_count": F.count("latency_ms"), "latency_seconds_sum": seconds_sum()}
+    increments = [aggregate.alias(f"new_{name}") for name, aggregate in counters.items()]
     scrapes = stage(
-        summarise(
-            timed,
-            [f"{clock.ceil_to('micros', seconds * clock.SECOND)} AS scrape"],
-            **{f"new_{name}": aggregate for name, aggregate in increments.items()},
-            last_is_fraud=f"double({_LAST_DECISION}.is_fraud)",
-        )
+        decisions.withColumn("micros", clock.micros("ts"))
+        .groupBy(clock.ceil_to("micros", seconds * clock.SECOND).alias("scrape"))
+        .agg(*increments, _last_is_fraud().alias("last_is_fraud"))
     )
-    running = accumulate(scrapes, Slices.plan(scrapes, (), ["scrape"]), sums={n: f"new_{n}" for n in increments})
-    return running.selectExpr(f"{clock.from_micros('scrape')} AS scrape_ts", *increments, "last_is_fraud")
+    running = accumulate(scrapes, Slices.plan(scrapes, (), ["scrape"]), sums={name: f"new_{name}" for name in counters})
+    return running.select(clock.from_micros(F.col("scrape")).alias("scrape_ts"), *counters, "last_is_fraud")
 
 
 def at_ticks(decisions: DataFrame, range_minutes: int = RANGE_MINUTES) -> DataFrame:
     """Each decision once for every `tick`, in microseconds, that sees it."""
     first = clock.ceil_to("_micros", clock.MINUTE)
-    ticks = ", ".join(f"{first} + {minute * clock.MINUTE}" for minute in range(range_minutes))
-    return extend(decisions, _micros=clock.micros("ts")).selectExpr(
-        *decisions.columns, f"explode(array({ticks})) AS tick"
-    )
+    ticks = F.array(*(first + minute * clock.MINUTE for minute in range(range_minutes)))
+    return decisions.withColumn("_micros", clock.micros("ts")).withColumn("tick", F.explode(ticks)).drop("_micros")
 
 
 def tick_counts(decisions: DataFrame, by: Sequence[str] = (), range_minutes: int = RANGE_MINUTES) -> DataFrame:
     """Per tick and group with any decision: `n_decisions`, `n_fraud` and the latency buckets. All of them add up."""
-    seen = at_ticks(decisions, range_minutes)
-    return summarise(seen, ["tick", *by], n_decisions="count(*)", n_fraud="count_if(is_fraud)", **BUCKET_COUNTS)
+    return (
+        at_ticks(decisions, range_minutes)
+        .groupBy("tick", *by)
+        .agg(F.count("*").alias("n_decisions"), F.count_if("is_fraud").alias("n_fraud"), *named(bucket_counts()))
+    )
 
 
 def tick_metrics(counts: DataFrame, range_minutes: int = RANGE_MINUTES) -> DataFrame:
     """The dashboard's view of `tick_counts`: fraud rate and p95 latency."""
-    return counts.selectExpr(
-        EVAL_TS,
+    return counts.select(
+        eval_ts(),
         "n_decisions",
-        f"{per_second('n_fraud', range_minutes)} AS fraud_per_second",
-        f"{bucket_quantile(0.95)} AS p95_ms",
+        per_second("n_fraud", range_minutes).alias("fraud_per_second"),
+        bucket_quantile(0.95).alias("p95_ms"),
     )
 
 
-def p95_comparison(decisions: DataFrame, range_minutes: int = RANGE_MINUTES) -> DataFrame:
-    """Per tick, the p95 latency estimated from buckets and the exact one."""
-    measured = decisions.filter("latency_ms IS NOT NULL")
-    counts = summarise(at_ticks(measured, range_minutes), ["tick", "latency_ms AS value"], copies="count(*)")
-    bounded = {column: tag for tag, column in BUCKET_COLUMNS.items() if tag.isdigit()}
-    ticks = summarise(
-        ranked(counts, ["tick"]),
-        ["tick"],
-        **{column: f"sum(if(value <= {bound}, copies, 0))" for column, bound in bounded.items()},
-        latency_count="sum(copies)",
-        p95_exact_ms=value_at(place_of(95, 100)),
-    )
-    return ticks.selectExpr(
-        EVAL_TS, "latency_count AS n_latencies", f"{bucket_quantile(0.95)} AS p95_bucket_ms", "p95_exact_ms"
-    )
-
-
-def peak_cards(decisions: DataFrame, top: int = 10, range_minutes: int = RANGE_MINUTES) -> DataFrame:
-    """The `top` cards with the most fraud decisions at each day's busiest tick."""
-    seen = at_ticks(decisions.filter("is_fraud").select("ts", "card_id"), range_minutes)
-    busiest = "max(struct(n, -tick AS earliness))"
-    peaks = summarise(
-        summarise(seen, ["tick"], n="count(*)"),
-        [clock.floor_to("tick", clock.DAY)],
-        tick=f"-{busiest}.earliness",
-        at_peak=f"{busiest}.n",
-    )
-    at_peak = lookup(seen.filter("card_id IS NOT NULL"), stage(peaks.select("tick", "at_peak")), ["tick"])
-    cards = summarise(at_peak, ["tick", "at_peak", "card_id"], n_flagged="count(*)")
-    # Spark keeps only the top rows of each task before this window's shuffle.
-    cards = extend(cards, card_rank="row_number() OVER (PARTITION BY tick ORDER BY n_flagged DESC, card_id)")
-    return cards.filter(f"card_rank <= {top}").selectExpr(
-        f"{clock.from_micros('tick')} AS peak_ts",
-        "card_rank",
-        "card_id",
-        "n_flagged",
-        "n_flagged / at_peak AS share",
-        f"{per_second('at_peak', range_minutes)} AS fraud_per_second",
-    )
-
-
-def daily_distinct_cards(decisions: DataFrame) -> DataFrame:
-    """Estimated cards scored and flagged per day and trailing week. A week merges the sketches of its days."""
-    hashed = extend(decisions, card="if(card_id IS NULL, NULL, xxhash64(card_id))")
-    sketches = {"cards": "card", "flagged_cards": "if(is_fraud, card, NULL)"}
-    days = summarise(
-        hashed,
-        [f"{clock.day('ts')} AS seen_on"],
-        n="count(*)",
-        **{name: f"hll_sketch_agg({card}, {_SKETCH_BITS})" for name, card in sketches.items()},
+def tick_rates(decisions: DataFrame, by: Sequence[str], range_minutes: int = RANGE_MINUTES) -> DataFrame:
+    """Per tick and group with any decision, all decisions and fraud decisions as counts and per second."""
+    return tick_counts(decisions, by, range_minutes).select(
+        eval_ts(),
+        *by,
+        "n_decisions",
+        "n_fraud",
+        per_second("n_decisions", range_minutes).alias("decisions_per_second"),
+        per_second("n_fraud", range_minutes).alias("fraud_per_second"),
     )
-    today = "FILTER (WHERE day = seen_on)"
-    return summarise(
-        days.selectExpr("*", "explode(sequence(seen_on, seen_on + 6)) AS day"),
-        ["day"],
-        n_decisions=f"sum(n) {today}",
-        **{name: f"hll_sketch_estimate(hll_union_agg({name}) {today})" for name in sketches},
-        **{f"{name}_7d": f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketches},
-    ).filter("n_decisions IS NOT NULL")

@@ -2,88 +2,116 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.sql import extend, summarise
+from cardrisk.functions.columns import ColumnOrName, as_column
+from cardrisk.functions.numbers import or_zero
 from cardrisk.operators.slicing import SLICE, Slices, slice_count
 
-ROWS_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+# Frames for `rowsBetween`.
+ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+EARLIER_ROWS = (Window.unboundedPreceding, -1)
+ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def accumulate(
     df: DataFrame,
     slices: Slices,
-    sums: Mapping[str, str] | None = None,
-    totals: Mapping[str, str] | None = None,
-    earlier_max: Mapping[str, str] | None = None,
+    sums: Mapping[str, ColumnOrName] | None = None,
+    totals: Mapping[str, ColumnOrName] | None = None,
+    earlier_max: Mapping[str, ColumnOrName] | None = None,
 ) -> DataFrame:
-    """Add window aggregates over the groups and the order of `slices`; each mapping goes from new column to value.
-
-    `sums` run up to and including the row, `totals` cover its whole group, and `earlier_max` is the greatest value
-    before the row. The order must be unique within a group, and summed values must not be null.
+    """Add window aggregates over the groups and the order of `slices`, with no task holding a whole large group.
 
     Rows are shuffled once. What other slices contribute is aggregated from a second scan, so `df` should be cheap to
-    read. It is at most two rows per slice, which bounds the broadcast.
+    read. That is at most two rows per slice, which bounds the broadcast.
+
+    Args:
+        df: Rows whose order is unique within each group.
+        slices: The groups, the order and the cuts.
+        sums: New columns that sum a non-null value up to and including the row.
+        totals: New columns that sum a non-null value over the row's whole group.
+        earlier_max: New columns with the greatest of a value before the row.
     """
     sums, totals, earlier_max = sums or {}, totals or {}, earlier_max or {}
-    within = f"{slices.partition} ORDER BY {', '.join(slices.order)}"
-    local = extend(
-        slices.shuffle(slices.assign(df)),
-        **{name: f"sum({value}) OVER ({within} {ROWS_SO_FAR})" for name, value in sums.items()},
-        **{name: f"sum({value}) OVER ({within} {ALL_ROWS})" for name, value in totals.items()},
-        **{name: f"max({value}) OVER ({within} {EARLIER_ROWS})" for name, value in earlier_max.items()},
+    in_slice = slices.window.orderBy(*slices.order)
+    local = slices.shuffle(slices.assign(df)).withColumns(
+        {name: F.sum(value).over(in_slice.rowsBetween(*ROWS_SO_FAR)) for name, value in sums.items()}
+        | {name: F.sum(value).over(in_slice.rowsBetween(*ALL_ROWS)) for name, value in totals.items()}
+        | {name: F.max(value).over(in_slice.rowsBetween(*EARLIER_ROWS)) for name, value in earlier_max.items()}
     )
     if not slices.cuts:
         return local.drop(SLICE)
 
-    group = f"struct({', '.join(slices.by or [f'{SLICE} >= 0'])})"
-    per_slice = summarise(
-        slices.cut_groups(df),
-        [SLICE, f"{group} AS _group"],
-        **{name: f"sum({value})" for name, value in {**sums, **totals}.items()},
-        **{name: f"max({value})" for name, value in earlier_max.items()},
+    # As a struct, a null group matches itself in the join. Without `by`, all slices belong to the same group.
+    group = F.struct(*slices.by) if slices.by else F.col(SLICE) >= 0
+    per_slice = (
+        slices.cut_groups(df)
+        .groupBy(SLICE, group.alias("_group"))
+        .agg(
+            *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
+            *(F.max(value).alias(name) for name, value in earlier_max.items()),
+        )
     )
-    across = f"PARTITION BY _group ORDER BY {SLICE}"
-    carried = per_slice.selectExpr(
+    in_group = Window.partitionBy("_group").orderBy(SLICE)
+    carried = per_slice.select(
         SLICE,
         "_group",
-        *(f"sum({name}) OVER ({across} {EARLIER_ROWS}) AS _other_{name}" for name in sums),
-        *(f"sum({name}) OVER ({across} {ALL_ROWS}) AS _other_{name}" for name in totals),
-        *(f"max({name}) OVER ({across} {EARLIER_ROWS}) AS _other_{name}" for name in earlier_max),
+        *(F.sum(name).over(in_group.rowsBetween(*EARLIER_ROWS)).alias(f"_carried_{name}") for name in sums),
+        *(F.sum(name).over(in_group.rowsBetween(*ALL_ROWS)).alias(f"_carried_{name}") for name in totals),
+        *(F.max(name).over(in_group.rowsBetween(*EARLIER_ROWS)).alias(f"_carried_{name}") for name in earlier_max),
+    )
+    return (
+        local.withColumn("_group", group)
+        .join(F.broadcast(carried), [SLICE, "_group"], "left")
+        .withColumns(
+            {name: F.col(name) + or_zero(f"_carried_{name}") for name in sums}
+            | {name: F.coalesce(f"_carried_{name}", name) for name in totals}
+            | {name: F.greatest(name, f"_carried_{name}") for name in earlier_max}
+        )
+        .drop(*carried.columns)
     )
-    return extend(
-        extend(local, _group=group).join(F.broadcast(carried), [SLICE, "_group"], "left"),
-        **{name: f"{name} + coalesce(_other_{name}, 0)" for name in sums},
-        **{name: f"coalesce(_other_{name}, {name})" for name in totals},
-        **{name: f"greatest({name}, _other_{name})" for name in earlier_max},
-    ).drop(*carried.columns)
 
 
-def with_position(df: DataFrame, order: Sequence[str], name: str, rows: int | None = None) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[ColumnOrName], name: str, rows: int | None = None) -> DataFrame:
     """Number all rows 1..N by the unique, ascending `order`. Partition i holds lower numbers than partition i + 1."""
-    return accumulate(df, Slices.plan(df, (), order, rows), sums={name: "1L"})
+    return accumulate(df, Slices.plan(df, (), order, rows), sums={name: F.lit(1)})
+
+
+def order_payments(payments: DataFrame, name: str, by_card: bool = False) -> DataFrame:
+    """Add each payment's position in time order, or in card and then time order. Ties go by id."""
+    by_time = [clock.micros("ts"), "id"]
+    return with_position(payments, ["card_id", *by_time] if by_card else by_time, name)
 
 
-def key_at(df: DataFrame, order: Sequence[str], position: int, rows: int) -> tuple:
+def key_at(df: DataFrame, order: Sequence[ColumnOrName], position: int, rows: int) -> tuple:
     """The values of `order` in the row at `position`, from 1, among the `rows` rows of `df`."""
-    keys = df.selectExpr(*(f"{part} AS k{i}" for i, part in enumerate(order)))
+    keys = df.select(*(as_column(part).alias(f"k{i}") for i, part in enumerate(order)))
     if slice_count(df.sparkSession, rows) == 1:
-        found = keys.orderBy(*keys.columns).offset(position - 1).limit(1)
-    else:
-        found = with_position(keys, keys.columns, "_place", rows).filter(f"_place = {position}").drop("_place")
-    return tuple(found.collect()[0])
+        return tuple(keys.orderBy(*keys.columns).offset(position - 1).first())
+    (found,) = with_position(keys, keys.columns, "_place", rows).filter(F.col("_place") == position).collect()
+    return tuple(found[name] for name in keys.columns)
 
 
-def lowest(df: DataFrame, key: str, how_many: Callable[[int], int]) -> str:
+def lowest(df: DataFrame, key: str, how_many: Callable[[int], int]) -> Column:
     """A predicate for the `how_many(n)` lowest of the n unique values of the integer column `key`."""
     rows = df.count()
     wanted = how_many(rows)
-    return f"({key} <= {key_at(df, [key], wanted, rows)[0]})" if wanted else "false"
+    if not wanted:
+        return F.lit(False)
+    (last,) = key_at(df, [key], wanted, rows)
+    return F.col(key) <= last
+
+
+def key_ranges(df: DataFrame, key: str, parts: int) -> list[Column]:
+    """Predicates that cut a table into two or more consecutive ranges of `key`, of about equal size."""
+    (cuts,) = df.agg(F.percentile_approx(key, [i / parts for i in range(1, parts)], 1000)).first()
+    up_to = [F.col(key) <= cut for cut in cuts or [0] * (parts - 1)]
+    return [up_to[0], *(~before & within for before, within in pairwise(up_to)), ~up_to[-1]]
 
 
 @dataclass(frozen=True)
@@ -96,12 +124,12 @@ class TimeCut:
     id: int = 0
 
     @property
-    def is_newer(self) -> str:
+    def is_newer(self) -> Column:
         """A predicate for the rows from the cut on."""
         if not self.newer_rows:
-            return "false"
-        start = clock.from_micros(self.micros)
-        return f"(ts > {start} OR (ts = {start} AND id >= {self.id}))"
+            return F.lit(False)
+        ts, start = F.col("ts"), clock.from_micros(self.micros)
+        return (ts > start) | ((ts == start) & (F.col("id") >= self.id))
 
 
 def cut_by_time(df: DataFrame, newer_rows: Callable[[int], int]) -> TimeCut:
@@ -110,19 +138,14 @@ def cut_by_time(df: DataFrame, newer_rows: Callable[[int], int]) -> TimeCut:
     A count per hour, which is as long as the calendar and not the table, tells the hour of the cut; only that hour is
     sorted. `orderBy().limit(k)` would instead send k rows of every input split to a single task.
     """
-    keys = df.selectExpr(f"{clock.micros('ts')} AS micros", "id")
-    hours = sorted(summarise(keys, [clock.floor_to("micros", clock.HOUR)], rows="count(*)").collect())
+    times = df.select(clock.micros("ts").alias("micros"))
+    hours = sorted(times.groupBy(clock.floor_to("micros", clock.HOUR)).count().collect())
     total = sum(rows for _, rows in hours)
     newer = min(total, newer_rows(total))
     to_skip = total - newer
     for hour, rows in hours:
         if to_skip < rows:
-            in_hour = df.filter(f"ts >= {clock.from_micros(hour)} AND ts < {clock.from_micros(hour + clock.HOUR)}")
+            in_hour = df.filter(F.col("ts").between(clock.from_micros(hour), clock.from_micros(hour + clock.HOUR - 1)))
             return TimeCut(total - newer, newer, *key_at(in_hour, [clock.micros("ts"), "id"], to_skip + 1, rows))
         to_skip -= rows
     return TimeCut(total, 0)
-
-
-def order_payments(payments: DataFrame, name: str, by_card: bool = False) -> DataFrame:
-    """Add each payment's position in time order, or in card and then time order. Ties go by id."""
-    return with_position(payments, [*(["card_id"] if by_card else []), clock.micros("ts"), "id"], name)

@@ -2,48 +2,57 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardrisk.functions.numbers import clamp, finite, is_finite, is_missing
-from cardrisk.functions.sql import doubles, extend, literal, quoted, summarise
+from cardrisk.functions.columns import ColumnOrName, as_column, double_array, doubles, quoted, records
+from cardrisk.functions.numbers import clamp, finite, is_finite, is_missing, whole_quotient
 from cardrisk.operators.ordering import accumulate
 from cardrisk.operators.slicing import Slices
 from cardrisk.runtime import stage
 
 _BRACKET_ACCURACY = 1_000
+_PROFILE_ACCURACY = 4_000
 
 
 def value_counts(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), as_text: bool = False, **counts: str
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), as_text: bool = False, counts: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per group, `column_name` and distinct `value`, with its number of `copies` or other `counts`.
+    """One row per group, `column_name` and distinct `value`, with its number of `copies` or the aggregates `counts`.
 
     Nulls are left out, and so are NaN and infinite numbers. Columns are known by position until their cells have been
     counted, which is a third faster than hashing a name for each cell.
     """
-    kind = "string" if as_text else "double"
-    cells = ", ".join(f"{kind}({quoted(name)})" for name in columns) or f"{kind}(NULL)"
-    values = df.selectExpr(f"posexplode(array({cells})) AS (_place, _value)", "*")
-    usable = values.filter("_value IS NOT NULL" if as_text else is_finite("_value"))
-    counted = summarise(usable, [*by, "_place", "_value AS value"], **(counts or {"copies": "count(*)"}))
-    return extend(counted, column_name=f"string({literal(columns)}[_place])").drop("_place")
+    if as_text:
+        cells = F.array(*(F.col(quoted(name)).cast("string") for name in columns)).cast("array<string>")
+        is_usable = F.isnotnull("_value")
+    else:
+        cells, is_usable = double_array(columns), is_finite("_value")
+    return (
+        df.select(F.posexplode(cells).alias("_place", "_value"), "*")
+        .filter(is_usable)
+        .groupBy(*by, "_place", F.col("_value").alias("value"))
+        .agg(*(counts or [F.count("*").alias("copies")]))
+        .withColumn("column_name", F.get(F.lit(list(columns)), "_place").cast("string"))
+        .drop("_place")
+    )
 
 
 def ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the places `first`..`last` that the `copies` of each distinct `value` take among their group's `n`."""
     counts = stage(counts)
     places = accumulate(counts, Slices.plan(counts, by, ["value"]), sums={"last": "copies"}, totals={"n": "copies"})
-    return extend(places, first="last - copies + 1")
+    return places.withColumn("first", F.col("last") - F.col("copies") + 1)
 
 
-def value_at(place: str, value: str = "value") -> str:
+def value_at(place: Column, value: ColumnOrName = "value") -> Column:
     """An aggregate over `ranked` values: the value at a place, counted from 1."""
-    return f"max({value}) FILTER (WHERE {place} BETWEEN first AND last)"
+    return F.max(F.when(place.between(F.col("first"), F.col("last")), as_column(value)))
 
 
-def place_of(parts: int, whole: int) -> str:
+def place_of(parts: int, whole: int) -> Column:
     """The first place that has at least `parts` in `whole` of the `n` values at or below it."""
-    return f"((n * {parts} + {whole - 1}) DIV {whole})"
+    return whole_quotient(F.col("n") * parts + (whole - 1), whole)
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -53,42 +62,50 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     the few values in between be counted away before the shuffle.
     """
     margin = 2 / _BRACKET_ACCURACY
-    sketches = sketched_quantiles(df, [], columns, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY)
-    clamped = {
-        name: f"if({is_finite(quoted(name))}, {clamp(quoted(name), *bounds)}, NULL)"
-        for name, count, bounds in sketches.collect()
-        if count
-    }
-    values = ranked(value_counts(extend(df, **clamped), columns), ["column_name"])
-    median = f"{value_at('(n + 1) DIV 2')} / 2 + {value_at('n DIV 2 + 1')} / 2"
-    return dict(summarise(values, ["column_name"], median=median).collect())
+    brackets = sketched_quantiles(df, [], columns, [0.5 - margin, 0.5 + margin], _BRACKET_ACCURACY).collect()
+    clamped = {name: F.when(is_finite(quoted(name)), clamp(quoted(name), *ends)) for name, n, ends in brackets if n}
+    lower_middle = place_of(1, 2)
+    upper_middle = F.col("n") + 1 - lower_middle
+    medians = (
+        ranked(value_counts(df.withColumns(clamped), columns), ["column_name"])
+        .groupBy("column_name")
+        .agg(value_at(lower_middle) / 2 + value_at(upper_middle) / 2)
+    )
+    return dict(medians.collect())
 
 
 def fill_missing(df: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """Replace null and NaN in each column of `fills` with its value, and count the replaced cells in `n_filled`."""
-    return extend(
-        df,
-        **{name: f"if({is_missing(quoted(name))}, {literal(fill)}, {quoted(name)})" for name, fill in fills.items()},
-        n_filled=" + ".join(f"int({is_missing(quoted(name))})" for name in fills),
-    )
+    n_filled = sum(is_missing(quoted(name)).cast("int") for name in fills)
+    return df.withColumn("n_filled", n_filled).fillna({quoted(name): fill for name, fill in fills.items()})
 
 
 def sketched_quantiles(
-    df: DataFrame, by: Sequence[str], columns: Sequence[str], shares: Sequence[float], accuracy: int
+    df: DataFrame, by: Sequence[ColumnOrName], columns: Sequence[str], shares: Sequence[float], accuracy: int
 ) -> DataFrame:
     """Per group and column, the number `n` of finite values and their `quantiles`, each within n / accuracy places.
 
     All columns are sketched side by side in one pass, and only sketches are shuffled.
     """
     wanted = doubles(shares)
-    profiles = ", ".join(
-        f"""struct({literal(name)} AS column_name, count({finite(quoted(name))}) AS n,
-            percentile_approx({finite(quoted(name))}, {wanted}, {accuracy}) AS quantiles)"""
-        for name in columns
-    )
-    return summarise(df, by, profiles=f"array({profiles})").selectExpr("*", "inline(profiles)").drop("profiles")
+
+    def profile(values: Column) -> dict[str, Column]:
+        return {"n": F.count(values), "quantiles": F.percentile_approx(values, wanted, accuracy)}
+
+    profiles = records("column_name", {name: profile(finite(quoted(name))) for name in columns})
+    return df.groupBy(*by).agg(profiles.alias("profiles")).select("*", F.inline("profiles")).drop("profiles")
 
 
 def midpoint_shares(points: int) -> list[float]:
     """Shares whose quantiles, weighing the same, follow a distribution function to within 1 / (2 * points)."""
     return [(i + 0.5) / points for i in range(points)]
+
+
+def percentile_profile(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The estimated `value` at each `percentile` 1..99 of each feature that has finite values."""
+    shares = [percentile / 100 for percentile in range(1, 100)]
+    return (
+        sketched_quantiles(df, [], features, shares, _PROFILE_ACCURACY)
+        .select("*", F.posexplode("quantiles").alias("place", "value"))
+        .selectExpr("column_name AS feature", "place + 1 AS percentile", "n AS n_values", "value")
+    )

@@ -1,13 +1,17 @@
 """Scoring requests: the request schema, its defaults, and model input made from it."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardrisk.functions import clock
+from cardrisk.functions.columns import let, records
 from cardrisk.functions.json_fields import json_number, json_object
-from cardrisk.functions.numbers import is_finite
-from cardrisk.functions.sql import bound, extend, extend_once, literal, summarise
+from cardrisk.functions.numbers import is_finite, is_true
+from cardrisk.operators.frames import with_column_once
 from cardrisk.schemas import COMPONENTS, VELOCITY_FIELDS
 
 SCORE_ENDPOINT = "/score"
@@ -19,42 +23,10 @@ NUMERIC_COLUMNS = ("amount", *VELOCITY_FIELDS, *COMPONENTS)
 # How payloads spell each numeric column.
 FIELD_NAMES = {column: "amount_avg_7D" if column == "amount_avg_7d" else column for column in NUMERIC_COLUMNS}
 
-IS_SCORE_CALL = f"endpoint = {literal(SCORE_ENDPOINT)}"
 
-# Of the rows of `with_outcome`, those that the service's own counter sees: valid scoring requests and metric scrapes.
-IS_COUNTED = f"accepted AND endpoint != {literal(HEALTH_ENDPOINT)}"
-
-
-def _read_body(payload: str) -> str:
-    """struct(card, numbers, absent), or null without a JSON object. A field that is not numeric reads as NaN.
-
-    Most payloads hold plain numbers and are read straight into doubles. Only those with a null, a quoted number or a
-    mistake need variants, which cost five times as much.
-    """
-    values = f"array({', '.join(f'body.{name}' for name in FIELD_NAMES.values())})"
-
-    def read_as(kind: str, number: str) -> str:
-        body = json_object(payload, {"card_id": "VARIANT", **dict.fromkeys(FIELD_NAMES.values(), kind)})
-        absent = ", ".join(f"body.{FIELD_NAMES[column]} IS NULL" for column in ("amount", *VELOCITY_FIELDS))
-        numbers = f"transform({values}, v -> if(v IS NULL, 0D, {number}))"
-        fields = f"named_struct('card', body.card_id, 'numbers', {numbers}, 'absent', array({absent}))"
-        return bound("body", body, f"if(body IS NULL, NULL, {fields})")
-
-    careful = read_as("VARIANT", f"if(is_variant_null(v), NULL, coalesce({json_number('v')}, double('nan')))")
-    return f"coalesce(if(contains({payload}, 'null'), NULL, {read_as('DOUBLE', 'v')}), {careful})"
-
-
-def _error(fields: str) -> str:
-    amount = f"{fields}.numbers[0]"
-    velocity = f"slice({fields}.numbers, 2, {len(VELOCITY_FIELDS)})"
-    components = f"slice({fields}.numbers, {2 + len(VELOCITY_FIELDS)}, {len(COMPONENTS)})"
-    return f"""CASE
-        WHEN {fields} IS NULL THEN 'body'
-        WHEN schema_of_variant({fields}.card) NOT IN ('STRING', 'VOID') THEN 'card_id'
-        WHEN {fields}.absent[0] OR ({is_finite(amount)} AND {amount} >= 0) IS NOT TRUE THEN 'amount'
-        WHEN exists({velocity}, x -> NOT {is_finite("x")}) THEN 'velocity'
-        WHEN exists({components}, x -> {is_finite("x")} IS NOT TRUE) THEN 'component'
-    END"""
+def scoring_calls(calls: DataFrame) -> DataFrame:
+    """The calls that ask for a score."""
+    return calls.filter(F.col("endpoint") == SCORE_ENDPOINT)
 
 
 def parse_payloads(calls: DataFrame) -> DataFrame:
@@ -64,64 +36,119 @@ def parse_payloads(calls: DataFrame) -> DataFrame:
     other columns are then null. An absent number is 0.0, and a velocity field may be sent as null, which is kept.
     `absent_velocity` says for each velocity field whether it was left out. Works on streams too.
     """
-    checked = bound("f", _read_body("payload"), f"named_struct('error', {_error('f')}, 'fields', f)")
-    parsed = extend_once(calls, "_checked", checked)
-    return extend(parsed, _fields="if(_checked.error IS NULL, _checked.fields, NULL)").selectExpr(
-        *calls.columns,
-        "_checked.error AS error",
-        "string(_fields.card) AS card_id",
-        *(f"_fields.numbers[{i}] AS {column}" for i, column in enumerate(NUMERIC_COLUMNS)),
-        f"slice(_fields.absent, 2, {len(VELOCITY_FIELDS)}) AS absent_velocity",
+    checked = let(_read_body(F.col("payload")), lambda body: F.struct(_error(body).alias("error"), body.alias("body")))
+    error, body = F.col("_checked.error"), F.col("_valid_body")
+    numbers = body["numbers"]
+    return (
+        with_column_once(calls, "_checked", checked)
+        .withColumn("_valid_body", F.when(error.isNull(), F.col("_checked.body")))
+        .select(
+            *calls.columns,
+            error.alias("error"),
+            body["card"].cast("string").alias("card_id"),
+            *(numbers[place].alias(column) for place, column in enumerate(NUMERIC_COLUMNS)),
+            body["absent_velocity"].alias("absent_velocity"),
+        )
+    )
+
+
+def _read_body(payload: Column) -> Column:
+    """The payload's fields, or null without a JSON object. A field that is not numeric reads as NaN.
+
+    Most payloads hold plain numbers and are read straight into doubles. Only those with a null, a quoted number or a
+    mistake need variants, which cost five times as much.
+    """
+
+    def from_variant(value: Column) -> Column:
+        return F.when(~F.is_variant_null(value), F.coalesce(json_number(value), F.lit(math.nan)))
+
+    plain = F.when(~payload.contains("null"), _read_fields(payload, T.DoubleType(), lambda value: value))
+    return F.coalesce(plain, _read_fields(payload, T.VariantType(), from_variant))
+
+
+def _read_fields(payload: Column, kind: T.DataType, to_double: Callable[[Column], Column]) -> Column:
+    """A struct of `card`, the `numbers` of `NUMERIC_COLUMNS`, `has_amount` and `absent_velocity`."""
+
+    def gather(body: Column) -> Column:
+        sent = {column: body[name] for column, name in FIELD_NAMES.items()}
+        numbers = F.transform(F.array(*sent.values()), lambda x: F.when(x.isNull(), 0.0).otherwise(to_double(x)))
+        fields = F.struct(
+            body["card_id"].alias("card"),
+            numbers.alias("numbers"),
+            sent["amount"].isNotNull().alias("has_amount"),
+            F.array(*(sent[column].isNull() for column in VELOCITY_FIELDS)).alias("absent_velocity"),
+        )
+        return F.when(body.isNotNull(), fields)
+
+    return let(json_object(payload, {"card_id": T.VariantType(), **dict.fromkeys(FIELD_NAMES.values(), kind)}), gather)
+
+
+def _error(body: Column) -> Column:
+    numbers = body["numbers"]
+    amount = numbers[0]
+    velocity = F.slice(numbers, 2, len(VELOCITY_FIELDS))
+    components = F.slice(numbers, -len(COMPONENTS), len(COMPONENTS))
+    return (
+        F.when(body.isNull(), "body")
+        .when(~F.schema_of_variant(body["card"]).isin("STRING", "VOID"), "card_id")
+        .when(~is_true(body["has_amount"] & is_finite(amount) & (amount >= 0)), "amount")
+        .when(F.exists(velocity, lambda value: ~is_finite(value)), "velocity")
+        .when(F.exists(components, lambda value: ~is_true(is_finite(value))), "component")
     )
 
 
 def checked_requests(calls: DataFrame) -> DataFrame:
     """Every scoring request once, parsed. Repeated deliveries are exact copies and collapse before the shuffle."""
-    return parse_payloads(calls.filter(IS_SCORE_CALL).select("request_id", "ts", "payload").distinct())
+    return parse_payloads(scoring_calls(calls).select("request_id", "ts", "payload").distinct())
 
 
 def valid_requests(calls: DataFrame, columns: Sequence[str] = ("card_id", *NUMERIC_COLUMNS)) -> DataFrame:
     """Every valid scoring request once, as `request_id`, `ts` and `columns`. Payloads are not shuffled."""
-    valid = parse_payloads(calls.filter(IS_SCORE_CALL)).filter("error IS NULL")
-    return valid.selectExpr("request_id", "ts", *columns).distinct()
+    valid = parse_payloads(scoring_calls(calls)).filter(F.isnull("error"))
+    return valid.select("request_id", "ts", *columns).distinct()
 
 
 def with_outcome(calls: DataFrame) -> DataFrame:
     """Each delivery as `request_id`, `ts`, `endpoint` and whether the service has `accepted` it."""
-    always_served = f"endpoint IN ({literal(METRICS_ENDPOINT)}, {literal(HEALTH_ENDPOINT)})"
-    accepted = f"if({IS_SCORE_CALL}, error IS NULL, {always_served})"
-    return parse_payloads(calls).selectExpr("request_id", "ts", "endpoint", f"{accepted} AS accepted")
+    endpoint = F.col("endpoint")
+    always_served = endpoint.isin(METRICS_ENDPOINT, HEALTH_ENDPOINT)
+    accepted = F.when(endpoint == SCORE_ENDPOINT, F.isnull("error")).otherwise(always_served)
+    return parse_payloads(calls).select("request_id", "ts", "endpoint", accepted.alias("accepted"))
 
 
-def counted_requests(calls: DataFrame) -> DataFrame:
-    """The requests that the service counts, each once."""
-    return with_outcome(calls).filter(IS_COUNTED).drop("accepted").distinct()
+def counted_deliveries(calls: DataFrame) -> DataFrame:
+    """The deliveries that the service's own counter sees: valid scoring requests and metric scrapes."""
+    return with_outcome(calls).filter(F.col("accepted") & (F.col("endpoint") != HEALTH_ENDPOINT)).drop("accepted")
 
 
 def hourly_outcomes(calls: DataFrame) -> DataFrame:
     """Deliveries, distinct requests and refusals per hour and endpoint."""
-    keys = [f"{clock.hour_start('ts')} AS hour_start", "endpoint", "request_id", "accepted"]
-    return summarise(
-        summarise(with_outcome(calls), keys, deliveries="count(*)"),
-        ["hour_start", "endpoint"],
-        n_deliveries="sum(deliveries)",
-        n_requests="count(*)",
-        n_rejected="count_if(NOT accepted)",
-        rejected_share="count_if(NOT accepted) / count(*)",
+    requests, rejected = F.count("*"), F.count_if(~F.col("accepted"))
+    return (
+        with_outcome(calls)
+        .groupBy(clock.hour_start("ts").alias("hour_start"), "endpoint", "request_id", "accepted")
+        .agg(F.count("*").alias("deliveries"))
+        .groupBy("hour_start", "endpoint")
+        .agg(
+            F.sum("deliveries").alias("n_deliveries"),
+            requests.alias("n_requests"),
+            rejected.alias("n_rejected"),
+            (rejected / requests).alias("rejected_share"),
+        )
     )
 
 
-def request_inputs(features: Sequence[str]) -> list[str]:
-    """The expression for each model input over parsed requests. A name outside the request schema is 0.0."""
-    columns = {name: column for column, name in FIELD_NAMES.items()}
-    return [columns.get(name, "0D") for name in features]
+def request_inputs(features: Sequence[str], sources: Mapping[str, str] | None = None) -> Column:
+    """A model's input vector over parsed requests. A name outside the request schema is 0.0.
+
+    `sources` names other columns to take some of the `NUMERIC_COLUMNS` from.
+    """
+    columns = {name: (sources or {}).get(column, column) for column, name in FIELD_NAMES.items()}
+    return F.array(*(columns.get(name, F.lit(0.0)) for name in features)).cast("array<double>")
 
 
 def input_vectors(requests: DataFrame, feature_lists: Mapping[str, Sequence[str]]) -> DataFrame:
     """Each parsed request as the input vector of each model version, with the number of missing entries."""
-    vectors = ", ".join(
-        f"{literal(version)}, CAST(array({', '.join(request_inputs(features))}) AS ARRAY<DOUBLE>)"
-        for version, features in feature_lists.items()
-    )
-    laid_out = requests.selectExpr("request_id", f"stack({len(feature_lists)}, {vectors}) AS (model_version, features)")
-    return extend(laid_out, n_missing="size(features) - size(array_compact(features))")
+    vectors = {version: {"features": request_inputs(features)} for version, features in feature_lists.items()}
+    laid_out = requests.select("request_id", F.inline(records("model_version", vectors)))
+    return laid_out.withColumn("n_missing", F.size("features") - F.size(F.array_compact("features")))

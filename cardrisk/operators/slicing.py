@@ -1,9 +1,10 @@
 """Cut ordered groups into slices of equal size, so that no window ever holds a whole large group.
 
 Spark gives each window partition to one task and cannot split a skewed one. The operators that need order therefore
-run their windows per slice and add what the other slices contribute. Cut points are sampled once and become literals
-of the plan. Unlike the bounds of `repartitionByRange` they are the same in every branch and every retry, so nothing
-has to be materialised to keep the branches consistent.
+run their windows per slice and add what the other slices contribute. The slice number is a salt that keeps the order.
+
+Cut points are sampled once and become constants of the plan. Unlike the bounds of `repartitionByRange` they are the
+same in every branch and every retry, so nothing has to be materialised to keep the branches consistent.
 """
 
 import json
@@ -11,9 +12,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from cardrisk.functions.sql import extend, extend_once, literal
+from cardrisk.functions.columns import ColumnOrName, as_column
+from cardrisk.operators.frames import with_column_once
 
 SLICE = "_slice"
 
@@ -34,20 +37,27 @@ def slice_count(spark: SparkSession, rows: int) -> int:
     return min(MAX_SLICES, max(2, for_cores, math.ceil(rows / TARGET_SLICE_ROWS)))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Slices:
-    """Ranges of (hash of the group, sort key). Without cuts, every group stays whole."""
+    """Ranges of the key (hash of the group, sort order). Without cuts, every group stays whole.
+
+    Attributes:
+        by: The columns that make a group.
+        order: The ascending sort order within a group.
+        cuts: The keys at which the second and later slices begin, as JSON and in ascending order.
+        key_type: The Spark type of those keys.
+    """
 
     by: Sequence[str]
-    order: Sequence[str]
+    order: Sequence[ColumnOrName]
     cuts: Sequence[str] = ()
     key_type: str = ""
 
     @classmethod
-    def plan(cls, df: DataFrame, by: Sequence[str], order: Sequence[str], rows: int | None = None) -> "Slices":
-        """Choose cuts for `df`, grouped by the columns `by` and sorted by the ascending expressions `order`.
+    def plan(cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], rows: int | None = None) -> "Slices":
+        """Choose cuts for `df` from a sample of its keys. The sample steers the layout and never the result.
 
-        `rows` spares a count if the caller knows the size. At most 32 keys per slice are gathered in one place.
+        `rows` spares a count if the caller knows the size. The sample has 32 keys per slice, or 4,000 if that is more.
         """
         rows = df.count() if rows is None else rows
         count = max(slice_count(df.sparkSession, rows), 1 if by else 2)
@@ -55,20 +65,15 @@ class Slices:
         if count == 1 or rows == 0:
             return whole
         share = min(1.0, max(_MIN_SAMPLES, _SAMPLES_PER_SLICE * count) / rows)
-        keys = df.sample(share, seed=0).selectExpr(f"{whole._key} AS key")
-        ith_cut = f"to_json(get(keys, int(size(keys) * i DIV {count})))"
-        evenly_spaced = f"transform(sequence(1L, {count - 1}), i -> {ith_cut})"
-        sample = keys.selectExpr("sort_array(collect_list(key)) AS keys")
-        ((cuts,),) = sample.selectExpr(f"array_compact({evenly_spaced})").collect()
-        return cls(by, order, tuple(dict.fromkeys(cuts)), keys.schema["key"].dataType.simpleString())
-
-    @property
-    def _group_hash(self) -> str:
-        return f"xxhash64({', '.join(self.by)})" if self.by else "0L"
-
-    @property
-    def _key(self) -> str:
-        return f"struct({', '.join(f'{part} AS k{i}' for i, part in enumerate((self._group_hash, *self.order)))})"
+        sample = df.sample(share, seed=0).select(whole._key().alias("key"))
+        keys = F.col("keys")
+        places = F.transform(F.sequence(F.lit(1), F.lit(count - 1)), lambda i: (i / count * F.size(keys)).cast("int"))
+        (cuts,) = (
+            sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+            .select(F.array_compact(F.transform(places, lambda place: F.to_json(F.get(keys, place)))))
+            .first()
+        )
+        return cls(by, order, tuple(dict.fromkeys(cuts)), sample.schema["key"].dataType.simpleString())
 
     @property
     def count(self) -> int:
@@ -76,27 +81,35 @@ class Slices:
         return len(self.cuts) + 1
 
     @property
-    def partition(self) -> str:
-        """The window clause for one group's rows within one slice."""
-        return f"PARTITION BY {', '.join((SLICE, *self.by))}"
+    def window(self) -> WindowSpec:
+        """The unordered window of one group's rows within one slice."""
+        return Window.partitionBy(SLICE, *self.by)
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add each row's slice number, by a binary search unrolled into one generated projection per level."""
+        """Add each row's slice number, by a binary search over the cuts with one projection per step."""
         if not self.cuts:
-            return extend(df, **{SLICE: "0"})
-        df = extend(df, _key=self._key, _node="0")
-        for level in reversed(range(len(self.cuts).bit_length())):
-            pivots = "[" + ",".join(self.cuts[2**level - 1 :: 2 ** (level + 1)]) + "]"
-            pivot = f"get(from_json({literal(pivots)}, 'array<{self.key_type}>'), _node)"
-            df = extend(df, _node=f"2 * _node + if(_key >= {pivot}, 1, 0)")
-        # A filter on the slice, pushed through these projections, would double in size at every level.
-        return extend_once(df, SLICE, "_node").drop("_key", "_node")
+            return df.withColumn(SLICE, F.lit(0))
+        key, found = F.col("_key"), F.col("_found")
+        df = df.withColumns({"_key": self._key(), "_found": F.lit(0)})
+        for step in reversed(range(len(self.cuts).bit_length())):
+            middles = self.cuts[2**step - 1 :: 2 ** (step + 1)]
+            pivots = F.from_json(F.lit(f"[{','.join(middles)}]"), f"array<{self.key_type}>")
+            df = df.withColumn("_found", 2 * found + F.when(key >= F.get(pivots, found), 1).otherwise(0))
+        # A filter on the slice, pushed through these projections, would double in size at every step.
+        return with_column_once(df, SLICE, found).drop("_key", "_found")
 
     def shuffle(self, assigned: DataFrame) -> DataFrame:
-        """Send slice i to partition i. Windows over `partition` need no further exchange."""
+        """Send slice i to partition i. Aggregates over `window` then need no further exchange."""
         return assigned.repartitionById(self.count, SLICE) if self.cuts else assigned
 
     def cut_groups(self, df: DataFrame) -> DataFrame:
         """The rows of groups that a cut runs through, with their slice. There is at most one such group per cut."""
         hashes = sorted({json.loads(cut)["k0"] for cut in self.cuts})
-        return self.assign(df.filter(f"{self._group_hash} IN ({', '.join(f'{value}L' for value in hashes)})"))
+        return self.assign(df.filter(self._group_hash().isin(hashes)))
+
+    def _group_hash(self) -> Column:
+        return F.xxhash64(*self.by) if self.by else F.lit(0).cast("long")
+
+    def _key(self) -> Column:
+        parts = (self._group_hash(), *map(as_column, self.order))
+        return F.struct(*(part.alias(f"k{i}") for i, part in enumerate(parts)))

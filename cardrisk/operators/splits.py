@@ -1,13 +1,13 @@
 """Splits and weights for training. Random choices come from seeded hashes, so they ignore row order and retries."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cardrisk.functions.numbers import draw
-from cardrisk.functions.sql import extend, literal, summarise
+from cardrisk.functions.numbers import draw, or_zero
 from cardrisk.operators.joins import lookup
 from cardrisk.operators.ordering import TimeCut, accumulate, cut_by_time, order_payments
 from cardrisk.operators.slicing import Slices
@@ -27,41 +27,52 @@ def holdout_cut(df: DataFrame, train_share: Fraction = TRAIN_SHARE) -> TimeCut:
 def split_by_time(df: DataFrame, train_share: Fraction = TRAIN_SHARE) -> tuple[DataFrame, DataFrame]:
     """The older rows and the holdout. Both are plain filters; the rows are not shuffled."""
     is_holdout = holdout_cut(df, train_share).is_newer
-    return df.filter(f"NOT {is_holdout}"), df.filter(is_holdout)
+    return df.filter(~is_holdout), df.filter(is_holdout)
 
 
 def with_time_split(df: DataFrame, train_share: Fraction = TRAIN_SHARE) -> DataFrame:
     """Add each row's `time_position` and its `split`, 'train' or 'holdout'."""
-    last_train = math.floor(df.count() * train_share)
-    return extend(order_payments(df, "time_position"), split=f"if(time_position <= {last_train}, 'train', 'holdout')")
-
-
-def _dealt(df: DataFrame, stratum: str, seed: int, column: str, choice: str) -> DataFrame:
-    """Add `column`, chosen from the row's `_place` in a random order of its stratum and the stratum's `_size`."""
-    slices = Slices.plan(df, [stratum], [draw(seed, "id"), "id"])
-    placed = accumulate(df, slices, sums={"_place": "1L"}, totals={"_size": "1L"})
-    return extend(placed, **{column: choice}).drop("_place", "_size")
+    is_train = F.col("time_position") <= math.floor(df.count() * train_share)
+    return order_payments(df, "time_position").withColumn("split", F.when(is_train, "train").otherwise("holdout"))
 
 
 def with_random_split(
     df: DataFrame, parts: Mapping[str, int] = SPLIT_PARTS, stratum: str = "label", seed: int = SEED
 ) -> DataFrame:
     """Add `split`, so that each part has its share of every stratum to within one row."""
-    whole, so_far, cases = sum(parts.values()), 0, []
-    for name, part in parts.items():
-        so_far += part
-        cases.append(f"WHEN (2 * _place - 1) * {whole} <= 2 * _size * {so_far} THEN {literal(name)}")
-    return _dealt(df, stratum, seed, "split", f"CASE {' '.join(cases)} END")
+    whole = sum(parts.values())
+
+    def part_of(place: Column, size: Column) -> Column:
+        """The first part that ends at or after the middle of the row, place - 1/2, compared in whole numbers."""
+        candidates, so_far = [], 0
+        for name, part in parts.items():
+            so_far += part
+            candidates.append(F.when((2 * place - 1) * whole <= 2 * size * so_far, name))
+        return F.coalesce(*candidates)
+
+    return _deal(df, stratum, seed, "split", part_of)
 
 
 def with_folds(df: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add `fold`, from 1. Within a label, fold sizes differ by at most one."""
-    return _dealt(df, "label", seed, "fold", f"int((_place - 1) % {folds}) + 1")
+    return _deal(df, "label", seed, "fold", lambda place, _: ((place - 1) % folds + 1).cast("int"))
+
+
+def _deal(df: DataFrame, stratum: str, seed: int, name: str, choose: Callable[[Column, Column], Column]) -> DataFrame:
+    """Add a column chosen from the row's place, from 1, in a random order of its stratum, and the stratum's size."""
+    slices = Slices.plan(df, [stratum], [draw(seed, "id"), "id"])
+    placed = accumulate(df, slices, sums={"_place": F.lit(1)}, totals={"_size": F.lit(1)})
+    return placed.withColumn(name, choose(F.col("_place"), F.col("_size"))).drop("_place", "_size")
 
 
 def with_class_weights(df: DataFrame) -> DataFrame:
     """Add the `weight` that gives every label the same total, and all rows together their number."""
-    sizes = summarise(df, ["label"], _class_rows="count(*)")
-    rows, classes = summarise(sizes, rows="coalesce(sum(_class_rows), 0)", classes="count(*)").first()
+    sizes = df.groupBy("label").agg(F.count("*").alias("_class_rows"))
+    rows, classes = sizes.agg(or_zero(F.sum("_class_rows")), F.count("*")).first()
     sized = lookup(df, sizes, ["label"], table_rows=classes)
-    return extend(sized, weight=f"{rows} / ({classes}D * _class_rows)").drop("_class_rows")
+    return sized.withColumn("weight", rows / (float(classes) * F.col("_class_rows"))).drop("_class_rows")
+
+
+def balanced_weight(is_fraud: Column, rows: int, frauds: int) -> Column:
+    """The weight that gives the `frauds` among so many `rows` the same total as the others."""
+    return rows / (2.0 * F.when(is_fraud, frauds).otherwise(rows - frauds))

@@ -4,16 +4,18 @@ Rows are counted once, by how many candidate thresholds their score reaches. Eve
 counts, of which a group has one more than there are candidates.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.confusion import CELLS, Costs, flagged
-from cardrisk.functions.sql import extend, literal, summarise
+from cardrisk.functions.confusion import CELLS, Costs, class_counts, flagged, labelled_fraud
+from cardrisk.functions.numbers import clamp, is_true
 from cardrisk.operators.evaluation import DEFAULT_THRESHOLD
-from cardrisk.operators.labels import LATEST_REPORT, labelled_decisions
+from cardrisk.operators.joins import lookup
+from cardrisk.operators.labels import labelled_decisions, latest_report
 from cardrisk.runtime import stage
 
 
@@ -25,46 +27,68 @@ class Grid:
     spacing: float = 0.01
     points: int = 99
 
-    def threshold(self, step: str) -> str:
+    def threshold(self, step: Column) -> Column:
         """The candidate with this number, from 0. In doubles, that is not always the double nearest its decimal."""
-        return f"(({step}) * {literal(self.spacing)} + {literal(self.start)})"
+        return step * self.spacing + self.start
 
-    def reached(self, score: str) -> str:
+    def reached(self, score: Column) -> Column:
         """How many candidates flag the score. Division finds the nearest; only that one needs an exact comparison."""
-        nearest = f"int(rint(({score} - {literal(self.start)}) / {literal(self.spacing)}))"
-        return f"greatest(0, least({self.points}, {nearest} + int({score} >= {self.threshold(nearest)})))"
+        nearest = F.rint((score - self.start) / self.spacing).cast("int")
+        return clamp(nearest + (score >= self.threshold(nearest)).cast("int"), 0, self.points)
 
 
-def _reach_counts(scored: DataFrame, by: Sequence[str], grid: Grid, **more: str) -> DataFrame:
-    keys = [*by, f"{grid.reached('score')} AS reached"]
-    return summarise(scored, keys, frauds="count_if(label = 1)", legits="count_if(label != 1)", **more)
+def sweeps(scored: DataFrame, by: Sequence[str] = (), grid: Grid = Grid()) -> DataFrame:
+    """Per group, the array `sweep` with step, threshold and confusion counts of every candidate."""
+    return _sweeps(_reach_counts(scored, by, grid), by, grid)
 
 
-def _sweeps(counts: DataFrame, by: Sequence[str], grid: Grid, **more: str) -> DataFrame:
-    def cell(kind: str, comparison: str) -> str:
-        return f"aggregate(bins, 0L, (total, bin) -> total + if(bin.reached {comparison} step, bin.{kind}, 0))"
+def _reach_counts(scored: DataFrame, by: Sequence[str], grid: Grid, *more: Column) -> DataFrame:
+    """The `frauds` and `legits` of each group by the number of candidates `reached`, and `more` aggregates."""
+    return scored.groupBy(*by, grid.reached(F.col("score")).alias("reached")).agg(*class_counts(), *more)
 
-    point = f"""named_struct('step', step, 'threshold', {grid.threshold("step")},
-        'tn', {cell("legits", "<=")}, 'fp', {cell("legits", ">")},
-        'fn', {cell("frauds", "<=")}, 'tp', {cell("frauds", ">")})"""
-    groups = summarise(counts, by, bins="collect_list(struct(reached, frauds, legits))", **more)
-    return extend(groups, sweep=f"transform(sequence(0, {grid.points - 1}), step -> {point})").drop("bins")
 
+def _sweeps(counts: DataFrame, by: Sequence[str], grid: Grid, *more: Column) -> DataFrame:
+    """Turn `_reach_counts` into one row per group with its `sweep`, and `more` aggregates."""
 
-def sweeps(scored: DataFrame, by: Sequence[str] = (), grid: Grid = Grid()) -> DataFrame:
-    """Per group, the array `sweep` with step, threshold and confusion counts of every candidate."""
-    return _sweeps(_reach_counts(scored, by, grid), by, grid)
+    def total(bins: Column, field: str) -> Column:
+        return F.aggregate(bins, F.lit(0).cast("long"), lambda so_far, counted: so_far + counted[field])
+
+    def point(step: Column) -> Column:
+        passed = F.filter("bins", lambda counted: counted["reached"] <= step)
+        caught = F.filter("bins", lambda counted: counted["reached"] > step)
+        return F.struct(
+            step.alias("step"),
+            grid.threshold(step).alias("threshold"),
+            total(passed, "legits").alias("tn"),
+            total(caught, "legits").alias("fp"),
+            total(passed, "frauds").alias("fn"),
+            total(caught, "frauds").alias("tp"),
+        )
 
+    return (
+        counts.groupBy(*by)
+        .agg(F.collect_list(F.struct("reached", "frauds", "legits")).alias("bins"), *more)
+        .withColumn("sweep", F.transform(F.sequence(F.lit(0), F.lit(grid.points - 1)), point))
+        .drop("bins")
+    )
 
-def _cheapest(cost_of_point: str) -> str:
-    """The point `p` of `sweep` with the lowest cost, and the lowest threshold among equals."""
-    return f"sweep[array_min(transform(sweep, p -> named_struct('cost', {cost_of_point}, 'step', p.step))).step]"
+
+def _cheapest(cost_of: Callable[[Column, Column], Column]) -> Column:
+    """The point of `sweep` with the lowest `cost_of(fp, fn)`, and the lowest threshold among equals."""
+    sweep = F.col("sweep")
+    priced = F.transform(sweep, lambda p: F.struct(cost_of(p["fp"], p["fn"]).alias("cost"), p["step"].alias("step")))
+    return F.get(sweep, F.array_min(priced)["step"])
 
 
 def sweep_table(scored: DataFrame, costs: Costs = Costs(), grid: Grid = Grid()) -> DataFrame:
     """One row per candidate with its confusion counts and cost; `is_best` marks the cheapest."""
-    chosen = extend(sweeps(scored, grid=grid), best=f"{_cheapest(costs.of('p.fp', 'p.fn'))}.step")
-    return extend(chosen.selectExpr("best", "inline(sweep)"), cost=costs.of(), is_best="step = best").drop("best")
+    return (
+        sweeps(scored, grid=grid)
+        .withColumn("best_step", _cheapest(costs.of)["step"])
+        .select("best_step", F.inline("sweep"))
+        .withColumns({"cost": costs.of(), "is_best": F.col("step") == F.col("best_step")})
+        .drop("best_step")
+    )
 
 
 def best_policy(scored: DataFrame, costs: Costs = Costs(), grid: Grid = Grid()) -> DataFrame:
@@ -72,12 +96,12 @@ def best_policy(scored: DataFrame, costs: Costs = Costs(), grid: Grid = Grid())
     return (
         sweep_table(scored, costs, grid)
         .filter("is_best")
-        .selectExpr(
-            "threshold AS best_threshold",
-            "cost AS best_cost",
+        .select(
+            F.col("threshold").alias("best_threshold"),
+            F.col("cost").alias("best_cost"),
             *CELLS,
-            f"{costs.of('1', '0')} AS cost_fp",
-            f"{costs.of('0', '1')} AS cost_fn",
+            F.lit(float(costs.false_alarm)).alias("cost_fp"),
+            F.lit(float(costs.missed_fraud)).alias("cost_fn"),
         )
     )
 
@@ -86,38 +110,24 @@ def cost_scenarios(
     scored: DataFrame, by: Sequence[str], false_alarm_costs: Sequence[int], missed_fraud_costs: Sequence[int]
 ) -> DataFrame:
     """The cheapest threshold of each group under every combination of the two unit costs."""
-    priced = (
-        sweeps(scored, by)
-        .selectExpr("*", f"explode({literal(false_alarm_costs)}) AS cost_fp")
-        .selectExpr("*", f"explode({literal(missed_fraud_costs)}) AS cost_fn")
-    )
-    return extend(priced, best=_cheapest("p.fp * cost_fp + p.fn * cost_fn")).selectExpr(
-        *by,
-        "cost_fp",
-        "cost_fn",
-        "best.threshold AS best_threshold",
-        "double(best.fp * cost_fp + best.fn * cost_fn) AS best_cost",
-        "best.fp",
-        "best.fn",
-    )
-
 
-def _knowledge_changes(decisions: DataFrame, reports: DataFrame, grid: Grid) -> DataFrame:
-    """How each night's reports change the tuning set: +1 for a decision's new verdict, -1 for the one it replaces.
+    def cost_of(fp: Column, fn: Column) -> Column:
+        return fp * F.col("cost_fp") + fn * F.col("cost_fn")
 
-    A decision has at most one change per day, however many reports it has.
-    """
-    daily = summarise(
-        reports.filter("label IS NOT NULL"),
-        ["decision_id AS id", f"{clock.day('reported_at')} AS reported_on"],
-        is_bad=f"({LATEST_REPORT}).label = 1",
-    )
-    changes = extend(daily, was_bad="lag(is_bad) OVER (PARTITION BY id ORDER BY reported_on)")
-    return changes.join(decisions, "id").selectExpr(
-        f"greatest(reported_on, {clock.day('ts')}) + 1 AS day",
-        f"{grid.reached('score')} AS reached",
-        "bigint(is_bad) - bigint(was_bad IS TRUE) AS frauds",
-        "bigint(NOT is_bad) - bigint(was_bad IS FALSE) AS legits",
+    return (
+        sweeps(scored, by)
+        .withColumn("cost_fp", F.explode(F.lit(list(false_alarm_costs))))
+        .withColumn("cost_fn", F.explode(F.lit(list(missed_fraud_costs))))
+        .withColumn("best", _cheapest(cost_of))
+        .select(
+            *by,
+            "cost_fp",
+            "cost_fn",
+            F.col("best.threshold").alias("best_threshold"),
+            cost_of(F.col("best.fp"), F.col("best.fn")).cast("double").alias("best_cost"),
+            "best.fp",
+            "best.fn",
+        )
     )
 
 
@@ -126,33 +136,74 @@ def nightly_backtest(
 ) -> DataFrame:
     """Per day, the threshold tuned on what was known at its start, and its cost beside that of the logged decisions.
 
-    Tuning sets are never built: their counts are running sums of the nightly changes, so no row is repeated per day.
+    A day before which nothing was known gets the default threshold.
     """
     final_counts = _reach_counts(
-        labelled_decisions(decisions, reports),
-        [f"{clock.day('ts')} AS day"],
+        labelled_decisions(decisions, reports).withColumn("day", clock.day("ts")),
+        ["day"],
         grid,
-        logged=costs.of_decisions("is_fraud"),
-        untuned=costs.of_decisions(flagged("score", literal(DEFAULT_THRESHOLD))),
-    )
-    totals = {"n_rows": "sum(frauds + legits)", "cost_logged": "sum(logged)", "cost_untuned": "sum(untuned)"}
-    days = stage(_sweeps(final_counts, ["day"], grid, **totals))
-
-    every_bin = extend(days.select("day"), reached=f"explode(sequence(0, {grid.points}))", frauds="0L", legits="0L")
-    changes = _knowledge_changes(decisions, reports, grid).unionByName(every_bin)
-    known = summarise(
-        changes,
-        ["day", "reached"],
-        **{kind: f"sum(sum({kind})) OVER (PARTITION BY reached ORDER BY day)" for kind in ("frauds", "legits")},
-    )
-    tuned = _sweeps(known, ["day"], grid, n_tuning="sum(frauds + legits)").selectExpr(
-        "day", "n_tuning", f"{_cheapest(costs.of('p.fp', 'p.fn'))} AS best"
+        costs.of_decisions("is_fraud").alias("cost_logged"),
+        costs.of_decisions(flagged("score", DEFAULT_THRESHOLD)).alias("cost_untuned"),
     )
-    return days.join(tuned, "day").selectExpr(
+    rows = F.sum(F.col("frauds") + F.col("legits"))
+    day_costs = [F.sum(name).alias(name) for name in ("cost_logged", "cost_untuned")]
+    days = stage(_sweeps(final_counts, ["day"], grid, rows.alias("n_rows"), *day_costs))
+
+    known = _sweeps(_known_each_morning(decisions, reports, days, grid), ["day"], grid, rows.alias("n_tuning"))
+    tuned = known.select("day", "n_tuning", _cheapest(costs.of)["step"].alias("step"))
+    is_untuned, outcome = F.col("n_tuning") == 0, F.get("sweep", "step")
+    return days.join(tuned, "day").select(
         "day",
         "n_tuning",
-        f"if(n_tuning = 0, {literal(DEFAULT_THRESHOLD)}, best.threshold) AS threshold",
+        F.when(is_untuned, DEFAULT_THRESHOLD).otherwise(outcome["threshold"]).alias("threshold"),
         "n_rows",
-        f"if(n_tuning = 0, cost_untuned, {costs.of('sweep[best.step].fp', 'sweep[best.step].fn')}) AS cost_tuned",
+        F.when(is_untuned, F.col("cost_untuned")).otherwise(costs.of(outcome["fp"], outcome["fn"])).alias("cost_tuned"),
         "cost_logged",
     )
+
+
+def _known_each_morning(decisions: DataFrame, reports: DataFrame, days: DataFrame, grid: Grid) -> DataFrame:
+    """The `_reach_counts` of the earlier decisions that had a verdict at the start of each day.
+
+    These tuning sets are never built. Each night's reports add 1 for a decision's new verdict and take 1 away for the
+    verdict that it replaces, and the counts are the running sums of those changes. So no row is repeated per day.
+    """
+    is_fraud, was_fraud = F.col("is_bad"), F.col("was_bad")
+    changes = (
+        reports.filter(F.isnotnull("label"))
+        .groupBy(F.col("decision_id").alias("id"), clock.day("reported_at").alias("reported_on"))
+        .agg(labelled_fraud(latest_report()["label"]).alias("is_bad"))
+        .withColumn("was_bad", F.lag(is_fraud).over(Window.partitionBy("id").orderBy("reported_on")))
+        .join(decisions, "id")
+        .select(
+            F.date_add(F.greatest("reported_on", clock.day("ts")), 1).alias("day"),
+            grid.reached(F.col("score")).alias("reached"),
+            (is_fraud.cast("long") - is_true(was_fraud).cast("long")).alias("frauds"),
+            ((~is_fraud).cast("long") - is_true(~was_fraud).cast("long")).alias("legits"),
+        )
+    )
+    every_bin = days.select("day", F.explode(F.sequence(F.lit(0), F.lit(grid.points))), F.lit(0), F.lit(0))
+    so_far = Window.partitionBy("reached").orderBy("day")
+    return (
+        changes.union(every_bin)
+        .groupBy("day", "reached")
+        .agg(*(F.sum(F.sum(name)).over(so_far).alias(name) for name in ("frauds", "legits")))
+    )
+
+
+def policy_changes(decisions: DataFrame, policies: DataFrame) -> DataFrame:
+    """Decide each logged score again under its version's `threshold` in `policies`, or the default without one.
+
+    `change` is 'same', 'newly_flagged' or 'newly_passed'.
+    """
+    stored = policies.select("model_version", F.col("threshold").alias("stored"))
+    threshold, was_flagged = F.coalesce("stored", F.lit(DEFAULT_THRESHOLD)), F.col("is_fraud")
+    is_same = was_flagged == flagged("score", threshold)
+    return lookup(decisions, stored, ["model_version"], "left").select(
+        "id",
+        "model_version",
+        "score",
+        threshold.alias("policy_threshold"),
+        F.isnull("stored").alias("used_default"),
+        F.when(is_same, "same").when(was_flagged, "newly_passed").otherwise("newly_flagged").alias("change"),
+    )

@@ -18,17 +18,20 @@ share one instant are spread over lanes by id.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.sql import extend, quoted, summarise
+from cardrisk.functions.columns import quoted
+from cardrisk.functions.numbers import or_zero
 from cardrisk.operators.ordering import EARLIER_ROWS, ROWS_SO_FAR
 from cardrisk.operators.slicing import SLICE, Slices
 
 # Subtracting running totals of raw doubles would let rounding errors pile up, and one huge amount blur every later
 # window. So money is summed as whole units and millionths, which add up exactly, and huge amounts are summed apart.
 _PARTS = ("_count", "_units", "_millionths", "_huge")
-_HUGE_AMOUNT = "1e12"
+_MILLION = 1e6
+_HUGE_AMOUNT = 1e12
 
 PREVIOUS = "_previous"
 
@@ -38,71 +41,84 @@ def total_columns(windows: Sequence[int]) -> list[str]:
     return [f"{part}_{hours}" for hours in windows for part in _PARTS]
 
 
-def window_count(hours: int) -> str:
-    """The number of payments in a window, from its `total_columns`."""
-    return f"double(_count_{hours})"
+def window_count(hours: int) -> Column:
+    """The number of payments in a window, as a double, from its `total_columns`."""
+    return F.col(f"_count_{hours}").cast("double")
 
 
-def window_sum(hours: int) -> str:
+def window_sum(hours: int) -> Column:
     """The sum of amounts in a window, from its `total_columns`."""
-    return f"((_units_{hours} * 1e6 + _millionths_{hours}) / 1e6 + _huge_{hours})"
+    _, units, millionths, huge = map(F.col, total_columns([hours]))
+    return (units * _MILLION + millionths) / _MILLION + huge
 
 
 def trailing_totals(events: DataFrame, by: Sequence[str], windows: Sequence[int], rows: int | None = None) -> DataFrame:
-    """Add `total_columns` for windows of so many hours, and `PREVIOUS`, the time of the group's last earlier payment.
+    """Add `total_columns` for each window, and `PREVIOUS`, the time of the group's last earlier payment.
 
-    Events have a time `_micros`, a tie-break `_tie` and an amount `_paid`. One with a null amount only looks at the
-    history and is no part of it. A window holds the event itself and, at the same time, lower tie-breaks only.
+    A window holds the event itself and, of other events at the same time, those with a lower tie-break.
+
+    Args:
+        events: Rows with a time `_micros`, a tie-break `_tie` and an amount `_paid`. An event with a null amount only
+            looks at the history and is no part of it.
+        by: The columns that make a group, usually the card.
+        windows: The windows' lengths in hours.
+        rows: The number of events, if the caller knows it.
     """
-    lanes = Slices.plan(events, by, [f"pmod(_micros, {clock.HOUR})", "_micros", "_tie"], rows)
+    lanes = Slices.plan(events, by, [F.pmod("_micros", F.lit(clock.HOUR)), "_micros", "_tie"], rows)
+    in_order = lanes.window.orderBy("_micros", "_tie")
+    so_far = in_order.rowsBetween(*ROWS_SO_FAR)
+    running = _running_totals(so_far) | {PREVIOUS: F.max("_paid_at").over(in_order.rowsBetween(*EARLIER_ROWS))}
     laned = lanes.assign(events)
-    in_order = f"{lanes.partition} ORDER BY _micros, _tie"
-    running = {f"{part}_so_far": f"sum({part}) OVER ({in_order} {ROWS_SO_FAR})" for part in _PARTS}
-    running[PREVIOUS] = f"max(_paid_at) OVER ({in_order} {EARLIER_ROWS})"
     if lanes.cuts:
         laned = laned.unionByName(_other_lanes(events, lanes, windows), allowMissingColumns=True)
-        running["_others"] = f"last(_cell, true) OVER ({in_order} {ROWS_SO_FAR})"
+        running["_others"] = F.last("_cell", ignorenulls=True).over(so_far)
 
-    so_far = extend(_split_amounts(lanes.shuffle(laned)), **running)
-    totals = _subtract_expired(so_far, f"{lanes.partition} ORDER BY _micros", windows)
+    counted = _split_amounts(lanes.shuffle(laned)).withColumns(running)
+    totals = _subtract_expired(counted, lanes.window.orderBy("_micros"), windows)
     if lanes.cuts:
-        totals = extend(
-            totals.filter("_cell IS NULL"),
-            **{name: f"{name} + coalesce(_others.{name}, 0)" for name in total_columns(windows)},
-            **{PREVIOUS: f"greatest({PREVIOUS}, _others.{PREVIOUS})"},
+        totals = totals.filter(F.isnull("_cell")).withColumns(
+            {name: F.col(name) + or_zero(f"_others.{name}") for name in total_columns(windows)}
+            | {PREVIOUS: F.greatest(PREVIOUS, f"_others.{PREVIOUS}")}
         )
-    return totals.selectExpr(*map(quoted, events.columns), *total_columns(windows), PREVIOUS)
+    return totals.select(*map(quoted, events.columns), *total_columns(windows), PREVIOUS)
 
 
 def _split_amounts(events: DataFrame) -> DataFrame:
-    ordinary = f"if(abs(_paid) < {_HUGE_AMOUNT}, _paid, 0D)"
-    units = f"rint({ordinary})"
-    millionths = f"({ordinary} - {units}) * 1e6"
-    has_six_decimals = f"({units} * 1e6 + rint({millionths})) / 1e6 = {ordinary}"
-    return extend(
-        events,
-        _paid_at="if(_paid IS NULL, NULL, _micros)",
-        _count="if(_paid IS NULL, 0L, 1L)",
-        _units=units,
-        _millionths=f"if({has_six_decimals}, rint({millionths}), {millionths})",
-        _huge=f"coalesce(_paid - {ordinary}, 0D)",
+    """Add `_PARTS`, and `_paid_at` for the events that are payments."""
+    paid = F.col("_paid")
+    ordinary = F.when(F.abs(paid) < _HUGE_AMOUNT, paid).otherwise(0.0)
+    units = F.rint(ordinary)
+    millionths = (ordinary - units) * _MILLION
+    has_six_decimals = (units * _MILLION + F.rint(millionths)) / _MILLION == ordinary
+    return events.withColumns(
+        {
+            "_paid_at": F.when(paid.isNotNull(), F.col("_micros")),
+            "_count": paid.isNotNull().cast("long"),
+            "_units": units,
+            "_millionths": F.when(has_six_decimals, F.rint(millionths)).otherwise(millionths),
+            "_huge": or_zero(paid - ordinary),
+        }
     )
 
 
-def _difference(total: str, part: str) -> str:
+def _running_totals(so_far: WindowSpec) -> dict[str, Column]:
+    return {f"{part}_so_far": F.sum(part).over(so_far) for part in _PARTS}
+
+
+def _difference(total: Column, part: Column) -> Column:
     """Equal totals differ by 0 even after an infinite amount, which so stays out of windows that don't hold it."""
-    return f"if({total} = {part}, 0, {total} - coalesce({part}, 0))"
+    return F.when(total == part, 0).otherwise(total - or_zero(part))
 
 
-def _subtract_expired(so_far: DataFrame, by_time: str, windows: Sequence[int]) -> DataFrame:
-    """Turn the running totals `<part>_so_far` into window totals. The clause `by_time` orders by microseconds."""
+def _subtract_expired(counted: DataFrame, by_micros: WindowSpec, windows: Sequence[int]) -> DataFrame:
+    """Turn `_running_totals` into `total_columns`."""
     expired, totals = {}, {}
     for hours in windows:
-        frame = f"{by_time} RANGE BETWEEN UNBOUNDED PRECEDING AND {hours * clock.HOUR} PRECEDING"
+        before_window = by_micros.rangeBetween(Window.unboundedPreceding, -hours * clock.HOUR)
         for part, name in zip(_PARTS, total_columns([hours])):
-            expired[name] = f"sum({part}) OVER ({frame})"
-            totals[name] = _difference(f"{part}_so_far", name)
-    return extend(extend(so_far, **expired), **totals)
+            expired[name] = F.sum(part).over(before_window)
+            totals[name] = _difference(F.col(f"{part}_so_far"), F.col(name))
+    return counted.withColumns(expired).withColumns(totals)
 
 
 def _other_lanes(events: DataFrame, lanes: Slices, windows: Sequence[int]) -> DataFrame:
@@ -111,27 +127,23 @@ def _other_lanes(events: DataFrame, lanes: Slices, windows: Sequence[int]) -> Da
     That is the window over all of the group's cells minus the window over the lane's own. A group has at most
     hours x lanes cells, however many payments it has.
     """
-    cells = summarise(
-        _split_amounts(lanes.cut_groups(events)),
-        [*lanes.by, SLICE, f"{clock.floor_to('_micros', clock.HOUR)} AS _hour"],
-        **{part: f"sum({part})" for part in _PARTS},
-        _paid_at="max(_paid_at)",
+    cells = (
+        _split_amounts(lanes.cut_groups(events))
+        .groupBy(*lanes.by, SLICE, clock.floor_to("_micros", clock.HOUR).alias("_hour"))
+        .agg(*(F.sum(part).alias(part) for part in _PARTS), F.max("_paid_at").alias("_paid_at"))
+        # Within an hour, lanes follow each other in time, so this orders all cells of a group.
+        .withColumn("_place", F.col("_hour") + F.col(SLICE))
     )
-    # Within an hour, lanes follow each other in time, so this orders all cells of a group.
-    cells = extend(cells, _place=f"_hour + {SLICE}")
-    in_group, in_lane = f"PARTITION BY {', '.join(lanes.by)} ORDER BY _place", f"{lanes.partition} ORDER BY _place"
 
-    def totals(df: DataFrame, by_time: str) -> DataFrame:
-        running = {f"{part}_so_far": f"sum({part}) OVER ({by_time})" for part in _PARTS}
-        return _subtract_expired(extend(df, **running), by_time, windows)
+    def window_totals(df: DataFrame, in_order: WindowSpec) -> DataFrame:
+        return _subtract_expired(df.withColumns(_running_totals(in_order)), in_order, windows)
 
     names = total_columns(windows)
-    all_lanes = extend(
-        totals(cells, in_group),
-        _all=f"struct({', '.join(names)})",
-        **{PREVIOUS: f"max(_paid_at) OVER ({in_group} {EARLIER_ROWS})"},
+    in_group = Window.partitionBy(*lanes.by).orderBy("_place")
+    all_lanes = window_totals(cells, in_group).withColumns(
+        {"_all": F.struct(*names), PREVIOUS: F.max("_paid_at").over(in_group.rowsBetween(*EARLIER_ROWS))}
     )
-    others = ", ".join(f"{_difference(f'_all.{name}', name)} AS {name}" for name in names)
-    return totals(all_lanes, in_lane).selectExpr(
-        *lanes.by, SLICE, "_hour AS _micros", f"struct({others}, {PREVIOUS}) AS _cell"
+    others = [_difference(F.col(f"_all.{name}"), F.col(name)).alias(name) for name in names]
+    return window_totals(all_lanes, lanes.window.orderBy("_place")).select(
+        *lanes.by, SLICE, F.col("_hour").alias("_micros"), F.struct(*others, PREVIOUS).alias("_cell")
     )

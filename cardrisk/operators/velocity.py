@@ -4,14 +4,16 @@ A payment's window of length w holds its card's payments with a time in (ts - w,
 payments at the same instant it holds only those with a lower id.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.numbers import ratio
-from cardrisk.functions.sql import extend, literal, quoted, summarise
+from cardrisk.functions.columns import named, quoted
+from cardrisk.functions.numbers import is_true, or_zero, ratio
 from cardrisk.operators.ordering import accumulate
 from cardrisk.operators.slicing import Slices
 from cardrisk.operators.trailing import PREVIOUS, total_columns, trailing_totals, window_count, window_sum
@@ -25,6 +27,9 @@ MEAN_OFFSET = 1e-6
 # No feature looks further back than the capped gap, which is longer than the longest window.
 REACH = LONGEST_GAP_SECONDS * clock.SECOND
 
+# The block of `velocity_on_arrival` that holds the payments which arrived in time order.
+_ON_TIME = 0
+
 
 @dataclass(frozen=True)
 class GapRule:
@@ -35,108 +40,126 @@ class GapRule:
 
 
 TRAINING_GAPS = GapRule(first=float(LONGEST_GAP_SECONDS), cap=float(LONGEST_GAP_SECONDS))
-MONITORING_GAPS = GapRule(first=0.0, cap=float("inf"))
+MONITORING_GAPS = GapRule(first=0.0, cap=math.inf)
 
 
 def with_velocity(payments: DataFrame, gaps: GapRule = TRAINING_GAPS, rows: int | None = None) -> DataFrame:
     """Add the velocity fields to rows with `id`, `ts`, `card_id` and `amount`; `rows` is their number if known."""
-    return _fields(_card_totals(payments, WINDOW_HOURS, rows), gaps)
+    return _fields(trailing_totals(payments.withColumns(_as_events()), ["card_id"], WINDOW_HOURS, rows), gaps)
 
 
 def with_rolling(payments: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Add `tx_count_<n>h`, `amount_sum_<n>h` and `amount_avg_<n>h` for any windows of n hours, to try new features."""
-    measures = [
-        f"{sql} AS {name}_{hours}h"
-        for hours in windows
-        for name, sql in (
-            ("tx_count", window_count(hours)),
-            ("amount_sum", window_sum(hours)),
-            ("amount_avg", f"{window_sum(hours)} / {window_count(hours)}"),
-        )
-    ]
-    return _card_totals(payments, windows).selectExpr(*map(quoted, payments.columns), *measures)
-
-
-def _card_totals(payments: DataFrame, windows: Sequence[int], rows: int | None = None) -> DataFrame:
-    events = extend(payments, _micros=clock.micros("ts"), _tie="id", _paid="amount")
-    return trailing_totals(events, ["card_id"], windows, rows)
+    measures = {}
+    for hours in windows:
+        count, spent = window_count(hours), window_sum(hours)
+        measures |= {f"tx_count_{hours}h": count, f"amount_sum_{hours}h": spent, f"amount_avg_{hours}h": spent / count}
+    totals = trailing_totals(payments.withColumns(_as_events()), ["card_id"], windows)
+    return totals.select(*map(quoted, payments.columns), *named(measures))
 
 
 def velocity_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Set the velocity fields of each request as if it were one more payment of its card in `history`.
 
     It follows all payments up to its own time. Requests don't see each other, and a null card has no history.
+    Requests and payments go through the windows together, which spares a join between them.
     """
-    start, end = summarise(requests, **{f: f"coalesce({clock.micros(f'{f}(ts)')}, 0)" for f in ("min", "max")}).first()
-    within_reach = history.filter(f"ts BETWEEN {clock.from_micros(start - REACH)} AND {clock.from_micros(end)}")
-    asking = extend(requests, _micros=clock.micros("ts"), _tie="struct(1 AS turn, request_id AS id)")
-    paying = within_reach.selectExpr(
-        "card_id", f"{clock.micros('ts')} AS _micros", "struct(0 AS turn, id) AS _tie", "amount AS _paid"
-    )
-    totals = trailing_totals(asking.unionByName(paying, allowMissingColumns=True), ["card_id"], WINDOW_HOURS)
-    return _fields(totals.filter("_tie.turn = 1"), TRAINING_GAPS, own_count="1", own_amount="amount")
+    start, end = requests.agg(or_zero(clock.micros(F.min("ts"))), or_zero(clock.micros(F.max("ts")))).first()
+    within_reach = history.filter(F.col("ts").between(clock.from_micros(start - REACH), clock.from_micros(end)))
 
+    def placed(turn: int, id_column: str) -> dict[str, Column]:
+        tie = F.struct(F.lit(turn).alias("turn"), F.col(id_column).alias("id"))
+        return {"_micros": clock.micros("ts"), "_tie": tie}
 
-def velocity_on_arrival(payments: DataFrame, history: DataFrame | None = None, rows: int | None = None) -> DataFrame:
+    paying = within_reach.select("card_id", *named(placed(0, "id")), F.col("amount").alias("_paid"))
+    events = requests.withColumns(placed(1, "request_id")).unionByName(paying, allowMissingColumns=True)
+    totals = trailing_totals(events, ["card_id"], WINDOW_HOURS).filter(F.col("_tie.turn") == 1)
+    return _fields(totals, TRAINING_GAPS, add_own_amount=True)
+
+
+def velocity_on_arrival(payments: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Add the velocity fields that each payment had when it arrived: from `history` and lower ids only.
 
     A payment is late if its card had already shown a later time. All others arrive in time order, so plain windows
-    count them correctly for everyone. The late ones are numbered per card and filed in the nodes of a Fenwick tree,
-    where any "first k late payments" is the union of at most log2(k) + 1 nodes. Each node is one more group of
-    trailing windows. The work grows with n log(late payments), and no pairs of payments are formed.
+    count them correctly for everyone. The late ones are filed in blocks such that the late payments which any payment
+    may see are a few whole blocks. Each block is one more group of trailing windows, and a payment adds up what it
+    finds in its blocks. The work grows with n log(late payments), and no pairs of payments are formed.
     """
-    columns = ["card_id", f"{clock.micros('ts')} AS _micros", "id AS _tie", "amount AS _paid"]
-    arrivals = payments.selectExpr(*columns)
-    slices = Slices.plan(arrivals, ["card_id"], ["_tie"], rows)
-    arrivals = accumulate(arrivals, slices, earlier_max={"newest": "_micros"})
-    arrivals = extend(arrivals, late="if(_micros < newest, 1L, 0L)")
-    arrivals = accumulate(arrivals, slices, sums={"k": "late"}, totals={"all_late": "late"})
-
-    bits = "sequence(0, length(bin(all_late)) - 1)"
-    reads = f"transform(filter({bits}, b -> getbit(k, b) = 1), b -> shiftleft(shiftright(k, b), b))"
-    covers = f"transform(filter({bits}, b -> getbit(k - 1, b) = 0), b -> shiftleft(shiftright(k - 1, b) + 1, b))"
-    nodes = extend(
-        arrivals,
-        reads=f"array_prepend({reads}, 0L)",
-        filed_in=f"if(late = 1, filter({covers}, node -> node <= all_late), array(0L))",
-    )
-    events = nodes.selectExpr("*", "explode(array_union(reads, filed_in)) AS node").selectExpr(
-        "card_id",
-        "_micros",
-        "_tie",
-        "if(array_contains(filed_in, node), _paid, NULL) AS _paid",
-        "node",
-        "array_contains(reads, node) AS asks",
-    )
+    columns = ["card_id", *named(_as_events())]
+    events = _visit_blocks(_count_late(payments.select(*columns)))
     if history is not None:
-        events = events.unionByName(history.selectExpr(*columns, "0L AS node", "false AS asks"))
-    totals = summarise(
-        trailing_totals(stage(events), ["card_id", "node"], WINDOW_HOURS).filter("asks"),
-        ["_tie AS id", "_micros"],
-        **{total: f"sum({total})" for total in total_columns(WINDOW_HOURS)},
-        **{PREVIOUS: f"max({PREVIOUS})"},
+        seen_by_all = history.select(*columns, F.lit(_ON_TIME).alias("block"), F.lit(False).alias("asks"))
+        events = events.unionByName(seen_by_all)
+    totals = (
+        trailing_totals(stage(events), ["card_id", "block"], WINDOW_HOURS)
+        .filter("asks")
+        .groupBy(F.col("_tie").alias("id"), "_micros")
+        .agg(*(F.sum(name).alias(name) for name in total_columns(WINDOW_HOURS)), F.max(PREVIOUS).alias(PREVIOUS))
     )
     return _fields(payments.join(totals, "id"), TRAINING_GAPS)
 
 
-def _fields(totals: DataFrame, gaps: GapRule, own_count: str = "0", own_amount: str = "0") -> DataFrame:
-    """Derive the velocity fields from window totals, adding the row's own share where they leave it out."""
+def _as_events() -> dict[str, Column]:
+    """The columns that `trailing_totals` wants, for payments."""
+    return {"_micros": clock.micros("ts"), "_tie": F.col("id"), "_paid": F.col("amount")}
 
-    def count(hours: int) -> str:
-        return f"({window_count(hours)} + {own_count})"
 
-    def spent(hours: int) -> str:
-        return f"({window_sum(hours)} + {own_amount})"
+def _count_late(events: DataFrame) -> DataFrame:
+    """Add `is_late`, and the card's late payments up to this arrival, `late_so_far`, and in all, `late_total`."""
+    by_arrival = Slices.plan(events, ["card_id"], ["_tie"])
+    seen = accumulate(events, by_arrival, earlier_max={"newest": "_micros"})
+    marked = seen.withColumn("is_late", is_true(F.col("_micros") < F.col("newest")))
+    one_if_late = F.col("is_late").cast("long")
+    return accumulate(marked, by_arrival, sums={"late_so_far": one_if_late}, totals={"late_total": one_if_late})
+
+
+def _visit_blocks(arrivals: DataFrame) -> DataFrame:
+    """One event per payment and `block` that it is filed in, with its amount, or that it `asks` about.
+
+    The blocks are those of a Fenwick tree. Block n ends with a card's nth late payment, and is as long as the lowest
+    set bit of n. So the first 13 = 0b1101 late payments are the blocks 8 (1..8), 12 (9..12) and 13.
+    """
+    so_far, total = F.col("late_so_far"), F.col("late_total")
+    lengths = F.transform(F.sequence(F.lit(0), F.length(F.bin(total)) - 1), lambda bit: (2**bit).cast("long"))
+    seen = F.transform(
+        F.filter(lengths, lambda length: so_far.bitwiseAND(length) != 0), lambda length: clock.floor_to(so_far, length)
+    )
+    holding = F.transform(
+        F.filter(lengths, lambda length: (so_far - 1).bitwiseAND(length) == 0),
+        lambda length: clock.floor_to(so_far - 1, length) + length,
+    )
+    filed_in = F.when(F.col("is_late"), F.filter(holding, lambda end: end <= total)).otherwise(F.lit([_ON_TIME]))
+    block = F.col("block")
+    return (
+        arrivals.withColumns({"asks_about": F.array_prepend(seen, _ON_TIME), "filed_in": filed_in})
+        .withColumn("block", F.explode(F.array_union("asks_about", "filed_in")))
+        .select(
+            "card_id",
+            "_micros",
+            "_tie",
+            F.when(F.array_contains("filed_in", block), F.col("_paid")).alias("_paid"),
+            block,
+            F.array_contains("asks_about", block).alias("asks"),
+        )
+    )
+
 
-    gap = f"least((_micros - {PREVIOUS}) / {clock.SECOND}, {literal(gaps.cap)})"
-    weekly_mean = f"try_divide({spent(168)}, {count(168)})"
-    return extend(
-        totals,
-        time_since_prev_tx=f"if({PREVIOUS} IS NULL, {literal(gaps.first)}, {gap})",
-        tx_count_1h=count(1),
-        tx_count_24h=count(24),
-        amount_sum_1h=spent(1),
-        amount_sum_24h=spent(24),
-        amount_avg_7d=weekly_mean,
-        amount_vs_avg_7d=ratio("amount", f"{weekly_mean} + {literal(MEAN_OFFSET)}"),
-    ).drop("_micros", "_tie", "_paid", PREVIOUS, *total_columns(WINDOW_HOURS))
+def _fields(totals: DataFrame, gaps: GapRule, add_own_amount: bool = False) -> DataFrame:
+    """Derive the velocity fields from window totals. `add_own_amount` is for rows that the totals leave out."""
+    count = {hours: window_count(hours) for hours in WINDOW_HOURS}
+    spent = {hours: window_sum(hours) for hours in WINDOW_HOURS}
+    if add_own_amount:
+        count = {hours: others + 1 for hours, others in count.items()}
+        spent = {hours: others + F.col("amount") for hours, others in spent.items()}
+    gap = (F.col("_micros") - F.col(PREVIOUS)) / clock.SECOND
+    weekly_mean = F.try_divide(spent[168], count[168])
+    fields = {
+        "time_since_prev_tx": F.when(gap.isNull(), gaps.first).otherwise(F.least(gap, F.lit(gaps.cap))),
+        "tx_count_1h": count[1],
+        "tx_count_24h": count[24],
+        "amount_sum_1h": spent[1],
+        "amount_sum_24h": spent[24],
+        "amount_avg_7d": weekly_mean,
+        "amount_vs_avg_7d": ratio("amount", weekly_mean + MEAN_OFFSET),
+    }
+    return totals.withColumns(fields).drop("_micros", "_tie", "_paid", PREVIOUS, *total_columns(WINDOW_HOURS))

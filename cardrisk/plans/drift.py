@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.functions.sql import extend
 from cardrisk.jobs import reports
 from cardrisk.operators import distances
 from cardrisk.operators.drift import (
+    PER_COLUMN,
     Comparison,
     DriftRules,
     for_every_column,
@@ -15,7 +15,7 @@ from cardrisk.operators.drift import (
     shared_columns,
 )
 from cardrisk.operators.drift_over_time import daily_score_drift, daily_screen, weekly_drift
-from cardrisk.operators.quantiles import sketched_quantiles
+from cardrisk.operators.quantiles import percentile_profile
 from cardrisk.operators.velocity import with_velocity
 from cardrisk.plans.output import output_folder, publish
 from cardrisk.schemas import COMPONENTS, FEATURES, MEASURES
@@ -23,8 +23,6 @@ from cardrisk.sources.folder import BASELINE, PAYMENTS, DataFolder
 
 _RULES = DriftRules()
 _CATEGORICAL = ("card_id", "label")
-_COLUMN = ["column_name"]
-_PROFILE_ACCURACY = 4_000
 
 
 def _sides(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -56,33 +54,32 @@ def drift_test_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the drift of the amount and of every component by the exact normalised Wasserstein distance."""
     counts = paired_counts(*_sides(spark, data_dir, spread=True), MEASURES)
-    return extend(for_every_column(distances.wasserstein(counts, _COLUMN), MEASURES), drifted=_RULES.too_far())
+    return for_every_column(distances.wasserstein(counts, PER_COLUMN), MEASURES).withColumn("drifted", _RULES.too_far())
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the amount and every component for drift with the two-sample Kolmogorov-Smirnov test."""
-    tests = distances.kolmogorov_smirnov(paired_counts(*_sides(spark, data_dir, spread=True), MEASURES), _COLUMN)
-    return extend(for_every_column(tests, MEASURES), drifted=_RULES.significant())
+    tests = distances.kolmogorov_smirnov(paired_counts(*_sides(spark, data_dir, spread=True), MEASURES), PER_COLUMN)
+    return for_every_column(tests, MEASURES).withColumn("drifted", _RULES.significant())
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the drift of cards and labels by the Jensen-Shannon distance between their shares."""
     counts = paired_counts(*_sides(spark, data_dir), _CATEGORICAL, as_text=True)
-    scores = distances.jensen_shannon(counts, _COLUMN, len(_CATEGORICAL))
-    return extend(for_every_column(scores, _CATEGORICAL), drifted=_RULES.too_far())
+    scores = distances.jensen_shannon(counts, PER_COLUMN, len(_CATEGORICAL))
+    return for_every_column(scores, _CATEGORICAL).withColumn("drifted", _RULES.too_far())
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the current counts of cards and labels fit the baseline's shares."""
     counts = paired_counts(*_sides(spark, data_dir), _CATEGORICAL, as_text=True)
-    tests = distances.chi_square(counts, _COLUMN, len(_CATEGORICAL))
-    return extend(for_every_column(tests, _CATEGORICAL), drifted=_RULES.significant())
+    tests = distances.chi_square(counts, PER_COLUMN, len(_CATEGORICAL))
+    return for_every_column(tests, _CATEGORICAL).withColumn("drifted", _RULES.significant())
 
 
 def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the fraud rate, or any component's rate of missing values, has changed."""
-    tests = extend(rate_changes(*_sides(spark, data_dir), COMPONENTS), drifted=_RULES.significant())
-    return tests.select(*_COLUMN, *distances.SIZES, "share_baseline", "share_current", "z", "p_value", "drifted")
+    return rate_changes(*_sides(spark, data_dir), COMPONENTS).withColumn("drifted", _RULES.significant())
 
 
 def column_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +105,5 @@ def daily_drift_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_quantiles_approx(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store each baseline feature's percentiles as a small profile for drift checks and dashboards."""
-    shares = [percentile / 100 for percentile in range(1, 100)]
-    baseline = DataFolder(spark, data_dir).baseline(spread=True)
-    sketches = sketched_quantiles(baseline, [], FEATURES, shares, _PROFILE_ACCURACY)
-    profile = sketches.selectExpr("*", "posexplode(quantiles) AS (place, value)").selectExpr(
-        "column_name AS feature", "place + 1 AS percentile", "n AS n_values", "value"
-    )
+    profile = percentile_profile(DataFolder(spark, data_dir).baseline(spread=True), FEATURES)
     return publish(profile, out, "baseline_profile")

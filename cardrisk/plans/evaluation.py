@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.functions import clock
-from cardrisk.functions.confusion import Costs, confusion_counts
-from cardrisk.functions.sql import extend, summarise
-from cardrisk.operators.evaluation import class_report, ranking_quality, score_curve, sketched_roc_auc
-from cardrisk.operators.labels import labelled_decisions, verdicts
+from cardrisk.operators.evaluation import (
+    class_report,
+    curve_points,
+    decision_costs,
+    ranking_quality,
+    reliability,
+    sketched_roc_auc,
+)
+from cardrisk.operators.labels import labelled_decisions, verdict_coverage
 from cardrisk.operators.thresholds import cost_scenarios, nightly_backtest, sweep_table
 from cardrisk.sources.folder import DataFolder
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
-    return extend(labelled_decisions(data.decisions(), data.reports()), day=clock.day("ts"))
+    return labelled_decisions(data.decisions(), data.reports()).withColumn("day", clock.day("ts"))
 
 
 def daily_decision_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count right and wrong decisions, and their business cost, per day and model version."""
-    counts = summarise(_labelled(spark, data_dir), ["day", "model_version"], **confusion_counts())
-    return extend(counts, cost=Costs().of())
+    return decision_costs(_labelled(spark, data_dir), ["day", "model_version"])
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,15 +45,7 @@ def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ROC, precision-recall and cost curves with a point at every distinct score."""
-    return score_curve(_labelled(spark, data_dir)).selectExpr(
-        "score",
-        "tp",
-        "fp",
-        "tp / (tp + fp) AS precision",
-        "try_divide(tp, all_frauds) AS recall",
-        "try_divide(fp, all_legits) AS false_positive_rate",
-        f"{Costs().of('fp', 'all_frauds - tp')} AS cost",
-    )
+    return curve_points(_labelled(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,26 +66,13 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each version's scores, in ten bands, against the fraud found there, to see if they need calibrating."""
-    return summarise(
-        _labelled(spark, data_dir),
-        ["model_version", "least(9, int(score * 10)) AS band"],
-        n_rows="count(*)",
-        mean_score="avg(score)",
-        fraud_share="avg(int(label = 1))",
-    )
+    return reliability(_labelled(spark, data_dir), ["model_version"])
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per day how many flagged and passed decisions have a verdict, on which all quality figures rest."""
     data = DataFolder(spark, data_dir)
-    return summarise(
-        data.decisions().join(verdicts(data.reports()), "id", "left"),
-        [f"{clock.day('ts')} AS day", "is_fraud"],
-        n_decisions="count(*)",
-        n_labelled="count(label)",
-        labelled_share="count(label) / count(*)",
-        mean_wait_hours=f"avg({clock.micros('reported_at')} - {clock.micros('ts')}) / {clock.HOUR}",
-    )
+    return verdict_coverage(data.decisions(), data.reports())
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:

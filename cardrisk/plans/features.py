@@ -3,16 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.jobs.features import build, feature_store, merge_payments
-from cardrisk.operators.features import (
-    card_snapshot,
-    cold_start_bias,
-    cold_window,
-    hindsight_bias,
-    newest_cut,
-    serving_skew,
-    tidy_payments,
-    warm_window,
-)
+from cardrisk.operators.feature_audits import cold_start_bias, hindsight_bias, serving_skew
+from cardrisk.operators.features import card_snapshot, cold_window, newest_cut, tidy_payments, warm_window
 from cardrisk.operators.ordering import lowest
 from cardrisk.operators.quantiles import exact_medians, fill_missing
 from cardrisk.operators.requests import valid_requests
@@ -48,7 +40,7 @@ def cold_start_feature_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table from what was known when each payment arrived, to train on what serving really sees."""
     payments = tidy_payments(DataFolder(spark, data_dir).payments())
-    return velocity_on_arrival(payments).selectExpr(*FEATURE_TABLE.names)
+    return velocity_on_arrival(payments).select(*FEATURE_TABLE.names)
 
 
 def late_arrival_feature_bias(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +54,8 @@ def refresh_features(spark: SparkSession, data_dir: str, out: str | None = None)
     table = feature_store(spark, output_folder(spark, out).path("features"))
     in_first_load = lowest(payments, "id", lambda rows: rows * 9 // 10)
     merge_payments(table, payments.filter(in_first_load))
-    merge_payments(table, payments.filter(f"NOT {in_first_load}"))
-    return table.read().selectExpr(*PAYMENT_COLUMNS, "label", f"NOT {in_first_load} AS is_new", *VELOCITY_FEATURES)
+    merge_payments(table, payments.filter(~in_first_load))
+    return table.read().select(*PAYMENT_COLUMNS, "label", (~in_first_load).alias("is_new"), *VELOCITY_FEATURES)
 
 
 def card_velocity_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -90,4 +82,4 @@ def impute_feature_medians(spark: SparkSession, data_dir: str, out: str | None =
     medians = dict.fromkeys(COMPONENTS, 0.0) | exact_medians(data.baseline(spread=True), COMPONENTS)
     rows = ({"feature": name, "median": median} for name, median in medians.items())
     publish(small_table(spark, rows, "feature string, median double"), out, "feature_medians")
-    return fill_missing(data.baseline().selectExpr("id", *COMPONENTS), medians)
+    return fill_missing(data.baseline().select("id", *COMPONENTS), medians)

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.functions import clock
-from cardrisk.functions.sql import summarise
 from cardrisk.jobs.ingest import load_csv
 from cardrisk.jobs.labels import LabelledLog
-from cardrisk.operators.features import dataset_health
+from cardrisk.operators.health import dataset_health
 from cardrisk.operators.ingest import (
     file_summaries,
     load_summary,
@@ -16,14 +14,16 @@ from cardrisk.operators.ingest import (
     with_pseudo_cards,
 )
 from cardrisk.operators.labels import unanswered_requests
-from cardrisk.operators.ordering import order_payments
+from cardrisk.operators.log_analysis import daily_totals
+from cardrisk.operators.ordering import key_ranges, order_payments
 from cardrisk.operators.requests import NUMERIC_COLUMNS, checked_requests, input_vectors, valid_requests
 from cardrisk.plans.output import output_folder, publish
 from cardrisk.runtime import stage
 from cardrisk.schemas import PAYMENT_COLUMNS
 from cardrisk.sources.folder import BASELINE, DECISIONS, LINES, PAYMENTS, DataFolder
 from cardrisk.sources.merging import decision_log, log_decisions
-from cardrisk.streaming.replay import in_order_of
+
+_REPORT_LOADS = 3
 
 
 def ingest_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -62,7 +62,7 @@ def check_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each scoring request, apply the schema's defaults, and say why an invalid one fails."""
     checked = checked_requests(DataFolder(spark, data_dir).calls(spread=False))
-    return checked.selectExpr("request_id", "ts", "error", "card_id", *NUMERIC_COLUMNS)
+    return checked.select("request_id", "ts", "error", "card_id", *NUMERIC_COLUMNS)
 
 
 def assemble_request_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,16 +83,7 @@ def archive_decision_log(spark: SparkSession, data_dir: str, out: str | None = N
     """Add the decision log to an archive partitioned by day, and account for what the archive then holds."""
     archive = decision_log(spark, output_folder(spark, out).path("decision_archive"))
     log_decisions(archive, DataFolder(spark, data_dir).decisions())
-    return summarise(
-        archive.read(),
-        [f"{clock.day('ts')} AS day", "is_fraud"],
-        n_decisions="count(*)",
-        min_id="min(id)",
-        max_id="max(id)",
-        first_ts="min(ts)",
-        last_ts="max(ts)",
-        amount_sum="coalesce(sum(amount), 0)",
-    )
+    return daily_totals(archive.read())
 
 
 def merge_decision_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -101,7 +92,7 @@ def merge_decision_labels(spark: SparkSession, data_dir: str, out: str | None =
     log = LabelledLog(spark, f"{output_folder(spark, out).folder}/labelled_log")
     log.add_decisions(data.decisions())
     reports = data.reports()
-    for load in in_order_of(reports, "label_id"):
+    for load in key_ranges(reports, "label_id", _REPORT_LOADS):
         log.apply_reports(reports.filter(load))
     return log.decisions.read()
 

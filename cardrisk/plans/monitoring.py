@@ -1,19 +1,15 @@
 """The scoring service's traffic, latency and alerts, from its stored logs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.functions import clock
-from cardrisk.functions.sql import extend, literal, summarise
 from cardrisk.jobs import reports
-from cardrisk.operators import metrics
+from cardrisk.operators import log_analysis, metrics
 from cardrisk.operators.alerts import AlertRules, episodes
 from cardrisk.operators.requests import hourly_outcomes
 from cardrisk.plans.output import output_folder, publish
 from cardrisk.sources.folder import DECISIONS, DataFolder
 
-_LATENCY_PERCENTILES = (50, 95, 99)
-_LATENCY_ACCURACY = 4_000
-
 
 def service_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the service's metric snapshot: request and decision counters, last decision and latency histogram."""
@@ -43,39 +39,25 @@ def scrape_counter_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give decisions and fraud decisions per second over a sliding two minutes, per model version."""
-    return metrics.tick_counts(DataFolder(spark, data_dir).decisions(), ["model_version"]).selectExpr(
-        metrics.EVAL_TS,
-        "model_version",
-        "n_decisions",
-        "n_fraud",
-        f"{metrics.per_second('n_decisions')} AS decisions_per_second",
-        f"{metrics.per_second('n_fraud')} AS fraud_per_second",
-    )
+    return metrics.tick_rates(DataFolder(spark, data_dir).decisions(), ["model_version"])
 
 
 def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each minute's p95 latency as the alert estimates it from buckets, beside the exact value."""
-    return metrics.p95_comparison(DataFolder(spark, data_dir).decisions())
+    return log_analysis.p95_comparison(DataFolder(spark, data_dir).decisions())
 
 
 def fraud_spike_top_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten cards behind each day's sharpest burst of fraud decisions."""
-    cards = metrics.peak_cards(DataFolder(spark, data_dir).decisions())
-    return extend(cards, breached=f"fraud_per_second > {literal(AlertRules().fraud_per_second_limit)}")
+    cards = log_analysis.peak_cards(DataFolder(spark, data_dir).decisions())
+    return cards.withColumn("breached", F.col("fraud_per_second") > AlertRules().fraud_per_second_limit)
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate hourly median and tail latency from sketches, more finely than the histogram's buckets allow."""
-    shares = literal([percentile / 100 for percentile in _LATENCY_PERCENTILES])
-    sketch = f"percentile_approx(latency_ms, {shares}, {_LATENCY_ACCURACY})"
-    return summarise(
-        DataFolder(spark, data_dir).decisions().filter("latency_ms IS NOT NULL"),
-        [f"{clock.hour_start('ts')} AS hour_start"],
-        n_latencies="count(*)",
-        **{f"p{percentile}_ms": f"{sketch}[{i}]" for i, percentile in enumerate(_LATENCY_PERCENTILES)},
-    )
+    return log_analysis.hourly_latency(DataFolder(spark, data_dir).decisions())
 
 
 def distinct_cards_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different cards were scored and flagged on each day and over the trailing week."""
-    return metrics.daily_distinct_cards(DataFolder(spark, data_dir).decisions())
+    return log_analysis.daily_distinct_cards(DataFolder(spark, data_dir).decisions())

@@ -2,19 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.functions import clock
-from cardrisk.functions.confusion import Costs
-from cardrisk.functions.sql import extend, literal, summarise
 from cardrisk.jobs import scoring
-from cardrisk.models.scoring import decide, decide_with_each, with_score, zeroing_impact
-from cardrisk.operators.evaluation import DEFAULT_THRESHOLD, curve_cells, ranking_quality
-from cardrisk.operators.features import served_and_rebuilt
-from cardrisk.operators.joins import lookup
-from cardrisk.operators.requests import request_inputs, valid_requests
+from cardrisk.models.comparisons import disagreements, rescore_with_history, weekly_quality, zeroing_impact
+from cardrisk.models.scoring import decide
+from cardrisk.operators.requests import valid_requests
+from cardrisk.operators.thresholds import policy_changes
 from cardrisk.operators.velocity import with_velocity
 from cardrisk.plans.output import output_folder, publish
 from cardrisk.runtime import stage
-from cardrisk.schemas import VELOCITY_FIELDS
 from cardrisk.sources.folder import CALLS, DECISIONS, PAYMENTS, DataFolder
 
 
@@ -41,34 +36,14 @@ def backfill_transaction_scores(spark: SparkSession, data_dir: str, out: str | N
 def rescore_requests_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each request with the caller's velocity figures and with those from the stored history."""
     data = DataFolder(spark, data_dir)
-    deployment = data.models().deployment()
-    rebuilt = request_inputs(deployment.model.features)
-    inputs = {"served": [f"served.{name}" if name in VELOCITY_FIELDS else name for name in rebuilt], "rebuilt": rebuilt}
-    requests = served_and_rebuilt(stage(valid_requests(data.calls())), data.payments())
-    for kind, expressions in inputs.items():
-        requests = with_score(requests, deployment.model, f"score_{kind}", expressions)
-    return requests.selectExpr(
-        "request_id",
-        *(f"score_{kind}" for kind in inputs),
-        *(f"score_{kind} >= {literal(deployment.threshold)} AS is_fraud_{kind}" for kind in inputs),
-    )
+    return rescore_with_history(stage(valid_requests(data.calls())), data.payments(), data.models().deployment())
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str, versions: tuple[str, ...] = ("v1", "v2")) -> DataFrame:
     """Show where the default model and its challenger disagree on the feature table, and what each costs there."""
     data = DataFolder(spark, data_dir)
-    store, rows = data.models(), data.baseline(spread=True)
-    for version in versions:
-        deployment = store.deployment(version)
-        rows = with_score(rows, deployment.model, f"score_{version}")
-        rows = extend(rows, **{f"flagged_{version}": f"`score_{version}` >= {literal(deployment.threshold)}"})
-    return summarise(
-        rows,
-        ["label", *(f"`flagged_{version}`" for version in versions)],
-        n_rows="count(*)",
-        **{f"mean_score_{version}": f"avg(`score_{version}`)" for version in versions},
-        **{f"cost_{version}": Costs().of_decisions(f"`flagged_{version}`") for version in versions},
-    )
+    store = data.models()
+    return disagreements(data.baseline(spread=True), [store.deployment(version) for version in versions])
 
 
 def feature_default_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,29 +55,10 @@ def feature_default_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each stored model's ranking quality and cost on the labelled payments, week by week."""
     data = DataFolder(spark, data_dir)
-    labelled = with_velocity(data.payments()).filter("label IS NOT NULL")
-    week = f"{clock.week_start('ts')} AS week_start"
-    scored = decide_with_each(labelled, data.models().deployments(), ["label", week])
-    weeks = ranking_quality(scored, ["model_version", "week_start", "threshold"], **curve_cells("threshold"))
-    return extend(weeks, cost=Costs().of()).select(
-        "model_version", "week_start", "n_rows", "n_fraud", "roc_auc", "average_precision", "fp", "fn", "cost"
-    )
+    return weekly_quality(with_velocity(data.payments()), data.models().deployments())
 
 
 def replay_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide every logged score again under its version's stored policy, or 0.5 without one, and mark the changes."""
     data = DataFolder(spark, data_dir)
-    policies = data.models().bundles().selectExpr("model_version", "threshold AS stored")
-    replayed = extend(
-        lookup(data.decisions(), policies, ["model_version"], "left"),
-        policy_threshold=f"coalesce(stored, {literal(DEFAULT_THRESHOLD)})",
-    )
-    change = "CASE WHEN is_fraud = (score >= policy_threshold) THEN 'same' WHEN is_fraud THEN 'newly_passed'"
-    return replayed.selectExpr(
-        "id",
-        "model_version",
-        "score",
-        "policy_threshold",
-        "stored IS NULL AS used_default",
-        f"{change} ELSE 'newly_flagged' END AS change",
-    )
+    return policy_changes(data.decisions(), data.models().bundles())

@@ -9,7 +9,7 @@ from cardrisk.operators.drift_over_time import BaselineBins
 from cardrisk.operators.ordering import lowest
 from cardrisk.plans.output import output_folder
 from cardrisk.runtime import stage
-from cardrisk.schemas import MEASURES, PAYMENT_COLUMNS, VELOCITY_FEATURES
+from cardrisk.schemas import MEASURES, PAYMENT_COLUMNS
 from cardrisk.sources.folder import DECISIONS, PAYMENTS, DataFolder
 from cardrisk.sources.tables import read_table
 from cardrisk.streaming import monitoring, payments, serving
@@ -32,10 +32,10 @@ def stream_card_features(spark: SparkSession, data_dir: str, out: str | None = N
     features = output_folder(spark, out).path("features")
     replay(
         spark,
-        deliver_in_order(DataFolder(spark, data_dir).payments(spread=True)),
+        deliver_in_order(DataFolder(spark, data_dir).payments().select(*PAYMENT_COLUMNS)),
         lambda stream, run: payments.maintain_features(stream, run, features),
     )
-    return read_table(spark, features).select(*PAYMENT_COLUMNS, *VELOCITY_FEATURES)
+    return read_table(spark, features)
 
 
 def stream_score_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_model_rollover(spark: SparkSession, data_dir: str, out: str | None =
     first_half = lowest(stage(calls.select("request_id").distinct()), "request_id", lambda requests: requests // 2)
     replay(
         spark,
-        deliver(calls, [first_half, f"NOT {first_half}"]),
+        deliver(calls, [first_half, ~first_half]),
         lambda stream, run: serving.score_calls(stream, run, data.models().deployment(next(versions)), log, rejects),
     )
     return read_table(spark, log).select("id", "ts", "model_version", "score", "threshold", "is_fraud")

@@ -3,18 +3,19 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.functions.sql import extend, literal
 from cardrisk.jobs import experiments, lifecycle, training
 from cardrisk.models.calibration import fit_calibration
 from cardrisk.models.refit import refit_leaves
 from cardrisk.models.scoring import decide
 from cardrisk.models.stopping import PATIENCE, stop_early
-from cardrisk.operators.features import feature_table, require_two_classes
+from cardrisk.operators.features import feature_table
+from cardrisk.operators.health import require_two_classes
 from cardrisk.operators.labels import labelled_decisions
 from cardrisk.operators.splits import split_by_time, with_class_weights, with_random_split, with_time_split
 from cardrisk.plans.output import output_folder, publish
-from cardrisk.runtime import concurrently, small_table
+from cardrisk.runtime import concurrently
 from cardrisk.sources.folder import BASELINE, LINES, PAYMENTS, DataFolder
 
 
@@ -36,7 +37,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_fraud_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Train, test and save the fraud model with early stopping; return every row's split and score."""
     run = training.train(spark, DataFolder(spark, data_dir).path(BASELINE), output_folder(spark, out).folder)
-    return extend(run.scores, rounds=str(run.rounds))
+    return run.scores.withColumn("rounds", F.lit(run.rounds))
 
 
 def tune_threshold(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -53,7 +54,7 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     def curve(version: str) -> DataFrame:
         model = store.model(version)
         rounds = stop_early(valid, model.features, model.trees, batch=PATIENCE).curve(spark)
-        return rounds.selectExpr(f"{literal(version)} AS model_version", "*").filter("roc_auc IS NOT NULL")
+        return rounds.select(F.lit(version).alias("model_version"), "*").filter(F.isnotnull("roc_auc"))
 
     return reduce(DataFrame.union, concurrently(spark, [partial(curve, v) for v in store.versions_with_trees()]))
 
@@ -110,12 +111,7 @@ def refit_leaf_values(spark: SparkSession, data_dir: str, out: str | None = None
     source, target = data.models(), output_folder(spark, out).models()
     refit = refit_leaves(feature_table(data.payments()), source.model())
     target.save(target.next_version(source), refit.model)
-    leaves = (
-        {"tree_no": tree_no, "leaf_no": leaf_no, "n_rows": rows, "leaf_value": value}
-        for tree_no, (tree, reached) in enumerate(zip(refit.model.trees, refit.leaf_rows), 1)
-        for leaf_no, (rows, value) in enumerate(zip(reached, tree.leaf_value))
-    )
-    return small_table(spark, leaves, "tree_no int, leaf_no int, n_rows bigint, leaf_value double")
+    return refit.leaf_table(spark)
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:

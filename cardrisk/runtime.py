@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column operation makes wide plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

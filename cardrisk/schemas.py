@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The model's inputs, in training order.
@@ -96,16 +97,11 @@ def conform(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     ]
     if wrong:
         raise DataError(f"{what}: {'; '.join(wrong)}")
-    return df.selectExpr(*schema.names)
+    return df.select(*schema.names)
 
 
 def refuse_nulls(df: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     """Like `conform`, and make the action that reads the result fail on a null in a required column."""
-    return conform(df, schema, what).selectExpr(
-        *(
-            field.name
-            if field.nullable
-            else f"coalesce({field.name}, raise_error('{field.name} must not be null')) AS {field.name}"
-            for field in schema
-        )
-    )
+    required = [field.name for field in schema if not field.nullable]
+    checked = {name: F.coalesce(name, F.raise_error(f"{name} must not be null")) for name in required}
+    return conform(df, schema, what).withColumns(checked)

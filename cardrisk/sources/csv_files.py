@@ -1,46 +1,41 @@
 """Read folders of CSV files as numbered lines, splitting large files over many tasks."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from cardrisk.functions.sql import extend, summarise
 from cardrisk.operators.joins import lookup
 from cardrisk.runtime import stage
 from cardrisk.schemas import CSV_LINES, conform
 from cardrisk.sources.tables import read_table
 
-FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 
-
-def text_lines(reader: DataFrameReader | DataStreamReader, path: str, file_name: str = FILE_NAME) -> DataFrame:
+def text_lines(reader: DataFrameReader | DataStreamReader, path: str, file_name: Column | None = None) -> DataFrame:
     """`file_name`, `line` and the `block` that the line was read from; a file's blocks sort in reading order.
 
-    Files for which the expression `file_name` is equal are the parts of one file, in name order.
+    Files for which a given expression `file_name` is equal are the parts of one file, in name order.
     """
-    return (
-        reader.option("lineSep", "\n")
-        .text(path)
-        .selectExpr(
-            f"{file_name} AS file_name",
-            "struct(_metadata.file_name, _metadata.file_block_start) AS block",
-            r"trim(TRAILING '\r' FROM value) AS line",
-        )
+    if file_name is None:
+        # Spark shows names percent-encoded, and decoding would turn a plus sign into a space.
+        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return reader.text(path, lineSep="\n").select(
+        file_name.alias("file_name"),
+        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),
+        F.rtrim("value", F.lit("\r")).alias("line"),
     )
 
 
 def in_reading_order(lines: DataFrame) -> DataFrame:
     """Add `seen`, which rises by one from line to line of a split. Stage the result so that it cannot change."""
-    return extend(lines, seen="monotonically_increasing_id()")
+    return lines.withColumn("seen", F.monotonically_increasing_id())
 
 
 def numbered(staged: DataFrame) -> DataFrame:
     """`file_name`, `line_no` and `line` for staged lines `in_reading_order`. Only one row per split is sorted."""
-    splits = summarise(staged, ["file_name", "block"], lines="count(*)", last_seen="max(seen)")
-    shifts = splits.selectExpr(
-        "file_name", "block", "sum(lines) OVER (PARTITION BY file_name ORDER BY block) - last_seen AS shift"
-    )
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = staged.groupBy("file_name", "block").agg((last_line_no - F.max("seen")).alias("shift"))
     shifted = lookup(staged, stage(shifts), ["file_name", "block"])
-    return shifted.selectExpr("file_name", "seen + shift AS line_no", "line")
+    return shifted.select("file_name", (F.col("seen") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_lines(spark: SparkSession, source: str) -> DataFrame:

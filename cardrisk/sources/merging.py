@@ -1,11 +1,14 @@
 """Writes that depend on what a table already holds. Retrying one under the same load name changes nothing."""
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.sql import extend, literal, summarise
+from cardrisk.functions.columns import ColumnOrName, named
 from cardrisk.schemas import DECISIONS, refuse_nulls
 from cardrisk.sources.tables import Table
 
@@ -14,18 +17,17 @@ _SUMMARY_COMMITS = 25
 
 def fingerprint(rows: DataFrame) -> str:
     """A load name that depends on the rows' content only, so that the same input is recognised in a later run."""
-    size, digest = summarise(rows, size="count(*)", digest="sum(CAST(xxhash64(*) AS DECIMAL(28)))").first()
+    size, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))).first()
     return f"{size}.{digest}"
 
 
-def span_of(rows: DataFrame, **columns: str) -> str:
-    """A predicate that keeps each named column within the range of its expression over `rows`.
+def span_of(rows: DataFrame, **columns: ColumnOrName) -> Column:
+    """A predicate that keeps each named column within the range that its value has over `rows`.
 
     It lets a scan skip the partitions and row groups that a load cannot touch.
     """
-    ranges = summarise(rows, **{name: f"array(min({sql}), max({sql}))" for name, sql in columns.items()}).first()
-    bounds = (f"{name} BETWEEN {literal(low)} AND {literal(high)}" for name, (low, high) in zip(columns, ranges))
-    return " AND ".join(bounds)
+    ranges = rows.agg(*(F.array(F.min(value), F.max(value)) for value in columns.values())).first()
+    return reduce(operator.and_, (F.col(name).between(low, high) for name, (low, high) in zip(columns, ranges)))
 
 
 def append_new(table: Table, rows: DataFrame, key: str, load: str | None = None, repeats: bool = False) -> DataFrame:
@@ -47,15 +49,15 @@ def summary_table(spark: SparkSession, path: str, *key: str) -> Table:
     return Table(spark, path, key, max_commits=_SUMMARY_COMMITS)
 
 
-def add_up(table: Table, increments: DataFrame, load: str, rules: Mapping[str, str] | None = None) -> DataFrame:
+def add_up(table: Table, increments: DataFrame, load: str, rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Add `increments` to the stored rows with the same key, and return the rows that changed.
 
     Columns are summed unless `rules` gives them another aggregate.
     """
     table.create(increments.schema)
-    both = extend(increments, _changed="true").unionByName(table.read(before=load), allowMissingColumns=True)
-    sums = {name: f"sum({name})" for name in increments.columns if name not in table.key}
-    totals = summarise(both, table.key, **{**sums, **(rules or {})}, _changed="any(_changed)")
+    both = increments.withColumn("_changed", F.lit(True)).unionByName(table.read(before=load), allowMissingColumns=True)
+    sums = {name: F.sum(name) for name in increments.columns if name not in table.key}
+    totals = both.groupBy(*table.key).agg(*named({**sums, **(rules or {})}), F.bool_or("_changed").alias("_changed"))
     return table.append(totals.filter("_changed").select(*increments.columns), load)
 
 

@@ -6,8 +6,8 @@ from dataclasses import asdict, fields
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.functions.sql import literal
 from cardrisk.models.trees import Deployment, Tree, TreeModel
 from cardrisk.runtime import small_table
 from cardrisk.schemas import MODEL_BUNDLES, MODEL_TREES, DataError
@@ -38,7 +38,7 @@ class ModelStore:
     def bundles(self) -> DataFrame:
         """Every version's `feature_list` and its stored `threshold`, null where the policy has none."""
         bundles = read_table(self.spark, self._bundle_table.path, MODEL_BUNDLES)
-        return bundles.selectExpr("model_version", "feature_list", f"{stored_threshold('policy_json')} AS threshold")
+        return bundles.select("model_version", "feature_list", stored_threshold("policy_json").alias("threshold"))
 
     @cached_property
     def _bundles(self) -> dict[str, Row]:
@@ -72,7 +72,7 @@ class ModelStore:
     def model(self, version: str = DEFAULT_VERSION) -> TreeModel:
         """Load a version's trees and feature list."""
         features = self.features(version)
-        trees = self._trees().filter(f"model_version = {literal(version)}")
+        trees = self._trees().filter(F.col("model_version") == version)
         rows = trees.orderBy("tree_no").limit(MAX_TREES + 1).collect()
         if not 0 < len(rows) <= MAX_TREES or rows[-1].tree_no != len(rows):
             raise DataError(f"model {version} must have 1 to {MAX_TREES} trees, numbered from 1")

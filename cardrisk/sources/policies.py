@@ -5,28 +5,29 @@ import logging
 from collections.abc import Mapping
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql.types import VariantType
 
+from cardrisk.functions.columns import ColumnOrName, as_column, let
 from cardrisk.functions.confusion import CELLS
 from cardrisk.functions.json_fields import json_number, json_object
 from cardrisk.functions.numbers import finite
-from cardrisk.functions.sql import bound
 from cardrisk.schemas import DataError
 from cardrisk.sources import files
 
 _log = logging.getLogger(__name__)
 
 # The fields of a policy. As variants, a damaged figure elsewhere does not make the threshold unreadable.
-POLICY_FIELDS = dict.fromkeys(("best_threshold", "best_cost", "confusion_at_best", "cost_fp", "cost_fn"), "VARIANT")
+POLICY_FIELDS = dict.fromkeys(("best_threshold", "best_cost", "confusion_at_best", "cost_fp", "cost_fn"), VariantType())
 
 # A policy in memory is flat, like the row of `best_policy`.
 Policy = Mapping[str, float]
 
 
-def stored_threshold(policy_json: str) -> str:
-    """SQL for the threshold in a policy's text; null if the text is no complete object or holds no number for it."""
-    value = bound("value", f"{json_object(policy_json, POLICY_FIELDS)}.best_threshold", json_number("value"))
-    return bound("number", value, finite("number"))
+def stored_threshold(policy_json: ColumnOrName) -> Column:
+    """The threshold in a policy's text; null if the text is no complete object or holds no number for it."""
+    policy = json_object(as_column(policy_json), POLICY_FIELDS)
+    return let(policy["best_threshold"], lambda value: finite(json_number(value)))
 
 
 def policy_text(policy: Policy) -> str:

@@ -12,11 +12,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardrisk.functions import clock
-from cardrisk.functions.sql import extend, quoted
+from cardrisk.functions.columns import quoted
 from cardrisk.schemas import DataError
 from cardrisk.sources import files
 
@@ -24,7 +25,7 @@ _MARKER = "_commit.json"
 _FULL = "full"
 _BYTES_WORTH_SPREADING = range(2**19, 2**30)
 
-Narrowing = str | Callable[[DataFrame], DataFrame]
+Narrowing = Column | str | Callable[[DataFrame], DataFrame]
 
 
 def _load_of(commit: str) -> str:
@@ -101,11 +102,12 @@ class Table:
             return stored._scan(commits, schema, where).drop("commit")
 
         # The first write is usually by far the largest. While the later ones are small, it is not shuffled.
-        key = f"struct({', '.join(stored.key)})"
-        base, later = (extend(stored._scan(part, schema, where), _key=key) for part in (commits[:1], commits[1:]))
+        key = F.struct(*stored.key)
+        base, later = (stored._scan(part, schema, where).withColumn("_key", key) for part in (commits[:1], commits[1:]))
         untouched = base.join(later.select("_key"), "_key", "left_anti")
         if len(commits) > 2:
-            later = extend(later, commit="rank() OVER (PARTITION BY _key ORDER BY commit DESC)").filter("commit = 1")
+            newest_first = Window.partitionBy("_key").orderBy(F.desc("commit"))
+            later = later.withColumn("_age", F.rank().over(newest_first)).filter(F.col("_age") == 1).drop("_age")
         return untouched.drop("_key", "commit").union(later.drop("_key", "commit"))
 
     def read_load(self, load: str) -> DataFrame:
@@ -133,9 +135,9 @@ class Table:
         commit = self._next_commit(load)
         if self.days == "folders":
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-            writer = extend(rows, day=clock.day("ts")).hint("rebalance", "day").write.partitionBy("day")
+            writer = rows.withColumn("day", clock.day("ts")).hint("rebalance", "day").write.partitionBy("day")
         elif self.days == "sorted":
-            writer = extend(rows, day=clock.day("ts")).sortWithinPartitions("day").write
+            writer = rows.withColumn("day", clock.day("ts")).sortWithinPartitions("day").write
         else:
             writer = rows.write
         writer.parquet(f"{self.path}/{commit}")
@@ -163,8 +165,8 @@ class Table:
             on_disk.add("day", "date")
         folders = [f"{files.verbatim(self.path)}/{commit}" for commit in commits]
         rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*folders)
-        narrowed = rows.filter(where) if isinstance(where, str) else where(rows)
-        return narrowed.selectExpr(*map(quoted, schema.names), "commit")
+        narrowed = where(rows) if callable(where) else rows.filter(where)
+        return narrowed.select(*map(quoted, schema.names), "commit")
 
 
 def _holds_data(spark: SparkSession, path: str) -> bool:

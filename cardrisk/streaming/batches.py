@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,7 @@ _starting = threading.Lock()
 def read_stream(spark: SparkSession, landing: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
     """The rows of the files that appear anywhere below `landing`, with the time `arrived_at` of their file."""
     files = spark.readStream.schema(schema).option("recursiveFileLookup", "true").format(file_format).load(landing)
-    return files.selectExpr(*schema.names, "_metadata.file_modification_time AS arrived_at")
+    return files.select(*schema.names, F.col("_metadata.file_modification_time").alias("arrived_at"))
 
 
 @dataclass(frozen=True)

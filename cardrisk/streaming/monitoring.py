@@ -1,17 +1,17 @@
 """Streams of decisions: counters, per-minute metrics, alerts and live quality."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk.functions import clock
 from cardrisk.functions.confusion import CELLS, Costs, class_measures, confusion_counts
-from cardrisk.functions.sql import extend, summarise
 from cardrisk.operators.alerts import AlertRules, alert_states
-from cardrisk.operators.labels import LATEST_REPORT
+from cardrisk.operators.labels import latest_report
 from cardrisk.operators.metrics import (
-    EVAL_TS,
     RANGE_MINUTES,
     decision_counters,
+    eval_ts,
     latency_histogram,
     tick_counts,
     tick_metrics,
@@ -52,15 +52,16 @@ class AlertBoard:
 
     def revise(self, changed: DataFrame, load: str) -> None:
         """Work out the states again as far as the `changed` rows of `counts` can reach."""
-        reach = (self.rules.hold_minutes + 1) * clock.MINUTE
-        ticks = changed.selectExpr(f"explode(sequence(tick, tick + {reach}, {clock.MINUTE})) AS tick")
-        needed = span_of(changed.selectExpr(f"explode(array(tick - {reach}, tick + {reach})) AS tick"), tick="tick")
-        states = alert_states(self.counts.read(needed), ticks, self.rules)
-        self.states.append(states.selectExpr("alert", EVAL_TS, "value", "state", "previous_state", "severity"), load)
+        tick, reach = F.col("tick"), (self.rules.hold_minutes + 1) * clock.MINUTE
+        affected = changed.select(F.explode(F.sequence(tick, tick + reach, F.lit(clock.MINUTE))).alias("tick"))
+        needed = span_of(changed.select(F.explode(F.array(tick - reach, tick + reach)).alias("tick")), tick="tick")
+        states = alert_states(self.counts.read(needed), affected, self.rules)
+        self.states.append(states.select("alert", eval_ts(), "value", "state", "previous_state", "severity"), load)
 
     def history(self) -> DataFrame:
         """Every change of an alert's state."""
-        return self.states.read().filter("state != previous_state").select("alert", "eval_ts", "state", "severity")
+        changes = self.states.read().filter(F.col("state") != F.col("previous_state"))
+        return changes.select("alert", "eval_ts", "state", "severity")
 
 
 def raise_alerts(decisions: DataFrame, run: Run, board: AlertBoard) -> StreamingQuery:
@@ -80,29 +81,43 @@ def track_quality(
     spark = decisions.sparkSession
     matches = Table(spark, matches_path, key=["id"])
     quality = summary_table(spark, quality_path, "hour_start")
+    decided = reports.filter(F.isnotnull("label")).withColumnRenamed("decision_id", "id")
     events = decisions.select("id", "ts", "is_fraud").unionByName(
-        reports.filter("label IS NOT NULL").selectExpr("decision_id AS id", "reported_at", "label_id", "label"),
-        allowMissingColumns=True,
+        decided.select("id", "reported_at", "label_id", "label"), allowMissingColumns=True
     )
-    measures = class_measures("sum(tp)", "sum(fp)", "sum(fn)")
-    derived = {"precision": measures["precision"], "recall": measures["recall"], "cost": costs.of("sum(fp)", "sum(fn)")}
+    tp, fp, fn = F.sum("tp"), F.sum("fp"), F.sum("fn")
+    measures = class_measures(tp, fp, fn)
+    derived = {"precision": measures["precision"], "recall": measures["recall"], "cost": costs.of(fp, fn)}
 
     def write(batch: DataFrame, load: str) -> None:
-        news = summarise(batch, ["id"], ts="max(ts)", is_fraud="max(is_fraud)", report=LATEST_REPORT)
-        matches.create(extend(news, counted_as="int(NULL)").schema)
-        stored = matches.read(span_of(batch, id="id"), before=load)
-        known = stored.selectExpr("id", "struct(ts, is_fraud, report) AS old")
-        merged = news.join(known, "id", "left").selectExpr(
-            "id",
-            "coalesce(old.ts, ts) AS ts",
-            "coalesce(old.is_fraud, is_fraud) AS is_fraud",
-            "greatest(old.report, report) AS report",
-            "if(old.ts IS NULL, NULL, old.report.label) AS counted_as",
-        )
-        labelled = matches.append(merged, load).filter("ts IS NOT NULL AND report IS NOT NULL")
-        now, before = confusion_counts(label="report.label"), confusion_counts(label="counted_as")
-        moves = {cell: f"{now[cell]} - {before[cell]}" for cell in CELLS}
-        hour = f"{clock.hour_start('ts')} AS hour_start"
-        add_up(quality, summarise(labelled, [hour], **moves, **dict.fromkeys(derived, "0D")), load, derived)
+        moves = _hourly_moves(_update_matches(matches, batch, load))
+        add_up(quality, moves.withColumns(dict.fromkeys(derived, F.lit(0.0))), load, derived)
 
     return run.start(events, write)
+
+
+def _update_matches(matches: Table, events: DataFrame, load: str) -> DataFrame:
+    """Upsert and return the ids that `events` touch, with their `report` and the label they were `counted_as`."""
+    news = events.groupBy("id").agg(
+        F.max("ts").alias("ts"), F.max("is_fraud").alias("is_fraud"), latest_report().alias("report")
+    )
+    matches.create(news.withColumn("counted_as", F.col("report.label")).schema)
+    stored = matches.read(span_of(events, id="id"), before=load)
+    merged = news.join(stored.select("id", F.struct("ts", "is_fraud", "report").alias("old")), "id", "left").select(
+        "id",
+        F.coalesce("old.ts", "ts").alias("ts"),
+        F.coalesce("old.is_fraud", "is_fraud").alias("is_fraud"),
+        F.greatest("old.report", "report").alias("report"),
+        F.when(F.isnotnull("old.ts"), F.col("old.report.label")).alias("counted_as"),
+    )
+    return matches.append(merged, load)
+
+
+def _hourly_moves(matched: DataFrame) -> DataFrame:
+    """Per hour, how each confusion count changes when these decisions are counted under their present verdict."""
+    now, before = confusion_counts(label="report.label"), confusion_counts(label="counted_as")
+    return (
+        matched.filter(F.isnotnull("ts") & F.isnotnull("report"))
+        .groupBy(clock.hour_start("ts").alias("hour_start"))
+        .agg(*((now[cell] - before[cell]).alias(cell) for cell in CELLS))
+    )

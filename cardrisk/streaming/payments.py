@@ -1,10 +1,10 @@
 """Streams of payments: load them, keep their features current, decide on them and watch them for drift."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardrisk.functions.sql import extend
-from cardrisk.jobs.features import CardSpans, feature_store, merge_payments
+from cardrisk.jobs.features import CardSpans, feature_store, merge_velocity
 from cardrisk.models.scoring import decide
 from cardrisk.models.trees import Deployment
 from cardrisk.operators.drift import DriftRules
@@ -12,7 +12,7 @@ from cardrisk.operators.drift_over_time import BaselineBins
 from cardrisk.operators.ingest import Cards, loadable_lines, parse_lines, rejected_lines, with_pseudo_cards
 from cardrisk.operators.ordering import with_position
 from cardrisk.operators.velocity import velocity_on_arrival
-from cardrisk.runtime import stage
+from cardrisk.runtime import small_table, stage
 from cardrisk.schemas import PAYMENT_COLUMNS, PAYMENTS, VELOCITY_FEATURES
 from cardrisk.sources.csv_files import in_reading_order, numbered
 from cardrisk.sources.merging import add_up, summary_table
@@ -36,18 +36,22 @@ def ingest_files(
         Table(spark, quarantine_path).append(rejected_lines(parsed), load)
         loadable = loadable_lines(parsed)
         rows = loadable.count()
-        total = add_up(counter, spark.sql(f"SELECT 'payments' AS counter, {rows}L AS rows"), load).first().rows
-        placed = extend(with_position(loadable, origin, "id", rows), id=f"id + {total - rows}")
+        increment = small_table(spark, [{"counter": "payments", "rows": rows}], "counter string, rows long")
+        last_id = add_up(counter, increment, load).first().rows
+        placed = with_position(loadable, origin, "id", rows).withColumn("id", F.col("id") + (last_id - rows))
         payments = with_pseudo_cards(placed, cards, keys=origin)
-        Table(spark, payments_path).append(payments.selectExpr(*origin, *PAYMENTS.names), load)
+        Table(spark, payments_path).append(payments.select(*origin, *PAYMENTS.names), load)
 
     return run.start(lines, write, prepare=in_reading_order)
 
 
 def maintain_features(payments: DataFrame, run: Run, features_path: str) -> StreamingQuery:
-    """Keep the feature table equal to a full build over all payments so far, revising rows that late ones affect."""
+    """Keep velocity features equal to a full build over all payments so far, revising rows that late ones affect.
+
+    The stream's other columns are stored too, so a stream of `tidy_payments` maintains the whole feature table.
+    """
     table = feature_store(payments.sparkSession, features_path)
-    return run.start(payments, lambda batch, load: merge_payments(table, batch, load))
+    return run.start(payments.drop("arrived_at"), lambda batch, load: merge_velocity(table, batch, load))
 
 
 def decide_payments(payments: DataFrame, run: Run, deployment: Deployment, log_path: str) -> StreamingQuery:
@@ -62,7 +66,7 @@ def decide_payments(payments: DataFrame, run: Run, deployment: Deployment, log_p
     def write(batch: DataFrame, load: str) -> None:
         if not log.has_load(load):
             history = log.read(CardSpans(batch).history) if log.exists() else None
-            log.append(decide(velocity_on_arrival(batch, history), deployment).selectExpr(*columns), load)
+            log.append(decide(velocity_on_arrival(batch, history), deployment).select(*columns), load)
 
     return run.start(payments, write)
 

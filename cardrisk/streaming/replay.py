@@ -7,10 +7,11 @@ checkpoint, works off what has landed and stops.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardrisk.functions.sql import literal, summarise
+from cardrisk.operators.ordering import key_ranges
 from cardrisk.runtime import SCRATCH_OPTIONS, scratch_folder
 from cardrisk.sources.csv_files import text_lines
 from cardrisk.streaming.batches import Run, read_stream
@@ -18,17 +19,7 @@ from cardrisk.streaming.batches import Run, read_stream
 DELIVERIES = 3
 
 
-def in_order_of(rows: DataFrame, key: str, deliveries: int = DELIVERIES) -> list[str]:
-    """Predicates that cut a table into consecutive ranges of `key` of about equal size."""
-    shares = literal([i / deliveries for i in range(1, deliveries)])
-    cuts = summarise(rows, cuts=f"percentile_approx({key}, {shares}, 1000)").first().cuts
-    cuts = cuts or [0] * (deliveries - 1)
-    starts = ["true", *(f"{key} > {cut}" for cut in cuts)]
-    ends = [*(f"{key} <= {cut}" for cut in cuts), "true"]
-    return [f"{start} AND {end}" for start, end in zip(starts, ends)]
-
-
-def deliver(rows: DataFrame, deliveries: Sequence[str]) -> Iterator[DataFrame]:
+def deliver(rows: DataFrame, deliveries: Sequence[Column]) -> Iterator[DataFrame]:
     """Land the rows of one predicate after the other, and yield the landing folder's stream after each."""
     spark = rows.sparkSession
     landing = scratch_folder(spark, "landing")
@@ -39,17 +30,19 @@ def deliver(rows: DataFrame, deliveries: Sequence[str]) -> Iterator[DataFrame]:
 
 def deliver_in_order(rows: DataFrame, key: str = "id") -> Iterator[DataFrame]:
     """`deliver` a table in the order of its ids, which is the order in which its rows once arrived."""
-    return deliver(rows, in_order_of(rows, key))
+    return deliver(rows, key_ranges(rows, key, DELIVERIES))
 
 
 def deliver_files(lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     """Land numbered lines as the CSV files they came from. A file is a folder of parts, so many tasks can write it."""
     spark = lines.sparkSession
     landing = scratch_folder(spark, "landing")
-    file_name = "string(unhex(regexp_extract(_metadata.file_path, '/name=x([0-9A-F]*)/[^/]*$')))"
+    # A file may have any name, so its folder is named in hexadecimal.
+    folder_name = F.concat(F.lit("x"), F.hex("file_name"))
+    file_name = F.unhex(F.regexp_extract("_metadata.file_path", "/name=x([0-9A-F]*)/[^/]*$", 1)).cast("string")
     for number in range(deliveries):
-        share = lines.filter(f"pmod(xxhash64(file_name), {deliveries}) = {number}")
-        by_file = share.selectExpr("'x' || hex(file_name) AS name", "line_no", "line")
+        share = lines.filter(F.pmod(F.xxhash64("file_name"), F.lit(deliveries)) == number)
+        by_file = share.select(folder_name.alias("name"), "line_no", "line")
         in_order = by_file.repartitionByRange("name", "line_no").sortWithinPartitions("name", "line_no").drop("line_no")
         in_order.write.partitionBy("name").text(f"{landing}/{number}")
         yield text_lines(spark.readStream.option("recursiveFileLookup", "true"), landing, file_name)

@@ -1,14 +1,14 @@
 """Streams of calls to the scoring service."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardrisk.functions.sql import summarise
 from cardrisk.jobs.scoring import answer, record_answers
 from cardrisk.models.trees import Deployment
-from cardrisk.operators.alerts import AlertRules
+from cardrisk.operators.alerts import FRAUD_SPIKE, HIGH_LATENCY, AlertRules
 from cardrisk.operators.metrics import request_counters, tick_counts, tick_metrics
-from cardrisk.operators.requests import IS_COUNTED, with_outcome
+from cardrisk.operators.requests import counted_deliveries
 from cardrisk.sources.folder import DECISIONS, DataFolder
 from cardrisk.sources.merging import add_up, append_new, summary_table
 from cardrisk.sources.tables import Table
@@ -31,9 +31,9 @@ def count_requests(calls: DataFrame, run: Run, seen_path: str, counters_path: st
 
     def write(batch: DataFrame, load: str) -> None:
         fresh = append_new(seen, batch, "request_id", load, repeats=True)
-        add_up(counters, request_counters(fresh), load, {"last_ts": "max(last_ts)"})
+        add_up(counters, request_counters(fresh), load, {"last_ts": F.max("last_ts")})
 
-    return run.start(with_outcome(calls).filter(IS_COUNTED).drop("accepted"), write)
+    return run.start(counted_deliveries(calls), write)
 
 
 class Service:
@@ -56,10 +56,10 @@ class Service:
 
     def dashboard(self) -> DataFrame:
         """Per minute with decisions: their number, the fraud rate, the p95 latency and the state of both alerts."""
-        states = summarise(
-            self.board.states.read(),
-            ["eval_ts"],
-            fraud_spike="max(state) FILTER (WHERE alert = 'FraudSpike')",
-            high_latency="max(state) FILTER (WHERE alert = 'HighLatencyP95')",
-        )
+
+        def state_of(alert: str) -> Column:
+            return F.max(F.when(F.col("alert") == alert, F.col("state")))
+
+        by_minute = self.board.states.read().groupBy("eval_ts")
+        states = by_minute.agg(state_of(FRAUD_SPIKE).alias("fraud_spike"), state_of(HIGH_LATENCY).alias("high_latency"))
         return tick_metrics(self.board.counts.read(), self.board.rules.range_minutes).join(states, "eval_ts")

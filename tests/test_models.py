@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from cardrisk.jobs import training
 from cardrisk.models import boosting
-from cardrisk.models.calibration import fit_calibration
+from cardrisk.models.calibration import fit_calibration, with_probability
 from cardrisk.models.refit import refit_leaves
 from cardrisk.models.scoring import with_score
 from cardrisk.models.trees import Tree, TreeModel
@@ -113,7 +113,7 @@ def test_a_policy_file_reads_back_unchanged(spark, tiny_dir, tmp_path):
 def test_every_candidate_threshold_survives_its_policy_text(spark):
     grid = [step * 0.01 + 0.01 for step in range(99)]
     rows = [{"text": json.dumps({"best_threshold": threshold})} for threshold in grid]
-    read = frame(spark, rows, StructType().add("text", "string")).selectExpr(stored_threshold("text")).collect()
+    read = frame(spark, rows, StructType().add("text", "string")).select(stored_threshold("text")).collect()
     assert [threshold for (threshold,) in read] == grid
 
 
@@ -180,6 +180,13 @@ def test_calibration_reaches_the_minimum_of_every_version(request, spark, folder
     assert not groups
 
 
+def test_calibrated_probabilities_follow_the_fit_of_their_version(spark):
+    fits = spark.sql("SELECT * FROM VALUES ('v1', 2D, 0D), (NULL, 1D, ln(3)) AS t(version, slope, intercept)")
+    scored = spark.sql("SELECT * FROM VALUES (1, 'v1', 0.75D), (2, NULL, 0.5D), (3, 'v9', 0D) AS t(id, version, score)")
+    rows = rows_of(with_probability(scored, fits, ["version"]), "id")
+    assert [row["probability"] for row in rows] == pytest.approx([0.9, 0.75, None])
+
+
 def test_calibration_of_one_class_and_of_separable_classes(spark):
     groups = {
         "lone": ([1.0], [False]),

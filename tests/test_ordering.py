@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardrisk.operators.joins import MAX_ROWS_SETTING, lookup
@@ -61,7 +62,7 @@ def test_many_cuts_are_searched_correctly(spark):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_positions_ignore_the_input_layout(spark, partitions):
-    placed = with_position(spark.range(500, numPartitions=partitions), ["-id"], "place")
+    placed = with_position(spark.range(500, numPartitions=partitions), [-F.col("id")], "place")
     assert all(row["place"] == 500 - row["id"] for row in rows_of(placed))
     assert "SinglePartition" not in plan_of(placed)
 

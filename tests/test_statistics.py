@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardrisk.functions.confusion import Costs
@@ -11,7 +12,8 @@ from cardrisk.operators import distances
 from cardrisk.operators.alerts import AlertRules, alert_states, episodes, every_tick
 from cardrisk.operators.drift import DriftRules, column_verdicts, paired_counts
 from cardrisk.operators.evaluation import ranking_quality
-from cardrisk.operators.metrics import p95_comparison, tick_counts
+from cardrisk.operators.log_analysis import p95_comparison
+from cardrisk.operators.metrics import tick_counts
 from cardrisk.operators.thresholds import Grid, best_policy
 from cardrisk.schemas import DECISIONS
 from tests.support import at, decision, frame, rows_of
@@ -46,12 +48,12 @@ def test_scores_a_hair_from_a_candidate_fall_on_the_right_side(spark):
     grid = [step * 0.01 + 0.01 for step in range(99)]
     scores = [0.0, 1.0, *grid, *(math.nextafter(point, side) for point in grid for side in (0, 1))]
     df = frame(spark, [{"score": score} for score in scores], SCORES)
-    for score, reached in df.selectExpr("score", Grid().reached("score")).collect():
+    for score, reached in df.select("score", Grid().reached(F.col("score"))).collect():
         assert reached == sum(score >= point for point in grid)
 
 
 def test_cost_ignores_amounts(spark):
-    assert spark.sql(f"SELECT {Costs().of('741', '36')}").first()[0] == 10_905
+    assert spark.range(1).select(Costs().of(F.lit(741), F.lit(36))).first()[0] == 10_905
 
 
 def test_distances_between_shifted_ranges(any_spark):
@@ -71,13 +73,13 @@ def test_tests_between_category_counts(spark):
 
 
 def test_tails_agree_with_closed_forms(spark):
-    for z, tail in spark.range(70).selectExpr("id / 10 AS z").selectExpr("z", normal_tails("z")).collect():
+    for z, tail in spark.range(70).selectExpr("id / 10 AS z").select("z", normal_tails(F.col("z"))).collect():
         assert tail == pytest.approx(math.erfc(z / math.sqrt(2)), rel=1e-10, abs=0)
 
     cases = spark.sql("SELECT explode(array(2, 10, 1400, 200000)) AS dof").selectExpr(
         "dof", "explode(transform(sequence(-1, 6), sigmas -> dof + 1 + sigmas * sqrt(2 * dof))) AS x"
     )
-    for dof, x, tail in cases.selectExpr("*", chi_square_tail("x", "dof")).collect():
+    for dof, x, tail in cases.select("*", chi_square_tail(F.col("x"), F.col("dof"))).collect():
         poisson = math.fsum(math.exp(k * math.log(x / 2) - x / 2 - math.lgamma(k + 1)) for k in range(dof // 2))
         assert tail == pytest.approx(poisson, rel=1e-8, abs=0)
 

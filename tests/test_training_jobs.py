@@ -6,8 +6,8 @@ from itertools import groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cardrisk.functions.sql import extend
 from cardrisk.jobs import experiments, lifecycle
 from cardrisk.jobs import training as training_job
 from cardrisk.models.boosting import QUICK
@@ -164,9 +164,8 @@ def test_without_drift_nothing_is_trained(spark, tiny_dir, tmp_path):
 
 def test_holdout_labels_and_velocity_do_not_leak_into_a_fit(spark, sample_dir):
     rows = DataFolder(spark, sample_dir).baseline()
-    tampered = extend(
-        rows, label=f"if({holdout_cut(rows).is_newer}, 1 - label, label)", **dict.fromkeys(VELOCITY_FEATURES, "7D")
-    )
+    flipped = F.when(holdout_cut(rows).is_newer, 1 - rows.label).otherwise(rows.label)
+    tampered = rows.withColumns({"label": flipped, **dict.fromkeys(VELOCITY_FEATURES, F.lit(7.0))})
     plain, other = (
         dict(experiments.ablate_velocity(table, ONE_PASS).scores.select("id", "score_without_velocity").collect())
         for table in (rows, tampered)
