@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cardrisk import plans, schemas
 from cardrisk.functions.confusion import Costs
 from cardrisk.jobs import features, ingest, lifecycle, reports, scoring, training
+from cardrisk.jobs.labels import LabelledLog
 from cardrisk.models.boosting import BoostingSettings
 from cardrisk.operators.alerts import AlertRules
-from cardrisk.operators.features import CURRENT_ROWS
+from cardrisk.operators.features import CURRENT_ROWS, tidy_payments
 from cardrisk.operators.ingest import Cards
 from cardrisk.runtime import build_session, scratch_scope
 from cardrisk.sources import files
@@ -23,7 +24,7 @@ from cardrisk.sources.csv_files import text_lines
 from cardrisk.sources.database import read_database_table, write_database_table
 from cardrisk.sources.model_store import DEFAULT_VERSION, ModelStore
 from cardrisk.sources.tables import Table, read_table
-from cardrisk.streaming import payments
+from cardrisk.streaming import monitoring, payments
 from cardrisk.streaming.batches import Run, read_stream
 from cardrisk.streaming.serving import Service
 
@@ -77,6 +78,27 @@ def _score(spark: SparkSession, requests: str, models: str, log: str, rejects: s
     return scoring.score(spark, requests, models, log, rejects, version or None)
 
 
+def _backfill(spark: SparkSession, table: str, models: str, scores: str):
+    """Score the payments TABLE with every model in MODELS, skipping what SCORES already holds."""
+    scoring.backfill(spark, table, models, scores)
+
+
+def _label(spark: SparkSession, log: str, new_reports: str, folder: str):
+    """Bring the labelled copy of the decision LOG in FOLDER up to date with NEW_REPORTS."""
+    labelled = LabelledLog(spark, folder)
+    labelled.add_decisions(schemas.conform(read_table(spark, log), schemas.DECISIONS, log))
+    labelled.apply_reports(read_table(spark, new_reports))
+
+
+def _champion(spark: SparkSession, models: str, promote: str = ""):
+    """Check that the serving model in MODELS loads, and show its threshold; --promote first makes another serve."""
+    store = ModelStore(spark, models)
+    deployment = store.deployment(promote or store.champion())
+    if promote:
+        store.promote(promote)
+    print(f"{deployment.version}: {len(deployment.model.trees)} trees, threshold {deployment.threshold}")
+
+
 def _drift(
     spark: SparkSession,
     baseline: str,
@@ -144,6 +166,26 @@ def _watch_csv(
     return payments.ingest_files(lines, run, table, quarantine, Cards(cards, keep_own=keep_cards))
 
 
+def _watch_payments(spark: SparkSession, landing: str, feature_table: str, checkpoint: str, every: str = ""):
+    """Keep FEATURE_TABLE current with the Parquet files of payments that appear in LANDING."""
+    arrivals = tidy_payments(read_stream(spark, landing, schemas.PAYMENTS))
+    return payments.maintain_features(arrivals, Run(checkpoint, every or None), feature_table)
+
+
+def _watch_decisions(
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    every: str = "",
+    latency_ms: float = AlertRules.latency_limit_ms,
+    fraud_per_second: float = AlertRules.fraud_per_second_limit,
+):
+    """Keep metrics and alerts in FOLDER current with the Parquet files of decisions that appear in LANDING."""
+    decisions = read_stream(spark, landing, schemas.DECISIONS)
+    board = monitoring.AlertBoard(spark, folder, AlertRules(latency_ms, fraud_per_second))
+    return monitoring.raise_alerts(decisions, Run(f"{folder}/progress", every or None), board)
+
+
 def _serve(
     spark: SparkSession,
     landing: str,
@@ -182,11 +224,22 @@ def _compact(spark: SparkSession, table: str):
     Table(spark, table).compact()
 
 
+def _named_query(name: str) -> Callable[..., DataFrame]:
+    if name not in plans.catalog():
+        raise schemas.DataError(f"there is no query {name}; `list` shows them all")
+    return plans.catalog()[name]
+
+
+def _describe(name: str | None) -> str:
+    """All that is said about one query, or a line on each."""
+    if name:
+        return inspect.getdoc(_named_query(name))
+    return "\n".join(f"{name}: {inspect.getdoc(query).splitlines()[0]}" for name, query in plans.catalog().items())
+
+
 def _query(spark: SparkSession, name: str, data: str, out: str = ""):
     """Run the named query on the folder DATA; keep its result and side tables in --out."""
-    query = plans.catalog().get(name)
-    if query is None:
-        raise schemas.DataError(f"there is no query {name}; `list` shows them all")
+    query = _named_query(name)
     stores = "out" in inspect.signature(query).parameters
     result = query(spark, data, out=out) if stores and out else query(spark, data)
     return Table(spark, f"{out}/result").replace(result) if out else result
@@ -199,12 +252,17 @@ _COMMANDS = (
     _train,
     _tune,
     _score,
+    _backfill,
+    _label,
+    _champion,
     _drift,
     _quality,
     _alerts,
     _chain,
     _retrain,
     _watch_csv,
+    _watch_payments,
+    _watch_decisions,
     _serve,
     _import_table,
     _export_table,
@@ -233,28 +291,33 @@ def _parser() -> argparse.ArgumentParser:
     for command in _COMMANDS:
         name = command.__name__.strip("_").replace("_", "-")
         _add_arguments(commands.add_parser(name, help=command.__doc__, description=command.__doc__), command)
-    commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
+    listing = commands.add_parser("list", help="List the named queries, or describe one.")
+    listing.add_argument("name", nargs="?", metavar="NAME")
+    listing.set_defaults(command=None)
     return parser
 
 
+def _run(command: Callable, arguments: dict) -> None:
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("cardrisk").setLevel(logging.INFO)
+    spark = build_session()
+    with scratch_scope(spark):
+        result = command(spark, **arguments)
+        if isinstance(result, StreamingQuery):
+            result.awaitTermination()
+        elif isinstance(result, DataFrame):
+            result.show(40, truncate=32)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
-    if command is None:
-        print("\n".join(f"{name}: {query.__doc__}" for name, query in plans.catalog().items()))
-        return 0
-
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("cardrisk").setLevel(logging.INFO)
-    spark = build_session()
     try:
-        with scratch_scope(spark):
-            result = command(spark, **arguments)
-            if isinstance(result, StreamingQuery):
-                result.awaitTermination()
-            elif isinstance(result, DataFrame):
-                result.show(40, truncate=32)
+        if command is None:
+            print(_describe(arguments["name"]))
+        else:
+            _run(command, arguments)
     except schemas.DataError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardrisk.functions import clock
 from cardrisk.functions.confusion import labelled_fraud
 from cardrisk.models import boosting
-from cardrisk.models.boosting import QUICK, BoostingSettings
+from cardrisk.models.boosting import QUICK, BoostingSettings, TrainingSet
 from cardrisk.models.scoring import with_score
 from cardrisk.operators.evaluation import ranking_quality
 from cardrisk.operators.splits import split_by_time, with_folds, with_random_split
@@ -65,16 +65,18 @@ def cross_validate(
     if rows.select("fold", labelled_fraud()).distinct().count() < 2 * folds:
         raise DataError(f"each of the {folds} folds needs both classes")
 
+    spark, numbers = rows.sparkSession, range(1, folds + 1)
+    preparations = [partial(TrainingSet.of, rows.filter(F.col("fold") != fold), FEATURES) for fold in numbers]
+    all_but = dict(zip(numbers, concurrently(spark, preparations)))
+
     def score_fold(leaves: int, rate: float, fold: int) -> DataFrame:
-        tried = replace(settings, max_leaves=leaves, learning_rate=rate)
-        is_held_out = F.col("fold") == fold
-        model = boosting.fit(rows.filter(~is_held_out), FEATURES, tried)
-        return with_score(rows.filter(is_held_out), model).select(
+        model = all_but[fold].fit(replace(settings, max_leaves=leaves, learning_rate=rate))
+        return with_score(rows.filter(F.col("fold") == fold), model).select(
             "id", F.lit(leaves).alias("max_leaves"), F.lit(rate).alias("learning_rate"), "label", "fold", "score"
         )
 
-    fits = [partial(score_fold, *trial) for trial in product(leaf_limits, learning_rates, range(1, folds + 1))]
-    scores = stage(reduce(DataFrame.union, concurrently(rows.sparkSession, fits)))
+    fits = [partial(score_fold, *trial) for trial in product(leaf_limits, learning_rates, numbers)]
+    scores = stage(reduce(DataFrame.union, concurrently(spark, fits)))
     setting = ["max_leaves", "learning_rate"]
     per_fold = stage(ranking_quality(scores, [*setting, "fold"]).select(*setting, "fold", "roc_auc"))
     merits = per_fold.groupBy(*setting).agg(F.avg("roc_auc").alias("merit"))

@@ -14,10 +14,10 @@ from cardrisk.operators.evaluation import class_report, ranking_quality
 from cardrisk.operators.health import require_two_classes
 from cardrisk.operators.splits import split_by_time, with_random_split
 from cardrisk.operators.thresholds import best_policy
-from cardrisk.runtime import cleans_up, concurrently, stage
-from cardrisk.schemas import NON_FEATURE_COLUMNS, DataError
+from cardrisk.runtime import cleans_up, concurrently, small_table, stage
+from cardrisk.schemas import NON_FEATURE_COLUMNS, POLICY, DataError
 from cardrisk.sources.model_store import DEFAULT_VERSION, ModelStore
-from cardrisk.sources.policies import write_policy
+from cardrisk.sources.policies import read_policy, write_policy
 from cardrisk.sources.tables import read_table
 
 _log = logging.getLogger(__name__)
@@ -94,19 +94,19 @@ def tune(
 ) -> DataFrame:
     """Find a version's cheapest threshold on the newest fifth of the feature table, and return that one-row policy.
 
-    It is written to the JSON file `policy_path`, or without one becomes the version's stored policy.
+    It is written to the JSON file `policy_path` and read back, or without one becomes the version's stored policy.
     """
     features = read_table(spark, features_path)
     require_two_classes(features, features_path)
     store = ModelStore(spark, models_path)
     _, holdout = split_by_time(features)
-    policy = stage(best_policy(with_score(holdout, store.model(version)), costs))
-    figures = policy.first().asDict()
+    policy = best_policy(with_score(holdout, store.model(version)), costs).first().asDict()
     if policy_path:
-        write_policy(spark, policy_path, figures)
+        write_policy(spark, policy_path, policy)
+        policy = read_policy(spark, policy_path)
     else:
-        store.set_policy(version, figures)
-    return policy
+        store.set_policy(version, policy)
+    return small_table(spark, [policy], POLICY)
 
 
 def fit_and_tune(

@@ -8,7 +8,8 @@ tree is one round and enters with the learning rate. With `trees_per_pass=1` gra
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Generator, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import count, islice
 
@@ -28,7 +29,7 @@ from cardrisk.schemas import DataError
 
 _MIN_PARTITION_ROWS = 5_000
 _MAX_PARTITION_ROWS = 400_000
-_PASSES_PER_CHECKPOINT = 4
+_PASSES_PER_CHECKPOINT = 16
 _NEWTON_STEP_RANGE = (-4.0, 4.0)
 _MARGIN_RANGE = (-30.0, 30.0)
 _INPUT_RANGE = (-1e300, 1e300)
@@ -69,27 +70,99 @@ class BoostingSettings:
 QUICK = BoostingSettings(max_rounds=30, learning_rate=0.08, max_leaves=16, trees_per_pass=10)
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Training rows in MLlib's form. They are checkpointed once, and any number of fits can share them.
+
+    Attributes:
+        features: The names of the inputs, in order.
+        fills: The mean that stands in for each input's missing values, which MLlib rejects.
+        rows: The outcome `y`, the class-balancing `weight`, the vector `features` and a `margin` of 0.
+    """
+
+    features: Sequence[str]
+    fills: Sequence[float]
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, train: DataFrame, features: Sequence[str]) -> "TrainingSet":
+        """Prepare rows with `id`, `label` and `features`; fail unless they hold both classes.
+
+        A fit should depend on nothing but the rows. So they are laid out by id, because MLlib samples by partition and
+        position, and the means are cut to single precision, which hides the order in which they were summed.
+        """
+        is_fraud = is_true(labelled_fraud())
+        means = F.array(*(F.avg(finite(quoted(name))) for name in features)).cast("array<float>")
+        usable_means = F.transform(means, lambda mean: or_zero(finite(mean.cast("double"))))
+        total, frauds, fills = train.agg(F.count("*"), F.count_if(is_fraud), usable_means.alias("fills")).first()
+        if not 0 < frauds < total:
+            raise DataError("the training rows have fewer than two classes")
+
+        def usable(value: Column, fill: Column) -> Column:
+            return F.when(is_missing(value), fill).otherwise(clamp(value, *_INPUT_RANGE))
+
+        cores = train.sparkSession.sparkContext.defaultParallelism
+        partitions = max(min(cores, math.ceil(total / _MIN_PARTITION_ROWS)), math.ceil(total / _MAX_PARTITION_ROWS))
+        rows = (
+            train.select("id", is_fraud.cast("double").alias("y"), double_array(features).alias("inputs"))
+            .repartition(partitions, "id")
+            .sortWithinPartitions("id", "y")
+            .select(
+                "y",
+                balanced_weight(F.col("y") == 1, total, frauds).alias("weight"),
+                array_to_vector(F.zip_with("inputs", doubles(fills), usable)).alias("features"),
+                F.lit(0.0).alias("margin"),
+            )
+        )
+        return cls(features, fills, checkpoint(rows))
+
+    def fit(self, settings: BoostingSettings = QUICK) -> TreeModel:
+        """Boost for `max_rounds` rounds."""
+        with closing(self.grow(settings)) as trees:
+            return TreeModel(self.features, list(islice(trees, settings.max_rounds)))
+
+    def grow(self, settings: BoostingSettings) -> Generator[Tree, None, None]:
+        """Endless trees in boosting order; a pass runs only when its first tree is asked for. Close it when done.
+
+        Each pass caches its margins. An executor that is lost recomputes them from the last checkpoint.
+        """
+        p = logistic(clamp("margin", *_MARGIN_RANGE))
+        newton_step = clamp((F.col("y") - p) / (p * (1 - p)), *_NEWTON_STEP_RANGE)
+        curvature = F.col("weight") * p * (1 - p)
+        next_margin = F.col("margin") + F.col("prediction") * (settings.learning_rate * settings.trees_per_pass)
+        rows, cached = self.rows, []
+        try:
+            for passes in count(1):
+                targets = rows.select("features", newton_step.alias("label"), curvature.alias("curvature"))
+                forest = _learner(settings, passes).fit(targets)
+                if len(cached) > 1:
+                    cached.pop(0).unpersist()
+                yield from forest_trees(forest, self.fills, settings.learning_rate)
+                rows = forest.transform(rows).withColumn("margin", next_margin).drop("prediction")
+                if passes % _PASSES_PER_CHECKPOINT == 0:
+                    rows = checkpoint(rows)
+                cached.append(rows.persist())
+        finally:
+            for margins in reversed(cached):
+                margins.unpersist()
+
+
 def fit(train: DataFrame, features: Sequence[str], settings: BoostingSettings = QUICK) -> TreeModel:
     """Boost for `max_rounds` rounds on rows with `id`, `label` and `features`."""
-    return TreeModel(features, list(islice(_grow(train, features, settings), settings.max_rounds)))
+    return TrainingSet.of(train, features).fit(settings)
 
 
 def fit_with_early_stopping(
     train: DataFrame, valid: DataFrame, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> Validation:
     """Boost until `patience` rounds have brought no better ROC-AUC on `valid`, and keep the best round."""
-    trees = islice(_grow(train, features, settings), settings.max_rounds)
-    return stop_early(valid, features, trees, settings.patience, settings.trees_per_pass)
-
-
-def _grow(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -> Iterator[Tree]:
-    """Trees in boosting order; a pass runs only when its first tree is asked for."""
-    rows, fills = _training_rows(train, features)
-    p = logistic(clamp("margin", *_MARGIN_RANGE))
-    newton_step = clamp((F.col("y") - p) / (p * (1 - p)), *_NEWTON_STEP_RANGE)
-    curvature = F.col("weight") * p * (1 - p)
-    next_margin = F.col("margin") + F.col("prediction") * (settings.learning_rate * settings.trees_per_pass)
-    learner = RandomForestRegressor(
+    with closing(TrainingSet.of(train, features).grow(settings)) as trees:
+        allowed = islice(trees, settings.max_rounds)
+        return stop_early(valid, features, allowed, settings.patience, settings.trees_per_pass)
+
+
+def _learner(settings: BoostingSettings, pass_no: int) -> RandomForestRegressor:
+    return RandomForestRegressor(
         weightCol="curvature",
         numTrees=settings.trees_per_pass,
         maxDepth=settings.max_leaves.bit_length() - 1,
@@ -97,46 +170,8 @@ def _grow(train: DataFrame, features: Sequence[str], settings: BoostingSettings)
         featureSubsetStrategy=str(float(settings.feature_share)),
         minInstancesPerNode=settings.min_leaf_rows,
         minWeightFractionPerNode=settings.min_leaf_weight_share,
+        seed=settings.seed + pass_no,
     )
-    for passes in count(1):
-        targets = rows.select("features", newton_step.alias("label"), curvature.alias("curvature"))
-        forest = learner.setSeed(settings.seed + passes).fit(targets)
-        yield from forest_trees(forest, fills, settings.learning_rate)
-        rows = forest.transform(rows).withColumn("margin", next_margin).drop("prediction")
-        if passes % _PASSES_PER_CHECKPOINT == 0:
-            rows = checkpoint(rows)
-
-
-def _training_rows(train: DataFrame, features: Sequence[str]) -> tuple[DataFrame, list[float]]:
-    """Rows for MLlib, and the mean that stands in for each feature's missing values, which MLlib rejects.
-
-    The fit should depend on nothing but the rows. So they are laid out by id, because MLlib samples by partition and
-    position, and the means are cut to single precision, which hides the order in which they were summed.
-    """
-    is_fraud = is_true(labelled_fraud())
-    means = F.array(*(F.avg(finite(quoted(name))) for name in features)).cast("array<float>")
-    usable_means = F.transform(means, lambda mean: or_zero(finite(mean.cast("double"))))
-    total, frauds, fills = train.agg(F.count("*"), F.count_if(is_fraud), usable_means.alias("fills")).first()
-    if not 0 < frauds < total:
-        raise DataError("the training rows have fewer than two classes")
-
-    def usable(value: Column, fill: Column) -> Column:
-        return F.when(is_missing(value), fill).otherwise(clamp(value, *_INPUT_RANGE))
-
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(min(cores, math.ceil(total / _MIN_PARTITION_ROWS)), math.ceil(total / _MAX_PARTITION_ROWS))
-    rows = (
-        train.select("id", is_fraud.cast("double").alias("y"), double_array(features).alias("inputs"))
-        .repartition(partitions, "id")
-        .sortWithinPartitions("id", "y")
-        .select(
-            "y",
-            balanced_weight(F.col("y") == 1, total, frauds).alias("weight"),
-            array_to_vector(F.zip_with("inputs", doubles(fills), usable)).alias("features"),
-            F.lit(0.0).alias("margin"),
-        )
-    )
-    return checkpoint(rows), fills
 
 
 def forest_trees(forest: RandomForestRegressionModel, fills: Sequence[float], scale: float) -> list[Tree]:

@@ -6,9 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cardrisk.functions import clock
+from cardrisk.functions.confusion import Costs
 from cardrisk.functions.numbers import clamp, logistic
 from cardrisk.operators.evaluation import score_counts
 from cardrisk.operators.joins import lookup
+from cardrisk.operators.labels import labelled_decisions, verdicts
 from cardrisk.runtime import stage
 
 SCORE_RANGE = (0.000001, 0.999999)
@@ -56,6 +59,27 @@ def with_probability(scored: DataFrame, fits: DataFrame, by: Sequence[str]) -> D
     return fitted.withColumn("probability", calibrated).drop("slope", "intercept")
 
 
+def expected_outcomes(decisions: DataFrame, reports: DataFrame, costs: Costs = Costs()) -> DataFrame:
+    """Per day and model version, the false alarms, missed frauds and cost to expect of decisions without a verdict.
+
+    Scores are calibrated on the version's labelled decisions; the figures are null if it has none. They assume that,
+    at a given score, frauds and legitimate payments are equally likely to be reported.
+    """
+    by = ["model_version"]
+    fits = fit_calibration(labelled_decisions(decisions, reports), by)
+    waiting = with_probability(decisions.join(verdicts(reports), "id", "left_anti"), fits, by)
+    probability, was_flagged = F.col("probability"), F.col("is_fraud").cast("int")
+    return (
+        waiting.groupBy(clock.day("ts").alias("day"), *by)
+        .agg(
+            F.count("*").alias("n_unlabelled"),
+            F.sum(was_flagged * (1 - probability)).alias("expected_fp"),
+            F.sum((1 - was_flagged) * probability).alias("expected_fn"),
+        )
+        .withColumn("expected_cost", costs.of("expected_fp", "expected_fn"))
+    )
+
+
 class _NewtonStep:
     """Try each group's step. Take it and find the next if it does no harm to the objective, else halve it."""
 

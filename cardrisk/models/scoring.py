@@ -24,7 +24,7 @@ def input_vector(df: DataFrame, model: TreeModel) -> Column:
     return double_array(model.features)
 
 
-def _row_lists(columns: Sequence[np.ndarray]) -> pa.ListArray:
+def row_lists(columns: Sequence[np.ndarray]) -> pa.ListArray:
     """Equally long arrays, turned into one list per row."""
     values = np.column_stack(columns)
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(columns), dtype=np.int32), values.ravel())
@@ -68,7 +68,7 @@ def scores_by_round(df: DataFrame, model: TreeModel, first_round: int = 1) -> Da
     def staged(vectors: pa.Array) -> pa.Array:
         inputs = as_inputs(vectors)
         margins = accumulate(tree.outputs(inputs) for tree in model.trees)
-        return _row_lists([probability(margin) for margin in islice(margins, first_round - 1, None)])
+        return row_lists([probability(margin) for margin in islice(margins, first_round - 1, None)])
 
     rounds = df.select("label", F.posexplode(staged(input_vector(df, model))).alias("place", "score"))
     return rounds.select("label", (F.col("place") + first_round).alias("tree_no"), "score")
@@ -80,6 +80,6 @@ def with_leaves(df: DataFrame, model: TreeModel) -> DataFrame:
     @F.arrow_udf("array<int>")
     def leaves(vectors: pa.Array) -> pa.Array:
         inputs = as_inputs(vectors)
-        return _row_lists([tree.leaves(inputs).astype(np.int32) for tree in model.trees])
+        return row_lists([tree.leaves(inputs).astype(np.int32) for tree in model.trees])
 
     return df.withColumn("leaves", leaves(input_vector(df, model)))

@@ -25,14 +25,15 @@ class Tree:
         """The leaf that each row reaches. Each split is one comparison of a whole column."""
         kind = np.min_scalar_type(-len(self.leaf_value)).type
         reached = {-leaf - 1: kind(leaf) for leaf in range(len(self.leaf_value))}
-        for node in reversed(self._parents_first()):
+        for node in reversed(self.parents_first()):
             values, limit = inputs[self.split_feature[node]], self.split_value[node]
             goes_left = ~(values > limit) if self.missing_left[node] else values <= limit
             left, right = reached.pop(self.left_child[node]), reached.pop(self.right_child[node])
             reached[node] = right + goes_left * (left - right)
         return reached[0]
 
-    def _parents_first(self) -> list[int]:
+    def parents_first(self) -> list[int]:
+        """The inner nodes, each before its children."""
         order, waiting = [], [0]
         while waiting:
             order.append(node := waiting.pop())

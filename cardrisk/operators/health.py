@@ -1,4 +1,4 @@
-"""Check that a labelled table is fit for training."""
+"""Check stored payments: whether they are fit for training, how late they arrive, and which of them repeat."""
 
 import operator
 from functools import reduce
@@ -6,7 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions import clock
 from cardrisk.functions.numbers import is_missing, or_zero
+from cardrisk.operators.ordering import accumulate
+from cardrisk.operators.slicing import Slices
 from cardrisk.schemas import COMPONENTS, DataError, require_columns
 
 
@@ -37,3 +40,33 @@ def require_two_classes(df: DataFrame, what: str) -> None:
     least, greatest = df.agg(F.min("label"), F.max("label")).first()
     if least == greatest:
         raise DataError(f"{what} has fewer than two classes")
+
+
+def daily_lateness(payments: DataFrame) -> DataFrame:
+    """Per day, how many of its payments arrived late, by more than an hour and a day, and the worst delay.
+
+    Ids follow arrival, so a payment is as late as it lies behind the newest time of any lower id.
+    """
+    arrivals = payments.select("id", clock.day("ts").alias("day"), clock.micros("ts").alias("micros"))
+    delay = F.greatest(F.col("newest") - F.col("micros"), F.lit(0))
+    return (
+        accumulate(arrivals, Slices.plan(arrivals, (), ["id"]), earlier_max={"newest": "micros"})
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("n_payments"),
+            F.count_if(delay > 0).alias("n_late"),
+            F.count_if(delay > clock.HOUR).alias("n_over_1h"),
+            F.count_if(delay > clock.DAY).alias("n_over_24h"),
+            (F.max(delay) / clock.HOUR).alias("max_delay_hours"),
+        )
+    )
+
+
+def repeats(payments: DataFrame) -> DataFrame:
+    """One row per card, time and amount that is stored under several ids, with what the extra copies add up to."""
+    return (
+        payments.groupBy("card_id", "ts", "amount")
+        .agg(F.count("*").alias("n_copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .filter(F.col("n_copies") > 1)
+        .withColumn("excess_amount", (F.col("n_copies") - 1) * F.col("amount"))
+    )

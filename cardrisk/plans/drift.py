@@ -31,79 +31,128 @@ def _sides(spark: SparkSession, data_dir: str, spread: bool = False) -> tuple[Da
 
 
 def drift_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Test the newest 20,000 payments against the baseline, column by column, and say if the data set has drifted."""
+    """Say whether the newest 20,000 payments still look like the data that the model was trained on.
+
+    One row for the label, the card and each model input, with the test that suits it, its score and its verdict. The
+    data set has drifted once half of the columns have. The rows and their summary are stored under `drift`.
+    """
     data = DataFolder(spark, data_dir)
     report_path = f"{output_folder(spark, out).folder}/drift"
     return reports.drift(spark, data.path(BASELINE), data.path(PAYMENTS), data_dir, report_path)
 
 
 def quality_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Report the default model's quality on the baseline and on the newest 20,000 payments, side by side."""
+    """Say whether the default model still works as well as it did on its training data.
+
+    Stores and returns two rows, for the baseline and for the labelled among the newest 20,000 payments: confusion
+    counts, accuracy, precision, recall, F1, ROC-AUC and log loss. An unreadable policy counts as a threshold of 0.5.
+    """
     data = DataFolder(spark, data_dir)
     report_path = output_folder(spark, out).path("quality")
     return reports.quality(spark, data.path(BASELINE), data.path(PAYMENTS), data_dir, report_path)
 
 
 def drift_test_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each column that the baseline and the payments share, and pick its drift test."""
+    """Show which drift test each column gets, and the profile that decides it.
+
+    One row per column that the baseline and the payments share, with its usable and its distinct values. Large
+    baselines get distances, small ones get significance tests, and times get none.
+    """
     baseline, current = _sides(spark, data_dir, spread=True)
     wanted = ["ts", "card_id", "amount", "label", *DataFolder(spark, data_dir).models().features()]
     return Comparison.of(baseline, current, shared_columns(baseline, current, wanted)).test_choice()
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the drift of the amount and of every component by the exact normalised Wasserstein distance."""
+    """Measure how far the amount and each component have moved, in baseline standard deviations.
+
+    One row per column, with the exact first Wasserstein distance between the baseline and all payments. A score of 0.1
+    or more is drift.
+    """
     counts = paired_counts(*_sides(spark, data_dir, spread=True), MEASURES)
     return for_every_column(distances.wasserstein(counts, PER_COLUMN), MEASURES).withColumn("drifted", _RULES.too_far())
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the amount and every component for drift with the two-sample Kolmogorov-Smirnov test."""
+    """Test whether the amount and each component still follow the baseline's distribution.
+
+    One row per column, with the exact two-sample Kolmogorov-Smirnov statistic and its limiting p-value. Below 0.05 is
+    drift.
+    """
     tests = distances.kolmogorov_smirnov(paired_counts(*_sides(spark, data_dir, spread=True), MEASURES), PER_COLUMN)
     return for_every_column(tests, MEASURES).withColumn("drifted", _RULES.significant())
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the drift of cards and labels by the Jensen-Shannon distance between their shares."""
+    """Measure how far the mix of cards and of labels has moved from the baseline's.
+
+    One row for each, with the Jensen-Shannon distance between the shares of their values. A score of 0.1 or more is
+    drift.
+    """
     counts = paired_counts(*_sides(spark, data_dir), _CATEGORICAL, as_text=True)
     scores = distances.jensen_shannon(counts, PER_COLUMN, len(_CATEGORICAL))
     return for_every_column(scores, _CATEGORICAL).withColumn("drifted", _RULES.too_far())
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the current counts of cards and labels fit the baseline's shares."""
+    """Test whether cards and labels still occur in the baseline's proportions.
+
+    One row for each, with the chi-square statistic and its p-value. Below 0.05 is drift, and so is any value that the
+    baseline never had.
+    """
     counts = paired_counts(*_sides(spark, data_dir), _CATEGORICAL, as_text=True)
     tests = distances.chi_square(counts, PER_COLUMN, len(_CATEGORICAL))
     return for_every_column(tests, _CATEGORICAL).withColumn("drifted", _RULES.significant())
 
 
 def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the fraud rate, or any component's rate of missing values, has changed."""
+    """Test for a change in the fraud rate, or in how often a component is missing.
+
+    One row for the label and each component, with both sides' shares, the pooled z and its two-sided p-value.
+    """
     return rate_changes(*_sides(spark, data_dir), COMPONENTS).withColumn("drifted", _RULES.significant())
 
 
 def column_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the paired baseline and current histograms that show what a drift verdict is about."""
+    """Supply the histograms that show what a drift verdict is about.
+
+    For the amount and each component, 20 equal bins over the range of both sides, with the baseline's and the payments'
+    counts.
+    """
     return histograms(*_sides(spark, data_dir), MEASURES)
 
 
 def weekly_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the drift of all 35 features week by week, and find when each began to drift."""
+    """Find out when each of the 35 features began to drift.
+
+    One row per week of payments and feature, with its normalised Wasserstein distance from the baseline, and the first
+    week so far in which that reached 0.1.
+    """
     data = DataFolder(spark, data_dir)
     return weekly_drift(data.baseline(spread=True), with_velocity(data.payments()), FEATURES)
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch each model version's daily scores for drift, which needs no labels."""
+    """Get early warning from the scores themselves, long before verdicts come in.
+
+    One row per model version and day, with mean score, flagged share, and the normalised Wasserstein distance from the
+    version's first day.
+    """
     return daily_score_drift(DataFolder(spark, data_dir).decisions())
 
 
 def daily_drift_screen_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen every day and numeric column for drift from sketches, to within 0.01 of the exact KS statistic."""
+    """Find the days and columns that deserve an exact drift test, in one pass without sorting.
+
+    One row per day and numeric column, with its Kolmogorov-Smirnov statistic against the baseline to within 0.01.
+    """
     return daily_screen(*_sides(spark, data_dir, spread=True), MEASURES)
 
 
 def baseline_quantiles_approx(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store each baseline feature's percentiles as a small profile for drift checks and dashboards."""
+    """Keep a small profile of the baseline, so that checks and dashboards need not read all of it.
+
+    Stores and returns the percentiles 1 to 99 of each feature, each off by at most one place in 4,000.
+    """
     profile = percentile_profile(DataFolder(spark, data_dir).baseline(spread=True), FEATURES)
     return publish(profile, out, "baseline_profile")

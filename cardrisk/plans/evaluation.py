@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.functions import clock
+from cardrisk.models.calibration import expected_outcomes
 from cardrisk.operators.evaluation import (
     class_report,
     curve_points,
@@ -22,59 +23,107 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_decision_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count right and wrong decisions, and their business cost, per day and model version."""
+    """Put a price on each day's mistakes.
+
+    One row per day and model version, with the confusion counts of the decisions that have a verdict, and their cost.
+    """
     return decision_costs(_labelled(spark, data_dir), ["day", "model_version"])
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the confusion counts and the cost at each of the 99 candidate thresholds, and mark the cheapest."""
+    """Show what every candidate threshold would have cost on the labelled decisions.
+
+    Always 99 rows, from 0.01 to 0.99, with confusion counts and cost. `is_best` marks the cheapest, and the lowest of
+    equally cheap ones.
+    """
     return sweep_table(_labelled(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each model version's exact area under the ROC curve."""
+    """Show how well each model version's live scores rank frauds above legitimate payments.
+
+    One row per version, with the exact ROC-AUC of its labelled decisions. Ties count half, and it is null without both
+    classes.
+    """
     quality = ranking_quality(_labelled(spark, data_dir), ["model_version"])
     return quality.select("model_version", "n_fraud", "n_legit", "roc_auc")
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each model version's exact step-wise area under the precision-recall curve."""
+    """Show how pure each model version's highest scores are, which matters more than ROC-AUC when fraud is rare.
+
+    One row per version, with the exact step-wise area under the precision-recall curve of its labelled decisions.
+    """
     quality = ranking_quality(_labelled(spark, data_dir), ["model_version"])
     return quality.select("model_version", "n_rows", "n_fraud", "average_precision")
 
 
 def score_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the ROC, precision-recall and cost curves with a point at every distinct score."""
+    """Supply the points for plotting ROC, precision-recall and cost curves.
+
+    One row per distinct score of the labelled decisions, with the outcome of flagging from that score upwards.
+    """
     return curve_points(_labelled(spark, data_dir))
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report precision, recall, F1 and support per class at threshold 0.5, with accuracy and averages."""
+    """Give the customary summary of the labelled decisions at a threshold of 0.5.
+
+    Five rows of precision, recall, F1 and support: for the classes '0' and '1', 'accuracy', 'macro avg' and 'weighted
+    avg'.
+    """
     return class_report(_labelled(spark, data_dir))
 
 
 def threshold_cost_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each version's best threshold moves with the costs of a false alarm and of a missed fraud."""
+    """Show how much the best threshold depends on the assumed costs.
+
+    One row per model version and pair of unit costs (1, 5 or 25 per false alarm; 50, 200 or 1,000 per missed fraud),
+    with the cheapest threshold and its figures.
+    """
     return cost_scenarios(_labelled(spark, data_dir), ["model_version"], (1, 5, 25), (50, 200, 1000))
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest nightly retuning: tune each day's threshold on what was known by then, and compare the costs."""
+    """Show whether retuning the threshold every night would have paid off.
+
+    One row per day: the threshold tuned on the verdicts known at its start, and the day's final cost at that threshold
+    beside the cost of the logged decisions.
+    """
     data = DataFolder(spark, data_dir)
     return nightly_backtest(data.decisions(), data.reports())
 
 
 def score_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each version's scores, in ten bands, against the fraud found there, to see if they need calibrating."""
+    """Show whether scores can be read as probabilities or need calibrating.
+
+    One row per model version and tenth of the score range, with the mean score beside the share of fraud found there.
+    """
     return reliability(_labelled(spark, data_dir), ["model_version"])
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per day how many flagged and passed decisions have a verdict, on which all quality figures rest."""
+    """Show how much of the log has verdicts, on which all quality figures rest.
+
+    One row per day and outcome, with the labelled share of its decisions and the mean wait for a verdict.
+    """
     data = DataFolder(spark, data_dir)
     return verdict_coverage(data.decisions(), data.reports())
 
 
+def expected_unlabelled_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the cost that `daily_decision_cost` cannot see, that of decisions without a verdict.
+
+    One row per day and model version, with the false alarms, missed frauds and cost that their calibrated scores
+    predict. The estimate runs high on missed frauds if frauds are reported more readily than legitimate payments.
+    """
+    data = DataFolder(spark, data_dir)
+    return expected_outcomes(data.decisions(), data.reports())
+
+
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate ROC-AUC per day and model version from sketches, for dashboards over a very large log."""
+    """Feed a dashboard with daily ranking quality, without sorting a very large log.
+
+    One row per day and model version, with exact class counts and a ROC-AUC within 0.003 of the exact one.
+    """
     return sketched_roc_auc(_labelled(spark, data_dir), ["day", "model_version"])

@@ -16,40 +16,66 @@ from cardrisk.sources.folder import PAYMENTS, DataFolder
 
 
 def build_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the feature table: for every payment, how fast its card is spending and how unusual the amount is."""
+    """Turn the stored payments into the feature table that models learn from.
+
+    Replaces and returns the table: each payment with its amount, its components and six velocity features. Those are
+    the gap to the card's previous payment, the card's count and sum over 1 and 24 hours, and the amount against the
+    card's weekly mean. An unknown label becomes 0. Fails if there are no payments.
+    """
     return build(spark, DataFolder(spark, data_dir).path(PAYMENTS), output_folder(spark, out).path("features"))
 
 
 def current_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the newest 20,000 payments' velocity fields from those rows alone, as the drift report sees them."""
+    """Show the newest 20,000 payments as the drift report sees them.
+
+    Their velocity fields are rebuilt as if no older payments existed. Gaps have no cap here, and a card's first is 0.
+    """
     payments = DataFolder(spark, data_dir).payments().select(*PAYMENT_COLUMNS)
     return cold_window(payments, newest_cut(payments))
 
 
 def current_window_warm_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the newest 20,000 payments the velocity features of a full build, without running one."""
+    """Give the newest 20,000 payments the velocity features of a full build, without running one.
+
+    Use this in place of `current_window_features` where missing history must not look like drift.
+    """
     payments = DataFolder(spark, data_dir).payments().select(*PAYMENT_COLUMNS)
     return warm_window(payments, newest_cut(payments)).select(*PAYMENT_COLUMNS, *VELOCITY_FEATURES)
 
 
 def cold_start_feature_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far leaving out earlier history distorts each velocity feature of the newest payments."""
+    """Show how much of the drift in velocity features comes only from leaving out history.
+
+    One row per velocity feature, over the newest 20,000 payments: how many differ by more than 0.001 between the cold
+    rebuild and the full one, and the mean of each.
+    """
     return cold_start_bias(DataFolder(spark, data_dir).payments().select(*PAYMENT_COLUMNS))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the feature table from what was known when each payment arrived, to train on what serving really sees."""
+    """Build the feature table without hindsight, to train on what live scoring really sees.
+
+    One row per payment, with velocity features from only the payments that had arrived by then.
+    """
     payments = tidy_payments(DataFolder(spark, data_dir).payments())
     return velocity_on_arrival(payments).select(*FEATURE_TABLE.names)
 
 
 def late_arrival_feature_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much hindsight the batch features hold: late payments that no live decision could have seen."""
+    """Show how much hindsight the batch features hold: late payments that no live decision could have seen.
+
+    One row per velocity feature: how many payments differ between arrival and the final build, and the mean of each.
+    """
     return hindsight_bias(DataFolder(spark, data_dir).payments().select(*PAYMENT_COLUMNS))
 
 
 def refresh_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the features of the first nine tenths of the payments, then merge in the rest as a later load."""
+    """Update the feature table for a new load without rebuilding it.
+
+    The nine tenths of the payments with the lowest ids are stored first. The rest is then merged in, which also revises
+    the stored rows that late payments affect. Returns the merged table, equal to a full build, with `is_new` on the
+    second load.
+    """
     payments = DataFolder(spark, data_dir).payments()
     table = feature_store(spark, output_folder(spark, out).path("features"))
     in_first_load = lowest(payments, "id", lambda rows: rows * 9 // 10)
@@ -59,25 +85,41 @@ def refresh_features(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def card_velocity_snapshot(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish each card's current spending figures, from which callers fill the velocity fields of their requests."""
+    """Publish the figures from which callers fill in the velocity fields of their requests.
+
+    Replaces and returns one row per card, as of the latest payment of any card: idle time, count and sum over 1 and 24
+    hours, and the weekly mean. A card idle for a week gets the exact median of all amounts as its mean.
+    """
     return publish(card_snapshot(DataFolder(spark, data_dir).payments()), out, "card_snapshot")
 
 
 def request_velocity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each valid request's velocity fields from the payments made up to its time."""
+    """Work out the velocity fields that each valid request should have carried.
+
+    One row per request, treated as one more payment of its card after all stored payments up to its time. What the
+    caller sent is ignored.
+    """
     data = DataFolder(spark, data_dir)
     return velocity_as_of(stage(valid_requests(data.calls(), ["card_id", "amount"])), data.payments())
 
 
 def serving_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the velocity fields that callers send, or leave out, are from those that training would see."""
+    """Show whether callers give the model the kind of velocity values that it was trained on.
+
+    One row per velocity field: how often it is sent, left out or null, and how far the values used in scoring lie from
+    those rebuilt from the stored payments.
+    """
     data = DataFolder(spark, data_dir)
     requests = valid_requests(data.calls(), ["card_id", "amount", *VELOCITY_FIELDS, "absent_velocity"])
     return serving_skew(stage(requests), data.payments())
 
 
 def impute_feature_medians(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Fill missing components with their exact medians, and store the medians so that scoring can fill alike."""
+    """Prepare the components for a learner that cannot take missing values.
+
+    Returns every feature row with each missing component replaced by its column's exact median, and the number of cells
+    filled. The medians go to `feature_medians`, so that new payments can be filled the same way.
+    """
     data = DataFolder(spark, data_dir)
     medians = dict.fromkeys(COMPONENTS, 0.0) | exact_medians(data.baseline(spread=True), COMPONENTS)
     rows = ({"feature": name, "median": median} for name, median in medians.items())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.jobs.ingest import load_csv
 from cardrisk.jobs.labels import LabelledLog
-from cardrisk.operators.health import dataset_health
+from cardrisk.operators.health import daily_lateness, dataset_health, repeats
 from cardrisk.operators.ingest import (
     file_summaries,
     load_summary,
@@ -27,52 +27,104 @@ _REPORT_LOADS = 3
 
 
 def ingest_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load the delivered CSV files into the payments table, with event times, row ids and pseudo-cards."""
+    """Turn a delivery of CSV files into the payments table, which every later step starts from.
+
+    Returns one payment per loadable line. Ids count from 1 by file name and line, and cards are drawn from the ids, so
+    a rerun gives the same table. Bad lines go to `quarantine`, and a failed load leaves the old payments in place.
+    """
     target = output_folder(spark, out)
     source = DataFolder(spark, data_dir).path(LINES)
     return load_csv(spark, source, target.path(PAYMENTS), target.path("quarantine"), target.path(DECISIONS)).payments
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Quarantine every CSV line that cannot be loaded, with the reason, for the sender to repair."""
+    """Tell the sender of a delivery which lines need repair, and why.
+
+    Stores and returns each unloadable line with its first fault: 'no_class_column', 'no_amount_column', 'field_count',
+    'bad_class', 'bad_amount' or 'bad_time'. First lines and empty lines are not faults.
+    """
     return publish(rejected_lines(parse_lines(DataFolder(spark, data_dir).lines())), out, "quarantine")
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how many payments a delivery would load, and their fraud rate, without touching any table."""
+    """Preview a delivery without touching any table.
+
+    Returns one row with the number of payments that would load, and their fraud rate.
+    """
     return load_summary(loadable_lines(parse_lines(DataFolder(spark, data_dir).lines())))
 
 
 def ingest_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each delivered file: its header variant, how many lines load and their fraud rate."""
+    """Spot the files of a delivery that are laid out differently or mostly fail to load.
+
+    One row per file, usable or not: how it spells class, amount and time, how many components it has, how many of its
+    lines load or are rejected, and the fraud rate of those that load.
+    """
     return file_summaries(DataFolder(spark, data_dir).lines())
 
 
 def assign_pseudo_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the payments' cards with 5,000 pseudo-cards that depend on the id alone."""
+    """Hide the real cards of stored payments behind 5,000 pseudo-cards.
+
+    One row per payment. The new card is an even draw that depends on the seed and the payment's id alone.
+    """
     return with_pseudo_cards(DataFolder(spark, data_dir).payments().select(*PAYMENT_COLUMNS))
 
 
 def check_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the payments and the feature table fit their schemas and hold two classes."""
+    """Catch an empty or one-class table before hours are spent training on it.
+
+    One row each for the payments and the feature table, with size, unlabelled and incomplete rows, fraud rate, and a
+    `status` of 'ok', 'empty' or 'single_class'. A table that does not fit its schema fails the query.
+    """
     data = DataFolder(spark, data_dir)
     return dataset_health(data.payments(), PAYMENTS).union(dataset_health(data.baseline(), BASELINE))
 
 
+def payment_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late payments arrive, which tells how long a day's features stay open to revision.
+
+    One row per day of payment, with how many of its payments came after a newer one, how many by more than an hour or a
+    day, and the longest delay.
+    """
+    return daily_lateness(DataFolder(spark, data_dir).payments())
+
+
+def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find possible double charges, which also inflate their card's velocity features.
+
+    One row per card, time and amount that is stored more than once, with its copies, first and last id, and the amount
+    of the extra copies.
+    """
+    return repeats(DataFolder(spark, data_dir).payments())
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse each scoring request, apply the schema's defaults, and say why an invalid one fails."""
+    """Show what the scoring service makes of each request body.
+
+    One row per scoring request, however often it was delivered. A valid one has its fields, with 0.0 for an absent
+    number. An invalid one has only the `error`: 'body', 'card_id', 'amount', 'velocity' or 'component'.
+    """
     checked = checked_requests(DataFolder(spark, data_dir).calls(spread=False))
     return checked.select("request_id", "ts", "error", "card_id", *NUMERIC_COLUMNS)
 
 
 def assemble_request_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each valid request as the input vector of every model version."""
+    """Show the exact input vector that each model version would get from each valid request.
+
+    One row per request and version, retired ones included. An input that requests cannot carry is 0.0; a velocity field
+    sent as null stays null and counts in `n_missing`.
+    """
     data = DataFolder(spark, data_dir)
     return input_vectors(valid_requests(data.calls()), data.models().feature_lists())
 
 
 def export_card_histories(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write all payments to files that, read in name order, run by card and time, with their place in both orders."""
+    """Hand over all payments as files in which each card's history is one unbroken run.
+
+    Read in name order, the files go by card, time and id. Every payment has its number in that order, `card_position`,
+    and its number by time alone, `time_position`.
+    """
     by_time = order_payments(DataFolder(spark, data_dir).payments().select(*PAYMENT_COLUMNS), "time_position")
     by_card = order_payments(stage(by_time), "card_position", by_card=True).sortWithinPartitions("card_position")
     columns = ("id", "card_id", "ts", "amount", "card_position", "time_position")
@@ -80,14 +132,22 @@ def export_card_histories(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def archive_decision_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Add the decision log to an archive partitioned by day, and account for what the archive then holds."""
+    """Copy the decision log into an archive from which any day can be read alone.
+
+    A rerun adds only ids that the archive lacks. Returns control totals of the archive per day and outcome: rows, id
+    range, time range and amount.
+    """
     archive = decision_log(spark, output_folder(spark, out).path("decision_archive"))
     log_decisions(archive, DataFolder(spark, data_dir).decisions())
     return daily_totals(archive.read())
 
 
 def merge_decision_labels(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Upsert the fraud reports, load by load, into a labelled copy of the decision log."""
+    """Keep a copy of the decision log that carries each decision's current verdict.
+
+    The reports are upserted in three loads; their order and any repeats make no difference. Returns one row per
+    decision with its verdict, if any, and its number of reports. Reports on unknown decisions go to `unmatched`.
+    """
     data = DataFolder(spark, data_dir)
     log = LabelledLog(spark, f"{output_folder(spark, out).folder}/labelled_log")
     log.add_decisions(data.decisions())
@@ -98,6 +158,9 @@ def merge_decision_labels(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def find_lost_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the valid requests for which no decision was logged within a minute."""
+    """Audit the decision log for answers that were given but never recorded.
+
+    Returns the valid requests with no decision of the same card and amount in the 60 seconds from their time on.
+    """
     data = DataFolder(spark, data_dir)
     return unanswered_requests(stage(valid_requests(data.calls(), ["card_id", "amount"])), data.decisions())

@@ -12,52 +12,90 @@ from cardrisk.sources.folder import DECISIONS, DataFolder
 
 
 def service_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the service's metric snapshot: request and decision counters, last decision and latency histogram."""
+    """Take the snapshot of the scoring service that a metrics scraper would collect.
+
+    Stores and returns 22 rows of metric, tag and value: requests per endpoint, decisions per outcome, the last outcome,
+    and the cumulative latency histogram with its sum and count.
+    """
     data = DataFolder(spark, data_dir)
     return publish(metrics.metric_snapshot(data.calls(), data.decisions()), out, "service_metrics")
 
 
-def evaluate_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store the state of the high-latency and fraud-spike alerts for every minute of the decision log."""
-    return reports.alerts(spark, DataFolder(spark, data_dir).path(DECISIONS), output_folder(spark, out).path("alerts"))
+def evaluate_alerts(
+    spark: SparkSession, data_dir: str, out: str | None = None, rules: AlertRules = AlertRules()
+) -> DataFrame:
+    """Show for every minute of the decision log whether anyone would have been paged.
+
+    Stores and returns one row per minute and alert, quiet minutes included, with the measured value and the state:
+    'inactive', 'pending' or 'firing'. `rules` holds the limits, the range and the hold time.
+    """
+    log_path = DataFolder(spark, data_dir).path(DECISIONS)
+    return reports.alerts(spark, log_path, output_folder(spark, out).path("alerts"), rules)
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each incident: when an alert became pending, fired and resolved, and its worst value."""
+    """List the incidents in the decision log, for post-mortems.
+
+    One row per run of breaching minutes that lasted long enough to fire: when it became pending, fired and resolved,
+    and its worst value.
+    """
     return episodes(metrics.tick_counts(DataFolder(spark, data_dir).decisions()))
 
 
 def hourly_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count traffic per hour and endpoint, including the refused requests that the service's counter never sees."""
+    """Reveal broken callers, whose refused requests the service's own counter never sees.
+
+    One row per hour and endpoint, with deliveries, distinct requests, and the number and share refused.
+    """
     return hourly_outcomes(DataFolder(spark, data_dir).calls())
 
 
 def scrape_counter_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the running counters and the gauge as each five-second scrape would have seen them."""
+    """Restore lost monitoring history from the decision log.
+
+    One row per five-second scrape that saw something new, with the running decision and latency counters and the last
+    outcome.
+    """
     return metrics.scrape_series(DataFolder(spark, data_dir).decisions())
 
 
 def decision_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give decisions and fraud decisions per second over a sliding two minutes, per model version."""
+    """Chart the load on each model version, and how fast it flags payments.
+
+    One row per minute and version with decisions in the last two minutes, as counts and per second.
+    """
     return metrics.tick_rates(DataFolder(spark, data_dir).decisions(), ["model_version"])
 
 
 def latency_p95(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each minute's p95 latency as the alert estimates it from buckets, beside the exact value."""
+    """Show how far the latency alert's estimate lies from the truth.
+
+    One row per minute, over the last two: the 95th percentile interpolated from histogram buckets, and the exact one.
+    """
     return log_analysis.p95_comparison(DataFolder(spark, data_dir).decisions())
 
 
 def fraud_spike_top_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the ten cards behind each day's sharpest burst of fraud decisions."""
+    """Show whether a burst of fraud decisions came from a few cards or from many.
+
+    For the two minutes of each day with the most fraud decisions, the ten cards flagged most often and their shares.
+    """
     cards = log_analysis.peak_cards(DataFolder(spark, data_dir).decisions())
     return cards.withColumn("breached", F.col("fraud_per_second") > AlertRules().fraud_per_second_limit)
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate hourly median and tail latency from sketches, more finely than the histogram's buckets allow."""
+    """Chart typical and tail latency more finely than the histogram's buckets allow.
+
+    One row per hour, with the 50th, 95th and 99th percentile, each off by at most one place in 4,000.
+    """
     return log_analysis.hourly_latency(DataFolder(spark, data_dir).decisions())
 
 
 def distinct_cards_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different cards were scored and flagged on each day and over the trailing week."""
+    """Estimate how many cardholders the service sees, and how many it stops.
+
+    One row per day, with the distinct cards scored and flagged on that day and in its trailing week. The standard error
+    is 0.8%.
+    """
     return log_analysis.daily_distinct_cards(DataFolder(spark, data_dir).decisions())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.jobs import scoring
 from cardrisk.models.comparisons import disagreements, rescore_with_history, weekly_quality, zeroing_impact
+from cardrisk.models.reasons import flag_reasons
 from cardrisk.models.scoring import decide
 from cardrisk.operators.requests import valid_requests
 from cardrisk.operators.thresholds import policy_changes
@@ -14,51 +15,92 @@ from cardrisk.sources.folder import CALLS, DECISIONS, PAYMENTS, DataFolder
 
 
 def score_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Validate and decide the captured requests, log each decision once, and set invalid requests aside."""
+    """Answer a table of captured requests as the scoring service would.
+
+    Each valid request is decided by the serving model and logged once, even across reruns. Invalid ones go to
+    `rejected_requests` with their error. Returns the log.
+    """
     target = output_folder(spark, out)
     calls = DataFolder(spark, data_dir).path(CALLS)
     return scoring.score(spark, calls, data_dir, target.path(DECISIONS), target.path("rejected_requests"))
 
 
 def score_feature_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score the whole feature table with the default model, apply its threshold and store the result."""
+    """Run the default model over the feature table, for analysis or for labelling work.
+
+    Stores and returns each row's score, and whether it reaches the stored threshold. Missing inputs follow the trees'
+    own rule and are not filled in.
+    """
     data = DataFolder(spark, data_dir)
     decided = decide(data.baseline(spread=True), data.models().deployment())
     return publish(decided.select("id", "ts", "card_id", "label", "score", "is_fraud"), out, "scored_features")
 
 
+def explain_flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell an analyst why each flagged row of the feature table was flagged.
+
+    Three rows per flagged payment: the inputs that raised its log odds most under the default model, each with its
+    value and its `contribution`.
+    """
+    data = DataFolder(spark, data_dir)
+    return flag_reasons(data.baseline(spread=True), data.models().deployment())
+
+
 def backfill_transaction_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score the whole payment history with every stored model, skipping what the score table already holds."""
+    """Give every stored payment a score from every model that still has trees.
+
+    Returns the score table, one row per payment and version. A rerun redoes only the versions that are unfinished, or
+    whose model, threshold or payments have changed.
+    """
     payments = DataFolder(spark, data_dir).path(PAYMENTS)
     return scoring.backfill(spark, payments, data_dir, output_folder(spark, out).path("transaction_scores"))
 
 
 def rescore_requests_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each request with the caller's velocity figures and with those from the stored history."""
+    """Find the decisions that went wrong because of callers' rough velocity figures.
+
+    One row per valid request, scored and decided twice: as `served`, and `rebuilt` with velocity features from the
+    stored payments.
+    """
     data = DataFolder(spark, data_dir)
     return rescore_with_history(stage(valid_requests(data.calls())), data.payments(), data.models().deployment())
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str, versions: tuple[str, ...] = ("v1", "v2")) -> DataFrame:
-    """Show where the default model and its challenger disagree on the feature table, and what each costs there."""
+    """Show where the default model and its challenger disagree, and who is right there.
+
+    One row per label and pair of decisions on the feature table, with its size and each version's mean score and cost.
+    """
     data = DataFolder(spark, data_dir)
     store = data.models()
     return disagreements(data.baseline(spread=True), [store.deployment(version) for version in versions])
 
 
 def feature_default_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, for each model input, how decisions change when callers leave it out and it becomes zero."""
+    """Show which inputs callers must not leave out, since the service then takes them as zero.
+
+    One row per input of the default model: how many decisions on the feature table flip each way when it is zeroed, the
+    change in cost, and the mean change in score.
+    """
     data = DataFolder(spark, data_dir)
     return zeroing_impact(data.baseline(spread=True), data.models().deployment())
 
 
 def weekly_model_decay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each stored model's ranking quality and cost on the labelled payments, week by week."""
+    """Show how fast each stored model goes stale.
+
+    One row per version and week of the labelled payments, with exact ROC-AUC and average precision, and the errors and
+    cost at the version's threshold.
+    """
     data = DataFolder(spark, data_dir)
     return weekly_quality(with_velocity(data.payments()), data.models().deployments())
 
 
 def replay_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide every logged score again under its version's stored policy, or 0.5 without one, and mark the changes."""
+    """Preview what applying the stored policies would do to the logged decisions.
+
+    One row per decision, marked 'same', 'newly_flagged' or 'newly_passed'. A version without a readable policy is
+    replayed at 0.5 and marked `used_default`.
+    """
     data = DataFolder(spark, data_dir)
     return policy_changes(data.decisions(), data.models().bundles())

@@ -17,7 +17,11 @@ from cardrisk.streaming.replay import deliver, deliver_files, deliver_in_order,
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load CSV files as they land in a folder, appending each of them to the payments table exactly once."""
+    """Load CSV files as they land, so that payments need not wait for a nightly job.
+
+    Each file is appended once and read under its own header, and bad lines go to `quarantine`. Returns the payments
+    with the file and line that each came from.
+    """
     target = output_folder(spark, out)
     replay(
         spark,
@@ -28,7 +32,11 @@ def stream_ingest_csv(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def stream_card_features(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep velocity features current on the stream of payments, ending equal to the batch build."""
+    """Keep velocity features current as payments arrive.
+
+    A late payment gets its own features and revises the stored rows that follow it in time. Returns the final table,
+    which equals a batch build.
+    """
     features = output_folder(spark, out).path("features")
     replay(
         spark,
@@ -39,7 +47,11 @@ def stream_card_features(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def stream_score_transactions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Decide on each payment as it arrives, with velocity features from only what was known at that moment."""
+    """Decide on payments as they arrive, without relying on callers for velocity figures.
+
+    Each payment's features come from earlier arrivals only, and its decision is never revised. Returns the log with
+    those features.
+    """
     data = DataFolder(spark, data_dir)
     log = output_folder(spark, out).path("payment_decisions")
     replay(
@@ -51,7 +63,11 @@ def stream_score_transactions(spark: SparkSession, data_dir: str, out: str | Non
 
 
 def stream_daily_drift(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Watch arriving payments for drift from the baseline's deciles, day by day."""
+    """Notice drift during the day on which it happens.
+
+    Returns one row per day and numeric column, with the Jensen-Shannon distance between the day's and the baseline's
+    shares of the baseline's deciles. Late payments revise their day.
+    """
     data = DataFolder(spark, data_dir)
     drift = output_folder(spark, out).path("daily_drift")
     deciles = BaselineBins.of(data.baseline(spread=True), MEASURES)
@@ -64,7 +80,11 @@ def stream_daily_drift(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score requests as they arrive and log each decision exactly once, with its measured latency."""
+    """Serve the default model to a stream of requests.
+
+    Each valid request is logged once, however late or often it is delivered, with the time from its arrival to its
+    decision. Invalid ones go to `rejected_requests`. Returns the log.
+    """
     data, target = DataFolder(spark, data_dir), output_folder(spark, out)
     log, rejects = target.path(DECISIONS), target.path("rejected_requests")
     replay(
@@ -76,7 +96,11 @@ def stream_score_requests(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def stream_model_rollover(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stop the scoring stream halfway and restart it with the challenger, without losing or rescoring a request."""
+    """Switch the scoring stream from model v1 to v2 without losing a request or deciding one twice.
+
+    The job stops after the lower half of the request ids, and restarts from the same checkpoint with the new version
+    and its policy. Returns the log.
+    """
     data, target = DataFolder(spark, data_dir), output_folder(spark, out)
     log, rejects = target.path(DECISIONS), target.path("rejected_requests")
     calls, versions = data.calls(), iter(("v1", "v2"))
@@ -90,7 +114,11 @@ def stream_model_rollover(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def stream_request_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the running request counter per endpoint, counting a repeated delivery once."""
+    """Keep the service's request counter live.
+
+    Returns one row each for valid scoring requests and for metric scrapes, with their total and latest time. A repeated
+    delivery counts once, even in a later batch.
+    """
     target = output_folder(spark, out)
     counters = target.path("request_counters")
     replay(
@@ -102,7 +130,12 @@ def stream_request_counts(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def serve_and_monitor(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run the online system: score the request stream, log decisions, and show metrics and alerts per minute."""
+    """Run scoring, metrics and alerts as one online system.
+
+    Every batch of decisions is logged with its measured latency, and the metrics and alerts are updated from what was
+    logged. Returns the dashboard: one row per minute with decisions, fraud rate, p95 latency and the state of both
+    alerts.
+    """
     data = DataFolder(spark, data_dir)
     service = serving.Service(spark, output_folder(spark, out).folder)
     replay(
@@ -114,7 +147,11 @@ def serve_and_monitor(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def stream_decision_counters(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep each model version's running decision counts and its last-decision gauge."""
+    """Keep each model version's decision counters live.
+
+    Returns one row per version, with its fraud and legitimate totals and its last decision by time, which a late row
+    does not move.
+    """
     counters = output_folder(spark, out).path("decision_counters")
     replay(
         spark,
@@ -125,7 +162,10 @@ def stream_decision_counters(spark: SparkSession, data_dir: str, out: str | None
 
 
 def stream_latency_histogram(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep each model version's cumulative latency histogram."""
+    """Keep each model version's latency histogram live.
+
+    Returns 15 cumulative buckets per version, beside its count and sum of latencies.
+    """
     histogram = output_folder(spark, out).path("latency_histogram")
     replay(
         spark,
@@ -136,7 +176,11 @@ def stream_latency_histogram(spark: SparkSession, data_dir: str, out: str | None
 
 
 def stream_window_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep a per-minute table of fraud rate and p95 latency, which late decisions revise."""
+    """Keep the table behind the per-minute dashboard live.
+
+    Returns one row per minute, over the last two: decisions, fraud decisions per second and p95 latency. Late decisions
+    revise their minutes.
+    """
     ticks = output_folder(spark, out).path("window_metrics")
     replay(
         spark,
@@ -147,7 +191,11 @@ def stream_window_metrics(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Raise and resolve both alerts from the decision stream, and return every change of state."""
+    """Page on slow answers and on bursts of fraud while they happen.
+
+    Returns every change of an alert to 'pending', 'firing' or 'inactive'. Late decisions revise that history, and an
+    open alert survives a restart.
+    """
     board = monitoring.AlertBoard(spark, output_folder(spark, out).folder)
     replay(
         spark,
@@ -158,7 +206,11 @@ def stream_alerts(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 
 def stream_live_quality(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Match the streams of decisions and of fraud reports, and keep hourly precision, recall and cost current."""
+    """Follow the quality of decisions as fraud reports trickle in.
+
+    A report may come before its decision, twice, or as a correction. Returns one row per hour of decisions, with
+    confusion counts, precision, recall and cost under the final verdicts.
+    """
     data, target = DataFolder(spark, data_dir), output_folder(spark, out)
     quality = target.path("live_quality")
     replay(

@@ -20,34 +20,57 @@ from cardrisk.sources.folder import BASELINE, LINES, PAYMENTS, DataFolder
 
 
 def temporal_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the feature table by time into the oldest 80% and a holdout."""
+    """Set aside the newest fifth of the feature table, so that a model can be judged on payments after those it saw.
+
+    One row per feature row, with its `time_position` by time and id, and its `split`: 'train' or 'holdout'.
+    """
     return with_time_split(DataFolder(spark, data_dir).baseline().select("id", "ts", "label"))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each class of the feature table at random, 80/10/10, into training, validation and test rows."""
+    """Deal the feature table into training, validation and test rows with the same share of fraud.
+
+    One row per feature row. Each class is divided 80/10/10 to within one row, by a seeded draw that depends on the ids
+    and not on row order.
+    """
     return with_random_split(DataFolder(spark, data_dir).baseline().select("id", "label"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weigh each training row so that rare fraud counts as much as all legitimate payments."""
+    """Weigh the training rows so that rare fraud counts as much as all legitimate payments.
+
+    One row per feature row. Every label gets the same total `weight`, and all weights add up to the number of rows.
+    """
     return with_class_weights(DataFolder(spark, data_dir).baseline().select("id", "label"))
 
 
 def train_fraud_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Train, test and save the fraud model with early stopping; return every row's split and score."""
+    """Train the fraud model, stop when more trees no longer help, test it and save it.
+
+    Boosted trees are fitted to 80% of each class, with balanced weights. Another 10% choose the best round by ROC-AUC,
+    with a patience of 50, and the last 10% are only tested. The model is stored with its feature list, validation curve
+    and test reports. Returns every row's split and its score from the reloaded model.
+    """
     run = training.train(spark, DataFolder(spark, data_dir).path(BASELINE), output_folder(spark, out).folder)
     return run.scores.withColumn("rounds", F.lit(run.rounds))
 
 
 def tune_threshold(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Find the default model's cheapest threshold on the newest fifth of the feature table, and write the policy."""
+    """Find the threshold at which the default model costs the business least, and write it as `policy.json`.
+
+    The 99 candidates are priced on the newest fifth of the feature table. Returns the policy as read back: one row with
+    the threshold, its cost and confusion counts, and both unit costs.
+    """
     policy_path = f"{output_folder(spark, out).folder}/policy.json"
     return training.tune(spark, DataFolder(spark, data_dir).path(BASELINE), data_dir, policy_path)
 
 
 def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each stored model's quality round by round, up to where boosting should have stopped."""
+    """Show whether the stored models have more trees than they need.
+
+    One row per version and round, with ROC-AUC and log loss on the feature table and the best round so far. A curve
+    ends, marked `stopped`, 50 rounds after its best, or else at the last tree.
+    """
     data = DataFolder(spark, data_dir)
     store, valid = data.models(), data.baseline(spread=True)
 
@@ -60,7 +83,11 @@ def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_and_tune(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Hold out the newest fifth, fit on the rest, tune on the holdout, and decide on it with the saved version."""
+    """Make a new model version whose threshold is tuned on payments that it never saw.
+
+    The oldest 80% of the feature table fit the model and the rest tune it. Model, feature list and policy are saved
+    together. Returns the holdout as the reloaded version decides it.
+    """
     data = DataFolder(spark, data_dir)
     features = data.baseline()
     require_two_classes(features, BASELINE)
@@ -72,33 +99,54 @@ def retrain_and_tune(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def csv_to_decisions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Run the offline chain from CSV files to logged decisions, resuming at the first unfinished stage."""
+    """Go from a delivery of CSV files to a model and its first decisions in one run.
+
+    The stages load payments, build features, fit, tune and decide. Each leaves its table in `out` and is skipped if
+    that is already there, so a stopped run resumes. Returns the decisions on the newest fifth of the payments.
+    """
     source = DataFolder(spark, data_dir).path(LINES)
     decisions = lifecycle.run_offline_chain(spark, source, output_folder(spark, out).folder)
     return decisions.select("id", "ts", "amount", "label", "score", "threshold", "is_fraud")
 
 
 def walk_forward_retrain(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Backtest weekly retraining: score each week with a model that has seen earlier weeks only."""
+    """Estimate what retraining every Monday would have achieved.
+
+    Each week is scored by a model fitted on the `n_train` payments before it. Returns one row per payment, leaving out
+    the first weeks, for which earlier payments do not yet hold both classes.
+    """
     return publish(experiments.walk_forward(feature_table(DataFolder(spark, data_dir).payments())), out, "walk_forward")
 
 
 def search_model_settings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Choose tree size and learning rate by three-fold cross-validation, and store each setting's ROC-AUC per fold."""
+    """Find out which tree size and learning rate suit the data, by three-fold cross-validation.
+
+    Returns each feature row's out-of-fold score under each of four settings, with `is_best` on the setting with the
+    highest mean ROC-AUC. The figures per fold go to `setting_search`.
+    """
     search = experiments.cross_validate(DataFolder(spark, data_dir).baseline())
     publish(search.findings, out, "setting_search")
     return search.scores
 
 
 def velocity_ablation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Score the holdout with and without velocity features, and store what they add to ranking quality."""
+    """Show whether velocity features earn the effort of computing them.
+
+    Two models are fitted on the oldest 80% of the feature table, one with them and one without. Returns both scores of
+    each holdout row; the models' ROC-AUC and average precision go to `velocity_ablation`.
+    """
     ablation = experiments.ablate_velocity(DataFolder(spark, data_dir).baseline())
     publish(ablation.findings, out, "velocity_ablation")
     return ablation.scores
 
 
 def drift_classifier(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Detect joint drift by learning to tell current payments from the baseline's, and store the test ROC-AUC."""
+    """Look for drift that shows only in combinations of columns.
+
+    A model learns to tell stored payments from baseline rows by amount and components. Returns each row's probability
+    of being current, with a fifth of each side kept for testing. The test ROC-AUC goes to `joint_drift`; 0.5 means no
+    drift.
+    """
     data = DataFolder(spark, data_dir)
     contest = experiments.tell_sides_apart(data.baseline(), data.payments())
     publish(contest.findings, out, "joint_drift")
@@ -106,7 +154,11 @@ def drift_classifier(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def refit_leaf_values(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Fit the default model's leaf values to the current payments, save that as a new version, and list its leaves."""
+    """Adapt the default model to the current payments at less cost and risk than growing new trees.
+
+    The splits stay, and the leaf values are boosted afresh, tree after tree. The result is saved as a new version.
+    Returns one row per leaf with its rows and its new value.
+    """
     data = DataFolder(spark, data_dir)
     source, target = data.models(), output_folder(spark, out).models()
     refit = refit_leaves(feature_table(data.payments()), source.model())
@@ -115,13 +167,21 @@ def refit_leaf_values(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, per model version, the correction that turns its logged scores into probabilities of fraud."""
+    """Undo the inflation that class weights give to scores, so that they can be read as probabilities.
+
+    One row per model version with labelled decisions: the `slope` and `intercept` to apply to a score's log odds, and
+    the penalised log loss that they reach.
+    """
     data = DataFolder(spark, data_dir)
     return fit_calibration(labelled_decisions(data.decisions(), data.reports()), ["model_version"])
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """When the newest payments have drifted, fit and tune a challenger, and promote it only if it costs less."""
+    """Replace the serving model when the data has drifted, but only with one that costs less.
+
+    If a tenth of the columns have drifted, a challenger is fitted on the oldest 80% of the labelled payments and tuned
+    on the next 10%. Returns one row per model with its cost on the newest 10%, and whether it was `promoted`.
+    """
     data = DataFolder(spark, data_dir)
     target = output_folder(spark, out).folder
     return lifecycle.retrain_if_drifted(spark, data.path(BASELINE), data.path(PAYMENTS), data_dir, target)

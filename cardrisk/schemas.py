@@ -63,6 +63,15 @@ DECISIONS = _schema(
     nullable=("card_id", "amount", "model_version", "latency_ms"),
 )
 REPORTS = _schema({"label_id": _LONG, "decision_id": _LONG, "reported_at": _TIME, "label": _INT}, nullable=("label",))
+POLICY = _schema(
+    {
+        "best_threshold": _DOUBLE,
+        "best_cost": _DOUBLE,
+        **dict.fromkeys(("tn", "fp", "fn", "tp"), _LONG),
+        "cost_fp": _DOUBLE,
+        "cost_fn": _DOUBLE,
+    }
+)
 MODEL_BUNDLES = _schema({"model_version": _TEXT, "feature_list": T.ArrayType(_TEXT), "policy_json": _TEXT})
 MODEL_TREES = _schema(
     {

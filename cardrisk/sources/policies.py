@@ -20,7 +20,7 @@ _log = logging.getLogger(__name__)
 # The fields of a policy. As variants, a damaged figure elsewhere does not make the threshold unreadable.
 POLICY_FIELDS = dict.fromkeys(("best_threshold", "best_cost", "confusion_at_best", "cost_fp", "cost_fn"), VariantType())
 
-# A policy in memory is flat, like the row of `best_policy`.
+# A policy in memory is flat, with the fields of `schemas.POLICY`.
 Policy = Mapping[str, float]
 
 

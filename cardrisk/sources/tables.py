@@ -23,7 +23,10 @@ from cardrisk.sources import files
 
 _MARKER = "_commit.json"
 _FULL = "full"
+
+# Smaller inputs are done before a shuffle would be, and larger ones have row groups enough.
 _BYTES_WORTH_SPREADING = range(2**19, 2**30)
+_BYTES_WORTH_PROBING = 2**24
 
 Narrowing = Column | str | Callable[[DataFrame], DataFrame]
 
@@ -192,6 +195,14 @@ def read_table(spark: SparkSession, location: str, schema: StructType | None = N
         rows = (spark.read.schema(schema) if schema else spark.read).parquet(location)
     else:
         raise DataError(f"there is no table at {location}")
-    if spread and files.size(spark, location) in _BYTES_WORTH_SPREADING:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
+    return _spread(rows, files.size(spark, location)) if spread else rows
+
+
+def _spread(rows: DataFrame, size: int) -> DataFrame:
+    """Deal out the rows if their scan would leave half of the cores idle, since Spark cannot split a row group."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if size not in _BYTES_WORTH_SPREADING:
+        return rows
+    if size >= _BYTES_WORTH_PROBING and 2 * rows.select(F.spark_partition_id()).distinct().count() > cores:
+        return rows
+    return rows.repartition(cores)

@@ -1,10 +1,13 @@
 """Read streams from landing folders and hand their micro-batches to table writes."""
 
+import logging
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from cardrisk.runtime import scratch_scope, stage
 
+_log = logging.getLogger(__name__)
+
 MAX_STATE_PARTITIONS = 8
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -26,13 +31,18 @@ def read_stream(spark: SparkSession, landing: str, schema: StructType, file_form
 
 @dataclass(frozen=True)
 class Run:
-    """Where a streaming job keeps its progress, and how often it looks for input, for example '10 seconds'.
+    """How a streaming job is run.
 
-    Without an interval the job works off what has arrived and stops.
+    Attributes:
+        checkpoint: The folder in which the job keeps its progress.
+        every: How often it looks for input, for example '10 seconds'. Without this it works off what has arrived and
+            stops.
+        attempts: How often a micro-batch's writes are tried, with growing pauses, before the job stops with the error.
     """
 
     checkpoint: str
     every: str | None = None
+    attempts: int = 3
 
     def start(
         self,
@@ -41,7 +51,7 @@ class Run:
         mode: str = "append",
         prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> StreamingQuery:
-        """Call `write(rows, load)` for every micro-batch. An error stops the job, and a restart retries the batch.
+        """Call `write(rows, load)` for every micro-batch. After a stop, a restart takes up the unfinished batch.
 
         `load` names the batch and stays the same in a retry, so that tables can ignore the repeat. The rows are staged
         first: the stream's plan then runs, and commits its state, exactly once however often `write` reads them.
@@ -51,13 +61,24 @@ class Run:
         def handle(batch: DataFrame, batch_id: int) -> None:
             load = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}.{batch_id}"
             with scratch_scope(spark):
-                write(stage(prepare(batch) if prepare else batch, spark), load)
+                rows = stage(prepare(batch) if prepare else batch, spark)
+                self._insist(lambda: write(rows, load))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         with _starting, _few_state_partitions(spark):
             return writer.foreachBatch(handle).trigger(**trigger).start()
 
+    def _insist(self, write: Callable[[], object]) -> None:
+        for failures in range(self.attempts - 1):
+            try:
+                write()
+                return
+            except (OSError, Py4JJavaError) as error:
+                _log.warning("a write failed and will be tried again: %s", error)
+                time.sleep(2**failures)
+        write()
+
 
 @contextmanager
 def _few_state_partitions(spark: SparkSession) -> Iterator[None]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from cardrisk.models.trees import Tree
 from cardrisk.schemas import COMPONENTS
 
 START = datetime.datetime(2024, 1, 1)
@@ -97,6 +98,20 @@ def assert_same_rows(found: list[dict], expected: list[dict]) -> None:
         assert not different, f"{different} in {mine}"
 
 
+def path_through(tree: Tree, values: list) -> list[int]:
+    """The nodes that a row passes, from the root to its leaf, which is negative."""
+    path = [0]
+    while (node := path[-1]) >= 0:
+        value = values[tree.split_feature[node]]
+        goes_left = tree.missing_left[node] if value is None or math.isnan(value) else value <= tree.split_value[node]
+        path.append(tree.left_child[node] if goes_left else tree.right_child[node])
+    return path
+
+
+def walk(tree: Tree, values: list) -> int:
+    return -path_through(tree, values)[-1] - 1
+
+
 def pairwise_auc(rows: list[dict], score: str = "score") -> float:
     frauds = np.array([row[score] for row in rows if row["label"] == 1])[:, None]
     legits = np.array([row[score] for row in rows if row["label"] != 1])

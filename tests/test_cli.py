@@ -1,14 +1,23 @@
 import json
 
+import pytest
+
 from cardrisk.cli import main
+from cardrisk.schemas import DECISIONS, FEATURE_TABLE, PAYMENTS, REPORTS
 from cardrisk.sources.tables import read_table
+from tests.support import decision, payment, report, rows_of, write_rows
 
 
-def test_from_csv_files_to_a_served_request(spark, tmp_path, capsys):
-    def run(*words) -> str:
+@pytest.fixture
+def run(spark, capsys):
+    def succeed(*words) -> str:
         assert main([str(word) for word in words]) == 0
         return capsys.readouterr().out
 
+    return succeed
+
+
+def test_from_csv_files_to_a_served_request(spark, tmp_path, run):
     delivery, calls, payments, features, models = map(tmp_path.joinpath, ("csv", "calls", "raw", "table", "models"))
     delivery.mkdir()
     calls.mkdir()
@@ -21,6 +30,7 @@ def test_from_csv_files_to_a_served_request(spark, tmp_path, capsys):
     assert "weighted avg" in run("train", features, models, "--rounds", 10)
     assert "best_threshold" in run("tune", features, models, "--cost-fn", 50)
     assert "dataset_drift" in run("drift", features, payments, models, tmp_path / "drift", "--limit", 50, "--warm")
+    assert run("champion", models, "--promote", "v1").startswith("v1: ")
     run("serve", calls, models, tmp_path / "service", "--file-format", "json")
 
     (logged,) = read_table(spark, str(tmp_path / "service" / "transactions_scored.parquet")).collect()
@@ -29,6 +39,25 @@ def test_from_csv_files_to_a_served_request(spark, tmp_path, capsys):
     assert read_table(spark, str(tmp_path / "rates" / "result")).count() == 2
 
 
+def test_a_stream_continues_a_feature_table_built_in_batch(spark, tmp_path, run):
+    features = tmp_path / "features"
+    run("features", write_rows(tmp_path / "payments.parquet", [payment(1, 100)], PAYMENTS), features)
+    write_rows(tmp_path / "landing" / "1.parquet", [payment(2, 50, label=None)], PAYMENTS)
+    run("watch-payments", tmp_path / "landing", features, tmp_path / "progress")
+    rows = rows_of(read_table(spark, str(features)), "id")
+    assert list(rows[0]) == FEATURE_TABLE.names
+    assert [(row["tx_count_1h"], row["label"]) for row in rows] == [(2, 0), (1, 0)]
+
+
+def test_a_decision_log_is_watched_and_labelled(spark, tmp_path, run):
+    log = write_rows(tmp_path / "landing" / "1.parquet", [decision(1, 30, latency_ms=200.0)], DECISIONS)
+    run("watch-decisions", tmp_path / "landing", tmp_path / "board", "--latency-ms", 100)
+    assert read_table(spark, str(tmp_path / "board" / "alert_states")).filter("state = 'firing'").count() == 1
+
+    run("label", log, write_rows(tmp_path / "reports.parquet", [report(5, 1, 99, 1)], REPORTS), tmp_path / "labelled")
+    assert read_table(spark, str(tmp_path / "labelled" / "decisions")).first().verdict == 1
+
+
 def test_bad_input_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["features", str(tmp_path / "nothing"), str(tmp_path / "features")]) == 1
     assert "there is no table" in capsys.readouterr().err
@@ -38,3 +67,9 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) > 80 and all(line.endswith(".") for line in lines)
+
+
+def test_one_query_is_described_in_full(capsys):
+    assert main(["list", "roc_auc"]) == 0
+    assert "One row per version" in capsys.readouterr().out
+    assert main(["list", "no_such_query"]) == 1

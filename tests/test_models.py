@@ -16,26 +16,18 @@ from cardrisk.models.refit import refit_leaves
 from cardrisk.models.scoring import with_score
 from cardrisk.models.trees import Tree, TreeModel
 from cardrisk.operators.splits import with_folds, with_random_split
+from cardrisk.plans.evaluation import expected_unlabelled_cost
 from cardrisk.plans.sql import statement
 from cardrisk.plans.training import calibrate_scores, refit_leaf_values, stratified_split, tune_threshold
 from cardrisk.schemas import DataError
 from cardrisk.sources.folder import DataFolder
 from cardrisk.sources.model_store import ModelStore
 from cardrisk.sources.policies import read_policy, stored_threshold, threshold_or
-from tests.support import assert_same_rows, duck, frame, rows_of
+from tests.support import assert_same_rows, duck, frame, pairwise_auc, rows_of, walk
 
 ONE_PASS = replace(boosting.QUICK, max_rounds=10)
 
 
-def walk(tree: Tree, values: list) -> int:
-    node = 0
-    while node >= 0:
-        value = values[tree.split_feature[node]]
-        goes_left = tree.missing_left[node] if value is None or math.isnan(value) else value <= tree.split_value[node]
-        node = tree.left_child[node] if goes_left else tree.right_child[node]
-    return -node - 1
-
-
 @pytest.mark.parametrize("splits", [1, 127, 128, 1500])
 def test_a_chain_of_splits_of_any_depth(splits):
     right = [*range(1, splits), -splits - 1]
@@ -61,6 +53,28 @@ def test_a_fit_depends_on_the_rows_but_not_on_their_order(spark, awkward_dir):
     assert boosting.fit(rows, features, ONE_PASS) == boosting.fit(rows.repartition(5), features, ONE_PASS)
 
 
+def test_checkpoints_between_passes_change_nothing_and_no_cache_is_left(spark, awkward_dir, monkeypatch):
+    rows = DataFolder(spark, awkward_dir).baseline()
+    prepared = boosting.TrainingSet.of(rows, training.model_inputs(rows))
+    settings = replace(boosting.QUICK, max_rounds=5, max_leaves=2, trees_per_pass=1)
+    persist, cached = type(rows).persist, []
+    monkeypatch.setattr(type(rows), "persist", lambda df: cached.append(df) or persist(df))
+    model = prepared.fit(settings)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 2)
+    assert prepared.fit(settings) == model
+    assert cached and not any(df.storageLevel.useMemory for df in cached)
+
+
+def test_a_planted_rule_is_learnt_among_odd_values(spark, tmp_path):
+    odd = "element_at(array(NULL, double('nan'), double('inf'), -1e308, 0D), int(id % 5) + 1)"
+    rows = spark.range(3000).selectExpr("id", "double(id % 7) AS a", "double(id % 11) AS `b.c`", f"{odd} AS noise")
+    rows.selectExpr("*", "int(a > 4 AND `b.c` < 3) AS label").write.parquet(str(tmp_path / "features"))
+    settings = replace(boosting.QUICK, patience=10)
+    run = training.train(spark, str(tmp_path / "features"), str(tmp_path / "models"), settings=settings)
+    assert run.scores.count() == 3000
+    assert pairwise_auc(rows_of(run.scores.filter("split = 'test'"))) == 1
+
+
 def test_inputs_without_signal_give_even_odds(spark):
     rows = spark.range(4000).selectExpr("id", "int(id % 4 = 0) AS label", "1D AS flat", "double(NULL) AS `all missing`")
     model = boosting.fit(rows, ["flat", "all missing"], ONE_PASS)
@@ -187,6 +201,21 @@ def test_calibrated_probabilities_follow_the_fit_of_their_version(spark):
     assert [row["probability"] for row in rows] == pytest.approx([0.9, 0.75, None])
 
 
+def test_expected_cost_sums_calibrated_scores_of_decisions_without_a_verdict(spark, awkward_dir):
+    fits = {fit["model_version"]: fit for fit in rows_of(calibrate_scores(spark, awkward_dir))}
+    sql = """SELECT ts::DATE AS day, model_version, list(score) AS scores, list(is_fraud) AS flags
+        FROM transactions_scored WHERE id NOT IN (SELECT decision_id FROM decision_labels WHERE label IS NOT NULL)
+        GROUP BY ALL"""
+    expected = duck(awkward_dir, sql).to_pylist()
+    for group in expected:
+        scores, flags = np.clip(group.pop("scores"), 0.000001, 0.999999), np.array(group.pop("flags"))
+        fit = fits[group["model_version"]]
+        p = 1 / (1 + np.exp(-fit["slope"] * np.log(scores / (1 - scores)) - fit["intercept"]))
+        fp, fn = float((1 - p)[flags].sum()), float(p[~flags].sum())
+        group |= {"n_unlabelled": len(p), "expected_fp": fp, "expected_fn": fn, "expected_cost": 5 * fp + 200 * fn}
+    assert_same_rows(rows_of(expected_unlabelled_cost(spark, awkward_dir)), expected)
+
+
 def test_calibration_of_one_class_and_of_separable_classes(spark):
     groups = {
         "lone": ([1.0], [False]),

@@ -31,7 +31,7 @@ class Landing:
 
 @pytest.fixture
 def catch_up(tmp_path, monkeypatch):
-    """Run a job until it has caught up, crashing it right after every single table write."""
+    """Run a job until it has caught up, crashing and restarting it right after every single table write."""
     write = Table._write
 
     def write_then_crash(table, rows, load):
@@ -43,7 +43,7 @@ def catch_up(tmp_path, monkeypatch):
     def run(start) -> None:
         for attempt in range(9):
             with suppress(StreamingQueryException):
-                start(Run(str(tmp_path / "progress"))).awaitTermination()
+                start(Run(str(tmp_path / "progress"), attempts=1)).awaitTermination()
                 assert attempt, "the failed write was swallowed"
                 return
         pytest.fail("the job never caught up")
@@ -95,6 +95,28 @@ def test_a_new_checkpoint_neither_skips_nor_repeats_requests(spark, tmp_path, de
     assert [row["id"] for row in rows_of(read_table(spark, log), "id")] == [1, 2]
 
 
+@pytest.mark.parametrize("failures", [1, 2])
+def test_a_failed_write_is_tried_again_and_then_stops_the_job(spark, tmp_path, monkeypatch, failures):
+    write, outages = Table._write, [OSError("lost the connection")] * failures
+
+    def flaky_write(table, rows, load):
+        if outages:
+            raise outages.pop()
+        return write(table, rows, load)
+
+    monkeypatch.setattr(Table, "_write", flaky_write)
+    decisions, counters = Landing(spark, tmp_path / "log", DECISIONS), Table(spark, str(tmp_path / "counters"))
+    decisions.add(decision(1, 0))
+    job = monitoring.count_decisions(decisions.stream, Run(str(tmp_path / "progress"), attempts=2), counters.path)
+    if failures < 2:
+        job.awaitTermination()
+        assert counters.read().first().legit_total == 1
+    else:
+        with pytest.raises(StreamingQueryException, match="lost the connection"):
+            job.awaitTermination()
+        assert not counters.exists()
+
+
 def test_request_counters_skip_a_repeat_in_a_later_batch(spark, tmp_path, catch_up):
     calls, counters = Landing(spark, tmp_path / "calls", REQUESTS), str(tmp_path / "counters")
     for batch in ([call(1, 9, VALID)], [call(1, 9, VALID), call(2, 3, VALID), call(3, 0, None, "/health")]):
