@@ -27,7 +27,7 @@ def unquoted(cell: Column) -> Column:
 
 def _matching_text(cell: Column, pattern: str) -> Column:
     """The cell's text, quoted or not, if all of it matches the pattern; else null."""
-    return F.nullif(F.regexp_extract(cell, rf'^("?)({pattern})\1\z', 2), F.lit(""))
+    return F.when(cell.rlike(rf'^(?:{pattern}|"{pattern}")\z'), F.btrim(cell, F.lit('"')))
 
 
 def cell_number(cell: Column) -> Column:

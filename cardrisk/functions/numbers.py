@@ -31,6 +31,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def all_finite(values: Column) -> Column:
+    """Whether an array has no NaN and no infinity. Nulls are passed over, and only nulls give null."""
+    return is_finite(F.array_min(values)) & is_finite(F.array_max(values))
+
+
 def or_zero(value: ColumnOrName) -> Column:
     """The value, or 0 for null."""
     return F.coalesce(value, F.lit(0))

@@ -7,7 +7,8 @@ from cardrisk.functions.columns import quoted
 from cardrisk.functions.confusion import CELLS, accuracy, class_measures
 from cardrisk.models.scoring import with_score
 from cardrisk.operators.alerts import AlertRules, alert_states, every_tick
-from cardrisk.operators.drift import DriftRules, column_verdicts
+from cardrisk.operators.drift import DriftRules
+from cardrisk.operators.drift_report import Comparison
 from cardrisk.operators.evaluation import DEFAULT_THRESHOLD, ranking_quality
 from cardrisk.operators.features import CURRENT_ROWS, cold_window, newest_cut, warm_window
 from cardrisk.operators.frames import listing
@@ -41,7 +42,7 @@ def drift(
     cut = newest_cut(payments, limit)
     newest = warm_window(payments, cut) if warm else cold_window(payments, cut)
     current = stage(newest.withColumn("label", F.lit(0)))
-    columns = Table(spark, f"{report_path}/columns").replace(column_verdicts(baseline, current, wanted, rules))
+    columns = Table(spark, f"{report_path}/columns").replace(Comparison(baseline, current, wanted, rules).verdicts())
     summary = columns.agg(
         F.lit(cut.newer_rows).cast("long").alias("current_rows"),
         F.count("*").alias("n_columns"),

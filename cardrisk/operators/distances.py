@@ -24,21 +24,6 @@ def sample_sizes() -> list[Column]:
     return [F.sum("in_baseline").alias("n_baseline"), F.sum("in_current").alias("n_current")]
 
 
-def counts_per_period(
-    baseline: DataFrame, current: DataFrame, by: Sequence[str], period: str, also: Sequence[str] = ()
-) -> DataFrame:
-    """Set the value counts of many periods against a baseline's, each of which lists the `periods` it stands for.
-
-    The sides keep separate rows, and current rows keep the columns `also`.
-    """
-    copies, none = F.col("copies"), F.lit(0)
-    repeated = baseline.select(
-        *by, F.explode("periods").alias(period), "value", copies.alias("in_baseline"), none.alias("in_current")
-    )
-    observed = current.select(*by, period, "value", none.alias("in_baseline"), copies.alias("in_current"), *also)
-    return repeated.unionByName(observed, allowMissingColumns=True)
-
-
 def _distribution_functions(counts: DataFrame, slices: Slices) -> DataFrame:
     """Add each side's rows `_so_far` in order of value, its `_rows` in all, and the sum of the baseline's values."""
     weighted = F.col("in_baseline") * F.col("value")
@@ -58,13 +43,15 @@ def _gap(baseline_count: Column, current_count: Column) -> Column:
 def wasserstein(counts: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
     """The first Wasserstein `distance`, and as `drift_score` that distance in baseline standard deviations.
 
-    A value may also come as one row per side: the step between them has no width. `more` are further aggregates.
+    A value may also come as one row per side: the step between them has no width. Any `scatter` of condensed counts
+    adds to the baseline's variance. `more` are further aggregates.
     """
     value, in_baseline, in_current = F.col("value"), F.col("in_baseline"), F.col("in_current")
     width = or_zero(value - F.col("previous"))
     height = _gap(F.col("baseline_so_far") - in_baseline, F.col("current_so_far") - in_current)
     deviation = F.when(in_baseline > 0, value - F.col("baseline_sum") / F.col("baseline_rows"))
-    spread = F.sqrt(F.try_divide(F.sum(in_baseline * deviation**2), F.sum(in_baseline)))
+    scatter = F.col("scatter") if "scatter" in counts.columns else F.lit(0.0)
+    spread = F.sqrt(F.try_divide(F.sum(in_baseline * deviation**2 + scatter), F.sum(in_baseline)))
     distance = F.sum(height * width)
     drift_score = distance / F.greatest(spread, F.lit(SMALLEST_SPREAD))
     return (

@@ -1,27 +1,22 @@
 """Compare a current table with a baseline, column by column. Null, NaN and infinite values never count."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from cardrisk.functions.columns import double_array, quoted
 from cardrisk.functions.confusion import labelled_fraud
 from cardrisk.functions.numbers import is_finite, is_missing, is_true, or_zero
 from cardrisk.operators import distances
+from cardrisk.operators.condensing import condensed_counts, where_gap_may_peak, where_sides_may_cross
 from cardrisk.operators.frames import aggregate_each, listing
 from cardrisk.operators.quantiles import value_counts
-from cardrisk.runtime import concurrently, stage
-from cardrisk.schemas import DataError
+from cardrisk.runtime import stage
 
 PER_COLUMN = ("column_name",)
 
-# Sums that differ only in their last bits must not count as different values in a rank test.
-_RANK_TEST_DECIMALS = 9
-
 
 @dataclass(frozen=True)
 class DriftRules:
@@ -52,17 +47,6 @@ class DriftRules:
         return is_true(F.col("p_value") < self.alpha)
 
 
-def shared_columns(baseline: DataFrame, current: DataFrame, wanted: Iterable[str]) -> list[str]:
-    """The `wanted` columns that both tables have, each once and in order."""
-    in_both = set(baseline.columns) & set(current.columns)
-    return [name for name in dict.fromkeys(wanted) if name in in_both]
-
-
-def time_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Those of `columns` that hold times. Time always moves on, so they are not tested."""
-    return [n for n in columns if isinstance(df.schema[n].dataType, (TimestampNTZType, TimestampType, DateType))]
-
-
 def _both_sides(baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = list(map(quoted, columns))
     return baseline.select(*names, F.lit(False).alias("_is_current")).union(current.select(*names, F.lit(True)))
@@ -73,14 +57,9 @@ def _count_sides(prefix: str) -> list[Column]:
     return [F.count_if(~is_current).alias(f"{prefix}_baseline"), F.count_if(is_current).alias(f"{prefix}_current")]
 
 
-def _among(columns: Sequence[str]) -> Column:
-    return F.col("column_name").isin(list(columns))
-
-
 def paired_counts(baseline: DataFrame, current: DataFrame, columns: Sequence[str], as_text: bool = False) -> DataFrame:
-    """The staged `value_counts` of both sides, as `in_baseline` and `in_current`."""
-    both = _both_sides(baseline, current, columns)
-    return stage(value_counts(both, columns, as_text=as_text, counts=_count_sides("in")))
+    """The `value_counts` of both sides, as `in_baseline` and `in_current`."""
+    return value_counts(_both_sides(baseline, current, columns), columns, as_text, _count_sides("in"))
 
 
 def for_every_column(results: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -90,105 +69,43 @@ def for_every_column(results: DataFrame, columns: Sequence[str]) -> DataFrame:
     return everyone.join(F.broadcast(results), "column_name", "left").fillna(0, counts)
 
 
-@dataclass(frozen=True)
-class Comparison:
-    """The paired counts of two aligned tables, taken once and shared by the choice of tests and the tests."""
-
-    columns: Sequence[str]
-    times: Sequence[str]
-    categorical: Sequence[str]
-    numbers: DataFrame
-    categories: DataFrame
-    baseline_rows: int
-
-    @classmethod
-    def of(cls, baseline: DataFrame, current: DataFrame, columns: Sequence[str]) -> "Comparison":
-        """Count the values of `columns` on both sides."""
-        if not columns:
-            raise DataError("the baseline and the current table have no column to compare")
-        numeric = [name for name in columns if isinstance(baseline.schema[name].dataType, NumericType)]
-        others = [name for name in columns if name not in numeric]
-        times = time_columns(baseline, others)
-        numbers, categories, baseline_rows = concurrently(
-            baseline.sparkSession,
-            [
-                lambda: paired_counts(baseline, current, numeric),
-                lambda: paired_counts(baseline, current, others, as_text=True),
-                baseline.count,
-            ],
-        )
-        return cls(columns, times, [name for name in others if name not in times], numbers, categories, baseline_rows)
-
-    @property
-    def as_categories(self) -> DataFrame:
-        """The counts of all columns, with numbers as text."""
-        return self.numbers.withColumn("value", F.col("value").cast("string")).unionByName(self.categories)
-
-    def test_choice(self, rules: DriftRules = DriftRules()) -> DataFrame:
-        """Per column, its place, sizes, number of distinct values and the `method` that tests it; null for times."""
-        distinct = F.col("n_distinct")
-        is_discrete = _among(self.categorical) | (distinct <= rules.discrete_values)
-        if self.baseline_rows > rules.small_baseline_rows:
-            method = F.when(is_discrete, "jensen_shannon").otherwise("wasserstein")
-        else:
-            method = F.when(~is_discrete, "ks").when(distinct <= 2, "z").otherwise("chi_square")
-        by_column = self.as_categories.groupBy("column_name")
-        profiles = by_column.agg(*distances.sample_sizes(), F.count("*").alias("n_distinct"))
-        return for_every_column(profiles, self.columns).select(
-            "column_name",
-            "n_baseline",
-            "n_current",
-            F.array_position(F.lit(list(self.columns)), F.col("column_name")).cast("int").alias("column_no"),
-            distinct,
-            F.when(~_among(self.times), method).alias("method"),
-        )
+def wasserstein_drift(
+    baseline: DataFrame, current: DataFrame, columns: Sequence[str], rules: DriftRules = DriftRules()
+) -> DataFrame:
+    """Per numeric column, the exact Wasserstein `distance`, its `drift_score` and whether it has `drifted`."""
+    scores = distances.wasserstein(condensed_counts(baseline, current, columns, where_sides_may_cross), PER_COLUMN)
+    return for_every_column(scores, columns).withColumn("drifted", rules.too_far())
 
-    def test(self, method: str, columns: Sequence[str], rules: DriftRules = DriftRules()) -> DataFrame:
-        """Apply one method to some columns; gives `column_name`, `drift_score` and `drifted`."""
-        counts = (self.numbers if method in ("wasserstein", "ks") else self.as_categories).filter(_among(columns))
-        match method:
-            case "wasserstein":
-                results = distances.wasserstein(counts, PER_COLUMN)
-            case "jensen_shannon":
-                results = distances.jensen_shannon(counts, PER_COLUMN, len(columns))
-            case "ks":
-                rounded = counts.groupBy("column_name", F.round("value", _RANK_TEST_DECIMALS).alias("value"))
-                merged = rounded.agg(*(F.sum(name).alias(name) for name in ("in_baseline", "in_current")))
-                results = distances.kolmogorov_smirnov(stage(merged), PER_COLUMN)
-            case "chi_square":
-                results = distances.chi_square(counts, PER_COLUMN, len(columns))
-            case "z":
-                results = distances.binary_z_test(counts, PER_COLUMN)
-            case _:
-                raise ValueError(f"unknown drift method {method!r}")
-        if "p_value" in results.columns:
-            verdict = {"drift_score": F.col("p_value"), "drifted": rules.significant()}
-        else:
-            verdict = {"drifted": rules.too_far()}
-        return results.withColumns(verdict).select("column_name", "drift_score", "drifted")
-
-
-def column_verdicts(
-    baseline: DataFrame, current: DataFrame, wanted: Iterable[str], rules: DriftRules = DriftRules()
+
+def kolmogorov_smirnov_drift(
+    baseline: DataFrame, current: DataFrame, columns: Sequence[str], rules: DriftRules = DriftRules()
 ) -> DataFrame:
-    """One row per shared column with its test and verdict, beside the verdict on the whole data set."""
-    shared = shared_columns(baseline, current, wanted)
-    times = time_columns(baseline, shared)
-    comparison = Comparison.of(baseline, current, [name for name in shared if name not in times])
-    choice = stage(comparison.test_choice(rules))
-    by_method = choice.groupBy("method").agg(F.sort_array(F.collect_list("column_name"))).collect()
-    scores = reduce(DataFrame.unionByName, (comparison.test(method, names, rules) for method, names in by_method))
-    verdict = F.struct("column_name", "method", "n_baseline", "n_current", "drift_score", "drifted")
-    return (
-        choice.join(F.broadcast(scores), "column_name", "left")
-        .fillna(False, ["drifted"])
-        .agg(F.collect_list(verdict).alias("verdicts"), F.avg(F.col("drifted").cast("int")).alias("drift_share"))
-        .select(F.inline("verdicts"), "drift_share")
-        .withColumn("dataset_drift", F.col("drift_share") >= rules.dataset_share)
-    )
+    """Per numeric column, the exact two-sample `statistic`, its `p_value` and whether it has `drifted`."""
+    tests = distances.kolmogorov_smirnov(condensed_counts(baseline, current, columns, where_gap_may_peak), PER_COLUMN)
+    return for_every_column(tests, columns).withColumn("drifted", rules.significant())
+
+
+def jensen_shannon_drift(
+    baseline: DataFrame, current: DataFrame, columns: Sequence[str], rules: DriftRules = DriftRules()
+) -> DataFrame:
+    """Per categorical column, the Jensen-Shannon distance as `drift_score`, and whether it has `drifted`."""
+    counts = stage(paired_counts(baseline, current, columns, as_text=True))
+    scores = distances.jensen_shannon(counts, PER_COLUMN, len(columns))
+    return for_every_column(scores, columns).withColumn("drifted", rules.too_far())
+
 
+def chi_square_drift(
+    baseline: DataFrame, current: DataFrame, columns: Sequence[str], rules: DriftRules = DriftRules()
+) -> DataFrame:
+    """Per categorical column, the chi-square `statistic`, its `p_value` and whether it has `drifted`."""
+    counts = stage(paired_counts(baseline, current, columns, as_text=True))
+    tests = distances.chi_square(counts, PER_COLUMN, len(columns))
+    return for_every_column(tests, columns).withColumn("drifted", rules.significant())
 
-def rate_changes(baseline: DataFrame, current: DataFrame, components: Sequence[str]) -> DataFrame:
+
+def rate_changes(
+    baseline: DataFrame, current: DataFrame, components: Sequence[str], rules: DriftRules = DriftRules()
+) -> DataFrame:
     """Test the fraud rate among labelled rows, and each component's rate of missing values, in one pass."""
     hits = {"label": labelled_fraud(), **{name: is_missing(quoted(name)) for name in components}}
     counts = {name: {"n": F.count(hit), "hits": F.count_if(hit)} for name, hit in hits.items()}
@@ -196,7 +113,8 @@ def rate_changes(baseline: DataFrame, current: DataFrame, components: Sequence[s
     def tally(df: DataFrame, side: str) -> DataFrame:
         return aggregate_each(df, "column_name", counts).toDF("column_name", f"n_{side}", f"hits_{side}")
 
-    return distances.z_test(tally(baseline, "baseline").join(F.broadcast(tally(current, "current")), "column_name"))
+    tallies = tally(baseline, "baseline").join(F.broadcast(tally(current, "current")), "column_name")
+    return distances.z_test(tallies).withColumn("drifted", rules.significant())
 
 
 def histograms(baseline: DataFrame, current: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.columns import double_array, doubles
+from cardrisk.functions.columns import double_array, doubles, quoted
 from cardrisk.functions.numbers import is_finite, or_zero
 from cardrisk.operators import distances
+from cardrisk.operators.condensing import at_baseline_quantiles, condensed_counts, where_sides_may_cross
 from cardrisk.operators.drift import PER_COLUMN, DriftRules
 from cardrisk.operators.frames import listing, with_column_once
 from cardrisk.operators.joins import lookup
-from cardrisk.operators.quantiles import midpoint_shares, place_of, ranked, sketched_quantiles, value_at, value_counts
+from cardrisk.operators.quantiles import midpoint_shares, place_of, ranked, sketched_quantiles, value_at
 from cardrisk.operators.slicing import Slices
-from cardrisk.runtime import concurrently, stage
+from cardrisk.runtime import stage
 
 # Each side is off by at most 1 / (2 * points) + 1 / accuracy, so the screen's statistic by at most 0.009.
 _SCREEN_POINTS = 128
@@ -27,25 +28,17 @@ def weekly_drift(
     baseline: DataFrame, current: DataFrame, columns: Sequence[str], rules: DriftRules = DriftRules()
 ) -> DataFrame:
     """Each column's Wasserstein drift in every week of `current`, and the first week so far in which it drifted."""
-    spark = baseline.sparkSession
-    weekly = current.withColumn("week_start", clock.week_start("ts"))
-    baseline_counts, current_counts, week_rows = concurrently(
-        spark,
-        [
-            lambda: stage(value_counts(baseline, columns)),
-            lambda: stage(value_counts(weekly, columns, ["week_start"])),
-            weekly.select("week_start").distinct().collect,
-        ],
-    )
-    weeks = F.lit([row.week_start.isoformat() for row in week_rows]).cast("array<date>")
-    for_all_weeks = baseline_counts.withColumn("periods", weeks)
-    counts = distances.counts_per_period(for_all_weeks, current_counts, PER_COLUMN, "week_start")
+    weekly = stage(current.select(clock.week_start("ts").alias("week_start"), *map(quoted, columns)))
+    week_starts = [row.week_start.isoformat() for row in weekly.select("week_start").distinct().collect()]
+    weeks = F.lit(week_starts).cast("array<date>")
+    numbered = weekly.withColumn("period", F.array_position(weeks, F.col("week_start")).cast("int") - 1)
+    counts = condensed_counts(baseline, numbered, columns, where_sides_may_cross, periods=len(week_starts))
 
-    keys = ["column_name", "week_start"]
+    keys = ["column_name", "period"]
     so_far = Window.partitionBy("column_name").orderBy("week_start")
     return (
-        listing(spark, "column_name", columns)
-        .withColumn("week_start", F.explode(weeks))
+        listing(baseline.sparkSession, "column_name", columns)
+        .select("column_name", F.posexplode(weeks).alias("period", "week_start"))
         .join(distances.wasserstein(counts, keys), keys, "left")
         .select(
             "week_start",
@@ -61,11 +54,13 @@ def weekly_drift(
 def daily_score_drift(decisions: DataFrame, rules: DriftRules = DriftRules()) -> DataFrame:
     """Per model version and day, how far its scores have moved from those of the version's first day."""
     by_score = decisions.groupBy("model_version", clock.day("ts").alias("day"), F.col("score").alias("value"))
-    scores = stage(by_score.agg(F.count("*").alias("copies"), F.count_if("is_fraud").alias("flagged")))
-    calendar = scores.groupBy("model_version").agg(F.min("day").alias("day"), F.collect_set("day").alias("periods"))
-    first_days = lookup(scores, stage(calendar), ["model_version", "day"])
+    scores = stage(by_score.agg(F.count("*").alias("in_current"), F.count_if("is_fraud").alias("flagged")))
+    calendar = scores.groupBy("model_version").agg(F.min("day").alias("day"), F.collect_set("day").alias("all_days"))
+    expected = lookup(scores, stage(calendar), ["model_version", "day"]).select(
+        "model_version", F.explode("all_days").alias("day"), "value", F.col("in_current").alias("in_baseline")
+    )
     drift = distances.wasserstein(
-        distances.counts_per_period(first_days, scores, ["model_version"], "day", also=["flagged"]),
+        scores.unionByName(expected, allowMissingColumns=True).fillna(0, ["in_baseline", "in_current"]),
         ["model_version", "day"],
         (F.sum(F.col("in_current") * F.col("value")) / F.sum("in_current")).alias("mean_score"),
         (F.sum("flagged") / F.sum("in_current")).alias("flagged_share"),
@@ -118,8 +113,9 @@ class BaselineBins:
         """Find the exact edges of `baseline`."""
         places = [place_of(k, bins) for k in range(1, bins)]
         share_so_far = F.col("last") / F.col("n")
+        counts = condensed_counts(baseline, baseline.limit(0), columns, at_baseline_quantiles(bins))
         found = (
-            ranked(value_counts(baseline, columns), PER_COLUMN)
+            ranked(counts.withColumnRenamed("in_baseline", "copies"), PER_COLUMN)
             .groupBy("column_name")
             .agg(
                 F.array(*(value_at(place) for place in places)).alias("edges"),

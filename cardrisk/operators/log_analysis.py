@@ -35,7 +35,7 @@ def daily_totals(decisions: DataFrame) -> DataFrame:
 def p95_comparison(decisions: DataFrame, range_minutes: int = RANGE_MINUTES) -> DataFrame:
     """Per tick, the p95 latency estimated from buckets and the exact one."""
     value, copies = F.col("value"), F.col("copies")
-    counts = (
+    counts = stage(
         at_ticks(decisions.filter(F.isnotnull("latency_ms")), range_minutes)
         .groupBy("tick", F.col("latency_ms").alias("value"))
         .agg(F.count("*").alias("copies"))

@@ -16,9 +16,9 @@ _PROFILE_ACCURACY = 4_000
 
 
 def value_counts(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), as_text: bool = False, counts: Sequence[Column] = ()
+    df: DataFrame, columns: Sequence[str], as_text: bool = False, counts: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per group, `column_name` and distinct `value`, with its number of `copies` or the aggregates `counts`.
+    """One row per `column_name` and distinct `value`, with its number of `copies` or the aggregates `counts`.
 
     Nulls are left out, and so are NaN and infinite numbers. Columns are known by position until their cells have been
     counted, which is a third faster than hashing a name for each cell.
@@ -31,7 +31,7 @@ def value_counts(
     return (
         df.select(F.posexplode(cells).alias("_place", "_value"), "*")
         .filter(is_usable)
-        .groupBy(*by, "_place", F.col("_value").alias("value"))
+        .groupBy("_place", F.col("_value").alias("value"))
         .agg(*(counts or [F.count("*").alias("copies")]))
         .withColumn("column_name", F.get(F.lit(list(columns)), "_place").cast("string"))
         .drop("_place")
@@ -39,8 +39,7 @@ def value_counts(
 
 
 def ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the places `first`..`last` that the `copies` of each distinct `value` take among their group's `n`."""
-    counts = stage(counts)
+    """To staged counts, add the places `first`..`last` that the `copies` of each `value` take among a group's `n`."""
     places = accumulate(counts, Slices.plan(counts, by, ["value"]), sums={"last": "copies"}, totals={"n": "copies"})
     return places.withColumn("first", F.col("last") - F.col("copies") + 1)
 
@@ -67,7 +66,7 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     lower_middle = place_of(1, 2)
     upper_middle = F.col("n") + 1 - lower_middle
     medians = (
-        ranked(value_counts(df.withColumns(clamped), columns), ["column_name"])
+        ranked(stage(value_counts(df.withColumns(clamped), columns)), ["column_name"])
         .groupBy("column_name")
         .agg(value_at(lower_middle) / 2 + value_at(upper_middle) / 2)
     )

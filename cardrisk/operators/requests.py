@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from cardrisk.functions import clock
 from cardrisk.functions.columns import let, records
 from cardrisk.functions.json_fields import json_number, json_object
-from cardrisk.functions.numbers import is_finite, is_true
+from cardrisk.functions.numbers import all_finite, is_finite, is_true
 from cardrisk.operators.frames import with_column_once
 from cardrisk.schemas import COMPONENTS, VELOCITY_FIELDS
 
@@ -38,7 +38,7 @@ def parse_payloads(calls: DataFrame) -> DataFrame:
     """
     checked = let(_read_body(F.col("payload")), lambda body: F.struct(_error(body).alias("error"), body.alias("body")))
     error, body = F.col("_checked.error"), F.col("_valid_body")
-    numbers = body["numbers"]
+    velocity, components = body["velocity"], body["components"]
     return (
         with_column_once(calls, "_checked", checked)
         .withColumn("_valid_body", F.when(error.isNull(), F.col("_checked.body")))
@@ -46,7 +46,9 @@ def parse_payloads(calls: DataFrame) -> DataFrame:
             *calls.columns,
             error.alias("error"),
             body["card"].cast("string").alias("card_id"),
-            *(numbers[place].alias(column) for place, column in enumerate(NUMERIC_COLUMNS)),
+            body["amount"].alias("amount"),
+            *(velocity[place].alias(column) for place, column in enumerate(VELOCITY_FIELDS)),
+            *(components[place].alias(column) for place, column in enumerate(COMPONENTS)),
             body["absent_velocity"].alias("absent_velocity"),
         )
     )
@@ -59,24 +61,36 @@ def _read_body(payload: Column) -> Column:
     mistake need variants, which cost five times as much.
     """
 
-    def from_variant(value: Column) -> Column:
-        return F.when(~F.is_variant_null(value), F.coalesce(json_number(value), F.lit(math.nan)))
+    def from_doubles(values: Sequence[Column], if_null: float | None) -> Column:
+        zero = F.lit(0.0)
+        return F.array(*(F.coalesce(value, zero) for value in values))
 
-    plain = F.when(~payload.contains("null"), _read_fields(payload, T.DoubleType(), lambda value: value))
-    return F.coalesce(plain, _read_fields(payload, T.VariantType(), from_variant))
+    def from_variants(values: Sequence[Column], if_null: float | None) -> Column:
+        def read(value: Column) -> Column:
+            number = F.coalesce(json_number(value), F.lit(math.nan))
+            return F.when(value.isNull(), 0.0).when(F.is_variant_null(value), if_null).otherwise(number)
 
+        return F.transform(F.array(*values), read)
 
-def _read_fields(payload: Column, kind: T.DataType, to_double: Callable[[Column], Column]) -> Column:
-    """A struct of `card`, the `numbers` of `NUMERIC_COLUMNS`, `has_amount` and `absent_velocity`."""
+    plain = F.when(~payload.contains("null"), _read_fields(payload, T.DoubleType(), from_doubles))
+    return F.coalesce(plain, _read_fields(payload, T.VariantType(), from_variants))
+
+
+def _read_fields(payload: Column, kind: T.DataType, numbers: Callable[[list[Column], float | None], Column]) -> Column:
+    """A struct of `card`, `amount` and the arrays `velocity`, `components` and `absent_velocity`.
+
+    Numeric fields are parsed as `kind`. `numbers` makes doubles of them, given what a JSON null is to become.
+    """
 
     def gather(body: Column) -> Column:
-        sent = {column: body[name] for column, name in FIELD_NAMES.items()}
-        numbers = F.transform(F.array(*sent.values()), lambda x: F.when(x.isNull(), 0.0).otherwise(to_double(x)))
+        amount = body["amount"]
+        velocity = [body[FIELD_NAMES[column]] for column in VELOCITY_FIELDS]
         fields = F.struct(
             body["card_id"].alias("card"),
-            numbers.alias("numbers"),
-            sent["amount"].isNotNull().alias("has_amount"),
-            F.array(*(sent[column].isNull() for column in VELOCITY_FIELDS)).alias("absent_velocity"),
+            F.when(amount.isNotNull(), numbers([amount], math.nan)[0]).alias("amount"),
+            numbers(velocity, None).alias("velocity"),
+            numbers([body[name] for name in COMPONENTS], math.nan).alias("components"),
+            F.array(*(value.isNull() for value in velocity)).alias("absent_velocity"),
         )
         return F.when(body.isNotNull(), fields)
 
@@ -84,16 +98,12 @@ def _read_fields(payload: Column, kind: T.DataType, to_double: Callable[[Column]
 
 
 def _error(body: Column) -> Column:
-    numbers = body["numbers"]
-    amount = numbers[0]
-    velocity = F.slice(numbers, 2, len(VELOCITY_FIELDS))
-    components = F.slice(numbers, -len(COMPONENTS), len(COMPONENTS))
     return (
         F.when(body.isNull(), "body")
         .when(~F.schema_of_variant(body["card"]).isin("STRING", "VOID"), "card_id")
-        .when(~is_true(body["has_amount"] & is_finite(amount) & (amount >= 0)), "amount")
-        .when(F.exists(velocity, lambda value: ~is_finite(value)), "velocity")
-        .when(F.exists(components, lambda value: ~is_true(is_finite(value))), "component")
+        .when(~is_true(is_finite(body["amount"]) & (body["amount"] >= 0)), "amount")
+        .when(~all_finite(body["velocity"]), "velocity")
+        .when(~all_finite(body["components"]), "component")
     )
 
 

@@ -28,12 +28,17 @@ _SAMPLES_PER_SLICE = 32
 _MIN_SAMPLES = 4_000
 
 
+def whole_rows(spark: SparkSession) -> int:
+    """The most rows that one task sorts faster than the work could be divided."""
+    return int(spark.conf.get(WHOLE_ROWS_SETTING, str(_DEFAULT_WHOLE_ROWS)))
+
+
 def slice_count(spark: SparkSession, rows: int) -> int:
-    """One slice for an input that a task sorts faster than cuts are planned. Else enough for the cores and the size."""
-    whole_rows = int(spark.conf.get(WHOLE_ROWS_SETTING, str(_DEFAULT_WHOLE_ROWS)))
-    if rows <= whole_rows:
+    """One slice for a small input. Else enough to keep the cores busy and the slices near their target size."""
+    limit = whole_rows(spark)
+    if rows <= limit:
         return 1
-    for_cores = min(spark.sparkContext.defaultParallelism, 8 * rows // whole_rows)
+    for_cores = min(spark.sparkContext.defaultParallelism, 8 * rows // limit)
     return min(MAX_SLICES, max(2, for_cores, math.ceil(rows / TARGET_SLICE_ROWS)))
 
 

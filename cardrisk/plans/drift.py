@@ -3,25 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.jobs import reports
-from cardrisk.operators import distances
 from cardrisk.operators.drift import (
-    PER_COLUMN,
-    Comparison,
-    DriftRules,
-    for_every_column,
+    chi_square_drift,
     histograms,
-    paired_counts,
+    jensen_shannon_drift,
+    kolmogorov_smirnov_drift,
     rate_changes,
-    shared_columns,
+    wasserstein_drift,
 )
 from cardrisk.operators.drift_over_time import daily_score_drift, daily_screen, weekly_drift
+from cardrisk.operators.drift_report import Comparison
 from cardrisk.operators.quantiles import percentile_profile
 from cardrisk.operators.velocity import with_velocity
 from cardrisk.plans.output import output_folder, publish
 from cardrisk.schemas import COMPONENTS, FEATURES, MEASURES
 from cardrisk.sources.folder import BASELINE, PAYMENTS, DataFolder
 
-_RULES = DriftRules()
 _CATEGORICAL = ("card_id", "label")
 
 
@@ -60,7 +57,7 @@ def drift_test_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     baseline, current = _sides(spark, data_dir, spread=True)
     wanted = ["ts", "card_id", "amount", "label", *DataFolder(spark, data_dir).models().features()]
-    return Comparison.of(baseline, current, shared_columns(baseline, current, wanted)).test_choice()
+    return Comparison(baseline, current, wanted).profiles()
 
 
 def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +66,7 @@ def drift_wasserstein(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per column, with the exact first Wasserstein distance between the baseline and all payments. A score of 0.1
     or more is drift.
     """
-    counts = paired_counts(*_sides(spark, data_dir, spread=True), MEASURES)
-    return for_every_column(distances.wasserstein(counts, PER_COLUMN), MEASURES).withColumn("drifted", _RULES.too_far())
+    return wasserstein_drift(*_sides(spark, data_dir, spread=True), MEASURES)
 
 
 def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +75,7 @@ def drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per column, with the exact two-sample Kolmogorov-Smirnov statistic and its limiting p-value. Below 0.05 is
     drift.
     """
-    tests = distances.kolmogorov_smirnov(paired_counts(*_sides(spark, data_dir, spread=True), MEASURES), PER_COLUMN)
-    return for_every_column(tests, MEASURES).withColumn("drifted", _RULES.significant())
+    return kolmogorov_smirnov_drift(*_sides(spark, data_dir, spread=True), MEASURES)
 
 
 def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +84,7 @@ def drift_jensen_shannon(spark: SparkSession, data_dir: str) -> DataFrame:
     One row for each, with the Jensen-Shannon distance between the shares of their values. A score of 0.1 or more is
     drift.
     """
-    counts = paired_counts(*_sides(spark, data_dir), _CATEGORICAL, as_text=True)
-    scores = distances.jensen_shannon(counts, PER_COLUMN, len(_CATEGORICAL))
-    return for_every_column(scores, _CATEGORICAL).withColumn("drifted", _RULES.too_far())
+    return jensen_shannon_drift(*_sides(spark, data_dir), _CATEGORICAL)
 
 
 def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +93,7 @@ def drift_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     One row for each, with the chi-square statistic and its p-value. Below 0.05 is drift, and so is any value that the
     baseline never had.
     """
-    counts = paired_counts(*_sides(spark, data_dir), _CATEGORICAL, as_text=True)
-    tests = distances.chi_square(counts, PER_COLUMN, len(_CATEGORICAL))
-    return for_every_column(tests, _CATEGORICAL).withColumn("drifted", _RULES.significant())
+    return chi_square_drift(*_sides(spark, data_dir), _CATEGORICAL)
 
 
 def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +101,7 @@ def drift_z_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row for the label and each component, with both sides' shares, the pooled z and its two-sided p-value.
     """
-    return rate_changes(*_sides(spark, data_dir), COMPONENTS).withColumn("drifted", _RULES.significant())
+    return rate_changes(*_sides(spark, data_dir), COMPONENTS)
 
 
 def column_distributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from cardrisk.functions.confusion import Costs
 from cardrisk.functions.tails import chi_square_tail, normal_tails
 from cardrisk.operators import distances
 from cardrisk.operators.alerts import AlertRules, alert_states, episodes, every_tick
-from cardrisk.operators.drift import DriftRules, column_verdicts, paired_counts
+from cardrisk.operators.drift import DriftRules, paired_counts
+from cardrisk.operators.drift_report import Comparison
 from cardrisk.operators.evaluation import ranking_quality
 from cardrisk.operators.log_analysis import p95_comparison
 from cardrisk.operators.metrics import tick_counts
@@ -89,7 +90,7 @@ def test_a_table_does_not_drift_from_itself(spark, tiny_dir, small_baseline_rows
     table = spark.read.parquet(f"{tiny_dir}/features_baseline.parquet")
     wanted = ["ts", "card_id", "label", "v1", "v1", "v2", "unknown"]
     rules = DriftRules(small_baseline_rows=small_baseline_rows)
-    verdicts = rows_of(column_verdicts(table, table.drop("v2"), wanted, rules))
+    verdicts = rows_of(Comparison(table, table.drop("v2"), wanted, rules).verdicts())
     assert sorted(row["column_name"] for row in verdicts) == ["card_id", "label", "v1"]
     assert not any(row["drifted"] or row["dataset_drift"] for row in verdicts)
 
@@ -97,7 +98,7 @@ def test_a_table_does_not_drift_from_itself(spark, tiny_dir, small_baseline_rows
 @pytest.mark.parametrize("column", ["card_id", "amount"])
 def test_a_report_on_one_kind_of_column(spark, tiny_dir, column):
     table = spark.read.parquet(f"{tiny_dir}/features_baseline.parquet")
-    assert [row["column_name"] for row in rows_of(column_verdicts(table, table, [column]))] == [column]
+    assert [row["column_name"] for row in rows_of(Comparison(table, table, [column]).verdicts())] == [column]
 
 
 def test_p95_is_interpolated_inside_its_bucket(spark):
