@@ -1,4 +1,4 @@
 """Column expressions for times, numbers, CSV cells, JSON bodies, confusion counts, histograms and p-values.
 
-They are built from Spark's own functions, so they run in the JVM. Like those, they take a `Column` or a column name.
+They are built from Spark's own functions, so they run in the JVM. Like those, most also take a column's name.
 """

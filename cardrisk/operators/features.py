@@ -35,9 +35,8 @@ def cold_window(payments: DataFrame, cut: TimeCut) -> DataFrame:
 
 
 def warm_window(payments: DataFrame, cut: TimeCut) -> DataFrame:
-    """The payments from `cut` on, with the velocity fields of a full build. Only history within reach is shuffled."""
-    within_reach = payments.filter(F.col("ts") >= clock.from_micros(cut.micros - REACH))
-    return with_velocity(within_reach).filter(cut.is_newer)
+    """The payments from `cut` on, with the velocity fields of a full build. Only history within reach is read."""
+    return with_velocity(payments.filter(cut.reaching_back(REACH))).filter(cut.is_newer)
 
 
 def card_snapshot(payments: DataFrame) -> DataFrame:

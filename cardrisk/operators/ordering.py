@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
@@ -116,20 +116,35 @@ def key_ranges(df: DataFrame, key: str, parts: int) -> list[Column]:
 
 @dataclass(frozen=True)
 class TimeCut:
-    """The place in (ts, id) order at which the newest rows of a table begin."""
+    """The place in (ts, id) order at which the newest rows of a table begin.
+
+    Spark cannot skip Parquet data by a `timestamp_ntz` column. So the predicates also state the bound on `id` that
+    they imply for this table. Where ids follow arrival, that skips nearly all older row groups.
+
+    Attributes:
+        newer_rows: The number of rows from the cut on.
+        micros: The time of the first of them.
+        id: Its id.
+        hours: The `start` and the `least_id` of every hour in which the table has rows.
+    """
 
-    older_rows: int
     newer_rows: int
     micros: int = 0
     id: int = 0
+    hours: Sequence[Row] = ()
 
     @property
     def is_newer(self) -> Column:
         """A predicate for the rows from the cut on."""
+        return self.reaching_back(0) & ((F.col("ts") > clock.from_micros(self.micros)) | (F.col("id") >= self.id))
+
+    def reaching_back(self, micros: int) -> Column:
+        """A predicate for the rows from so many microseconds before the cut on."""
         if not self.newer_rows:
             return F.lit(False)
-        ts, start = F.col("ts"), clock.from_micros(self.micros)
-        return (ts > start) | ((ts == start) & (F.col("id") >= self.id))
+        start = self.micros - micros
+        least_id = min(hour.least_id for hour in self.hours if hour.start + clock.HOUR > start)
+        return (F.col("id") >= least_id) & (F.col("ts") >= clock.from_micros(start))
 
 
 def cut_by_time(df: DataFrame, newer_rows: Callable[[int], int]) -> TimeCut:
@@ -138,14 +153,18 @@ def cut_by_time(df: DataFrame, newer_rows: Callable[[int], int]) -> TimeCut:
     A count per hour, which is as long as the calendar and not the table, tells the hour of the cut; only that hour is
     sorted. `orderBy().limit(k)` would instead send k rows of every input split to a single task.
     """
-    times = df.select(clock.micros("ts").alias("micros"))
-    hours = sorted(times.groupBy(clock.floor_to("micros", clock.HOUR)).count().collect())
-    total = sum(rows for _, rows in hours)
+    keys, hour_start = df.select(clock.micros("ts").alias("micros"), "id"), clock.floor_to("micros", clock.HOUR)
+    hours = sorted(
+        keys.groupBy(hour_start.alias("start"))
+        .agg(F.count("*").alias("rows"), F.min("id").alias("least_id"), F.max("id").alias("greatest_id"))
+        .collect()
+    )
+    total = sum(hour.rows for hour in hours)
     newer = min(total, newer_rows(total))
     to_skip = total - newer
-    for hour, rows in hours:
-        if to_skip < rows:
-            in_hour = df.filter(F.col("ts").between(clock.from_micros(hour), clock.from_micros(hour + clock.HOUR - 1)))
-            return TimeCut(total - newer, newer, *key_at(in_hour, [clock.micros("ts"), "id"], to_skip + 1, rows))
-        to_skip -= rows
-    return TimeCut(total, 0)
+    for hour in hours:
+        if to_skip < hour.rows:
+            in_hour = keys.filter(F.col("id").between(hour.least_id, hour.greatest_id) & (hour_start == hour.start))
+            return TimeCut(newer, *key_at(in_hour, ["micros", "id"], to_skip + 1, hour.rows), hours)
+        to_skip -= hour.rows
+    return TimeCut(0)

@@ -10,7 +10,7 @@ from cardrisk.operators.joins import MAX_ROWS_SETTING, lookup
 from cardrisk.operators.ordering import accumulate, cut_by_time, lowest, with_position
 from cardrisk.operators.slicing import MAX_SLICES, SLICE, TARGET_SLICE_ROWS, Slices, slice_count
 from cardrisk.schemas import PAYMENTS
-from tests.support import frame, payment, plan_of, rows_of
+from tests.support import frame, payment, plan_of, rows_of, write_rows
 
 VALUES = StructType().add("team", "string").add("id", "long").add("x", "long")
 
@@ -76,6 +76,14 @@ def test_time_cut_counts_rows_and_breaks_ties_by_id(any_spark, newest):
     assert {row["id"] for row in kept} == {row["id"] for row in expected}
 
 
+def test_time_cut_lets_the_scan_skip_older_ids(spark, tmp_path):
+    rows = [payment(id, id * 1800) for id in range(100)] + [payment(100, 0)]
+    df = spark.read.parquet(write_rows(tmp_path / "payments.parquet", rows, PAYMENTS)).select("id", "ts")
+    newest = df.filter(cut_by_time(df, lambda _: 9).is_newer)
+    assert "GreaterThanOrEqual(id,90)" in plan_of(newest)
+    assert [row["id"] for row in rows_of(newest, "id")] == list(range(91, 100))
+
+
 def test_lowest_keeps_exactly_that_many(any_spark):
     df = any_spark.range(-300, 300, 7)
     assert df.filter(lowest(df, "id", lambda rows: rows // 2)).count() == 43
