@@ -27,6 +27,9 @@ _DEFAULT_WHOLE_ROWS = 100_000
 _SAMPLES_PER_SLICE = 32
 _MIN_SAMPLES = 4_000
 
+# A group that would fill at most this much of a slice cannot hold up a stage.
+_HARMLESS_SLICE_SHARE = 0.25
+
 
 def whole_rows(spark: SparkSession) -> int:
     """The most rows that one task sorts faster than the work could be divided."""
@@ -42,6 +45,17 @@ def slice_count(spark: SparkSession, rows: int) -> int:
     return min(MAX_SLICES, max(2, for_cores, math.ceil(rows / TARGET_SLICE_ROWS)))
 
 
+def _evenly_spaced(keys: Column, count: int) -> Column:
+    """Of sorted keys, those that divide them into `count` equal parts, as JSON."""
+    places = F.transform(F.sequence(F.lit(1), F.lit(count - 1)), lambda i: (i / count * F.size(keys)).cast("int"))
+    return F.array_compact(F.transform(places, lambda place: F.to_json(F.get(keys, place))))
+
+
+def _has_group_above(keys: Column, size: int) -> Column:
+    """Whether more than `size` of the sorted keys belong to one group."""
+    return F.size(F.filter(keys, lambda key, place: key["k0"] == F.get(keys, place + size)["k0"])) > 0
+
+
 @dataclass(frozen=True, eq=False)
 class Slices:
     """Ranges of the key (hash of the group, sort order). Without cuts, every group stays whole.
@@ -51,18 +65,21 @@ class Slices:
         order: The ascending sort order within a group.
         cuts: The keys at which the second and later slices begin, as JSON and in ascending order.
         key_type: The Spark type of those keys.
+        partitions: Without cuts, how many partitions the whole groups are hashed to. By default Spark decides.
     """
 
     by: Sequence[str]
     order: Sequence[ColumnOrName]
     cuts: Sequence[str] = ()
     key_type: str = ""
+    partitions: int | None = None
 
     @classmethod
     def plan(cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], rows: int | None = None) -> "Slices":
-        """Choose cuts for `df` from a sample of its keys. The sample steers the layout and never the result.
+        """Choose cuts for `df` from a sample of its keys, unless the sample shows that no group needs cutting.
 
-        `rows` spares a count if the caller knows the size. The sample has 32 keys per slice, or 4,000 if that is more.
+        The sample has 32 keys per slice, or 4,000 if that is more. It steers the layout and never the result. `rows`
+        spares a count if the caller knows the size.
         """
         rows = df.count() if rows is None else rows
         count = max(slice_count(df.sparkSession, rows), 1 if by else 2)
@@ -71,13 +88,16 @@ class Slices:
             return whole
         share = min(1.0, max(_MIN_SAMPLES, _SAMPLES_PER_SLICE * count) / rows)
         sample = df.sample(share, seed=0).select(whole._key().alias("key"))
+        harmless_rows = max(whole_rows(df.sparkSession), _HARMLESS_SLICE_SHARE * rows / count)
         keys = F.col("keys")
-        places = F.transform(F.sequence(F.lit(1), F.lit(count - 1)), lambda i: (i / count * F.size(keys)).cast("int"))
-        (cuts,) = (
+        cuts, has_large_group = (
             sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-            .select(F.array_compact(F.transform(places, lambda place: F.to_json(F.get(keys, place)))))
+            .select(_evenly_spaced(keys, count), _has_group_above(keys, int(share * harmless_rows)))
             .first()
         )
+        if by and not has_large_group:
+            # Hashing fills partitions unevenly, which more of them than cores makes up for.
+            return cls(by, order, partitions=2 * count)
         return cls(by, order, tuple(dict.fromkeys(cuts)), sample.schema["key"].dataType.simpleString())
 
     @property
@@ -104,8 +124,10 @@ class Slices:
         return with_column_once(df, SLICE, found).drop("_key", "_found")
 
     def shuffle(self, assigned: DataFrame) -> DataFrame:
-        """Send slice i to partition i. Aggregates over `window` then need no further exchange."""
-        return assigned.repartitionById(self.count, SLICE) if self.cuts else assigned
+        """Send slice i to partition i, or whole groups by hash. Aggregates over `window` need no further exchange."""
+        if self.cuts:
+            return assigned.repartitionById(self.count, SLICE)
+        return assigned.repartition(self.partitions, *self.by) if self.partitions else assigned
 
     def cut_groups(self, df: DataFrame) -> DataFrame:
         """The rows of groups that a cut runs through, with their slice. There is at most one such group per cut."""

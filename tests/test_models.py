@@ -1,6 +1,7 @@
 import json
 import math
 from collections import Counter
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -65,6 +66,17 @@ def test_checkpoints_between_passes_change_nothing_and_no_cache_is_left(spark, a
     assert cached and not any(df.storageLevel.useMemory for df in cached)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_margins(spark, awkward_dir):
+    rows = DataFolder(spark, awkward_dir).baseline()
+    prepared = boosting.TrainingSet.of(rows, training.model_inputs(rows))
+    settings = replace(boosting.QUICK, max_rounds=4, max_leaves=2, trees_per_pass=1)
+    undisturbed = prepared.fit(settings)
+    with closing(prepared.grow(settings)) as trees:
+        for expected in undisturbed.trees:
+            assert next(trees) == expected
+            spark.catalog.clearCache()
+
+
 def test_a_planted_rule_is_learnt_among_odd_values(spark, tmp_path):
     odd = "element_at(array(NULL, double('nan'), double('inf'), -1e308, 0D), int(id % 5) + 1)"
     rows = spark.range(3000).selectExpr("id", "double(id % 7) AS a", "double(id % 11) AS `b.c`", f"{odd} AS noise")

@@ -47,6 +47,17 @@ def test_a_hot_group_is_cut_into_even_slices(sliced_spark):
     assert max(sizes.values()) < 1.1 * 3000 / slices.count
 
 
+@pytest.mark.parametrize("has_hot_group", [False, True])
+def test_groups_are_cut_only_if_one_is_large(spark, has_hot_group):
+    team = "if(id % 3 = 0, 0, id % 1000)" if has_hot_group else "id % 1000"
+    df = spark.range(600_000).selectExpr("id", f"{team} AS team")
+    placed = accumulate(df, Slices.plan(df, ["team"], ["id"]), sums={"place": F.lit(1)})
+    assert ("Join" in plan_of(placed)) == has_hot_group
+    assert has_hot_group or plan_of(placed).count("Exchange") == 1
+    expected = df.selectExpr("*", "bigint(row_number() OVER (PARTITION BY team ORDER BY id))")
+    assert placed.count() == 600_000 and placed.exceptAll(expected).isEmpty()
+
+
 def test_slices_grow_with_the_input(spark):
     assert slice_count(spark, 1000) == 1
     assert slice_count(spark, 5000 * TARGET_SLICE_ROWS) == 5000
