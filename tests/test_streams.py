@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from cardrisk.plans import streams
 from cardrisk.plans.sql import statement
 from cardrisk.schemas import DECISIONS, PAYMENTS, REPORTS, REQUESTS
+from cardrisk.sources.csv_files import text_lines
 from cardrisk.sources.model_store import ModelStore
 from cardrisk.sources.tables import Table, read_table
 from cardrisk.streaming import monitoring, payments, serving
@@ -155,6 +156,26 @@ def test_a_report_may_precede_its_decision_and_be_corrected(spark, tmp_path, cat
     assert counts() == [(0, 1, 0, 5)]
 
 
+def test_landed_files_are_loaded_once_with_unbroken_ids(spark, tmp_path, catch_up):
+    landing, table, quarantine = tmp_path / "csv", str(tmp_path / "payments"), str(tmp_path / "quarantine")
+    landing.mkdir()
+    lines = text_lines(spark.readStream, str(landing))
+    # Made-up files, one with a deliberately unreadable amount.
+    for name, text in (("b.csv", "Amount,Class\n1,0\noops,0\n2,1\n"), ("a.csv", "class,amount\n0,3\n")):
+        (landing / name).write_text(text)
+        catch_up(lambda run: payments.ingest_files(lines, run, table, quarantine))
+    assert [(row["id"], row["amount"]) for row in rows_of(read_table(spark, table), "id")] == [(1, 1), (2, 2), (3, 3)]
+    assert [row["reason"] for row in rows_of(read_table(spark, quarantine))] == ["bad_amount"]
+
+
+def test_a_late_payment_revises_stored_features_once(spark, tmp_path, catch_up):
+    arrivals, table = Landing(spark, tmp_path / "payments", PAYMENTS), str(tmp_path / "features")
+    for batch in ([payment(1, 0), payment(2, 100)], [payment(2, 100), payment(3, 50)]):
+        arrivals.add(*batch)
+        catch_up(lambda run: payments.maintain_features(arrivals.stream, run, table))
+    assert [row["tx_count_1h"] for row in rows_of(read_table(spark, table), "id")] == [1, 3, 2]
+
+
 def test_card_history_survives_restarts_and_is_never_revised(spark, tmp_path, catch_up, deployment):
     arrivals, log = Landing(spark, tmp_path / "payments", PAYMENTS), str(tmp_path / "log")
     for batch in ([payment(1, 0), payment(2, 100)], [payment(3, 50), payment(4, 200)]):
