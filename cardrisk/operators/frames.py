@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from cardrisk.functions.columns import records
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that clashes with none of those of `df`."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def with_column_once(df: DataFrame, name: str, column: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

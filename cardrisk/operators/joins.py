@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.operators.frames import unused_name
 from cardrisk.runtime import stage
 
 MAX_ROWS_SETTING = "spark.cardrisk.broadcast.maxRows"
@@ -22,7 +23,7 @@ def lookup(
     """
     limit = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(_DEFAULT_MAX_ROWS)))
     is_small = (table.count() if table_rows is None else table_rows) <= limit
-    key = F.struct(*on)
-    table = table.withColumn("_on", key).drop(*on)
+    key, name = F.struct(*on), unused_name(rows, "_on")
+    table = table.withColumn(name, key).drop(*on)
     table = F.broadcast(table) if is_small else stage(table).hint("merge")
-    return rows.withColumn("_on", key).join(table, "_on", how).drop("_on")
+    return rows.withColumn(name, key).join(table, name, how).drop(name)

@@ -36,13 +36,13 @@ def whole_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(WHOLE_ROWS_SETTING, str(_DEFAULT_WHOLE_ROWS)))
 
 
-def slice_count(spark: SparkSession, rows: int) -> int:
+def slice_count(spark: SparkSession, rows: int, slice_rows: int = TARGET_SLICE_ROWS) -> int:
     """One slice for a small input. Else enough to keep the cores busy and the slices near their target size."""
-    limit = whole_rows(spark)
+    limit = min(whole_rows(spark), slice_rows)
     if rows <= limit:
         return 1
     for_cores = min(spark.sparkContext.defaultParallelism, 8 * rows // limit)
-    return min(MAX_SLICES, max(2, for_cores, math.ceil(rows / TARGET_SLICE_ROWS)))
+    return min(MAX_SLICES, max(2, for_cores, math.ceil(rows / slice_rows)))
 
 
 def _evenly_spaced(keys: Column, count: int) -> Column:
@@ -75,14 +75,21 @@ class Slices:
     partitions: int | None = None
 
     @classmethod
-    def plan(cls, df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], rows: int | None = None) -> "Slices":
+    def plan(
+        cls,
+        df: DataFrame,
+        by: Sequence[str],
+        order: Sequence[ColumnOrName],
+        rows: int | None = None,
+        slice_rows: int = TARGET_SLICE_ROWS,
+    ) -> "Slices":
         """Choose cuts for `df` from a sample of its keys, unless the sample shows that no group needs cutting.
 
         The sample has 32 keys per slice, or 4,000 if that is more. It steers the layout and never the result. `rows`
-        spares a count if the caller knows the size.
+        spares a count if the caller knows the size, and wide rows call for fewer `slice_rows`.
         """
         rows = df.count() if rows is None else rows
-        count = max(slice_count(df.sparkSession, rows), 1 if by else 2)
+        count = max(slice_count(df.sparkSession, rows, slice_rows), 1 if by else 2)
         whole = cls(by, order)
         if count == 1 or rows == 0:
             return whole

@@ -2,9 +2,9 @@
 
 import contextvars
 import functools
-import tempfile
+import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, Concatenate
@@ -31,6 +31,9 @@ SESSION_SETTINGS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Lets a caller on a single machine name the scratch folder of sessions that it does not build itself.
+LOCAL_SCRATCH_VARIABLE = "CARDRISK_LOCAL_SCRATCH"
+
 # Scratch data is mostly doubles and is read once or twice; trying dictionaries on it costs a third of the write.
 SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 
@@ -42,15 +45,35 @@ def build_session(app_name: str = "cardrisk") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings, so that the caller's stay as they are."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def rebind(df: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows, planned and run under the settings of another session."""
+    name = f"cardrisk_{uuid.uuid4().hex}"
+    df.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder. Without one, the warehouse is the only place that every executor is known to reach."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cardrisk-"))
-    return context.getCheckpointDir()
+    is_local = context.master.partition("[")[0] == "local"
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or (is_local and os.environ.get(LOCAL_SCRATCH_VARIABLE))
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    )
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str = "work") -> str:
@@ -96,6 +119,12 @@ def stage(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stage_and_release(df: DataFrame) -> DataFrame:
+    """Like `stage`, and let Spark free the shuffle files behind `df` at once and not at some later collection."""
+    tidy = own_session(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    return stage(rebind(df, tidy), df.sparkSession)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Cut the lineage of `df` in the shared folder. Unlike `stage`, this keeps its partitions and their order."""
     context = df.sparkSession.sparkContext
