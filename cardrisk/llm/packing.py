@@ -148,7 +148,7 @@ def _pack_tier(waiting: list[Piece], tier: int, shorter: int, per_step: int) ->
     for may_cut in (False, True):
         for pieces in sequences:
             _fill(pieces, tier, waiting, may_cut)
-    if waiting and waiting[-1][0] > shorter:
+    if waiting and (len(sequences) % per_step or waiting[-1][0] > shorter):
         sequences.append(waiting.copy())
         waiting.clear()
     return sequences
