@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.numbers import or_zero
 from cardrisk.operators.labels import latest_report
-from cardrisk.runtime import concurrently
+from cardrisk.runtime import concurrently, stage
 from cardrisk.schemas import REPORTS, conform
-from cardrisk.sources.merging import append_new, fingerprint, span_of
+from cardrisk.sources.merging import among, append_new, fingerprint, span_of
 from cardrisk.sources.tables import Table
 
 
@@ -60,7 +60,7 @@ class LabelledLog:
         reports = conform(reports, REPORTS, "the reports")
         load = fingerprint(reports)
         fresh = append_new(self.reports, reports, "label_id", load, repeats=True)
-        stored = self.decisions.read(span_of(fresh, id="decision_id"), before=load)
+        stored = stage(self.decisions.read(among(fresh, "id", "decision_id"), before=load))
         revised = _labelled(
             stored.join(_per_decision(fresh), "id"),
             F.greatest("latest", _standing_report()),

@@ -5,6 +5,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.runtime import stage
+from cardrisk.schemas import DataError
+
 ROWS_PER_ROUND_TRIP = 20_000
 MAX_CONNECTIONS = 32
 _ROWS_PER_RANGE = 1_000_000
@@ -44,6 +47,12 @@ def read_database_table(
 def write_database_table(
     rows: DataFrame, url: str, table: str, replace: bool = False, settings: Mapping[str, str] | None = None
 ) -> None:
-    """Append to a table, or with `replace` empty it first while keeping its indexes and constraints."""
+    """Append to a table, or with `replace` empty it first while keeping its indexes and constraints.
+
+    A table is emptied only once all of its new rows have been computed, and never for no rows at all. The load itself
+    is no transaction: if the database fails meanwhile, it must be run again.
+    """
+    if replace and (rows := stage(rows)).isEmpty():
+        raise DataError(f"there are no rows to replace {table} with")
     writer = rows.write.format("jdbc").options(**connection_options(url, table, settings), truncate="true")
     writer.mode("overwrite" if replace else "append").save()

@@ -38,17 +38,15 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that does not exist yet."""
-    file_system, destination = resolve(spark, target)
-    file_system.mkdirs(destination.getParent())
-    if file_system.exists(destination) or not file_system.rename(resolve(spark, source)[1], destination):
-        raise OSError(f"cannot move {source} to {target}")
+def _without_checksums(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop keeps a local file's checksum in a second file, and two files cannot be replaced in one step."""
+    file_system, location = resolve(spark, path)
+    return file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system, location
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = resolve(spark, path)
+    file_system, location = _without_checksums(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -58,7 +56,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file."""
-    file_system, location = resolve(spark, path)
+    file_system, location = _without_checksums(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(text.encode())
@@ -67,7 +65,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small file so that readers see all of it or nothing."""
+    """Write or replace a small file by renaming a draft, so that readers see the old text or all of the new."""
     draft = f"{path}.{uuid.uuid4().hex}"
     write_text(spark, draft, text)
-    move(spark, draft, path)
+    (file_system, source), (_, target) = _without_checksums(spark, draft), resolve(spark, path)
+    if not file_system.rename(source, target):
+        # Some file systems rename onto an existing file only when told to.
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        overwrite = spark.sparkContext._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+        contexts.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration()).rename(source, target, overwrite)

@@ -1,7 +1,7 @@
 """Writes that depend on what a table already holds. Retrying one under the same load name changes nothing."""
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
 from cardrisk.functions.columns import ColumnOrName, named
+from cardrisk.operators.joins import lookup
 from cardrisk.schemas import DECISIONS, refuse_nulls
 from cardrisk.sources.tables import Table
 
-_SUMMARY_COMMITS = 25
+
+def content_digest(columns: Sequence[str]) -> Column:
+    """An aggregate that depends on the rows' values in `columns`, and not on their order or layout."""
+    return F.concat_ws(".", F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(28, 0)")))
 
 
 def fingerprint(rows: DataFrame) -> str:
     """A load name that depends on the rows' content only, so that the same input is recognised in a later run."""
-    size, digest = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))).first()
-    return f"{size}.{digest}"
+    return rows.agg(content_digest(rows.columns)).first()[0]
 
 
 def span_of(rows: DataFrame, **columns: ColumnOrName) -> Column:
@@ -30,6 +33,13 @@ def span_of(rows: DataFrame, **columns: ColumnOrName) -> Column:
     return reduce(operator.and_, (F.col(name).between(low, high) for name, (low, high) in zip(columns, ranges)))
 
 
+def among(rows: DataFrame, column: str, value: str) -> Callable[[DataFrame], DataFrame]:
+    """Narrows a scan to the rows whose `column` is a `value` of the staged `rows`, before any versions are merged."""
+    count, low, high = rows.agg(F.count("*"), F.min(value), F.max(value)).first()
+    keys = rows.select(F.col(value).alias(column))
+    return lambda scan: lookup(scan.filter(F.col(column).between(low, high)), keys, [column], "left_semi", count)
+
+
 def append_new(table: Table, rows: DataFrame, key: str, load: str | None = None, repeats: bool = False) -> DataFrame:
     """Append the rows whose `key` the table lacks, and return them. With `repeats`, a key may occur in several rows.
 
@@ -45,8 +55,8 @@ def append_new(table: Table, rows: DataFrame, key: str, load: str | None = None,
 
 
 def summary_table(spark: SparkSession, path: str, *key: str) -> Table:
-    """A table of aggregates that a stream upserts into. It is small, so it can afford to compact itself often."""
-    return Table(spark, path, key, max_commits=_SUMMARY_COMMITS)
+    """A table of aggregates that a stream upserts into."""
+    return Table(spark, path, key)
 
 
 def add_up(table: Table, increments: DataFrame, load: str, rules: Mapping[str, Column] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from cardrisk.models.trees import Deployment, Tree, TreeModel
 from cardrisk.runtime import small_table
 from cardrisk.schemas import MODEL_BUNDLES, MODEL_TREES, DataError
 from cardrisk.sources import files
-from cardrisk.sources.policies import Policy, policy_text, stored_threshold
+from cardrisk.sources.policies import Policy, policy_text, read_policy, stored_threshold, threshold_or
 from cardrisk.sources.tables import Table, read_table, table_exists
 
 _log = logging.getLogger(__name__)
@@ -80,9 +80,19 @@ class ModelStore:
             raise DataError(f"model {version} splits on an input that its feature list lacks")
         return TreeModel(features, [Tree(*(row[field.name] for field in fields(Tree))) for row in rows])
 
-    def deployment(self, version: str = DEFAULT_VERSION, fallback_threshold: float | None = None) -> Deployment:
-        """Load model, feature list and policy together. An unreadable policy fails unless a fallback is given."""
-        threshold = self._bundle(version).threshold
+    def deployment(
+        self, version: str = DEFAULT_VERSION, fallback_threshold: float | None = None, policy_path: str | None = None
+    ) -> Deployment:
+        """Load model, feature list and policy together. An unreadable policy fails unless a fallback is given.
+
+        The policy is the one stored with the version, or that in the file `policy_path`.
+        """
+        if not policy_path:
+            threshold = self._bundle(version).threshold
+        elif fallback_threshold is None:
+            threshold = read_policy(self.spark, policy_path)["best_threshold"]
+        else:
+            threshold = threshold_or(self.spark, policy_path, fallback_threshold)
         if threshold is None:
             if fallback_threshold is None:
                 raise DataError(f"the policy of model {version} has no readable threshold")
@@ -124,7 +134,7 @@ class ModelStore:
 
     def promote(self, version: str) -> None:
         """Make a stored version the champion."""
-        files.write_text(self.spark, f"{self.folder}/champion.txt", self._bundle(version).model_version)
+        files.publish_text(self.spark, f"{self.folder}/champion.txt", self._bundle(version).model_version)
 
     def report(self, version: str, name: str) -> Table:
         """A table of figures that belongs to a version."""

@@ -37,15 +37,17 @@ def policy_text(policy: Policy) -> str:
 
 
 def write_policy(spark: SparkSession, path: str, policy: Policy) -> None:
-    """Store a policy as one JSON file."""
-    files.write_text(spark, path, policy_text(policy))
+    """Store a policy as one JSON file. If that fails, the previous policy stays readable."""
+    files.publish_text(spark, path, policy_text(policy))
 
 
 def read_policy(spark: SparkSession, path: str) -> Policy:
-    """Load a policy file; fail if it is absent or has no threshold."""
+    """Load a policy file; fail if it is absent or has no threshold from 0 to 1."""
     try:
         nested = json.loads(files.read_text(spark, path))
-        threshold = float(nested["best_threshold"])
+        threshold = float(str(nested["best_threshold"]))
+        if not 0 <= threshold <= 1:
+            raise ValueError(f"{threshold} is no threshold")
         return {**nested.pop("confusion_at_best", {}), **nested, "best_threshold": threshold}
     except (Py4JJavaError, KeyError, TypeError, ValueError) as error:
         raise DataError(f"cannot read a policy from {path}") from error

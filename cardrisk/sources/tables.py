@@ -1,15 +1,16 @@
 """Parquet tables that jobs can replace, append to and upsert into without ever exposing half a write.
 
 `mode("overwrite")` deletes the old rows before the new ones are safe, and a retried `mode("append")` doubles them.
-Here every write goes to a folder of its own, `commit=<number>-<load>`, and counts once its marker file is there.
-Nothing is deleted or rewritten. A table has one writer at a time and any number of readers.
+Here every write goes to a folder of its own, and counts once the table's small state file names it. That file lists
+only the folders in force, so the work of a read or a write does not grow with the table's history. No data is ever
+deleted. A table has one writer at a time and any number of readers.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,8 +22,8 @@ from cardrisk.functions.columns import quoted
 from cardrisk.schemas import DataError
 from cardrisk.sources import files
 
-_MARKER = "_commit.json"
-_FULL = "full"
+_STATE = "_state.json"
+_RECEIPTS = "_loads"
 
 # Smaller inputs are done before a shuffle would be, and larger ones have row groups enough.
 _BYTES_WORTH_SPREADING = range(2**19, 2**30)
@@ -31,15 +32,6 @@ _BYTES_WORTH_PROBING = 2**24
 Narrowing = Column | str | Callable[[DataFrame], DataFrame]
 
 
-def _load_of(commit: str) -> str:
-    return commit.partition("-")[2]
-
-
-def _in_force(commits: list[str]) -> list[str]:
-    """The commits from the last full write on."""
-    return commits[max((i for i, commit in enumerate(commits) if _load_of(commit) == _FULL), default=0) :]
-
-
 @dataclass(frozen=True)
 class Table:
     """A table in the folder `path`. Its key and layout are recorded with the data, so readers need only the path.
@@ -49,45 +41,61 @@ class Table:
     Spark cannot skip Parquet data by a `timestamp_ntz` column, so `days` also stores the calendar `day` of `ts`: as
     partition 'folders', or 'sorted' within each file, which needs no shuffle.
 
-    With `max_commits`, a small table that a stream keeps writing to compacts itself.
+    Every `fold` appends are folded into one, as are so many of those, and so on. After n appends a read thus meets
+    about log n folders, and each row has been copied as often.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     days: Literal["folders", "sorted"] | None = None
-    max_commits: int | None = None
+    fold: int = 8
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._commits())
+        return files.exists(self.spark, f"{self.path}/{_STATE}")
 
     def has_load(self, load: str) -> bool:
-        """Whether the write named `load` has finished."""
-        return load in map(_load_of, self._commits())
+        """Whether the append named `load` has finished."""
+        return self._state_after(load, self._state()) is not None
 
     def create(self, schema: StructType) -> None:
         """Make the table, empty, unless it exists."""
         if not self.exists():
-            self._mark(self._next_commit(_FULL), schema)
+            self._publish(self._next_number(None), schema, [], None)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Make `rows` the whole table and return it as stored. Until the write has finished, the old rows stay."""
-        return self._write(rows, _FULL)
+        return self._write(rows, _Change(self._state(), kept=[], load=load))
 
     def append(self, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Add `rows` and return them as stored. A named load is written once, however often it is retried."""
-        load = load or uuid.uuid4().hex
-        if load == _FULL or not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
-            raise ValueError(f"{load!r} cannot name a load")
-        commits = self._commits()
-        if load in map(_load_of, commits):
-            return self.read_load(load)
-        if commits:
-            self._require_same_layout(commits[-1], rows.schema)
-        if self.max_commits and len(_in_force(commits)) >= self.max_commits:
-            self.compact()
-        return self._write(rows, load)
+        state = self._state()
+        if finished := self._state_after(load, state):
+            return self._merged(finished, finished["commits"][-1:])
+        self._require_same_layout(state, rows.schema)
+        while state and (level := self._level_to_fold(state["commits"])) is not None:
+            folded = self._merged(state, state["commits"][-self.fold :])
+            self._write(folded, _Change(state, state["commits"][: -self.fold], facts={"level": level + 1}))
+            state = self._state()
+        return self._write(rows, _Change(state, state["commits"] if state else [], load, {"level": 0 if state else None}))
+
+    def replace_part(self, rows: DataFrame, part: str, content: str) -> None:
+        """Put `rows` in place of those last written as `part`. `content` says what they were computed from."""
+        state = self._state()
+        self._require_same_layout(state, rows.schema)
+        kept = [commit for commit in (state["commits"] if state else []) if commit.get("part") != part]
+        self._write(rows, _Change(state, kept, facts={"part": part, "content": content}))
+
+    def parts(self) -> dict[str, str]:
+        """The `content` of each part in force."""
+        commits = (self._state() or {}).get("commits", [])
+        return {commit["part"]: commit["content"] for commit in commits if "part" in commit}
+
+    def last_write(self) -> tuple[int, str | None]:
+        """The number of the last finished write, 0 if there is none, and the name of its load."""
+        state = self._state()
+        return (state["number"], state["load"]) if state else (0, None)
 
     def read(self, where: Narrowing = "true", before: str | None = None) -> DataFrame:
         """The table's rows.
@@ -95,47 +103,57 @@ class Table:
         `where` narrows the scan before versions of a key are merged, so it may test only `day` and columns that never
         change for a key. `before` gives the table as it was when that load began, which a retry of the load must see.
         """
-        commits = self._commits()
-        if not commits:
+        if not (state := self._state()):
             raise DataError(f"there is no table at {self.path}")
-        stored, schema = self._layout(commits[-1])
-        loads = list(map(_load_of, commits))
-        commits = _in_force(commits[: loads.index(before)] if before in loads else commits)
-        if not stored.key or len(commits) < 2:
-            return stored._scan(commits, schema, where).drop("commit")
-
-        # The first write is usually by far the largest. While the later ones are small, it is not shuffled.
-        key = F.struct(*stored.key)
-        base, later = (stored._scan(part, schema, where).withColumn("_key", key) for part in (commits[:1], commits[1:]))
-        untouched = base.join(later.select("_key"), "_key", "left_anti")
-        if len(commits) > 2:
-            newest_first = Window.partitionBy("_key").orderBy(F.desc("commit"))
-            later = later.withColumn("_age", F.rank().over(newest_first)).filter(F.col("_age") == 1).drop("_age")
-        return untouched.drop("_key", "commit").union(later.drop("_key", "commit"))
+        finished = self._state_after(before, state)
+        return self._merged(state, finished["commits"][:-1] if finished else state["commits"], where)
 
     def read_load(self, load: str) -> DataFrame:
         """The rows that one finished load wrote."""
-        (commit,) = (commit for commit in self._commits() if _load_of(commit) == load)
-        stored, schema = self._layout(commit)
-        return stored._scan([commit], schema).drop("commit")
+        finished = self._state_after(load, self._state())
+        return self._merged(finished, finished["commits"][-1:])
+
+    def appended_since(self, number: int) -> DataFrame | None:
+        """At least the rows written after the write `number`; None if nothing from before it is still in force."""
+        state = self._state()
+        later = [commit for commit in state["commits"] if commit["number"] > number]
+        return self._scan(state, later).drop("commit") if len(later) < len(state["commits"]) else None
+
+    def newest_first(self) -> Iterator[DataFrame]:
+        """The rows of each folder in force."""
+        state = self._state() or {"commits": []}
+        return (self._merged(state, [commit]) for commit in reversed(state["commits"]))
 
     def compact(self) -> None:
-        """Fold all writes into one. Earlier folders are no longer read, and a retention rule may then expire them."""
-        rows = self.read()
-        stored, _ = self._layout(self._commits()[-1])
-        stored.replace(rows)
+        """Fold all writes into one. Folders that are no longer in force can be left to a retention rule."""
+        rows, state = self.read(), self._state()
+        if not self.parts():
+            Table(self.spark, self.path, state["key"], state["days"]).replace(rows)
+
+    def _state(self, name: str = _STATE) -> dict | None:
+        path = f"{self.path}/{name}"
+        return json.loads(files.read_text(self.spark, path)) if files.exists(self.spark, path) else None
+
+    def _state_after(self, load: str | None, state: dict | None) -> dict | None:
+        """The state that a finished load left: the present one, or the receipt that the next write made of it."""
+        if load and not re.fullmatch(r"[A-Za-z0-9_.-]+", load):
+            raise ValueError(f"{load!r} cannot name a load")
+        if not load or not state:
+            return None
+        return state if state["load"] == load else self._state(f"{_RECEIPTS}/{load}.json")
 
-    def _commits(self) -> list[str]:
-        return [marker.partition("/")[0] for marker in files.glob(self.spark, self.path, f"commit=*/{_MARKER}")]
+    def _level_to_fold(self, commits: list[dict]) -> int | None:
+        levels = [commit.get("level") for commit in commits[-self.fold :]]
+        return levels[0] if len(levels) == self.fold and len(set(levels)) == 1 else None
 
-    def _next_commit(self, load: str) -> str:
-        begun = [int(re.search(r"\d+", name)[0]) for name in files.glob(self.spark, self.path, "commit=*")]
-        if not begun and _holds_data(self.spark, self.path):
+    def _next_number(self, state: dict | None) -> int:
+        if not state and not files.glob(self.spark, self.path, "commit=*") and _holds_data(self.spark, self.path):
             raise DataError(f"{self.path} holds files that this library did not write")
-        return f"commit={max(begun, default=0) + 1:09d}-{load}"
+        return state["number"] + 1 if state else 1
 
-    def _write(self, rows: DataFrame, load: str) -> DataFrame:
-        commit = self._next_commit(load)
+    def _write(self, rows: DataFrame, change: "_Change") -> DataFrame:
+        number = self._next_number(change.state)
+        commit = {"number": number, "folder": f"commit={number:09d}-x{uuid.uuid4().hex[:12]}", **change.facts}
         if self.days == "folders":
             # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
             writer = rows.withColumn("day", clock.day("ts")).hint("rebalance", "day").write.partitionBy("day")
@@ -143,42 +161,69 @@ class Table:
             writer = rows.withColumn("day", clock.day("ts")).sortWithinPartitions("day").write
         else:
             writer = rows.write
-        writer.parquet(f"{self.path}/{commit}")
-        self._mark(commit, rows.schema)
-        return self._scan([commit], rows.schema).drop("commit")
+        writer.parquet(f"{self.path}/{commit['folder']}")
+        if change.state and (earlier := change.state["load"]):
+            files.publish_text(self.spark, f"{self.path}/{_RECEIPTS}/{earlier}.json", json.dumps(change.state))
+        return self._merged(self._publish(number, rows.schema, [*change.kept, commit], change.load), [commit])
 
-    def _mark(self, commit: str, schema: StructType) -> None:
+    def _publish(self, number: int, schema: StructType, commits: list[dict], load: str | None) -> dict:
         layout = {"key": list(self.key), "days": self.days, "schema": schema.jsonValue()}
-        files.publish_text(self.spark, f"{self.path}/{commit}/{_MARKER}", json.dumps(layout))
+        state = {"number": number, "load": load, "commits": commits, **layout}
+        files.publish_text(self.spark, f"{self.path}/{_STATE}", json.dumps(state))
+        return state
 
-    def _layout(self, commit: str) -> tuple["Table", StructType]:
-        layout = json.loads(files.read_text(self.spark, f"{self.path}/{commit}/{_MARKER}"))
-        return Table(self.spark, self.path, layout["key"], layout["days"]), StructType.fromJson(layout["schema"])
-
-    def _require_same_layout(self, commit: str, schema: StructType) -> None:
-        stored, stored_schema = self._layout(commit)
-        found = (stored_schema.simpleString(), list(stored.key), stored.days)
+    def _require_same_layout(self, state: dict | None, schema: StructType) -> None:
         wanted = (schema.simpleString(), list(self.key), self.days)
+        found = (StructType.fromJson(state["schema"]).simpleString(), state["key"], state["days"]) if state else wanted
         if found != wanted:
             raise DataError(f"{self.path} has the columns, key and layout {found}, not {wanted}")
 
-    def _scan(self, commits: list[str], schema: StructType, where: Narrowing = "true") -> DataFrame:
+    def _merged(self, state: dict, commits: list[dict], where: Narrowing = "true") -> DataFrame:
+        if not state["key"] or len(commits) < 2:
+            return self._scan(state, commits, where).drop("commit")
+
+        # The first write is usually by far the largest. While the later ones are small, it is not shuffled.
+        key = F.struct(*state["key"])
+        base, later = (self._scan(state, part, where).withColumn("_key", key) for part in (commits[:1], commits[1:]))
+        untouched = base.join(later.select("_key"), "_key", "left_anti")
+        if len(commits) > 2:
+            newest_first = Window.partitionBy("_key").orderBy(F.desc("commit"))
+            later = later.withColumn("_age", F.rank().over(newest_first)).filter(F.col("_age") == 1).drop("_age")
+        return untouched.drop("_key", "commit").union(later.drop("_key", "commit"))
+
+    def _scan(self, state: dict, commits: list[dict], where: Narrowing = "true") -> DataFrame:
+        schema = StructType.fromJson(state["schema"])
         on_disk = StructType(list(schema)).add("commit", "string")
-        if self.days:
+        if state["days"]:
             on_disk.add("day", "date")
-        folders = [f"{files.verbatim(self.path)}/{commit}" for commit in commits]
+        folders = [f"{files.verbatim(self.path)}/{commit['folder']}" for commit in commits]
         rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*folders)
         narrowed = where(rows) if callable(where) else rows.filter(where)
         return narrowed.select(*map(quoted, schema.names), "commit")
 
 
+@dataclass(frozen=True)
+class _Change:
+    """A write: the state that it starts from, the commits that stay, its load, and what is noted about its folder."""
+
+    state: dict | None
+    kept: list[dict]
+    load: str | None = None
+    facts: dict = field(default_factory=dict)
+
+
 def _holds_data(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, path) and files.size(spark, path) > 0
 
 
+def _is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a `Table` is there, if only as a first write that has not finished."""
+    return Table(spark, path).exists() or bool(files.glob(spark, path, "commit=*"))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether `read_table` finds anything at `path`."""
-    return Table(spark, path).exists() if files.glob(spark, path, "commit=*") else _holds_data(spark, path)
+    return Table(spark, path).exists() if _is_table(spark, path) else _holds_data(spark, path)
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None, spread: bool = False) -> DataFrame:
@@ -189,7 +234,7 @@ def read_table(spark: SparkSession, location: str, schema: StructType | None = N
     """
     if location.startswith("catalog:"):
         return spark.table(location.removeprefix("catalog:"))
-    if files.glob(spark, location, "commit=*"):
+    if _is_table(spark, location):
         rows = Table(spark, location).read()
     elif files.exists(spark, location):
         rows = (spark.read.schema(schema) if schema else spark.read).parquet(location)

@@ -16,7 +16,7 @@ from cardrisk.operators.metrics import (
     tick_counts,
     tick_metrics,
 )
-from cardrisk.sources.merging import add_up, span_of, summary_table
+from cardrisk.sources.merging import add_up, among, span_of, summary_table
 from cardrisk.sources.tables import Table
 from cardrisk.streaming.batches import Run
 
@@ -102,7 +102,7 @@ def _update_matches(matches: Table, events: DataFrame, load: str) -> DataFrame:
         F.max("ts").alias("ts"), F.max("is_fraud").alias("is_fraud"), latest_report().alias("report")
     )
     matches.create(news.withColumn("counted_as", F.col("report.label")).schema)
-    stored = matches.read(span_of(events, id="id"), before=load)
+    stored = matches.read(among(events, "id", "id"), before=load)
     merged = news.join(stored.select("id", F.struct("ts", "is_fraud", "report").alias("old")), "id", "left").select(
         "id",
         F.coalesce("old.ts", "ts").alias("ts"),
