@@ -5,13 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardrisk.functions import clock
-from cardrisk.functions.numbers import is_true
 from cardrisk.operators.features import feature_table, tidy_payments
-from cardrisk.operators.joins import lookup
-from cardrisk.operators.velocity import REACH, with_velocity
+from cardrisk.operators.trailing import HOUR_TOTAL
+from cardrisk.operators.velocity import with_velocity
 from cardrisk.runtime import cleans_up, stage
 from cardrisk.schemas import PAYMENTS, VELOCITY_FEATURES, DataError, conform
+from cardrisk.sources.card_history import OPEN, CardHistory
 from cardrisk.sources.tables import Table, read_table
 
 _log = logging.getLogger(__name__)
@@ -25,40 +24,18 @@ def feature_store(spark: SparkSession, path: str) -> Table:
 def build(spark: SparkSession, payments_path: str, features_path: str) -> DataFrame:
     """Replace the feature table with the features of all stored payments, and return it."""
     payments = conform(read_table(spark, payments_path), PAYMENTS, payments_path)
-    rows = payments.count()
-    if not rows:
+    if payments.isEmpty():
         raise DataError(f"{payments_path} is empty; load payments before building features")
-    features = feature_store(spark, features_path).replace(feature_table(payments, rows))
-    _log.info("wrote the features of %d payments to %s", rows, features_path)
+    features = feature_store(spark, features_path).replace(feature_table(payments))
+    _log.info("wrote the features of %s to %s", payments_path, features_path)
     return features
 
 
-class CardSpans:
-    """For each card in a load of payments, the times of its first and last one. They limit what history is read."""
-
-    def __init__(self, payments: DataFrame) -> None:
-        self._spans = payments.groupBy("card_id").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
-        self._cards, self._start, self._end = self._spans.agg(F.count("*"), F.min("_first"), F.max("_last")).first()
-
-    def attach(self, stored: DataFrame) -> DataFrame:
-        """The stored rows of these cards, with their card's `_first` and `_last`."""
-        return lookup(stored, self._spans, ["card_id"], table_rows=self._cards)
-
-    def history(self, stored: DataFrame, after: int = 0) -> DataFrame:
-        """The stored rows that the load's features can see, and those up to `after` microseconds later."""
-        if not self._cards:
-            return stored.limit(0)
-        first_day = clock.day(clock.shifted(clock.timestamp(self._start), -REACH))
-        last_day = clock.day(clock.shifted(clock.timestamp(self._end), after))
-        on_cards = self.attach(stored.filter(F.col("day").between(first_day, last_day)))
-        return on_cards.filter(F.col("ts").between(clock.shifted("_first", -REACH), clock.shifted("_last", after)))
-
-
 def merge_velocity(table: Table, rows: DataFrame, load: str | None = None) -> None:
     """Upsert newly arrived payments with their velocity features, and revise the stored rows that they change.
 
-    Columns other than `id`, `ts`, `card_id` and `amount` are carried along. Only the affected cards are read, and
-    only around the times of their new payments. Ids that are stored already are skipped.
+    Columns other than `id`, `ts`, `card_id` and `amount` are carried along. Of the stored payments, only those
+    that may change and those at the ends of their windows are read. Ids that are stored already are skipped.
     """
     if load and table.has_load(load):
         return
@@ -66,15 +43,12 @@ def merge_velocity(table: Table, rows: DataFrame, load: str | None = None) -> No
     if not table.exists():
         table.append(with_velocity(rows).select(*columns), load)
         return
-    spans = CardSpans(rows)
-    stored = table.read(lambda scan: spans.history(scan, after=REACH))
-    arrivals = rows.join(stored.select("id"), "id", "left_anti")
-
-    # Rows before a card's first arrival serve only as history: they cannot change, and their own history is cut off.
-    velocity, is_settled = F.struct(*VELOCITY_FEATURES), F.col("ts") < F.col("_first")
-    known = spans.attach(stored).select(*rows.columns, velocity.alias("_was"), is_settled.alias("_settled"))
-    rebuilt = with_velocity(stage(known.unionByName(arrivals, allowMissingColumns=True)))
-    changed = rebuilt.filter(~is_true(F.col("_settled")) & ~velocity.eqNullSafe(F.col("_was")))
+    velocity = F.struct(*VELOCITY_FEATURES)
+    history = CardHistory(table).around(rows, revise=True)
+    known = stage(history.select(*rows.columns, HOUR_TOTAL, OPEN, velocity.alias("_was")))
+    arrivals = stage(rows.join(known.select("id"), "id", "left_anti").withColumn(OPEN, F.lit(True)))
+    rebuilt = with_velocity(known.unionByName(arrivals, allowMissingColumns=True))
+    changed = rebuilt.filter(F.col(OPEN) & ~velocity.eqNullSafe(F.col("_was")))
     table.append(changed.select(*columns), load)
 
 

@@ -19,9 +19,9 @@ def tidy_payments(payments: DataFrame) -> DataFrame:
     return payments.select("id", "ts", "card_id", or_zero("label").alias("label"), "amount", *components)
 
 
-def feature_table(payments: DataFrame, rows: int | None = None) -> DataFrame:
+def feature_table(payments: DataFrame) -> DataFrame:
     """Id, time, card, label and the 35 model features of every payment."""
-    return with_velocity(tidy_payments(payments), rows=rows).select(*FEATURE_TABLE.names)
+    return with_velocity(tidy_payments(payments)).select(*FEATURE_TABLE.names)
 
 
 def newest_cut(payments: DataFrame, limit: int = CURRENT_ROWS) -> TimeCut:
@@ -31,7 +31,7 @@ def newest_cut(payments: DataFrame, limit: int = CURRENT_ROWS) -> TimeCut:
 
 def cold_window(payments: DataFrame, cut: TimeCut) -> DataFrame:
     """The payments from `cut` on, with velocity fields rebuilt from those rows alone and monitoring's gap rule."""
-    return with_velocity(payments.filter(cut.is_newer), MONITORING_GAPS, cut.newer_rows)
+    return with_velocity(payments.filter(cut.is_newer), MONITORING_GAPS)
 
 
 def warm_window(payments: DataFrame, cut: TimeCut) -> DataFrame:

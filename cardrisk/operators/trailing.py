@@ -24,21 +24,19 @@ from pyspark.sql import functions as F
 from cardrisk.functions import clock
 from cardrisk.functions.columns import quoted
 from cardrisk.functions.numbers import or_zero
+from cardrisk.operators.money import Ledger
 from cardrisk.operators.ordering import EARLIER_ROWS, ROWS_SO_FAR
 from cardrisk.operators.slicing import SLICE, Slices
 
-# Subtracting running totals of raw doubles would let rounding errors pile up, and one huge amount blur every later
-# window. So money is summed as whole units and millionths, which add up exactly, and huge amounts are summed apart.
-_PARTS = ("_count", "_units", "_millionths", "_huge")
-_MILLION = 1e6
-_HUGE_AMOUNT = 1e12
-
 PREVIOUS = "_previous"
 
+# An event with this struct stands for all of a group's payments in one hour: their `Ledger` parts, summed.
+HOUR_TOTAL = "_hour_total"
+
 
-def total_columns(windows: Sequence[int]) -> list[str]:
+def total_columns(ledger: Ledger, windows: Sequence[int]) -> list[str]:
     """The columns that `trailing_totals` adds for these windows. Over disjoint sets of payments, they add up."""
-    return [f"{part}_{hours}" for hours in windows for part in _PARTS]
+    return [f"{part}_{hours}" for hours in windows for part in ledger.names]
 
 
 def window_count(hours: int) -> Column:
@@ -46,104 +44,90 @@ def window_count(hours: int) -> Column:
     return F.col(f"_count_{hours}").cast("double")
 
 
-def window_sum(hours: int) -> Column:
+def window_sum(ledger: Ledger, hours: int) -> Column:
     """The sum of amounts in a window, from its `total_columns`."""
-    _, units, millionths, huge = map(F.col, total_columns([hours]))
-    return (units * _MILLION + millionths) / _MILLION + huge
+    return ledger.total(lambda part: F.col(f"{part}_{hours}"))
 
 
-def trailing_totals(events: DataFrame, by: Sequence[str], windows: Sequence[int], rows: int | None = None) -> DataFrame:
+def trailing_totals(events: DataFrame, by: Sequence[str], windows: Sequence[int], ledger: Ledger) -> DataFrame:
     """Add `total_columns` for each window, and `PREVIOUS`, the time of the group's last earlier payment.
 
     A window holds the event itself and, of other events at the same time, those with a lower tie-break.
 
     Args:
         events: Rows with a time `_micros`, a tie-break `_tie` and an amount `_paid`. An event with a null amount only
-            looks at the history and is no part of it.
+            looks at the history and is no part of it, unless it is an `HOUR_TOTAL` at the time of the hour's last
+            payment. That serves for every window that has neither of its ends in this hour.
         by: The columns that make a group, usually the card.
         windows: The windows' lengths in hours.
-        rows: The number of events, if the caller knows it.
+        ledger: What `Ledger.of` says about the events.
     """
-    lanes = Slices.plan(events, by, [F.pmod("_micros", F.lit(clock.HOUR)), "_micros", "_tie"], rows)
+    lanes = Slices.plan(events, by, [F.pmod("_micros", F.lit(clock.HOUR)), "_micros", "_tie"], ledger.rows)
     in_order = lanes.window.orderBy("_micros", "_tie")
     so_far = in_order.rowsBetween(*ROWS_SO_FAR)
-    running = _running_totals(so_far) | {PREVIOUS: F.max("_paid_at").over(in_order.rowsBetween(*EARLIER_ROWS))}
+    running = _running_totals(ledger, so_far) | {PREVIOUS: F.max("_paid_at").over(in_order.rowsBetween(*EARLIER_ROWS))}
+    names = total_columns(ledger, windows)
     laned = lanes.assign(events)
     if lanes.cuts:
-        laned = laned.unionByName(_other_lanes(events, lanes, windows), allowMissingColumns=True)
+        laned = laned.unionByName(_other_lanes(events, lanes, windows, ledger), allowMissingColumns=True)
         running["_others"] = F.last("_cell", ignorenulls=True).over(so_far)
 
-    counted = _split_amounts(lanes.shuffle(laned)).withColumns(running)
-    totals = _subtract_expired(counted, lanes.window.orderBy("_micros"), windows)
+    counted = _split_amounts(lanes.shuffle(laned), ledger).withColumns(running)
+    totals = _subtract_expired(counted, lanes.window.orderBy("_micros"), windows, ledger)
     if lanes.cuts:
         totals = totals.filter(F.isnull("_cell")).withColumns(
-            {name: F.col(name) + or_zero(f"_others.{name}") for name in total_columns(windows)}
+            {name: F.col(name) + or_zero(f"_others.{name}") for name in names}
             | {PREVIOUS: F.greatest(PREVIOUS, f"_others.{PREVIOUS}")}
         )
-    return totals.select(*map(quoted, events.columns), *total_columns(windows), PREVIOUS)
-
-
-def _split_amounts(events: DataFrame) -> DataFrame:
-    """Add `_PARTS`, and `_paid_at` for the events that are payments."""
-    paid = F.col("_paid")
-    ordinary = F.when(F.abs(paid) < _HUGE_AMOUNT, paid).otherwise(0.0)
-    units = F.rint(ordinary)
-    millionths = (ordinary - units) * _MILLION
-    has_six_decimals = (units * _MILLION + F.rint(millionths)) / _MILLION == ordinary
-    return events.withColumns(
-        {
-            "_paid_at": F.when(paid.isNotNull(), F.col("_micros")),
-            "_count": paid.isNotNull().cast("long"),
-            "_units": units,
-            "_millionths": F.when(has_six_decimals, F.rint(millionths)).otherwise(millionths),
-            "_huge": or_zero(paid - ordinary),
-        }
-    )
+    return totals.select(*map(quoted, events.columns), *names, PREVIOUS)
 
 
-def _running_totals(so_far: WindowSpec) -> dict[str, Column]:
-    return {f"{part}_so_far": F.sum(part).over(so_far) for part in _PARTS}
+def _split_amounts(events: DataFrame, ledger: Ledger) -> DataFrame:
+    """Add the ledger's parts, and `_paid_at` for the events that are or stand for payments."""
+    parts = ledger.split(F.col("_paid"))
+    if HOUR_TOTAL in events.columns:
+        parts |= {name: F.coalesce(F.col(HOUR_TOTAL)[name], parts[name]) for name in Ledger().names}
+    return events.withColumns(parts).withColumn("_paid_at", F.when(F.col("_count") > 0, F.col("_micros")))
 
 
-def _difference(total: Column, part: Column) -> Column:
-    """Equal totals differ by 0 even after an infinite amount, which so stays out of windows that don't hold it."""
-    return F.when(total == part, 0).otherwise(total - or_zero(part))
+def _running_totals(ledger: Ledger, so_far: WindowSpec) -> dict[str, Column]:
+    return {f"{part}_so_far": F.sum(part).over(so_far) for part in ledger.names}
 
 
-def _subtract_expired(counted: DataFrame, by_micros: WindowSpec, windows: Sequence[int]) -> DataFrame:
+def _subtract_expired(counted: DataFrame, by_micros: WindowSpec, windows: Sequence[int], ledger: Ledger) -> DataFrame:
     """Turn `_running_totals` into `total_columns`."""
     expired, totals = {}, {}
     for hours in windows:
         before_window = by_micros.rangeBetween(Window.unboundedPreceding, -hours * clock.HOUR)
-        for part, name in zip(_PARTS, total_columns([hours])):
+        for part, name in zip(ledger.names, total_columns(ledger, [hours])):
             expired[name] = F.sum(part).over(before_window)
-            totals[name] = _difference(F.col(f"{part}_so_far"), F.col(name))
+            totals[name] = F.col(f"{part}_so_far") - or_zero(name)
     return counted.withColumns(expired).withColumns(totals)
 
 
-def _other_lanes(events: DataFrame, lanes: Slices, windows: Sequence[int]) -> DataFrame:
+def _other_lanes(events: DataFrame, lanes: Slices, windows: Sequence[int], ledger: Ledger) -> DataFrame:
     """One row per occupied cell of a cut group, which sorts before the cell's events and holds what other lanes add.
 
     That is the window over all of the group's cells minus the window over the lane's own. A group has at most
     hours x lanes cells, however many payments it has.
     """
     cells = (
-        _split_amounts(lanes.cut_groups(events))
+        _split_amounts(lanes.cut_groups(events), ledger)
         .groupBy(*lanes.by, SLICE, clock.floor_to("_micros", clock.HOUR).alias("_hour"))
-        .agg(*(F.sum(part).alias(part) for part in _PARTS), F.max("_paid_at").alias("_paid_at"))
+        .agg(*(F.sum(part).alias(part) for part in ledger.names), F.max("_paid_at").alias("_paid_at"))
         # Within an hour, lanes follow each other in time, so this orders all cells of a group.
         .withColumn("_place", F.col("_hour") + F.col(SLICE))
     )
 
     def window_totals(df: DataFrame, in_order: WindowSpec) -> DataFrame:
-        return _subtract_expired(df.withColumns(_running_totals(in_order)), in_order, windows)
+        return _subtract_expired(df.withColumns(_running_totals(ledger, in_order)), in_order, windows, ledger)
 
-    names = total_columns(windows)
+    names = total_columns(ledger, windows)
     in_group = Window.partitionBy(*lanes.by).orderBy("_place")
     all_lanes = window_totals(cells, in_group).withColumns(
         {"_all": F.struct(*names), PREVIOUS: F.max("_paid_at").over(in_group.rowsBetween(*EARLIER_ROWS))}
     )
-    others = [_difference(F.col(f"_all.{name}"), F.col(name)).alias(name) for name in names]
+    others = [(F.col(f"_all.{name}") - F.col(name)).alias(name) for name in names]
     return window_totals(all_lanes, lanes.window.orderBy("_place")).select(
         *lanes.by, SLICE, F.col("_hour").alias("_micros"), F.struct(*others, PREVIOUS).alias("_cell")
     )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from cardrisk.functions import clock
 from cardrisk.functions.columns import named, quoted
 from cardrisk.functions.numbers import is_true, or_zero, ratio
+from cardrisk.operators.money import Ledger
 from cardrisk.operators.ordering import accumulate
 from cardrisk.operators.slicing import Slices
-from cardrisk.operators.trailing import PREVIOUS, total_columns, trailing_totals, window_count, window_sum
+from cardrisk.operators.trailing import HOUR_TOTAL, PREVIOUS, total_columns, trailing_totals, window_count, window_sum
 from cardrisk.runtime import stage
 
 # The windows of the features, the cap on gaps, and what keeps a weekly mean of zero from being a divisor.
@@ -43,18 +44,19 @@ TRAINING_GAPS = GapRule(first=float(LONGEST_GAP_SECONDS), cap=float(LONGEST_GAP_
 MONITORING_GAPS = GapRule(first=0.0, cap=math.inf)
 
 
-def with_velocity(payments: DataFrame, gaps: GapRule = TRAINING_GAPS, rows: int | None = None) -> DataFrame:
-    """Add the velocity fields to rows with `id`, `ts`, `card_id` and `amount`; `rows` is their number if known."""
-    return _fields(trailing_totals(payments.withColumns(_as_events()), ["card_id"], WINDOW_HOURS, rows), gaps)
+def with_velocity(payments: DataFrame, gaps: GapRule = TRAINING_GAPS) -> DataFrame:
+    """Add the velocity fields to rows with `id`, `ts`, `card_id` and `amount`."""
+    ledger = Ledger.of(payments, "amount")
+    return _fields(trailing_totals(payments.withColumns(_as_events()), ["card_id"], WINDOW_HOURS, ledger), ledger, gaps)
 
 
 def with_rolling(payments: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Add `tx_count_<n>h`, `amount_sum_<n>h` and `amount_avg_<n>h` for any windows of n hours, to try new features."""
-    measures = {}
+    ledger, measures = Ledger.of(payments, "amount"), {}
     for hours in windows:
-        count, spent = window_count(hours), window_sum(hours)
+        count, spent = window_count(hours), window_sum(ledger, hours)
         measures |= {f"tx_count_{hours}h": count, f"amount_sum_{hours}h": spent, f"amount_avg_{hours}h": spent / count}
-    totals = trailing_totals(payments.withColumns(_as_events()), ["card_id"], windows)
+    totals = trailing_totals(payments.withColumns(_as_events()), ["card_id"], windows, ledger)
     return totals.select(*map(quoted, payments.columns), *named(measures))
 
 
@@ -73,8 +75,9 @@ def velocity_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
 
     paying = within_reach.select("card_id", *named(placed(0, "id")), F.col("amount").alias("_paid"))
     events = requests.withColumns(placed(1, "request_id")).unionByName(paying, allowMissingColumns=True)
-    totals = trailing_totals(events, ["card_id"], WINDOW_HOURS).filter(F.col("_tie.turn") == 1)
-    return _fields(totals, TRAINING_GAPS, add_own_amount=True)
+    ledger = Ledger.of(events, "_paid")
+    totals = trailing_totals(events, ["card_id"], WINDOW_HOURS, ledger).filter(F.col("_tie.turn") == 1)
+    return _fields(totals, ledger, TRAINING_GAPS, add_own_amount=True)
 
 
 def velocity_on_arrival(payments: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -88,15 +91,19 @@ def velocity_on_arrival(payments: DataFrame, history: DataFrame | None = None) -
     columns = ["card_id", *named(_as_events())]
     events = _visit_blocks(_count_late(payments.select(*columns)))
     if history is not None:
-        seen_by_all = history.select(*columns, F.lit(_ON_TIME).alias("block"), F.lit(False).alias("asks"))
-        events = events.unionByName(seen_by_all)
+        in_bulk = [HOUR_TOTAL] if HOUR_TOTAL in history.columns else []
+        seen_by_all = history.select(*columns, *in_bulk, F.lit(_ON_TIME).alias("block"), F.lit(False).alias("asks"))
+        events = events.unionByName(seen_by_all, allowMissingColumns=True)
+    events = stage(events)
+    ledger = Ledger.of(events, "_paid")
+    sums = [F.sum(name).alias(name) for name in total_columns(ledger, WINDOW_HOURS)]
     totals = (
-        trailing_totals(stage(events), ["card_id", "block"], WINDOW_HOURS)
+        trailing_totals(events, ["card_id", "block"], WINDOW_HOURS, ledger)
         .filter("asks")
         .groupBy(F.col("_tie").alias("id"), "_micros")
-        .agg(*(F.sum(name).alias(name) for name in total_columns(WINDOW_HOURS)), F.max(PREVIOUS).alias(PREVIOUS))
+        .agg(*sums, F.max(PREVIOUS).alias(PREVIOUS))
     )
-    return _fields(payments.join(totals, "id"), TRAINING_GAPS)
+    return _fields(payments.join(totals, "id"), ledger, TRAINING_GAPS)
 
 
 def _as_events() -> dict[str, Column]:
@@ -108,7 +115,7 @@ def _count_late(events: DataFrame) -> DataFrame:
     """Add `is_late`, and the card's late payments up to this arrival, `late_so_far`, and in all, `late_total`."""
     by_arrival = Slices.plan(events, ["card_id"], ["_tie"])
     seen = accumulate(events, by_arrival, earlier_max={"newest": "_micros"})
-    marked = seen.withColumn("is_late", is_true(F.col("_micros") < F.col("newest")))
+    marked = stage(seen.withColumn("is_late", is_true(F.col("_micros") < F.col("newest"))).drop("newest"))
     one_if_late = F.col("is_late").cast("long")
     return accumulate(marked, by_arrival, sums={"late_so_far": one_if_late}, totals={"late_total": one_if_late})
 
@@ -144,10 +151,10 @@ def _visit_blocks(arrivals: DataFrame) -> DataFrame:
     )
 
 
-def _fields(totals: DataFrame, gaps: GapRule, add_own_amount: bool = False) -> DataFrame:
+def _fields(totals: DataFrame, ledger: Ledger, gaps: GapRule, add_own_amount: bool = False) -> DataFrame:
     """Derive the velocity fields from window totals. `add_own_amount` is for rows that the totals leave out."""
     count = {hours: window_count(hours) for hours in WINDOW_HOURS}
-    spent = {hours: window_sum(hours) for hours in WINDOW_HOURS}
+    spent = {hours: window_sum(ledger, hours) for hours in WINDOW_HOURS}
     if add_own_amount:
         count = {hours: others + 1 for hours, others in count.items()}
         spent = {hours: others + F.col("amount") for hours, others in spent.items()}
@@ -162,4 +169,4 @@ def _fields(totals: DataFrame, gaps: GapRule, add_own_amount: bool = False) -> D
         "amount_avg_7d": weekly_mean,
         "amount_vs_avg_7d": ratio("amount", weekly_mean + MEAN_OFFSET),
     }
-    return totals.withColumns(fields).drop("_micros", "_tie", "_paid", PREVIOUS, *total_columns(WINDOW_HOURS))
+    return totals.withColumns(fields).drop("_micros", "_tie", "_paid", PREVIOUS, *total_columns(ledger, WINDOW_HOURS))

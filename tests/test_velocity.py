@@ -99,6 +99,26 @@ def test_a_huge_amount_leaves_no_trace_once_it_has_expired(any_spark, outlier):
     assert [row["amount_sum_1h"] for row in later] == [tenths / 10 for tenths in range(1, 9)]
 
 
+def with_huge_amounts(rows: list[dict]) -> list[dict]:
+    amounts = [1e30, 5e12, -1e30, 2.0**24, -3e18, 9.99e11, 1e300, 2.0**48 - 0.5, -1e300, 7e25, 123456789.25, -5e12]
+    return [row | {"amount": amounts[row["id"] // 9 % 12]} if row["id"] % 9 == 0 else row for row in rows]
+
+
+@pytest.mark.parametrize("on_arrival", [False, True])
+def test_huge_amounts_of_any_size_and_sign_are_summed_exactly(any_spark, on_arrival):
+    rows = with_huge_amounts(shuffled_payments(4, 250))
+    rows += [payment(900, 0, "Z", 1e30), payment(901, 1, "Z", 0.1), payment(902, 2, "Z", -1e30)]
+    rows += [payment(903, 20 * 86400, "Z", 5e12)]
+    compute = velocity_on_arrival if on_arrival else with_velocity
+    assert_same_rows(fields(compute(frame(any_spark, rows, PAYMENTS))), by_definition(rows, on_arrival))
+
+
+def test_an_infinite_amount_shows_in_just_its_own_windows(any_spark):
+    rows = [payment(id, 3000 * id, amount=amount) for id, amount in enumerate([math.inf, 1, 1, -math.inf, 1, math.inf])]
+    sums = [row["amount_sum_1h"] for row in fields(with_velocity(frame(any_spark, rows, PAYMENTS)))]
+    assert sums == [math.inf, math.inf, 2, -math.inf, -math.inf, math.inf]
+
+
 def test_payments_are_shuffled_and_sorted_once_without_python(spark, sample_dir):
     plan = plan_of(feature_table(spark.read.parquet(f"{sample_dir}/transactions_raw.parquet")))
     assert plan.count("Exchange") == 1 and plan.count("Sort ") == 1 and "Python" not in plan
@@ -129,6 +149,26 @@ def test_a_merge_rewrites_only_the_rows_it_changes(spark, tmp_path):
     assert rows_of(table.read(), "id") == rows_of(feature_table(frame(spark, EDGES + late, PAYMENTS)), "id")
 
 
+def test_loads_in_any_order_end_equal_to_a_full_build(spark, tmp_path):
+    rows = sorted(with_huge_amounts(shuffled_payments(5)), key=lambda row: row["ts"])
+    table = features.feature_store(spark, str(tmp_path))
+    for number, load in enumerate([rows[:150:2], rows[150:380], rows[380:395], rows[1:150:2], rows[390:]]):
+        features.merge_payments(table, frame(spark, load, PAYMENTS))
+        if number == 2:
+            table.compact()
+    assert_same_rows(rows_of(table.read()), rows_of(feature_table(frame(spark, rows, PAYMENTS))))
+
+
+def test_a_small_load_on_time_does_not_window_a_busy_cards_history_again(spark, tmp_path, monkeypatch):
+    rows, table = [payment(id, 120 * id, amount=id % 7) for id in range(9000)], features.feature_store(spark, str(tmp_path))
+    features.merge_payments(table, frame(spark, rows[:-3], PAYMENTS))
+    windowed = []
+    monkeypatch.setattr(features, "with_velocity", lambda df: windowed.append(df.count()) or with_velocity(df))
+    features.merge_payments(table, frame(spark, rows[-3:], PAYMENTS), "last")
+    assert windowed[0] < 4 * 30 + 12 * 24
+    assert rows_of(table.read_load("last"), "id") == rows_of(feature_table(frame(spark, rows, PAYMENTS)), "id")[-3:]
+
+
 def test_building_needs_the_whole_schema(spark, tmp_path):
     frame(spark, EDGES, PAYMENTS).drop("v7").write.parquet(str(tmp_path / "payments"))
     with pytest.raises(DataError, match="no column v7"):
