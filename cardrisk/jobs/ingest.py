@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.operators.ingest import (
     Cards,
+    data_lines,
     load_summary,
     loadable_lines,
     parse_lines,
@@ -14,8 +15,8 @@ from cardrisk.operators.ingest import (
     with_pseudo_cards,
 )
 from cardrisk.operators.ordering import with_position
-from cardrisk.runtime import cleans_up, stage
-from cardrisk.schemas import DECISIONS, PAYMENTS, DataError, refuse_nulls
+from cardrisk.runtime import cleans_up, concurrently, stage
+from cardrisk.schemas import DECISIONS, LOADED_PAYMENTS, ORIGIN, DataError, refuse_nulls
 from cardrisk.sources.csv_files import read_lines
 from cardrisk.sources.merging import decision_log
 from cardrisk.sources.tables import Table
@@ -34,11 +35,19 @@ class Load:
 
 def create_tables(spark: SparkSession, payments_path: str, log_path: str | None = None) -> None:
     """Make the payments table and the decision log, empty, where they are absent."""
-    Table(spark, payments_path).create(PAYMENTS)
+    Table(spark, payments_path).create(LOADED_PAYMENTS)
     if log_path:
         decision_log(spark, log_path).create(DECISIONS)
 
 
+def parse_all(lines: DataFrame) -> DataFrame:
+    """Stage `parse_lines`, and fail unless every data line came out exactly once, as loadable or rejected."""
+    parsed, delivered = concurrently(lines.sparkSession, [lambda: stage(parse_lines(lines)), data_lines(lines).count])
+    if (found := parsed.count()) != delivered:
+        raise DataError(f"{delivered} data lines gave {found} records; every file needs exactly one line 1")
+    return parsed
+
+
 @cleans_up
 def load_csv(
     spark: SparkSession,
@@ -54,13 +63,13 @@ def load_csv(
     lines are checked first; a delivery without a loadable line fails and leaves the old payments in place.
     """
     create_tables(spark, payments_path, log_path)
-    parsed = stage(parse_lines(read_lines(spark, source)))
+    parsed = parse_all(read_lines(spark, source))
     Table(spark, quarantine_path).replace(rejected_lines(parsed))
     loadable = loadable_lines(parsed)
     n_rows, fraud_rate = load_summary(loadable).first()
     if not n_rows:
         raise DataError(f"{source} has no loadable line; see {quarantine_path}")
-    payments = with_pseudo_cards(with_position(loadable, ["file_name", "line_no"], "id", n_rows), cards)
-    stored = Table(spark, payments_path).replace(refuse_nulls(payments, PAYMENTS, "the payments"))
+    payments = with_pseudo_cards(with_position(loadable, ORIGIN, "id", n_rows), cards)
+    stored = Table(spark, payments_path).replace(refuse_nulls(payments, LOADED_PAYMENTS, "the payments"))
     _log.info("loaded %d payments with a fraud rate of %.6f", n_rows, fraud_rate)
     return Load(stored, n_rows, fraud_rate)

@@ -63,6 +63,11 @@ def file_layouts(lines: DataFrame) -> DataFrame:
     )
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that should each hold a payment."""
+    return lines.filter((F.col("line_no") > 1) & (F.col("line") != ""))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Read every non-empty line after a header into `ts`, any `card_id`, `amount`, the components and `label`.
 
@@ -74,7 +79,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     def component(place: Column) -> Column:
         return F.when(place.isNull(), 0.0).otherwise(cell_number(F.get(cells, place)))
 
-    records = lookup(lines.filter((F.col("line_no") > 1) & (line != "")), file_layouts(lines), ["file_name"])
+    records = lookup(data_lines(lines), file_layouts(lines), ["file_name"])
     values = {
         "label": cell_number(F.get(cells, "class_at")).try_cast("int"),
         "amount": cell_number(F.get(cells, "amount_at")),

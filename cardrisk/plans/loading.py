@@ -19,7 +19,7 @@ from cardrisk.operators.ordering import key_ranges, order_payments
 from cardrisk.operators.requests import NUMERIC_COLUMNS, checked_requests, input_vectors, valid_requests
 from cardrisk.plans.output import output_folder, publish
 from cardrisk.runtime import stage
-from cardrisk.schemas import PAYMENT_COLUMNS
+from cardrisk.schemas import ORIGIN, PAYMENT_COLUMNS
 from cardrisk.sources.folder import BASELINE, DECISIONS, LINES, PAYMENTS, DataFolder
 from cardrisk.sources.merging import decision_log, log_decisions
 
@@ -34,7 +34,7 @@ def ingest_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     """
     target = output_folder(spark, out)
     source = DataFolder(spark, data_dir).path(LINES)
-    return load_csv(spark, source, target.path(PAYMENTS), target.path("quarantine"), target.path(DECISIONS)).payments
+    return load_csv(spark, source, target.path(PAYMENTS), target.path("quarantine"), target.path(DECISIONS)).payments.drop(*ORIGIN)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -43,6 +43,9 @@ PAYMENTS = _schema(
     {"id": _LONG, "ts": _TIME, "card_id": _TEXT, **dict.fromkeys(MEASURES, _DOUBLE), "label": _INT},
     nullable=(*COMPONENTS, "label"),
 )
+# Both CSV loaders store each payment with the place that it came from.
+ORIGIN = ("file_name", "line_no")
+LOADED_PAYMENTS = T.StructType([*(CSV_LINES[name] for name in ORIGIN), *PAYMENTS])
 FEATURE_TABLE = _schema(
     {"id": _LONG, "ts": _TIME, "card_id": _TEXT, "label": _INT, **dict.fromkeys(FEATURES, _DOUBLE)},
     nullable=COMPONENTS,

@@ -1,5 +1,7 @@
 """Read folders of CSV files as numbered lines, splitting large files over many tasks."""
 
+from itertools import takewhile
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -7,17 +9,25 @@ from pyspark.sql.streaming import DataStreamReader
 from cardrisk.operators.joins import lookup
 from cardrisk.runtime import stage
 from cardrisk.schemas import CSV_LINES, conform
+from cardrisk.sources import files
 from cardrisk.sources.tables import read_table
 
 
-def text_lines(reader: DataFrameReader | DataStreamReader, path: str, file_name: Column | None = None) -> DataFrame:
+def relative_name(spark: SparkSession, source: str) -> Column:
+    """A file's path below the folder `source`, or below the last folder before a wildcard in it."""
+    fixed = "/".join(takewhile(lambda part: part == files.verbatim(part), source.split("/"))) or "."
+    file_system, location = files.resolve(spark, fixed)
+    depth = file_system.makeQualified(location).depth() - file_system.isFile(location)
+    name = F.regexp_replace("_metadata.file_path", f"^[^/]*+(?://[^/]*+)?(?:/[^/]*+){{{depth}}}/", "")
+    # Spark shows names percent-encoded, and decoding would turn a plus sign into a space.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def text_lines(reader: DataFrameReader | DataStreamReader, path: str, file_name: Column) -> DataFrame:
     """`file_name`, `line` and the `block` that the line was read from; a file's blocks sort in reading order.
 
-    Files for which a given expression `file_name` is equal are the parts of one file, in name order.
+    Files for which the expression `file_name` is equal are the parts of one file, in name order.
     """
-    if file_name is None:
-        # Spark shows names percent-encoded, and decoding would turn a plus sign into a space.
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return reader.text(path, lineSep="\n").select(
         file_name.alias("file_name"),
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),
@@ -42,4 +52,9 @@ def read_lines(spark: SparkSession, source: str) -> DataFrame:
     """The numbered lines of a CSV file or a folder of them. A path ending in `.parquet` holds such lines already."""
     if source.rstrip("/").endswith(".parquet"):
         return conform(read_table(spark, source, spread=True), CSV_LINES, source)
-    return numbered(stage(in_reading_order(text_lines(spark.read, source))))
+    return numbered(stage(in_reading_order(text_lines(spark.read, source, relative_name(spark, source)))))
+
+
+def watch_lines(spark: SparkSession, landing: str) -> DataFrame:
+    """The `text_lines` of the CSV files that appear in `landing`, as a stream."""
+    return text_lines(spark.readStream, landing, relative_name(spark, landing))

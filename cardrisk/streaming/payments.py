@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardrisk.jobs.features import CardSpans, feature_store, merge_velocity
+from cardrisk.jobs.features import feature_store, merge_velocity
+from cardrisk.jobs.ingest import parse_all
 from cardrisk.models.scoring import decide
 from cardrisk.models.trees import Deployment
 from cardrisk.operators.drift import DriftRules
 from cardrisk.operators.drift_over_time import BaselineBins
-from cardrisk.operators.ingest import Cards, loadable_lines, parse_lines, rejected_lines, with_pseudo_cards
+from cardrisk.operators.ingest import Cards, loadable_lines, rejected_lines, with_pseudo_cards
 from cardrisk.operators.ordering import with_position
 from cardrisk.operators.velocity import velocity_on_arrival
-from cardrisk.runtime import small_table, stage
-from cardrisk.schemas import PAYMENT_COLUMNS, PAYMENTS, VELOCITY_FEATURES
+from cardrisk.schemas import LOADED_PAYMENTS, ORIGIN, PAYMENT_COLUMNS, VELOCITY_FEATURES
+from cardrisk.sources.card_history import CardHistory
 from cardrisk.sources.csv_files import in_reading_order, numbered
-from cardrisk.sources.merging import add_up, summary_table
+from cardrisk.sources.merging import summary_table
 from cardrisk.sources.tables import Table
 from cardrisk.streaming.batches import Run
 
@@ -25,22 +26,19 @@ def ingest_files(
 ) -> StreamingQuery:
     """Append the CSV files of a `text_lines` stream to the payments table, and quarantine what cannot be loaded.
 
-    Each row keeps its file and line. Ids go on from the rows loaded so far, which a counter beside the table holds.
+    Each row keeps its file and line, as in a batch load. Ids go on from the table's greatest. They rise from write to
+    write, so only the last write that has rows is read for it.
     """
     spark = lines.sparkSession
-    origin = ("file_name", "line_no")
-    counter = summary_table(spark, f"{payments_path}.ids", "counter")
+    table = Table(spark, payments_path)
 
     def write(batch: DataFrame, load: str) -> None:
-        parsed = stage(parse_lines(numbered(batch)))
+        parsed = parse_all(numbered(batch))
         Table(spark, quarantine_path).append(rejected_lines(parsed), load)
-        loadable = loadable_lines(parsed)
-        rows = loadable.count()
-        increment = small_table(spark, [{"counter": "payments", "rows": rows}], "counter string, rows long")
-        last_id = add_up(counter, increment, load).first().rows
-        placed = with_position(loadable, origin, "id", rows).withColumn("id", F.col("id") + (last_id - rows))
-        payments = with_pseudo_cards(placed, cards, keys=origin)
-        Table(spark, payments_path).append(payments.select(*origin, *PAYMENTS.names), load)
+        greatest_ids = (rows.agg(F.max("id")).first()[0] for rows in table.newest_first())
+        last_id = next((found for found in greatest_ids if found is not None), 0)
+        placed = with_position(loadable_lines(parsed), ORIGIN, "id").withColumn("id", F.col("id") + last_id)
+        table.append(with_pseudo_cards(placed, cards, keys=ORIGIN).select(*LOADED_PAYMENTS.names), load)
 
     return run.start(lines, write, prepare=in_reading_order)
 
@@ -65,7 +63,7 @@ def decide_payments(payments: DataFrame, run: Run, deployment: Deployment, log_p
 
     def write(batch: DataFrame, load: str) -> None:
         if not log.has_load(load):
-            history = log.read(CardSpans(batch).history) if log.exists() else None
+            history = CardHistory(log).around(batch) if log.exists() else None
             log.append(decide(velocity_on_arrival(batch, history), deployment).select(*columns), load)
 
     return run.start(payments, write)

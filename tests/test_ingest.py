@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from cardrisk.jobs.ingest import load_csv
+from cardrisk.jobs.ingest import load_csv, parse_all
 from cardrisk.operators.ingest import Cards, parse_lines, with_pseudo_cards
 from cardrisk.plans import loading, streams
 from cardrisk.plans.sql import statement
@@ -65,6 +65,21 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert_same_rows(rows_of(read_lines(session, str(tmp_path))), expected)
 
 
+def test_files_of_the_same_name_in_two_folders_each_keep_their_header(spark, tmp_path):
+    delivery = {"mon/tx.csv": "Amount,Class\n1,0", "tu e+/tx.csv": "Class,Amount\n0,2", "tu e+/z.csv": "amount,class\n3,1"}
+    for name, text in delivery.items():
+        (tmp_path / "land" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "land" / name).write_text(text)
+    load_csv(spark, f"{tmp_path}/land/*", str(tmp_path / "payments"), str(tmp_path / "quarantine"))
+    stored = rows_of(read_table(spark, str(tmp_path / "payments")), "id")
+    assert [(row["file_name"], row["amount"]) for row in stored] == list(zip(delivery, (1, 2, 3)))
+
+
+def test_lines_without_a_header_fail_the_load(spark):
+    with pytest.raises(DataError, match="exactly one line 1"):
+        parse_all(frame(spark, [{"file_name": "f", "line_no": 2, "line": "5,0"}], CSV_LINES))
+
+
 def test_a_rerun_gives_the_same_table_and_a_bad_delivery_keeps_it(spark, tmp_path):
     (tmp_path / "good.csv").write_text("Time,Amount,Class\n0,5,0\n1,6,1\n2,oops,0\n")
     (tmp_path / "bad.csv").write_text("Time,Amount\n0,5\n")
