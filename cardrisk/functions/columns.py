@@ -1,5 +1,6 @@
 """Conveniences for building columns."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 
 import numpy as np
@@ -34,6 +35,11 @@ def doubles(values: Iterable[float]) -> Column:
     return F.lit(np.fromiter(values, dtype=np.float64))
 
 
+def constants(values: Iterable[float], kind: str = "double") -> Column:
+    """A constant array of finite numbers. It reaches the JVM in one call, which suits long or frequent arrays."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
 def double_array(names: Iterable[str]) -> Column:
     """The values of these columns as one array of doubles."""
     return F.array(*map(quoted, names)).cast("array<double>")

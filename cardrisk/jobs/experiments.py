@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from cardrisk.functions import clock
 from cardrisk.functions.confusion import labelled_fraud
 from cardrisk.models import boosting
-from cardrisk.models.boosting import QUICK, BoostingSettings, TrainingSet
+from cardrisk.models.boosting import BoostingSettings, TrainingSet
 from cardrisk.models.scoring import with_score
 from cardrisk.operators.evaluation import ranking_quality
 from cardrisk.operators.splits import split_by_time, with_folds, with_random_split
 from cardrisk.runtime import concurrently, stage
 from cardrisk.schemas import FEATURES, MEASURES, DataError
 
+# Models that are only compared with each other get the same number of rounds, and so need no validation rows.
+FIXED_ROUNDS = BoostingSettings(max_rounds=60, learning_rate=0.1, max_leaves=16)
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -28,7 +31,7 @@ class Experiment:
     findings: DataFrame
 
 
-def walk_forward(features: DataFrame, settings: BoostingSettings = QUICK) -> DataFrame:
+def walk_forward(features: DataFrame, settings: BoostingSettings = FIXED_ROUNDS) -> DataFrame:
     """Score each week with a model fitted on all earlier weeks, once those hold both classes."""
     rows = stage(features.withColumn("week_start", clock.week_start("ts")))
     week_start = F.col("week_start")
@@ -55,7 +58,7 @@ def cross_validate(
     leaf_limits: Sequence[int] = (16, 64),
     learning_rates: Sequence[float] = (0.05, 0.1),
     folds: int = 3,
-    settings: BoostingSettings = replace(QUICK, max_rounds=20),
+    settings: BoostingSettings = FIXED_ROUNDS,
 ) -> Experiment:
     """Score every row out of fold under each setting. The findings are each setting's ROC-AUC per fold.
 
@@ -66,7 +69,7 @@ def cross_validate(
         raise DataError(f"each of the {folds} folds needs both classes")
 
     spark, numbers = rows.sparkSession, range(1, folds + 1)
-    preparations = [partial(TrainingSet.of, rows.filter(F.col("fold") != fold), FEATURES) for fold in numbers]
+    preparations = [partial(TrainingSet.of, rows.filter(F.col("fold") != n), FEATURES, settings.bins) for n in numbers]
     all_but = dict(zip(numbers, concurrently(spark, preparations)))
 
     def score_fold(leaves: int, rate: float, fold: int) -> DataFrame:
@@ -85,7 +88,7 @@ def cross_validate(
     return Experiment(scores.withColumn("is_best", is_best), per_fold.withColumn("is_best", is_best))
 
 
-def ablate_velocity(features: DataFrame, settings: BoostingSettings = QUICK) -> Experiment:
+def ablate_velocity(features: DataFrame, settings: BoostingSettings = FIXED_ROUNDS) -> Experiment:
     """Score the holdout with and without velocity features. The findings are both models' ranking quality."""
     older, holdout = split_by_time(features)
     inputs = {"score_full": FEATURES, "score_without_velocity": MEASURES}
@@ -97,7 +100,7 @@ def ablate_velocity(features: DataFrame, settings: BoostingSettings = QUICK) ->
     return Experiment(scores, quality.select("model", "roc_auc", "average_precision"))
 
 
-def tell_sides_apart(baseline: DataFrame, current: DataFrame, settings: BoostingSettings = QUICK) -> Experiment:
+def tell_sides_apart(baseline: DataFrame, current: DataFrame, settings: BoostingSettings = FIXED_ROUNDS) -> Experiment:
     """Learn which table a payment comes from. The finding is the test ROC-AUC: 0.5 means no joint drift."""
 
     def as_class(df: DataFrame, side: str, label: int) -> DataFrame:

@@ -1,24 +1,23 @@
 """Jobs that span the system: from CSV files to decisions, and from drift to a promoted model."""
 
 import logging
-from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cardrisk.functions.confusion import CELLS, Costs
+from cardrisk.functions.confusion import Costs
 from cardrisk.jobs import features, ingest, reports, training
 from cardrisk.jobs.scoring import with_latency
-from cardrisk.models.boosting import QUICK, BoostingSettings
+from cardrisk.models.boosting import BoostingSettings
 from cardrisk.models.scoring import decide, decide_with_each
+from cardrisk.models.trees import Deployment
 from cardrisk.operators.drift import DriftRules
 from cardrisk.operators.evaluation import decision_costs
 from cardrisk.operators.health import require_two_classes
 from cardrisk.operators.ingest import Cards
 from cardrisk.operators.splits import split_by_time
 from cardrisk.operators.velocity import with_velocity
-from cardrisk.runtime import cleans_up, stage
+from cardrisk.runtime import cleans_up, small_table, stage
 from cardrisk.schemas import FEATURE_TABLE, PAYMENTS, conform
 from cardrisk.sources import folder
 from cardrisk.sources.folder import DataFolder
@@ -29,9 +28,10 @@ from cardrisk.sources.tables import Table, read_table
 _log = logging.getLogger(__name__)
 
 _HOLDOUT_LOAD = "holdout"
-
-# A model goes stale long before half of its inputs have moved, and a needless challenger is simply not promoted.
-RETRAIN_RULES = replace(DriftRules(), dataset_share=0.1)
+_PROMOTION = (
+    "model_version string, role string, drift_share double, dataset_drift boolean, threshold double, "
+    "tn long, fp long, fn long, tp long, cost double, promoted boolean"
+)
 
 
 def run_offline_chain(
@@ -39,7 +39,7 @@ def run_offline_chain(
     source: str,
     run_path: str,
     cards: Cards = Cards(),
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = BoostingSettings(),
     costs: Costs = Costs(),
 ) -> DataFrame:
     """Load CSV files, build features, fit, tune, and decide on the newest fifth; return those decisions with labels.
@@ -71,51 +71,47 @@ def retrain_if_drifted(
     payments_path: str,
     models_path: str,
     output_path: str,
-    rules: DriftRules = RETRAIN_RULES,
-    settings: BoostingSettings = QUICK,
+    rules: DriftRules = DriftRules(),
+    settings: BoostingSettings = BoostingSettings(),
     costs: Costs = Costs(),
 ) -> DataFrame:
     """If the drift report fires, fit a challenger on the labelled payments and promote it if it beats the champion.
 
     The oldest 80% fit it, the next 10% tune its threshold, and the newest 10%, which neither step has seen, decide
     between the two models. The challenger, the reports and the promotion go to the model store `output_path`, which
-    may be `models_path`. Returns one row per model that was judged.
+    may be `models_path`. Returns a row for each of the two; without drift only the champion's, which is not judged.
     """
     source, target = ModelStore(spark, models_path), ModelStore(spark, output_path)
     champion = source.deployment(source.champion())
-    report_path = f"{output_path}/drift"
     verdict = reports.drift(
-        spark, baseline_path, payments_path, models_path, report_path, warm=True, version=champion.version, rules=rules
+        spark, baseline_path, payments_path, models_path, f"{output_path}/drift", version=champion.version, rules=rules
     ).first()
 
-    payments = conform(read_table(spark, payments_path), PAYMENTS, payments_path)
-    labelled = stage(with_velocity(payments).filter(F.isnotnull("label")).select(*FEATURE_TABLE.names))
-    older, recent = split_by_time(labelled)
-    tuning, judging = split_by_time(recent, Fraction(1, 2))
-    contenders = [champion]
+    contenders, figures = {"champion": champion}, {}
     if verdict.dataset_drift:
+        payments = conform(read_table(spark, payments_path), PAYMENTS, payments_path)
+        older, recent = split_by_time(stage(with_velocity(payments).dropna(subset="label").select(*FEATURE_TABLE.names)))
+        tuning, judging = split_by_time(recent, Fraction(1, 2))
         version = target.next_version(source)
         training.fit_and_tune(older, tuning, target, version, settings, costs)
-        contenders.append(target.deployment(version))
+        contenders["challenger"] = target.deployment(version)
+        figures = _judge(judging, list(contenders.values()), costs)
 
-    outcomes = decide_with_each(judging, contenders, ["label"])
-    judged = stage(decision_costs(outcomes, ["model_version", "threshold"], costs))
-    cost = {row.model_version: row.cost for row in judged.collect()}
-    winner = min(contenders, key=lambda contender: cost.get(contender.version, 0))
+    winner = min(contenders.values(), key=lambda one: figures[one.version]["cost"]) if figures else champion
     if winner is not champion:
         target.promote(winner.version)
     _log.info("%.0f%% of the columns drifted; %s is the champion", 100 * verdict.drift_share, winner.version)
 
-    is_champion = F.col("model_version") == champion.version
-    return Table(spark, f"{output_path}/promotion").replace(
-        judged.select(
-            "model_version",
-            F.when(is_champion, "champion").otherwise("challenger").alias("role"),
-            F.lit(verdict.drift_share).alias("drift_share"),
-            F.lit(verdict.dataset_drift).alias("dataset_drift"),
-            "threshold",
-            *CELLS,
-            "cost",
-            (~is_champion & F.lit(winner is not champion)).alias("promoted"),
-        )
+    rows = (
+        {"model_version": one.version, "role": role, "threshold": one.threshold, **figures.get(one.version, {})}
+        | {"drift_share": verdict.drift_share, "dataset_drift": verdict.dataset_drift}
+        | {"promoted": one is winner and one is not champion}
+        for role, one in contenders.items()
     )
+    return Table(spark, f"{output_path}/promotion").replace(small_table(spark, rows, _PROMOTION))
+
+
+def _judge(rows: DataFrame, contenders: list[Deployment], costs: Costs) -> dict[str, dict]:
+    """Each version's confusion counts and cost."""
+    judged = decision_costs(decide_with_each(rows, contenders, ["label"]), ["model_version"], costs)
+    return {row.model_version: row.asDict() for row in judged.collect()}

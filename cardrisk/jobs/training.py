@@ -1,21 +1,22 @@
 """Train models, tune their thresholds and store both."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardrisk.functions.confusion import Costs
 from cardrisk.models import boosting
-from cardrisk.models.boosting import QUICK, BoostingSettings
+from cardrisk.models.boosting import BoostingSettings
 from cardrisk.models.scoring import with_score
 from cardrisk.operators.evaluation import class_report, ranking_quality
 from cardrisk.operators.health import require_two_classes
 from cardrisk.operators.splits import split_by_time, with_random_split
 from cardrisk.operators.thresholds import best_policy
 from cardrisk.runtime import cleans_up, concurrently, small_table, stage
-from cardrisk.schemas import NON_FEATURE_COLUMNS, POLICY, DataError
+from cardrisk.schemas import MODEL_TREES, NON_FEATURE_COLUMNS, POLICY, DataError
 from cardrisk.sources.model_store import DEFAULT_VERSION, ModelStore
 from cardrisk.sources.policies import read_policy, write_policy
 from cardrisk.sources.tables import read_table
@@ -37,6 +38,16 @@ def model_inputs(features: DataFrame) -> list[str]:
     return [name for name in features.columns if name not in NON_FEATURE_COLUMNS]
 
 
+def _new_version(store: ModelStore, version: str | None) -> str:
+    if version in store:
+        raise DataError(f"model {version} already exists in {store.folder}")
+    return version or store.next_version()
+
+
+def _train_and_valid(rows: DataFrame) -> list[DataFrame]:
+    return [rows.filter(F.col("split") == name) for name in ("train", "valid")]
+
+
 @cleans_up
 def train(
     spark: SparkSession,
@@ -53,13 +64,10 @@ def train(
     features = read_table(spark, features_path)
     require_two_classes(features, features_path)
     store = ModelStore(spark, models_path)
-    version = version or store.next_version()
-    if version in store:
-        raise DataError(f"model {version} already exists in {models_path}")
+    version = _new_version(store, version)
 
     rows = stage(with_random_split(features, seed=settings.seed))
-    training_rows, validation_rows = (rows.filter(F.col("split") == name) for name in ("train", "valid"))
-    fit = boosting.fit_with_early_stopping(training_rows, validation_rows, model_inputs(features), settings)
+    fit = boosting.fit_with_early_stopping(*_train_and_valid(rows), model_inputs(features), settings)
     store.save(version, fit.model)
 
     scored = with_score(rows, store.model(version)).select("id", "label", "split", "score")
@@ -84,6 +92,36 @@ def train(
     return Training(version, rounds, scores)
 
 
+@cleans_up
+def publish(
+    spark: SparkSession,
+    features_path: str,
+    models_path: str,
+    version: str | None = None,
+    settings: BoostingSettings = BoostingSettings(),
+    costs: Costs = Costs(),
+) -> DataFrame:
+    """Fit on the oldest 80% of the rows, stop early and tune the threshold on the rest, and save a version to serve.
+
+    Stores and returns the report `rounds`: every tree that was grown, its `valid_auc`, and whether it was `kept`.
+    """
+    features = read_table(spark, features_path)
+    require_two_classes(features, features_path)
+    store = ModelStore(spark, models_path)
+    version = _new_version(store, version)
+
+    older, newer = split_by_time(features)
+    fit = boosting.fit_with_early_stopping(older, newer, model_inputs(features), settings)
+    store.save(version, fit.model, best_policy(with_score(newer, fit.model), costs).first().asDict())
+
+    rounds = (
+        asdict(tree) | {"tree_no": seen.tree_no, "valid_auc": seen.roc_auc, "kept": seen.tree_no <= len(fit.model.trees)}
+        for tree, seen in zip(fit.trees, fit.checkups)
+    )
+    schema = StructType(MODEL_TREES.fields[1:]).add("valid_auc", "double").add("kept", "boolean")
+    return store.report(version, "rounds").replace(small_table(spark, rounds, schema).fillna({"valid_auc": 0.5}))
+
+
 def tune(
     spark: SparkSession,
     features_path: str,
@@ -114,9 +152,13 @@ def fit_and_tune(
     holdout: DataFrame,
     store: ModelStore,
     version: str,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = BoostingSettings(),
     costs: Costs = Costs(),
 ) -> None:
-    """Fit on `older`, tune the threshold on `holdout`, which the model has not seen, and save both as one version."""
-    model = boosting.fit(older, model_inputs(older), settings)
+    """Fit on `older`, tune the threshold on `holdout`, which the model has not seen, and save both as one version.
+
+    A random fifth of each class of `older` is set aside to stop the fit early.
+    """
+    rows = stage(with_random_split(older, {"train": 4, "valid": 1}, seed=settings.seed))
+    model = boosting.fit_with_early_stopping(*_train_and_valid(rows), model_inputs(older), settings).model
     store.save(version, model, best_policy(with_score(holdout, model), costs).first().asDict())

@@ -1,40 +1,46 @@
 """Fit class-balanced boosted trees with MLlib's distributed tree learner.
 
-MLlib's `GBTClassifier` cannot go on from a fitted model, so it cannot stop early with patience, and it scans the data
-once per level of every tree. Here each pass takes the Newton step of the log loss at the current margins (LogitBoost)
-and lets `RandomForestRegressor` fit several trees to it in the same scans, each on its own bootstrap sample. Every
-tree is one round and enters with the learning rate. With `trees_per_pass=1` gradients are refreshed for every tree.
+MLlib's `GBTClassifier` cannot go on from a fitted model, so it cannot stop early with patience, and it has no penalty
+on leaves. Here each round takes the gradients of the log loss at the current margins, lets `DecisionTreeRegressor`
+find the splits of one tree for them, and gives each leaf its penalised Newton step.
 """
 
 import math
+import random
 import re
-from collections.abc import Generator, Iterator, Sequence
+from collections.abc import Generator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import count, islice
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import double_array, doubles, quoted
+from cardrisk.functions.columns import constants, double_array, quoted
 from cardrisk.functions.confusion import labelled_fraud
-from cardrisk.functions.numbers import clamp, finite, is_missing, is_true, logistic, or_zero
+from cardrisk.functions.numbers import clamp, is_missing, is_true, logistic
+from cardrisk.models.binning import BinnedInput, binned, plan_bins
 from cardrisk.models.stopping import PATIENCE, Validation, stop_early
 from cardrisk.models.trees import Tree, TreeModel
 from cardrisk.operators.splits import balanced_weight
 from cardrisk.runtime import checkpoint
 from cardrisk.schemas import DataError
 
-_MIN_PARTITION_ROWS = 5_000
-_MAX_PARTITION_ROWS = 400_000
-_PASSES_PER_CHECKPOINT = 16
-_NEWTON_STEP_RANGE = (-4.0, 4.0)
+_PARTITION_ROWS = 500_000
+_ROUNDS_PER_CHECKPOINT = 16
 _MARGIN_RANGE = (-30.0, 30.0)
-_INPUT_RANGE = (-1e300, 1e300)
+# In the search for splits, no single row may ask for a longer step than this.
+_LONGEST_STEP = 4.0
+# Smaller gains, and later digits of a leaf, are only the noise of the order in which rows were summed.
+_LEAST_GAIN = 1e-10
+_LEAF_DECIMALS = 10
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict")
+
+# The stored form has no model without a split, so this stands for one that has found nothing to learn.
+EVEN_ODDS = Tree([0], [0.0], [True], [-1], [-2], [0.0, 0.0])
 
 
 @dataclass(frozen=True)
@@ -45,12 +51,11 @@ class BoostingSettings:
         max_rounds: The most trees that a model may have.
         learning_rate: The factor on every tree's leaf values.
         max_leaves: Trees are as deep as this many leaves allow.
-        feature_share: The share of the inputs that each split chooses among.
+        feature_share: The share of the inputs that each tree chooses among.
         patience: Early stopping gives up after so many rounds without a gain.
-        trees_per_pass: How many trees are fitted to the same gradients, in the same scans of the data.
         bins: The number of ranges that each input is cut into when splits are sought.
         min_leaf_rows: The fewest rows in a leaf.
-        min_leaf_weight_share: The smallest share of the total weight in a leaf, which keeps trees from overfitting.
+        l2: The penalty on leaf values, which is added to a leaf's curvature.
         seed: Fixes splits of the data and all sampling.
     """
 
@@ -59,145 +64,134 @@ class BoostingSettings:
     max_leaves: int = 64
     feature_share: float = 0.8
     patience: int = PATIENCE
-    trees_per_pass: int = 20
-    bins: int = 64
-    min_leaf_rows: int = 5
-    min_leaf_weight_share: float = 0.01
+    bins: int = 255
+    min_leaf_rows: int = 20
+    l2: float = 1.0
     seed: int = 42
 
 
-# For jobs that fit several models, or fit without a validation set.
-QUICK = BoostingSettings(max_rounds=30, learning_rate=0.08, max_leaves=16, trees_per_pass=10)
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows in MLlib's form. They are checkpointed once, and any number of fits can share them.
+    """Binned training rows. They are checkpointed once, and any number of fits can share them.
 
     Attributes:
         features: The names of the inputs, in order.
-        fills: The mean that stands in for each input's missing values, which MLlib rejects.
-        rows: The outcome `y`, the class-balancing `weight`, the vector `features` and a `margin` of 0.
+        inputs: What each entry of a row's `bins` stands for.
+        rows: The outcome `y`, the class-balancing `weight`, the array `bins` and a `margin` of 0.
     """
 
     features: Sequence[str]
-    fills: Sequence[float]
+    inputs: Sequence[BinnedInput]
     rows: DataFrame
 
     @classmethod
-    def of(cls, train: DataFrame, features: Sequence[str]) -> "TrainingSet":
+    def of(cls, train: DataFrame, features: Sequence[str], bins: int = BoostingSettings.bins) -> "TrainingSet":
         """Prepare rows with `id`, `label` and `features`; fail unless they hold both classes.
 
-        A fit should depend on nothing but the rows. So they are laid out by id, because MLlib samples by partition and
-        position, and the means are cut to single precision, which hides the order in which they were summed.
+        A fit should depend on nothing but the rows. MLlib samples and sums by partition, so they are laid out by id,
+        in a number of partitions that follows from their number alone.
         """
         is_fraud = is_true(labelled_fraud())
-        means = F.array(*(F.avg(finite(quoted(name))) for name in features)).cast("array<float>")
-        usable_means = F.transform(means, lambda mean: or_zero(finite(mean.cast("double"))))
-        total, frauds, fills = train.agg(F.count("*"), F.count_if(is_fraud), usable_means.alias("fills")).first()
+        have_missing = F.array(*(F.bool_or(is_missing(quoted(name))) for name in features))
+        total, frauds, missing = train.agg(F.count("*"), F.count_if(is_fraud), have_missing.alias("missing")).first()
         if not 0 < frauds < total:
             raise DataError("the training rows have fewer than two classes")
 
-        def usable(value: Column, fill: Column) -> Column:
-            return F.when(is_missing(value), fill).otherwise(clamp(value, *_INPUT_RANGE))
-
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(cores, math.ceil(total / _MIN_PARTITION_ROWS)), math.ceil(total / _MAX_PARTITION_ROWS))
+        labelled = train.select("id", is_fraud.cast("double").alias("y"), double_array(features).alias("inputs"))
+        inputs = plan_bins(labelled, total, missing, bins)
+        # Every partition costs a set of histograms for each tree level, so small tables get few.
+        partitions = max(2, min(64, math.isqrt(total // 2000)), math.ceil(total / _PARTITION_ROWS))
         rows = (
-            train.select("id", is_fraud.cast("double").alias("y"), double_array(features).alias("inputs"))
+            labelled.select("id", "y", binned(F.col("inputs"), inputs).alias("bins"))
             .repartition(partitions, "id")
             .sortWithinPartitions("id", "y")
-            .select(
-                "y",
-                balanced_weight(F.col("y") == 1, total, frauds).alias("weight"),
-                array_to_vector(F.zip_with("inputs", doubles(fills), usable)).alias("features"),
-                F.lit(0.0).alias("margin"),
-            )
+            .select("y", balanced_weight(F.col("y") == 1, total, frauds).alias("weight"), "bins")
+            .withColumn("margin", F.lit(0.0))
         )
-        return cls(features, fills, checkpoint(rows))
+        return cls(features, inputs, checkpoint(rows))
 
-    def fit(self, settings: BoostingSettings = QUICK) -> TreeModel:
+    def fit(self, settings: BoostingSettings) -> TreeModel:
         """Boost for `max_rounds` rounds."""
         with closing(self.grow(settings)) as trees:
             return TreeModel(self.features, list(islice(trees, settings.max_rounds)))
 
     def grow(self, settings: BoostingSettings) -> Generator[Tree, None, None]:
-        """Endless trees in boosting order; a pass runs only when its first tree is asked for. Close it when done.
+        """Trees in boosting order, each fitted when it is asked for, until no split lowers the loss. Close it when done.
 
-        Each pass caches its margins. An executor that is lost recomputes them from the last checkpoint.
+        Each round caches its margins. An executor that is lost recomputes them from the last checkpoint.
         """
         p = logistic(clamp("margin", *_MARGIN_RANGE))
-        newton_step = clamp((F.col("y") - p) / (p * (1 - p)), *_NEWTON_STEP_RANGE)
-        curvature = F.col("weight") * p * (1 - p)
-        next_margin = F.col("margin") + F.col("prediction") * (settings.learning_rate * settings.trees_per_pass)
+        gradient, curvature = F.col("weight") * (p - F.col("y")), F.col("weight") * p * (1 - p)
+        firmness = F.greatest(curvature, F.abs(gradient) / _LONGEST_STEP)
+        targets = {"label": -gradient / firmness, "firmness": firmness}
+        newton_step = -settings.learning_rate * F.sum(gradient) / (F.sum(curvature) + settings.l2)
+        learner, draws = self._learner(settings), random.Random(settings.seed)
+        everything = range(len(self.features))
         rows, cached = self.rows, []
         try:
-            for passes in count(1):
-                targets = rows.select("features", newton_step.alias("label"), curvature.alias("curvature"))
-                forest = _learner(settings, passes).fit(targets)
+            for round_no in count(1):
+                for allowed in (draws.sample(everything, math.ceil(settings.feature_share * len(everything))), everything):
+                    places = [place for place, one in enumerate(self.inputs) if one.feature in allowed]
+                    offered = rows.withColumns({"features": _vector(places), **targets})
+                    if (shape := learner.fit(offered)).numNodes > 1:
+                        break
+                else:
+                    yield from [EVEN_ODDS] * (round_no == 1)
+                    return
                 if len(cached) > 1:
                     cached.pop(0).unpersist()
-                yield from forest_trees(forest, self.fills, settings.learning_rate)
-                rows = forest.transform(rows).withColumn("margin", next_margin).drop("prediction")
-                if passes % _PASSES_PER_CHECKPOINT == 0:
-                    rows = checkpoint(rows)
+                routed = shape.transform(offered)
+                steps = [round(step, _LEAF_DECIMALS) for _, step in sorted(routed.groupBy("leaf").agg(newton_step).collect())]
+                yield _stored_tree(shape, [self.inputs[place] for place in places], steps)
+                margin = F.col("margin") + F.get(constants(steps), F.col("leaf").cast("int"))
+                rows = routed.select("y", "weight", "bins", margin.alias("margin"))
+                rows = rows if round_no % _ROUNDS_PER_CHECKPOINT else checkpoint(rows)
                 cached.append(rows.persist())
         finally:
             for margins in reversed(cached):
                 margins.unpersist()
 
+    def _learner(self, settings: BoostingSettings) -> DecisionTreeRegressor:
+        return DecisionTreeRegressor(
+            weightCol="firmness",
+            leafCol="leaf",
+            maxDepth=settings.max_leaves.bit_length() - 1,
+            maxBins=max(len(one.edges) for one in self.inputs) + 1,
+            minInstancesPerNode=settings.min_leaf_rows,
+            minInfoGain=_LEAST_GAIN,
+            seed=settings.seed,
+        )
+
 
-def fit(train: DataFrame, features: Sequence[str], settings: BoostingSettings = QUICK) -> TreeModel:
+def fit(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -> TreeModel:
     """Boost for `max_rounds` rounds on rows with `id`, `label` and `features`."""
-    return TrainingSet.of(train, features).fit(settings)
+    return TrainingSet.of(train, features, settings.bins).fit(settings)
 
 
 def fit_with_early_stopping(
     train: DataFrame, valid: DataFrame, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> Validation:
     """Boost until `patience` rounds have brought no better ROC-AUC on `valid`, and keep the best round."""
-    with closing(TrainingSet.of(train, features).grow(settings)) as trees:
-        allowed = islice(trees, settings.max_rounds)
-        return stop_early(valid, features, allowed, settings.patience, settings.trees_per_pass)
-
-
-def _learner(settings: BoostingSettings, pass_no: int) -> RandomForestRegressor:
-    return RandomForestRegressor(
-        weightCol="curvature",
-        numTrees=settings.trees_per_pass,
-        maxDepth=settings.max_leaves.bit_length() - 1,
-        maxBins=settings.bins,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        minWeightFractionPerNode=settings.min_leaf_weight_share,
-        seed=settings.seed + pass_no,
-    )
+    with closing(TrainingSet.of(train, features, settings.bins).grow(settings)) as trees:
+        return stop_early(valid, features, islice(trees, settings.max_rounds), settings.patience)
 
 
-def forest_trees(forest: RandomForestRegressionModel, fills: Sequence[float], scale: float) -> list[Tree]:
-    """A forest's trees in stored form, with leaf values scaled. A missing value goes where its stand-in went.
-
-    PySpark shows a tree's nodes only in its text form, which lists them in preorder at full precision.
-    """
-    nodes = iter(_NODE.findall(forest.toDebugString))
-    return [_read_tree(nodes, fills, scale) for _ in forest.treeWeights]
+def _vector(places: Sequence[int]) -> Column:
+    return array_to_vector(F.transform(constants(places, "int"), lambda place: F.get("bins", place).cast("double")))
 
 
-def _read_tree(nodes: Iterator[tuple[str, str, str]], fills: Sequence[float], scale: float) -> Tree:
-    splits, leaves = [], []
+def _stored_tree(shape: DecisionTreeRegressionModel, inputs: Sequence[BinnedInput], leaves: list[float]) -> Tree:
+    """PySpark shows a tree's nodes only in its text form. That lists them in preorder, as leaves are numbered."""
+    nodes, splits, leaf_codes = iter(_NODE.findall(shape.toDebugString)), [], count(-1, -1)
 
     def read_node() -> int:
-        feature, limit, prediction = next(nodes)
-        if prediction:
-            leaves.append(scale * float(prediction))
-            return -len(leaves)
-        split = [int(feature), float(limit), fills[int(feature)] <= float(limit)]
-        splits.append(split)
-        position = len(splits) - 1
-        split.extend([read_node(), read_node()])
+        place, limit = next(nodes)
+        if not place:
+            return next(leaf_codes)
+        position = len(splits)
+        splits.append(list(inputs[int(place)].split(float(limit))))
+        splits[position].extend([read_node(), read_node()])
         return position
 
-    if read_node() < 0:
-        # The stored form has no tree without a split, so a lone leaf becomes two equal ones.
-        return Tree([0], [0.0], [True], [-1], [-2], leaves * 2)
+    read_node()
     return Tree(*map(list, zip(*splits)), leaves)

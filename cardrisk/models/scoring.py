@@ -5,7 +5,7 @@ size that the JVM compiles, and planning time would grow with every tree.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate, islice
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import double_array, records
 from cardrisk.functions.confusion import flagged
-from cardrisk.models.trees import Deployment, TreeModel, as_inputs, probability
+from cardrisk.models.trees import Deployment, Tree, TreeModel, as_inputs
 from cardrisk.schemas import require_columns
 
 
@@ -61,17 +61,15 @@ def decide_with_each(df: DataFrame, deployments: Sequence[Deployment], keep: Seq
     return each.withColumn("is_fraud", flagged("score", F.col("threshold")))
 
 
-def scores_by_round(df: DataFrame, model: TreeModel, first_round: int = 1) -> DataFrame:
-    """`label`, `tree_no` and the `score` from trees 1..tree_no, for every row and every round from `first_round`."""
+def margins_by_round(trees: Sequence[Tree], inputs: Column, start: Column) -> Column:
+    """A row's margin after each of the trees, going on from the margin `start`."""
 
     @F.arrow_udf("array<double>")
-    def staged(vectors: pa.Array) -> pa.Array:
-        inputs = as_inputs(vectors)
-        margins = accumulate(tree.outputs(inputs) for tree in model.trees)
-        return row_lists([probability(margin) for margin in islice(margins, first_round - 1, None)])
+    def margins(vectors: pa.Array, so_far: pa.Array) -> pa.Array:
+        columns = as_inputs(vectors)
+        return row_lists(list(accumulate((tree.outputs(columns) for tree in trees), initial=so_far.to_numpy()))[1:])
 
-    rounds = df.select("label", F.posexplode(staged(input_vector(df, model))).alias("place", "score"))
-    return rounds.select("label", (F.col("place") + first_round).alias("tree_no"), "score")
+    return margins(inputs, start)
 
 
 def with_leaves(df: DataFrame, model: TreeModel) -> DataFrame:

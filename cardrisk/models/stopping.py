@@ -6,11 +6,13 @@ from dataclasses import asdict, dataclass
 from itertools import islice
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from cardrisk.models.scoring import scores_by_round
+from cardrisk.functions.numbers import logistic
+from cardrisk.models.scoring import input_vector, margins_by_round
 from cardrisk.models.trees import Tree, TreeModel
 from cardrisk.operators.evaluation import ranking_quality
-from cardrisk.runtime import scratch_scope, small_table
+from cardrisk.runtime import small_table, stage
 
 PATIENCE = 50
 
@@ -28,9 +30,10 @@ class Checkup:
 
 @dataclass(frozen=True)
 class Validation:
-    """The model cut at its best round, and a checkup for every round that was looked at."""
+    """The model cut at its best round, and the tree and the checkup of every round that was looked at."""
 
     model: TreeModel
+    trees: Sequence[Tree]
     checkups: Sequence[Checkup]
 
     def curve(self, spark: SparkSession) -> DataFrame:
@@ -45,26 +48,27 @@ def stop_early(
     """Take `trees` until `patience` rounds have brought no better ROC-AUC on `valid`, or until they run out.
 
     No stop can come earlier than `patience` past the best round, so the rounds up to there, rounded up to whole
-    batches, are validated in one job. If `valid` lacks a class, log loss stands in for ROC-AUC.
+    batches, are validated in one job, from the margins that the last job left. If `valid` lacks a class, no round is
+    a gain over the first.
     """
     supply, taken, checkups = iter(trees), [], []
-    best_round, best_merit = 1, -math.inf
+    best_round, best_auc = 1, -math.inf
+    rows = valid.select("label", input_vector(valid, TreeModel(features, [])).alias("inputs"), F.lit([0.0]).alias("margins"))
     while (wanted := best_round + patience - len(taken)) > 0:
-        first_new = len(taken) + 1
-        taken += islice(supply, math.ceil(wanted / batch) * batch)
-        if len(taken) < first_new:
+        if not (new := list(islice(supply, math.ceil(wanted / batch) * batch))):
             break
-        for tree_no, roc_auc, log_loss in _round_quality(valid, TreeModel(features, taken), first_new):
-            merit = -log_loss if roc_auc is None else roc_auc
-            if merit > best_merit:
-                best_round, best_merit = tree_no, merit
+        rows = stage(rows.withColumn("margins", margins_by_round(new, F.col("inputs"), F.element_at("margins", -1))))
+        for tree_no, roc_auc, log_loss in _round_quality(rows, len(taken) + 1):
+            if roc_auc is not None and roc_auc > best_auc:
+                best_round, best_auc = tree_no, roc_auc
             checkups.append(Checkup(tree_no, roc_auc, log_loss, best_round, tree_no - best_round >= patience))
             if checkups[-1].stopped:
                 break
-    return Validation(TreeModel(features, taken[:best_round]), checkups)
+        taken += new
+    return Validation(TreeModel(features, taken[:best_round]), taken[: len(checkups)], checkups)
 
 
-def _round_quality(valid: DataFrame, model: TreeModel, first_round: int) -> list[Row]:
-    with scratch_scope(valid.sparkSession):
-        quality = ranking_quality(scores_by_round(valid, model, first_round), ["tree_no"])
-        return sorted(quality.select("tree_no", "roc_auc", "log_loss").collect())
+def _round_quality(rows: DataFrame, first_round: int) -> list[Row]:
+    rounds = rows.select("label", F.posexplode("margins").alias("place", "margin"))
+    scores = rounds.withColumns({"tree_no": F.col("place") + first_round, "score": logistic(F.col("margin"))})
+    return sorted(ranking_quality(scores, ["tree_no"]).select("tree_no", "roc_auc", "log_loss").collect())

@@ -10,6 +10,7 @@ from cardrisk.models.calibration import fit_calibration
 from cardrisk.models.refit import refit_leaves
 from cardrisk.models.scoring import decide
 from cardrisk.models.stopping import PATIENCE, stop_early
+from cardrisk.operators.drift import DriftRules
 from cardrisk.operators.features import feature_table
 from cardrisk.operators.health import require_two_classes
 from cardrisk.operators.labels import labelled_decisions
@@ -55,6 +56,16 @@ def train_fraud_model(spark: SparkSession, data_dir: str, out: str | None = None
     return run.scores.withColumn("rounds", F.lit(run.rounds))
 
 
+def publish_boosted_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Train a model on the past, validate it on what came after, and publish it as a version that can serve.
+
+    The oldest 80% of the feature table fit the trees, and the rest stop the fit and tune the threshold. Returns one row
+    per round: the tree in its stored form, the validation ROC-AUC through it, and whether it was `kept`.
+    """
+    features, target = DataFolder(spark, data_dir).path(BASELINE), output_folder(spark, out).models()
+    return training.publish(spark, features, target.folder, target.next_version(DataFolder(spark, data_dir).models()))
+
+
 def tune_threshold(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Find the threshold at which the default model costs the business least, and write it as `policy.json`.
 
@@ -176,12 +187,15 @@ def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_calibration(labelled_decisions(data.decisions(), data.reports()), ["model_version"])
 
 
-def retrain_on_drift(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def retrain_on_drift(
+    spark: SparkSession, data_dir: str, out: str | None = None, drift_share: float = DriftRules.dataset_share
+) -> DataFrame:
     """Replace the serving model when the data has drifted, but only with one that costs less.
 
-    If a tenth of the columns have drifted, a challenger is fitted on the oldest 80% of the labelled payments and tuned
-    on the next 10%. Returns one row per model with its cost on the newest 10%, and whether it was `promoted`.
+    If the drift report fires, a challenger is fitted on the oldest 80% of the labelled payments and tuned on the next
+    10%. Returns one row per model with its cost on the newest 10%, and whether it was `promoted`. Without drift there
+    is only the champion's row, with the report's figures and no cost.
     """
-    data = DataFolder(spark, data_dir)
+    data, rules = DataFolder(spark, data_dir), DriftRules(dataset_share=drift_share)
     target = output_folder(spark, out).folder
-    return lifecycle.retrain_if_drifted(spark, data.path(BASELINE), data.path(PAYMENTS), data_dir, target)
+    return lifecycle.retrain_if_drifted(spark, data.path(BASELINE), data.path(PAYMENTS), data_dir, target, rules)

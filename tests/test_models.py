@@ -1,13 +1,10 @@
 import json
 import math
 from collections import Counter
-from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql.types import StructType
 
 from cardrisk.jobs import training
@@ -26,7 +23,7 @@ from cardrisk.sources.model_store import ModelStore
 from cardrisk.sources.policies import read_policy, stored_threshold, threshold_or
 from tests.support import assert_same_rows, duck, frame, pairwise_auc, rows_of, walk
 
-ONE_PASS = replace(boosting.QUICK, max_rounds=10)
+FEW_ROUNDS = boosting.BoostingSettings(max_rounds=10, max_leaves=16)
 
 
 @pytest.mark.parametrize("splits", [1, 127, 128, 1500])
@@ -37,51 +34,11 @@ def test_a_chain_of_splits_of_any_depth(splits):
     assert list(tree.leaves([values])) == [walk(tree, [value]) for value in values]
 
 
-def test_exported_trees_predict_what_mllib_does(spark, sample_dir):
-    names = ["v1", "v2", "amount"]
-    filled = DataFolder(spark, sample_dir).baseline().fillna(0)
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(filled)
-    forest = RandomForestRegressor(numTrees=3, maxDepth=5, seed=1).fit(rows)
-    trees = boosting.forest_trees(forest, [0.0] * 3, 1 / 3)
-    predicted = forest.transform(rows).select(*names, "prediction").toPandas()
-    zeros_as_missing = [predicted[name].replace(0.0, math.nan).to_numpy() for name in names]
-    assert sum(tree.outputs(zeros_as_missing) for tree in trees) == pytest.approx(predicted["prediction"], abs=1e-12)
-
-
-def test_a_fit_depends_on_the_rows_but_not_on_their_order(spark, awkward_dir):
-    rows = DataFolder(spark, awkward_dir).baseline()
-    features = training.model_inputs(rows)
-    assert boosting.fit(rows, features, ONE_PASS) == boosting.fit(rows.repartition(5), features, ONE_PASS)
-
-
-def test_checkpoints_between_passes_change_nothing_and_no_cache_is_left(spark, awkward_dir, monkeypatch):
-    rows = DataFolder(spark, awkward_dir).baseline()
-    prepared = boosting.TrainingSet.of(rows, training.model_inputs(rows))
-    settings = replace(boosting.QUICK, max_rounds=5, max_leaves=2, trees_per_pass=1)
-    persist, cached = type(rows).persist, []
-    monkeypatch.setattr(type(rows), "persist", lambda df: cached.append(df) or persist(df))
-    model = prepared.fit(settings)
-    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 2)
-    assert prepared.fit(settings) == model
-    assert cached and not any(df.storageLevel.useMemory for df in cached)
-
-
-def test_a_fit_survives_the_loss_of_its_cached_margins(spark, awkward_dir):
-    rows = DataFolder(spark, awkward_dir).baseline()
-    prepared = boosting.TrainingSet.of(rows, training.model_inputs(rows))
-    settings = replace(boosting.QUICK, max_rounds=4, max_leaves=2, trees_per_pass=1)
-    undisturbed = prepared.fit(settings)
-    with closing(prepared.grow(settings)) as trees:
-        for expected in undisturbed.trees:
-            assert next(trees) == expected
-            spark.catalog.clearCache()
-
-
 def test_a_planted_rule_is_learnt_among_odd_values(spark, tmp_path):
     odd = "element_at(array(NULL, double('nan'), double('inf'), -1e308, 0D), int(id % 5) + 1)"
     rows = spark.range(3000).selectExpr("id", "double(id % 7) AS a", "double(id % 11) AS `b.c`", f"{odd} AS noise")
     rows.selectExpr("*", "int(a > 4 AND `b.c` < 3) AS label").write.parquet(str(tmp_path / "features"))
-    settings = replace(boosting.QUICK, patience=10)
+    settings = replace(FEW_ROUNDS, patience=3)
     run = training.train(spark, str(tmp_path / "features"), str(tmp_path / "models"), settings=settings)
     assert run.scores.count() == 3000
     assert pairwise_auc(rows_of(run.scores.filter("split = 'test'"))) == 1
@@ -89,7 +46,7 @@ def test_a_planted_rule_is_learnt_among_odd_values(spark, tmp_path):
 
 def test_inputs_without_signal_give_even_odds(spark):
     rows = spark.range(4000).selectExpr("id", "int(id % 4 = 0) AS label", "1D AS flat", "double(NULL) AS `all missing`")
-    model = boosting.fit(rows, ["flat", "all missing"], ONE_PASS)
+    model = boosting.fit(rows, ["flat", "all missing"], FEW_ROUNDS)
     assert with_score(rows, model).first().score == pytest.approx(0.5, abs=0.02)
 
 

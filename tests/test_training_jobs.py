@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from fractions import Fraction
 from itertools import groupby
 
 import numpy as np
@@ -10,19 +11,19 @@ from pyspark.sql import functions as F
 
 from cardrisk.jobs import experiments, lifecycle
 from cardrisk.jobs import training as training_job
-from cardrisk.models.boosting import QUICK
 from cardrisk.models.scoring import with_score
+from cardrisk.models.trees import Tree, TreeModel
 from cardrisk.operators.drift import DriftRules
 from cardrisk.operators.splits import holdout_cut
-from cardrisk.plans import training
+from cardrisk.plans import drift, training
 from cardrisk.plans.sql import statement
-from cardrisk.schemas import FEATURES, VELOCITY_FEATURES, DataError
+from cardrisk.schemas import COMPONENTS, FEATURES, POLICY, VELOCITY_FEATURES, DataError
 from cardrisk.sources.folder import BASELINE, PAYMENTS, DataFolder
 from cardrisk.sources.model_store import ModelStore
 from cardrisk.sources.tables import read_table
 from tests.support import cheapest_threshold, duck, pairwise_auc, rows_of
 
-ONE_PASS = replace(QUICK, max_rounds=10)
+FEW_ROUNDS = replace(experiments.FIXED_ROUNDS, max_rounds=10)
 
 # The scale at which each query has enough frauds in its test rows to judge it.
 SCALES = {
@@ -146,11 +147,30 @@ def test_drift_classifier(spark, outcome):
 
 
 def test_retrain_on_drift(spark, outcome):
-    rows, _, out = outcome
-    challenger, champion = sorted(rows, key=lambda row: row["role"])
-    assert champion["dataset_drift"] and not champion["promoted"]
-    assert challenger["promoted"] == (challenger["cost"] < champion["cost"])
-    assert ModelStore(spark, out).champion() == (challenger if challenger["promoted"] else champion)["model_version"]
+    (champion,), data_dir, _ = outcome
+    report = drift.drift_report(spark, data_dir).first()
+    assert (champion["drift_share"], champion["dataset_drift"]) == (report.drift_share, report.dataset_drift)
+
+
+@pytest.mark.parametrize(("champion_sees_fraud", "winner"), [(False, "v2"), (True, "v1")])
+def test_on_drift_only_a_cheaper_challenger_is_promoted(spark, tiny_dir, tmp_path, champion_sees_fraud, winner):
+    data, payments, store = DataFolder(spark, tiny_dir), str(tmp_path / "payments"), ModelStore(spark, str(tmp_path))
+    # Fraud shows in v1 throughout, or else in v2, except that among the newest payments it shows only in v1.
+    is_fraud, is_newest = F.col("id") % 3 == 0, holdout_cut(data.payments(), Fraction(9, 10)).is_newer
+    in_v1 = is_newest if champion_sees_fraud else F.lit(True)
+    planted = {"label": is_fraud.cast("int"), "v1": (is_fraud & in_v1).cast("double")}
+    planted |= {"v2": (is_fraud & ~in_v1).cast("double")} | {name: F.col(name) + 50 for name in COMPONENTS[2:]}
+    data.payments().withColumns(planted).write.parquet(payments)
+    stump = Tree([FEATURES.index("v1")], [0.5], [True], [-1], [-2], [-5.0, 5.0 if champion_sees_fraud else -5.0])
+    store.save("v1", TreeModel(FEATURES, [stump]), dict.fromkeys(POLICY.names, 0) | {"best_threshold": 0.5})
+
+    judged = lifecycle.retrain_if_drifted(
+        spark, data.path(BASELINE), payments, store.folder, store.folder, settings=FEW_ROUNDS
+    )
+    champion, challenger = rows_of(judged, "model_version")
+    assert champion["dataset_drift"] and not champion["promoted"] and champion["cost"] != challenger["cost"]
+    assert challenger["promoted"] == (challenger["cost"] < champion["cost"]) == (winner == "v2")
+    assert store.champion() == winner
 
 
 def test_without_drift_nothing_is_trained(spark, tiny_dir, tmp_path):
@@ -167,7 +187,7 @@ def test_holdout_labels_and_velocity_do_not_leak_into_a_fit(spark, sample_dir):
     flipped = F.when(holdout_cut(rows).is_newer, 1 - rows.label).otherwise(rows.label)
     tampered = rows.withColumns({"label": flipped, **dict.fromkeys(VELOCITY_FEATURES, F.lit(7.0))})
     plain, other = (
-        dict(experiments.ablate_velocity(table, ONE_PASS).scores.select("id", "score_without_velocity").collect())
+        dict(experiments.ablate_velocity(table, FEW_ROUNDS).scores.select("id", "score_without_velocity").collect())
         for table in (rows, tampered)
     )
     assert plain == other
@@ -192,7 +212,7 @@ def test_the_chain_resumes_after_the_last_finished_stage(spark, tmp_path, monkey
 
     source.write_text("no longer needed")
     for _ in range(2):
-        decisions = rows_of(lifecycle.run_offline_chain(spark, str(source), str(run), settings=ONE_PASS), "id")
+        decisions = rows_of(lifecycle.run_offline_chain(spark, str(source), str(run), settings=FEW_ROUNDS), "id")
         assert [(row["id"], row["is_fraud"]) for row in decisions] == [(id, id % 5 == 0) for id in range(81, 101)]
     written = sorted(commit.parent.stem for commit in set(run.glob("*/commit=*")) - finished)
     assert written == ["model_bundles", "model_trees", "transactions_scored"]
