@@ -5,6 +5,7 @@ Each query returns the job's output table as it stands at the end. A replay star
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardrisk.operators.alerts import AlertRules
 from cardrisk.operators.drift_over_time import BaselineBins
 from cardrisk.operators.ordering import lowest
 from cardrisk.plans.output import output_folder
@@ -13,7 +14,7 @@ from cardrisk.schemas import MEASURES, PAYMENT_COLUMNS
 from cardrisk.sources.folder import DECISIONS, PAYMENTS, DataFolder
 from cardrisk.sources.tables import read_table
 from cardrisk.streaming import monitoring, payments, serving
-from cardrisk.streaming.replay import deliver, deliver_files, deliver_in_order, replay
+from cardrisk.streaming.replay import deliver, deliver_files, deliver_in_order, replay, replay_live
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -129,20 +130,18 @@ def stream_request_counts(spark: SparkSession, data_dir: str, out: str | None =
     return read_table(spark, counters)
 
 
-def serve_and_monitor(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def serve_and_monitor(
+    spark: SparkSession, data_dir: str, out: str | None = None, latency_limit_ms: float = 5000.0
+) -> DataFrame:
     """Run scoring, metrics and alerts as one online system.
 
     Every batch of decisions is logged with its measured latency, and the metrics and alerts are updated from what was
-    logged. Returns the dashboard: one row per minute with decisions, fraud rate, p95 latency and the state of both
-    alerts.
+    logged. The latency limit suits micro-batches, which take seconds. Returns the dashboard: one row per minute with
+    decisions, or in which an alert resolves, with the fraud rate, the p95 latency and the state of both alerts.
     """
     data = DataFolder(spark, data_dir)
-    service = serving.Service(spark, output_folder(spark, out).folder)
-    replay(
-        spark,
-        deliver_in_order(data.calls(), "request_id"),
-        lambda calls, run: service.start(calls, run, data.models().deployment()),
-    )
+    service = serving.Service(spark, output_folder(spark, out).folder, AlertRules(latency_limit_ms))
+    replay_live(data.calls(), "request_id", lambda calls, run: service.start(calls, run, data.models().deployment()))
     return service.dashboard()
 
 

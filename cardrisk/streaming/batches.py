@@ -1,10 +1,8 @@
 """Read streams from landing folders and hand their micro-batches to table writes."""
 
 import logging
-import threading
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -13,14 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cardrisk.runtime import scratch_scope, stage
+from cardrisk.runtime import own_session, rebind, scratch_scope, stage
 
 _log = logging.getLogger(__name__)
 
-MAX_STATE_PARTITIONS = 8
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = threading.Lock()
+# A stream keeps a state store per shuffle partition for good, and a cluster's thousands would dwarf its state.
+_STREAM_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
 
 
 def read_stream(spark: SparkSession, landing: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
@@ -65,9 +61,8 @@ class Run:
                 self._insist(lambda: write(rows, load))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
-        with _starting, _few_state_partitions(spark):
-            return writer.foreachBatch(handle).trigger(**trigger).start()
+        writer = rebind(stream, own_session(spark, _STREAM_SETTINGS)).writeStream.outputMode(mode)
+        return writer.option("checkpointLocation", self.checkpoint).foreachBatch(handle).trigger(**trigger).start()
 
     def _insist(self, write: Callable[[], object]) -> None:
         for failures in range(self.attempts - 1):
@@ -78,14 +73,3 @@ class Run:
                 _log.warning("a write failed and will be tried again: %s", error)
                 time.sleep(2**failures)
         write()
-
-
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps a state store per shuffle partition for good, and a cluster's thousands would dwarf its state."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), MAX_STATE_PARTITIONS))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -53,3 +53,19 @@ def replay(spark: SparkSession, deliveries: Iterable[Any], start: Callable[[Any,
     run = Run(scratch_folder(spark, "progress"))
     for stream in deliveries:
         start(stream, run).awaitTermination()
+
+
+def replay_live(rows: DataFrame, key: str, start: Callable[[DataFrame, Run], StreamingQuery]) -> None:
+    """Like `replay`, but each delivery lands while the job is already running, so latency leaves out its restarts."""
+    spark = rows.sparkSession
+    run = Run(scratch_folder(spark, "progress"), every="100 milliseconds")
+    deliveries = deliver(rows, [F.lit(False), *key_ranges(rows, key, DELIVERIES)])
+    stream = next(deliveries)
+    for _ in range(DELIVERIES):
+        job = start(stream, run)
+        try:
+            job.processAllAvailable()
+            next(deliveries)
+            job.processAllAvailable()
+        finally:
+            job.stop()

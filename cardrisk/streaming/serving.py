@@ -55,11 +55,20 @@ class Service:
         return run.start(answer(calls, deployment), write)
 
     def dashboard(self) -> DataFrame:
-        """Per minute with decisions: their number, the fraud rate, the p95 latency and the state of both alerts."""
+        """Per minute with decisions or a change of an alert: their number, fraud rate, p95 latency and both states."""
 
         def state_of(alert: str) -> Column:
             return F.max(F.when(F.col("alert") == alert, F.col("state")))
 
-        by_minute = self.board.states.read().groupBy("eval_ts")
-        states = by_minute.agg(state_of(FRAUD_SPIKE).alias("fraud_spike"), state_of(HIGH_LATENCY).alias("high_latency"))
-        return tick_metrics(self.board.counts.read(), self.board.rules.range_minutes).join(states, "eval_ts")
+        states = self.board.states.read().groupBy("eval_ts").agg(
+            state_of(FRAUD_SPIKE).alias("fraud_spike"),
+            state_of(HIGH_LATENCY).alias("high_latency"),
+            F.bool_or(F.col("state") != F.col("previous_state")).alias("has_changed"),
+        )
+        return (
+            tick_metrics(self.board.counts.read(), self.board.rules.range_minutes)
+            .join(states, "eval_ts", "right")
+            .filter(F.isnotnull("n_decisions") | F.col("has_changed"))
+            .fillna(0, ["n_decisions", "fraud_per_second"])
+            .drop("has_changed")
+        )

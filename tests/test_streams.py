@@ -6,10 +6,11 @@ from contextlib import suppress
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cardrisk.operators.alerts import AlertRules
 from cardrisk.plans import streams
 from cardrisk.plans.sql import statement
 from cardrisk.schemas import DECISIONS, PAYMENTS, REPORTS, REQUESTS
-from cardrisk.sources.csv_files import text_lines
+from cardrisk.sources.csv_files import watch_lines
 from cardrisk.sources.model_store import ModelStore
 from cardrisk.sources.tables import Table, read_table
 from cardrisk.streaming import monitoring, payments, serving
@@ -35,8 +36,8 @@ def catch_up(tmp_path, monkeypatch):
     """Run a job until it has caught up, crashing and restarting it right after every single table write."""
     write = Table._write
 
-    def write_then_crash(table, rows, load):
-        write(table, rows, load)
+    def write_then_crash(table, rows, change):
+        write(table, rows, change)
         raise OSError("lost the connection")
 
     monkeypatch.setattr(Table, "_write", write_then_crash)
@@ -65,26 +66,44 @@ def test_streamed_decisions_equal_the_batch_ones(spark, awkward_dir):
 
 
 def test_the_dashboard_follows_from_the_service_log(spark, tiny_dir, tmp_path):
-    dashboard = streams.serve_and_monitor(spark, tiny_dir, str(tmp_path / "service"))
+    dashboard = streams.serve_and_monitor(spark, tiny_dir, str(tmp_path / "service"), latency_limit_ms=300.0)
     log = rows_of(read_table(spark, serving.Service(spark, str(tmp_path / "service")).log_path))
     write_rows(tmp_path / "transactions_scored.parquet", log, DECISIONS)
     assert len(log) == duck(tiny_dir, statement("score_requests")).num_rows
-    sql = f"""SELECT metrics.*, max(state) FILTER (alert = 'FraudSpike') AS fraud_spike,
+    sql = f"""SELECT eval_ts, coalesce(max(n_decisions), 0) AS n_decisions,
+            coalesce(max(fraud_per_second), 0) AS fraud_per_second, max(p95_ms) AS p95_ms,
+            max(state) FILTER (alert = 'FraudSpike') AS fraud_spike,
             max(state) FILTER (alert = 'HighLatencyP95') AS high_latency
-        FROM ({statement("stream_window_metrics")}) metrics JOIN ({statement("evaluate_alerts")}) USING (eval_ts)
-        GROUP BY ALL"""
+        FROM (
+            SELECT alert, eval_ts, state, lag(state, 1, 'inactive') OVER (PARTITION BY alert ORDER BY eval_ts) AS earlier
+            FROM ({statement("shared/alert_states")})
+        ) LEFT JOIN ({statement("stream_window_metrics")}) USING (eval_ts)
+        GROUP BY eval_ts HAVING count(n_decisions) > 0 OR bool_or(state <> earlier)"""
     assert_same_rows(rows_of(dashboard), duck(str(tmp_path), sql).to_pylist())
 
 
 def test_the_service_logs_and_counts_each_request_once(spark, tmp_path, catch_up, deployment):
-    calls, service = Landing(spark, tmp_path / "calls", REQUESTS), serving.Service(spark, str(tmp_path / "service"))
+    calls = Landing(spark, tmp_path / "calls", REQUESTS)
+    service = serving.Service(spark, str(tmp_path / "service"), AlertRules(latency_limit_ms=0.0))
     first = [call(7, 1, VALID), call(7, 1, VALID), call(8, 1, "{}")]
     for batch in (first, [*first, call(9, 2, VALID), call(1, -86400 * 400, VALID)]):
         calls.add(*batch)
         catch_up(lambda run: service.start(calls.stream, run, deployment))
     assert [row["id"] for row in rows_of(read_table(spark, service.log_path), "id")] == [1, 7, 9]
     assert read_table(spark, service.rejects_path).count() == 1
-    assert [row["n_decisions"] for row in rows_of(service.dashboard(), "eval_ts")] == [1, 1, 2, 2]
+    dashboard = rows_of(service.dashboard(), "eval_ts")
+    assert [row["n_decisions"] for row in dashboard] == [1, 1, 0, 2, 2, 0]
+    assert [row["high_latency"] for row in dashboard] == ["pending", "firing", "inactive"] * 2
+
+
+def test_a_stream_leaves_the_settings_of_its_session_alone(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    decisions = Landing(session, tmp_path / "log", DECISIONS)
+    decisions.add(decision(1, 0))
+    monkeypatch.setattr(session.conf, "set", lambda *_: pytest.fail("a setting was changed"))
+    monitoring.count_decisions(decisions.stream, Run(str(tmp_path / "run")), str(tmp_path / "out")).awaitTermination()
+    assert len(list((tmp_path / "run" / "state" / "0").glob("[0-9]*"))) == 8
 
 
 def test_a_new_checkpoint_neither_skips_nor_repeats_requests(spark, tmp_path, deployment):
@@ -100,10 +119,10 @@ def test_a_new_checkpoint_neither_skips_nor_repeats_requests(spark, tmp_path, de
 def test_a_failed_write_is_tried_again_and_then_stops_the_job(spark, tmp_path, monkeypatch, failures):
     write, outages = Table._write, [OSError("lost the connection")] * failures
 
-    def flaky_write(table, rows, load):
+    def flaky_write(table, rows, change):
         if outages:
             raise outages.pop()
-        return write(table, rows, load)
+        return write(table, rows, change)
 
     monkeypatch.setattr(Table, "_write", flaky_write)
     decisions, counters = Landing(spark, tmp_path / "log", DECISIONS), Table(spark, str(tmp_path / "counters"))
@@ -159,7 +178,7 @@ def test_a_report_may_precede_its_decision_and_be_corrected(spark, tmp_path, cat
 def test_landed_files_are_loaded_once_with_unbroken_ids(spark, tmp_path, catch_up):
     landing, table, quarantine = tmp_path / "csv", str(tmp_path / "payments"), str(tmp_path / "quarantine")
     landing.mkdir()
-    lines = text_lines(spark.readStream, str(landing))
+    lines = watch_lines(spark, str(landing))
     # Made-up files, one with a deliberately unreadable amount.
     for name, text in (("b.csv", "Amount,Class\n1,0\noops,0\n2,1\n"), ("a.csv", "class,amount\n0,3\n")):
         (landing / name).write_text(text)
