@@ -63,9 +63,13 @@ def quality(
     report_path: str,
     limit: int = CURRENT_ROWS,
     version: str = DEFAULT_VERSION,
+    policy_path: str | None = None,
 ) -> DataFrame:
-    """Write and return a version's quality on the baseline and on the labelled among the newest `limit` payments."""
-    deployment = ModelStore(spark, models_path).deployment(version, fallback_threshold=DEFAULT_THRESHOLD)
+    """Write and return a version's quality on the baseline and on the labelled among the newest `limit` payments.
+
+    The threshold is the stored one, or that of the file `policy_path`; if that cannot be read, it is 0.5.
+    """
+    deployment = ModelStore(spark, models_path).deployment(version, DEFAULT_THRESHOLD, policy_path)
     payments = read_table(spark, payments_path)
     sides = {
         "baseline": read_table(spark, baseline_path, spread=True),

@@ -1,20 +1,26 @@
 """Decide on requests and on stored payments."""
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cardrisk.functions import clock
 from cardrisk.models.scoring import decide
 from cardrisk.models.trees import Deployment
 from cardrisk.operators.features import feature_table
 from cardrisk.operators.requests import parse_payloads, request_inputs, scoring_calls
+from cardrisk.operators.velocity import REACH
 from cardrisk.runtime import cleans_up, concurrently, stage
 from cardrisk.schemas import DECISIONS, PAYMENTS, REQUESTS, conform
-from cardrisk.sources.merging import append_new, decision_log, fingerprint, log_decisions
+from cardrisk.sources.merging import append_new, content_digest, decision_log, log_decisions
 from cardrisk.sources.model_store import ModelStore
 from cardrisk.sources.tables import Table, read_table
 
+_SCORES = StructType([DECISIONS[name] for name in "id model_version ts card_id score threshold is_fraud".split()])
+
 
 def with_latency(decisions: DataFrame) -> DataFrame:
     """Add `latency_ms`, measured from the timestamp `arrived_at`. Stored rows have no arrival, and get null."""
@@ -58,30 +64,54 @@ def score(
     log_path: str,
     rejects_path: str,
     version: str | None = None,
+    policy_path: str | None = None,
 ) -> DataFrame:
-    """Decide a table of requests with a version, by default the champion, and return the log. No id is logged twice."""
+    """Decide a table of requests and return the log. No id is logged twice.
+
+    By default the champion decides, at its stored threshold. An unreadable policy stops the job before any write.
+    """
     store = ModelStore(spark, models_path)
-    deployment = store.deployment(version or store.champion())
+    deployment = store.deployment(version or store.champion(), policy_path=policy_path)
     calls = conform(read_table(spark, requests_path, spread=True), REQUESTS, requests_path)
     record_answers(stage(answer(calls, deployment)), log_path, rejects_path)
     return decision_log(spark, log_path).read()
 
 
 @cleans_up
-def backfill(spark: SparkSession, payments_path: str, models_path: str, scores_path: str) -> DataFrame:
-    """Upsert every stored model's score of every payment into the score table, and return it.
+def backfill(spark: SparkSession, payments_path: str, models_path: str, scores_path: str, part_days: int = 7) -> DataFrame:
+    """Bring every stored model's score of every payment up to date in the score table, and return it.
 
-    Each model is one load, named after the model, its threshold and a fingerprint of the payments. A rerun therefore
-    does only what is unfinished or out of date.
+    The table has one part per version and run of `part_days` days. A part notes a digest of its model, its threshold
+    and the payments that its features can see, and is written again when that differs. So a stop loses at most one
+    part, a new payment costs the parts within its reach, and reading the table merges nothing.
     """
     payments = conform(read_table(spark, payments_path), PAYMENTS, payments_path)
-    scores = Table(spark, scores_path, key=["id", "model_version"])
-    content = fingerprint(payments.drop("label"))
-    features = None
+    day, scores = F.unix_date(clock.day("ts")), Table(spark, scores_path)
+    contents = dict(payments.groupBy(day).agg(content_digest(payments.drop("label").columns)).collect())
+    scores.create(_SCORES)
+    stored = scores.parts()
+
+    def days_seen(first: int) -> range:
+        return range(first - math.ceil(REACH / clock.DAY), first + part_days)
+
+    firsts = {number - number % part_days for number in contents} | {int(part.split()[0]) for part in stored}
+    stale = []
     for deployment in ModelStore(spark, models_path).deployments():
-        load = hashlib.sha256(repr((deployment, content)).encode()).hexdigest()[:32]
-        if not scores.has_load(load):
-            features = features or stage(feature_table(payments))
-            columns = ("id", "model_version", "ts", "card_id", "score", "threshold", "is_fraud")
-            scores.append(decide(features, deployment).select(*columns), load)
+        model = _digest(deployment)
+        for first in sorted(firsts):
+            content = _digest((model, [contents.get(number) for number in days_seen(first)]))
+            if stored.get(f"{first} {deployment.version}") != content:
+                stale.append((deployment, first, content))
+
+    if stale:
+        needed = payments.filter(day.isin(sorted({number for _, first, _ in stale for number in days_seen(first)})))
+        features = feature_table(needed).withColumn("first", clock.floor_to(day, part_days))
+        features = stage(features.sortWithinPartitions("first"))
+        for deployment, first, content in stale:
+            decided = decide(features.filter(F.col("first") == first), deployment)
+            scores.replace_part(decided.select(*_SCORES.names), f"{first} {deployment.version}", content)
     return scores.read()
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:32]

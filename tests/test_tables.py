@@ -8,11 +8,13 @@ from cardrisk.jobs import scoring
 from cardrisk.jobs.labels import LabelledLog
 from cardrisk.plans import loading
 from cardrisk.runtime import scratch_folder, scratch_scope, stage
-from cardrisk.schemas import DECISIONS, PAYMENTS, REPORTS, DataError
-from cardrisk.sources.database import connection_options, range_options
-from cardrisk.sources.merging import add_up, decision_log, log_decisions
+from cardrisk.schemas import DECISIONS, PAYMENTS, POLICY, REPORTS, DataError
+from cardrisk.sources import files
+from cardrisk.sources.database import connection_options, range_options, write_database_table
+from cardrisk.sources.merging import add_up, among, decision_log, log_decisions
+from cardrisk.sources.model_store import ModelStore
 from cardrisk.sources.tables import Table, read_table
-from tests.support import decision, frame, payment, report, rows_of, write_rows
+from tests.support import decision, frame, payment, plan_of, report, rows_of, write_rows
 
 
 def pairs(spark, *rows: tuple):
@@ -49,13 +51,36 @@ def test_upserts_keep_the_last_write_and_ignore_a_retry(spark, tmp_path):
 
 
 def test_counts_survive_retries_and_compaction(spark, tmp_path):
-    table = Table(spark, str(tmp_path), key=["k"], max_commits=3)
+    table = Table(spark, str(tmp_path), key=["k"], fold=2)
     for load in ("a", "b", "b", "c", "d", "a"):
         add_up(table, pairs(spark, (1, 1), (ord(load), 5)), load)
     assert content(table.read()) == {1: 4, **{ord(load): 5 for load in "abcd"}}
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_the_work_of_a_small_append_stays_flat_over_a_hundred(spark, tmp_path, monkeypatch):
+    table, resolve, touched, costs, folders = Table(spark, str(tmp_path)), files.resolve, [], [], []
+    table.create(pairs(spark, (0, 0)).schema)
+    monkeypatch.setattr(files, "glob", lambda *_: pytest.fail("the table was listed"))
+    monkeypatch.setattr(files, "resolve", lambda *where: touched.append(where) or resolve(*where))
+    for number in range(100):
+        touched.clear()
+        table.append(pairs(spark, (number, 1)), f"load{number}")
+        costs.append(len(touched))
+        folders.append(len(table._state()["commits"]))
+    assert sorted(costs[50:])[25] == costs[2] and max(costs) <= 3 * costs[2] and max(folders) <= 15
+    table.append(pairs(spark, (3, 7)), "load3")
+    assert content(table.read()) == dict.fromkeys(range(100), 1)
+    assert content(table.read(before="load3")) == dict.fromkeys(range(3), 1)
+
+
+def test_a_small_load_merges_only_its_own_keys(any_spark, tmp_path):
+    table = Table(any_spark, str(tmp_path), key=["k"])
+    for value in (1, 2):
+        table.append(pairs(any_spark, *((key, value) for key in range(0, 100, value))))
+    assert content(table.read(among(pairs(any_spark, (0, 0), (99, 0), (99, 1)), "k", "k"))) == {0: 2, 99: 1}
+
+
 def test_foreign_files_and_other_columns_are_refused(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(DataError, match="did not write"):
@@ -115,14 +140,33 @@ def test_reports_may_come_in_any_order_twice_or_before_their_decision(spark, tmp
 
 
 def test_a_backfill_redoes_only_what_is_out_of_date(spark, tiny_dir, tmp_path):
-    scores = tmp_path / "scores"
-    few = write_rows(tmp_path / "few.parquet", [payment(1, 0)], PAYMENTS)
-    more = write_rows(tmp_path / "more.parquet", [payment(1, 0), payment(2, -5)], PAYMENTS)
-    progress = [
-        (scoring.backfill(spark, payments, tiny_dir, str(scores)).count(), len(list(scores.iterdir())))
-        for payments in (few, few, more)
-    ]
-    assert progress == [(2, 2), (2, 2), (4, 4)]
+    scores, history = tmp_path / "scores", [payment(day, day * 86400) for day in (0, 20, 25, 50)]
+
+    def written_for(rows: list[dict], name: str) -> tuple[int, int]:
+        before = set(scores.glob("commit=*"))
+        payments = write_rows(tmp_path / f"{name}.parquet", rows, PAYMENTS)
+        table = scoring.backfill(spark, payments, tiny_dir, str(scores), part_days=1)
+        assert "Join" not in plan_of(table) and "Exchange" not in plan_of(table)
+        return table.count(), len(set(scores.glob("commit=*")) - before)
+
+    assert written_for(history, "first") == (8, 8)
+    assert written_for(history, "again") == (8, 0)
+    assert written_for([*history, payment(99, 22 * 86400)], "late") == (10, 4)
+
+
+def test_a_backfill_follows_a_policy_back_to_an_earlier_threshold(spark, tiny_dir, tmp_path):
+    store, payments = ModelStore(spark, str(tmp_path)), write_rows(tmp_path / "p.parquet", [payment(1, 0)], PAYMENTS)
+    store.save("v1", ModelStore(spark, tiny_dir).model())
+    for threshold in (0.3, 0.9, 0.3):
+        store.set_policy("v1", dict.fromkeys(POLICY.names, 0) | {"best_threshold": threshold})
+        (scored,) = scoring.backfill(spark, payments, store.folder, str(tmp_path / "scores")).collect()
+        assert scored.threshold == threshold
+
+
+def test_a_database_table_is_not_emptied_for_no_rows(spark):
+    # The address is made up; nothing connects to it.
+    with pytest.raises(DataError, match="no rows"):
+        write_database_table(spark.range(0), "jdbc:none://db.example/payments", "transactions_raw", replace=True)
 
 
 def test_database_reads_are_split_by_key_range():
