@@ -12,15 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardrisk import plans, schemas
 from cardrisk.functions.confusion import Costs
-from cardrisk.jobs import features, ingest, lifecycle, reports, scoring, training
+from cardrisk.jobs import features, ingest, lifecycle, reports, rollout, scoring, training
 from cardrisk.jobs.labels import LabelledLog
 from cardrisk.models.boosting import BoostingSettings
 from cardrisk.operators.alerts import AlertRules
+from cardrisk.operators.drift import DriftRules
 from cardrisk.operators.features import CURRENT_ROWS, tidy_payments
 from cardrisk.operators.ingest import Cards
 from cardrisk.runtime import build_session, scratch_scope
 from cardrisk.sources import files
-from cardrisk.sources.csv_files import text_lines
+from cardrisk.sources.csv_files import watch_lines
 from cardrisk.sources.database import read_database_table, write_database_table
 from cardrisk.sources.model_store import DEFAULT_VERSION, ModelStore
 from cardrisk.sources.tables import Table, read_table
@@ -60,6 +61,14 @@ def _train(
     return ModelStore(spark, models).report(run.version, "test_classes").read()
 
 
+def _publish(
+    spark: SparkSession, feature_table: str, models: str, version: str = "", rounds: int = BoostingSettings.max_rounds
+):
+    """Train on the older rows of FEATURE_TABLE, validate and tune on the newer, and save the model in MODELS."""
+    grown = training.publish(spark, feature_table, models, version or None, BoostingSettings(max_rounds=rounds))
+    return grown.select("tree_no", "valid_auc", "kept").orderBy("tree_no", ascending=False)
+
+
 def _tune(
     spark: SparkSession,
     feature_table: str,
@@ -73,9 +82,33 @@ def _tune(
     return training.tune(spark, feature_table, models, policy or None, version, Costs(cost_fp, cost_fn))
 
 
-def _score(spark: SparkSession, requests: str, models: str, log: str, rejects: str, version: str = ""):
-    """Decide the table REQUESTS and append to LOG; invalid requests go to REJECTS."""
-    return scoring.score(spark, requests, models, log, rejects, version or None)
+def _score(spark: SparkSession, requests: str, models: str, log: str, rejects: str, version: str = "", policy: str = ""):
+    """Decide the table REQUESTS, under a --policy file if given, and append to LOG; invalid ones go to REJECTS."""
+    return scoring.score(spark, requests, models, log, rejects, version or None, policy or None)
+
+
+def _deploy_policy(
+    spark: SparkSession,
+    feature_table: str,
+    requests: str,
+    models: str,
+    policy: str,
+    log: str,
+    rejects: str,
+    version: str = DEFAULT_VERSION,
+    cost_fp: float = Costs.false_alarm,
+    cost_fn: float = Costs.missed_fraud,
+):
+    """Tune a threshold into the file POLICY, decide REQUESTS from it, and count the decisions that it changes."""
+    costs = Costs(cost_fp, cost_fn)
+    decided = rollout.deploy_policy(spark, feature_table, requests, models, policy, log, rejects, version, costs)
+    return decided.groupBy("change").count()
+
+
+def _shadow(spark: SparkSession, requests: str, log: str, fraud_reports: str, models: str, folder: str, versions: str = ""):
+    """Replay REQUESTS through --versions v1,v2 or all MODELS, and compare with the live LOG in FOLDER."""
+    wanted = versions.split(",") if versions else ()
+    return rollout.shadow_test(spark, requests, log, fraud_reports, models, folder, wanted)
 
 
 def _backfill(spark: SparkSession, table: str, models: str, scores: str):
@@ -121,9 +154,10 @@ def _quality(
     report: str,
     limit: int = CURRENT_ROWS,
     version: str = DEFAULT_VERSION,
+    policy: str = "",
 ):
     """Report a model's quality on BASELINE and on the newest payments of CURRENT."""
-    return reports.quality(spark, baseline, current, models, report, limit, version)
+    return reports.quality(spark, baseline, current, models, report, limit, version, policy or None)
 
 
 def _alerts(
@@ -140,14 +174,31 @@ def _alerts(
     return reports.alerts(spark, log, output, rules).filter("state = 'firing'")
 
 
-def _chain(spark: SparkSession, source: str, folder: str, cards: int = Cards.count, keep_cards: bool = False):
+def _chain(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    cards: int = Cards.count,
+    keep_cards: bool = False,
+    rounds: int = BoostingSettings.max_rounds,
+):
     """Go from the CSV files in SOURCE to a model and decisions in FOLDER, resuming a stopped run."""
-    return lifecycle.run_offline_chain(spark, source, folder, Cards(cards, keep_own=keep_cards))
+    settings = BoostingSettings(max_rounds=rounds)
+    return lifecycle.run_offline_chain(spark, source, folder, Cards(cards, keep_own=keep_cards), settings)
 
 
-def _retrain(spark: SparkSession, baseline: str, current: str, models: str, output: str = ""):
+def _retrain(
+    spark: SparkSession,
+    baseline: str,
+    current: str,
+    models: str,
+    output: str = "",
+    drift_share: float = DriftRules.dataset_share,
+    rounds: int = BoostingSettings.max_rounds,
+):
     """On drift, fit a challenger and promote it, in MODELS or --output, if it costs less."""
-    return lifecycle.retrain_if_drifted(spark, baseline, current, models, output or models)
+    rules, settings = DriftRules(dataset_share=drift_share), BoostingSettings(max_rounds=rounds)
+    return lifecycle.retrain_if_drifted(spark, baseline, current, models, output or models, rules, settings)
 
 
 def _watch_csv(
@@ -161,7 +212,7 @@ def _watch_csv(
     keep_cards: bool = False,
 ):
     """Append CSV files to TABLE as they appear in LANDING; keep running with --every '30 seconds'."""
-    lines = text_lines(spark.readStream, landing)
+    lines = watch_lines(spark, landing)
     run = Run(checkpoint, every or None)
     return payments.ingest_files(lines, run, table, quarantine, Cards(cards, keep_own=keep_cards))
 
@@ -192,6 +243,7 @@ def _serve(
     models: str,
     folder: str,
     version: str = "",
+    policy: str = "",
     every: str = "",
     file_format: str = "parquet",
     latency_ms: float = AlertRules.latency_limit_ms,
@@ -202,7 +254,7 @@ def _serve(
     calls = read_stream(spark, landing, schemas.REQUESTS, file_format)
     run = Run(f"{folder}/progress", every or None)
     service = Service(spark, folder, AlertRules(latency_ms, fraud_per_second))
-    return service.start(calls, run, store.deployment(version or store.champion()))
+    return service.start(calls, run, store.deployment(version or store.champion(), policy_path=policy or None))
 
 
 def _import_table(spark: SparkSession, url: str, name: str, table: str, key: str = "id", settings: str = ""):
@@ -250,8 +302,11 @@ _COMMANDS = (
     _features,
     _refresh,
     _train,
+    _publish,
     _tune,
     _score,
+    _deploy_policy,
+    _shadow,
     _backfill,
     _label,
     _champion,

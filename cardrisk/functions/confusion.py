@@ -39,6 +39,11 @@ def flagged(score: ColumnOrName, threshold: Column | float) -> Column:
     return (as_column(score) >= threshold) & ~F.isnan(score)
 
 
+def decision_change(before: Column, after: Column) -> Column:
+    """How a decision differs from an earlier one: 'same', 'newly_flagged' or 'newly_passed'."""
+    return F.when(before == after, "same").when(before, "newly_passed").otherwise("newly_flagged")
+
+
 def class_counts() -> list[Column]:
     """The aggregates `frauds` and `legits` over the column `label`."""
     is_fraud = labelled_fraud()

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.numbers import is_true
 from cardrisk.operators.ordering import accumulate
 from cardrisk.operators.slicing import Slices
 
@@ -49,20 +48,30 @@ def verdict_coverage(decisions: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-def unanswered_requests(requests: DataFrame, decisions: DataFrame, seconds: int = LOGGING_DELAY_SECONDS) -> DataFrame:
-    """The requests with no decision of the same card and amount logged from their time to `seconds` after it.
+def with_live_decision(requests: DataFrame, decisions: DataFrame, seconds: int = LOGGING_DELAY_SECONDS) -> DataFrame:
+    """Add `live`: the first decision of the same card and amount logged from a request's time to `seconds` after it.
 
-    Requests and decisions are walked together from newest to oldest, which shows each request the next decision
-    only. A join on card and amount would pair every request of a busy card with every decision.
+    That is a struct of `id`, `model_version` and `is_fraud`, or null. Requests and decisions are walked together from
+    newest to oldest, which shows each request the next decision only. A join on card and amount would pair every
+    request of a busy card with every decision.
     """
     # Adding 0.0 turns -0.0 into 0.0, so that equal amounts hash alike.
-    shared = ["card_id", (F.col("amount") + 0.0).alias("_amount"), (-clock.micros("ts")).alias("_age")]
-    asked = requests.select(*shared, F.lit(True).alias("_is_request"), F.col("request_id").alias("id"), "ts", "amount")
-    logged = decisions.filter(F.isnotnull("amount")).select(*shared, F.lit(False).alias("_is_request"), "id")
+    shared = [(F.col("amount") + 0.0).alias("_amount"), (-clock.micros("ts")).alias("_age")]
+    asked = requests.select("*", *shared, F.col("request_id").alias("_id"))
+    logged = decisions.filter(F.isnotnull("amount")).select(
+        "card_id", *shared, F.col("id").alias("_id"), F.struct("id", "model_version", "is_fraud").alias("_decision")
+    )
     events = asked.unionByName(logged, allowMissingColumns=True)
 
-    age, is_request = F.col("_age"), F.col("_is_request")
-    slices = Slices.plan(events, ["card_id", "_amount"], [age, is_request, "id"])
-    matched = accumulate(events, slices, earlier_max={"_answer_age": F.when(~is_request, age)})
-    is_answered = is_true(age - F.col("_answer_age") <= seconds * clock.SECOND)
-    return matched.filter(is_request & ~is_answered).select(F.col("id").alias("request_id"), "ts", "card_id", "amount")
+    age, is_request, answer = F.col("_age"), F.isnull("_decision"), F.col("_answer")
+    slices = Slices.plan(events, ["card_id", "_amount"], [age, is_request, "_id"])
+    earliest = F.when(~is_request, F.struct(age, F.bitwise_not("_id").alias("rank"), "_decision"))
+    live = F.when(age - answer["_age"] <= seconds * clock.SECOND, answer["_decision"])
+    matched = accumulate(events, slices, earlier_max={"_answer": earliest})
+    return matched.filter(is_request).select(*requests.columns, live.alias("live"))
+
+
+def unanswered_requests(requests: DataFrame, decisions: DataFrame, seconds: int = LOGGING_DELAY_SECONDS) -> DataFrame:
+    """The requests for which `with_live_decision` finds none."""
+    matched = with_live_decision(requests.select("request_id", "ts", "card_id", "amount"), decisions, seconds)
+    return matched.filter(F.isnull("live")).drop("live")

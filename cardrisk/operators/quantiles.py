@@ -1,11 +1,12 @@
 """Exact order statistics by distributed ranking, and approximate ones from mergeable sketches."""
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import ColumnOrName, as_column, double_array, doubles, quoted, records
+from cardrisk.functions.columns import ColumnOrName, as_column, constants, double_array, doubles, quoted, records
 from cardrisk.functions.numbers import clamp, finite, is_finite, is_missing, whole_quotient
 from cardrisk.operators.ordering import accumulate
 from cardrisk.operators.slicing import Slices
@@ -73,6 +74,29 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return dict(medians.collect())
 
 
+def exact_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:
+    """Of each column's n finite values, those at the places ceil(k n / `parts`) for 0 < k < `parts`.
+
+    A column without any is left out. A sketch first gives brackets that are sure to enclose these places. A value
+    outside of all brackets is moved to the nearest end of one, which changes none of the places, and lets all but a
+    few values be counted away before the shuffle.
+    """
+    margin, steps = 2 / _BRACKET_ACCURACY, range(1, parts)
+    shares = [k / parts + side * margin for k in steps for side in (-1, 1)]
+    sketches = sketched_quantiles(df, [], columns, shares, _BRACKET_ACCURACY).collect()
+    all_ends = constants(end for sketch in sketches for end in sketch.quantiles or [0.0] * len(shares))
+    ends, value = [F.get(all_ends, F.col("place") * len(shares) + i) for i in range(len(shares))], F.col("value")
+    moved = F.greatest(ends[0], *(F.when(value >= low, F.least(value, high)) for low, high in batched(ends, 2)))
+    counts = (
+        df.select(F.posexplode(double_array(columns)).alias("place", "value"))
+        .filter(is_finite(value))
+        .groupBy("place", moved.alias("value"))
+        .agg(F.count("*").alias("copies"))
+    )
+    cuts = ranked(stage(counts), ["place"]).groupBy("place").agg(F.array(*(value_at(place_of(k, parts)) for k in steps)))
+    return {columns[place]: values for place, values in cuts.collect()}
+
+
 def fill_missing(df: DataFrame, fills: Mapping[str, float]) -> DataFrame:
     """Replace null and NaN in each column of `fills` with its value, and count the replaced cells in `n_filled`."""
     n_filled = sum(is_missing(quoted(name)).cast("int") for name in fills)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
-from cardrisk.functions.confusion import CELLS, Costs, class_counts, flagged, labelled_fraud
+from cardrisk.functions.confusion import CELLS, Costs, class_counts, decision_change, flagged, labelled_fraud
 from cardrisk.functions.numbers import clamp, is_true
 from cardrisk.operators.evaluation import DEFAULT_THRESHOLD
 from cardrisk.operators.joins import lookup
@@ -197,13 +197,12 @@ def policy_changes(decisions: DataFrame, policies: DataFrame) -> DataFrame:
     `change` is 'same', 'newly_flagged' or 'newly_passed'.
     """
     stored = policies.select("model_version", F.col("threshold").alias("stored"))
-    threshold, was_flagged = F.coalesce("stored", F.lit(DEFAULT_THRESHOLD)), F.col("is_fraud")
-    is_same = was_flagged == flagged("score", threshold)
+    threshold = F.coalesce("stored", F.lit(DEFAULT_THRESHOLD))
     return lookup(decisions, stored, ["model_version"], "left").select(
         "id",
         "model_version",
         "score",
         threshold.alias("policy_threshold"),
         F.isnull("stored").alias("used_default"),
-        F.when(is_same, "same").when(was_flagged, "newly_passed").otherwise("newly_flagged").alias("change"),
+        decision_change(F.col("is_fraud"), flagged("score", threshold)).alias("change"),
     )

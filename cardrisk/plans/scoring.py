@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.jobs import scoring
+from cardrisk.jobs import rollout, scoring
 from cardrisk.models.comparisons import disagreements, rescore_with_history, weekly_quality, zeroing_impact
+from cardrisk.models.errors import errors_by_band
 from cardrisk.models.reasons import flag_reasons
 from cardrisk.models.scoring import decide
 from cardrisk.operators.requests import valid_requests
@@ -11,18 +12,54 @@ from cardrisk.operators.thresholds import policy_changes
 from cardrisk.operators.velocity import with_velocity
 from cardrisk.plans.output import output_folder, publish
 from cardrisk.runtime import stage
-from cardrisk.sources.folder import CALLS, DECISIONS, PAYMENTS, DataFolder
+from cardrisk.schemas import FEATURES
+from cardrisk.sources.folder import BASELINE, CALLS, DECISIONS, PAYMENTS, REPORTS, DataFolder
+from cardrisk.sources.model_store import DEFAULT_VERSION
 
 
 def score_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Answer a table of captured requests as the scoring service would.
 
-    Each valid request is decided by the serving model and logged once, even across reruns. Invalid ones go to
+    Each valid request is decided by the default model and logged once, even across reruns. Invalid ones go to
     `rejected_requests` with their error. Returns the log.
     """
     target = output_folder(spark, out)
     calls = DataFolder(spark, data_dir).path(CALLS)
-    return scoring.score(spark, calls, data_dir, target.path(DECISIONS), target.path("rejected_requests"))
+    log, rejects = target.path(DECISIONS), target.path("rejected_requests")
+    return scoring.score(spark, calls, data_dir, log, rejects, DEFAULT_VERSION)
+
+
+def deploy_tuned_policy(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Put a retuned threshold into service without touching the model.
+
+    The default model's cheapest threshold is published as `policy.json`, and the requests are decided from that file
+    and logged. Returns each decision, with its `change` against the threshold stored with the model.
+    """
+    data, target = DataFolder(spark, data_dir), output_folder(spark, out)
+    outputs = f"{target.folder}/policy.json", target.path(DECISIONS), target.path("rejected_requests")
+    log = rollout.deploy_policy(spark, data.path(BASELINE), data.path(CALLS), data_dir, *outputs)
+    return log.select("id", "ts", "score", "threshold", "is_fraud", "change")
+
+
+def shadow_test_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Show what each stored model would have done with the live traffic, before it is rolled out.
+
+    Each valid request is matched with its logged decision and decided again by every model. Returns one row per day,
+    live version and shadow version: the decisions that differ, and both sides' cost where a verdict has come.
+    """
+    data, target = DataFolder(spark, data_dir), f"{output_folder(spark, out).folder}/shadow_test"
+    return rollout.shadow_test(spark, data.path(CALLS), data.path(DECISIONS), data.path(REPORTS), data_dir, target)
+
+
+def locate_model_errors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Find the ranges of each input in which the default model's errors gather, and whether they have moved.
+
+    Stores and returns one row per feature and band between its baseline deciles, for the baseline and for the labelled
+    payments since, with confusion counts and cost.
+    """
+    data = DataFolder(spark, data_dir)
+    sides = {"baseline": data.baseline(spread=True), "current": with_velocity(data.payments())}
+    return publish(errors_by_band(sides, sides["baseline"], FEATURES, data.models().deployment()), out, "model_errors")
 
 
 def score_feature_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -49,7 +86,7 @@ def explain_flagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_transaction_scores(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Give every stored payment a score from every model that still has trees.
 
-    Returns the score table, one row per payment and version. A rerun redoes only the versions that are unfinished, or
+    Returns the score table, one row per payment and version. A rerun redoes only the weeks that are unfinished, or
     whose model, threshold or payments have changed.
     """
     payments = DataFolder(spark, data_dir).path(PAYMENTS)

@@ -39,6 +39,17 @@ def test_from_csv_files_to_a_served_request(spark, tmp_path, run):
     assert read_table(spark, str(tmp_path / "rates" / "result")).count() == 2
 
 
+def test_both_csv_loaders_fill_one_table(spark, tmp_path, run):
+    payments, quarantine = tmp_path / "payments", tmp_path / "quarantine"
+    for folder in ("first", "landing"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.csv").write_text("Time,Amount,Class\n1,5,0\n2,6,1\n")
+    run("ingest", tmp_path / "first", payments, quarantine)
+    run("watch-csv", tmp_path / "landing", payments, quarantine, tmp_path / "progress")
+    run("features", payments, tmp_path / "features")
+    assert [row["id"] for row in rows_of(read_table(spark, str(tmp_path / "features")), "id")] == [1, 2, 3, 4]
+
+
 def test_a_stream_continues_a_feature_table_built_in_batch(spark, tmp_path, run):
     features = tmp_path / "features"
     run("features", write_rows(tmp_path / "payments.parquet", [payment(1, 100)], PAYMENTS), features)

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, duck
 
 # The session that each data folder is queried with. Edge cases take the plans meant for large inputs.
 SESSIONS = {"sample_dir": "spark", "awkward_dir": "sliced_spark", "empty_dir": "spark"}
-NEED_ROWS = {"build_features", "tune_threshold"}
+NEED_ROWS = {"build_features", "deploy_tuned_policy", "tune_threshold"}
 
 
 def _run(session, name, data_dir):
