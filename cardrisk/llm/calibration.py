@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardrisk.functions.columns import constants
 from cardrisk.functions.numbers import clamp
-from cardrisk.llm.texts import constants
 
 # Raw scores aim at 0 and 1 and may overshoot. They are told apart to a thousandth.
 _LOWEST, _HIGHEST, _STEPS = -0.5, 1.5, 2000

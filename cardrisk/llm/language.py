@@ -52,7 +52,7 @@ _HINT_TRUST = 0.8
 _PRIOR_DOCUMENTS = 5.0
 
 _SPACE = ord(" ")
-_FOLDED = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else _SPACE for b in range(256)], np.uint32)
+_FOLDED = np.uint32([ord(bytes([b]).lower()) if b > 127 or chr(b).isalpha() else _SPACE for b in range(256)])
 
 _HOST = r"^\s*(?:[a-z]++:)?//(?:[^/?#@]*+@)?([^/?#:\s]*+)"
 _SUFFIX = r"\.([^.]++)$"

@@ -53,7 +53,9 @@ class PackingSettings:
             raise ValueError("tiers and devices must be positive, and every tier must divide the longest")
 
 
-def pack(docs: DataFrame, tokenizer_path: str | None = None, settings: PackingSettings = PackingSettings()) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_path: str | None = None, settings: PackingSettings = PackingSettings()
+) -> DataFrame:
     """Place every token of every document in exactly one sequence, and return a row per piece of a document.
 
     A piece has `doc_id`, `doc_tokens`, its `start` in the document, its `length`, its `ids` as little-endian unsigned
@@ -107,11 +109,14 @@ def _pieces(pool: pa.RecordBatch, placed: dict[str, np.ndarray]) -> pa.RecordBat
         np.frombuffer(raw, f"<u{len(raw) // tokens}")[skip : skip + length].astype("<u4").tobytes()
         for raw, tokens, skip, length in zip(chunks["ids"].to_pylist(), chunks["length"].to_pylist(), skips, lengths)
     ]
-    origin = {"doc_id": chunks["doc_id"], "doc_tokens": chunks["doc_tokens"], "start": chunks["start"].to_numpy() + skips}
+    starts = chunks["start"].to_numpy() + skips
+    origin = {"doc_id": chunks["doc_id"], "doc_tokens": chunks["doc_tokens"], "start": starts}
     return pa.record_batch(origin | {"length": lengths, "ids": pa.array(ids, pa.binary())} | placed)
 
 
-def plan_steps(lengths: Sequence[int], settings: PackingSettings) -> Iterator[tuple[int, list[tuple[int, list[Piece]]]]]:
+def plan_steps(
+    lengths: Sequence[int], settings: PackingSettings
+) -> Iterator[tuple[int, list[tuple[int, list[Piece]]]]]:
     """Pack chunks of these lengths. Yields each step's tier and its sequences, each with its device.
 
     Every sequence and every step is full, except for those that take the last tokens.
@@ -127,7 +132,7 @@ def plan_steps(lengths: Sequence[int], settings: PackingSettings) -> Iterator[tu
 
 
 def _pack_tier(waiting: list[Piece], tier: int, shorter: int, per_step: int) -> list[list[Piece]]:
-    """Take the pieces longer than `shorter` out of the sorted list `waiting`, and as many others as make whole steps."""
+    """Take the pieces longer than `shorter` out of the sorted `waiting`, and as many others as make whole steps."""
     fillable = _tokens(waiting) // tier
     sequences, gaps = [], []
     while waiting and waiting[-1][0] > shorter:
@@ -188,7 +193,8 @@ def attention_cost(pieces: Sequence[Piece]) -> int:
 def assemble(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
     """One row per sequence for a data loader: its `ids`, padded to its tier, and the `lengths` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
-    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), (F.col("tier") - F.col("tokens")).cast("int")))
+    gap = (F.col("tier") - F.col("tokens")).cast("int")
+    padding = F.unhex(F.repeat(F.lit(pad_id.to_bytes(4, "little").hex()), gap))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     keys = ["sequence_id", "tier", "step_id", "device"]
     sequences = pieces.groupBy(*keys).agg(in_order, F.sum("length").alias("tokens"))

@@ -15,11 +15,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import let
+from cardrisk.functions.columns import constants, let
 from cardrisk.functions.numbers import logistic, or_zero
 from cardrisk.llm.pii_candidates import BASE_KINDS, candidates
 from cardrisk.llm.pii_labelers import LABELERS, ballot
-from cardrisk.llm.texts import constants, whole_text
+from cardrisk.llm.texts import whole_text
 from cardrisk.llm.weak_labels import LabelModel, fit_logistic
 from cardrisk.models.trees import probability
 from cardrisk.operators.frames import unused_name

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.llm.calibration import Isotonic, binary_labels
-from cardrisk.llm.matrices import as_lists, as_matrix, summed_matrix
+from cardrisk.llm.matrices import as_matrix, summed_matrix
 from cardrisk.llm.texts import COMMON_WORDS, whole_text
 from cardrisk.runtime import stage
 

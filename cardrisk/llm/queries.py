@@ -37,7 +37,7 @@ def _verdicts(scored: DataFrame, threshold: float, *evidence: Column | str) -> D
 
 
 def spot_signature_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SpotSigs fingerprint, and the least id among its near duplicates at a Jaccard similarity of 0.8."""
+    """Each document's SpotSigs fingerprint, and its group of documents linked at a Jaccard similarity of 0.8."""
     return SpotSigs().near_duplicates(table(spark, data_dir))
 
 

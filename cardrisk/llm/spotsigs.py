@@ -52,7 +52,8 @@ class SpotSigs:
         """
         spots = let(words(text), self._spots)
         whole = F.when(text != "", F.array(F.xxhash64(text))).otherwise(F.array().cast("array<long>"))
-        return F.sort_array(F.array_distinct(let(spots, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))))
+        found = let(spots, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
+        return F.sort_array(F.array_distinct(found))
 
     def _spots(self, all_words: Column) -> Column:
         def is_anchor(word: Column) -> Column:

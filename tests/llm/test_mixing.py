@@ -14,10 +14,10 @@ TARGETS = {"source": {"a": 5, "b": 3, OTHER: 2}, "lang": {"en": 0.6, "de": 0.4},
 
 @pytest.fixture(scope="module")
 def profile(spark):
-    draws = np.random.default_rng(0)
+    draws, topics = np.random.default_rng(0), ["general", "law"]
     sources = draws.choice(["a", "b", "c", None], 12_000, p=[0.65, 0.2, 0.1, 0.05])
     rows = [
-        (i, source, "en" if x < 0.5 + 0.3 * (source == "a") else "de", "law" if y < 0.3 else "general", int(20 + 200 * z))
+        (i, source, "en" if x < 0.5 + 0.3 * (source == "a") else "de", topics[int(y < 0.3)], int(20 + 200 * z))
         for i, (source, (x, y, z)) in enumerate(zip(sources, draws.random((12_000, 3))))
     ]
     return spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, n_tokens long")

@@ -47,7 +47,9 @@ def plain_base_spans(text: str) -> list[tuple[int, int, str]]:
         luhn = sum(digit if i % 2 == 0 else sum(divmod(2 * digit, 10)) for i, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return all(int(part) <= 255 for part in found.split("."))
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     matches = [(kind, match) for kind, pattern in BASE_PATTERNS.items() for match in re.finditer(pattern, text)]
     return sorted(((*match.span(), kind) for kind, match in matches if is_valid(kind, match[0])), key=lambda s: s[0])
@@ -81,16 +83,17 @@ def test_personal_data_is_masked_and_all_else_stays(spark):
     redacted = pii.redact(docs)
     texts = [(row[0], MASKED.get(row[1], row[1])) for row in rows]
     assert redacted.columns == docs.columns
-    assert tuples(redacted, "doc_id", "text", "n_chars", "spans") == in_order((*r, len(r[1] or ""), "mine") for r in texts)
+    expected = in_order((doc_id, text, len(text or ""), "mine") for doc_id, text in texts)
+    assert tuples(redacted, "doc_id", "text", "n_chars", "spans") == expected
 
 
 def test_the_classifier_learns_cues_that_no_labeler_has(spark):
-    people = [f"{given} {family}" for given in ("Anna", "John", "Luis", "Wei") for family in ("Chen", "Doe", "Khan", "Lee")]
+    people = [f"{given} {last}" for given in ("Anna", "John", "Luis", "Wei") for last in ("Chen", "Doe", "Khan", "Lee")]
     things = [f"{size} {thing}" for size in ("Big", "Old", "Red", "Far") for thing in ("Park", "Lake", "Hill", "Gate")]
     texts = [f"patient {name} recovered" for name in people] + [f"near {name} lies" for name in things]
     classifier = pii.SpanClassifier.fit(documents(spark, list(enumerate(texts * 30))))
     unseen = documents(spark, [(1, "patient Zorvan Quill recovered"), (2, "near Zorvan Quill lies")])
-    scores = {doc_id: spans[0]["score"] for doc_id, spans in tuples(pii.with_spans(unseen, classifier, 0), "doc_id", "spans")}
+    scores = {row.doc_id: row.spans[0].score for row in pii.with_spans(unseen, classifier, threshold=0).collect()}
     assert scores[1] > 10 * scores[2]
 
 

@@ -11,7 +11,16 @@ from cardrisk.llm.suffix_arrays import Family, Suffixes, Windows
 from cardrisk.llm.suffix_dedup import SuffixIndex, SuffixSettings, remove_repeats
 from cardrisk.schemas import DataError
 from cardrisk.sources import files
-from tests.llm.corpus import documents, edited, in_order, prose, stored_rows, tuples, with_clashing_columns, with_odd_rows
+from tests.llm.corpus import (
+    documents,
+    edited,
+    in_order,
+    prose,
+    stored_rows,
+    tuples,
+    with_clashing_columns,
+    with_odd_rows,
+)
 
 
 def plain_removal(rows: list[tuple], length: int = 50) -> list[tuple]:
@@ -50,7 +59,8 @@ def patchwork(count: int) -> list[tuple]:
 )
 def test_removal_equals_a_lookup_of_every_window(spark, settings):
     long = prose(1, 12_000)
-    rows = with_odd_rows(patchwork(150)) + [(6000, long), (6001, edited(long, 0, 9)), (6002, "a" * 60), (9999, "a" * 50)]
+    rows = with_odd_rows(patchwork(150)) + [(6000, long), (6001, edited(long, 0, 9))]
+    rows += [(6002, "a" * 60), (9999, "a" * 50)]
     found = remove_repeats(with_clashing_columns(documents(spark, rows)), settings)
     assert tuples(found) == plain_removal(rows, settings.min_bytes)
 
@@ -107,5 +117,5 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_the_query_on_sample_data(spark, tiny_dir):
     results = plain_removal([(row["doc_id"], row["text"]) for row in stored_rows(tiny_dir, "documents")])
-    expected = [(i, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for i, size, runs, kept in results]
+    expected = [(i, n, n - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for i, n, runs, kept in results]
     assert tuples(queries.repeated_passages(spark, tiny_dir)) == in_order(expected)
