@@ -82,7 +82,9 @@ def _tune(
     return training.tune(spark, feature_table, models, policy or None, version, Costs(cost_fp, cost_fn))
 
 
-def _score(spark: SparkSession, requests: str, models: str, log: str, rejects: str, version: str = "", policy: str = ""):
+def _score(
+    spark: SparkSession, requests: str, models: str, log: str, rejects: str, version: str = "", policy: str = ""
+):
     """Decide the table REQUESTS, under a --policy file if given, and append to LOG; invalid ones go to REJECTS."""
     return scoring.score(spark, requests, models, log, rejects, version or None, policy or None)
 
@@ -105,7 +107,9 @@ def _deploy_policy(
     return decided.groupBy("change").count()
 
 
-def _shadow(spark: SparkSession, requests: str, log: str, fraud_reports: str, models: str, folder: str, versions: str = ""):
+def _shadow(
+    spark: SparkSession, requests: str, log: str, fraud_reports: str, models: str, folder: str, versions: str = ""
+):
     """Replay REQUESTS through --versions v1,v2 or all MODELS, and compare with the live LOG in FOLDER."""
     wanted = versions.split(",") if versions else ()
     return rollout.shadow_test(spark, requests, log, fraud_reports, models, folder, wanted)

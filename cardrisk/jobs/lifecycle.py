@@ -90,7 +90,8 @@ def retrain_if_drifted(
     contenders, figures = {"champion": champion}, {}
     if verdict.dataset_drift:
         payments = conform(read_table(spark, payments_path), PAYMENTS, payments_path)
-        older, recent = split_by_time(stage(with_velocity(payments).dropna(subset="label").select(*FEATURE_TABLE.names)))
+        labelled = stage(with_velocity(payments).dropna(subset="label").select(*FEATURE_TABLE.names))
+        older, recent = split_by_time(labelled)
         tuning, judging = split_by_time(recent, Fraction(1, 2))
         version = target.next_version(source)
         training.fit_and_tune(older, tuning, target, version, settings, costs)

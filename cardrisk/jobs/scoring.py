@@ -78,7 +78,9 @@ def score(
 
 
 @cleans_up
-def backfill(spark: SparkSession, payments_path: str, models_path: str, scores_path: str, part_days: int = 7) -> DataFrame:
+def backfill(
+    spark: SparkSession, payments_path: str, models_path: str, scores_path: str, part_days: int = 7
+) -> DataFrame:
     """Bring every stored model's score of every payment up to date in the score table, and return it.
 
     The table has one part per version and run of `part_days` days. A part notes a digest of its model, its threshold

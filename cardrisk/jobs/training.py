@@ -114,8 +114,9 @@ def publish(
     fit = boosting.fit_with_early_stopping(older, newer, model_inputs(features), settings)
     store.save(version, fit.model, best_policy(with_score(newer, fit.model), costs).first().asDict())
 
+    best_round = len(fit.model.trees)
     rounds = (
-        asdict(tree) | {"tree_no": seen.tree_no, "valid_auc": seen.roc_auc, "kept": seen.tree_no <= len(fit.model.trees)}
+        asdict(tree) | {"tree_no": seen.tree_no, "valid_auc": seen.roc_auc, "kept": seen.tree_no <= best_round}
         for tree, seen in zip(fit.trees, fit.checkups)
     )
     schema = StructType(MODEL_TREES.fields[1:]).add("valid_auc", "double").add("kept", "boolean")

@@ -15,7 +15,7 @@ from itertools import count, islice
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import constants, double_array, quoted
@@ -116,52 +116,64 @@ class TrainingSet:
             return TreeModel(self.features, list(islice(trees, settings.max_rounds)))
 
     def grow(self, settings: BoostingSettings) -> Generator[Tree, None, None]:
-        """Trees in boosting order, each fitted when it is asked for, until no split lowers the loss. Close it when done.
+        """Trees in boosting order, each fitted on demand, until no split lowers the loss. Close it when done.
 
         Each round caches its margins. An executor that is lost recomputes them from the last checkpoint.
         """
-        p = logistic(clamp("margin", *_MARGIN_RANGE))
-        gradient, curvature = F.col("weight") * (p - F.col("y")), F.col("weight") * p * (1 - p)
-        firmness = F.greatest(curvature, F.abs(gradient) / _LONGEST_STEP)
-        targets = {"label": -gradient / firmness, "firmness": firmness}
-        newton_step = -settings.learning_rate * F.sum(gradient) / (F.sum(curvature) + settings.l2)
-        learner, draws = self._learner(settings), random.Random(settings.seed)
-        everything = range(len(self.features))
-        rows, cached = self.rows, []
+        everything, draws = range(len(self.features)), random.Random(settings.seed)
+        step, rows, cached = _Step(self.inputs, settings), self.rows, []
         try:
             for round_no in count(1):
-                for allowed in (draws.sample(everything, math.ceil(settings.feature_share * len(everything))), everything):
-                    places = [place for place, one in enumerate(self.inputs) if one.feature in allowed]
-                    offered = rows.withColumns({"features": _vector(places), **targets})
-                    if (shape := learner.fit(offered)).numNodes > 1:
-                        break
-                else:
-                    yield from [EVEN_ODDS] * (round_no == 1)
+                drawn = draws.sample(everything, math.ceil(settings.feature_share * len(everything)))
+                if not (taken := step.take(rows, drawn) or step.take(rows, everything)):
+                    if round_no == 1:
+                        yield EVEN_ODDS
                     return
                 if len(cached) > 1:
                     cached.pop(0).unpersist()
-                routed = shape.transform(offered)
-                steps = [round(step, _LEAF_DECIMALS) for _, step in sorted(routed.groupBy("leaf").agg(newton_step).collect())]
-                yield _stored_tree(shape, [self.inputs[place] for place in places], steps)
-                margin = F.col("margin") + F.get(constants(steps), F.col("leaf").cast("int"))
-                rows = routed.select("y", "weight", "bins", margin.alias("margin"))
+                tree, rows = taken
+                yield tree
                 rows = rows if round_no % _ROUNDS_PER_CHECKPOINT else checkpoint(rows)
                 cached.append(rows.persist())
         finally:
             for margins in reversed(cached):
                 margins.unpersist()
 
-    def _learner(self, settings: BoostingSettings) -> DecisionTreeRegressor:
-        return DecisionTreeRegressor(
+
+class _Step:
+    """One round of boosting. A regression tree on gradient / curvature, weighted by curvature, has the Newton gain."""
+
+    def __init__(self, inputs: Sequence[BinnedInput], settings: BoostingSettings) -> None:
+        p = logistic(clamp("margin", *_MARGIN_RANGE))
+        gradient, curvature = F.col("weight") * (p - F.col("y")), F.col("weight") * p * (1 - p)
+        firmness = F.greatest(curvature, F.abs(gradient) / _LONGEST_STEP)
+        self._inputs, self._targets = inputs, {"label": -gradient / firmness, "firmness": firmness}
+        self._leaf_value = -settings.learning_rate * F.sum(gradient) / (F.sum(curvature) + settings.l2)
+        self._learner = DecisionTreeRegressor(
             weightCol="firmness",
             leafCol="leaf",
             maxDepth=settings.max_leaves.bit_length() - 1,
-            maxBins=max(len(one.edges) for one in self.inputs) + 1,
+            maxBins=max(len(one.edges) for one in inputs) + 1,
             minInstancesPerNode=settings.min_leaf_rows,
             minInfoGain=_LEAST_GAIN,
             seed=settings.seed,
         )
 
+    def take(self, rows: DataFrame, features: Sequence[int]) -> tuple[Tree, DataFrame] | None:
+        """A tree on the features at these positions and the rows with their new margins; None if no split helps."""
+        places = [place for place, one in enumerate(self._inputs) if one.feature in features]
+        vector = F.transform(constants(places, "int"), lambda place: F.get("bins", place).cast("double"))
+        offered = rows.withColumns({"features": array_to_vector(vector), **self._targets})
+        shape = self._learner.fit(offered)
+        if shape.numNodes == 1:
+            return None
+        routed = shape.transform(offered)
+        by_leaf = sorted(routed.groupBy("leaf").agg(self._leaf_value).collect())
+        values = [round(value, _LEAF_DECIMALS) for _, value in by_leaf]
+        margin = F.col("margin") + F.get(constants(values), F.col("leaf").cast("int"))
+        tree = _stored_tree(shape, [self._inputs[place] for place in places], values)
+        return tree, routed.select("y", "weight", "bins", margin.alias("margin"))
+
 
 def fit(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -> TreeModel:
     """Boost for `max_rounds` rounds on rows with `id`, `label` and `features`."""
@@ -176,10 +188,6 @@ def fit_with_early_stopping(
         return stop_early(valid, features, islice(trees, settings.max_rounds), settings.patience)
 
 
-def _vector(places: Sequence[int]) -> Column:
-    return array_to_vector(F.transform(constants(places, "int"), lambda place: F.get("bins", place).cast("double")))
-
-
 def _stored_tree(shape: DecisionTreeRegressionModel, inputs: Sequence[BinnedInput], leaves: list[float]) -> Tree:
     """PySpark shows a tree's nodes only in its text form. That lists them in preorder, as leaves are numbered."""
     nodes, splits, leaf_codes = iter(_NODE.findall(shape.toDebugString)), [], count(-1, -1)

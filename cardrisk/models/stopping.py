@@ -53,7 +53,8 @@ def stop_early(
     """
     supply, taken, checkups = iter(trees), [], []
     best_round, best_auc = 1, -math.inf
-    rows = valid.select("label", input_vector(valid, TreeModel(features, [])).alias("inputs"), F.lit([0.0]).alias("margins"))
+    inputs = input_vector(valid, TreeModel(features, []))
+    rows = valid.select("label", inputs.alias("inputs"), F.lit([0.0]).alias("margins"))
     while (wanted := best_round + patience - len(taken)) > 0:
         if not (new := list(islice(supply, math.ceil(wanted / batch) * batch))):
             break

@@ -93,7 +93,8 @@ def exact_cuts(df: DataFrame, columns: Sequence[str], parts: int) -> dict[str, l
         .groupBy("place", moved.alias("value"))
         .agg(F.count("*").alias("copies"))
     )
-    cuts = ranked(stage(counts), ["place"]).groupBy("place").agg(F.array(*(value_at(place_of(k, parts)) for k in steps)))
+    at_places = F.array(*(value_at(place_of(k, parts)) for k in steps))
+    cuts = ranked(stage(counts), ["place"]).groupBy("place").agg(at_places)
     return {columns[place]: values for place, values in cuts.collect()}
 
 

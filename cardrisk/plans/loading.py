@@ -34,7 +34,8 @@ def ingest_csv(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     """
     target = output_folder(spark, out)
     source = DataFolder(spark, data_dir).path(LINES)
-    return load_csv(spark, source, target.path(PAYMENTS), target.path("quarantine"), target.path(DECISIONS)).payments.drop(*ORIGIN)
+    load = load_csv(spark, source, target.path(PAYMENTS), target.path("quarantine"), target.path(DECISIONS))
+    return load.payments.drop(*ORIGIN)
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

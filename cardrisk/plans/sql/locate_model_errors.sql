@@ -16,7 +16,9 @@ WITH judged AS (
 ),
 deciles AS (
     SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS edges
-    FROM (SELECT feature, list(x ORDER BY x) AS sorted FROM judged WHERE side = 'baseline' AND x IS NOT NULL GROUP BY ALL)
+    FROM (
+        SELECT feature, list(x ORDER BY x) AS sorted FROM judged WHERE side = 'baseline' AND x IS NOT NULL GROUP BY ALL
+    )
 ),
 outcomes AS (
     SELECT {side: side, feature: feature, band: band, edge: if(band < 0, NULL, edges[band + 1])} AS grp, fraud, is_fraud

@@ -72,7 +72,8 @@ class CardHistory:
         def in_cells(rows: DataFrame, how: str) -> DataFrame:
             return lookup(rows.withColumn("hour", clock.hour_start("ts")), cells, _CELL, how, count).drop("hour")
 
-        return in_cells(self.payments.read(lambda scan: in_cells(scan.filter(scan["day"].isin(days)), "left_semi")), "inner")
+        stored = self.payments.read(lambda scan: in_cells(scan.filter(F.col("day").isin(days)), "left_semi"))
+        return in_cells(stored, "inner")
 
     def _catch_up(self) -> None:
         """Sum the hours again that have been written to. The totals' last load is named after the write it covers."""

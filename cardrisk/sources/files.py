@@ -75,4 +75,5 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         overwrite = spark.sparkContext._gateway.new_array(option, 1)
         overwrite[0] = option.OVERWRITE
         contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
-        contexts.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration()).rename(source, target, overwrite)
+        context = contexts.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(source, target, overwrite)

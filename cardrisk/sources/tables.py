@@ -78,7 +78,8 @@ class Table:
             folded = self._merged(state, state["commits"][-self.fold :])
             self._write(folded, _Change(state, state["commits"][: -self.fold], facts={"level": level + 1}))
             state = self._state()
-        return self._write(rows, _Change(state, state["commits"] if state else [], load, {"level": 0 if state else None}))
+        change = _Change(state, state["commits"], load, {"level": 0}) if state else _Change(None, [], load)
+        return self._write(rows, change)
 
     def replace_part(self, rows: DataFrame, part: str, content: str) -> None:
         """Put `rows` in place of those last written as `part`. `content` says what they were computed from."""

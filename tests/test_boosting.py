@@ -59,7 +59,7 @@ def test_each_split_is_the_best_for_the_errors_left_by_the_trees_before(spark):
     for tree in trees:
         g, h = gradients(y, margins)
         sides = {(f, float(v)): x[:, f] <= v for f in range(3) for v in range(8)}
-        gain = {split: sum(g[side].sum() ** 2 / h[side].sum() for side in (left, ~left)) for split, left in sides.items()}
+        gain = {cut: sum(g[side].sum() ** 2 / h[side].sum() for side in (left, ~left)) for cut, left in sides.items()}
         assert (tree.split_feature[0], tree.split_value[0]) == max(gain, key=gain.get)
         margins += tree.outputs(x.T)
     assert len({tree.split_feature[0] for tree in trees}) == 3

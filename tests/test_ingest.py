@@ -66,7 +66,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_files_of_the_same_name_in_two_folders_each_keep_their_header(spark, tmp_path):
-    delivery = {"mon/tx.csv": "Amount,Class\n1,0", "tu e+/tx.csv": "Class,Amount\n0,2", "tu e+/z.csv": "amount,class\n3,1"}
+    delivery = {"mon/tx.csv": "Amount,Class\n1,0", "tu e+/tx.csv": "Class,Amount\n0,2"}
+    delivery["tu e+/z.csv"] = "amount,class\n3,1"
     for name, text in delivery.items():
         (tmp_path / "land" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "land" / name).write_text(text)

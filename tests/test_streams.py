@@ -75,7 +75,7 @@ def test_the_dashboard_follows_from_the_service_log(spark, tiny_dir, tmp_path):
             max(state) FILTER (alert = 'FraudSpike') AS fraud_spike,
             max(state) FILTER (alert = 'HighLatencyP95') AS high_latency
         FROM (
-            SELECT alert, eval_ts, state, lag(state, 1, 'inactive') OVER (PARTITION BY alert ORDER BY eval_ts) AS earlier
+            SELECT *, lag(state, 1, 'inactive') OVER (PARTITION BY alert ORDER BY eval_ts) AS earlier
             FROM ({statement("shared/alert_states")})
         ) LEFT JOIN ({statement("stream_window_metrics")}) USING (eval_ts)
         GROUP BY eval_ts HAVING count(n_decisions) > 0 OR bool_or(state <> earlier)"""

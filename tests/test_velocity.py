@@ -160,7 +160,8 @@ def test_loads_in_any_order_end_equal_to_a_full_build(spark, tmp_path):
 
 
 def test_a_small_load_on_time_does_not_window_a_busy_cards_history_again(spark, tmp_path, monkeypatch):
-    rows, table = [payment(id, 120 * id, amount=id % 7) for id in range(9000)], features.feature_store(spark, str(tmp_path))
+    rows = [payment(id, 120 * id, amount=id % 7) for id in range(9000)]
+    table = features.feature_store(spark, str(tmp_path))
     features.merge_payments(table, frame(spark, rows[:-3], PAYMENTS))
     windowed = []
     monkeypatch.setattr(features, "with_velocity", lambda df: windowed.append(df.count()) or with_velocity(df))
