@@ -48,6 +48,20 @@ def group_equal(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[len(rows) > 0], ~same]))
 
 
+def packed(table: np.ndarray) -> bytes:
+    """Places or findings, compressed: document ids as differences, and all numbers byte by byte."""
+    steps = table.astype("<i8", order="C")
+    steps[:, DOC] = np.diff(steps[:, DOC], prepend=0)
+    return zstandard.compress(steps.view(np.uint8).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The reverse of `packed`."""
+    table = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8 * len(FINDINGS), -1).T.copy().view("<i8")
+    table[:, DOC] = np.cumsum(table[:, DOC])
+    return table
+
+
 def _least_in_group(values: np.ndarray, begins: np.ndarray) -> np.ndarray:
     return np.repeat(np.minimum.reduceat(values, begins), np.diff(begins, append=len(values)))
 
@@ -76,8 +90,8 @@ class Suffixes:
         """One or more lists end to end."""
         return cls(np.concatenate([p.places for p in parts]), np.concatenate([p.contexts for p in parts]))
 
-    def combine(self) -> tuple["Suffixes", np.ndarray]:
-        """Keep the first of suffixes with the very same windows, and return findings for the others.
+    def combine(self) -> tuple[np.ndarray, np.ndarray]:
+        """Of suffixes with the very same windows, the positions of all but the first, and a finding for each.
 
         This is done before the shuffle, so a passage that many documents share is sent once and not once for each.
         """
@@ -89,7 +103,7 @@ class Suffixes:
         is_echo = ~is_later & (order != leaders) & (places[:, VARIANT] == self.places[leaders, VARIANT])
         echo_of = np.where(is_echo, self.places[leaders, AT] + places[:, FIRST], -1)
         found = _findings(places, places[:, FIRST], places[:, LAST] - places[:, FIRST] + 1, echo_of)
-        return self.take(np.sort(order[~(is_later | is_echo)])), found[is_later | is_echo]
+        return order[is_later | is_echo], found[is_later | is_echo]
 
 
 @dataclass(frozen=True)
@@ -175,16 +189,12 @@ class Windows:
         return _findings(places[owner[hits[runs]]], offset[hits[runs]], np.diff(runs, append=len(hits)))
 
     def to_bytes(self, suffixes: Suffixes) -> tuple[bytes, bytes]:
-        """The places, as differences and byte by byte, and the covered bytes, both compressed."""
-        steps = suffixes.places.astype("<i8")
-        steps[:, DOC] = np.diff(steps[:, DOC], prepend=0)
-        text = suffixes.contexts[self.covered(suffixes.places)]
-        return zstandard.compress(steps.view(np.uint8).T.tobytes(), 1), zstandard.compress(text, 3)
+        """The places and the covered bytes, both compressed."""
+        return packed(suffixes.places), zstandard.compress(suffixes.contexts[self.covered(suffixes.places)], 3)
 
     def from_bytes(self, places: bytes, text: bytes) -> Suffixes:
         """The reverse of `to_bytes`."""
-        found = np.frombuffer(zstandard.decompress(places), np.uint8).reshape(5 * 8, -1).T.copy().view("<i8")
-        found[:, DOC] = np.cumsum(found[:, DOC])
+        found = unpacked(places)
         contexts = np.zeros((len(found), self.width), np.uint8)
         contexts[self.covered(found)] = np.frombuffer(zstandard.decompress(text), np.uint8)
         return Suffixes(found, contexts)

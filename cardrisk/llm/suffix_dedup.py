@@ -14,20 +14,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from cardrisk.llm.suffix_arrays import DOC, FINDINGS, Family, Suffixes, Windows, digests
+from cardrisk.llm.suffix_arrays import DOC, FINDINGS, Family, Suffixes, Windows, digests, packed, unpacked
 from cardrisk.llm.texts import joined_bytes, portions, ranges
 from cardrisk.runtime import stage_and_release
 from cardrisk.schemas import DataError
 from cardrisk.sources import files
 
-# A shard's rows hold suffixes of a stored level from 0 up, suffixes that are new, or findings.
+# A row holds suffixes of a stored level from 0 up, suffixes that are new, or a finding.
 _NEW, _FOUND = -1, -2
-_PARCELS = "shard int, level int, places binary, text binary"
-_RESULTS = f"level int, places binary, text binary, {', '.join(f'{name} long' for name in FINDINGS)}"
+_SUFFIXES = {"level": pa.int32(), "places": pa.binary(), "text": pa.binary()}
+_PARCELS = pa.schema({"shard": pa.int32(), **_SUFFIXES, "found": pa.binary()})
+_RESULTS = pa.schema(_SUFFIXES | dict.fromkeys(FINDINGS, pa.int64()))
 _CUT = "struct<removed: array<struct<start: long, end: long>>, kept: binary>"
 
 _PORTION_BYTES = 2**21
@@ -88,7 +89,7 @@ class SuffixIndex:
         if state["min_bytes"] != self.settings.min_bytes:
             raise DataError(f"the index at {self.path} is for strings of {state['min_bytes']} bytes")
         texts, layout = _plan(docs, self.settings, state["suffixes"], state["hot"])
-        parcels, reader = layout.deal_texts(texts), self.spark.read.schema(_RESULTS)
+        parcels, reader = layout.deal_texts(texts), self.spark.read.schema(from_arrow_schema(_RESULTS))
         for level, folder in self.levels().items():
             if files.exists(self.spark, folder):
                 parcels = parcels.union(layout.deal_level(reader.parquet(folder), level))
@@ -163,7 +164,11 @@ class _Layout:
 
     def deal_texts(self, texts: DataFrame) -> DataFrame:
         """The suffixes of new texts, in parcels for their shards."""
-        return texts.dropna().mapInArrow(lambda batches: self._deal(_sample(batches, self.windows), _NEW), _PARCELS)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return self._deal(_sample(batches, self.windows), _NEW)
+
+        return texts.dropna().mapInArrow(deal, from_arrow_schema(_PARCELS))
 
     def deal_level(self, stored: DataFrame, level: int) -> DataFrame:
         """The suffixes of a stored level, in parcels for their shards, of which there may by now be more."""
@@ -172,7 +177,7 @@ class _Layout:
             rows = (row for batch in batches for row in zip(batch["places"], batch["text"]))
             return self._deal((self.windows.from_bytes(places.as_py(), text.as_py()) for places, text in rows), level)
 
-        return stored.select("places", "text").mapInArrow(deal, _PARCELS).filter(F.col("level") == level)
+        return stored.select("places", "text").mapInArrow(deal, from_arrow_schema(_PARCELS))
 
     def _is_hot(self, suffixes: Suffixes) -> np.ndarray:
         anchors = digests(self.windows.anchors(suffixes))
@@ -191,74 +196,79 @@ class _Layout:
             yield self._parcels(held, level)
 
     def _parcels(self, held: list[Suffixes], level: int) -> pa.RecordBatch:
-        """Empty `held` into one parcel per shard, and one with what combining has found."""
+        """Empty `held` into one parcel per shard.
+
+        What combining finds goes to the shard of its suffix. A task that is run again may combine other suffixes, and
+        each shard then still hears of every suffix once, whichever attempt it reads.
+        """
         suffixes = Suffixes.joined(held)
         held.clear()
-        suffixes, found = suffixes.combine()
         routes, is_hot = digests(self.windows.anchors(suffixes)), self._is_hot(suffixes)
         routes[is_hot] = digests(suffixes.contexts[is_hot])
         shards = ((routes >> 32) % self.shards).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shards, kind="stable")
-        rows = [
-            (int(shards[own[0]]), level, *self.windows.to_bytes(suffixes.take(own)))
-            for own in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)
-        ]
-        found = found[np.lexsort([found[:, FINDINGS.index("start")], found[:, 0]])]
-        rows.append((int(routes.sum()) % self.shards, _FOUND, zstandard.compress(found.T.tobytes()), None))
-        types = {"shard": pa.int32(), "level": pa.int32(), "places": pa.binary(), "text": pa.binary()}
-        return pa.record_batch(list(map(list, zip(*rows))), pa.schema(types))
+        combined, found = suffixes.combine()
+        finding_of = np.full(len(suffixes), -1)
+        finding_of[combined] = np.arange(len(combined))
+
+        order, parcels = np.argsort(shards, kind="stable"), []
+        for own in np.split(order, np.flatnonzero(np.diff(shards[order])) + 1):
+            findings = finding_of[own]
+            places, text = self.windows.to_bytes(suffixes.take(own[findings < 0]))
+            parcels.append((int(shards[own[0]]), level, places, text, packed(found[findings[findings >= 0]])))
+        return pa.record_batch(list(map(list, zip(*parcels))), _PARCELS)
 
     def scan(self, parcels: DataFrame, stored_levels: Sequence[int] = (), store: bool = False) -> DataFrame:
         """Add the batches to each shard's family. Returns the findings, and with `store` the levels that are new."""
-        types = {"level": pa.int32(), "places": pa.binary(), "text": pa.binary()} | dict.fromkeys(FINDINGS, pa.int64())
-
-        def result(level: int, rows: int, columns: dict) -> pa.RecordBatch:
-            nulls = {name: pa.nulls(rows, kind) for name, kind in types.items()}
-            return pa.record_batch(nulls | columns | {"level": np.full(rows, level, np.int32)}, pa.schema(types))
-
-        def findings(table: np.ndarray) -> pa.RecordBatch:
-            return result(_FOUND, len(table), dict(zip(FINDINGS, table.T)))
 
         def scan_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts, levels = [], []
-            for level, places, text in (row for batch in batches for row in zip(*batch.columns[1:])):
-                if level.as_py() == _FOUND:
-                    columns = np.frombuffer(zstandard.decompress(places.as_py()), np.int64)
-                    yield findings(columns.reshape(len(FINDINGS), -1).T)
-                else:
-                    parts.append(self.windows.from_bytes(places.as_py(), text.as_py()))
-                    levels.append(level.as_py())
-            if not parts:
-                return
-            suffixes, levels = Suffixes.joined(parts), np.repeat(levels, list(map(len, parts)))
-            parts.clear()
-            family, batch_numbers = Family(self.windows, suffixes), np.searchsorted(self.last_ids, suffixes.places[:, DOC])
-            for level in stored_levels:
-                family.restore(level, np.flatnonzero(levels == level))
-            restored = dict(family.levels)
-            for number in range(len(self.last_ids) + 1):
-                if found := family.add(np.flatnonzero((levels == _NEW) & (batch_numbers == number))):
-                    yield findings(np.concatenate(found))
-            for level, array in family.levels.items():
-                if store and array is not restored.get(level):
-                    for first in range(0, len(array.rows), _SUFFIXES_PER_ROW):
-                        places, text = self.windows.to_bytes(suffixes.take(array.rows[first : first + _SUFFIXES_PER_ROW]))
-                        yield result(level, 1, {"places": [places], "text": [text]})
-
-        return parcels.repartitionById(self.shards, "shard").mapInArrow(scan_shard, _RESULTS)
+            for batch in batches:
+                yield _finding_rows([unpacked(found.as_py()) for found in batch["found"]])
+                parts += map(self.windows.from_bytes, batch["places"].to_pylist(), batch["text"].to_pylist())
+                levels += batch["level"].to_pylist()
+            if parts:
+                suffixes, levels = Suffixes.joined(parts), np.repeat(levels, list(map(len, parts)))
+                parts.clear()
+                yield from self._grow_family(suffixes, levels, stored_levels, store)
+
+        return parcels.repartitionById(self.shards, "shard").mapInArrow(scan_shard, from_arrow_schema(_RESULTS))
+
+    def _grow_family(
+        self, suffixes: Suffixes, levels: np.ndarray, stored_levels: Sequence[int], store: bool
+    ) -> Iterator[pa.RecordBatch]:
+        family = Family(self.windows, suffixes)
+        for level in stored_levels:
+            family.restore(level, np.flatnonzero(levels == level))
+        restored, batch_numbers = dict(family.levels), np.searchsorted(self.last_ids, suffixes.places[:, DOC])
+        for number in range(len(self.last_ids) + 1):
+            if found := family.add(np.flatnonzero((levels == _NEW) & (batch_numbers == number))):
+                yield _finding_rows(found)
+
+        changed = {level: array.rows for level, array in family.levels.items() if array is not restored.get(level)}
+        for level, rows in changed.items() if store else ():
+            for first in range(0, len(rows), _SUFFIXES_PER_ROW):
+                places, text = self.windows.to_bytes(suffixes.take(rows[first : first + _SUFFIXES_PER_ROW]))
+                yield pa.RecordBatch.from_pylist([{"level": level, "places": places, "text": text}], _RESULTS)
+
+
+def _finding_rows(tables: list[np.ndarray]) -> pa.RecordBatch:
+    found = np.concatenate(tables)
+    nothing = pa.nulls(len(found), pa.binary())
+    return pa.record_batch([np.full(len(found), _FOUND, np.int32), nothing, nothing, *found.T], _RESULTS)
 
 
 def _cut(texts: DataFrame, found: DataFrame, min_bytes: int) -> DataFrame:
     """Apply the findings. A document has at most one per window, and only those that have any pass through Python."""
 
+    def cut_one(text: pa.BinaryScalar, findings: pa.ListScalar) -> tuple | None:
+        if not findings.is_valid:
+            return None
+        return _cut_text(text.as_py(), *(field.to_numpy() for field in findings.values.flatten()), min_bytes)
+
     @F.arrow_udf(_CUT)
     def cut_repeats(texts: pa.Array, findings: pa.Array) -> pa.Array:
-        span = pa.struct({"start": pa.int64(), "end": pa.int64()})
-        rows = (
-            _cut_text(text.as_py(), *(field.to_numpy() for field in own.values.flatten()), min_bytes) if own.is_valid else None
-            for text, own in zip(texts, findings)
-        )
-        return pa.array(list(rows), pa.struct({"removed": pa.list_(span), "kept": pa.binary()}))
+        spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+        return pa.array(list(map(cut_one, texts, findings)), pa.struct({"removed": spans, "kept": pa.binary()}))
 
     keys = ["doc_id", "variant"]
     per_text = found.groupBy(*keys).agg(F.collect_list(F.struct("start", "windows", "echo_of")).alias("findings"))
