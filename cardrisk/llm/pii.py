@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import constants, let
 from cardrisk.functions.numbers import logistic, or_zero
-from cardrisk.llm.pii_candidates import BASE_KINDS, candidates
+from cardrisk.llm.pii_candidates import CERTAIN_KINDS, candidates
 from cardrisk.llm.pii_labelers import LABELERS, ballot
 from cardrisk.llm.texts import whole_text
 from cardrisk.llm.weak_labels import LabelModel, fit_logistic
@@ -63,7 +63,7 @@ class SpanClassifier:
         trained on. Without any candidate, every labeler is trusted alike.
         """
         spans = docs.select(F.explode(candidates(whole_text())).alias("span"))
-        voted = spans.filter(~F.col("span.kind").isin(*BASE_KINDS)).select(_slots(F.col("span")).alias("slots"))
+        voted = spans.filter(~F.col("span.kind").isin(*CERTAIN_KINDS)).select(_slots(F.col("span")).alias("slots"))
         examples = stage(voted.groupBy("slots").count())
 
         counts, log_odds, label_models = np.zeros(_BALLOT_SLOTS), np.zeros(_BALLOT_SLOTS + _HASHED_SLOTS), {}
@@ -81,12 +81,12 @@ class SpanClassifier:
         return cls(label_models, weights)
 
     def accepted(self, proposed: Column, threshold: float = THRESHOLD) -> Column:
-        """Of an array of candidates, those whose `score` reaches the threshold. A base span scores 1."""
+        """Of an array of candidates, those whose `score` reaches the threshold. One of a certain kind scores 1."""
         weights = constants(self.weights.round(6))
 
         def scored(span: Column) -> Column:
             margin = F.aggregate(_slots(span), F.lit(0.0), lambda total, slot: total + F.get(weights, slot))
-            score = F.when(span["kind"].isin(*BASE_KINDS), 1.0).otherwise(logistic(margin))
+            score = F.when(span["kind"].isin(*CERTAIN_KINDS), 1.0).otherwise(logistic(margin))
             return F.struct(*(span[field].alias(field) for field in ("start", "end", "kind")), score.alias("score"))
 
         return F.filter(F.transform(proposed, scored), lambda span: span["score"] >= threshold)

@@ -7,18 +7,23 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spans of the base kinds are personal data by their form alone. Those of the others are put to a vote.
+# Spans of the base kinds are personal data by their form alone. So is an adjoining one: a base span that showed only
+# once its neighbour was set aside, such as a card number right after an IP address. All others are put to a vote.
 BASE_KINDS = ("email", "ip", "card", "phone")
-VOTED_KINDS = ("name", "address", "number", "secret", "spelled_email")
-KINDS = (*BASE_KINDS, *VOTED_KINDS)
+CERTAIN_KINDS = (*BASE_KINDS, "adjoining")
+KINDS = (*CERTAIN_KINDS, "name", "address", "number", "secret", "spelled_email")
 
-_CONTEXT_CHARS = 40
+Span = tuple[int, int, str]
+
+# The characters on either side of a span that labelers see.
+_CONTEXT = 40
 _SCHEMA = "array<struct<start: long, end: long, kind: string, text: string, before: string, after: string>>"
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 _EMAIL_AT_WORD = re.compile(r"(?<![A-Za-z0-9._%+-])" + _EMAIL.pattern)
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+_UNBROKEN_CARD = re.compile(r"(?<![\w.])[0-9]{14,19}+(?!\w)")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DIGIT = re.compile(r"[0-9]")
@@ -54,37 +59,54 @@ def _digits(match: re.Match) -> str:
     return "".join(filter(str.isdigit, match[0]))
 
 
-def _matches(text: str) -> Iterator[tuple[str, re.Match]]:
-    """The base kinds first, then the others, the more specific before the less. Most texts need few of the scans."""
+def _is_card(match: re.Match) -> bool:
+    return 14 <= len(digits := _digits(match)) <= 19 and passes_luhn(digits)
+
+
+def _base_spans(text: str, has_digit: bool = True) -> Iterator[Span]:
     if "@" in text:
-        yield from (("email", match) for match in _emails(text))
-    if _DIGIT.search(text):
-        yield from (("ip", match) for match in _IP.finditer(text) if _is_ip(match))
-        for match in _CARD.finditer(text):
-            if 14 <= len(digits := _digits(match)) <= 19 and passes_luhn(digits):
-                yield "card", match
-        yield from (("phone", match) for match in _PHONE.finditer(text) if 10 <= len(_digits(match)) <= 15)
-        for kind, pattern in (("secret", _SECRET), ("number", _NUMBER), ("address", _ADDRESS)):
-            yield from ((kind, match) for match in pattern.finditer(text))
+        yield from ((*match.span(), "email") for match in _emails(text))
+    if has_digit:
+        yield from ((*match.span(), "ip") for match in _IP.finditer(text) if _is_ip(match))
+        yield from ((*match.span(), "card") for match in _CARD.finditer(text) if _is_card(match))
+        yield from ((*match.span(), "phone") for match in _PHONE.finditer(text) if 10 <= len(_digits(match)) <= 15)
+
+
+def _loose_spans(text: str, has_digit: bool) -> Iterator[Span]:
+    patterns = {"name": _NAME}
+    if has_digit:
+        patterns |= {"secret": _SECRET, "number": _NUMBER, "address": _ADDRESS}
     if "dot " in text or "dot]" in text or "dot)" in text:
-        yield from (("spelled_email", match) for match in _SPELLED_EMAIL.finditer(text))
-    yield from (("name", match) for match in _NAME.finditer(text))
+        patterns["spelled_email"] = _SPELLED_EMAIL
+    return ((*match.span(), kind) for kind, pattern in patterns.items() for match in pattern.finditer(text))
+
+
+def _blanked(text: str, spans: list[Span]) -> str:
+    parts, done = [], 0
+    for start, end, _ in sorted(spans):
+        parts += [text[done:start], "\0" * (end - max(start, done))]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
 
 
 def find_candidates(text: str) -> list[tuple[int, int, str, str, str, str]]:
     """Start, end, kind, the span's text and what stands before and after it, by start and then in order of `KINDS`.
 
-    A span of a voted kind is left out if it touches a base span.
+    Spans of the voted kinds are sought between the certain ones. Most texts need few of the scans.
     """
-    found, settled = [], set()
-    for kind, match in _matches(text):
-        start, end = match.span()
-        if kind in BASE_KINDS:
-            settled.update(range(start, end))
-        if kind in BASE_KINDS or settled.isdisjoint(range(start, end)):
-            before, after = text[max(0, start - _CONTEXT_CHARS) : start], text[end : end + _CONTEXT_CHARS]
-            found.append((start, end, kind, match[0], before, after))
-    return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
+    has_digit = bool(_DIGIT.search(text))
+    spans = list(_base_spans(text, has_digit))
+    rest = _blanked(text, spans)
+    cards = filter(_is_card, _UNBROKEN_CARD.finditer(rest)) if has_digit else ()
+    hidden = [(*match.span(), "card") for match in cards]
+    while hidden or (spans and (hidden := list(_base_spans(rest)))):
+        spans += [(start, end, "adjoining") for start, end, _ in hidden]
+        rest, hidden = _blanked(rest, hidden), []
+    spans += _loose_spans(rest, has_digit)
+    return [
+        (start, end, kind, text[start:end], text[max(0, start - _CONTEXT) : start], text[end : end + _CONTEXT])
+        for start, end, kind in sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))
+    ]
 
 
 def candidates(text: Column) -> Column:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cardrisk.llm import pii, queries
-from cardrisk.llm.pii_candidates import BASE_KINDS, find_candidates
+from cardrisk.llm.pii_candidates import BASE_KINDS, CERTAIN_KINDS, find_candidates
 from cardrisk.llm.weak_labels import LabelModel
 from tests.llm.corpus import documents, in_order, prose, stored_rows, tuples, with_clashing_columns, with_odd_rows
 
@@ -26,6 +26,8 @@ MASKED = {
     "🙂 Write to ann@example.org or 10.0.0.1.": "🙂 Write to [EMAIL] or [IP].",
     "+4111 1111 1111 14, 1.2.3.4@example.org1.2.3.4": "[PHONE], [EMAIL]",
     "4111-1111-1111-1111": "[CARD]",
+    "10.0.0.1 4111 1111 1111 1111": "[IP] [ADJOINING]",
+    "4111111111111111 4111111111111111": "[ADJOINING] [ADJOINING]",
     "as Dr. Maria Garcia said": "as Dr. [NAME] said",
     "please call (212) 555-0187 today": "please call [NUMBER] today",
     "ssn: 078-05-1120": "ssn: [NUMBER]",
@@ -57,8 +59,10 @@ def plain_base_spans(text: str) -> list[tuple[int, int, str]]:
 
 @settings(max_examples=1500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
-def test_base_spans_equal_those_of_the_plain_patterns(text):
+def test_base_spans_equal_those_of_the_plain_patterns_and_masking_uncovers_no_more(text):
     assert [span[:3] for span in find_candidates(text) if span[2] in BASE_KINDS] == plain_base_spans(text)
+    certain = {at for span in find_candidates(text) if span[2] in CERTAIN_KINDS for at in range(*span[:2])}
+    assert not plain_base_spans("".join("#" if at in certain else sign for at, sign in enumerate(text)))
 
 
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "1 ", "a@", "+1", "Aa ", "A", "a-", "x at "])
@@ -113,5 +117,7 @@ def test_the_query_on_sample_data(spark, sample_dir):
         listed = [f"{kind}:{start}:{end}" for start, end, kind in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in BASE_KINDS] == [sum(s[2] == kind for s in spans) for kind in BASE_KINDS]
-        assert [span for span in row.spans.split(",") if span and not span.startswith("secret")] == listed
+        assert [span for span in row.spans.split(",") if span in listed] == listed
+        for kind, start, end in (span.split(":") for span in row.spans.split(",") if span and span not in listed):
+            assert kind == "secret" or (kind == "adjoining" and plain_base_spans(doc["text"][int(start) : int(end)]))
     assert not found
