@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cardrisk.functions.columns import let
 from cardrisk.functions.numbers import draw, or_zero
 from cardrisk.llm.block_max import BlockMaxIndex, unit_vector
 from cardrisk.llm.calibration import Isotonic, binary_labels
@@ -25,6 +26,7 @@ from cardrisk.schemas import DataError
 _NEIGHBOURS = "array<struct<doc_id: long, cosine: double, label: int>>"
 # A neighbour's vote weighs cosine / (distance + _SOFTENING). One more vote, of weight 1, is always for "harmless".
 _SOFTENING = 0.1
+_MIN_HASHES = 4
 
 
 @dataclass(frozen=True)
@@ -36,6 +38,7 @@ class NeighbourSettings:
         max_examples: The bound on the sample of labelled documents, which is drawn by a hash of their ids.
         max_terms: The most words in the vocabulary.
         min_evidence: The G statistic that a word needs. The default is a one-in-ten-thousand chance.
+        min_lift: How many times as common in toxic examples it must be, since large samples make trifles significant.
         max_indexed_words: The fit fails if the examples hold more occurrences of the vocabulary than this.
         seed: Fixes the sample.
     """
@@ -44,6 +47,7 @@ class NeighbourSettings:
     max_examples: int = 50_000
     max_terms: int = 4096
     min_evidence: float = 15.14
+    min_lift: float = 4.0
     max_indexed_words: int = 10_000_000
     seed: int = 42
 
@@ -55,14 +59,15 @@ def score_toxicity(
 
     Returns `doc_id`, `score`, the probability of label 1, the raw `vote`, and as evidence the vocabulary `terms` in
     the text and its `neighbours`, nearest first and the lower id first among equals. Document frequencies cover all
-    documents. Votes are calibrated on the examples, each judged as if it had not been there.
+    documents. Near copies among the examples count once. Votes are calibrated on the examples, each judged as if it
+    had not been there.
 
     A text without any term, such as an empty one, scores as such examples do. With one class every score is that
     class, and without examples it is 0.5. See `binary_labels` for null and repeated labels.
     """
     sample = binary_labels(labels, column).orderBy(draw(settings.seed, "doc_id")).limit(settings.max_examples)
-    sample = F.broadcast(stage(sample))
     texts = docs.select("doc_id", whole_text().alias("text"))
+    sample = F.broadcast(stage(_without_copies(texts.join(F.broadcast(sample), "doc_id"))))
     vocabulary = telling_words(texts.join(sample, "doc_id"), settings)
     terms = [row.term for row in vocabulary]
     in_vocabulary = F.filter(words(F.col("text")), lambda word: word.isin(terms))
@@ -85,6 +90,30 @@ def score_toxicity(
     )
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """`doc_id` and `label` of the examples that have the least id under each of their minimum hashes.
+
+    Forty copies of one toxic text are one piece of evidence. Counted as forty, all of its words would look toxic.
+    """
+
+    def shingles(all_words: Column) -> Column:
+        return F.transform(all_words, lambda _, at: F.xxhash64(*(F.get(all_words, at + i) for i in range(5))))
+
+    def minima(hashes: Column) -> Column:
+        seeds = F.lit(list(range(_MIN_HASHES)))
+        return F.transform(seeds, lambda seed: F.array_min(F.transform(hashes, lambda one: F.xxhash64(one, seed))))
+
+    return (
+        examples.select("doc_id", "label", F.posexplode(let(let(words(F.col("text")), shingles), minima)))
+        .groupBy("label", "pos", "col")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .groupBy("doc_id", "label")
+        .count()
+        .filter(F.col("count") >= _MIN_HASHES)
+        .drop("count")
+    )
+
+
 def telling_words(examples: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> list[Row]:
     """The words that are significantly more common in examples with label 1, the most telling first.
 
@@ -98,7 +127,8 @@ def telling_words(examples: DataFrame, settings: NeighbourSettings = NeighbourSe
 
         cells = entropy_terms(with_one, with_zero, ones - with_one, total - ones - with_zero, total)
         margins = entropy_terms(with_one + with_zero, total - with_one - with_zero, ones, total - ones)
-        return F.when(with_one * (total - ones) > with_zero * ones, 2 * (cells - margins)).otherwise(0.0)
+        is_lifted = with_one * (total - ones) > settings.min_lift * with_zero * ones
+        return F.when(is_lifted, 2 * (cells - margins)).otherwise(0.0)
 
     with_one, with_zero = F.sum("label"), F.sum(1 - F.col("label"))
     return (

@@ -14,7 +14,7 @@ from cardrisk.llm.calibration import Isotonic
 from cardrisk.llm.quality import FourierFeatures, KernelSettings, QualityModel, document_statistics, score_quality
 from cardrisk.llm.toxicity import NeighbourSettings, score_toxicity
 from cardrisk.schemas import DataError
-from tests.llm.corpus import documents, prose, stored_rows, tuples, with_clashing_columns, with_odd_rows
+from tests.llm.corpus import documents, edited, prose, stored_rows, tuples, with_clashing_columns, with_odd_rows
 from tests.support import pairwise_auc, rows_of
 
 INSULTS = ["blockhead", "dolt", "nitwit", "oaf", "twerp"]
@@ -55,7 +55,8 @@ def test_too_little_to_learn_from_gives_a_constant(spark, score, rows, marks, ex
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "least_auc"), [(queries.quality_scores, "quality", 0.95), (queries.toxicity_scores, "toxic", 0.93)]
+    ("query", "column", "least_auc"),
+    [(queries.quality_scores, "quality", 0.95), (queries.toxicity_scores, "toxic", 0.93)],
 )
 def test_held_out_documents_are_classified_well(spark, data_root, query, column, least_auc):
     folder = str(data_root / "sf0.1")
@@ -80,7 +81,8 @@ def test_random_features_approximate_the_gaussian_kernel():
 
 
 def test_summed_normal_equations_give_the_direct_ridge_solution(spark):
-    examples = document_statistics(documents(spark, ROWS, 5)).withColumn("label", (F.col("doc_id") % 3 == 0).cast("int"))
+    label = (F.col("doc_id") % 3 == 0).cast("int")
+    examples = document_statistics(documents(spark, ROWS, 5)).withColumn("label", label)
     model, rows = QualityModel.fit(examples, KernelSettings(features=32)), rows_of(examples)
     z, y = model.features.of(np.array([r["statistics"] for r in rows])), np.array([r["label"] for r in rows])
     assert model.weights == pytest.approx(np.linalg.solve(z.T @ z + 0.5 * np.eye(32), z.T @ (y - y.mean())))
@@ -104,7 +106,7 @@ def test_block_maxima_skip_blocks_but_no_neighbour(monkeypatch):
 def test_evidence_is_the_nearest_examples_by_plain_tf_idf(spark):
     bags = [Counter(word for word in text.split() if word in INSULTS) for _, text in ROWS]
     idf = {word: 1 + math.log((1 + len(bags)) / (1 + sum(word in bag for bag in bags))) for word in INSULTS}
-    dense = np.array([[(1 + math.log(bag[word])) * idf[word] if word in bag else 0 for word in INSULTS] for bag in bags])
+    dense = np.array([[(1 + math.log(bag[w])) * idf[w] if w in bag else 0 for w in INSULTS] for bag in bags])
     dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
     for row in rows_of(score_toxicity(documents(spark, ROWS), some_labels(spark), "mark")):
         cosines = (dense[:180] @ dense[row["doc_id"]]).round(12)
@@ -114,6 +116,13 @@ def test_evidence_is_the_nearest_examples_by_plain_tf_idf(spark):
         assert [one["cosine"] for one in row["neighbours"]] == pytest.approx(cosines[nearest])
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    rows = ROWS + [(1000 + i, edited(prose(999, 300), i) + " dolt") for i in range(40)]
+    marks = labels(spark, [(i, int(i % 3 == 0 or i >= 1000)) for i, _ in rows])
+    scored = score_toxicity(documents(spark, rows), marks, "mark").collect()
+    assert {term for row in scored for term in row.terms} == set(INSULTS)
+
+
 def test_the_index_keeps_to_its_bounds(spark):
     docs = documents(spark, ROWS)
     scored = score_toxicity(docs, some_labels(spark), "mark", NeighbourSettings(neighbours=999, max_examples=90))
