@@ -104,6 +104,7 @@ def condensed_counts(
     detail: Detail,
     periods: int | None = None,
     few_values: int = 0,
+    baseline_rows: int | None = None,
 ) -> DataFrame:
     """Staged paired counts from which the statistic that `detail` was made for comes out exactly.
 
@@ -117,6 +118,7 @@ def condensed_counts(
         periods: If given, `current` has an integer column `period` with so many values from 0. Each period is then
             set against the whole baseline.
         few_values: A column with at most so many distinct values has a row for each. Any other has more rows than that.
+        baseline_rows: Spares a count if the caller knows the size of the baseline.
 
     Returns:
         `column_name`, `period`, `value`, `in_baseline`, `in_current`, and as `scatter` the sum of squared deviations
@@ -125,7 +127,7 @@ def condensed_counts(
     if periods is None:
         current, periods = current.withColumn("period", F.lit(0)), 1
     each_period = F.explode(F.lit(list(range(periods))).cast("array<int>"))
-    baseline_rows = baseline.count()
+    baseline_rows = baseline.count() if baseline_rows is None else baseline_rows
     rows = baseline_rows * periods + current.count()
 
     if rows * len(columns) <= _WORTHWHILE * whole_rows(baseline.sparkSession):

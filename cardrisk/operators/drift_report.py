@@ -43,7 +43,8 @@ class Comparison:
         self.categorical = [name for name in self.columns if name not in self.numeric + self.times]
         if not self.numeric and not self.categorical:
             raise DataError("the baseline and the current table have no column to compare")
-        self.has_large_baseline = baseline.count() > rules.small_baseline_rows
+        self.baseline_rows = baseline.count()
+        self.has_large_baseline = self.baseline_rows > rules.small_baseline_rows
 
     def profiles(self) -> DataFrame:
         """Per column, its place, sizes, exact number of distinct values and the `method` that tests it."""
@@ -72,8 +73,8 @@ class Comparison:
     def _count_numbers(self) -> DataFrame:
         if not self.has_large_baseline:
             return stage(paired_counts(self.baseline, self.current, self.numeric))
-        few = self.rules.discrete_values
-        return condensed_counts(self.baseline, self.current, self.numeric, where_sides_may_cross, few_values=few)
+        known = {"few_values": self.rules.discrete_values, "baseline_rows": self.baseline_rows}
+        return condensed_counts(self.baseline, self.current, self.numeric, where_sides_may_cross, **known)
 
     def _count_categories(self) -> DataFrame:
         return stage(paired_counts(self.baseline, self.current, self.categorical, as_text=True))
