@@ -112,19 +112,24 @@ def _as_events() -> dict[str, Column]:
 
 
 def _count_late(events: DataFrame) -> DataFrame:
-    """Add `is_late`, and the card's late payments up to this arrival, `late_so_far`, and in all, `late_total`."""
+    """Add `is_late`, and the card's late payments up to this arrival, `late_so_far`, and in all, `late_total`.
+
+    `newest_late` is the latest time among those that arrived earlier.
+    """
     by_arrival = Slices.plan(events, ["card_id"], ["_tie"])
     seen = accumulate(events, by_arrival, earlier_max={"newest": "_micros"})
     marked = stage(seen.withColumn("is_late", is_true(F.col("_micros") < F.col("newest"))).drop("newest"))
     one_if_late = F.col("is_late").cast("long")
-    return accumulate(marked, by_arrival, sums={"late_so_far": one_if_late}, totals={"late_total": one_if_late})
+    newest_late = {"newest_late": F.when(F.col("is_late"), F.col("_micros"))}
+    return accumulate(marked, by_arrival, {"late_so_far": one_if_late}, {"late_total": one_if_late}, newest_late)
 
 
 def _visit_blocks(arrivals: DataFrame) -> DataFrame:
     """One event per payment and `block` that it is filed in, with its amount, or that it `asks` about.
 
     The blocks are those of a Fenwick tree. Block n ends with a card's nth late payment, and is as long as the lowest
-    set bit of n. So the first 13 = 0b1101 late payments are the blocks 8 (1..8), 12 (9..12) and 13.
+    set bit of n. So the first 13 = 0b1101 late payments are the blocks 8 (1..8), 12 (9..12) and 13. A payment that
+    has no late one within its reach asks about none of them.
     """
     so_far, total = F.col("late_so_far"), F.col("late_total")
     lengths = F.transform(F.sequence(F.lit(0), F.length(F.bin(total)) - 1), lambda bit: (2**bit).cast("long"))
@@ -136,9 +141,10 @@ def _visit_blocks(arrivals: DataFrame) -> DataFrame:
         lambda length: clock.floor_to(so_far - 1, length) + length,
     )
     filed_in = F.when(F.col("is_late"), F.filter(holding, lambda end: end <= total)).otherwise(F.lit([_ON_TIME]))
-    block = F.col("block")
+    sees_late = F.col("is_late") | (F.col("newest_late") >= F.col("_micros") - REACH)
+    asks_about, block = F.when(sees_late, F.array_prepend(seen, _ON_TIME)).otherwise(F.lit([_ON_TIME])), F.col("block")
     return (
-        arrivals.withColumns({"asks_about": F.array_prepend(seen, _ON_TIME), "filed_in": filed_in})
+        arrivals.withColumns({"asks_about": asks_about, "filed_in": filed_in})
         .withColumn("block", F.explode(F.array_union("asks_about", "filed_in")))
         .select(
             "card_id",
