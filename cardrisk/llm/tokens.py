@@ -1,6 +1,7 @@
 """Turn documents into token ids with a stored tokenizer."""
 
 import os
+import string
 from collections.abc import Iterator
 from itertools import chain
 
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from cardrisk.llm.texts import portions, ranges, whole_text
+from cardrisk.llm.texts import joined_bytes, portions, ranges, whole_text
 from cardrisk.sources import files
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -18,14 +19,18 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _PORTION_BYTES = 2**22
 _CACHE_BYTES = 2**26
 _WORDS_AT_ONCE = 2**12
+# Some letters beyond these turn into a letter and a mark when they are normalised, and the mark joins the signs.
+_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _PROBE = " It's 12 o'clock,  said\tÉlise.\n\n(No) more\r\n? "
+_PROBE += " ".join(f"So{sign} SO{sign}." for sign in string.punctuation)
 
 
 class Encoder:
     """A tokenizer that remembers words.
 
-    If a tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is then encoded
-    once and looked up ever after, which is several times faster. Other tokenizers get whole texts.
+    If a tokenizer drops white space and case, and parts letters from signs, a text's ids are those of its words and
+    their closing signs in turn. Each distinct one is then encoded once and looked up ever after, which is several
+    times faster. A probe tells whether that holds; other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -35,21 +40,26 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self._by_word = self._encode([_PROBE]).flatten() == self._encode(_PROBE.split()).flatten()
         self._words, self._ids = pa.array([], pa.string()), self._encode([])
+        self._by_word = np.array_equal(self._encode([_PROBE]).values, self._encode_words(pa.array([_PROBE]))[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and the position at which each text's ids end."""
-        if not self._by_word:
-            ids = self._encode(texts.to_pylist())
-            return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = words.flatten().dictionary_encode()
-        ids = self._recall(coded.dictionary).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
+        if self._by_word:
+            return self._encode_words(texts)
+        ids = self._encode(texts.to_pylist())
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        halves = _letters_and_signs(words.dictionary).dictionary_encode()
+        of_halves = self._recall(halves.dictionary).take(halves.indices)
+        ids = pa.ListArray.from_arrays(of_halves.offsets.to_numpy()[::2], of_halves.values).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. When the cache is full, the words met first stay, as they are the frequent ones."""
+        """The ids of distinct words. In a full cache the words met first stay, as they are the frequent ones."""
         while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
         asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
@@ -67,6 +77,16 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), self.id_type))
 
 
+def _letters_and_signs(words: pa.Array) -> pa.Array:
+    """Two strings for each word: its letters, lowered, and the signs that close it; or any other word and nothing."""
+    letters = pc.ascii_rtrim(words, string.punctuation)
+    is_plain = pc.match_substring_regex(letters, _PLAIN_LETTERS)
+    data, offsets = joined_bytes(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    cuts = np.repeat(offsets.astype(np.int32), 2)[:-1]
+    cuts[1::2] += pc.if_else(is_plain, pc.binary_length(letters), pc.binary_length(words)).to_numpy()
+    return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), pa.py_buffer(data))
+
+
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
     """The JSON definition at `path`; by default that of `DEFAULT_TOKENIZER` in the local folder `TOKENIZER_DIR`."""
     path = path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_TOKENIZER}"

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -47,6 +48,14 @@ def test_remembering_words_changes_no_id(name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, ends)[:-1]] == plain_ids(texts, name)
 
 
+def test_words_with_any_case_and_signs_get_the_tokenizers_own_ids():
+    draws, parts = random.Random(0), [*"aSsTÉéİΣßǅ7.,!'<|> \n\u0301\u00a0漢🙂", "re", "<|endoftext|>", "ENDOFTEXT"]
+    texts = ["".join(draws.choices(parts, k=draws.randrange(12))) for _ in range(20_000)]
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        ids, ends = tokens.Encoder(file.read()).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, ends)[:-1]] == plain_ids(texts)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 256) | st.integers(1, 20), max_size=80))
 def test_a_plan_places_every_token_once_and_leaves_only_the_end_unfilled(lengths):
@@ -61,7 +70,7 @@ def test_a_plan_places_every_token_once_and_leaves_only_the_end_unfilled(lengths
 def test_all_tiers_are_used_with_few_cuts_and_balanced_steps():
     lengths = np.clip(np.random.default_rng(0).lognormal(6.3, 1, 4000), 1, 4096).astype(int).tolist()
     steps = list(plan_steps(lengths, PackingSettings()))
-    work = np.array([[sum(attention_cost(p) for at, p in step if at == device) for device in range(8)] for _, step in steps])
+    work = np.array([np.bincount([at for at, _ in step], [attention_cost(p) for _, p in step], 8) for _, step in steps])
     assert {tier for tier, _ in steps} == {512, 1024, 2048, 4096}
     assert sum(len(pieces) for _, step in steps for _, pieces in step) < 1.3 * len(lengths)
     assert work.max(axis=1).sum() < 1.05 * work.mean(axis=1).sum()
@@ -77,7 +86,8 @@ def test_sequences_give_back_every_document(spark):
         for i, token in enumerate(np.frombuffer(piece["ids"], "<u4").tolist())
     )
     all_ids = plain_ids([row[1] for row in rows])
-    assert found == Counter((row[0], len(ids) + 1, *at) for row, ids in zip(rows, all_ids) for at in enumerate([*ids, 2]))
+    expected = ((row[0], len(ids) + 1, *at) for row, ids in zip(rows, all_ids) for at in enumerate([*ids, 2]))
+    assert found == Counter(expected)
     assert sum(length not in SMALL.tiers for length in sequence_lengths(pieces).values()) <= 4
 
     joined = defaultdict(bytes)
@@ -91,7 +101,8 @@ def test_sequences_give_back_every_document(spark):
 
 def test_the_split_of_the_input_changes_nothing(spark):
     rows = [(i, prose(i, i)) for i in range(150)]
-    assert tuples(pack(documents(spark, rows, 1), settings=SMALL)) == tuples(pack(documents(spark, rows, 5), settings=SMALL))
+    whole, split = (tuples(pack(documents(spark, rows, partitions), settings=SMALL)) for partitions in (1, 5))
+    assert whole == split
 
 
 def test_an_empty_table_stays_empty(spark):
