@@ -118,9 +118,8 @@ def _plan(
     texts = docs.select(docs["doc_id"].cast("long"), F.coalesce(docs["text"].cast("binary"), F.lit(b"")).alias("text"))
     suffixes = indexed + math.ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 0) * windows.suffixes_per_byte)
     shares = [(batch + 1) / settings.batches for batch in range(settings.batches)]
-    are_unique, last_ids = texts.agg(
-        F.count("doc_id") == F.count_distinct("doc_id"), F.percentile_approx("doc_id", shares)
-    ).first()
+    (last_ids,) = texts.agg(F.percentile_approx("doc_id", shares, 100)).first()
+    (are_unique,) = texts.agg(F.count("doc_id") == F.count_distinct("doc_id")).first()
     texts = texts.withColumn("variant", F.lit(0).cast("long") if are_unique else F.xxhash64("text"))
     hot = np.array(sorted({*known_hot, *_hot_anchors(texts, windows, settings.shard_suffixes // 8)}), np.uint64)
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(suffixes / settings.shard_suffixes))
