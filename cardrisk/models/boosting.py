@@ -29,7 +29,8 @@ from cardrisk.runtime import checkpoint
 from cardrisk.schemas import DataError
 
 _PARTITION_ROWS = 500_000
-_ROUNDS_PER_CHECKPOINT = 16
+# Every round that stays in the lineage is planned again and shipped with each task.
+_ROUNDS_PER_CHECKPOINT = 4
 _MARGIN_RANGE = (-30.0, 30.0)
 # In the search for splits, no single row may ask for a longer step than this.
 _LONGEST_STEP = 4.0
@@ -100,7 +101,7 @@ class TrainingSet:
         labelled = train.select("id", is_fraud.cast("double").alias("y"), double_array(features).alias("inputs"))
         inputs = plan_bins(labelled, total, missing, bins)
         # Every partition costs a set of histograms for each tree level, so small tables get few.
-        partitions = max(2, min(64, math.isqrt(total // 2000)), math.ceil(total / _PARTITION_ROWS))
+        partitions = max(2, min(64, math.isqrt(total // 400)), math.ceil(total / _PARTITION_ROWS))
         rows = (
             labelled.select("id", "y", binned(F.col("inputs"), inputs).alias("bins"))
             .repartition(partitions, "id")
