@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash (Charikar, 2002), compared exactly in tiles.
 
-Two fingerprints differ in at least as many bits as their population counts do, and the same holds byte by byte.
+Two fingerprints differ in at least as many bits as their population counts do, and the same holds part by part.
 Distinct fingerprints are sorted by these counts and cut into tiles. Pairs of tiles whose counts differ by more than
 the radius are skipped, and the others are compared in full with exclusive-or and bit counts.
 """
@@ -58,15 +58,17 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Pairs of values of the column `fingerprint` that connect just what all pairs within `radius` bits connect."""
     value = F.col("fingerprint")
-    counts = [F.bit_count(value), *(F.bit_count(F.shiftright(value, bit).bitwiseAND(255)) for bit in range(0, 64, 8))]
+    # The bits set in each byte, and in all bytes from that one up. The first of the latter is the population count.
+    in_byte = [F.bit_count(F.shiftright(value, bit).bitwiseAND(255)) for bit in range(0, 64, 8)]
+    from_byte = [F.bit_count(F.shiftrightunsigned(value, bit)) for bit in range(0, 64, 8)]
 
     def may_link(gaps: Column) -> Column:
-        return (gaps[0] <= radius) & (F.aggregate(F.slice(gaps, 2, 8), F.lit(0), lambda a, b: a + b) <= radius)
+        return F.greatest(*(sum((gaps[i] for i in range(byte)), gaps[8 + byte]) for byte in range(8))) <= radius
 
     return compare_blocks(
         stage(fingerprints.select(value).distinct()),
-        order=[*counts, value],
-        place=counts,
+        order=[from_byte[0], *in_byte, value],
+        place=[*in_byte, *from_byte],
         may_link=may_link,
         compare=functools.partial(_tile_links, radius=radius),
         schema="one long, other long",
