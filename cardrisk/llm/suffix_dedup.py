@@ -32,7 +32,6 @@ _RESULTS = pa.schema(_SUFFIXES | dict.fromkeys(FINDINGS, pa.int64()))
 _CUT = "struct<removed: array<struct<start: long, end: long>>, kept: binary>"
 
 _PORTION_BYTES = 2**21
-_SUFFIXES_PER_DEAL = 2**18
 _SUFFIXES_PER_ROW = 2**15
 _MAX_HOT_ANCHORS = 50_000
 _SAMPLED_IF_HOT = 32
@@ -45,7 +44,9 @@ class SuffixSettings:
     Attributes:
         min_bytes: The length from which a repeated string is removed, from 16 to 256.
         batches: The documents of one call are cut into so many batches.
-        shard_suffixes: About so many suffixes, of some 150 bytes each, are in a task's memory.
+        shard_suffixes: About so many suffixes, of some 150 bytes each, are in a task's memory. There is one for
+            every 18 bytes of text. Beyond a few thousand shards the parcels between tasks get too small to compress
+            well, so raise this with the square root of the corpus.
     """
 
     min_bytes: int = 50
@@ -123,7 +124,8 @@ def _plan(
     texts = texts.withColumn("variant", F.lit(0).cast("long") if are_unique else F.xxhash64("text"))
     hot = np.array(sorted({*known_hot, *_hot_anchors(texts, windows, settings.shard_suffixes // 8)}), np.uint64)
     shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(suffixes / settings.shard_suffixes))
-    return texts, _Layout(windows, suffixes, shards, hot, (last_ids or [0] * settings.batches)[:-1])
+    bounds = (last_ids or [0] * settings.batches)[:-1]
+    return texts, _Layout(windows, suffixes, shards, settings.shard_suffixes * 2 // 3, hot, bounds)
 
 
 def _sample(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[Suffixes]:
@@ -149,7 +151,7 @@ def _hot_anchors(texts: DataFrame, windows: Windows, limit: int) -> list[int]:
 
 @dataclass(frozen=True)
 class _Layout:
-    """Which shard and which batch a suffix belongs to.
+    """Which shard and which batch a suffix belongs to. A task deals out `per_deal` suffixes at a time.
 
     A hot anchor stands in so many surroundings that its suffixes would overfill a shard. They are split into single
     windows and routed by the whole window, so that equal ones are combined before the shuffle and the rest spread out.
@@ -158,6 +160,7 @@ class _Layout:
     windows: Windows
     suffixes: int
     shards: int
+    per_deal: int
     hot: np.ndarray
     last_ids: Sequence[int]
 
@@ -189,7 +192,7 @@ class _Layout:
                 held.append(self.windows.one_per_window(part.take(np.flatnonzero(is_hot))))
                 part = part.take(np.flatnonzero(~is_hot))
             held.append(part)
-            if sum(map(len, held)) >= _SUFFIXES_PER_DEAL:
+            if sum(map(len, held)) >= self.per_deal:
                 yield self._parcels(held, level)
         if sum(map(len, held)):
             yield self._parcels(held, level)
