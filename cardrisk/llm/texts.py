@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.operators.frames import unused_name
 from cardrisk.operators.joins import lookup
+from cardrisk.runtime import own_session, rebind
 
 # The most frequent function words of English, German, French and Spanish, a line for each.
 _FUNCTION_WORDS = """
@@ -43,6 +44,14 @@ def without(docs: DataFrame, identities: DataFrame) -> DataFrame:
     return lookup(docs.withColumn(name, identity()), identities.toDF(name), [name], "left_anti").drop(name)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same documents, set to reach Python a few megabytes at a time.
+
+    Spark's default batch suits narrow rows. Of texts it takes tens of megabytes, held several times outside the heap.
+    """
+    return rebind(docs, own_session(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**22)}))
+
+
 def portions(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Cut a batch into runs of rows with about `limit` bytes each, which bounds the memory of the work on one."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
