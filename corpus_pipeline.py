@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardrisk.llm import language, mixing, packing, pii, simhash
 from cardrisk.llm.queries import table
+from cardrisk.llm.texts import in_small_batches
 from cardrisk.runtime import stage
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -16,17 +17,17 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is unknown or unsure."""
-    return language.keep_languages(docs).select(*DOCUMENT_COLUMNS)
+    return language.keep_languages(in_small_batches(docs)).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that SimHash links, on three-word shingles at up to two bits."""
-    return simhash.drop_near_duplicates(docs, shingle_words=3, radius=2).select(*DOCUMENT_COLUMNS)
+    return simhash.drop_near_duplicates(in_small_batches(docs), shingle_words=3, radius=2).select(*DOCUMENT_COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a tag in place of every span of personal data."""
-    return pii.redact(docs).select(*DOCUMENT_COLUMNS)
+    return pii.redact(in_small_batches(docs)).select(*DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack: a row per piece of a document, with its token ids and its place in a sequence and a step."""
-    return packing.pack(docs)
+    return packing.pack(in_small_batches(docs))
 
 
 STAGES = [
