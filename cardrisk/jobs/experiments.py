@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions import clock
 from cardrisk.functions.confusion import labelled_fraud
-from cardrisk.models import boosting
-from cardrisk.models.boosting import BoostingSettings, TrainingSet
+from cardrisk.models.boosting import BoostingSettings, TrainingSet, fit_throwaway
 from cardrisk.models.scoring import with_score
 from cardrisk.operators.evaluation import ranking_quality
 from cardrisk.operators.splits import split_by_time, with_folds, with_random_split
@@ -41,7 +40,7 @@ def walk_forward(features: DataFrame, settings: BoostingSettings = FIXED_ROUNDS)
         return scored.select("id", week_start, "label", F.lit(n_train).cast("long").alias("n_train"), "score")
 
     def score_week(week: datetime.date, n_train: int) -> DataFrame:
-        model = boosting.fit(rows.filter(week_start < week), FEATURES, settings)
+        model = fit_throwaway(rows.filter(week_start < week), FEATURES, settings)
         return result(with_score(rows.filter(week_start == week), model), n_train)
 
     fits, earlier_rows, earlier_frauds = [], 0, 0
@@ -73,7 +72,7 @@ def cross_validate(
     all_but = dict(zip(numbers, concurrently(spark, preparations)))
 
     def score_fold(leaves: int, rate: float, fold: int) -> DataFrame:
-        model = all_but[fold].fit(replace(settings, max_leaves=leaves, learning_rate=rate))
+        model = all_but[fold].fit_throwaway(replace(settings, max_leaves=leaves, learning_rate=rate))
         return with_score(rows.filter(F.col("fold") == fold), model).select(
             "id", F.lit(leaves).alias("max_leaves"), F.lit(rate).alias("learning_rate"), "label", "fold", "score"
         )
@@ -92,7 +91,7 @@ def ablate_velocity(features: DataFrame, settings: BoostingSettings = FIXED_ROUN
     """Score the holdout with and without velocity features. The findings are both models' ranking quality."""
     older, holdout = split_by_time(features)
     inputs = {"score_full": FEATURES, "score_without_velocity": MEASURES}
-    models = concurrently(features.sparkSession, [partial(boosting.fit, older, v, settings) for v in inputs.values()])
+    models = concurrently(features.sparkSession, [partial(fit_throwaway, older, v, settings) for v in inputs.values()])
     for name, model in zip(inputs, models):
         holdout = with_score(holdout, model, name)
     scores = stage(holdout.select("id", "label", *inputs))
@@ -109,6 +108,6 @@ def tell_sides_apart(baseline: DataFrame, current: DataFrame, settings: Boosting
     sides = as_class(baseline, "baseline", 0).union(as_class(current, "current", 1))
     split = with_random_split(sides, {"train": 4, "test": 1}, seed=settings.seed)
     rows = stage(split.withColumn("is_test", F.col("split") == "test"))
-    scores = with_score(rows, boosting.fit(rows.filter(~F.col("is_test")), MEASURES, settings))
+    scores = with_score(rows, fit_throwaway(rows.filter(~F.col("is_test")), MEASURES, settings))
     findings = ranking_quality(scores.filter("is_test")).select("n_rows", "roc_auc")
     return Experiment(scores.select("side", "id", "is_test", "score"), findings)

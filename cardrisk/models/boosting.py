@@ -3,18 +3,21 @@
 MLlib's `GBTClassifier` cannot go on from a fitted model, so it cannot stop early with patience, and it has no penalty
 on leaves. Here each round takes the gradients of the log loss at the current margins, lets `DecisionTreeRegressor`
 find the splits of one tree for them, and gives each leaf its penalised Newton step.
+
+Throwaway models with a fixed number of rounds need neither, and use `GBTClassifier`, whose rounds are cheaper.
 """
 
 import math
 import random
 import re
-from collections.abc import Generator, Sequence
+from collections.abc import Generator, Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count, islice
 
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +41,7 @@ _LONGEST_STEP = 4.0
 _LEAST_GAIN = 1e-10
 _LEAF_DECIMALS = 10
 
-_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict")
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 # The stored form has no model without a split, so this stands for one that has found nothing to learn.
 EVEN_ODDS = Tree([0], [0.0], [True], [-1], [-2], [0.0, 0.0])
@@ -116,6 +119,20 @@ class TrainingSet:
         with closing(self.grow(settings)) as trees:
             return TreeModel(self.features, list(islice(trees, settings.max_rounds)))
 
+    def fit_throwaway(self, settings: BoostingSettings) -> TreeModel:
+        """Boost for `max_rounds` rounds with `GBTClassifier`: a gradient step per tree, but no penalty on leaves."""
+        rows = self.rows.select(F.col("y").alias("label"), "weight", array_to_vector(F.col("bins")).alias("features"))
+        fitted = GBTClassifier(
+            weightCol="weight",
+            maxIter=settings.max_rounds,
+            stepSize=settings.learning_rate,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            **_tree_limits(self.inputs, settings),
+        ).fit(rows)
+        # MLlib's margin is half of the log odds.
+        nodes = iter(_NODE.findall(fitted.toDebugString))
+        return TreeModel(self.features, [_read_tree(nodes, self.inputs, 2 * weight) for weight in fitted.treeWeights])
+
     def grow(self, settings: BoostingSettings) -> Generator[Tree, None, None]:
         """Trees in boosting order, each fitted on demand, until no split lowers the loss. Close it when done.
 
@@ -150,15 +167,7 @@ class _Step:
         firmness = F.greatest(curvature, F.abs(gradient) / _LONGEST_STEP)
         self._inputs, self._targets = inputs, {"label": -gradient / firmness, "firmness": firmness}
         self._leaf_value = -settings.learning_rate * F.sum(gradient) / (F.sum(curvature) + settings.l2)
-        self._learner = DecisionTreeRegressor(
-            weightCol="firmness",
-            leafCol="leaf",
-            maxDepth=settings.max_leaves.bit_length() - 1,
-            maxBins=max(len(one.edges) for one in inputs) + 1,
-            minInstancesPerNode=settings.min_leaf_rows,
-            minInfoGain=_LEAST_GAIN,
-            seed=settings.seed,
-        )
+        self._learner = DecisionTreeRegressor(weightCol="firmness", leafCol="leaf", **_tree_limits(inputs, settings))
 
     def take(self, rows: DataFrame, features: Sequence[int]) -> tuple[Tree, DataFrame] | None:
         """A tree on the features at these positions and the rows with their new margins; None if no split helps."""
@@ -172,8 +181,8 @@ class _Step:
         by_leaf = sorted(routed.groupBy("leaf").agg(self._leaf_value).collect())
         values = [round(value, _LEAF_DECIMALS) for _, value in by_leaf]
         margin = F.col("margin") + F.get(constants(values), F.col("leaf").cast("int"))
-        tree = _stored_tree(shape, [self._inputs[place] for place in places], values)
-        return tree, routed.select("y", "weight", "bins", margin.alias("margin"))
+        tree = _read_tree(iter(_NODE.findall(shape.toDebugString)), [self._inputs[place] for place in places])
+        return replace(tree, leaf_value=values), routed.select("y", "weight", "bins", margin.alias("margin"))
 
 
 def fit(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -> TreeModel:
@@ -181,6 +190,11 @@ def fit(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -
     return TrainingSet.of(train, features, settings.bins).fit(settings)
 
 
+def fit_throwaway(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -> TreeModel:
+    """`TrainingSet.fit_throwaway` on rows with `id`, `label` and `features`."""
+    return TrainingSet.of(train, features, settings.bins).fit_throwaway(settings)
+
+
 def fit_with_early_stopping(
     train: DataFrame, valid: DataFrame, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> Validation:
@@ -189,18 +203,30 @@ def fit_with_early_stopping(
         return stop_early(valid, features, islice(trees, settings.max_rounds), settings.patience)
 
 
-def _stored_tree(shape: DecisionTreeRegressionModel, inputs: Sequence[BinnedInput], leaves: list[float]) -> Tree:
+def _tree_limits(inputs: Sequence[BinnedInput], settings: BoostingSettings) -> dict:
+    return {
+        "maxDepth": settings.max_leaves.bit_length() - 1,
+        "maxBins": max(len(one.edges) for one in inputs) + 1,
+        "minInstancesPerNode": settings.min_leaf_rows,
+        "minInfoGain": _LEAST_GAIN,
+        "seed": settings.seed,
+    }
+
+
+def _read_tree(nodes: Iterator[tuple[str, str, str]], inputs: Sequence[BinnedInput], scale: float = 1.0) -> Tree:
     """PySpark shows a tree's nodes only in its text form. That lists them in preorder, as leaves are numbered."""
-    nodes, splits, leaf_codes = iter(_NODE.findall(shape.toDebugString)), [], count(-1, -1)
+    splits, leaves = [], []
 
     def read_node() -> int:
-        place, limit = next(nodes)
-        if not place:
-            return next(leaf_codes)
+        place, limit, prediction = next(nodes)
+        if prediction:
+            leaves.append(scale * float(prediction))
+            return -len(leaves)
         position = len(splits)
         splits.append(list(inputs[int(place)].split(float(limit))))
         splits[position].extend([read_node(), read_node()])
         return position
 
-    read_node()
+    if read_node() < 0:
+        return replace(EVEN_ODDS, leaf_value=leaves * 2)
     return Tree(*map(list, zip(*splits)), leaves)

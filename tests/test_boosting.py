@@ -7,10 +7,12 @@ from dataclasses import fields, replace
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier
 
 from cardrisk.jobs import training
 from cardrisk.models import boosting
 from cardrisk.models.boosting import BoostingSettings, TrainingSet
+from cardrisk.models.scoring import with_score
 from cardrisk.models.trees import Tree
 from cardrisk.schemas import FEATURES, DataError
 from cardrisk.sources.folder import BASELINE, DataFolder
@@ -74,6 +76,15 @@ def test_missing_values_go_to_the_side_that_they_resemble(spark, frauds):
     assert tree.leaf_value[walk(tree, [math.nan])] > 0
 
 
+def test_exported_trees_predict_what_mllib_does(spark, awkward_dir, monkeypatch):
+    rows, fit, fitted = DataFolder(spark, awkward_dir).baseline(), GBTClassifier.fit, []
+    monkeypatch.setattr(GBTClassifier, "fit", lambda *given: fitted.append((fit(*given), given[1])) or fitted[0][0])
+    model = boosting.fit_throwaway(rows, FEATURES, replace(STUMPS, max_leaves=8))
+    ((original, vectors),) = fitted
+    expected = sorted(row.probability[1] for row in original.transform(vectors).collect())
+    assert sorted(row.score for row in with_score(rows, model).collect()) == pytest.approx(expected, abs=1e-12)
+
+
 def test_a_fit_depends_neither_on_the_order_of_rows_nor_on_the_cores(spark, awkward_dir, monkeypatch):
     rows, settings = DataFolder(spark, awkward_dir).baseline(), replace(STUMPS, max_leaves=16)
     model = boosting.fit(rows, FEATURES, settings)
