@@ -200,7 +200,7 @@ def test_cross_validation_needs_both_classes_in_every_fold(spark):
 
 def test_the_chain_resumes_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
     source, run = tmp_path / "payments.csv", tmp_path / "run"
-    source.write_text("Time,Amount,Class\n" + "".join(f"{i},{i % 5},{int(i % 5 == 4)}\n" for i in range(100)))
+    source.write_text("Time,Amount,Class\n" + "".join(f"{i},{i % 5},{int(i % 5 == 4)}\n" for i in range(200)))
 
     def stop(*_):
         raise InterruptedError
@@ -213,6 +213,6 @@ def test_the_chain_resumes_after_the_last_finished_stage(spark, tmp_path, monkey
     source.write_text("no longer needed")
     for _ in range(2):
         decisions = rows_of(lifecycle.run_offline_chain(spark, str(source), str(run), settings=FEW_ROUNDS), "id")
-        assert [(row["id"], row["is_fraud"]) for row in decisions] == [(id, id % 5 == 0) for id in range(81, 101)]
+        assert [(row["id"], row["is_fraud"]) for row in decisions] == [(id, id % 5 == 0) for id in range(161, 201)]
     written = sorted(commit.parent.stem for commit in set(run.glob("*/commit=*")) - finished)
     assert written == ["model_bundles", "model_trees", "transactions_scored"]
