@@ -90,7 +90,7 @@ class SpotSigs:
         """`doc_id`, `fingerprint` and `component_id`, the least id reachable over pairs that reach the threshold.
 
         Equal sets are handled once. The others meet in buckets by length partition and rare signature, where each is
-        first compared with the bucket's least member. That joins groups of near copies, and only pairs from different
+        first compared with the most typical member. That joins groups of near copies, and only pairs from different
         groups remain to be compared, so no link is lost and no group is expanded into all of its pairs.
 
         Empty texts form one group, and so do rows that share an id. A row without an id joins only an equal
@@ -104,8 +104,11 @@ class SpotSigs:
             .filter(F.col("node").isNotNull())
         )
         postings = stage(self._postings(sets))
-        pivots = stage(postings.groupBy(*_BUCKET).agg(F.min("node").alias("pivot"), F.count("*").alias("members")))
-        postings = stage(lookup(postings, pivots.filter(F.col("members") > 1), _BUCKET))
+        pivots = postings.groupBy(*_BUCKET).agg(
+            F.max_by("node", F.struct(F.col("rest") / F.col("size"), "node")).alias("pivot"),
+            ((F.count("*") > 1) & F.bool_or(self._can_be_smaller())).alias("may_link"),
+        )
+        postings = stage(lookup(postings, stage(pivots.filter("may_link")), _BUCKET))
         groups = connected_components(self._matches(postings.select("pivot", "node"), sets))
         across = self._pairs_across(stage(with_root(postings, "node", groups, "group")))
         components = connected_components(self._matches(across, sets).union(groups))
@@ -129,12 +132,26 @@ class SpotSigs:
             .select("node", "size", "rest", "signature", F.explode(F.array(own, own + 1)).alias("partition"))
         )
 
+    def _can_be_smaller(self) -> Column:
+        """For postings: the smaller set of a pair must meet the other even earlier among its signatures."""
+        return self._can_reach(F.col("rest"), F.col("size"), F.col("size"))
+
     def _pairs_across(self, postings: DataFrame) -> DataFrame:
-        """Pairs from different groups in one bucket that could still reach the threshold from that signature on."""
-        groups = postings.select(*_BUCKET, F.col("group").alias("other_group")).distinct()
-        others = postings.select(*_BUCKET, *(F.col(c).alias(f"other_{c}") for c in ("group", "node", "size", "rest")))
+        """Pairs from different groups in one bucket that could still reach the threshold from that signature on.
+
+        A set first faces whole groups, each known by its most favourable figures, and then the members of those left.
+        """
+        others = postings.filter(self._can_be_smaller()).select(
+            *_BUCKET, *(F.col(name).alias(f"other_{name}") for name in ("group", "node", "size", "rest"))
+        )
+        groups = others.groupBy(*_BUCKET, "other_group").agg(
+            F.min("other_size").alias("least_size"), F.max("other_rest").alias("most_rest")
+        )
+        size, least_size = F.col("size"), F.col("least_size")
+        is_promising = (least_size <= size) & self._can_reach(F.least("rest", "most_rest"), size, least_size)
+        facing = postings.join(stage(groups), _BUCKET).filter((F.col("group") != F.col("other_group")) & is_promising)
         # Each join reads staged rows, so that adaptive execution can split a bucket that holds a large group.
-        facing = stage(postings.join(stage(groups), _BUCKET).filter(F.col("group") < F.col("other_group")))
+        facing = stage(facing)
         return (
             facing.join(others, [*_BUCKET, "other_group"])
             .filter(self._can_reach(F.least("rest", "other_rest"), F.col("size"), F.col("other_size")))
