@@ -25,8 +25,9 @@ from cardrisk.functions import clock
 from cardrisk.functions.columns import quoted
 from cardrisk.functions.numbers import or_zero
 from cardrisk.operators.money import Ledger
-from cardrisk.operators.ordering import EARLIER_ROWS, ROWS_SO_FAR
+from cardrisk.operators.ordering import EARLIER_ROWS, ROWS_SO_FAR, accumulate
 from cardrisk.operators.slicing import SLICE, Slices
+from cardrisk.runtime import stage
 
 PREVIOUS = "_previous"
 
@@ -108,26 +109,40 @@ def _subtract_expired(counted: DataFrame, by_micros: WindowSpec, windows: Sequen
 def _other_lanes(events: DataFrame, lanes: Slices, windows: Sequence[int], ledger: Ledger) -> DataFrame:
     """One row per occupied cell of a cut group, which sorts before the cell's events and holds what other lanes add.
 
-    That is the window over all of the group's cells minus the window over the lane's own. A group has at most
-    hours x lanes cells, however many payments it has.
+    That is the window over all of the group's cells minus the window over the lane's own. Both are running sums of
+    `_cell_changes`, so a group with very many cells is sliced in its turn and no task holds all of them.
     """
-    cells = (
-        _split_amounts(lanes.cut_groups(events), ledger)
-        .groupBy(*lanes.by, SLICE, clock.floor_to("_micros", clock.HOUR).alias("_hour"))
-        .agg(*(F.sum(part).alias(part) for part in ledger.names), F.max("_paid_at").alias("_paid_at"))
-        # Within an hour, lanes follow each other in time, so this orders all cells of a group.
-        .withColumn("_place", F.col("_hour") + F.col(SLICE))
+    names, changes = total_columns(ledger, windows), stage(_cell_changes(events, lanes, windows, ledger))
+    # Within an hour, lanes follow each other in time, so this orders all cells of a group.
+    by_time = Slices.plan(changes, lanes.by, ["_micros", "_lane"])
+    sums = {f"_all{name}": name for name in names}
+    all_lanes = accumulate(changes, by_time, sums, earlier_max={PREVIOUS: "_paid_at"})
+    in_lane = Window.partitionBy(*lanes.by, "_lane").orderBy("_micros").rowsBetween(*ROWS_SO_FAR)
+    others = [(F.col(f"_all{name}") - F.sum(name).over(in_lane)).alias(name) for name in names]
+    return (
+        all_lanes.withColumn("_cell", F.struct(*others, PREVIOUS))
+        .filter("_is_occupied")
+        .select(*lanes.by, F.col("_lane").alias(SLICE), "_micros", "_cell")
     )
 
-    def window_totals(df: DataFrame, in_order: WindowSpec) -> DataFrame:
-        return _subtract_expired(df.withColumns(_running_totals(ledger, in_order)), in_order, windows, ledger)
 
-    names = total_columns(ledger, windows)
-    in_group = Window.partitionBy(*lanes.by).orderBy("_place")
-    all_lanes = window_totals(cells, in_group).withColumns(
-        {"_all": F.struct(*names), PREVIOUS: F.max("_paid_at").over(in_group.rowsBetween(*EARLIER_ROWS))}
-    )
-    others = [(F.col(f"_all.{name}") - F.col(name)).alias(name) for name in names]
-    return window_totals(all_lanes, lanes.window.orderBy("_place")).select(
-        *lanes.by, SLICE, F.col("_hour").alias("_micros"), F.struct(*others, PREVIOUS).alias("_cell")
+def _cell_changes(events: DataFrame, lanes: Slices, windows: Sequence[int], ledger: Ledger) -> DataFrame:
+    """What each of the `total_columns` gains or loses, per `_lane` of a cut group and hour that starts at `_micros`.
+
+    A cell enters every window in its own hour, and leaves each once it is as old as that window is long.
+    """
+    age = F.col("_age")
+    signs = [F.when(age == 0, 1).when(age == hours, -1).otherwise(0) for hours in windows]
+    changes = (F.sum(sign * F.col(part)) for sign in signs for part in ledger.names)
+    return (
+        _split_amounts(lanes.cut_groups(events), ledger)
+        .groupBy(*lanes.by, F.col(SLICE).alias("_lane"), clock.floor_to("_micros", clock.HOUR).alias("_hour"))
+        .agg(*(F.sum(part).alias(part) for part in ledger.names), F.max("_paid_at").alias("_paid_at"))
+        .withColumn("_age", F.explode(F.lit(sorted({0, *windows}))))
+        .groupBy(*lanes.by, "_lane", (F.col("_hour") + age * clock.HOUR).alias("_micros"))
+        .agg(
+            *(change.alias(name) for name, change in zip(total_columns(ledger, windows), changes)),
+            F.max(F.when(age == 0, F.col("_paid_at"))).alias("_paid_at"),
+            F.bool_or(age == 0).alias("_is_occupied"),
+        )
     )

@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardrisk.jobs import features
+from cardrisk.operators import trailing
 from cardrisk.operators.features import cold_window, feature_table, newest_cut, warm_window
+from cardrisk.operators.ordering import accumulate
 from cardrisk.operators.velocity import MONITORING_GAPS, velocity_on_arrival, with_rolling, with_velocity
 from cardrisk.schemas import PAYMENTS, VELOCITY_FIELDS, DataError
 from tests.support import assert_same_rows, frame, payment, plan_of, rows_of, write_rows
@@ -92,6 +94,21 @@ def test_one_card_at_one_instant_is_spread_over_all_tasks(sliced_spark):
     assert len(sizes) > 1 and max(sizes) <= 1.1 * 800 / len(sizes)
 
 
+def test_the_cells_of_one_card_are_spread_over_all_tasks(spark, sliced_spark, monkeypatch):
+    rows = [payment(id, 4000 * id + (id >= 200) * 90 * 86400, amount=id % 7) for id in range(400)]
+    sizes = []
+
+    def watched(*args, **kwargs):
+        cells = accumulate(*args, **kwargs)
+        sizes.extend(row["count"] for row in cells.groupBy(F.spark_partition_id()).count().collect())
+        return cells
+
+    monkeypatch.setattr(trailing, "accumulate", watched)
+    whole, laned = (fields(with_velocity(frame(one, rows, PAYMENTS), MONITORING_GAPS)) for one in (spark, sliced_spark))
+    assert whole == laned
+    assert len(sizes) > 1 and max(sizes) <= 1.1 * sum(sizes) / len(sizes)
+
+
 @pytest.mark.parametrize("outlier", [1e17, 1e300, math.inf])
 def test_a_huge_amount_leaves_no_trace_once_it_has_expired(any_spark, outlier):
     rows = [payment(0, 5, amount=outlier)] + [payment(id, 700000 + 400 * id, amount=0.1) for id in range(1, 9)]
