@@ -20,8 +20,8 @@ from cardrisk.operators.slicing import MAX_SLICES, Slices
 from cardrisk.runtime import stage
 
 _FAN_OUT = 32
-_BLOCKS_PER_SLICE = 64
-_PAIRS_PER_TASK = 32
+_BLOCKS_PER_SLICE = 4
+_PAIRS_PER_TASK = 8
 
 Block = dict[str, pa.Array]
 
@@ -44,10 +44,12 @@ def compare_blocks(
         may_link: Given the array of gaps between two boxes, whether rows inside them can be linked.
         compare: Gets each pair once. For the links within a block it gets the same object twice.
         schema: What `compare` returns.
-        block_rows: The rows in a block.
+        block_rows: The most rows in a block. A block is shuffled once for each that it meets, so blocks are smaller
+            only where there would else be too few pairs to keep the cores busy.
     """
-    spark, rows = points.sparkSession, points.count()
+    cores, rows = points.sparkSession.sparkContext.defaultParallelism, points.count()
     slices = Slices.plan(points, (), order, rows, slice_rows=_BLOCKS_PER_SLICE * block_rows)
+    block_rows = min(block_rows, rows // math.isqrt(4 * cores) + 1)
     blocks = stage(
         accumulate(points, slices, sums={"position": F.lit(1)})
         .groupBy(whole_quotient(F.col("position") - 1, block_rows).alias("block"))
@@ -55,7 +57,7 @@ def compare_blocks(
         .select("block", "low", "high", *(F.col(f"rows.{name}") for name in points.columns))
     )
     pairs = near_block_pairs(blocks, math.ceil(rows / block_rows), len(place), may_link)
-    tasks = min(MAX_SLICES, max(2 * spark.sparkContext.defaultParallelism, pairs.count() // _PAIRS_PER_TASK))
+    tasks = min(MAX_SLICES, max(2 * cores, pairs.count() // _PAIRS_PER_TASK))
     names = points.columns
 
     def compare_pair(pair: pa.Table) -> pa.Table:

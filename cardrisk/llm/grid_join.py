@@ -28,6 +28,8 @@ from cardrisk.runtime import stage
 
 # Rounding must never dismiss a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+# The most numbers in the vectors of one block, which bounds a task's memory however long they are.
+_BLOCK_VALUES = 2**21
 
 
 @dataclass(frozen=True)
@@ -37,13 +39,13 @@ class GridSettings:
     Attributes:
         min_cosine: The least cosine of a link.
         axes: How many principal axes the grid has.
-        block_rows: The vectors in a block. A task holds two blocks.
+        block_rows: The most vectors in a block. A task holds two blocks.
         leaf_rows: Intervals up to this long are multiplied out and not halved again.
     """
 
     min_cosine: float = 0.9
     axes: int = 8
-    block_rows: int = 4096
+    block_rows: int = 32_768
     leaf_rows: int = 512
 
     def __post_init__(self):
@@ -109,7 +111,7 @@ def _join(distinct: DataFrame, settings: GridSettings) -> DataFrame:
         may_link=may_link,
         compare=functools.partial(_block_links, settings=settings),
         schema="digest struct<high: long, low: long>, node long, root long, partners long",
-        block_rows=settings.block_rows,
+        block_rows=min(settings.block_rows, math.ceil(_BLOCK_VALUES / len(axes))),
     )
 
 
@@ -168,16 +170,17 @@ def _linked_rows(left: Block, right: Block, settings: GridSettings) -> Iterator[
     for length in mine.keys() & theirs.keys():
         (rows, x), (columns, y) = mine[length], theirs[length]
         x_norms, y_norms = np.linalg.norm(x, axis=1), np.linalg.norm(y, axis=1)
-        x_units, y_units = x / x_norms[:, None], y / y_norms[:, None]
+        x_units, y_units = (x / x_norms[:, None]).astype(np.float32), (y / y_norms[:, None]).astype(np.float32)
+        # Twice the most that single precision can be off by. Pairs so close to the threshold are decided in double.
+        doubt = (length + 3) * float(np.finfo(np.float32).eps)
         places = as_matrix(left["place"])[rows], as_matrix(right["place"])[columns]
         for down, across in near_intervals(*places, settings, same=left is right):
             cosines = (x_units[down] @ y_units[across].T).ravel()
-            near = np.flatnonzero(cosines >= settings.min_cosine - _SLACK)
+            near = np.flatnonzero(cosines >= settings.min_cosine - doubt)
             if len(near):
                 i, j = np.divmod(near, across.stop - across.start)
-                i, j, cosines = i + down.start, j + across.start, cosines[near]
-                # Normalising has rounded every part, so pairs at the threshold are decided on the given values.
-                edge = cosines < settings.min_cosine + _SLACK
+                i, j, cosines = i + down.start, j + across.start, cosines[near].astype(np.float64)
+                edge = cosines < settings.min_cosine + doubt
                 cosines[edge] = np.vecdot(x[i[edge]], y[j[edge]]) / (x_norms[i[edge]] * y_norms[j[edge]])
                 links = (cosines >= settings.min_cosine) & ((i < j) | (left is not right))
                 yield rows[i[links]], columns[j[links]]

@@ -42,6 +42,15 @@ def test_a_pair_on_the_threshold_is_linked_at_any_scale(spark):
     assert tuples(found, "vec_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 4), (5, 4)]
 
 
+@pytest.mark.parametrize("width", [2, 768])
+def test_cosines_that_single_precision_cannot_tell_apart_are_decided_in_double(spark, width):
+    one, other = np.linalg.qr(np.random.default_rng(width).normal(size=(width, 2))).Q.T
+    angles = 0.0, math.acos(0.9 + 1e-11), -math.acos(0.9 - 1e-11)
+    rows = [(i, (math.cos(angle) * one + math.sin(angle) * other).tolist()) for i, angle in enumerate(angles)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA))
+    assert tuples(found, "vec_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_distant_intervals_are_skipped():
     line = np.linspace(-1, 1, 1024)[:, None]
     intervals = near_intervals(line, line, GridSettings(min_cosine=0.999, leaf_rows=16), same=True)
