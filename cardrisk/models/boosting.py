@@ -136,26 +136,19 @@ class TrainingSet:
     def grow(self, settings: BoostingSettings) -> Generator[Tree, None, None]:
         """Trees in boosting order, each fitted on demand, until no split lowers the loss. Close it when done.
 
-        Each round caches its margins. An executor that is lost recomputes them from the last checkpoint.
+        Each round caches its rows. An executor that is lost recomputes them from the last checkpoint.
         """
-        everything, draws = range(len(self.features)), random.Random(settings.seed)
-        step, rows, cached = _Step(self.inputs, settings), self.rows, []
-        try:
+        everything, draws, rows = range(len(self.features)), random.Random(settings.seed), self.rows
+        with closing(_Step(self.inputs, settings)) as step:
             for round_no in count(1):
                 drawn = draws.sample(everything, math.ceil(settings.feature_share * len(everything)))
                 if not (taken := step.take(rows, drawn) or step.take(rows, everything)):
                     if round_no == 1:
                         yield EVEN_ODDS
                     return
-                if len(cached) > 1:
-                    cached.pop(0).unpersist()
                 tree, rows = taken
                 yield tree
                 rows = rows if round_no % _ROUNDS_PER_CHECKPOINT else checkpoint(rows)
-                cached.append(rows.persist())
-        finally:
-            for margins in reversed(cached):
-                margins.unpersist()
 
 
 class _Step:
@@ -168,15 +161,25 @@ class _Step:
         self._inputs, self._targets = inputs, {"label": -gradient / firmness, "firmness": firmness}
         self._leaf_value = -settings.learning_rate * F.sum(gradient) / (F.sum(curvature) + settings.l2)
         self._learner = DecisionTreeRegressor(weightCol="firmness", leafCol="leaf", **_tree_limits(inputs, settings))
+        self._cached: list[DataFrame] = []
+
+    def close(self) -> None:
+        """Free the rows that are still cached."""
+        while self._cached:
+            self._cached.pop().unpersist()
 
     def take(self, rows: DataFrame, features: Sequence[int]) -> tuple[Tree, DataFrame] | None:
         """A tree on the features at these positions and the rows with their new margins; None if no split helps."""
         places = [place for place, one in enumerate(self._inputs) if one.feature in features]
         vector = F.transform(constants(places, "int"), lambda place: F.get("bins", place).cast("double"))
-        offered = rows.withColumns({"features": array_to_vector(vector), **self._targets})
+        # The learner reads these rows three times, and the leaf values and the next round once each.
+        offered = rows.withColumns({"features": array_to_vector(vector), **self._targets}).persist()
+        self._cached.append(offered)
         shape = self._learner.fit(offered)
         if shape.numNodes == 1:
             return None
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
         routed = shape.transform(offered)
         by_leaf = sorted(routed.groupBy("leaf").agg(self._leaf_value).collect())
         values = [round(value, _LEAF_DECIMALS) for _, value in by_leaf]
