@@ -3,9 +3,13 @@
 Two fingerprints differ in at least as many bits as their population counts do, and the same holds part by part.
 Distinct fingerprints are sorted by these counts and cut into tiles. Pairs of tiles whose counts differ by more than
 the radius are skipped, and the others are compared in full with exclusive-or and bit counts.
+
+Small tiles let most be skipped, while large ones are shuffled least often. So tiles travel in blocks, and the same
+test is made twice: on blocks across the cluster, and on the tiles of two blocks inside a task.
 """
 
 import functools
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -16,18 +20,19 @@ from pyspark.sql import functions as F
 
 from cardrisk.llm.blocks import Block, compare_blocks
 from cardrisk.llm.components import Forest, connected_components, with_root
-from cardrisk.llm.texts import identity, whole_text, without
+from cardrisk.llm.texts import identity, ranges, whole_text, without
 from cardrisk.operators.frames import unused_name
 from cardrisk.operators.joins import lookup
 from cardrisk.runtime import stage
 
 SHINGLE_WORDS = 3
 RADIUS = 2
-TILE_ROWS = 8192
+TILE_ROWS = 128
+BLOCK_ROWS = 2**17
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**15
-_STRIP_ROWS = 8
+_PAIRS_AT_ONCE = 2**16
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -55,7 +60,9 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
 
 
-def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
+def fingerprint_links(
+    fingerprints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Pairs of values of the column `fingerprint` that connect just what all pairs within `radius` bits connect."""
     value = F.col("fingerprint")
     # The bits set in each byte, and in all bytes from that one up. The first of the latter is the population count.
@@ -70,23 +77,53 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS, tile_rows:
         order=[from_byte[0], *in_byte, value],
         place=[*in_byte, *from_byte],
         may_link=may_link,
-        compare=functools.partial(_tile_links, radius=radius),
+        compare=functools.partial(_block_links, radius=radius, tile_rows=tile_rows),
         schema="one long, other long",
-        block_rows=tile_rows,
+        block_rows=block_rows,
     )
 
 
-def _tile_links(left: Block, right: Block, radius: int) -> pa.Table:
+def _tile_boxes(values: np.ndarray, tile_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """A column per tile with the least and the greatest of the counts that `fingerprint_links` takes as a place."""
+    in_byte = np.bitwise_count(values.astype("<u8").view(np.uint8).reshape(-1, 8)).astype(np.int8)
+    counts = np.hstack([in_byte, in_byte[:, ::-1].cumsum(axis=1, dtype=np.int8)[:, ::-1]])
+    starts = np.arange(0, len(values), tile_rows)
+    return np.minimum.reduceat(counts, starts).T.copy(), np.maximum.reduceat(counts, starts).T.copy()
+
+
+def near_tiles(rows: np.ndarray, columns: np.ndarray, radius: int, tile_rows: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The start of each tile of `rows`, with the starts of those of `columns` that bit counts cannot rule out.
+
+    Given the same array twice, it names each pair once.
+    """
+    (lows, highs), (other_lows, other_highs) = _tile_boxes(rows, tile_rows), _tile_boxes(columns, tile_rows)
+    for tile in range(lows.shape[1]):
+        gaps = np.maximum(lows[:, [tile]] - other_highs, other_lows - highs[:, [tile]]).clip(min=0)
+        gaps[9:] += gaps[:7].cumsum(axis=0, dtype=np.int8)
+        near = np.flatnonzero(gaps[8:].max(axis=0) <= radius)
+        if len(near := near[near >= tile] if rows is columns else near):
+            yield tile * tile_rows, near * tile_rows
+
+
+def _near_pairs(rows: np.ndarray, columns: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of all pairs within the radius, compared in strips that fit the processor's cache."""
+    height, found = max(1, _PAIRS_AT_ONCE // len(columns)), []
+    for top in range(0, len(rows), height):
+        is_near = np.bitwise_count(rows[top : top + height, None] ^ columns) <= radius
+        found.append(top * len(columns) + np.flatnonzero(is_near))
+    return np.divmod(np.concatenate(found), len(columns))
+
+
+def _block_links(left: Block, right: Block, radius: int, tile_rows: int) -> pa.Table:
     # Of a signed number, NumPy would count the bits of its absolute value.
-    rows, columns = (tile["fingerprint"].to_numpy().view(np.uint64) for tile in (left, right))
+    rows = left["fingerprint"].to_numpy().view(np.uint64)
+    columns = rows if left is right else right["fingerprint"].to_numpy().view(np.uint64)
     nodes = rows if left is right else np.concatenate([rows, columns])
     forest = Forest(nodes)
-    for top in range(0, len(rows), _STRIP_ROWS):
-        first = top if left is right else len(rows)
-        near = np.flatnonzero(np.bitwise_count(rows[top : top + _STRIP_ROWS, None] ^ nodes[first:]) <= radius)
-        if len(near):
-            row, column = np.divmod(near, len(nodes) - first)
-            forest.link(top + row, first + column)
+    for top, starts in near_tiles(rows, columns, radius, tile_rows):
+        others = len(nodes) - len(columns) + ranges(starts, np.minimum(tile_rows, len(columns) - starts))
+        row, column = _near_pairs(rows[top : top + tile_rows], nodes[others], radius)
+        forest.link(top + row, others[column])
     nodes, roots = nodes.view(np.int64), forest.roots().view(np.int64)
     return pa.table({"one": nodes[nodes != roots], "other": roots[nodes != roots]})
 

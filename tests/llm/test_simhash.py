@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -40,8 +41,8 @@ def test_groups_equal_those_from_all_pairs(any_spark):
     assert in_order((doc_id, value % 2**64, first) for doc_id, value, first in rows) == in_order(plain_groups(ROWS))
 
 
-@pytest.mark.parametrize("radius", [1, 3])
-def test_no_link_is_lost_between_tiles(spark, radius):
+@pytest.mark.parametrize(("radius", "tile_rows", "block_rows"), [(1, 9, 9), (3, 9, 9), (2, 4, 50)])
+def test_no_link_is_lost_between_tiles(spark, radius, tile_rows, block_rows):
     draws, values = random.Random(radius), {0, -1}
     while len(values) < 300:
         value = draws.choice(sorted(values)) % 2**64 if draws.random() < 0.8 else draws.getrandbits(64)
@@ -50,10 +51,23 @@ def test_no_link_is_lost_between_tiles(spark, radius):
         values.add((value + 2**63) % 2**64 - 2**63)
     values = sorted(values)
     roots = least_reachable(values, lambda i, j: ((values[i] ^ values[j]) % 2**64).bit_count() <= radius)
-    links = simhash.fingerprint_links(spark.createDataFrame(zip(values), "fingerprint long"), radius, tile_rows=9)
+    fingerprints = spark.createDataFrame(zip(values), "fingerprint long")
+    links = simhash.fingerprint_links(fingerprints, radius, tile_rows, block_rows)
     assert tuples(connected_components(links)) == in_order(pair for pair in zip(values, roots) if pair[0] != pair[1])
 
 
+def test_most_tiles_of_a_block_are_skipped_but_none_with_a_link():
+    draws = np.random.default_rng(0)
+    values = draws.integers(0, 2**64, 2000, np.uint64)
+    flips = np.uint64(1) << draws.integers(0, 64, (2, 2000), np.uint64)
+    values = np.concatenate([values, values ^ flips[0] ^ flips[1]])
+    in_byte = np.bitwise_count(values.view(np.uint8).reshape(-1, 8))
+    values = values[np.lexsort([*in_byte.T[::-1], np.bitwise_count(values)])]
+    compared = {(top, start) for top, starts in simhash.near_tiles(values, values, 2, 4) for start in starts}
+    linked = np.argwhere(np.triu(np.bitwise_count(values[:, None] ^ values) <= 2)) // 4 * 4
+    assert set(map(tuple, linked)) <= compared and len(compared) < 0.15 * 1000 * 1000 / 2
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = with_clashing_columns(documents(spark, ROWS))
     kept = simhash.drop_near_duplicates(docs)
