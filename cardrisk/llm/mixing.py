@@ -1,15 +1,18 @@
 """Mix a corpus to target shares of tokens along several dimensions at once, by iterative proportional fitting.
 
 Tokens are summed per combination of source, language and topic. Raking (Deming and Stephan, 1940) then finds one
-factor per value of each dimension so that all targets hold together. A document's rate is the product of its factors,
-so sampling is a projection and a dominant source is never shuffled.
+factor per value of each dimension so that all targets hold together. A document's rate is the product of its factors.
+For targets that are listed by hand, sampling is a projection. Tempering gives a target to every value in the corpus,
+however many there are, so its rates are a table that is joined to the documents.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +20,14 @@ from cardrisk.functions.columns import doubles, let, quoted
 from cardrisk.functions.numbers import draw, or_zero
 from cardrisk.llm.texts import whole_text, words
 from cardrisk.operators.frames import unused_name, with_column_once
+from cardrisk.operators.joins import lookup
 from cardrisk.runtime import stage
 from cardrisk.schemas import DataError
 
 # Stands for null and for every value that has no target of its own.
 OTHER = "*"
 GENERAL = "general"
+# The most combinations of values that are raked in one process.
 MAX_CELLS = 1_000_000
 
 # Words that point to a topic.
@@ -79,13 +84,15 @@ def _position(dimension: str, values: Sequence[str]) -> Column:
     return F.greatest(F.array_position(F.lit(list(values)), _value(dimension)) - 1, F.lit(0)).cast("int")
 
 
-def tempered_targets(cells: DataFrame, dimension: str, power: float, max_values: int = 256) -> dict[str, float]:
-    """Weights in proportion to tokens ** `power`. Values beyond the `max_values` largest are weighed as one."""
-    totals = cells.groupBy(_value(dimension).alias("value")).agg(F.sum("n_tokens").alias("n_tokens"))
-    largest = dict(totals.orderBy(F.desc("n_tokens"), "value").limit(max_values).collect())
-    if len(largest) == max_values:
-        largest[OTHER] = largest.get(OTHER, 0) + cells.agg(F.sum("n_tokens")).first()[0] - sum(largest.values())
-    return {value: tokens**power for value, tokens in largest.items() if tokens}
+def copies_at(rate: Column, seed: int = 42) -> Column:
+    """How often a document is drawn. Its id decides, so repeated rows share their fate, as do all without an id."""
+    chance = F.shiftrightunsigned(draw(seed, "doc_id"), 11) / 2.0**53
+    return F.floor(rate + chance).cast("int")
+
+
+def _repeated(docs: DataFrame, copies: Column) -> DataFrame:
+    name = unused_name(docs, "copy")
+    return docs.withColumn(name, F.explode(F.array_repeat(F.lit(0), copies))).drop(name)
 
 
 @dataclass(frozen=True)
@@ -122,14 +129,12 @@ class Mixture:
         return F.least(F.exp(sum(logs)), F.lit(float(self.max_rate)))
 
     def copies(self, seed: int = 42) -> Column:
-        """How often a document is drawn. Its id decides, so repeated rows share their fate, as do all without an id."""
-        chance = F.shiftrightunsigned(draw(seed, "doc_id"), 11) / 2.0**53
-        return F.floor(self.rate() + chance).cast("int")
+        """How often a document is drawn; see `copies_at`."""
+        return copies_at(self.rate(), seed)
 
     def sample(self, docs: DataFrame, seed: int = 42) -> DataFrame:
         """The documents, each as often as it is drawn."""
-        name = unused_name(docs, "copy")
-        return docs.withColumn(name, F.explode(F.array_repeat(F.lit(0), self.copies(seed)))).drop(name)
+        return _repeated(docs, self.copies(seed))
 
 
 def _reachable(weights: np.ndarray, most: np.ndarray, total: float) -> np.ndarray:
@@ -158,15 +163,105 @@ def _rake(
         logs[dimension][goal > 0] += steps
         return np.abs(steps).max(initial=0.0)
 
-    for dimensions in (range(len(logs))[::-1], [0]):
+    _sweep(adjust, len(logs))
+    return logs
+
+
+def _sweep(adjust: Callable[[int], float], count: int) -> None:
+    """Adjust all dimensions in turn until their steps vanish, and then the first alone."""
+    for dimensions in (range(count)[::-1], [0]):
         for _ in range(_MAX_SWEEPS):
             if max([adjust(dimension) for dimension in dimensions]) < _TOLERANCE:
                 break
-    return logs
 
 
-def tempered_mixture(docs: DataFrame, powers: Mapping[str, float] = TEMPERING, token_share: float = 0.5) -> Mixture:
-    """The mixture that evens out each dimension of `powers`. `docs` has those columns and `n_tokens`."""
-    cells = stage(token_cells(docs, list(powers)))
-    targets = {dimension: tempered_targets(cells, dimension, power) for dimension, power in powers.items()}
-    return Mixture.rake(cells, targets, token_share)
+@dataclass(frozen=True)
+class TemperedMixture:
+    """A table with a column for each of `dimensions` and then the rate of that combination of values."""
+
+    dimensions: Sequence[str]
+    rates: DataFrame
+
+    def with_rate(self, docs: DataFrame, name: str = "rate") -> DataFrame:
+        """Add each document's probability. It is 0 for a combination that the fitted corpus did not have."""
+        keys = {unused_name(docs, f"key{i}"): _value(dimension) for i, dimension in enumerate(self.dimensions)}
+        found = unused_name(docs, f"{name.lower()}_found")
+        joined = lookup(docs.withColumns(keys), self.rates.toDF(*keys, found), list(keys), "left")
+        return joined.withColumn(name, or_zero(F.col(found))).drop(*keys, found)
+
+    def sample(self, docs: DataFrame, seed: int = 42) -> DataFrame:
+        """The documents that are drawn."""
+        name = unused_name(docs, "rate")
+        return _repeated(self.with_rate(docs, name), copies_at(F.col(name), seed)).drop(name)
+
+
+def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
+    """Every `value` of the dimension with its `n_tokens` and its `weight`, tokens ** `power` or 0 without tokens."""
+    totals = cells.groupBy(_value(dimension).alias("value")).agg(F.sum("n_tokens").alias("n_tokens"))
+    return totals.withColumn("weight", F.when(F.col("n_tokens") > 0, F.pow("n_tokens", float(power))).otherwise(0.0))
+
+
+def tempered_mixture(
+    docs: DataFrame, powers: Mapping[str, float] = TEMPERING, token_share: float = 0.5
+) -> TemperedMixture:
+    """The mixture that evens out each dimension of `powers`. `docs` has those columns and `n_tokens`.
+
+    Every value has a target of its own, which is met as in `Mixture.rake`. More than `MAX_CELLS` combinations are
+    raked across the cluster, which gives the same rates but takes Spark jobs for every step.
+    """
+    if token_share <= 0:
+        raise ValueError("token_share must be positive")
+    keyed = {f"key{i}": power for i, power in enumerate(powers.values())}
+    cells = stage(token_cells(docs.select(*map(_value, powers), "n_tokens").toDF(*keyed, "n_tokens"), list(keyed)))
+    count, tokens = cells.agg(F.count("*"), or_zero(F.sum("n_tokens"))).first()
+    if not tokens:
+        return TemperedMixture(list(powers), cells.select(*keyed, F.lit(0.0).alias("rate")))
+    targets = {key: tempered_targets(cells, key, power) for key, power in keyed.items()}
+    rates = _rates_in_memory if count <= MAX_CELLS else _rates_by_grouped_sums
+    return TemperedMixture(list(powers), stage(rates(cells, targets, token_share * tokens)))
+
+
+def _rates_in_memory(cells: DataFrame, targets: Mapping[str, DataFrame], total: float) -> DataFrame:
+    table = cells.toArrow().sort_by([(key, "ascending") for key in targets])
+    listed = {key: values.toArrow().sort_by("value") for key, values in targets.items()}
+    positions = [pc.index_in(table[key], values["value"]).to_numpy() for key, values in listed.items()]
+    weights = [values["weight"].to_numpy() for values in listed.values()]
+    logs = _rake(table["n_tokens"].to_numpy().astype(np.float64), positions, weights, total, 1.0)
+    rates = np.exp(np.minimum(sum(log[at] for log, at in zip(logs, positions)), 0.0))
+    return cells.sparkSession.createDataFrame(table.select(list(targets)).append_column("rate", pa.array(rates)))
+
+
+def _rates_by_grouped_sums(cells: DataFrame, targets: Mapping[str, DataFrame], total: float) -> DataFrame:
+    """`_rake` with each dimension's goals and factors in a table."""
+    keys = list(targets)
+    factors = {key: stage(_goals(values, total).withColumn("log", F.lit(0.0))) for key, values in targets.items()}
+    sizes = {key: table.count() for key, table in factors.items()}
+
+    def rated() -> DataFrame:
+        rows = cells
+        for key, table in factors.items():
+            rows = lookup(rows, table.select("value", "log").toDF(key, f"{key}_log"), [key], table_rows=sizes[key])
+        return rows.withColumn("rate", F.exp(F.least(sum(F.col(f"{key}_log") for key in keys), F.lit(0.0))))
+
+    def adjust(dimension: int) -> float:
+        key = keys[dimension]
+        sums = rated().groupBy(key).agg(F.sum(F.col("n_tokens") * F.col("rate"))).toDF("value", "reached")
+        step = F.log("goal") - F.log(F.greatest("reached", F.lit(float(np.finfo(float).tiny))))
+        moved = factors[key].join(sums, "value").withColumns({"log": F.col("log") + step, "step": F.abs(step)})
+        factors[key] = stage(moved.drop("reached"))
+        return factors[key].agg(F.max("step")).first()[0]
+
+    _sweep(adjust, len(keys))
+    return rated().select(*keys, "rate")
+
+
+def _goals(targets: DataFrame, total: float) -> DataFrame:
+    """`_reachable` for a table of `tempered_targets`: the `goal` of each `value` that has tokens."""
+    targets, scale, full_before = stage(targets.filter(F.col("weight") > 0)), 0.0, -1
+    while True:
+        is_full = scale * F.col("weight") >= F.col("n_tokens")
+        sums = F.sum(F.when(is_full, F.col("n_tokens"))), F.sum(F.when(~is_full, F.col("weight")))
+        full, given, open_weight = targets.agg(F.count_if(is_full), *map(or_zero, sums)).first()
+        if full <= full_before or not open_weight:
+            return targets.select("value", F.least(scale * F.col("weight"), "n_tokens").alias("goal"))
+        scale, full_before = (total - given) / open_weight, full

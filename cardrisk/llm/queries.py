@@ -81,8 +81,8 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw half of the tokens with sources, languages and topics evened out: each document's probability and fate."""
     profile = stage(mixing.with_profile(table(spark, data_dir)).select("doc_id", *mixing.TEMPERING, "n_tokens"))
-    mixture = mixing.tempered_mixture(profile)
-    return profile.withColumns({"probability": mixture.rate(), "kept": mixture.copies() > 0})
+    rated = mixing.tempered_mixture(profile).with_rate(profile, "probability")
+    return rated.withColumn("kept", mixing.copies_at(F.col("probability")) > 0)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,36 @@ def test_the_first_dimension_wins_a_contradiction(profile):
     assert expected["a"] == pytest.approx(expected["b"]) and expected["a"] > 0
 
 
-def test_small_values_are_tempered_together(profile):
-    held = tokens_by(rows_of(profile.withColumn("once", F.lit(1))), "source", "once")
-    targets = mixing.tempered_targets(mixing.token_cells(profile, ["source"]), "source", 0.5, max_values=2)
-    assert targets == pytest.approx({value: tokens**0.5 for value, tokens in held.items()})
+def test_every_value_is_tempered_by_itself(profile):
+    held = Counter()
+    for row in rows_of(profile):
+        held[row["source"] or OTHER] += row["n_tokens"]
+    targets = mixing.tempered_targets(mixing.token_cells(profile, ["source"]), "source", 0.5)
+    assert dict(tuples(targets, "value", "weight")) == pytest.approx({value: n**0.5 for value, n in held.items()})
+
+
+def test_a_long_tail_of_sources_is_lifted(any_spark):
+    rows = [(i, f"site{i}", "en", "general", 10**6 // i) for i in range(1, 1001)]
+    docs = any_spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, n_tokens long")
+    mixture = mixing.tempered_mixture(docs)
+    assert mixture.sample(docs).filter("doc_id > 256").count() == 744
+    _, tokens, rates = np.array(sorted(tuples(mixture.with_rate(docs), "doc_id", "n_tokens", "rate"))).T
+    assert rates == pytest.approx(np.minimum(rates[0] * (tokens[0] / tokens) ** 0.5, 1))
+    assert rates @ tokens == pytest.approx(tokens.sum() / 2)
+
+
+def test_raking_across_the_cluster_gives_the_same_rates(spark, monkeypatch):
+    rows = [("a", "en", 2700), ("a", "de", 1800), ("b", "en", 1200), ("b", "de", 800)]
+    docs = spark.createDataFrame([*rows, (None, "de", 2), ("empty", "en", 0)], ["source", "lang", "n_tokens"])
+
+    def rates() -> dict:
+        rated = mixing.tempered_mixture(docs, {"source": 0.5, "lang": 0.7}).with_rate(docs)
+        return {(source, lang): rate for source, lang, rate in tuples(rated, "source", "lang", "rate")}
+
+    in_memory = rates()
+    monkeypatch.setattr(mixing, "MAX_CELLS", 2)
+    assert rates() == pytest.approx(in_memory)
+    assert in_memory[None, "de"] == pytest.approx(1) and in_memory["empty", "en"] == 0
 
 
 def test_the_topic_with_most_words_wins(spark):
