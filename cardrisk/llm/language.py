@@ -8,17 +8,18 @@ above it, so a new host behaves like its domain and a new domain like its suffix
 other evidence settles short ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import doubles, let
 from cardrisk.functions.numbers import or_zero
-from cardrisk.llm.matrices import as_lists, summed_matrix
+from cardrisk.llm.matrices import as_lists
 from cardrisk.llm.texts import identity, joined_bytes, portions, whole_text, without
 from cardrisk.operators.frames import with_column_once
 from cardrisk.operators.joins import lookup
@@ -74,38 +75,50 @@ def _spaced(text: Column) -> Column:
     return F.concat(F.lit(" "), text, F.lit(" "))
 
 
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch of `tag` and `text`, how often each tag has each bucket. One tag is counted at a time."""
+    for batch in batches:
+        for tag in batch["tag"].unique():
+            texts, counts = batch["text"].filter(pc.equal(batch["tag"], tag)), np.zeros(_BUCKETS + 1, np.int64)
+            for rows in portions(texts, 4 * _PORTION_BYTES):
+                counts += np.bincount(_trigrams(texts[rows])[0], minlength=len(counts))
+            seen = np.flatnonzero(counts).astype(np.int32)
+            yield pa.record_batch({"tag": pa.repeat(tag, len(seen)), "bucket": seen, "count": counts[seen]})
+
+
 @dataclass(frozen=True)
 class TextModel:
     """For each language, how much likelier it makes each trigram than chance does, as a logarithm.
 
     The last language is `UNDETERMINED`, which is chance itself, and so wins for a text unlike any known language.
+    For each other one, `log_ratios` has only the buckets that it was seen with, and their figures.
     """
 
     languages: Sequence[str]
-    log_ratios: np.ndarray
+    log_ratios: Sequence[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_languages: int = 64) -> "TextModel":
-        """Count the trigrams of all documents whose `lang` is among the `max_languages` most common ones."""
-        tag = F.lower(F.trim(F.col("lang").cast("string")))
-        tags = docs.select(tag.alias("tag")).filter(~F.col("tag").isin("", UNDETERMINED)).groupBy("tag").count()
-        known = sorted(row.tag for row in tags.orderBy(F.desc("count"), "tag").limit(max_languages).collect())
-        shape = len(known), _BUCKETS + 1
-
-        def count_trigrams(batch: pa.RecordBatch) -> np.ndarray:
-            counts, numbers = np.zeros(shape), batch["number"].to_numpy()
-            for rows in portions(batch["text"], 4 * _PORTION_BYTES):
-                for number in np.unique(numbers[rows]):
-                    buckets, _ = _trigrams(batch["text"][rows].filter(numbers[rows] == number))
-                    counts[number - 1] += np.bincount(buckets, minlength=shape[1])
-            return counts
-
-        number = F.array_position(F.lit(known).cast("array<string>"), tag)
-        labelled = docs.filter(number > 0).select(number.alias("number"), _spaced(whole_text()).alias("text"))
-        counts = summed_matrix(labelled, count_trigrams, shape)[:, :-1]
-        ratios = _BUCKETS * counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        log_ratios = np.pad(np.log(_NOISE + (1 - _NOISE) * ratios), (0, 1)).astype(np.float32)
-        return cls([*known, UNDETERMINED], log_ratios)
+    def fit(cls, docs: DataFrame) -> "TextModel":
+        """Count the trigrams of all documents that have a `lang`. Every tag is a language, however rare it is."""
+        tag = F.lower(F.trim(whole_text("lang")))
+        counted = (
+            docs.select(tag.alias("tag"), _spaced(whole_text()).alias("text"))
+            .filter(~F.col("tag").isin("", UNDETERMINED))
+            .mapInArrow(_count_trigrams, "tag string, bucket int, count long")
+            .groupBy("tag", "bucket")
+            .agg(F.sum("count").alias("count"))
+            .groupBy("tag")
+            .agg(F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("counts"))
+            .toArrow()
+            .sort_by("tag")
+        )
+        log_ratios = []
+        for listed in counted["counts"]:
+            # Texts are padded with spaces, so every list ends with the bucket of the bytes that are no letters.
+            seen, counts = (field.to_numpy()[:-1] for field in listed.values.flatten())
+            ratios = _BUCKETS * (counts / max(counts.sum(), 1))
+            log_ratios.append((seen.astype(np.uint16), np.log(_NOISE + (1 - _NOISE) * ratios).astype(np.float32)))
+        return cls([*counted["tag"].to_pylist(), UNDETERMINED], log_ratios)
 
     def log_likelihoods(self, text: Column) -> Column:
         """One figure per language for the whole text. It is divided by three, as each byte is in three trigrams."""
@@ -113,10 +126,13 @@ class TextModel:
 
         @F.arrow_udf("array<double>")
         def text_likelihoods(texts: pa.Array) -> pa.Array:
-            sums = np.zeros((len(texts), len(log_ratios)))
+            sums = np.zeros((len(texts), len(log_ratios) + 1))
+            unseen = np.pad(np.full(_BUCKETS, np.log(_NOISE), np.float32), (0, 1))
             for rows in portions(texts, _PORTION_BYTES):
                 buckets, starts = _trigrams(texts[rows])
-                for language, table in enumerate(log_ratios[:-1]):
+                for language, (seen, figures) in enumerate(log_ratios):
+                    table = unseen.copy()
+                    table[seen] = figures
                     sums[rows, language] = np.add.reduceat(table.take(buckets), starts)
             return as_lists(sums / 3)
 

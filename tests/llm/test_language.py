@@ -75,6 +75,18 @@ def test_filtering_keeps_clean_documents_as_they_are(spark, model):
     assert tuples(language.keep_languages(docs, ["de"], model=model), "doc_id") == [(100 + i,) for i in range(30)]
 
 
+def test_every_language_of_a_long_tail_is_named_and_kept(spark):
+    def text(number: int, seed: int) -> str:
+        signs = [chr(0x4E00 + 64 * number + i) for i in range(6)]
+        return prose(seed, 30, syllables=" ".join(signs), common=signs[0])
+
+    rows = [(10 * n + i, text(n, i), f"x{n}") for n in range(150) for i in range(3 if n < 64 else 2)]
+    docs, unseen = documents(spark, rows), documents(spark, [(n, text(n, 99), f"x{n}") for n in range(150)])
+    found = language.identify(language.document_evidence(unseen, F.col("lang")), TextModel.fit(docs))
+    assert sum(tag == named for tag, named in tuples(found, "key", "language")) == 150
+    assert language.keep_languages(docs).count() == len(rows)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, english(1), None)]])
 def test_without_known_languages_nothing_passes(spark, rows):
     assert language.keep_languages(documents(spark, rows)).collect() == []
