@@ -19,7 +19,8 @@ from cardrisk.functions.columns import let
 from cardrisk.functions.numbers import draw, or_zero
 from cardrisk.llm.block_max import BlockMaxIndex, unit_vector
 from cardrisk.llm.calibration import Isotonic, binary_labels
-from cardrisk.llm.texts import whole_text, words
+from cardrisk.llm.spotsigs import jaccard
+from cardrisk.llm.texts import identity, whole_text, words
 from cardrisk.runtime import stage
 from cardrisk.schemas import DataError
 
@@ -27,6 +28,9 @@ _NEIGHBOURS = "array<struct<doc_id: long, cosine: double, label: int>>"
 # A neighbour's vote weighs cosine / (distance + _SOFTENING). One more vote, of weight 1, is always for "harmless".
 _SOFTENING = 0.1
 _MIN_HASHES = 4
+_SHINGLE_WORDS = 5
+# The least Jaccard similarity of the shingles of near copies.
+_COPY_SIMILARITY = 0.8
 
 
 @dataclass(frozen=True)
@@ -90,28 +94,44 @@ def score_toxicity(
     )
 
 
+def _shingles(text: Column) -> Column:
+    """The set of a text's hashed shingles. A text that is too short for one, or has no words, is its own shingle."""
+
+    def hashed(all_words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(all_words) - _SHINGLE_WORDS, F.lit(0)))
+        found = F.transform(starts, lambda at: F.xxhash64(*(F.get(all_words, at + i) for i in range(_SHINGLE_WORDS))))
+        return F.when(F.size(all_words) > 0, F.array_distinct(found)).otherwise(F.array(F.xxhash64(text)))
+
+    return let(words(text), hashed)
+
+
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """`doc_id` and `label` of the examples that have the least id under each of their minimum hashes.
+    """`doc_id` and `label` of the examples, but for near copies of one with the same label and a smaller id.
 
     Forty copies of one toxic text are one piece of evidence. Counted as forty, all of its words would look toxic.
+    Examples meet in buckets by each minimum hash of their shingles and by a hash of them all. That only proposes
+    pairs: an example is left out if its shingles reach `_COPY_SIMILARITY` with those of the first in a bucket.
     """
 
-    def shingles(all_words: Column) -> Column:
-        return F.transform(all_words, lambda _, at: F.xxhash64(*(F.get(all_words, at + i) for i in range(5))))
-
-    def minima(hashes: Column) -> Column:
+    def buckets(hashes: Column) -> Column:
         seeds = F.lit(list(range(_MIN_HASHES)))
-        return F.transform(seeds, lambda seed: F.array_min(F.transform(hashes, lambda one: F.xxhash64(one, seed))))
-
-    return (
-        examples.select("doc_id", "label", F.posexplode(let(let(words(F.col("text")), shingles), minima)))
-        .groupBy("label", "pos", "col")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .groupBy("doc_id", "label")
-        .count()
-        .filter(F.col("count") >= _MIN_HASHES)
-        .drop("count")
-    )
+        minima = F.transform(seeds, lambda seed: F.array_min(F.transform(hashes, lambda one: F.xxhash64(one, seed))))
+        return F.concat(minima, F.array(F.xxhash64(hashes)))
+
+    examples, shingles = examples.withColumn("member", identity()), _shingles(F.col("text"))
+    bucket = ["label", "pos", "col"]
+    members = stage(examples.select("member", "label", F.posexplode(let(shingles, buckets))))
+    leaders = members.groupBy(*bucket).agg(F.min("member").alias("leader"), F.count("*").alias("size"))
+    pairs = members.join(F.broadcast(leaders.filter(F.col("size") > 1)), bucket).select("leader", "member")
+    pairs = stage(pairs.filter(F.col("leader.doc_id") < F.col("member.doc_id")).distinct())
+
+    paired = pairs.select(F.explode(F.array("leader.doc_id", "member.doc_id")).alias("doc_id")).distinct()
+    sets = examples.join(F.broadcast(paired), "doc_id").select("member", shingles.alias("shingles"))
+    sets = stage(sets.dropDuplicates(["member"]))
+    for end in ("leader", "member"):
+        pairs = pairs.join(sets.toDF(end, f"{end}_set"), end)
+    copies = pairs.filter(jaccard(F.col("leader_set"), F.col("member_set")) >= _COPY_SIMILARITY).select("member")
+    return members.join(F.broadcast(stage(copies)), "member", "left_anti").select("member.doc_id", "label").distinct()
 
 
 def telling_words(examples: DataFrame, settings: NeighbourSettings = NeighbourSettings()) -> list[Row]:

@@ -123,6 +123,15 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     assert {term for row in scored for term in row.terms} == set(INSULTS)
 
 
+def test_examples_that_only_share_a_passage_all_count_and_their_copies_do_not(spark):
+    sharing = [(1000 + i, f"{prose(1000 + i, 40)} dolt {prose(999, 80)}") for i in range(30)]
+    copies = [(2000 + i, text.upper()) for i, (_, text) in enumerate(sharing)]
+    marks = labels(spark, [(i, int(i % 3 == 0 or i >= 1000)) for i, _ in ROWS + sharing + copies])
+    scored = score_toxicity(documents(spark, ROWS + sharing + copies), marks, "mark", NeighbourSettings(neighbours=999))
+    voters = {one.doc_id for one in scored.filter("doc_id = 1000").first().neighbours if one.doc_id >= 1000}
+    assert len(voters) == 30 and max(voters) < 2000
+
+
 def test_the_index_keeps_to_its_bounds(spark):
     docs = documents(spark, ROWS)
     scored = score_toxicity(docs, some_labels(spark), "mark", NeighbourSettings(neighbours=999, max_examples=90))
