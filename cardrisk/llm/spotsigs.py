@@ -30,20 +30,21 @@ class SpotSigs:
         anchors: The common words. All other words are content words.
         chain: The content words in a signature, which with the anchor makes five by default.
         distance: A chain takes every so-manieth content word.
-        min_anchor_share: In a text with fewer anchors among its words, such as a list or an unknown language, every
-            content word starts a chain too. Else such texts would be known by nothing, or by a shared heading.
+        min_bare_run: In a run of so many words without an anchor, such as a list or an unknown language, every word
+            starts a chain too, whatever the rest of the text is like. So it does in a shorter text without any anchor.
+            Else such texts would be known by nothing, or by a shared heading.
         threshold: The least Jaccard similarity of near duplicates.
     """
 
     anchors: Sequence[str] = COMMON_WORDS
     chain: int = 4
     distance: int = 1
-    min_anchor_share: float = 0.1
+    min_bare_run: int = 10
     threshold: float = 0.8
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or min(self.chain, self.distance) < 1:
-            raise ValueError("the threshold must lie in (0, 1], and chain and distance must be positive")
+        if not 0 < self.threshold <= 1 or min(self.chain, self.distance, self.min_bare_run) < 1:
+            raise ValueError("the threshold must lie in (0, 1], and chain, distance and min_bare_run must be positive")
 
     def signatures(self, text: Column) -> Column:
         """The sorted set of a text's hashed signatures. Chains end early where the text does.
@@ -59,18 +60,24 @@ class SpotSigs:
         def is_anchor(word: Column) -> Column:
             return word.isin(list(self.anchors))
 
-        def spots(content: Column) -> Column:
+        def spots(content: Column, places: Column) -> Column:
             def chain_from(first: Column) -> list[Column]:
                 return [F.get(content, first + (link * self.distance - 1)) for link in range(1, self.chain + 1)]
 
+            def bare_run(end: Column, rank: Column) -> Column:
+                """Where the words between the last anchor and `end` stand in `content`, if they start chains."""
+                length = end - F.coalesce(F.get(places, rank - 1) + 1, F.lit(0))
+                is_bare = (length >= self.min_bare_run) | ((F.size(places) == 0) & (length > 0))
+                return F.when(is_bare, F.sequence(end - rank - length, end - rank - 1))
+
             # The anchor with number `rank` at word position `at` has `at - rank` content words before it.
-            places = F.array_remove(F.transform(all_words, lambda w, at: F.when(is_anchor(w), at).otherwise(-1)), -1)
             anchored = F.transform(places, lambda at, rank: F.xxhash64(F.get(all_words, at), *chain_from(at - rank)))
-            unanchored = F.transform(content, lambda word, at: F.xxhash64(word, *chain_from(at + 1)))
-            is_prose = F.size(content) <= (1 - self.min_anchor_share) * F.size(all_words)
-            return F.concat(anchored, F.when(is_prose, F.array().cast("array<long>")).otherwise(unanchored))
+            bare = F.flatten(F.array_compact(F.transform(F.concat(places, F.array(F.size(all_words))), bare_run)))
+            return F.concat(anchored, F.transform(bare, lambda at: F.xxhash64(F.get(content, at), *chain_from(at + 1))))
 
-        return let(F.filter(all_words, lambda word: ~is_anchor(word)), spots)
+        anchors = F.array_remove(F.transform(all_words, lambda w, at: F.when(is_anchor(w), at).otherwise(-1)), -1)
+        others = F.filter(all_words, lambda word: ~is_anchor(word))
+        return let(others, lambda content: let(anchors, lambda places: spots(content, places)))
 
     def partition(self, size: Column) -> Column:
         """The length partition of a set. Partitions widen so that near duplicates lie in the same or the next one."""

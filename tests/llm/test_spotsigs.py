@@ -1,3 +1,5 @@
+from itertools import groupby
+
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -22,10 +24,11 @@ from tests.support import plan_of
 
 def plain_signatures(text: str | None, spots: SpotSigs) -> set:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    is_prose = sum(word not in spots.anchors for word in words) <= (1 - spots.min_anchor_share) * len(words)
+    runs = [list(run) for _, run in groupby(words, lambda word: word in spots.anchors)]
+    marked = [(word, len(run) >= min(spots.min_bare_run, len(words))) for run in runs for word in run]
     found, following = set(), []
-    for word in reversed(words):
-        if word in spots.anchors or not is_prose:
+    for word, is_in_long_run in reversed(marked):
+        if word in spots.anchors or is_in_long_run:
             found.add((word, *following[spots.distance - 1 :: spots.distance]))
         if word not in spots.anchors:
             following = [word, *following][: spots.chain * spots.distance]
@@ -67,6 +70,15 @@ def test_a_frame_without_prose_does_not_change_the_fingerprint(spark):
     assert docs.select(fingerprint(SpotSigs().signatures(whole_text()))).distinct().count() == 1
 
 
+def test_a_stretch_without_anchors_has_the_same_signatures_in_every_text(spark):
+    listing = " ".join(f"item{i}" for i in range(40))
+    texts = [listing, f"{listing} the {prose(1)}", f"{prose(2, 500)} the {listing} of {prose(3)}"]
+    signed = documents(spark, list(enumerate(texts))).withColumn("spots", SpotSigs().signatures(whole_text()))
+    alone, *within_prose = (set(signatures) for _, signatures in tuples(signed, "doc_id", "spots"))
+    # The chains of the last four words reach beyond the stretch.
+    assert [len(alone & signatures) for signatures in within_prose] == [36, 36]
+
+
 @pytest.mark.parametrize("spots", [SpotSigs(), SpotSigs(chain=2, threshold=0.6)])
 def test_groups_equal_those_from_all_pairs(spark, spots):
     drifting = [prose(0, 120)]
