@@ -31,7 +31,7 @@ _CAPITALISED = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}+"
 _NAME = re.compile(rf"({_CAPITALISED}) (?!\1\b)(?:[A-Z]\. )?{_CAPITALISED}(?:[ -]{_CAPITALISED})?\b")
 _ADDRESS = re.compile(rf"[0-9](?<![\w.-][0-9])[0-9]{{0,4}}(?: {_CAPITALISED}){{2,4}}\b")
 _NUMBER = re.compile(r"[0-9(](?<![\w.+-].)[0-9](?:[ .)/-]{0,2}[0-9]){6,18}(?!\w)")
-_SECRET = re.compile(r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,200}+(?![\w-])")
+_SECRET = re.compile(r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+(?![\w-])")
 _SPELLED_EMAIL = re.compile(
     r"(?<![\w.+-])[\w.+-]{1,64}+ ?[ \[(]at[ \])] ?[\w-]{1,63}+(?: ?[ \[(]dot[ \])] ?[a-z]{2,20}+){1,3}"
 )

@@ -91,6 +91,12 @@ def test_personal_data_is_masked_and_all_else_stays(spark):
     assert tuples(redacted, "doc_id", "text", "n_chars", "spans") == expected
 
 
+def test_secrets_of_any_length_are_masked(spark):
+    # These keys are made up for the test.
+    rows = [(length, f'token = "{("aB3x" * length)[:length]}" ends') for length in (200, 201, 100_000)]
+    assert tuples(pii.redact(documents(spark, rows)), "text") == [('token = "[SECRET]" ends',)] * 3
+
+
 def test_the_classifier_learns_cues_that_no_labeler_has(spark):
     people = [f"{given} {last}" for given in ("Anna", "John", "Luis", "Wei") for last in ("Chen", "Doe", "Khan", "Lee")]
     things = [f"{size} {thing}" for size in ("Big", "Old", "Red", "Far") for thing in ("Park", "Lake", "Hill", "Gate")]
