@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from cardrisk.functions.numbers import draw
 from cardrisk.models.scoring import row_lists
-from cardrisk.models.trees import as_inputs
+from cardrisk.models.trees import Inputs, as_inputs
 
 SAMPLE_ROWS = 100_000
+MISSING_CODE = 0
 
 
 @dataclass(frozen=True)
 class BinnedInput:
     """One input as the tree learner sees it: the number of `edges` below its value.
 
-    MLlib rejects missing values. An input that has any is therefore offered twice, with them in its lowest bin and in
-    its highest. Whichever of the two a split prefers tells the side that missing values take there.
+    An input that has missing values is offered twice, with them in its lowest bin and in its highest. Whichever of the
+    two a split prefers tells the side that missing values take there.
     """
 
     feature: int
@@ -32,6 +33,15 @@ class BinnedInput:
         """The stored form of the test bin <= `limit`: the input, its greatest value to go left, and missing_left."""
         return self.feature, float(self.edges[int(limit)]), self.missing_bin <= limit
 
+    def coded_split(self, limit: float) -> tuple[int, int, bool]:
+        """`split` for rows that are `binned`, with the greatest code to go left."""
+        return self.feature, int(limit) + 1, self.missing_bin <= limit
+
+    def bins(self, codes: Inputs) -> np.ndarray:
+        """The bins of rows that are `binned`."""
+        own = codes[self.feature].astype(np.int16)
+        return np.where(own == MISSING_CODE, self.missing_bin, own - 1)
+
 
 def plan_bins(rows: DataFrame, total: int, have_missing: Sequence[bool], bins: int) -> list[BinnedInput]:
     """At most `bins` ranges with equally many values for each entry of the array `inputs`.
@@ -55,15 +65,15 @@ def plan_bins(rows: DataFrame, total: int, have_missing: Sequence[bool], bins: i
 
 
 def binned(inputs: Column, planned: Sequence[BinnedInput]) -> Column:
-    """A row's bin for each planned input."""
+    """A row's code for each feature: `MISSING_CODE`, or one more than the bin of its value."""
+    edges = {one.feature: one.edges for one in planned}
 
     @F.arrow_udf("array<smallint>")
-    def bin_numbers(vectors: pa.Array) -> pa.Array:
-        columns = as_inputs(vectors)
+    def codes(vectors: pa.Array) -> pa.Array:
         found = (
-            np.where(np.isnan(columns[one.feature]), one.missing_bin, np.searchsorted(one.edges, columns[one.feature]))
-            for one in planned
+            np.where(np.isnan(values), MISSING_CODE, np.searchsorted(edges[feature], values) + 1)
+            for feature, values in enumerate(as_inputs(vectors))
         )
         return row_lists([numbers.astype(np.int16) for numbers in found])
 
-    return bin_numbers(inputs)
+    return codes(inputs)

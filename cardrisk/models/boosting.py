@@ -1,44 +1,48 @@
-"""Fit class-balanced boosted trees with MLlib's distributed tree learner.
+"""Fit class-balanced boosted trees.
 
 MLlib's `GBTClassifier` cannot go on from a fitted model, so it cannot stop early with patience, and it has no penalty
-on leaves. Here each round takes the gradients of the log loss at the current margins, lets `DecisionTreeRegressor`
-find the splits of one tree for them, and gives each leaf its penalised Newton step.
+on leaves. Its single trees convert and bin all rows again for every fit. Here the rows are binned and packed once. Each
+round lets Spark sum the gradients of the log loss at the current margins into histograms, finds the splits of one tree
+from those, and gives each leaf its penalised Newton step.
 
-Throwaway models with a fixed number of rounds need neither, and use `GBTClassifier`, whose rounds are cheaper.
+Throwaway models with a fixed number of rounds need neither patience nor a penalty, and use `GBTClassifier`.
 """
 
 import math
 import random
 import re
+import uuid
 from collections.abc import Generator, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from itertools import count, islice
 
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardrisk.functions.columns import constants, double_array, quoted
+from cardrisk.functions.columns import double_array, doubles, quoted
 from cardrisk.functions.confusion import labelled_fraud
-from cardrisk.functions.numbers import clamp, is_missing, is_true, logistic
+from cardrisk.functions.numbers import is_missing, is_true
 from cardrisk.models.binning import BinnedInput, binned, plan_bins
+from cardrisk.models.growing import LEAST_GAIN, Node, grow_tree
+from cardrisk.models.histograms import CodedTree, Loss, advanced, leaf_histograms, packed, unpacked
 from cardrisk.models.stopping import PATIENCE, Validation, stop_early
 from cardrisk.models.trees import Tree, TreeModel
-from cardrisk.operators.splits import balanced_weight
 from cardrisk.runtime import checkpoint
 from cardrisk.schemas import DataError
 
-_PARTITION_ROWS = 500_000
+# Every partition costs a set of histograms for each tree level. So there are few, until they would grow too large.
+_FEW_PARTITIONS = 12
+_PARTITION_ROWS = (50_000, 500_000)
+# Adding the latest few trees to the margins in every job is cheaper than caching the rows anew after each.
+_ROUNDS_PER_CACHE = 8
 # Every round that stays in the lineage is planned again and shipped with each task.
-_ROUNDS_PER_CHECKPOINT = 4
-_MARGIN_RANGE = (-30.0, 30.0)
-# In the search for splits, no single row may ask for a longer step than this.
-_LONGEST_STEP = 4.0
-# Smaller gains, and later digits of a leaf, are only the noise of the order in which rows were summed.
-_LEAST_GAIN = 1e-10
+_ROUNDS_PER_CHECKPOINT = 64
+# Later digits of a leaf are only the noise of the order in which rows were summed.
 _LEAF_DECIMALS = 10
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
@@ -73,6 +77,11 @@ class BoostingSettings:
     l2: float = 1.0
     seed: int = 42
 
+    @property
+    def depth(self) -> int:
+        """The most splits between the root of a tree and a leaf."""
+        return self.max_leaves.bit_length() - 1
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -80,19 +89,21 @@ class TrainingSet:
 
     Attributes:
         features: The names of the inputs, in order.
-        inputs: What each entry of a row's `bins` stands for.
-        rows: The outcome `y`, the class-balancing `weight`, the array `bins` and a `margin` of 0.
+        inputs: The binned forms of those that a split chooses among.
+        weights: The class-balancing weight of a legitimate row and that of a fraud.
+        blocks: The rows, `packed`.
     """
 
     features: Sequence[str]
     inputs: Sequence[BinnedInput]
-    rows: DataFrame
+    weights: Sequence[float]
+    blocks: DataFrame
 
     @classmethod
     def of(cls, train: DataFrame, features: Sequence[str], bins: int = BoostingSettings.bins) -> "TrainingSet":
         """Prepare rows with `id`, `label` and `features`; fail unless they hold both classes.
 
-        A fit should depend on nothing but the rows. MLlib samples and sums by partition, so they are laid out by id,
+        A fit should depend on nothing but the rows. Sums are rounded by partition, so the rows are laid out by id,
         in a number of partitions that follows from their number alone.
         """
         is_fraud = is_true(labelled_fraud())
@@ -101,18 +112,16 @@ class TrainingSet:
         if not 0 < frauds < total:
             raise DataError("the training rows have fewer than two classes")
 
-        labelled = train.select("id", is_fraud.cast("double").alias("y"), double_array(features).alias("inputs"))
+        labelled = train.select("id", is_fraud.alias("y"), double_array(features).alias("inputs"))
         inputs = plan_bins(labelled, total, missing, bins)
-        # Every partition costs a set of histograms for each tree level, so small tables get few.
-        partitions = max(2, min(64, math.isqrt(total // 400)), math.ceil(total / _PARTITION_ROWS))
+        if_small, if_large = (math.ceil(total / size) for size in _PARTITION_ROWS)
         rows = (
-            labelled.select("id", "y", binned(F.col("inputs"), inputs).alias("bins"))
-            .repartition(partitions, "id")
-            .sortWithinPartitions("id", "y")
-            .select("y", balanced_weight(F.col("y") == 1, total, frauds).alias("weight"), "bins")
-            .withColumn("margin", F.lit(0.0))
+            labelled.select("id", "y", binned(F.col("inputs"), inputs).alias("codes"))
+            .repartition(max(2, min(_FEW_PARTITIONS, if_small), if_large), "id")
+            .sortWithinPartitions("id", "y", "codes")
         )
-        return cls(features, inputs, checkpoint(rows))
+        weights = [total / (2 * size) for size in (total - frauds, frauds)]
+        return cls(features, inputs, weights, checkpoint(packed(rows)))
 
     def fit(self, settings: BoostingSettings) -> TreeModel:
         """Boost for `max_rounds` rounds."""
@@ -121,7 +130,11 @@ class TrainingSet:
 
     def fit_throwaway(self, settings: BoostingSettings) -> TreeModel:
         """Boost for `max_rounds` rounds with `GBTClassifier`: a gradient step per tree, but no penalty on leaves."""
-        rows = self.rows.select(F.col("y").alias("label"), "weight", array_to_vector(F.col("bins")).alias("features"))
+        rows = unpacked(self.blocks, self.inputs).select(
+            F.col("y").alias("label"),
+            F.get(doubles(self.weights), F.col("y").cast("int")).alias("weight"),
+            array_to_vector(F.col("bins")).alias("features"),
+        )
         fitted = GBTClassifier(
             weightCol="weight",
             maxIter=settings.max_rounds,
@@ -134,58 +147,66 @@ class TrainingSet:
         return TreeModel(self.features, [_read_tree(nodes, self.inputs, 2 * weight) for weight in fitted.treeWeights])
 
     def grow(self, settings: BoostingSettings) -> Generator[Tree, None, None]:
-        """Trees in boosting order, each fitted on demand, until no split lowers the loss. Close it when done.
+        """Trees in boosting order, each fitted on demand, until no split lowers the loss. Close it when done."""
+        everything, draws = range(len(self.features)), random.Random(settings.seed)
+        with closing(_Margins(self, Loss(self.weights))) as margins:
+
+            def split_on(features: Sequence[int]) -> Node | None:
+                offered = [one for one in self.inputs if one.feature in features]
+                root = grow_tree(margins.histograms, offered, settings.depth, settings.min_leaf_rows)
+                return root if root.children else None
 
-        Each round caches its rows. An executor that is lost recomputes them from the last checkpoint.
-        """
-        everything, draws, rows = range(len(self.features)), random.Random(settings.seed), self.rows
-        with closing(_Step(self.inputs, settings)) as step:
             for round_no in count(1):
                 drawn = draws.sample(everything, math.ceil(settings.feature_share * len(everything)))
-                if not (taken := step.take(rows, drawn) or step.take(rows, everything)):
+                if not (root := split_on(drawn) or split_on(everything)):
                     if round_no == 1:
                         yield EVEN_ODDS
                     return
-                tree, rows = taken
-                yield tree
-                rows = rows if round_no % _ROUNDS_PER_CHECKPOINT else checkpoint(rows)
+                values = [round(step, _LEAF_DECIMALS) for step in root.steps(settings.learning_rate, settings.l2)]
+                yield root.stored(values)
+                margins.add(root.coded(values))
+
 
+class _Margins:
+    """The cached rows of one fit with their margins. A lost executor recomputes them from the last checkpoint.
 
-class _Step:
-    """One round of boosting. A regression tree on gradient / curvature, weighted by curvature, has the Newton gain."""
+    The next margins are made from the table. Histograms are made from its RDD, which is cached too: a query would be
+    planned, and its rows converted for Python, again for every level of every tree.
+    """
 
-    def __init__(self, inputs: Sequence[BinnedInput], settings: BoostingSettings) -> None:
-        p = logistic(clamp("margin", *_MARGIN_RANGE))
-        gradient, curvature = F.col("weight") * (p - F.col("y")), F.col("weight") * p * (1 - p)
-        firmness = F.greatest(curvature, F.abs(gradient) / _LONGEST_STEP)
-        self._inputs, self._targets = inputs, {"label": -gradient / firmness, "firmness": firmness}
-        self._leaf_value = -settings.learning_rate * F.sum(gradient) / (F.sum(curvature) + settings.l2)
-        self._learner = DecisionTreeRegressor(weightCol="firmness", leafCol="leaf", **_tree_limits(inputs, settings))
-        self._cached: list[DataFrame] = []
+    def __init__(self, rows: TrainingSet, loss: Loss) -> None:
+        self._loss, self._width = loss, max(len(one.edges) for one in rows.inputs) + 2
+        self._rounds, self._pending, self._cached = 0, [], []
+        # A plan of its own, or fits that share their rows would free each other's cache.
+        self._cache(rows.blocks.withColumn("fit", F.lit(uuid.uuid4().hex)))
 
     def close(self) -> None:
         """Free the rows that are still cached."""
-        while self._cached:
-            self._cached.pop().unpersist()
-
-    def take(self, rows: DataFrame, features: Sequence[int]) -> tuple[Tree, DataFrame] | None:
-        """A tree on the features at these positions and the rows with their new margins; None if no split helps."""
-        places = [place for place, one in enumerate(self._inputs) if one.feature in features]
-        vector = F.transform(constants(places, "int"), lambda place: F.get("bins", place).cast("double"))
-        # The learner reads these rows three times, and the leaf values and the next round once each.
-        offered = rows.withColumns({"features": array_to_vector(vector), **self._targets}).persist()
-        self._cached.append(offered)
-        shape = self._learner.fit(offered)
-        if shape.numNodes == 1:
-            return None
-        while len(self._cached) > 1:
-            self._cached.pop(0).unpersist()
-        routed = shape.transform(offered)
-        by_leaf = sorted(routed.groupBy("leaf").agg(self._leaf_value).collect())
-        values = [round(value, _LEAF_DECIMALS) for _, value in by_leaf]
-        margin = F.col("margin") + F.get(constants(values), F.col("leaf").cast("int"))
-        tree = _read_tree(iter(_NODE.findall(shape.toDebugString)), [self._inputs[place] for place in places])
-        return replace(tree, leaf_value=values), routed.select("y", "weight", "bins", margin.alias("margin"))
+        self._free(keep=0)
+
+    def histograms(self, features: Sequence[int], tree: CodedTree | None, leaves: Sequence[int]) -> np.ndarray:
+        """`leaf_histograms` at the margins that all trees so far have left."""
+        _, blocks = self._cached[-1]
+        found = leaf_histograms(blocks, self._pending, self._loss, self._width, features, tree, leaves)
+        self._free(keep=1)
+        return found
+
+    def add(self, tree: CodedTree) -> None:
+        """Add the outputs of a tree to the margins."""
+        self._rounds, self._pending = self._rounds + 1, [*self._pending, tree]
+        is_checkpoint = self._rounds % _ROUNDS_PER_CHECKPOINT == 0
+        if is_checkpoint or len(self._pending) == _ROUNDS_PER_CACHE:
+            table, _ = self._cached[-1]
+            table, self._pending = advanced(table, self._pending), []
+            self._cache(checkpoint(table) if is_checkpoint else table)
+
+    def _cache(self, table: DataFrame) -> None:
+        self._cached.append((table.persist(), table.rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)))
+
+    def _free(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            for rows in self._cached.pop(0):
+                rows.unpersist()
 
 
 def fit(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -> TreeModel:
@@ -208,10 +229,10 @@ def fit_with_early_stopping(
 
 def _tree_limits(inputs: Sequence[BinnedInput], settings: BoostingSettings) -> dict:
     return {
-        "maxDepth": settings.max_leaves.bit_length() - 1,
+        "maxDepth": settings.depth,
         "maxBins": max(len(one.edges) for one in inputs) + 1,
         "minInstancesPerNode": settings.min_leaf_rows,
-        "minInfoGain": _LEAST_GAIN,
+        "minInfoGain": LEAST_GAIN,
         "seed": settings.seed,
     }
 

@@ -4,7 +4,7 @@ Trees run in NumPy on Arrow batches, without a shuffle. As SQL, a model of a few
 size that the JVM compiles, and planning time would grow with every tree.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -30,6 +30,17 @@ def row_lists(columns: Sequence[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(columns), dtype=np.int32), values.ravel())
 
 
+def in_batches_of(rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, pa.Array]]:
+    """The columns of consecutive batches, joined until they have at least so many rows or the batches run out."""
+    supply = filter(len, batches)
+    for first in supply:
+        some, size = [first], len(first)
+        while size < rows and (more := next(supply, None)) is not None:
+            some.append(more)
+            size += len(more)
+        yield {name: pa.concat_arrays([batch[name] for batch in some]) for name in first.schema.names}
+
+
 def with_score(df: DataFrame, model: TreeModel, name: str = "score", inputs: Column | None = None) -> DataFrame:
     """Add the probability of fraud. Features are taken by name, or from the array `inputs`."""
 

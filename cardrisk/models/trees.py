@@ -26,12 +26,15 @@ class Tree:
         kind = np.min_scalar_type(-len(self.leaf_value)).type
         reached = {-leaf - 1: kind(leaf) for leaf in range(len(self.leaf_value))}
         for node in reversed(self.parents_first()):
-            values, limit = inputs[self.split_feature[node]], self.split_value[node]
-            goes_left = ~(values > limit) if self.missing_left[node] else values <= limit
             left, right = reached.pop(self.left_child[node]), reached.pop(self.right_child[node])
-            reached[node] = right + goes_left * (left - right)
+            reached[node] = right + self.goes_left(node, inputs).view(np.int8) * (left - right)
         return reached[0]
 
+    def goes_left(self, node: int, inputs: Inputs) -> np.ndarray:
+        """Whether each row passes the test of an inner node."""
+        values, limit = inputs[self.split_feature[node]], self.split_value[node]
+        return ~(values > limit) if self.missing_left[node] else values <= limit
+
     def parents_first(self) -> list[int]:
         """The inner nodes, each before its children."""
         order, waiting = [], [0]
