@@ -37,3 +37,9 @@ def test_publishing_gives_the_same_trees_for_any_layout(spark, tmp_path, rows_pe
 
     assert rounds(1) == rounds(7)
     assert rows_per_tree == [1200] * 6
+
+
+def test_a_tuned_version_is_fitted_on_all_rows_that_do_not_validate_it(spark, tmp_path, rows_per_tree):
+    rows, store = feature_rows(spark), ModelStore(spark, str(tmp_path))
+    training.fit_and_tune(rows.filter("id < 1000"), rows.filter("id >= 1000"), store, "v1", SETTINGS)
+    assert rows_per_tree == [800] * 3 and 0 < store.deployment("v1").threshold < 1
