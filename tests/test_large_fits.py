@@ -2,13 +2,13 @@
 
 import pytest
 
-from cardrisk.jobs import training
+from cardrisk.jobs import lifecycle, training
 from cardrisk.models import boosting
 from cardrisk.models.boosting import BoostingSettings
 from cardrisk.models.histograms import ROWS
 from cardrisk.sources.model_store import ModelStore
 from tests.fitting import feature_rows
-from tests.support import rows_of
+from tests.support import pairwise_auc, rows_of
 
 SETTINGS = BoostingSettings(max_rounds=3, max_leaves=4, feature_share=1.0)
 
@@ -43,3 +43,11 @@ def test_a_tuned_version_is_fitted_on_all_rows_that_do_not_validate_it(spark, tm
     rows, store = feature_rows(spark), ModelStore(spark, str(tmp_path))
     training.fit_and_tune(rows.filter("id < 1000"), rows.filter("id >= 1000"), store, "v1", SETTINGS)
     assert rows_per_tree == [800] * 3 and 0 < store.deployment("v1").threshold < 1
+
+
+def test_the_chain_fits_on_all_older_rows_that_do_not_validate_it(spark, tmp_path, rows_per_tree):
+    # Made-up payments.
+    source = tmp_path / "payments.csv"
+    source.write_text("Time,Amount,Class\n" + "".join(f"{i},{i % 5},{int(i % 5 == 4)}\n" for i in range(500)))
+    decisions = rows_of(lifecycle.run_offline_chain(spark, str(source), str(tmp_path / "run"), settings=SETTINGS))
+    assert rows_per_tree == [320] * 3 and pairwise_auc(decisions) == 1
