@@ -40,7 +40,7 @@ def walk_forward(features: DataFrame, settings: BoostingSettings = FIXED_ROUNDS)
         return scored.select("id", week_start, "label", F.lit(n_train).cast("long").alias("n_train"), "score")
 
     def score_week(week: datetime.date, n_train: int) -> DataFrame:
-        model = fit_throwaway(rows.filter(week_start < week), FEATURES, settings)
+        model = fit_throwaway(rows.filter(week_start < week), FEATURES, settings, len(fits))
         return result(with_score(rows.filter(week_start == week), model), n_train)
 
     fits, earlier_rows, earlier_frauds = [], 0, 0

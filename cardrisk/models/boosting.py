@@ -5,7 +5,8 @@ on leaves. Its single trees convert and bin all rows again for every fit. Here t
 round lets Spark sum the gradients of the log loss at the current margins into histograms, finds the splits of one tree
 from those, and gives each leaf its penalised Newton step.
 
-Throwaway models with a fixed number of rounds need neither patience nor a penalty, and use `GBTClassifier`.
+Throwaway models with a fixed number of rounds need neither patience nor a penalty, and use `GBTClassifier` on
+small tables. On large ones they take its steps from the same histograms.
 """
 
 import math
@@ -32,6 +33,7 @@ from cardrisk.models.growing import LEAST_GAIN, Node, grow_tree
 from cardrisk.models.histograms import CodedTree, Loss, advanced, leaf_histograms, packed, unpacked
 from cardrisk.models.stopping import PATIENCE, Validation, stop_early
 from cardrisk.models.trees import Tree, TreeModel
+from cardrisk.operators.slicing import whole_rows
 from cardrisk.runtime import checkpoint
 from cardrisk.schemas import DataError
 
@@ -90,21 +92,25 @@ class TrainingSet:
     Attributes:
         features: The names of the inputs, in order.
         inputs: The binned forms of those that a split chooses among.
+        size: The number of rows.
         weights: The class-balancing weight of a legitimate row and that of a fraud.
         blocks: The rows, `packed`.
     """
 
     features: Sequence[str]
     inputs: Sequence[BinnedInput]
+    size: int
     weights: Sequence[float]
     blocks: DataFrame
 
     @classmethod
-    def of(cls, train: DataFrame, features: Sequence[str], bins: int = BoostingSettings.bins) -> "TrainingSet":
+    def of(
+        cls, train: DataFrame, features: Sequence[str], bins: int = BoostingSettings.bins, fits: int = 1
+    ) -> "TrainingSet":
         """Prepare rows with `id`, `label` and `features`; fail unless they hold both classes.
 
         A fit should depend on nothing but the rows. Sums are rounded by partition, so the rows are laid out by id,
-        in a number of partitions that follows from their number alone.
+        in a number of partitions that follows from their number and from how many `fits` will run side by side.
         """
         is_fraud = is_true(labelled_fraud())
         have_missing = F.array(*(F.bool_or(is_missing(quoted(name))) for name in features))
@@ -117,11 +123,11 @@ class TrainingSet:
         if_small, if_large = (math.ceil(total / size) for size in _PARTITION_ROWS)
         rows = (
             labelled.select("id", "y", binned(F.col("inputs"), inputs).alias("codes"))
-            .repartition(max(2, min(_FEW_PARTITIONS, if_small), if_large), "id")
+            .repartition(max(2, min(_FEW_PARTITIONS // fits, if_small), if_large), "id")
             .sortWithinPartitions("id", "y", "codes")
         )
         weights = [total / (2 * size) for size in (total - frauds, frauds)]
-        return cls(features, inputs, weights, checkpoint(packed(rows)))
+        return cls(features, inputs, total, weights, checkpoint(packed(rows)))
 
     def fit(self, settings: BoostingSettings) -> TreeModel:
         """Boost for `max_rounds` rounds."""
@@ -129,7 +135,9 @@ class TrainingSet:
             return TreeModel(self.features, list(islice(trees, settings.max_rounds)))
 
     def fit_throwaway(self, settings: BoostingSettings) -> TreeModel:
-        """Boost for `max_rounds` rounds with `GBTClassifier`: a gradient step per tree, but no penalty on leaves."""
+        """Boost for `max_rounds` rounds like `GBTClassifier`: a gradient step per tree, but no penalty on leaves."""
+        if self.size > whole_rows(self.blocks.sparkSession):
+            return TreeModel(self.features, list(self._gradient_steps(settings)))
         rows = unpacked(self.blocks, self.inputs).select(
             F.col("y").alias("label"),
             F.get(doubles(self.weights), F.col("y").cast("int")).alias("weight"),
@@ -166,6 +174,20 @@ class TrainingSet:
                 yield root.stored(values)
                 margins.add(root.coded(values))
 
+    def _gradient_steps(self, settings: BoostingSettings) -> Iterator[Tree]:
+        """As in MLlib, each node draws its inputs, the first step is whole, and the rate is on half of the log odds."""
+        places, draws = range(len(self.inputs)), random.Random(settings.seed)
+
+        def draw() -> list[int]:
+            return sorted(draws.sample(places, math.ceil(settings.feature_share * len(places))))
+
+        with closing(_Margins(self, Loss(self.weights, is_curved=False))) as margins:
+            for earlier_trees in range(settings.max_rounds):
+                root = grow_tree(margins.histograms, self.inputs, settings.depth, settings.min_leaf_rows, draw)
+                values = root.steps(2 * settings.learning_rate if earlier_trees else 1.0, l2=0.0)
+                yield root.stored(values)
+                margins.add(root.coded(values))
+
 
 class _Margins:
     """The cached rows of one fit with their margins. A lost executor recomputes them from the last checkpoint.
@@ -214,9 +236,9 @@ def fit(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -
     return TrainingSet.of(train, features, settings.bins).fit(settings)
 
 
-def fit_throwaway(train: DataFrame, features: Sequence[str], settings: BoostingSettings) -> TreeModel:
-    """`TrainingSet.fit_throwaway` on rows with `id`, `label` and `features`."""
-    return TrainingSet.of(train, features, settings.bins).fit_throwaway(settings)
+def fit_throwaway(train: DataFrame, features: Sequence[str], settings: BoostingSettings, fits: int = 1) -> TreeModel:
+    """`TrainingSet.fit_throwaway` on rows with `id`, `label` and `features`, as one of so many `fits` at a time."""
+    return TrainingSet.of(train, features, settings.bins, fits).fit_throwaway(settings)
 
 
 def fit_with_early_stopping(

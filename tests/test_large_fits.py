@@ -1,11 +1,16 @@
 """On large tables, the jobs that fit models sum every training row in every round, in one job per tree level."""
 
+from dataclasses import replace
+
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cardrisk.jobs import lifecycle, training
+from cardrisk.jobs import experiments, lifecycle, training
 from cardrisk.models import boosting
 from cardrisk.models.boosting import BoostingSettings
 from cardrisk.models.histograms import ROWS
+from cardrisk.schemas import FEATURES
 from cardrisk.sources.model_store import ModelStore
 from tests.fitting import feature_rows
 from tests.support import pairwise_auc, rows_of
@@ -51,3 +56,20 @@ def test_the_chain_fits_on_all_older_rows_that_do_not_validate_it(spark, tmp_pat
     source.write_text("Time,Amount,Class\n" + "".join(f"{i},{i % 5},{int(i % 5 == 4)}\n" for i in range(500)))
     decisions = rows_of(lifecycle.run_offline_chain(spark, str(source), str(tmp_path / "run"), settings=SETTINGS))
     assert rows_per_tree == [320] * 3 and pairwise_auc(decisions) == 1
+
+
+def test_large_throwaway_models_take_the_steps_of_mllib(spark, sliced_spark, rows_per_tree):
+    gaps = F.when(F.col("id") % 9 > 0, F.col("v1"))
+    small, large = (
+        boosting.fit_throwaway(feature_rows(session).withColumn("v1", gaps), FEATURES, replace(SETTINGS, max_rounds=10))
+        for session in (spark, sliced_spark)
+    )
+    inputs = np.array(feature_rows(spark).withColumn("v1", gaps).select(*FEATURES).collect(), dtype=float).T
+    assert large.scores(inputs) == pytest.approx(small.scores(inputs), abs=1e-12)
+    assert rows_per_tree == [1500] * 10
+
+
+def test_each_week_is_fitted_on_all_earlier_rows(sliced_spark, rows_per_tree):
+    scored = rows_of(experiments.walk_forward(feature_rows(sliced_spark, 2100), SETTINGS))
+    assert sorted(rows_per_tree) == [700] * 3 + [1400] * 3
+    assert len(scored) == 1400 and pairwise_auc(scored) > 0.85
