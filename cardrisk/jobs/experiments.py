@@ -68,7 +68,9 @@ def cross_validate(
         raise DataError(f"each of the {folds} folds needs both classes")
 
     spark, numbers = rows.sparkSession, range(1, folds + 1)
-    preparations = [partial(TrainingSet.of, rows.filter(F.col("fold") != n), FEATURES, settings.bins) for n in numbers]
+    trials = list(product(leaf_limits, learning_rates, numbers))
+    prepare = partial(TrainingSet.of, features=FEATURES, bins=settings.bins, fits=len(trials))
+    preparations = [partial(prepare, rows.filter(F.col("fold") != n)) for n in numbers]
     all_but = dict(zip(numbers, concurrently(spark, preparations)))
 
     def score_fold(leaves: int, rate: float, fold: int) -> DataFrame:
@@ -77,7 +79,7 @@ def cross_validate(
             "id", F.lit(leaves).alias("max_leaves"), F.lit(rate).alias("learning_rate"), "label", "fold", "score"
         )
 
-    fits = [partial(score_fold, *trial) for trial in product(leaf_limits, learning_rates, numbers)]
+    fits = [partial(score_fold, *trial) for trial in trials]
     scores = stage(reduce(DataFrame.union, concurrently(spark, fits)))
     setting = ["max_leaves", "learning_rate"]
     per_fold = stage(ranking_quality(scores, [*setting, "fold"]).select(*setting, "fold", "roc_auc"))

@@ -73,3 +73,9 @@ def test_each_week_is_fitted_on_all_earlier_rows(sliced_spark, rows_per_tree):
     scored = rows_of(experiments.walk_forward(feature_rows(sliced_spark, 2100), SETTINGS))
     assert sorted(rows_per_tree) == [700] * 3 + [1400] * 3
     assert len(scored) == 1400 and pairwise_auc(scored) > 0.85
+
+
+def test_each_setting_is_fitted_on_all_rows_of_the_other_folds(sliced_spark, rows_per_tree):
+    search = experiments.cross_validate(feature_rows(sliced_spark), leaf_limits=(2, 4), settings=SETTINGS)
+    assert (len(rows_per_tree), sum(rows_per_tree)) == (12 * 3, 12 * 3 * 1000)
+    assert search.findings.filter("is_best").first().max_leaves == 4
