@@ -93,7 +93,8 @@ def ablate_velocity(features: DataFrame, settings: BoostingSettings = FIXED_ROUN
     """Score the holdout with and without velocity features. The findings are both models' ranking quality."""
     older, holdout = split_by_time(features)
     inputs = {"score_full": FEATURES, "score_without_velocity": MEASURES}
-    models = concurrently(features.sparkSession, [partial(fit_throwaway, older, v, settings) for v in inputs.values()])
+    fits = [partial(fit_throwaway, older, names, settings, len(inputs)) for names in inputs.values()]
+    models = concurrently(features.sparkSession, fits)
     for name, model in zip(inputs, models):
         holdout = with_score(holdout, model, name)
     scores = stage(holdout.select("id", "label", *inputs))

@@ -10,7 +10,7 @@ from cardrisk.jobs import experiments, lifecycle, training
 from cardrisk.models import boosting
 from cardrisk.models.boosting import BoostingSettings
 from cardrisk.models.histograms import ROWS
-from cardrisk.schemas import FEATURES
+from cardrisk.schemas import FEATURES, VELOCITY_FEATURES
 from cardrisk.sources.model_store import ModelStore
 from tests.fitting import feature_rows
 from tests.support import pairwise_auc, rows_of
@@ -79,3 +79,10 @@ def test_each_setting_is_fitted_on_all_rows_of_the_other_folds(sliced_spark, row
     search = experiments.cross_validate(feature_rows(sliced_spark), leaf_limits=(2, 4), settings=SETTINGS)
     assert (len(rows_per_tree), sum(rows_per_tree)) == (12 * 3, 12 * 3 * 1000)
     assert search.findings.filter("is_best").first().max_leaves == 4
+
+
+def test_both_models_of_an_ablation_are_fitted_on_all_older_rows(sliced_spark, rows_per_tree):
+    rows = feature_rows(sliced_spark).withColumn(VELOCITY_FEATURES[0], F.col("label").cast("double"))
+    scores = rows_of(experiments.ablate_velocity(rows, SETTINGS).scores)
+    assert rows_per_tree == [1200] * 6
+    assert 0.85 < pairwise_auc(scores, "score_without_velocity") < pairwise_auc(scores, "score_full") == 1
