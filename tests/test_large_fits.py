@@ -86,3 +86,9 @@ def test_both_models_of_an_ablation_are_fitted_on_all_older_rows(sliced_spark, r
     scores = rows_of(experiments.ablate_velocity(rows, SETTINGS).scores)
     assert rows_per_tree == [1200] * 6
     assert 0.85 < pairwise_auc(scores, "score_without_velocity") < pairwise_auc(scores, "score_full") == 1
+
+
+def test_sides_are_told_apart_on_all_rows_but_those_for_testing(sliced_spark, rows_per_tree):
+    rows = feature_rows(sliced_spark)
+    contest = experiments.tell_sides_apart(rows, rows.withColumn("v3", F.col("v3") + 0.5), SETTINGS)
+    assert rows_per_tree == [2400] * 3 and contest.findings.first().roc_auc > 0.8
