@@ -1,6 +1,7 @@
 """Policy files, the champion pointer and shadow tests."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,11 @@ def policy(threshold: float) -> dict:
     return dict.fromkeys(POLICY.names, 0) | {"best_threshold": threshold}
 
 
+def writable_copy(folder: str, target: Path) -> str:
+    shutil.copytree(folder, target).chmod(0o700)
+    return str(target)
+
+
 # The damaged policies are made up.
 @pytest.mark.parametrize("text", ['{"best_threshold": 0.0}', '{"best_threshold": 0.', '{"best_threshold": NaN}'])
 def test_a_policy_file_decides_and_a_damaged_one_stops_all_but_the_report(spark, tiny_dir, tmp_path, text):
@@ -38,7 +44,7 @@ def test_a_policy_file_decides_and_a_damaged_one_stops_all_but_the_report(spark,
 
 
 def test_a_failed_write_leaves_the_policy_and_the_champion_readable(spark, tiny_dir, tmp_path, monkeypatch):
-    store, path = ModelStore(spark, shutil.copytree(tiny_dir, tmp_path / "data")), str(tmp_path / "policy.json")
+    store, path = ModelStore(spark, writable_copy(tiny_dir, tmp_path / "data")), str(tmp_path / "policy.json")
     for threshold, version in ((0.2, "v1"), (0.3, "v2")):
         write_policy(spark, path, policy(threshold))
         store.promote(version)
@@ -56,7 +62,7 @@ def test_a_failed_write_leaves_the_policy_and_the_champion_readable(spark, tiny_
 
 
 def test_a_champion_does_not_change_the_named_query(spark, tiny_dir, tmp_path):
-    folder = str(shutil.copytree(tiny_dir, tmp_path / "data"))
+    folder = writable_copy(tiny_dir, tmp_path / "data")
     ModelStore(spark, folder).promote("v2")
     assert {row["model_version"] for row in rows_of(scoring.score_requests(spark, folder))} == {"v1"}
 
