@@ -5,7 +5,6 @@ size that the JVM compiles, and planning time would grow with every tree.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -72,15 +71,15 @@ def decide_with_each(df: DataFrame, deployments: Sequence[Deployment], keep: Seq
     return each.withColumn("is_fraud", flagged("score", F.col("threshold")))
 
 
-def margins_by_round(trees: Sequence[Tree], inputs: Column, start: Column) -> Column:
-    """A row's margin after each of the trees, going on from the margin `start`."""
+def margin_after(trees: Sequence[Tree], inputs: Column, start: Column) -> Column:
+    """A row's margin after the trees, going on from the margin `start`."""
 
-    @F.arrow_udf("array<double>")
-    def margins(vectors: pa.Array, so_far: pa.Array) -> pa.Array:
+    @F.arrow_udf("double")
+    def margin(vectors: pa.Array, so_far: pa.Array) -> pa.Array:
         columns = as_inputs(vectors)
-        return row_lists(list(accumulate((tree.outputs(columns) for tree in trees), initial=so_far.to_numpy()))[1:])
+        return pa.array(sum((tree.outputs(columns) for tree in trees), so_far.to_numpy()))
 
-    return margins(inputs, start)
+    return margin(inputs, start)
 
 
 def with_leaves(df: DataFrame, model: TreeModel) -> DataFrame:

@@ -5,14 +5,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from itertools import islice
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from cardrisk.functions.numbers import logistic
-from cardrisk.models.scoring import input_vector, margins_by_round
+from cardrisk.models.rounds import ValidationRows
 from cardrisk.models.trees import Tree, TreeModel
-from cardrisk.operators.evaluation import ranking_quality
-from cardrisk.runtime import small_table, stage
+from cardrisk.runtime import small_table
 
 PATIENCE = 50
 
@@ -53,13 +50,11 @@ def stop_early(
     """
     supply, taken, checkups = iter(trees), [], []
     best_round, best_auc = 1, -math.inf
-    inputs = input_vector(valid, TreeModel(features, []))
-    rows = valid.select("label", inputs.alias("inputs"), F.lit([0.0]).alias("margins"))
+    rows = ValidationRows(valid, features)
     while (wanted := best_round + patience - len(taken)) > 0:
         if not (new := list(islice(supply, math.ceil(wanted / batch) * batch))):
             break
-        rows = stage(rows.withColumn("margins", margins_by_round(new, F.col("inputs"), F.element_at("margins", -1))))
-        for tree_no, roc_auc, log_loss in _round_quality(rows, len(taken) + 1):
+        for tree_no, (roc_auc, log_loss) in enumerate(rows.quality_after_each(new), len(taken) + 1):
             if roc_auc is not None and roc_auc > best_auc:
                 best_round, best_auc = tree_no, roc_auc
             checkups.append(Checkup(tree_no, roc_auc, log_loss, best_round, tree_no - best_round >= patience))
@@ -67,9 +62,3 @@ def stop_early(
                 break
         taken += new
     return Validation(TreeModel(features, taken[:best_round]), taken[: len(checkups)], checkups)
-
-
-def _round_quality(rows: DataFrame, first_round: int) -> list[Row]:
-    rounds = rows.select("label", F.posexplode("margins").alias("place", "margin"))
-    scores = rounds.withColumns({"tree_no": F.col("place") + first_round, "score": logistic(F.col("margin"))})
-    return sorted(ranking_quality(scores, ["tree_no"]).select("tree_no", "roc_auc", "log_loss").collect())
