@@ -22,7 +22,7 @@ import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardrisk.functions.columns import double_array, doubles, quoted
@@ -223,7 +223,9 @@ class _Margins:
             self._cache(checkpoint(table) if is_checkpoint else table)
 
     def _cache(self, table: DataFrame) -> None:
-        self._cached.append((table.persist(), table.rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)))
+        # Bytes from a table reach Python as text, which takes longer to decode than to sum. Those it returns do not.
+        blocks = table.persist().rdd.map(Row.asDict)
+        self._cached.append((table, blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)))
 
     def _free(self, keep: int) -> None:
         while len(self._cached) > keep:

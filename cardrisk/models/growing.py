@@ -40,7 +40,7 @@ class Node:
 
     def coded(self, values: Sequence[float]) -> CodedTree:
         """The same tree for binned rows."""
-        return CodedTree(*self._fields(BinnedInput.coded_split, values))
+        return self._fields(BinnedInput.coded_split, values)
 
     def _in_preorder(self) -> list["Node"]:
         return [self, *(node for child in self.children for node in child._in_preorder())]

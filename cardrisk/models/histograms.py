@@ -4,8 +4,9 @@ A row takes a byte per feature, one for its outcome and eight for its margin. On
 depends on the tree and not on the number of rows.
 """
 
+import gc
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from operator import itemgetter
@@ -13,35 +14,32 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from cardrisk.models.binning import MISSING_CODE, BinnedInput
 from cardrisk.models.scoring import in_batches_of, row_lists
-from cardrisk.models.trees import Inputs, Tree, as_inputs, probability
+from cardrisk.models.trees import as_inputs, probability
 
 # What a histogram holds for each feature and code. The curvature is the firmness less its surplus.
-GRADIENT, FIRMNESS, ROWS, SURPLUS = range(4)
+GRADIENT, FIRMNESS, ROWS, SURPLUS = _KINDS = range(4)
 
 _BLOCK = "y binary, codes binary, margins binary, code_type string"
-_BLOCK_ROWS = 50_000
+# Larger blocks outgrow the processor's cache, and need fresh buffers on their way to Python in every task.
+_BLOCK_ROWS = 10_000
 _MARGIN_RANGE = (-30.0, 30.0)
 # In the search for splits, no single row may ask for a longer step than this.
 _LONGEST_STEP = 4.0
 # The most partial sums that are added up in one place.
 _FAN_IN = 32
+# Only imports leave so many objects in a Python worker.
+_IMPORTED_OBJECTS = 20_000
 
-# The size of an array, a bit for each entry that tells whether it is other than 0, and those entries.
+# The number of cells, a bit for each that tells whether it has rows, and each kind of sum for those that have.
 _Sparse = tuple[int, np.ndarray, bytes]
-
-
-class CodedTree(Tree):
-    """A tree that splits on the codes of `binned` and not on the values behind them."""
-
-    def goes_left(self, node: int, inputs: Inputs) -> np.ndarray:
-        """Whether each row passes the test of an inner node."""
-        codes = inputs[self.split_feature[node]]
-        is_low = codes <= self.split_value[node]
-        return is_low if self.missing_left[node] else is_low & (codes != MISSING_CODE)
+# The fields of a `Tree` in preorder that splits on the codes of `binned`. A class would be pickled anew with every job.
+CodedTree = Sequence[Sequence]
+# Gives a value for each row of some codes, which have one row per feature.
+_Lookup = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -91,10 +89,11 @@ def advanced(blocks: DataFrame, trees: Sequence[CodedTree]) -> DataFrame:
     """The blocks with the outputs of the trees added to their margins."""
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lookups = [_lookup(*tree) for tree in trees]
         for batch in batches:
             for block in batch.to_pylist():
                 _, codes, margins = _unpack(block)
-                margins = sum((tree.outputs(codes) for tree in trees), margins)
+                margins = sum((outputs(codes) for outputs in lookups), margins)
                 yield pa.RecordBatch.from_pylist([block | {"margins": margins.tobytes()}])
 
     return blocks.mapInArrow(advance, blocks.schema)
@@ -132,61 +131,122 @@ def _sum_up(
     tree: CodedTree | None,
     leaves: Sequence[int],
     partition: int,
-    blocks: Iterator[Row],
+    blocks: Iterator[dict],
 ) -> Iterator[tuple[int, _Sparse]]:
     """One partition's share of `leaf_histograms`."""
-    shape = (len(features), len(leaves) * width)
+    _freeze_imports()
+    shape, lookups = (len(features), len(leaves) * width), [_lookup(*earlier) for earlier in pending]
     # Gradient and firmness are the two parts of a complex number, so that one pass adds up both.
     sums, counts, surplus = np.zeros(shape, complex), np.zeros(shape, np.int64), np.zeros(shape)
-    for block in blocks:
-        y, codes, margins, slots = _in_leaves(block, tree, leaves)
-        gradient, curvature = loss.derivatives(y, sum((earlier.outputs(codes) for earlier in pending), margins))
+    feature_starts = np.arange(0, surplus.size, shape[1])[:, None]
+    for y, codes, margins, slots in _in_leaves(blocks, tree, leaves):
+        gradient, curvature = loss.derivatives(y, sum((outputs(codes) for outputs in lookups), margins))
         firmness = np.maximum(curvature, np.abs(gradient) / _LONGEST_STEP)
+        both, cells = gradient + 1j * firmness, codes[features] + (slots * width).astype(np.min_scalar_type(shape[1]))
+        for place in range(len(features)):
+            own = cells[place].astype(np.intp)
+            np.add.at(sums[place], own, both)
+            counts[place] += np.bincount(own, minlength=shape[1])
         (raised,) = np.nonzero(firmness > curvature)
-        both, raised_by = gradient + 1j * firmness, firmness[raised] - curvature[raised]
-        starts = (slots * width).astype(np.min_scalar_type(shape[1]))
-        for place, feature in enumerate(features):
-            cells = (starts + codes[feature]).astype(np.intp)
-            np.add.at(sums[place], cells, both)
-            np.add.at(surplus[place], cells[raised], raised_by)
-            counts[place] += np.bincount(cells, minlength=shape[1])
-    yield partition, _without_zeros(np.stack([sums.real, sums.imag, counts, surplus]))
+        raised_by = np.tile(firmness[raised] - curvature[raised], len(features))
+        np.add.at(surplus.ravel(), (cells.take(raised, axis=1) + feature_starts).ravel(), raised_by)
+    yield partition, _filled_cells([sums.real, sums.imag, counts, surplus])
+
+
+def _freeze_imports() -> None:
+    """Hide a worker's modules from the garbage collection after each task, which takes longer than a short task."""
+    if len(gc.get_objects()) > _IMPORTED_OBJECTS:
+        gc.collect()
+        gc.freeze()
 
 
-def _unpack(block: Row | dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _lookup(
+    features: Sequence[int],
+    limits: Sequence[int],
+    missing_left: Sequence[bool],
+    left: Sequence[int],
+    right: Sequence[int],
+    values: Sequence[float],
+) -> _Lookup:
+    """The value of the leaf that each row reaches in a `CodedTree`.
+
+    The tree is padded until all its leaves are equally deep. All splits are then tested at once, and the answers are
+    kept as bits, of which each level selects the half below the turn that the row takes.
+    """
+    # Below the root, the nodes of its two subtrees alternate, and so do theirs.
+    tested, level = [], [0]
+    while max(level) >= 0:
+        tested += [max(node, 0) for node in level]
+        level = [side[node] if node >= 0 else node for side in (left, right) for node in level]
+    columns, outputs = np.take(features, tested), np.take(values, np.invert(level))
+    # Where missing values go right, all codes are lowered until theirs wraps around to the highest.
+    shifts = np.where(missing_left, 0, MISSING_CODE + 1)
+    shifts, lowered = np.array([shifts, limits - shifts], np.min_scalar_type(int(max(limits))))[:, tested, None]
+
+    def reached(codes: np.ndarray) -> np.ndarray:
+        answers, turns = np.packbits(codes.take(columns, axis=0) - shifts > lowered, axis=1), []
+        while len(answers):
+            turns.append(answers[0])
+            answers = answers[1::2] ^ ((answers[1::2] ^ answers[2::2]) & answers[0])
+        paths = np.zeros(codes.shape[1], np.min_scalar_type(len(columns)))
+        for goes_right in np.unpackbits(turns[::-1], axis=1, count=len(paths)):
+            paths += paths + goes_right
+        return outputs.take(paths)
+
+    return reached
+
+
+def _unpack(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The outcomes of a block, its codes with one row per feature, and its margins."""
     y, codes = np.frombuffer(block["y"], np.uint8), np.frombuffer(block["codes"], block["code_type"])
     return y, codes.reshape(-1, len(y)), np.frombuffer(block["margins"])
 
 
-def _in_leaves(block: Row, tree: CodedTree | None, leaves: Sequence[int]) -> tuple[np.ndarray, ...]:
-    """`_unpack` for the rows that reach one of `leaves`, followed by the position of each row's leaf among those."""
-    y, codes, margins = _unpack(block)
+def _in_leaves(blocks: Iterable[dict], tree: CodedTree | None, leaves: Sequence[int]) -> Iterator[list[np.ndarray]]:
+    """`_unpack` for the rows that reach one of `leaves`, followed by the position of each row's leaf among those.
+
+    Deep leaves hold few of a block's rows, so those of consecutive blocks are joined until they fill one.
+    """
     if tree is None:
-        return y, codes, margins, np.zeros(len(y), np.intp)
-    slot_of_leaf = np.full(len(tree.leaf_value), -1)
-    slot_of_leaf[leaves] = range(len(leaves))
-    slots = slot_of_leaf.take(tree.leaves(codes))
-    (wanted,) = np.nonzero(slots >= 0)
-    return tuple(values.take(wanted, axis=-1) for values in (y, codes, margins, slots))
+        yield from ([y, codes, margins, np.zeros(len(y), np.intp)] for y, codes, margins in map(_unpack, blocks))
+        return
+    *splits, values = tree
+    slots_of = _lookup(*splits, [leaves.index(leaf) if leaf in leaves else -1 for leaf in range(len(values))])
+
+    def wanted_rows(block: dict) -> list[np.ndarray]:
+        y, codes, margins = _unpack(block)
+        slots = slots_of(codes)
+        (wanted,) = np.nonzero(slots >= 0)
+        return [column.take(wanted, axis=-1) for column in (y, codes, margins, slots)]
+
+    supply = (rows for rows in map(wanted_rows, blocks) if len(rows[0]))
+    for first in supply:
+        some, size = [first], len(first[0])
+        while size < _BLOCK_ROWS and (more := next(supply, None)):
+            some.append(more)
+            size += len(more[0])
+        yield [np.concatenate(pieces, axis=-1) for pieces in zip(*some)]
 
 
 def _total(parts: RDD) -> np.ndarray:
     """Add up one numbered array per partition. Their order is fixed, and so is the rounding of the result."""
     while (count := parts.getNumPartitions()) > _FAN_IN:
         gathered = parts.partitionBy(math.ceil(count / _FAN_IN), lambda number: number // _FAN_IN)
-        parts = gathered.mapPartitionsWithIndex(lambda number, some: [(number, _without_zeros(_added(some)))])
+        parts = gathered.mapPartitionsWithIndex(lambda number, some: [(number, _filled_cells(_added(some)))])
     return _added(parts.collect())
 
 
-def _without_zeros(values: np.ndarray) -> _Sparse:
-    is_filled = values != 0
-    return values.size, np.packbits(is_filled), values[is_filled].tobytes()
+def _filled_cells(sums: Sequence[np.ndarray]) -> _Sparse:
+    is_filled = sums[ROWS].ravel() > 0
+    (filled,) = np.nonzero(is_filled)
+    return len(is_filled), np.packbits(is_filled), np.stack([kind.reshape(-1)[filled] for kind in sums]).tobytes()
 
 
 def _added(parts: Iterable[tuple[int, _Sparse]]) -> np.ndarray:
     in_order = [part for _, part in sorted(parts, key=itemgetter(0))]
-    total = np.zeros(in_order[0][0])
+    total = np.zeros((len(_KINDS), in_order[0][0]))
     for size, is_filled, values in in_order:
-        np.add.at(total, np.flatnonzero(np.unpackbits(is_filled, count=size).view(bool)), np.frombuffer(values))
+        (filled,) = np.nonzero(np.unpackbits(is_filled, count=size).view(bool))
+        for kind, sums in zip(total, np.frombuffer(values).reshape(len(total), -1)):
+            np.add.at(kind, filled, sums)
     return total

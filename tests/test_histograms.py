@@ -1,5 +1,6 @@
 """Trees come from sums over packed rows: one job per level, and the same trees however the sums are gathered."""
 
+import gc
 from contextlib import closing
 from dataclasses import replace
 from itertools import islice
@@ -9,6 +10,7 @@ import pytest
 
 from cardrisk.models import boosting, histograms
 from cardrisk.models.boosting import BoostingSettings, TrainingSet
+from cardrisk.models.trees import Tree
 from cardrisk.schemas import FEATURES
 from tests.fitting import feature_rows, jobs_of
 
@@ -39,3 +41,36 @@ def test_infinite_and_missing_values_stay_apart_when_every_bin_is_used(spark, bi
     rows = spark.range(2000).selectExpr("id", "int(id % 10 = 0) AS label", x)
     model = boosting.fit(rows, ["x"], replace(SETTINGS, max_leaves=2, bins=bins))
     assert list(model.scores([np.array([np.inf, -np.inf, np.nan, 1e300])]) > 0.5) == [True, False, False, False]
+
+
+def test_levels_read_blocks_that_were_decoded_before_they_were_cached(spark, monkeypatch):
+    summed, read = boosting.leaf_histograms, set()
+
+    def watched(blocks, *rest):
+        read.update((blocks.is_cached, kind) for kind in blocks.map(type).collect())
+        return summed(blocks, *rest)
+
+    monkeypatch.setattr(boosting, "leaf_histograms", watched)
+    boosting.fit(feature_rows(spark), FEATURES, replace(SETTINGS, max_rounds=1))
+    assert read == {(True, dict)}
+
+
+def test_a_level_leaves_its_workers_little_to_search_for_garbage(spark, monkeypatch):
+    total, tracked = histograms._total, []
+
+    def watched(parts):
+        tracked.extend(parts.map(lambda _: len(gc.get_objects())).collect())
+        return total(parts)
+
+    monkeypatch.setattr(histograms, "_total", watched)
+    boosting.fit(feature_rows(spark), FEATURES, replace(SETTINGS, max_rounds=1))
+    assert 0 < max(tracked) < 25_000
+
+
+@pytest.mark.parametrize("highest_code, highest_limit", [(255, 254), (255, 255), (255, 600), (600, 254), (600, 600)])
+def test_coded_rows_reach_the_leaves_that_their_values_do(highest_code, highest_limit):
+    limits, missing_left = [128, highest_limit, 1, 200], [False, False, True, True]
+    tree = [[0, 1, 2, 1], limits, missing_left, [1, 2, -1, -4], [3, -3, -2, -5], [1.0, 2.0, 3.0, 4.0, 5.0]]
+    codes = np.random.default_rng(0).choice([0, 1, 2, 128, 129, 200, 201, 254, highest_code], (3, 2001))
+    expected = Tree(*tree).outputs(np.where(codes == 0, np.nan, codes))
+    assert list(histograms._lookup(*tree)(codes.astype(np.min_scalar_type(highest_code)))) == list(expected)
