@@ -200,7 +200,7 @@ class _Margins:
         self._loss, self._width = loss, max(len(one.edges) for one in rows.inputs) + 2
         self._rounds, self._pending, self._cached = 0, [], []
         # A plan of its own, or fits that share their rows would free each other's cache.
-        self._cache(rows.blocks.withColumn("fit", F.lit(uuid.uuid4().hex)))
+        self._cache(_in_one_wave(rows.blocks).withColumn("fit", F.lit(uuid.uuid4().hex)))
 
     def close(self) -> None:
         """Free the rows that are still cached."""
@@ -251,6 +251,12 @@ def fit_with_early_stopping(
         return stop_early(valid, features, islice(trees, settings.max_rounds), settings.patience)
 
 
+def _in_one_wave(blocks: DataFrame) -> DataFrame:
+    """Let a few partitions share tasks where cores are fewer, as a short task takes longer to start than to run."""
+    parts, cores = blocks.rdd.getNumPartitions(), blocks.sparkSession.sparkContext.defaultParallelism
+    return blocks.coalesce(math.ceil(parts / math.ceil(parts / cores))) if cores < parts <= _FEW_PARTITIONS else blocks
+
+
 def _tree_limits(inputs: Sequence[BinnedInput], settings: BoostingSettings) -> dict:
     return {
         "maxDepth": settings.depth,

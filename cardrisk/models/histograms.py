@@ -8,13 +8,14 @@ import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardrisk.models.binning import MISSING_CODE, BinnedInput
 from cardrisk.models.scoring import in_batches_of, row_lists
@@ -61,7 +62,10 @@ class Loss:
 
 
 def packed(rows: DataFrame) -> DataFrame:
-    """Blocks of the rows' outcomes `y` and arrays `codes`, in their order and with margins of 0."""
+    """Blocks of the rows' outcomes `y` and arrays `codes`, in their order and with margins of 0.
+
+    A block keeps the number of its partition as `part`, so that sums are rounded alike when partitions share a task.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_batches_of(_BLOCK_ROWS, batches):
@@ -70,7 +74,7 @@ def packed(rows: DataFrame) -> DataFrame:
             block = {"y": y.tobytes(), "codes": codes.tobytes(), "margins": np.zeros(len(y)).tobytes()}
             yield pa.RecordBatch.from_pylist([block | {"code_type": codes.dtype.str}])
 
-    return rows.select("y", "codes").mapInArrow(pack, _BLOCK)
+    return rows.select("y", "codes").mapInArrow(pack, _BLOCK).withColumn("part", F.spark_partition_id().cast("long"))
 
 
 def unpacked(blocks: DataFrame, inputs: Sequence[BinnedInput]) -> DataFrame:
@@ -119,8 +123,13 @@ def leaf_histograms(
         tree: The tree as far as it is grown. Without one, all rows are in leaf 0.
         leaves: The leaves that are wanted.
     """
-    total = _total(blocks.mapPartitionsWithIndex(partial(_sum_up, pending, loss, width, features, tree, leaves)))
-    return total.reshape(-1, len(features), len(leaves), width).transpose(2, 0, 1, 3)
+
+    def sum_parts(own: Iterator[dict]) -> Iterator[tuple[int, _Sparse]]:
+        _freeze_imports()
+        for part, some in groupby(own, itemgetter("part")):
+            yield part, _sum_up(pending, loss, width, features, tree, leaves, some)
+
+    return _total(blocks.mapPartitions(sum_parts)).reshape(-1, len(features), len(leaves), width).transpose(2, 0, 1, 3)
 
 
 def _sum_up(
@@ -130,11 +139,9 @@ def _sum_up(
     features: Sequence[int],
     tree: CodedTree | None,
     leaves: Sequence[int],
-    partition: int,
     blocks: Iterator[dict],
-) -> Iterator[tuple[int, _Sparse]]:
-    """One partition's share of `leaf_histograms`."""
-    _freeze_imports()
+) -> _Sparse:
+    """One part's share of `leaf_histograms`."""
     shape, lookups = (len(features), len(leaves) * width), [_lookup(*earlier) for earlier in pending]
     # Gradient and firmness are the two parts of a complex number, so that one pass adds up both.
     sums, counts, surplus = np.zeros(shape, complex), np.zeros(shape, np.int64), np.zeros(shape)
@@ -150,7 +157,7 @@ def _sum_up(
         (raised,) = np.nonzero(firmness > curvature)
         raised_by = np.tile(firmness[raised] - curvature[raised], len(features))
         np.add.at(surplus.ravel(), (cells.take(raised, axis=1) + feature_starts).ravel(), raised_by)
-    yield partition, _filled_cells([sums.real, sums.imag, counts, surplus])
+    return _filled_cells([sums.real, sums.imag, counts, surplus])
 
 
 def _freeze_imports() -> None:
@@ -229,10 +236,15 @@ def _in_leaves(blocks: Iterable[dict], tree: CodedTree | None, leaves: Sequence[
 
 
 def _total(parts: RDD) -> np.ndarray:
-    """Add up one numbered array per partition. Their order is fixed, and so is the rounding of the result."""
+    """Add up one numbered array per part. Their order is fixed, and so is the rounding of the result."""
+
+    def subtotal(number: int, arrived: Iterator[tuple[int, _Sparse]]) -> Iterator[tuple[int, _Sparse]]:
+        if some := list(arrived):
+            yield number, _filled_cells(_added(some))
+
     while (count := parts.getNumPartitions()) > _FAN_IN:
         gathered = parts.partitionBy(math.ceil(count / _FAN_IN), lambda number: number // _FAN_IN)
-        parts = gathered.mapPartitionsWithIndex(lambda number, some: [(number, _filled_cells(_added(some)))])
+        parts = gathered.mapPartitionsWithIndex(subtotal)
     return _added(parts.collect())
 
 

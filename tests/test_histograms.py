@@ -7,6 +7,7 @@ from itertools import islice
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from cardrisk.models import boosting, histograms
 from cardrisk.models.boosting import BoostingSettings, TrainingSet
@@ -74,3 +75,19 @@ def test_coded_rows_reach_the_leaves_that_their_values_do(highest_code, highest_
     codes = np.random.default_rng(0).choice([0, 1, 2, 128, 129, 200, 201, 254, highest_code], (3, 2001))
     expected = Tree(*tree).outputs(np.where(codes == 0, np.nan, codes))
     assert list(histograms._lookup(*tree)(codes.astype(np.min_scalar_type(highest_code)))) == list(expected)
+
+
+def test_a_level_takes_no_more_tasks_than_cores_and_gives_the_same_sums(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_PARTITION_ROWS", (125, 125))
+    prepared, total, tasks, sums = TrainingSet.of(feature_rows(spark), FEATURES), histograms._total, [], []
+
+    def watched(parts):
+        tasks.append(parts.getNumPartitions())
+        sums.append((found := total(parts)).tobytes())
+        return found
+
+    monkeypatch.setattr(histograms, "_total", watched)
+    for cores in (12, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        prepared.fit(SETTINGS)
+    assert tasks == [12] * 9 + [4] * 9 and sums[:9] == sums[9:]
