@@ -13,7 +13,7 @@ from cardrisk.models.boosting import BoostingSettings
 from cardrisk.models.scoring import with_score
 from cardrisk.operators.evaluation import class_report, ranking_quality
 from cardrisk.operators.health import require_two_classes
-from cardrisk.operators.splits import split_by_time, with_random_split
+from cardrisk.operators.splits import split_by_time, with_random_split, with_random_split_in_place
 from cardrisk.operators.thresholds import best_policy
 from cardrisk.runtime import cleans_up, concurrently, small_table, stage
 from cardrisk.schemas import MODEL_TREES, NON_FEATURE_COLUMNS, POLICY, DataError
@@ -160,6 +160,6 @@ def fit_and_tune(
 
     A random fifth of each class of `older` is set aside to stop the fit early.
     """
-    rows = stage(with_random_split(older, {"train": 4, "valid": 1}, seed=settings.seed))
+    rows = with_random_split_in_place(older, {"train": 4, "valid": 1}, seed=settings.seed)
     model = boosting.fit_with_early_stopping(*_train_and_valid(rows), model_inputs(older), settings).model
     store.save(version, model, best_policy(with_score(holdout, model), costs).first().asDict())

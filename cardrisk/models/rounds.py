@@ -22,6 +22,8 @@ from cardrisk.runtime import stage
 _BATCH_ROWS = 50_000
 _SAMPLES_PER_RANGE = 64
 _TASK_SCORES = 10_000_000
+# Fewer trees are sooner applied again than the rows are written with their new margins.
+_TREES_PER_COPY = 64
 _RUNS = "round long, range long, is_fraud boolean, scores binary, counts binary"
 _RANGES = "round long, range long, frauds long, legits long, half_wins long, loss double"
 
@@ -46,14 +48,16 @@ class ValidationRows:
 
     def quality_after_each(self, trees: Sequence[Tree]) -> list[tuple[float | None, float]]:
         """ROC-AUC and log loss as each of the trees joins those given before. Without rows there are no figures."""
-        if self._pending:
+        if len(self._pending) >= _TREES_PER_COPY:
             margin = margin_after(self._pending, F.col("inputs"), F.col("margin"))
-            self._rows = stage(self._rows.withColumn("margin", margin))
-        self._pending, cuts = trees, [self._cuts_after(tree) for tree in trees]
+            self._rows, self._pending = stage(self._rows.withColumn("margin", margin)), []
+        earlier, cuts = self._pending, [self._cuts_after(tree) for tree in trees]
+        self._pending = [*earlier, *trees]
 
         def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in in_batches_of(_BATCH_ROWS, batches):
-                inputs, margins = as_inputs(batch["inputs"]), batch["margin"].to_numpy()
+                inputs = as_inputs(batch["inputs"])
+                margins = sum((tree.outputs(inputs) for tree in earlier), batch["margin"].to_numpy())
                 is_fraud = batch["is_fraud"].to_numpy(zero_copy_only=False)
                 for place, tree in enumerate(trees):
                     margins = margins + tree.outputs(inputs)

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Mapping
 from fractions import Fraction
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,15 @@ from cardrisk.functions.numbers import draw, or_zero
 from cardrisk.operators.joins import lookup
 from cardrisk.operators.ordering import TimeCut, accumulate, cut_by_time, order_payments
 from cardrisk.operators.slicing import Slices
+from cardrisk.runtime import stage
 
 SEED = 42
 TRAIN_SHARE = Fraction(4, 5)
 
 # Relative sizes of the random split.
 SPLIT_PARTS = {"train": 8, "valid": 1, "test": 1}
+# Each part of each stratum is a branch of one expression.
+_MOST_SPANS = 32
 
 
 def holdout_cut(df: DataFrame, train_share: Fraction = TRAIN_SHARE) -> TimeCut:
@@ -53,6 +57,27 @@ def with_random_split(
     return _deal(df, stratum, seed, "split", part_of)
 
 
+def with_random_split_in_place(
+    df: DataFrame, parts: Mapping[str, int] = SPLIT_PARTS, stratum: str = "label", seed: int = SEED
+) -> DataFrame:
+    """`with_random_split` for wide rows that are read more than once.
+
+    Only the keys are dealt. That tells the last draw of each part, with which the rows are compared where they lie.
+    If a part ends among rows with the same id, or if strata are many, the rows themselves are dealt and staged.
+    """
+    own = draw(seed, "id")
+    dealt = with_random_split(df.select(stratum, "id"), parts, stratum, seed).groupBy(stratum, "split")
+    spans = dealt.agg(F.min(own).alias("first"), F.max(own).alias("last")).limit(_MOST_SPANS + 1).collect()
+    is_tied = any(one[0] == other[0] and one.last == other.first for one, other in permutations(spans, 2))
+    if is_tied or not 0 < len(spans) <= _MOST_SPANS:
+        return stage(with_random_split(df, parts, stratum, seed))
+    candidates = (
+        F.when(F.col(stratum).eqNullSafe(span[0]) & (own <= span.last), span.split)
+        for span in sorted(spans, key=lambda span: span.last)
+    )
+    return df.withColumn("split", F.coalesce(*candidates))
+
+
 def with_folds(df: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add `fold`, from 1. Within a label, fold sizes differ by at most one."""
     return _deal(df, "label", seed, "fold", lambda place, _: ((place - 1) % folds + 1).cast("int"))

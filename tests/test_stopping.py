@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cardrisk.models import rounds
 from cardrisk.models.stopping import stop_early
 from cardrisk.models.trees import Tree, TreeModel
 from tests.fitting import feature_rows
@@ -31,3 +32,12 @@ def test_every_round_is_exact_among_ties_and_unlabelled_rows(any_spark):
 def test_one_batch_of_trees_is_validated_without_writing_the_rows(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda *_: pytest.fail("rows were written"))
     assert len(stop_early(feature_rows(spark), INPUTS, TREES).checkups) == len(TREES)
+
+
+def test_short_batches_share_a_copy_of_the_rows_and_give_the_same_curve(spark, monkeypatch):
+    stage, copies, trees = rounds.stage, [], TREES[1:7] * 14
+    monkeypatch.setattr(rounds, "stage", lambda df: copies.append(df) or stage(df))
+    at_once, in_batches = (rounds.ValidationRows(feature_rows(spark, 400), INPUTS) for _ in range(2))
+    curve = [one for start in range(0, 84, 16) for one in in_batches.quality_after_each(trees[start : start + 16])]
+    (aucs, losses), (expected_aucs, expected_losses) = zip(*curve), zip(*at_once.quality_after_each(trees))
+    assert aucs == expected_aucs and losses == pytest.approx(expected_losses, rel=1e-12) and len(copies) == 1
