@@ -14,7 +14,7 @@ from cardrisk.functions.confusion import labelled_fraud
 from cardrisk.models.boosting import BoostingSettings, TrainingSet, fit_throwaway
 from cardrisk.models.scoring import with_score
 from cardrisk.operators.evaluation import ranking_quality
-from cardrisk.operators.splits import split_by_time, with_folds, with_random_split
+from cardrisk.operators.splits import split_by_time, with_folds, with_random_split_in_place
 from cardrisk.runtime import concurrently, stage
 from cardrisk.schemas import FEATURES, MEASURES, DataError
 
@@ -109,8 +109,9 @@ def tell_sides_apart(baseline: DataFrame, current: DataFrame, settings: Boosting
         return df.select(F.lit(side).alias("side"), F.lit(label).alias("label"), "id", *MEASURES)
 
     sides = as_class(baseline, "baseline", 0).union(as_class(current, "current", 1))
-    split = with_random_split(sides, {"train": 4, "test": 1}, seed=settings.seed)
-    rows = stage(split.withColumn("is_test", F.col("split") == "test"))
-    scores = with_score(rows, fit_throwaway(rows.filter(~F.col("is_test")), MEASURES, settings))
+    split = with_random_split_in_place(sides, {"train": 4, "test": 1}, seed=settings.seed)
+    rows = split.withColumn("is_test", F.col("split") == "test")
+    model = fit_throwaway(rows.filter(~F.col("is_test")), MEASURES, settings)
+    scores = stage(with_score(rows, model).select("side", "label", "id", "is_test", "score"))
     findings = ranking_quality(scores.filter("is_test")).select("n_rows", "roc_auc")
     return Experiment(scores.select("side", "id", "is_test", "score"), findings)

@@ -1,15 +1,18 @@
 """On large tables, the jobs that fit models sum every training row in every round, in one job per tree level."""
 
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cardrisk.jobs import experiments, lifecycle, training
 from cardrisk.models import boosting
 from cardrisk.models.boosting import BoostingSettings
 from cardrisk.models.histograms import ROWS
+from cardrisk.operators.splits import with_random_split, with_random_split_in_place
 from cardrisk.schemas import FEATURES, VELOCITY_FEATURES
 from cardrisk.sources.model_store import ModelStore
 from tests.fitting import feature_rows
@@ -92,3 +95,17 @@ def test_sides_are_told_apart_on_all_rows_but_those_for_testing(sliced_spark, ro
     rows = feature_rows(sliced_spark)
     contest = experiments.tell_sides_apart(rows, rows.withColumn("v3", F.col("v3") + 0.5), SETTINGS)
     assert rows_per_tree == [2400] * 3 and contest.findings.first().roc_auc > 0.8
+
+
+def test_sides_are_told_apart_without_a_copy_of_their_inputs(sliced_spark, monkeypatch):
+    write, paths = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path))
+    rows = feature_rows(sliced_spark, 300)
+    assert experiments.tell_sides_apart(rows, rows, replace(SETTINGS, max_rounds=1)).scores.count() == 600
+    assert paths and not any("v1" in sliced_spark.read.parquet(path).columns for path in paths)
+
+
+@pytest.mark.parametrize("key, strata", [("id", 3), ("nullif(id % 7, 0)", 3), ("id", 40)])
+def test_a_split_in_place_is_that_of_dealing_the_rows(spark, key, strata):
+    rows = spark.range(500).selectExpr(f"nullif(id % {strata}, 0) AS label", f"{key} AS id")
+    assert Counter(with_random_split_in_place(rows).collect()) == Counter(with_random_split(rows).collect())
